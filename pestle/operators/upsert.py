@@ -1,0 +1,41 @@
+"""Replacing rows of a partitioned table by business id, touching as few partitions as possible."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pestle.operators.schema import check_columns
+
+
+@dataclass(frozen=True)
+class Upsert:
+    """The partitions an upsert changes, and all rows that they hold afterwards. A partition may end up empty."""
+
+    rows: DataFrame
+    partitions: frozenset[int] = frozenset()
+
+
+def upsert(
+    stored: DataFrame,
+    fresh: DataFrame,
+    key: str,
+    partition: str,
+    resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> Upsert:
+    """Replace all stored rows of each fresh key, also when the key moves to another partition.
+
+    ``resolve`` is given the stored and the fresh rows of those keys and returns the rows to keep; by default
+    the fresh ones win. Finding the partitions reads only the key column of the table. ``fresh`` is read
+    several times, so it should be stored, which also lets Spark broadcast its keys while they are few.
+    """
+    check_columns(fresh.columns, stored.columns)
+    keys = fresh.select(key)
+    homes = stored.join(keys, key, "left_semi").select(partition).union(fresh.select(partition))
+    partitions = frozenset(value for (value,) in homes.distinct().collect())
+    affected = stored.where(F.col(partition).isin(sorted(partitions)))
+    winners = resolve(affected.join(keys, key, "left_semi"), fresh) if resolve else fresh
+    return Upsert(affected.join(keys, key, "left_anti").unionByName(winners), partitions)
