@@ -8,6 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pestle.functions.sql import literal
 from pestle.functions.unknown import UNKNOWN_KEY, UNKNOWN_TEXT
 
 CALENDAR_START = date(2015, 1, 1)
@@ -18,7 +19,7 @@ FISCAL_START_MONTH = 4
 
 def timestamp_literal(moment: datetime) -> Column:
     """A zone-less timestamp that is the same under every session and machine time zone."""
-    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(literal(moment))
 
 
 def calendar_end(today: date) -> date:

@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pestle.functions.sql import literal
+
 
 def clean_text(text: Column | str) -> Column:
     """The text without surrounding spaces; blank text becomes null."""
@@ -32,11 +34,8 @@ def full_name(*parts: Column | str) -> Column:
 
 def map_codes(code: Column, meanings: Mapping[Any, Any], default: Any) -> Column:
     """What each listed code stands for; any other code, and null, gives the default."""
-    (first_code, first_meaning), *others = meanings.items()
-    cases = F.when(code == first_code, first_meaning)
-    for known, meaning in others:
-        cases = cases.when(code == known, meaning)
-    return cases.otherwise(default)
+    table = F.expr(f"map({', '.join(literal(item) for pair in meanings.items() for item in pair)})")
+    return F.coalesce(F.try_element_at(table, code), F.lit(default))
 
 
 def is_one_of(code: Column, *words: str) -> Column:

@@ -18,16 +18,12 @@ def or_unknown(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(UNKNOWN_TEXT))
 
 
-def unknown_value(column: str, data_type: DataType, overrides: Mapping[str, Any] | None = None) -> Column:
+def unknown_value(column: str, data_type: DataType, overrides: Mapping[str, Any] | None = None) -> Any:
     """The unknown member's value in a column: -1 for keys, 'N/A' for text, 0 and false, otherwise null."""
     if overrides and column in overrides:
-        value = overrides[column]
-    elif isinstance(data_type, StringType):
-        value = UNKNOWN_TEXT
-    elif isinstance(data_type, IntegralType):
-        value = UNKNOWN_KEY if column.endswith("_key") else 0
-    elif isinstance(data_type, BooleanType):
-        value = False
-    else:
-        value = None
-    return F.lit(value).cast(data_type.simpleString())
+        return overrides[column]
+    if isinstance(data_type, StringType):
+        return UNKNOWN_TEXT
+    if isinstance(data_type, IntegralType):
+        return UNKNOWN_KEY if column.endswith("_key") else 0
+    return False if isinstance(data_type, BooleanType) else None

@@ -7,7 +7,7 @@ whose watermark was not saved takes in the same ids once more.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -50,13 +50,10 @@ def load_silver(
     def load_table(name: str) -> int:
         table = SILVER_TABLES[name]
         if isinstance(table, Dimension):
-            merge_dimension(table, bronze, warehouse.silver, load)
-            return warehouse.silver.dimensions[name].read().count()
+            return merge_dimension(table, bronze, warehouse.silver, load)
         if force_full:
-            reload_fact(table, bronze, warehouse, load)
-        else:
-            upsert_fact(table, bronze, warehouse, load, lookback)
-        return warehouse.silver.facts[name].read().count()
+            return reload_fact(table, bronze, warehouse, load)
+        return upsert_fact(table, bronze, warehouse, load, lookback)
 
     if only is None:
         seed_static_tables(warehouse, load)
@@ -75,23 +72,25 @@ def seed_static_tables(warehouse: Warehouse, load: Load) -> None:
     run_concurrently(spark, lambda name: static[name].append(missing[name]), list(missing))
 
 
-def with_keys(rows: DataFrame, table: SilverTable, silver: StoredSilver) -> DataFrame:
+def with_keys(rows: DataFrame, table: SilverTable, silver: StoredSilver, spread_by: Sequence[str] = ()) -> DataFrame:
     """Add the durable key of each link to another table. A table that was never loaded has only unknown members."""
     links = [link for link in table.links if link.target]
     loaded = [link for link in links if silver.dimensions[(link.via or link.target).name].exists()]
-    rows = silver.follow(rows, table, {link.key: link.key for link in loaded}, table.grain)
+    rows = silver.follow(rows, table, {link.key: link.key for link in loaded}, spread_by or table.grain)
     if unresolved := [link.key for link in links if link not in loaded]:
         logger.info("%s: %s stay unknown until their dimensions are loaded", table.name, ", ".join(unresolved))
         rows = rows.withColumns(dict.fromkeys(unresolved, F.lit(UNKNOWN_KEY).cast("bigint")))
     return rows
 
 
-def merge_dimension(dimension: Dimension, bronze: Source, silver: StoredSilver, load: Load) -> None:
-    """Merge the source's current members, with keys in place of the names and ids of their partners."""
+def merge_dimension(dimension: Dimension, bronze: Source, silver: StoredSilver, load: Load) -> int:
+    """Merge the source's members, with keys in place of their partners' names, and return the table's row count."""
     snapshot = with_keys(dimension.members(bronze), dimension, silver)
     replaced = {column for link in dimension.links if link.target for column in link.columns}
     snapshot = snapshot.drop(*replaced.difference(dimension.natural_key))
-    silver.dimensions[dimension.name].merge(snapshot, load, dimension.parent_ids)
+    table = silver.dimensions[dimension.name]
+    table.merge(snapshot, load, dimension.parent_ids)
+    return table.read().count()
 
 
 def stamp_fact(rows: DataFrame, fact: Fact, load: Load) -> DataFrame:
@@ -105,42 +104,44 @@ def stamp_fact(rows: DataFrame, fact: Fact, load: Load) -> DataFrame:
     )
 
 
-def reload_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load) -> None:
-    """Replace the fact, or create it, and reset its watermark to the newest row it holds."""
+def reload_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load) -> int:
+    """Replace the fact or create it, reset its watermark to the newest row it holds, and return its row count."""
     table = warehouse.silver.facts[fact.name]
     rows = fact.build(bronze.read(fact.source.name), load.today)
     table.overwrite(stamp_fact(with_keys(rows, fact, warehouse.silver), fact, load))
-    warehouse.watermarks.save(fact.name, table.read().agg(F.max("updated_at")).first()[0], load)
+    row_count, newest = table.read().selectExpr("count(*)", "max(updated_at)").first()
+    warehouse.watermarks.save(fact.name, newest, load)
+    return row_count
 
 
-def upsert_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, lookback: timedelta = timedelta(0)) -> None:
-    """Rebuild every business id that has a row newer than the watermark, then raise the watermark.
+def upsert_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, lookback: timedelta) -> int:
+    """Rebuild every business id that has a row newer than the watermark, raise that, and return the row count.
 
     An id is rebuilt from all its rows, not just the new ones. That keeps the first entry the winner when a copy
     arrives, and takes the latest mark off a case's earlier version.
     """
     table, business_id = warehouse.silver.facts[fact.name], fact.source.business_id
     source_rows = bronze.read(fact.source.name)
-    watermark = warehouse.watermarks.get(fact.name) if table.exists() else None
-    changed = source_rows.where(F.col("updated_at") > timestamp_literal(watermark - lookback)) if watermark else source_rows
-    newest = changed.agg(F.max("updated_at")).first()[0]
-    if watermark and not newest:
-        return
 
-    def finished(rows: DataFrame) -> DataFrame:
+    def rebuilt(ids: DataFrame | None = None) -> DataFrame:
+        rows = fact.build(source_rows, load.today)
+        # While the ids are few, Spark broadcasts them and filters before it deduplicates. Otherwise it joins
+        # afterwards, on the same partitioning, when no id has many rows any more.
+        rows = rows if ids is None else rows.join(ids, business_id, "left_semi")
         return stamp_fact(with_keys(rows, fact, warehouse.silver), fact, load)
 
-    rows = fact.build(source_rows, load.today)
-    if watermark is None:
-        table.overwrite(finished(rows))
-    else:
-        # While the touched ids are few, Spark broadcasts them and filters before it deduplicates. Otherwise
-        # it joins afterwards, on the same partitioning, when no id has many rows any more.
-        with (
-            staged(changed.select(business_id).distinct()) as touched,
-            staged(finished(rows.join(touched, business_id, "left_semi"))) as fresh,
-        ):
+    if not table.exists():
+        newest = source_rows.selectExpr("max(updated_at)").first()[0]
+        table.overwrite(rebuilt())
+        warehouse.watermarks.save(fact.name, newest, load)
+        return table.read().count()
+
+    watermark = warehouse.watermarks.get(fact.name)
+    changed = source_rows.where(F.col("updated_at") > timestamp_literal(watermark - lookback))
+    if newest := changed.selectExpr("max(updated_at)").first()[0]:
+        with staged(changed.select(business_id).distinct()) as touched, staged(rebuilt(touched)) as fresh:
             change = upsert(table.read(), fresh, business_id, FACT_PARTITION)
             table.replace_partitions(change.rows, change.partitions)
-    if watermark is None or newest > watermark:
-        warehouse.watermarks.save(fact.name, newest, load)
+        if newest > watermark:
+            warehouse.watermarks.save(fact.name, newest, load)
+    return table.read().count()

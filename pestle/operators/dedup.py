@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pestle.functions.sql import quoted
 from pestle.operators.joins import Lookup, look_up
 
 
@@ -33,9 +34,8 @@ def mark_latest_version(versions: DataFrame, key: str, version: str, flag: str)
 
 def golden_records(records: DataFrame, record_id: str, match: Column, size: str = "duplicate_cnt") -> DataFrame:
     """One row per group of records with an equal ``match``: the one with the smallest id, and the group's size."""
-    winner = [F.min_by(name, record_id).alias(name) for name in records.columns if name != record_id]
-    groups = records.groupBy(match.alias("_match"))
-    return groups.agg(F.min(record_id).alias(record_id), *winner, F.count("*").cast("int").alias(size)).drop("_match")
+    winner = [F.expr(f"min_by({name}, {quoted(record_id)}) AS {name}") for name in map(quoted, records.columns)]
+    return records.groupBy(match.alias("_match")).agg(*winner, F.count("*").cast("int").alias(size)).drop("_match")
 
 
 def with_golden_id(records: DataFrame, record_id: str, match: Column, name: str = "golden_id") -> DataFrame:

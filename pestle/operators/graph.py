@@ -27,15 +27,15 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     A step extends only the pairs that are as far apart as anything known, by every known path. The reach
     doubles each time, so a chain of a thousand links takes ten steps.
     """
-    longest = F.max("distance")
-    paths, found = measured_checkpoint(edges.distinct().selectExpr("src", "dst", "1 AS distance"), longest=longest)
+    direct = edges.select("src", "dst").distinct().withColumn("distance", F.lit(1))
+    paths, found = measured_checkpoint(direct, longest="max(distance)")
     reach = 1
     while found["longest"] == reach:
         farthest = paths.where(F.col("distance") == reach).selectExpr("src", "dst AS via")
         onward = paths.selectExpr("src AS via", "dst", f"distance + {reach} AS distance")
         candidates = paths.unionByName(farthest.join(onward, "via").drop("via"))
         shortest = candidates.groupBy("src", "dst").agg(F.min("distance").alias("distance"))
-        paths, found = measured_checkpoint(shortest, longest=longest)
+        paths, found = measured_checkpoint(shortest, longest="max(distance)")
         reach *= 2
     return paths
 
@@ -54,7 +54,7 @@ def distances_from(edges: DataFrame, starts: DataFrame, within: Sequence[str] =
         candidates = reached.unionByName(neighbours.selectExpr(*within, "dst AS node", f"{depth} AS distance"))
         reached, found = measured_checkpoint(
             candidates.groupBy(*within, "node").agg(F.min("distance").alias("distance")),
-            new=F.count_if(F.col("distance") == depth),
+            new=f"count_if(distance = {depth})",
         )
         frontier_size = found["new"]
     return reached
@@ -69,12 +69,12 @@ def topological_levels(edges: DataFrame) -> DataFrame:
     number of steps in which it was still waiting.
     """
     edges = checkpoint(edges.select("src", "dst").distinct())
-    waiting, found = measured_checkpoint(edges.where("src != dst"), edges=F.count("*"))
+    waiting, found = measured_checkpoint(edges.where("src != dst"), edges="count(*)")
     sightings = [edges.selectExpr("src AS node", "0 AS step"), waiting.selectExpr("dst AS node", "1 AS step")]
     left, step = found["edges"], 1
     while left:
         unfinished = _broadcast_if_few(waiting.selectExpr("dst AS src").distinct(), left)
-        waiting, found = measured_checkpoint(waiting.join(unfinished, "src", "left_semi"), edges=F.count("*"))
+        waiting, found = measured_checkpoint(waiting.join(unfinished, "src", "left_semi"), edges="count(*)")
         step += 1
         sightings.append(waiting.selectExpr("dst AS node", f"{step} AS step"))
         left = 0 if found["edges"] == left else found["edges"]

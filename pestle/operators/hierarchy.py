@@ -27,7 +27,7 @@ def roll_up(nodes: DataFrame) -> DataFrame:
     teams = own.withColumnRenamed("parent", "ancestor")
     reach, still_growing = 1, None
     while True:
-        teams, found = measured_checkpoint(_double_reach(teams, reach), growing=F.count_if("has_grown"))
+        teams, found = measured_checkpoint(_double_reach(teams, reach), growing="count_if(has_grown)")
         reach *= 2
         # A team of finite depth stops growing. Once none does, those left lie on cycles and never will.
         if found["growing"] in (0, still_growing):

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pestle.functions.sql import literal, quoted
 from pestle.runtime import estimated_bytes, fits_broadcast
 
 HOT_KEYS = 1000
@@ -28,7 +30,7 @@ class Lookup:
 
     table: DataFrame
     on: Mapping[str, Column]
-    defaults: Mapping[str, Column] = field(default_factory=dict)
+    defaults: Mapping[str, Any] = field(default_factory=dict)
     condition: Callable[[Callable[[str], Column]], Column] | None = None
 
     @classmethod
@@ -45,35 +47,53 @@ def look_up(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str]
     apart. Leave it empty when the rows are already aggregated, so that no key has many of them.
     An added column replaces a column of the same name.
     """
+    if not lookups:
+        return rows
     large = {number: lookup for number, lookup in enumerate(lookups) if not fits_broadcast(lookup.table)}
     hot = _hot_keys(rows, large, spread_by) if large and spread_by else {}
-    result = {name: name for name in rows.columns}
-    for number, lookup in enumerate(lookups):
+    result = {name: quoted(name) for name in rows.columns}
+    # Shuffle joins come first, while the rows are still narrow.
+    for number, lookup in sorted(enumerate(lookups), key=lambda entry: entry[0] not in large):
         prefix = f"_lookup{number}_"
+        table = lookup.table.toDF(*[prefix + name for name in lookup.table.columns])
+        matches = _matches(lookup, prefix)
+        if number in hot:
+            table, same_salt = _salted(table, lookup, prefix, hot[number], spread_by)
+            matches.append(same_salt)
+        rows = rows.join(table if number in large else F.broadcast(table), matches, "left")
+        result |= _added_columns(lookup, prefix)
+    return rows.selectExpr(*result.values())
 
-        def theirs(name: str, prefix: str = prefix) -> Column:
-            return F.col(prefix + name)
 
-        table = lookup.table.toDF(*[prefix + name for name in lookup.table.columns])
-        matches = [value == theirs(name) for name, value in lookup.on.items()]
-        if lookup.condition:
-            matches.append(lookup.condition(theirs))
-        if number not in large:
-            table = F.broadcast(table)
-        elif number in hot:
-            salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-            copies = _salt_count([theirs(name) for name in lookup.on], hot[number], salts)
-            table = table.withColumn(prefix + "_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-            salt = F.pmod(F.hash(*spread_by), _salt_count(_key_values(lookup), hot[number], salts))
-            matches.append(salt == theirs("_salt"))
-        rows = rows.join(table, matches, "left")
-        unmatched = theirs(next(iter(lookup.on))).isNull()
-        for name in lookup.table.columns:
-            if name in lookup.defaults:
-                result[name] = F.when(unmatched, lookup.defaults[name]).otherwise(theirs(name)).alias(name)
-            elif name not in lookup.on:
-                result[name] = theirs(name).alias(name)
-    return rows.select(*result.values()) if lookups else rows
+def _matches(lookup: Lookup, prefix: str) -> list[Column]:
+    def theirs(name: str) -> Column:
+        return F.col(quoted(prefix + name))
+
+    equal_keys = [value == theirs(name) for name, value in lookup.on.items()]
+    return [*equal_keys, lookup.condition(theirs)] if lookup.condition else equal_keys
+
+
+def _added_columns(lookup: Lookup, prefix: str) -> dict[str, str]:
+    unmatched = f"{quoted(prefix + next(iter(lookup.on)))} IS NULL"
+    values = {name: quoted(prefix + name) for name in lookup.table.columns if name not in lookup.on}
+    for name, default in lookup.defaults.items():
+        typed = f"CAST({literal(default)} AS {lookup.table.schema[name].dataType.simpleString()})"
+        values[name] = f"IF({unmatched}, {typed}, {values[name]})"
+    return {name: f"{value} AS {quoted(name)}" for name, value in values.items()}
+
+
+def _salted(
+    table: DataFrame, lookup: Lookup, prefix: str, hot_hashes: list[int], spread_by: Sequence[str]
+) -> tuple[DataFrame, Column]:
+    """The table with one copy of each hot row per salt, and the condition that pairs a row with one of the copies."""
+    salts = min(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+
+    def copies(key: Sequence[Column | str]) -> Column:
+        return F.when(F.xxhash64(*key).isin(hot_hashes), salts).otherwise(1)
+
+    their_salts = F.sequence(F.lit(0), copies([quoted(prefix + name) for name in lookup.on]) - 1)
+    own_salt = F.pmod(F.hash(*spread_by), copies(_key_values(lookup)))
+    return table.withColumn(f"{prefix}_salt", F.explode(their_salts)), own_salt == F.col(f"{prefix}_salt")
 
 
 def _key_values(lookup: Lookup) -> list[Column]:
@@ -81,10 +101,6 @@ def _key_values(lookup: Lookup) -> list[Column]:
     return [value.cast(lookup.table.schema[name].dataType) for name, value in lookup.on.items()]
 
 
-def _salt_count(key: Sequence[Column], hot_hashes: list[int], salts: int) -> Column:
-    return F.when(F.xxhash64(*key).isin(hot_hashes), salts).otherwise(1)
-
-
 def _hot_keys(rows: DataFrame, lookups: Mapping[int, Lookup], spread_by: Sequence[str]) -> dict[int, list[int]]:
     """Hashes of the most frequent keys per lookup. They steer the salting and never change a result.
 

@@ -1,9 +1,4 @@
-"""Operators over the order of a whole table that never gather a large table in one task.
-
-The order is cut into ranges at sampled fence values. Each range is handled by an ordinary window, and only
-one figure per range is carried from range to range. The fences are constants in the plan, so a task that is
-run again after a failure puts every row in the same range.
-"""
+"""Operators over the order of a whole table that never gather a large table in one task."""
 
 from __future__ import annotations
 
@@ -14,13 +9,14 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pestle.operators.joins import Lookup, look_up
+from pestle.functions.sql import literal, quoted
 from pestle.runtime import fits_in, materialize
 
-ROWS_PER_RANGE = 1_000_000
+ROWS_PER_RANGE = 500_000
 SINGLE_RANGE_BYTES = 8 * 1024 * 1024
-MAX_RANGES = 20_000
+MAX_RANGES = 10_000
 SAMPLES_PER_RANGE = 20
+BLOCK_BITS = 16
 
 
 def _fences(rows: DataFrame, order: Sequence[str], row_count: int, rows_per_range: int) -> list[tuple]:
@@ -33,21 +29,15 @@ def _fences(rows: DataFrame, order: Sequence[str], row_count: int, rows_per_rang
     return sample[step::step]
 
 
-def _range_number(rows: DataFrame, order: Sequence[str], fences: list[tuple]) -> Column:
-    """How many fences lie at or below a row, found by binary search."""
-    posts = F.arrays_zip(
-        *[
-            F.lit([fence[i] for fence in fences]).cast(f"array<{rows.schema[name].dataType.simpleString()}>").alias(name)
-            for i, name in enumerate(order)
-        ]
-    )
-    strides = F.lit([1 << bit for bit in range(len(fences).bit_length(), -1, -1)])
-    position = F.struct(*order)
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda below, stride: F.when(F.get(posts, below + stride - 1) <= position, below + stride).otherwise(below),
-    )
+def _with_range_number(rows: DataFrame, order: Sequence[str], fences: list[tuple]) -> DataFrame:
+    """Add ``_range``: how many fences lie at or below the row, found by binary search."""
+    position = f"struct({', '.join(map(quoted, order))})"
+    fields = ", ".join(f"{quoted(name)}: {rows.schema[name].dataType.simpleString()}" for name in order)
+    posts = ", ".join(f"struct({', '.join(map(literal, fence))})" for fence in fences)
+    strides = ", ".join(str(1 << bit) for bit in range(len(fences).bit_length(), -1, -1))
+    is_past = f"get(CAST(array({posts}) AS array<struct<{fields}>>), below + stride - 1) <= {position}"
+    search = f"aggregate(array({strides}), 0, (below, stride) -> IF({is_past}, below + stride, below))"
+    return rows.selectExpr("*", f"{search} AS _range")
 
 
 def number_rows(
@@ -61,35 +51,45 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows without gaps from ``after + 1``, ascending by columns that are unique and never null.
 
+    The order is cut into ranges at sampled fence values, each range is numbered by a window of its own, and the
+    sizes of the ranges before it are added. Fences and sizes are constants in the plan, so a task that is run again
+    after a failure gives every row the same number.
+
     Pass ``row_count`` when the rows are already stored and counted. Otherwise rows that may be too many for
-    one range are stored first, because they are read three times.
+    one range are stored first, because they are read several times.
     """
     if row_count is None and not fits_in(rows, SINGLE_RANGE_BYTES):
         rows = materialize(rows)
         row_count = rows.count()
     fences = _fences(rows, order, row_count or 0, rows_per_range)
-    ranged = rows.withColumn("_range", _range_number(rows, order, fences))
+    ranged = _with_range_number(rows, order, fences)
     sizes = dict(ranged.groupBy("_range").count().collect()) if fences else {}
-    offsets = list(accumulate((sizes.get(number, 0) for number in range(len(fences))), initial=after))
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return ranged.select(*rows.columns, (F.lit(offsets).cast("array<bigint>")[F.col("_range")] + within).alias(name))
+    offsets = accumulate((sizes.get(number, 0) for number in range(len(fences))), initial=after)
+    before = f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]"
+    within = f"row_number() OVER (PARTITION BY _range ORDER BY {', '.join(map(quoted, order))})"
+    return ranged.selectExpr("* EXCEPT (_range)", f"{before} + {within} AS {quoted(name)}")
 
 
-def preceding_max(
-    rows: DataFrame, order: str, value: str, name: str, rows_per_range: int = ROWS_PER_RANGE
-) -> DataFrame:
-    """Add the highest value among all rows that come earlier in a unique order; null for the first row."""
-    fences = _fences(rows, [order], rows.count(), rows_per_range)
-    ranged = rows.withColumn("_range", _range_number(rows, [order], fences))
-    earlier_rows = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    result = ranged.withColumn(name, F.max(value).over(earlier_rows))
-    if fences:
-        # One row per range, so at most MAX_RANGES rows meet in this window.
-        earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        peaks = ranged.groupBy("_range").agg(F.max(value).alias("_peak"))
-        carried = peaks.select("_range", F.max("_peak").over(earlier_ranges).alias("_carried"))
-        result = look_up(result, [Lookup.by(carried, "_range")]).withColumn(name, F.greatest(name, "_carried"))
-    return result.select(*rows.columns, name)
+def preceding_max(rows: DataFrame, sequence: str, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add the highest value among all rows of the same ``within`` that have a lower, unique ``sequence`` number.
+
+    A window handles each block of 65,536 consecutive numbers. What precedes a block is the same question asked of
+    the blocks' maxima, so four levels cover all 64 bits, and no window ever holds more than one block.
+    """
+
+    def add_preceding(members: DataFrame, number: str, bits: int) -> DataFrame:
+        is_top = bits <= BLOCK_BITS
+        blocks = members.withColumn("_block", F.lit(0) if is_top else F.shiftright(number, BLOCK_BITS))
+        earlier = Window.partitionBy(*within, "_block").orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
+        inside = blocks.withColumn(name, F.max(value).over(earlier))
+        if is_top:
+            return inside.drop("_block")
+        peaks = blocks.groupBy(*within, F.col("_block").alias("_number")).agg(F.max(value).alias(value))
+        carried = add_preceding(peaks, "_number", bits - BLOCK_BITS).select(*within, "_number", name)
+        joined = inside.join(carried.toDF(*within, "_block", "_carried"), [*within, "_block"], "left")
+        return joined.withColumn(name, F.greatest(name, "_carried")).drop("_block", "_carried")
+
+    return add_preceding(rows, sequence, 64).select(*rows.columns, name)
 
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int, position: str = "position") -> DataFrame:

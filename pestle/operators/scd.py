@@ -6,18 +6,17 @@ Besides that key and the snapshot's columns, a dimension has the ``AUDIT_COLUMNS
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, StructField, TimestampNTZType
 
-from pestle.functions.dates import UNKNOWN_DATE, timestamp_literal
+from pestle.functions.dates import UNKNOWN_DATE
+from pestle.functions.sql import literal, quoted
 from pestle.functions.unknown import UNKNOWN_KEY, UNKNOWN_TEXT, unknown_value
 from pestle.load import Load
 from pestle.operators.joins import Lookup, look_up, stack
@@ -66,8 +65,15 @@ class Merged:
 
 def unknown_member(like: DataFrame, overrides: Mapping[str, Any] | None = None) -> DataFrame:
     """The unknown member as one row with the columns of ``like``."""
-    values = [unknown_value(column.name, column.dataType, overrides).alias(column.name) for column in like.schema]
-    return like.sparkSession.range(1, numPartitions=1).select(*values)
+    values = [
+        f"{_typed(unknown_value(column.name, column.dataType, overrides), column)} AS {quoted(column.name)}"
+        for column in like.schema
+    ]
+    return like.sparkSession.range(1, numPartitions=1).selectExpr(*values)
+
+
+def _typed(value: Any, column: StructField) -> str:
+    return f"CAST({literal(value)} AS {column.dataType.simpleString()})"
 
 
 def with_unknown_member(members: DataFrame, overrides: Mapping[str, Any] | None = None) -> DataFrame:
@@ -76,16 +82,17 @@ def with_unknown_member(members: DataFrame, overrides: Mapping[str, Any] | None
 
 def open_versions(members: DataFrame, key: str, load: Load) -> DataFrame:
     """Members that have their durable key, as current dimension rows written by ``load``."""
-    now = timestamp_literal(load.time)
-    return members.select(
-        F.when(F.col(key) == UNKNOWN_KEY, UNKNOWN_KEY).otherwise(F.xxhash64(key, now)).alias("row_key"),
+    now = literal(load.time)
+    return members.selectExpr(
+        f"IF({quoted(key)} = {UNKNOWN_KEY}, {UNKNOWN_KEY}, xxhash64({quoted(key)}, {now})) AS row_key",
         "*",
-        now.alias("start_date"),
-        F.expr("CAST(NULL AS timestamp_ntz) AS end_date"),
-        F.expr("false AS is_deleted"),
-        *load.stamps(),
-        F.expr("CAST(NULL AS string) AS modified_by"),
-        F.expr("CAST(NULL AS timestamp_ntz) AS modified_at"),
+        f"{now} AS start_date",
+        "CAST(NULL AS timestamp_ntz) AS end_date",
+        "false AS is_deleted",
+        f"{literal(load.id)} AS load_id",
+        f"{now} AS load_time",
+        "CAST(NULL AS string) AS modified_by",
+        "CAST(NULL AS timestamp_ntz) AS modified_at",
     )
 
 
@@ -123,17 +130,16 @@ def merge_snapshot(
     that version began, or if it is empty and would retire every member.
     """
     check_columns(snapshot.columns, set(dimension.columns) - {key, *AUDIT_COLUMNS})
-    now = timestamp_literal(load.time)
     members, found = measured_checkpoint(
         _compare(dimension, snapshot, key, natural_key, strict_nulls),
-        offered=F.count("_new"),
-        repeated=F.expr("count_if(_copies > 1)"),
-        keyless=F.count_if(reduce(operator.or_, map(F.isnull, natural_key))),
-        backdated=F.count_if(F.expr("_event IN ('changed', 'retired')") & (F.col("_since") >= now)),
-        added=F.expr("count_if(_event = 'added')"),
-        changed=F.expr("count_if(_event = 'changed')"),
-        retired=F.expr("count_if(_event = 'retired')"),
-        last_key=F.max("_key"),
+        offered="count(_new)",
+        repeated="count_if(_copies > 1)",
+        keyless=f"count_if({' OR '.join(f'{quoted(name)} IS NULL' for name in natural_key)})",
+        backdated=f"count_if(_event IN ('changed', 'retired') AND _since >= {literal(load.time)})",
+        added="count_if(_event = 'added')",
+        changed="count_if(_event = 'changed')",
+        retired="count_if(_event = 'retired')",
+        last_key="coalesce(max(_key), 0)",
     )
     if found["keyless"] or found["repeated"]:
         raise InvalidSnapshot(f"{found['keyless']} null and {found['repeated']} repeated values of {list(natural_key)}")
@@ -142,24 +148,25 @@ def merge_snapshot(
     if found["backdated"] and keep_history:
         raise InvalidSnapshot(f"{found['backdated']} members already have a version from {load.time} or later")
 
-    def next_rows() -> Iterator[DataFrame]:
-        yield dimension.where(f"{key} = {UNKNOWN_KEY} OR end_date IS NOT NULL")
-        yield _revise_current(members, dimension.columns, snapshot.columns, load, keep_history)
-        reopened = members.where("_event = 'changed'" if keep_history else "_event = 'changed' AND _old IS NULL")
-        opened = reopened.select(F.col("_key").alias(key), "_new.*")
-        if found["added"]:
-            newcomers = members.where("_event = 'added'").select("_new.*")
-            after = found["last_key"] or 0
-            opened = stack([opened, number_rows(newcomers, natural_key, key, after=after, row_count=found["added"])])
-        yield open_versions(opened, key, load)
-
     events = found["added"], found["changed"], found["retired"]
-    return Merged(stack(next_rows()) if any(events) else dimension, *events)
+    if not any(events):
+        return Merged(dimension, *events)
+
+    untouched = dimension.where(f"{quoted(key)} = {UNKNOWN_KEY} OR end_date IS NOT NULL")
+    revised = _revise_current(members, dimension.columns, snapshot.columns, load, keep_history)
+    renewed = members.where("_event = 'changed'" if keep_history else "_event = 'changed' AND _old IS NULL")
+    opened = renewed.selectExpr(f"_key AS {quoted(key)}", "_new.*")
+    if found["added"]:
+        newcomers = members.where("_event = 'added'").select("_new.*")
+        numbered = number_rows(newcomers, natural_key, key, after=found["last_key"], row_count=found["added"])
+        opened = opened.unionByName(numbered) if found["changed"] else numbered
+    parts = [untouched, revised] if found["last_key"] else [untouched]
+    return Merged(stack([*parts, open_versions(opened, key, load)]), *events)
 
 
 def _last_versions(dimension: DataFrame, key: str) -> DataFrame:
     """Rows that carry every durable key ever given out: a member is either current or was closed as deleted."""
-    return dimension.where(f"{key} != {UNKNOWN_KEY} AND (end_date IS NULL OR is_deleted)")
+    return dimension.where(f"{quoted(key)} != {UNKNOWN_KEY} AND (end_date IS NULL OR is_deleted)")
 
 
 def _compare(
@@ -169,55 +176,51 @@ def _compare(
 
     Grouping both sides together takes one shuffle and also counts repeated keys, however many there are.
     """
+    identity = [quoted(name) for name in natural_key]
     known = _last_versions(dimension, key).selectExpr(
-        *natural_key,
-        f"{key} AS _key",
+        *identity,
+        f"{quoted(key)} AS _key",
         "coalesce(end_date, start_date) AS _since",
         "IF(end_date IS NULL, struct(*), NULL) AS _old",
     )
-    paired = (
-        stack([known, snapshot.selectExpr(*natural_key, "struct(*) AS _new")])
-        .groupBy(*natural_key)
-        .agg(
-            F.expr("max(_key) AS _key"),
-            F.expr("max(_since) AS _since"),
-            F.expr("first(_old, true) AS _old"),
-            F.expr("first(_new, true) AS _new"),
-            F.expr("count(_new) AS _copies"),
-        )
+    sides = stack([known, snapshot.selectExpr(*identity, "struct(*) AS _new")])
+    paired = sides.groupBy(*identity).agg(
+        F.expr("max(_key) AS _key"),
+        F.expr("max(_since) AS _since"),
+        F.expr("first(_old, true) AS _old"),
+        F.expr("first(_new, true) AS _new"),
+        F.expr("count(_new) AS _copies"),
     )
-    is_live = F.expr("_old IS NOT NULL AND NOT _old.is_deleted")
-    tracked = [column for column in snapshot.schema if column.name not in natural_key]
-    is_same = reduce(operator.and_, [_is_unchanged(column, strict_nulls) for column in tracked], is_live)
-    event = (
-        F.when(F.isnull("_new"), F.when(is_live, "retired")).when(F.isnull("_key"), "added").when(~is_same, "changed")
+    is_live = "_old IS NOT NULL AND NOT _old.is_deleted"
+    unchanged = [_is_unchanged(column, strict_nulls) for column in snapshot.schema if column.name not in natural_key]
+    return paired.selectExpr(
+        "*",
+        f"""CASE WHEN _new IS NULL THEN IF({is_live}, 'retired', NULL)
+                 WHEN _key IS NULL THEN 'added'
+                 WHEN NOT ({" AND ".join([is_live, *unchanged])}) THEN 'changed' END AS _event""",
     )
-    return paired.withColumn("_event", event)
 
 
-def _is_unchanged(column: StructField, strict_nulls: bool) -> Column:
-    old, new = F.col(f"_old.{column.name}"), F.col(f"_new.{column.name}")
+def _is_unchanged(column: StructField, strict_nulls: bool) -> str:
+    old, new = f"_old.{quoted(column.name)}", f"_new.{quoted(column.name)}"
     for types, value in () if strict_nulls else NULL_EQUIVALENTS:
         if isinstance(column.dataType, types):
-            stand_in = F.lit(value).cast(column.dataType.simpleString())
-            return F.coalesce(old, stand_in) == F.coalesce(new, stand_in)
-    return old.eqNullSafe(new)
+            return f"coalesce({old}, {_typed(value, column)}) = coalesce({new}, {_typed(value, column)})"
+    return f"{old} <=> {new}"
 
 
 def _revise_current(
     members: DataFrame, columns: Sequence[str], attributes: Sequence[str], load: Load, keep_history: bool
 ) -> DataFrame:
     """The rows that were current before the merge: closed or overwritten after an event, otherwise as they were."""
-    now = timestamp_literal(load.time)
-    event = F.col("_event")
-    updates = {"modified_by": F.lit(load.id), "modified_at": now, "is_deleted": event == "retired"}
+    updates = {"modified_by": literal(load.id), "modified_at": literal(load.time), "is_deleted": "_event = 'retired'"}
     if keep_history:
-        updates["end_date"] = now
+        updates["end_date"] = literal(load.time)
     else:
-        updates |= {name: F.expr(f"IF(_new IS NULL, _old.{name}, _new.{name})") for name in attributes}
-    revised = F.struct(*[updates[name].alias(name) if name in updates else f"_old.{name}" for name in columns])
-    row = F.when(event.isNull(), F.col("_old")).otherwise(revised)
-    return members.where("_old IS NOT NULL").select(row.alias("_row")).select("_row.*")
+        updates |= {name: f"IF(_new IS NULL, _old.{quoted(name)}, _new.{quoted(name)})" for name in attributes}
+    values = {name: f"_old.{quoted(name)}" for name in columns}
+    values |= {name: f"IF(_event IS NULL, {values[name]}, {update})" for name, update in updates.items()}
+    return members.where("_old IS NOT NULL").selectExpr(*[f"{value} AS {quoted(name)}" for name, value in values.items()])
 
 
 def with_parent_key(
@@ -228,22 +231,18 @@ def with_parent_key(
     Newcomers are numbered exactly as the merge will number them, so a member and its new parent can arrive
     together without an extra version. A parent outside the snapshot is the unknown member.
     """
-    ids = snapshot.selectExpr(natural_key, "true AS _offered", f"CAST(NULL AS bigint) AS {parent_key}")
+    ids = snapshot.selectExpr(f"{quoted(natural_key)} AS id", "true AS offered", "CAST(NULL AS bigint) AS key")
     if dimension is not None:
-        ids = stack([ids, _last_versions(dimension, key).select(natural_key, F.col(key).alias(parent_key))])
+        ids = stack([ids, _last_versions(dimension, key).select(natural_key, key).toDF("id", "key")])
     ids, found = measured_checkpoint(
-        ids.groupBy(natural_key).agg(F.max("_offered").alias("_offered"), F.max(parent_key).alias(parent_key)),
-        added=F.count_if(F.isnull(parent_key)),
-        last_key=F.max(parent_key),
-    )
-    newcomers = ids.where(F.isnull(parent_key)).select(natural_key)
-    keys = stack(
-        [
-            ids.where(f"_offered AND {parent_key} IS NOT NULL").select(natural_key, parent_key),
-            number_rows(newcomers, [natural_key], parent_key, after=found["last_key"] or 0, row_count=found["added"]),
-        ]
+        ids.where("id IS NOT NULL").groupBy("id").agg(F.expr("any(offered) AS offered"), F.expr("max(key) AS key")),
+        added="count_if(key IS NULL)",
+        last_key="coalesce(max(key), 0)",
     )
-    parents = Lookup(keys, {natural_key: F.col(parent_id)}, {parent_key: F.lit(UNKNOWN_KEY)})
+    newcomers = ids.where("key IS NULL").select("id")
+    numbered = number_rows(newcomers, ["id"], "key", after=found["last_key"], row_count=found["added"])
+    keys = ids.where("offered AND key IS NOT NULL").select("id", "key").unionByName(numbered)
+    parents = Lookup(keys.toDF("_id", parent_key), {"_id": F.col(parent_id)}, {parent_key: UNKNOWN_KEY})
     return look_up(snapshot, [parents], spread_by=[natural_key]).drop(parent_id)
 
 

@@ -25,16 +25,20 @@ def upsert(
     key: str,
     partition: str,
     resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    placement: DataFrame | None = None,
 ) -> Upsert:
     """Replace all stored rows of each fresh key, also when the key moves to another partition.
 
     ``resolve`` is given the stored and the fresh rows of those keys and returns the rows to keep; by default
-    the fresh ones win. Finding the partitions reads only the key column of the table. ``fresh`` is read
-    several times, so it should be stored, which also lets Spark broadcast its keys while they are few.
+    the fresh ones win. Finding the partitions reads only the key column of the table.
+
+    The fresh keys and partitions are read more than once. Unless ``fresh`` is stored, pass a ``placement``
+    that has those two columns at less cost. Spark broadcasts the keys while their files are small.
     """
     check_columns(fresh.columns, stored.columns)
-    keys = fresh.select(key)
-    homes = stored.join(keys, key, "left_semi").select(partition).union(fresh.select(partition))
+    placement = fresh if placement is None else placement
+    keys = placement.select(key).distinct()
+    homes = stored.join(keys, key, "left_semi").select(partition).union(placement.select(partition))
     partitions = frozenset(value for (value,) in homes.distinct().collect())
     affected = stored.where(F.col(partition).isin(sorted(partitions)))
     winners = resolve(affected.join(keys, key, "left_semi"), fresh) if resolve else fresh

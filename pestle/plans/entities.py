@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestle.functions.text import clean_text, full_name, match_key
-from pestle.functions.unknown import UNKNOWN_KEY, or_unknown
+from pestle.functions.unknown import UNKNOWN_KEY, UNKNOWN_TEXT, or_unknown
 from pestle.operators.dedup import first_per_key, golden_records, with_golden_id
 from pestle.plans.dictionaries import ATC_CLASS, ERP_SYSTEM_KEY, MOVEMENT_TYPE, movement_key
 from pestle.plans.model import Dimension, Link
@@ -34,7 +34,7 @@ PLACE_LINKS = (Link("region", DIM_REGION, ["region"]), Link("city", DIM_CITY, ["
 
 
 def _texts(*columns: str) -> list[Column]:
-    return [or_unknown(name).alias(name) for name in columns]
+    return [F.expr(f"coalesce({name}, '{UNKNOWN_TEXT}') AS {name}") for name in columns]
 
 
 def _source_system() -> Column:

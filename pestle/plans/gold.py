@@ -158,7 +158,7 @@ class LiveGold(Gold):
         return build_gold_table(name, self.silver, self)
 
     def partial_sums(self, mart: Mart | CombinedMart, attributes: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        """Additive columns come straight from the fact; only distinct counts need the mart's own grain."""
+        """The sums come straight from the facts, without building the mart or its reporting dimensions."""
         own, dates, linked = _sort_attributes(mart, attributes)
         if isinstance(mart, CombinedMart):
             parts = stack(
@@ -166,8 +166,6 @@ class LiveGold(Gold):
                 for part, totals in mart.parts.items()
             )
             return parts.select(*attributes, *[or_zero(name).alias(name) for name in columns])
-        if mart.distinct_counts.keys() & set(columns):
-            return super().partial_sums(mart, attributes, columns)
         paths = {name: mart.grain[name] for name in own}
         for flat, wanted in linked.items():
             entity = mart.grain[flat.dimension.key].removesuffix("_key")

@@ -45,25 +45,28 @@ class Mart:
 
     def build(self, silver: Silver) -> DataFrame:
         """The mart's rows."""
-        counted = {path.rpartition(".")[2]: path for path in self.distinct_counts.values()}
-        paths = {**self.grain, **self.inputs, **counted}
-        rows = silver.follow(self._dated_rows(silver), self.fact, paths, self.fact.grain)
         figures = self.figures()
-        summed = rows.groupBy("period", *self.grain).agg(*[figure.alias(name) for name, figure in figures.items()])
         periods = [calendar_attribute(name, F.col("period")) for name in self.period_columns]
-        return summed.select(*periods, *self.grain, *figures)
+        return self._at_own_grain(silver, self.grain, figures).select(*periods, *self.grain, *figures)
 
-    def summarise(self, silver: Silver, paths: Mapping[str, str], totals: Sequence[str]) -> DataFrame:
-        """Partial sums of some totals beside their ``period`` and the values at ``paths``, without the mart's detail.
+    def summarise(self, silver: Silver, paths: Mapping[str, str], names: Sequence[str]) -> DataFrame:
+        """Parts of some figures beside their ``period`` and the values at ``paths``, with no more detail than needed.
 
-        The fact is summed before it is joined, so a lookup sees one row per period and member.
+        Additive figures are summed before the fact is joined, so a lookup sees one row per period and member.
         """
+        figures = {name: figure for name, figure in self.figures().items() if name in names}
+        if figures.keys() & self.distinct_counts.keys():
+            return self._at_own_grain(silver, {**self.grain, **paths}, figures)
         rows = silver.follow(self._dated_rows(silver), self.fact, self.inputs, self.fact.grain)
         keys = columns_behind(self.fact, rows, paths.values())
-        figures = self.figures()
-        summed = rows.groupBy("period", *keys).agg(*[figures[name].alias(name) for name in totals])
+        summed = rows.groupBy("period", *keys).agg(*[figure.alias(name) for name, figure in figures.items()])
         return silver.follow(summed, self.fact, paths, keys if len(keys) > 1 else ())
 
+    def _at_own_grain(self, silver: Silver, grain: Mapping[str, str], figures: Mapping[str, Column]) -> DataFrame:
+        counted = {path.rpartition(".")[2]: path for path in self.distinct_counts.values()}
+        rows = silver.follow(self._dated_rows(silver), self.fact, {**grain, **self.inputs, **counted}, self.fact.grain)
+        return rows.groupBy("period", *grain).agg(*[figure.alias(name) for name, figure in figures.items()])
+
     def _dated_rows(self, silver: Silver) -> DataFrame:
         """Fact rows with their ``period``: the day, null if unknown, or the first day of the month."""
         rows = silver.rows(self.fact)

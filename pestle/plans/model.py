@@ -115,14 +115,20 @@ class Fact(SilverTable):
         """On the fact's own rows: the day that ``date_key`` stands for, or null for the unknown day."""
         return F.when(F.col("date_key") != UNKNOWN_KEY, F.to_date(self.source.business_date))
 
+    @property
+    def survivor_flag(self) -> str:
+        """The one column that depends on the other rows of a business id."""
+        return "is_latest_version" if self.source.version else "is_src_duplicate"
+
     def survivors(self, rows: DataFrame) -> DataFrame:
         """The first entry of each transaction, or the last report on each version of a case."""
         if not self.source.version:
-            return self.source.survivors(rows, duplicate_flag="is_src_duplicate")
-        versions = first_per_key(rows, self.grain, [F.desc("row_id")])
-        return mark_latest_version(versions, *self.grain, flag="is_latest_version")
+            return self.source.survivors(rows, self.survivor_flag)
+        return mark_latest_version(first_per_key(rows, self.grain, [F.desc("row_id")]), *self.grain, self.survivor_flag)
+
+    def shaped(self, source_rows: DataFrame, today: date) -> DataFrame:
+        """Each source row as a fact row, still without the keys of its links."""
+        return self.shape(source_rows.drop("created_at"), today).select("*", calendar_attribute("date_key", self.day(today)))
 
     def build(self, source_rows: DataFrame, today: date) -> DataFrame:
-        """The fact's rows, still without the keys of its links."""
-        shaped = self.shape(self.survivors(source_rows).drop("created_at"), today)
-        return shaped.select("*", calendar_attribute("date_key", self.day(today)))
+        return self.shaped(self.survivors(source_rows), today)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -85,12 +85,33 @@ def _first_hop(table: SilverTable, path: str) -> tuple[Link, str]:
     raise ValueError(f"{table.name} has no column or link for {path!r}")
 
 
-def _local_value(table: SilverTable, path: str, columns: Mapping[str, Column]) -> Column | None:
-    """The value at a path if it takes no join: one of the columns, or a dictionary attribute of one."""
+def _local_value(table: SilverTable, path: str, column: Callable[[str], Column | None]) -> Column | None:
+    """The value at a path that takes no join: a column, or a dictionary attribute of one."""
     start, _, rest = path.partition(".")
     if rest and start in table.codes:
-        return table.codes[start].attribute(rest, columns[f"{start}_key"])
-    return columns.get(path)
+        return table.codes[start].attribute(rest, column(f"{start}_key"))
+    return column(path)
+
+
+def _owner(table: Dimension, path: str) -> Dimension:
+    """The last dimension on a path."""
+    start, _, rest = path.partition(".")
+    if not rest or start in table.codes:
+        return table
+    return _owner(_first_hop(table, path)[0].target or table, rest)
+
+
+def _entry_by_source_id(link: Link, target: Dimension, paths: Mapping[str, str]) -> tuple[Dimension, Mapping[str, str]]:
+    """The table in which a link's source columns find their partner, and the paths as seen from there."""
+    if link.via:
+        (onward,) = link.via.links
+        return link.via, {name: onward.key if path == target.key else f"{onward.name}.{path}" for name, path in paths.items()}
+    for onward in target.links:
+        # A key map that merges nothing only passes the id on, so paths that all lead through it can skip it.
+        leads_on = all(path == onward.key or path.startswith(f"{onward.name}.") for path in paths.values())
+        if leads_on and onward.columns == target.natural_key:
+            return onward.target, {name: _first_hop(target, path)[1] for name, path in paths.items()}
+    return target, paths
 
 
 class Silver(ABC):
@@ -121,22 +142,22 @@ class Silver(ABC):
 
         Each chain of dimensions is flattened first, so the rows are joined once per link, however long the path.
         """
-        own = {name: F.col(name) for name in columns_behind(table, rows, paths.values())}
         values: dict[str, Column] = {}
         remote: dict[Link, dict[str, str]] = {}
         for name, path in paths.items():
-            value = _local_value(table, path, own)
-            if value is None:
-                link, rest = _first_hop(table, path)
-                value = self._described_value(rows, link, rest)
-            if value is None:
+            start = path.partition(".")[0]
+            if name == path and path in rows.columns:
+                continue
+            if path in rows.columns or start in table.codes:
+                values[name] = _local_value(table, path, F.col)
+                continue
+            link, rest = _first_hop(table, path)
+            values[name] = self._described_value(rows, link, rest)
+            if values[name] is None:
                 remote.setdefault(link, {})[f"_found_{name}"] = rest
-                value = F.col(f"_found_{name}")
-            if name != path or name not in own:
-                values[name] = value
-        lookups = [self._lookup(rows, table, link, wanted) for link, wanted in remote.items()]
-        kept = [name for name in rows.columns if name not in values]
-        return look_up(rows, lookups, spread_by).select(*kept, *[value.alias(name) for name, value in values.items()])
+                values[name] = F.col(f"_found_{name}")
+        joined = look_up(rows, [self._lookup(rows, table, link, wanted) for link, wanted in remote.items()], spread_by)
+        return joined.withColumns(values).drop(*[name for wanted in remote.values() for name in wanted]) if values else rows
 
     @staticmethod
     def _described_value(rows: DataFrame, link: Link, path: str) -> Column | None:
@@ -144,18 +165,15 @@ class Silver(ABC):
         target = link.target
         if link.key in rows.columns or link.may_dangle or target is None or target.describe is None:
             return None
-        return _local_value(target, path, target.describe(*target.identify(*map(F.col, link.columns))))
+        return _local_value(target, path, target.describe(*target.identify(*map(F.col, link.columns))).get)
 
-    def _lookup(self, rows: DataFrame, table: SilverTable, link: Link, wanted: dict[str, str]) -> Lookup:
+    def _lookup(self, rows: DataFrame, table: SilverTable, link: Link, wanted: Mapping[str, str]) -> Lookup:
         """Rows that have the link's key are matched on it, others on the target's natural key."""
         target = link.target or table
         if link.key in rows.columns:
             on = {target.key: F.col(link.key)}
         else:
-            if link.via:
-                (onward,) = link.via.links
-                wanted = {name: onward.key if path == target.key else f"{onward.name}.{path}" for name, path in wanted.items()}
-                target = link.via
+            target, wanted = _entry_by_source_id(link, target, wanted)
             on = dict(zip(target.natural_key, target.identify(*map(F.col, link.columns)), strict=True))
         partners = self.select(target, *on, **wanted)
         defaults = {
@@ -165,14 +183,6 @@ class Silver(ABC):
         return Lookup(partners, on, defaults)
 
 
-def _owner(table: Dimension, path: str) -> Dimension:
-    """The last dimension on a path."""
-    start, _, rest = path.partition(".")
-    if not rest or start in table.codes:
-        return table
-    return _owner(_first_hop(table, path)[0].target or table, rest)
-
-
 class LiveSilver(Silver):
     """Silver computed on demand from a source: what a first load on ``today`` would store, with nothing stored."""
 

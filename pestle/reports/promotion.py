@@ -46,7 +46,7 @@ def promotion_against_sales(gold: Gold, year: int) -> DataFrame:
 def high_effort_low_sales(gold: Gold, year: int, k: int = 10) -> DataFrame:
     """Of the product names with at least the mean number of visits, those that sell least per visit."""
     names = evaluate(gold, ["visit_cnt", "sales_amount", "sales_per_visit"], ["product_name"], {"year_num": year})
-    visited, overall = measured_checkpoint(names.where("visit_cnt > 0"), mean=F.avg("visit_cnt"))
+    visited, overall = measured_checkpoint(names.where("visit_cnt > 0"), mean="avg(visit_cnt)")
     return top_k(visited.where(F.col("visit_cnt") >= overall["mean"]), ["sales_per_visit", "product_name"], k)
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pestle.functions.amounts import rounded_ratio, sum_where
 from pestle.operators.joins import Lookup, look_up, stack
 from pestle.operators.ordering import preceding_max, seeded_sample
-from pestle.runtime import literal_rows, materialize, run_concurrently
+from pestle.runtime import literal_rows, materialize
 from pestle.sources.readers import Source
-from pestle.sources.schemas import PRODUCTS, SOURCE_TABLES, TRANSACTION_TABLES, SourceTable
+from pestle.sources.schemas import PRODUCTS, SOURCE_TABLES, TRANSACTION_TABLES
 
 # For each table, its columns that point at a master table.
 RELATIONSHIPS = {
@@ -109,18 +109,14 @@ def late_arrivals(source: Source) -> DataFrame:
 
     An incremental load may miss such rows; the lags show which lookback would catch them.
     """
-
-    def lags(table: SourceTable) -> DataFrame:
-        arrivals = preceding_max(source.read(table.name).select("row_id", "updated_at"), "row_id", "updated_at", "newest")
-        return arrivals.where("updated_at <= newest").select(
-            F.lit(table.name).alias("table_name"),
-            F.expr("CAST(extract(DAY FROM newest - updated_at) AS int) AS lag_days"),
-            "row_id",
-        )
-
+    rows = stack(
+        source.read(table.name).select(F.lit(table.name).alias("table_name"), "row_id", "updated_at")
+        for table in TRANSACTION_TABLES
+    )
     return (
-        stack(run_concurrently(source.spark, lags, TRANSACTION_TABLES))
-        .groupBy("table_name", "lag_days")
+        preceding_max(rows, "row_id", "updated_at", "newest", within=["table_name"])
+        .where("updated_at <= newest")
+        .groupBy("table_name", F.expr("extract(DAY FROM newest - updated_at)").alias("lag_days"))
         .agg(F.count("*").alias("late_rows"), F.min("row_id").alias("first_row_id"))
     )
 
@@ -131,11 +127,10 @@ def id_sequences(source: Source) -> DataFrame:
         source.read(table.name).select(F.lit(table.name).alias("table_name"), F.col(table.business_id).alias("id"))
         for table in TRANSACTION_TABLES
     )
-    pieces = ids.distinct().select("table_name", F.split("id", "-", 3).alias("pieces"))
-    digits = F.get("pieces", 1)
-    number = F.when(digits.rlike(DOCUMENT_NUMBER), digits.cast("bigint"))
+    pieces = ids.distinct().selectExpr("table_name", "split_part(id, '-', 1) AS prefix", "split_part(id, '-', 2) AS digits")
+    number = F.when(F.col("digits").rlike(DOCUMENT_NUMBER), F.col("digits").cast("bigint"))
     return (
-        pieces.select("table_name", F.get("pieces", 0).alias("prefix"), number.alias("number"))
+        pieces.select("table_name", "prefix", number.alias("number"))
         .groupBy("table_name", "prefix")
         .agg(
             F.count("*").alias("id_cnt"),

@@ -64,7 +64,7 @@ def consignment_snapshots(source: Source, today: date) -> DataFrame:
 
 def latest_position(snapshots: DataFrame) -> DataFrame:
     """The snapshots of the latest date overall; a holding without a snapshot on that date is not shown."""
-    snapshots, overall = measured_checkpoint(snapshots, latest=F.max("snapshot_date"))
+    snapshots, overall = measured_checkpoint(snapshots, latest="max(snapshot_date)")
     return snapshots.where(F.col("snapshot_date") == overall["latest"])
 
 

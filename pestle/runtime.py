@@ -11,7 +11,8 @@ from typing import Any, TypeVar
 
 import pyarrow
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -40,10 +41,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/pestle-{label}-{uuid.uuid4().hex}"
 
 
-def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
-    """Attach named aggregates that the next action on the rows computes on its way."""
+def observed(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
+    """Attach named SQL aggregates that the next action on the rows computes on its way."""
     observation = Observation()
-    return rows.observe(observation, *[metric.alias(name) for name, metric in metrics.items()]), observation
+    return rows.observe(observation, *[F.expr(f"{metric} AS {name}") for name, metric in metrics.items()]), observation
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -52,8 +53,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured_checkpoint(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint the rows and compute aggregates over them in the same pass."""
+def measured_checkpoint(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint the rows and compute named SQL aggregates over them in the same pass."""
     rows, observation = observed(rows, **metrics)
     return checkpoint(rows), observation.get
 

@@ -37,7 +37,7 @@ class DimensionTable:
         self.natural_key = natural_key
         self.keep_history = keep_history
         self._unknown = unknown
-        self._table = PartitionedTable(spark, path, CLOSED_IN)
+        self._table = PartitionedTable(spark, path, CLOSED_IN, rebalance=False)
 
     def exists(self) -> bool:
         return self._table.exists()

@@ -65,11 +65,15 @@ class PartitionedTable(Table):
 
     Spark swaps a partition only once the whole job has succeeded. New rows may therefore be computed from the
     table itself, and a failed job leaves it as it was.
+
+    Rows are rebalanced before a write, which gives each partition few, well-sized files and splits one that is too
+    big for a task. Turn ``rebalance`` off to save that shuffle where a write spans only a partition or two.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str):
+    def __init__(self, spark: SparkSession, path: str, partition: str, rebalance: bool = True):
         super().__init__(spark, path)
         self.partition = partition
+        self._rebalance = rebalance
 
     def exists(self) -> bool:
         folders = matching_names(self.spark, self._folder("*"))
@@ -106,9 +110,8 @@ class PartitionedTable(Table):
         self._schema = self._schema or shape
 
     def _swap_in(self, rows: DataFrame, outdated: set[int]) -> set[int]:
-        # Rebalancing gives each partition few, well-sized files and splits a partition that is too big for one task.
-        balanced, seen = observed(rows.hint("rebalance", self.partition), partitions=F.collect_set(self.partition))
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        watched, seen = observed(self._balanced(rows), partitions=f"collect_set({self.partition})")
+        writer = watched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition).parquet(self.path)
         written = set(seen.get["partitions"])
         for emptied in outdated - written:
@@ -116,7 +119,10 @@ class PartitionedTable(Table):
         return written
 
     def _append(self, rows: DataFrame) -> None:
-        rows.hint("rebalance", self.partition).write.mode("append").partitionBy(self.partition).parquet(self.path)
+        self._balanced(rows).write.mode("append").partitionBy(self.partition).parquet(self.path)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition) if self._rebalance else rows
 
     def _record_columns(self, like: DataFrame) -> None:
         like.drop(self.partition).limit(0).write.mode("append").parquet(self._folder(UNKNOWN_KEY))

@@ -53,14 +53,14 @@ class FactStream:
     def take_delivery(self, delivery: DataFrame, delivery_id: int) -> None:
         """Keep the delivery in bronze and upsert the business ids that it touches."""
         load = Load(f"delivery-{delivery_id}", self.clock())
-        arrived = self._archive(delivery, delivery_id)
-        rows = self.fact.build(first_per_key(arrived, ["row_id"], [F.desc("updated_at")]), load.today)
-        table = self.warehouse.silver.facts[self.fact.name]
-        with staged(stamp_fact(with_keys(rows, self.fact, self.warehouse.silver), self.fact, load)) as fresh:
-            if table.exists():
-                self.apply(upsert(table.read(), fresh, self.fact.source.business_id, FACT_PARTITION, self._winners))
-            else:
-                self.apply(Upsert(fresh))
+        fact, table = self.fact, self.warehouse.silver.facts[self.fact.name]
+        arrived = self._archive(delivery, delivery_id).withColumn(fact.survivor_flag, F.lit(False))
+        stamped = stamp_fact(fact.shaped(arrived, load.today), fact, load)
+        fresh = with_keys(stamped, fact, self.warehouse.silver, spread_by=["row_key"])
+        if table.exists():
+            self.apply(upsert(table.read(), fresh, fact.source.business_id, FACT_PARTITION, self._winners, stamped))
+        else:
+            self.apply(Upsert(self._winners(fresh.limit(0), fresh)))
 
     def apply(self, change: Upsert) -> None:
         """Store the months that a delivery changes."""
@@ -78,12 +78,12 @@ class FactStream:
         A source row that comes again counts once: in its newer state, and as already stored if nothing is newer.
         """
         candidates = stored.withColumn("_is_fresh", F.lit(False)).unionByName(fresh.withColumn("_is_fresh", F.lit(True)))
-        same_row = [F.desc("updated_at"), "_is_fresh"]
-        grain = self.fact.grain
+        grain, flag, same_row = self.fact.grain, self.fact.survivor_flag, [F.desc("updated_at"), "_is_fresh"]
         if self.fact.source.version:
             versions = first_per_key(candidates, grain, [F.desc("row_key"), *same_row])
-            return mark_latest_version(versions, *grain, flag="is_latest_version").drop("_is_fresh")
+            return mark_latest_version(versions, *grain, flag).drop("_is_fresh")
+        # The two lowest source rows settle both winner and flag, so the others are dropped before the shuffle.
         rivals = Window.partitionBy(*grain)
-        differ = F.min("row_key").over(rivals) != F.max("row_key").over(rivals)
-        flagged = candidates.withColumn("is_src_duplicate", differ | F.max("is_src_duplicate").over(rivals))
-        return first_per_key(flagged, grain, ["row_key", *same_row]).drop("_is_fresh")
+        leaders = candidates.withColumn("_place", F.dense_rank().over(rivals.orderBy("row_key"))).where("_place <= 2")
+        flagged = leaders.withColumn(flag, F.max(F.col(flag) | (F.col("_place") == 2)).over(rivals))
+        return first_per_key(flagged, grain, ["row_key", *same_row]).drop("_is_fresh", "_place")
