@@ -17,7 +17,7 @@ from pestle.functions.dates import calendar_attribute, calendar_end, timestamp_l
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.jobs.warehouse import FACT_PARTITION, StoredSilver, Warehouse
 from pestle.load import Load
-from pestle.operators.upsert import upsert
+from pestle.operators.upsert import rows_of_changed_keys, upsert
 from pestle.plans.calendar import CALENDAR_TABLE, calendar
 from pestle.plans.dictionaries import DICTIONARIES, ERP_SYSTEM_KEY
 from pestle.plans.model import Dimension, Fact, SilverTable
@@ -107,8 +107,7 @@ def stamp_fact(rows: DataFrame, fact: Fact, load: Load) -> DataFrame:
 def reload_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load) -> int:
     """Replace the fact or create it, reset its watermark to the newest row it holds, and return its row count."""
     table = warehouse.silver.facts[fact.name]
-    rows = fact.build(bronze.read(fact.source.name), load.today)
-    table.overwrite(stamp_fact(with_keys(rows, fact, warehouse.silver), fact, load))
+    table.overwrite(_fact_rows(fact, bronze.read(fact.source.name), warehouse.silver, load))
     row_count, newest = table.read().selectExpr("count(*)", "max(updated_at)").first()
     warehouse.watermarks.save(fact.name, newest, load)
     return row_count
@@ -122,26 +121,25 @@ def upsert_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, lo
     """
     table, business_id = warehouse.silver.facts[fact.name], fact.source.business_id
     source_rows = bronze.read(fact.source.name)
-
-    def rebuilt(ids: DataFrame | None = None) -> DataFrame:
-        rows = fact.build(source_rows, load.today)
-        # While the ids are few, Spark broadcasts them and filters before it deduplicates. Otherwise it joins
-        # afterwards, on the same partitioning, when no id has many rows any more.
-        rows = rows if ids is None else rows.join(ids, business_id, "left_semi")
-        return stamp_fact(with_keys(rows, fact, warehouse.silver), fact, load)
-
     if not table.exists():
         newest = source_rows.selectExpr("max(updated_at)").first()[0]
-        table.overwrite(rebuilt())
+        table.overwrite(_fact_rows(fact, source_rows, warehouse.silver, load))
         warehouse.watermarks.save(fact.name, newest, load)
         return table.read().count()
 
     watermark = warehouse.watermarks.get(fact.name)
-    changed = source_rows.where(F.col("updated_at") > timestamp_literal(watermark - lookback))
-    if newest := changed.selectExpr("max(updated_at)").first()[0]:
-        with staged(changed.select(business_id).distinct()) as touched, staged(rebuilt(touched)) as fresh:
+    is_changed = F.col("updated_at") > timestamp_literal(watermark - lookback)
+    if newest := source_rows.where(is_changed).selectExpr("max(updated_at)").first()[0]:
+        with (
+            rows_of_changed_keys(source_rows, is_changed, business_id, "row_id") as touched,
+            staged(_fact_rows(fact, touched, warehouse.silver, load)) as fresh,
+        ):
             change = upsert(table.read(), fresh, business_id, FACT_PARTITION)
             table.replace_partitions(change.rows, change.partitions)
         if newest > watermark:
             warehouse.watermarks.save(fact.name, newest, load)
     return table.read().count()
+
+
+def _fact_rows(fact: Fact, source_rows: DataFrame, silver: StoredSilver, load: Load) -> DataFrame:
+    return stamp_fact(with_keys(fact.build(source_rows, load.today), fact, silver), fact, load)

@@ -7,18 +7,13 @@ each step, so a result is complete or the job fails.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pestle.operators.joins import stack
-from pestle.runtime import checkpoint, measured_checkpoint
-
-BROADCAST_NODES = 200_000
-
-
-def _broadcast_if_few(nodes: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(nodes) if count <= BROADCAST_NODES else nodes
+from pestle.runtime import broadcast_if_small, checkpoint, key_bytes, measured_checkpoint
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -46,18 +41,15 @@ def distances_from(edges: DataFrame, starts: DataFrame, within: Sequence[str] =
     Columns named in ``within`` are on both inputs and keep several searches apart that run in the same pass.
     """
     edges = checkpoint(edges.select(*within, F.col("src").alias("node"), "dst").distinct())
-    reached, depth, frontier_size = starts.withColumn("distance", F.lit(0)), 0, starts.count()
-    while frontier_size:
-        frontier = _broadcast_if_few(reached.where(F.col("distance") == depth), frontier_size)
-        depth += 1
+    reached, frontier = starts.withColumn("distance", F.lit(0)), starts
+    for depth in count(1):
         neighbours = edges.join(frontier, [*within, "node"], "left_semi")
         candidates = reached.unionByName(neighbours.selectExpr(*within, "dst AS node", f"{depth} AS distance"))
-        reached, found = measured_checkpoint(
-            candidates.groupBy(*within, "node").agg(F.min("distance").alias("distance")),
-            new=f"count_if(distance = {depth})",
-        )
-        frontier_size = found["new"]
-    return reached
+        nearest = candidates.groupBy(*within, "node").agg(F.expr("min(distance) AS distance"))
+        reached, found = measured_checkpoint(nearest, new_bytes=key_bytes("node", f"distance = {depth}"))
+        if not found["new_bytes"]:
+            return reached
+        frontier = broadcast_if_small(reached.where(f"distance = {depth}"), found["new_bytes"])
 
 
 def topological_levels(edges: DataFrame) -> DataFrame:
@@ -69,15 +61,14 @@ def topological_levels(edges: DataFrame) -> DataFrame:
     number of steps in which it was still waiting.
     """
     edges = checkpoint(edges.select("src", "dst").distinct())
-    waiting, found = measured_checkpoint(edges.where("src != dst"), edges="count(*)")
+    waiting, left = measured_checkpoint(edges.where("src != dst"), bytes=key_bytes("dst"))
     sightings = [edges.selectExpr("src AS node", "0 AS step"), waiting.selectExpr("dst AS node", "1 AS step")]
-    left, step = found["edges"], 1
-    while left:
-        unfinished = _broadcast_if_few(waiting.selectExpr("dst AS src").distinct(), left)
-        waiting, found = measured_checkpoint(waiting.join(unfinished, "src", "left_semi"), edges="count(*)")
-        step += 1
+    step, before = 1, None
+    while left["bytes"] and left != before:
+        step, before = step + 1, left
+        unfinished = broadcast_if_small(waiting.selectExpr("dst AS src").distinct(), left["bytes"])
+        waiting, left = measured_checkpoint(waiting.join(unfinished, "src", "left_semi"), bytes=key_bytes("dst"))
         sightings.append(waiting.selectExpr("dst AS node", f"{step} AS step"))
-        left = 0 if found["edges"] == left else found["edges"]
     # Whatever still waits after the last step waits for ever.
     return (
         stack(sightings)

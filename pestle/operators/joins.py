@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -14,9 +15,12 @@ from pestle.functions.sql import literal, quoted
 from pestle.runtime import estimated_bytes, fits_broadcast
 
 HOT_KEYS = 1000
-MAX_SALTS = 1024
-SAMPLE_BYTES = 32 * 1024 * 1024
-MIN_SAMPLE_SHARE = 0.001
+SLICES_PER_PARTITION = 64
+SAMPLE_BYTES = 2 * 1024 * 1024
+MIN_SAMPLE_SHARE = 0.0001
+
+# Hashes of hot keys by their number of salts. That is a power of eight, which keeps the sets few.
+HotKeys = dict[int, list[int]]
 
 
 @dataclass(frozen=True)
@@ -83,13 +87,13 @@ def _added_columns(lookup: Lookup, prefix: str) -> dict[str, str]:
 
 
 def _salted(
-    table: DataFrame, lookup: Lookup, prefix: str, hot_hashes: list[int], spread_by: Sequence[str]
+    table: DataFrame, lookup: Lookup, prefix: str, hot: HotKeys, spread_by: Sequence[str]
 ) -> tuple[DataFrame, Column]:
     """The table with one copy of each hot row per salt, and the condition that pairs a row with one of the copies."""
-    salts = min(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 
     def copies(key: Sequence[Column | str]) -> Column:
-        return F.when(F.xxhash64(*key).isin(hot_hashes), salts).otherwise(1)
+        key_hash = F.xxhash64(*key)
+        return F.coalesce(*[F.when(key_hash.isin(hashes), salts) for salts, hashes in hot.items()], F.lit(1))
 
     their_salts = F.sequence(F.lit(0), copies([quoted(prefix + name) for name in lookup.on]) - 1)
     own_salt = F.pmod(F.hash(*spread_by), copies(_key_values(lookup)))
@@ -101,26 +105,30 @@ def _key_values(lookup: Lookup) -> list[Column]:
     return [value.cast(lookup.table.schema[name].dataType) for name, value in lookup.on.items()]
 
 
-def _hot_keys(rows: DataFrame, lookups: Mapping[int, Lookup], spread_by: Sequence[str]) -> dict[int, list[int]]:
-    """Hashes of the most frequent keys per lookup. They steer the salting and never change a result.
+def _hot_keys(rows: DataFrame, lookups: Mapping[int, Lookup], spread_by: Sequence[str]) -> dict[int, HotKeys]:
+    """For each lookup, the keys that would fill more than a slice of one shuffle partition.
 
-    The sample is drawn by a hash of ``spread_by``, a filter that Spark can push below a deduplication.
+    A key gets salts in proportion to its share of a sample, so the copies in the table are bounded by the number of
+    slices. The sample only steers the salting and never changes a result. It is drawn by a hash of ``spread_by``,
+    a filter that Spark can push below a deduplication.
     """
     probe = rows.select(
         F.xxhash64(*spread_by).alias("ticket"),
         F.array(*[F.xxhash64(*_key_values(lookup)) for lookup in lookups.values()]).alias("keys"),
     )
     share = max(SAMPLE_BYTES / max(estimated_bytes(probe), 1), MIN_SAMPLE_SHARE)
-    counts = (
-        probe.where(F.col("ticket") / 2.0**64 + 0.5 <= share)
-        .select(F.posexplode("keys").alias("position", "key"))
-        .groupBy("position", "key")
-        .count()
-    )
+    sample = probe.where(F.col("ticket") / 2.0**64 + 0.5 <= share)
+    # A constant stands in as one more key, so the highest count is the size of the sample.
+    keys = sample.select(F.posexplode(F.array_append("keys", F.lit(0).cast("bigint"))).alias("position", "key"))
+    frequent = keys.groupBy("position", "key").count().where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)
+    slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbers = list(lookups)
-    hot: dict[int, list[int]] = {}
-    for position, key, _ in counts.where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS):
-        hot.setdefault(numbers[position], []).append(key)
+    hot: dict[int, HotKeys] = {}
+    for position, key_hash, count in frequent:
+        filled = slices * count / frequent[0]["count"]
+        if position < len(numbers) and filled > 1:
+            salts = 8 ** math.ceil(math.log(filled, 8))
+            hot.setdefault(numbers[position], {}).setdefault(salts, []).append(key_hash)
     return hot
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pestle.functions.sql import quoted
+from pestle.operators.joins import Lookup, look_up, stack
 from pestle.operators.schema import check_columns
+from pestle.runtime import broadcast_if_small, fits_broadcast, key_bytes, measured_checkpoint, staged
 
 
 @dataclass(frozen=True)
@@ -33,13 +37,34 @@ def upsert(
     the fresh ones win. Finding the partitions reads only the key column of the table.
 
     The fresh keys and partitions are read more than once. Unless ``fresh`` is stored, pass a ``placement``
-    that has those two columns at less cost. Spark broadcasts the keys while their files are small.
+    that has those two columns at less cost.
     """
     check_columns(fresh.columns, stored.columns)
     placement = fresh if placement is None else placement
-    keys = placement.select(key).distinct()
-    homes = stored.join(keys, key, "left_semi").select(partition).union(placement.select(partition))
-    partitions = frozenset(value for (value,) in homes.distinct().collect())
-    affected = stored.where(F.col(partition).isin(sorted(partitions)))
+    displaced = stored.select(key, partition).join(placement.select(key).distinct(), key, "left_semi")
+    homes, found = measured_checkpoint(
+        stack([displaced, placement.select(partition).distinct()]),
+        partitions=f"collect_set({quoted(partition)})",
+        bytes=key_bytes(quoted(key)),
+    )
+    # Most fresh keys are new. Only the others must be taken out, and they are often few enough to broadcast.
+    keys = broadcast_if_small(homes.select(key), found["bytes"])
+    affected = stored.where(F.col(partition).isin(found["partitions"]))
     winners = resolve(affected.join(keys, key, "left_semi"), fresh) if resolve else fresh
-    return Upsert(affected.join(keys, key, "left_anti").unionByName(winners), partitions)
+    return Upsert(affected.join(keys, key, "left_anti").unionByName(winners), frozenset(found["partitions"]))
+
+
+@contextmanager
+def rows_of_changed_keys(rows: DataFrame, is_changed: Column, key: str, row_id: str) -> Iterator[DataFrame]:
+    """The changed rows, and the unchanged ones that share a key with them. Valid until the block ends.
+
+    The changed keys are broadcast if they fit. If not, the key column alone tells which of them have unchanged rows
+    at all, a small share as a rule. Only if these do not fit either is the whole table shuffled.
+    """
+    changed, unchanged = rows.where(is_changed), rows.where(~is_changed)
+    with ExitStack() as copies:
+        keys = copies.enter_context(staged(changed.select(key).distinct()))
+        if not fits_broadcast(keys):
+            keys = copies.enter_context(staged(keys.join(unchanged.select(key).distinct(), key, "left_semi")))
+        marked = look_up(unchanged, [Lookup.by(keys.withColumn("_wanted", F.lit(True)), key)], spread_by=[row_id])
+        yield changed.unionByName(marked.where("_wanted").drop("_wanted"))

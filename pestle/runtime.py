@@ -115,9 +115,23 @@ def fits_in(rows: DataFrame, limit_bytes: int) -> bool:
     return limit_bytes > 0 and estimated_bytes(rows, limit_bytes) <= limit_bytes
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return fits_in(rows, rows.sparkSession._jconf.autoBroadcastJoinThreshold())
+    return fits_in(rows, broadcast_limit(rows.sparkSession))
+
+
+def key_bytes(column: str, condition: str = "true") -> str:
+    """A metric for :func:`measured_checkpoint`: the size of a column's values, with some overhead for each row."""
+    return f"coalesce(sum(IF({condition}, octet_length(string({column})) + 8, 0)), 0)"
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Spark does not know how large a checkpoint is, so the caller says what it measured."""
+    return F.broadcast(rows) if measured_bytes <= broadcast_limit(rows.sparkSession) else rows
 
 
 def literal_rows(spark: SparkSession, records: Iterable[Sequence], columns: str) -> DataFrame:

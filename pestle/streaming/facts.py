@@ -21,7 +21,6 @@ from pestle.load import Load, utc_now
 from pestle.operators.dedup import first_per_key, mark_latest_version
 from pestle.operators.upsert import Upsert, upsert
 from pestle.plans.model import Fact
-from pestle.runtime import staged
 
 
 @dataclass
