@@ -119,7 +119,8 @@ def _sql(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
 
 def _history(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     """Show the load log, newest first, with the current watermarks."""
-    _deliver(load_history(warehouse, arguments.load_id, arguments.table).orderBy("started_at", ascending=False), arguments)
+    entries = load_history(warehouse, arguments.load_id, arguments.table)
+    _deliver(entries.orderBy("started_at", ascending=False), arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -141,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         subparser.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+        subparser.add_argument("--master", help="such as 'local[*]'; leave it out under spark-submit")
+        subparser.add_argument("--conf", type=_pair, action="append", default=[], help="a Spark setting, NAME=VALUE")
         subparser.set_defaults(run=run)
         return subparser
 
@@ -172,4 +175,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pestle").setLevel(logging.INFO)
-    arguments.run(arguments, Warehouse(get_session(), arguments.warehouse))
+    spark = get_session(arguments.master, dict(arguments.conf))
+    arguments.run(arguments, Warehouse(spark, arguments.warehouse))

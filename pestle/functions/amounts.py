@@ -28,6 +28,11 @@ def discount_amount(gross: Column, percent: Column) -> Column:
     return gross * or_zero(percent) * F.lit(Decimal("0.01"))
 
 
+def discounted_cents(quantity: Column, price: Column, percent: Column) -> Column:
+    """What a line should cost after its discount, in whole cents; null without a quantity or a price."""
+    return F.round(quantity * price * (100 - or_zero(percent)))
+
+
 def magnitude(quantity: Column) -> Column:
     """The absolute value as a 64-bit number, so that the lowest 32-bit value does not overflow."""
     return F.abs(quantity.cast("bigint"))

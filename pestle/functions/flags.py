@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pestle.functions.amounts import magnitude, or_zero
+from pestle.functions.amounts import discounted_cents, magnitude
 from pestle.functions.text import is_one_of
 
 EARLIEST_PLAUSIBLE_DAY = date(2020, 1, 1)
@@ -18,8 +18,8 @@ def is_amount_consistent(
     quantity: Column, price: Column, percent: Column, amount: Column, tolerance_cents: int = 1
 ) -> Column:
     """Whether the amount matches the discounted gross, rounded to cents; false if a figure is missing."""
-    expected_cents = F.round(quantity * price * (100 - or_zero(percent)))
-    return F.coalesce(F.abs(amount * 100 - expected_cents) <= tolerance_cents, F.lit(False))
+    error_cents = amount * 100 - discounted_cents(quantity, price, percent)
+    return F.coalesce(F.abs(error_cents) <= tolerance_cents, F.lit(False))
 
 
 def is_out_of_range(day: Column, today: date, earliest: date = EARLIEST_PLAUSIBLE_DAY) -> Column:

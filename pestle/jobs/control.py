@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestle.load import Load, utc_now
-from pestle.runtime import literal_rows, matching_names, run_concurrently
+from pestle.runtime import in_background, literal_rows, matching_names, run_concurrently
+from pestle.sources.dimension_table import DimensionTable
 from pestle.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -19,6 +21,18 @@ BEGINNING = datetime(1900, 1, 1)
 SUCCESS = "Success"
 FAILED = "Failed"
 
+StoredTable = Table | DimensionTable
+
+
+@dataclass(frozen=True)
+class _Attempt:
+    name: str
+    level: int
+    started: datetime
+    finished: datetime
+    table: StoredTable | None = None
+    failure: Exception | None = None
+
 
 class LoadLog:
     """One row per load and table. ``row_cnt`` is the size of the whole table afterwards, not of the change."""
@@ -41,33 +55,43 @@ class LoadLog:
                 entries = entries.where(F.col(column) == value)
         return entries
 
-    def run(self, load: Load, layer: str, levels: Mapping[str, int], load_table: Callable[[str], int]) -> None:
+    def run(self, load: Load, layer: str, levels: Mapping[str, int], load_table: Callable[[str], StoredTable]) -> None:
         """Load tables level by level, those of one level side by side, and log how each went.
 
-        ``load_table`` returns the table's row count. A failure is raised once its level has finished and is
-        logged, so no table is ever built on one that failed.
+        ``load_table`` returns the table it has loaded. A level is counted and logged while the next one is loading.
+        A failure is raised once its level has finished and is logged, so no table is built on one that failed.
         """
 
-        def attempt(name: str) -> tuple[tuple, Exception | None]:
-            started, row_count, failure = utc_now(), None, None
+        def attempt(name: str) -> _Attempt:
+            started = utc_now()
             try:
-                row_count = load_table(name)
-            except Exception as error:
-                failure = error
-            finished = utc_now()
-            seconds = (finished - started).total_seconds()
-            status, message = (FAILED, f"{type(failure).__name__}: {failure}") if failure else (SUCCESS, None)
-            logger.info("%s %s: %s after %.1f s", load.id, name, status, seconds)
-            kind = name.removeprefix("gold_").partition("_")[0].title()
-            entry = (load.id, layer, name, kind, levels[name], started, finished, seconds, row_count, status, message)
-            return entry, failure
-
-        for level in sorted(set(levels.values())):
-            results = run_concurrently(self._spark, attempt, [name for name in levels if levels[name] == level])
-            self._table.append(literal_rows(self._spark, [entry for entry, _ in results], self.COLUMNS).coalesce(1))
-            for _, failure in results:
-                if failure:
-                    raise failure
+                table = load_table(name)
+            except Exception as failure:
+                return _Attempt(name, levels[name], started, utc_now(), failure=failure)
+            return _Attempt(name, levels[name], started, utc_now(), table)
+
+        with in_background(self._spark) as submit:
+            for level in sorted(set(levels.values())):
+                attempts = run_concurrently(self._spark, attempt, [name for name in levels if levels[name] == level])
+                submit(self._record, load, layer, attempts)
+                for outcome in attempts:
+                    if outcome.failure:
+                        raise outcome.failure
+
+    def _record(self, load: Load, layer: str, attempts: Sequence[_Attempt]) -> None:
+        def entry(attempt: _Attempt) -> tuple:
+            kind = attempt.name.removeprefix("gold_").partition("_")[0].title()
+            seconds = (attempt.finished - attempt.started).total_seconds()
+            if attempt.failure:
+                result = (None, FAILED, f"{type(attempt.failure).__name__}: {attempt.failure}")
+            else:
+                result = (attempt.table.read().count(), SUCCESS, None)
+            logger.info("%s %s: %s after %.1f s", load.id, attempt.name, result[1], seconds)
+            timing = (attempt.started, attempt.finished, seconds)
+            return (load.id, layer, attempt.name, kind, attempt.level, *timing, *result)
+
+        entries = run_concurrently(self._spark, entry, attempts)
+        self._table.append(literal_rows(self._spark, entries, self.COLUMNS).coalesce(1))
 
 
 class Watermarks:

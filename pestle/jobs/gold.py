@@ -13,12 +13,10 @@ from pestle.sources.table import Table
 def load_gold(warehouse: Warehouse, load: Load) -> None:
     """Replace all reporting tables from stored silver, and make them available to ``spark.sql`` by name."""
 
-    def load_table(name: str) -> int:
-        stored = replace_gold_table(
-            warehouse.gold.tables[name], build_gold_table(name, warehouse.silver, warehouse.gold), load
-        )
-        stored.createOrReplaceTempView(name)
-        return stored.count()
+    def load_table(name: str) -> Table:
+        table, rows = warehouse.gold.tables[name], build_gold_table(name, warehouse.silver, warehouse.gold)
+        replace_gold_table(table, rows, load).createOrReplaceTempView(name)
+        return table
 
     warehouse.log.run(load, "gold", GOLD_LEVELS, load_table)
 

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pestle.functions.dates import calendar_attribute, calendar_end, timestamp_literal
 from pestle.functions.unknown import UNKNOWN_KEY
+from pestle.jobs.control import BEGINNING, StoredTable
 from pestle.jobs.warehouse import FACT_PARTITION, StoredSilver, Warehouse
 from pestle.load import Load
 from pestle.operators.upsert import rows_of_changed_keys, upsert
@@ -47,13 +48,16 @@ def load_silver(
     if unknown := set(names) - SILVER_TABLES.keys():
         raise ValueError(f"not silver tables: {sorted(unknown)}")
 
-    def load_table(name: str) -> int:
+    def load_table(name: str) -> StoredTable:
         table = SILVER_TABLES[name]
         if isinstance(table, Dimension):
-            return merge_dimension(table, bronze, warehouse.silver, load)
+            merge_dimension(table, bronze, warehouse.silver, load)
+            return warehouse.silver.dimensions[name]
         if force_full:
-            return reload_fact(table, bronze, warehouse, load)
-        return upsert_fact(table, bronze, warehouse, load, lookback)
+            reload_fact(table, bronze, warehouse, load)
+        else:
+            upsert_fact(table, bronze, warehouse, load, lookback)
+        return warehouse.silver.facts[name]
 
     if only is None:
         seed_static_tables(warehouse, load)
@@ -83,14 +87,12 @@ def with_keys(rows: DataFrame, table: SilverTable, silver: StoredSilver, spread_
     return rows
 
 
-def merge_dimension(dimension: Dimension, bronze: Source, silver: StoredSilver, load: Load) -> int:
-    """Merge the source's members, with keys in place of their partners' names, and return the table's row count."""
+def merge_dimension(dimension: Dimension, bronze: Source, silver: StoredSilver, load: Load) -> None:
+    """Merge the source's current members, with keys in place of the names and ids of their partners."""
     snapshot = with_keys(dimension.members(bronze), dimension, silver)
     replaced = {column for link in dimension.links if link.target for column in link.columns}
     snapshot = snapshot.drop(*replaced.difference(dimension.natural_key))
-    table = silver.dimensions[dimension.name]
-    table.merge(snapshot, load, dimension.parent_ids)
-    return table.read().count()
+    silver.dimensions[dimension.name].merge(snapshot, load, dimension.parent_ids)
 
 
 def stamp_fact(rows: DataFrame, fact: Fact, load: Load) -> DataFrame:
@@ -104,41 +106,41 @@ def stamp_fact(rows: DataFrame, fact: Fact, load: Load) -> DataFrame:
     )
 
 
-def reload_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load) -> int:
-    """Replace the fact or create it, reset its watermark to the newest row it holds, and return its row count."""
+def reload_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load) -> None:
+    """Replace the fact, or create it, and reset its watermark to the newest row it holds."""
     table = warehouse.silver.facts[fact.name]
     table.overwrite(_fact_rows(fact, bronze.read(fact.source.name), warehouse.silver, load))
-    row_count, newest = table.read().selectExpr("count(*)", "max(updated_at)").first()
-    warehouse.watermarks.save(fact.name, newest, load)
-    return row_count
+    warehouse.watermarks.save(fact.name, _newest(table.read()), load)
 
 
-def upsert_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, lookback: timedelta) -> int:
-    """Rebuild every business id that has a row newer than the watermark, raise that, and return the row count.
+def upsert_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, lookback: timedelta) -> None:
+    """Rebuild every business id that has a row newer than the watermark, then raise the watermark.
 
     An id is rebuilt from all its rows, not just the new ones. That keeps the first entry the winner when a copy
     arrives, and takes the latest mark off a case's earlier version.
     """
     table, business_id = warehouse.silver.facts[fact.name], fact.source.business_id
+    is_new = not table.exists()
+    watermark = BEGINNING if is_new else warehouse.watermarks.get(fact.name)
     source_rows = bronze.read(fact.source.name)
-    if not table.exists():
-        newest = source_rows.selectExpr("max(updated_at)").first()[0]
-        table.overwrite(_fact_rows(fact, source_rows, warehouse.silver, load))
+    is_changed = F.col("updated_at") > timestamp_literal(watermark - lookback)
+    newest = _newest(source_rows.where(is_changed))
+    if newest is None and not is_new:
+        return
+    with rows_of_changed_keys(source_rows, is_changed, business_id, "row_id") as touched:
+        rows = _fact_rows(fact, touched, warehouse.silver, load)
+        if is_new:
+            table.overwrite(rows)
+        else:
+            with staged(rows) as fresh:
+                change = upsert(table.read(), fresh, business_id, FACT_PARTITION)
+                table.replace_partitions(change.rows, change.partitions)
+    if is_new or newest > watermark:
         warehouse.watermarks.save(fact.name, newest, load)
-        return table.read().count()
 
-    watermark = warehouse.watermarks.get(fact.name)
-    is_changed = F.col("updated_at") > timestamp_literal(watermark - lookback)
-    if newest := source_rows.where(is_changed).selectExpr("max(updated_at)").first()[0]:
-        with (
-            rows_of_changed_keys(source_rows, is_changed, business_id, "row_id") as touched,
-            staged(_fact_rows(fact, touched, warehouse.silver, load)) as fresh,
-        ):
-            change = upsert(table.read(), fresh, business_id, FACT_PARTITION)
-            table.replace_partitions(change.rows, change.partitions)
-        if newest > watermark:
-            warehouse.watermarks.save(fact.name, newest, load)
-    return table.read().count()
+
+def _newest(rows: DataFrame) -> datetime | None:
+    return rows.selectExpr("max(updated_at)").first()[0]
 
 
 def _fact_rows(fact: Fact, source_rows: DataFrame, silver: StoredSilver, load: Load) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pestle.operators.graph import transitive_closure
 from pestle.operators.joins import Lookup, look_up, stack
-from pestle.runtime import checkpoint, measured_checkpoint
+from pestle.runtime import checkpoint, key_bytes, measured_checkpoint
 
 _TEAM = ("size", "depth", "total")
 
@@ -21,15 +21,20 @@ def roll_up(nodes: DataFrame) -> DataFrame:
     Pairs of member and ancestor are never listed. Every node keeps one running total and one pointer, which
     reaches twice as far after each step, so the work is the number of nodes times the logarithm of the depth.
     """
-    own = checkpoint(
-        nodes.selectExpr("node", "parent", "1L AS size", "0 AS depth", "CAST(amount AS decimal(38,4)) AS total")
+    own, found = measured_checkpoint(
+        nodes.selectExpr("node", "parent", "1L AS size", "0 AS depth", "CAST(amount AS decimal(38,4)) AS total"),
+        pointer_bytes=_pointer_bytes("parent"),
     )
     teams = own.withColumnRenamed("parent", "ancestor")
     reach, still_growing = 1, None
     while True:
-        teams, found = measured_checkpoint(_double_reach(teams, reach), growing="count_if(has_grown)")
+        teams, found = measured_checkpoint(
+            _double_reach(teams, reach, found["pointer_bytes"]),
+            growing="count_if(has_grown)",
+            pointer_bytes=_pointer_bytes("ancestor"),
+        )
         reach *= 2
-        # A team of finite depth stops growing. Once none does, those left lie on cycles and never will.
+        # In every step some team of finite depth stops growing. Once none stops, the rest lie on cycles.
         if found["growing"] in (0, still_growing):
             break
         still_growing = found["growing"]
@@ -38,15 +43,19 @@ def roll_up(nodes: DataFrame) -> DataFrame:
     return own.selectExpr("node", "total AS amount").join(complete, "node")
 
 
+def _pointer_bytes(pointer: str) -> str:
+    return key_bytes(f"concat(node, {pointer})", f"{pointer} IS NOT NULL")
+
+
 def _merged() -> list[Column]:
     return [F.sum("size").alias("size"), F.max("depth").alias("depth"), F.sum("total").alias("total")]
 
 
-def _double_reach(teams: DataFrame, reach: int) -> DataFrame:
+def _double_reach(teams: DataFrame, reach: int, pointer_bytes: int) -> DataFrame:
     """From the members less than ``reach`` links away to those less than twice as far."""
     pointing = teams.where("ancestor IS NOT NULL")
     handed_up = pointing.selectExpr("ancestor AS node", "size", f"depth + {reach} AS depth", "total", "true AS gift")
-    farther = Lookup(pointing.selectExpr("node", "ancestor"), {"node": F.col("ancestor")})
+    farther = Lookup(pointing.selectExpr("node", "ancestor"), {"node": F.col("ancestor")}, measured_bytes=pointer_bytes)
     kept = look_up(teams.select("node", "ancestor", *_TEAM), [farther], spread_by=["node"])
     return (
         stack([kept.withColumn("gift", F.lit(False)), handed_up])
@@ -63,7 +72,10 @@ def _cycle_teams(own: DataFrame, teams: DataFrame) -> DataFrame:
     branches = placed.where("NOT has_grown").selectExpr("parent AS node", "size", "depth + 1 AS depth", "total")
     on_cycle = own.join(teams.where("has_grown"), "node", "left_semi")
     trees = checkpoint(
-        stack([on_cycle, branches]).groupBy("node").agg(*_merged(), F.max("parent").alias("dst")).where("dst IS NOT NULL")
+        stack([on_cycle, branches])
+        .groupBy("node")
+        .agg(*_merged(), F.max("parent").alias("dst"))
+        .where("dst IS NOT NULL")
     ).withColumnRenamed("node", "src")
     arcs = transitive_closure(trees.select("src", "dst"))
     entered = arcs.join(trees.drop("dst"), "src").withColumn("depth", F.expr("depth + IF(src = dst, 0, distance)"))

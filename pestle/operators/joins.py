@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pestle.functions.sql import literal, quoted
-from pestle.runtime import estimated_bytes, fits_broadcast
+from pestle.runtime import broadcast_limit, checkpoint, estimated_bytes, fits_broadcast
 
 HOT_KEYS = 1000
 SLICES_PER_PARTITION = 64
@@ -29,13 +29,20 @@ class Lookup:
 
     ``on`` maps the table's key columns to expressions over the rows, and the table's other columns are
     added to the rows. A row without a partner gets the ``defaults``, or null. ``condition`` narrows the
-    match further; it is given a function that names a column of the table.
+    match further; it is given a function that names a column of the table. Without ``measured_bytes``, the
+    table's size is estimated from its input files.
     """
 
     table: DataFrame
     on: Mapping[str, Column]
     defaults: Mapping[str, Any] = field(default_factory=dict)
     condition: Callable[[Callable[[str], Column]], Column] | None = None
+    measured_bytes: int | None = None
+
+    def fits_broadcast(self) -> bool:
+        if self.measured_bytes is None:
+            return fits_broadcast(self.table)
+        return self.measured_bytes <= broadcast_limit(self.table.sparkSession)
 
     @classmethod
     def by(cls, table: DataFrame, *columns: str) -> Lookup:
@@ -43,18 +50,23 @@ class Lookup:
         return cls(table, {name: F.col(name) for name in columns})
 
 
-def look_up(rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str] = ()) -> DataFrame:
-    """Left-join the rows to several tables, neither adding nor dropping a row.
+def look_up(
+    rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str] = (), aggregated: bool = False
+) -> DataFrame:
+    """Left-join the rows to several tables, neither adding nor dropping a row. An added column replaces its namesake.
 
-    A table within the session's broadcast limit is broadcast. A larger one is joined by shuffle, and the
-    rows of the most frequent keys are salted across partitions by ``spread_by``, columns that tell the rows
-    apart. Leave it empty when the rows are already aggregated, so that no key has many of them.
-    An added column replaces a column of the same name.
+    A table within the session's broadcast limit is broadcast. A larger one is joined by shuffle, and the rows of the
+    most frequent keys are salted across partitions by ``spread_by``, columns that tell the rows apart. Leave it
+    empty only if no key can have many rows. Finding those keys takes a sample; ``aggregated`` rows are checkpointed
+    for it, since sampling them would cost as much as computing them.
     """
     if not lookups:
         return rows
-    large = {number: lookup for number, lookup in enumerate(lookups) if not fits_broadcast(lookup.table)}
-    hot = _hot_keys(rows, large, spread_by) if large and spread_by else {}
+    large = {number: lookup for number, lookup in enumerate(lookups) if not lookup.fits_broadcast()}
+    hot = {}
+    if large and spread_by:
+        rows = checkpoint(rows) if aggregated else rows
+        hot = _hot_keys(rows, large, spread_by)
     result = {name: quoted(name) for name in rows.columns}
     # Shuffle joins come first, while the rows are still narrow.
     for number, lookup in sorted(enumerate(lookups), key=lambda entry: entry[0] not in large):

@@ -220,7 +220,8 @@ def _revise_current(
         updates |= {name: f"IF(_new IS NULL, _old.{quoted(name)}, _new.{quoted(name)})" for name in attributes}
     values = {name: f"_old.{quoted(name)}" for name in columns}
     values |= {name: f"IF(_event IS NULL, {values[name]}, {update})" for name, update in updates.items()}
-    return members.where("_old IS NOT NULL").selectExpr(*[f"{value} AS {quoted(name)}" for name, value in values.items()])
+    current = members.where("_old IS NOT NULL")
+    return current.selectExpr(*[f"{value} AS {quoted(name)}" for name, value in values.items()])
 
 
 def with_parent_key(

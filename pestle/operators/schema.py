@@ -25,6 +25,6 @@ def check_columns(offered: Iterable[str], expected: Iterable[str]) -> None:
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The rows in a table's column order and types. Unlike ``DataFrame.to`` alone, this never drops or invents a column."""
+    """The rows in a table's column order and types. Unlike ``DataFrame.to``, this never drops or invents a column."""
     check_columns(rows.columns, schema.names)
     return rows.to(schema.toNullable())

@@ -62,6 +62,9 @@ def rows_of_changed_keys(rows: DataFrame, is_changed: Column, key: str, row_id:
     at all, a small share as a rule. Only if these do not fit either is the whole table shuffled.
     """
     changed, unchanged = rows.where(is_changed), rows.where(~is_changed)
+    if unchanged.isEmpty():
+        yield changed
+        return
     with ExitStack() as copies:
         keys = copies.enter_context(staged(changed.select(key).distinct()))
         if not fits_broadcast(keys):

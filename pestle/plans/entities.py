@@ -110,7 +110,8 @@ REF_PRODUCT = _key_map(
 def _legal_entities(customers: DataFrame) -> DataFrame:
     """One entity per registration number, described by the customer record that was created first."""
     registered = CUSTOMERS.survivors(customers).withColumn("edrpou", clean_text("edrpou")).where("edrpou IS NOT NULL")
-    return first_per_key(registered, ["edrpou"], ["created_at", "customer_id"]).select("edrpou", *_texts("name", "tax_id"))
+    oldest = first_per_key(registered, ["edrpou"], ["created_at", "customer_id"])
+    return oldest.select("edrpou", *_texts("name", "tax_id"))
 
 
 DIM_LEGAL_ENTITY = Dimension(

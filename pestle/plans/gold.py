@@ -33,7 +33,11 @@ GOLD_LEVELS = {
 }
 
 # Calendar attributes that differ between the days of a month, which only the daily mart can be split by.
-DAY_ATTRIBUTES = frozenset(name for name in CALENDAR_ATTRIBUTES if name.startswith(("da", "week", "calendar")))
+DAY_ATTRIBUTES = (
+    "date_key",
+    "calendar_date",
+    *[name for name in CALENDAR_ATTRIBUTES if name.startswith(("day_", "week"))],
+)
 
 # The names that reports use for the columns of the reporting dimensions.
 ENTITY_ATTRIBUTES: dict[FlatDimension, dict[str, str]] = {
@@ -86,9 +90,10 @@ def _sort_attributes(
     mart: Mart | CombinedMart, attributes: Sequence[str]
 ) -> tuple[list[str], list[str], dict[FlatDimension, dict[str, str]]]:
     """Split attributes into the mart's own columns, calendar attributes and the columns of each dimension."""
+    related = [flat for flat in ENTITY_ATTRIBUTES if flat.dimension.key in mart.grain]
     own, dates, linked = [], [], {}
     for name in attributes:
-        homes = [flat for flat, names in ENTITY_ATTRIBUTES.items() if name in names and flat.dimension.key in mart.grain]
+        homes = [flat for flat in related if name in ENTITY_ATTRIBUTES[flat]]
         if name in mart.grain:
             own.append(name)
         elif name in CALENDAR_ATTRIBUTES and (mart.daily or name not in DAY_ATTRIBUTES):
@@ -125,7 +130,7 @@ class Gold(ABC):
         ]
         day = F.when(F.col("date_key") != UNKNOWN_KEY, F.col("calendar_date")) if mart.daily else F.col("month_start")
         periods = [calendar_attribute(name, day) for name in dates if name not in mart.period_columns]
-        return look_up(summed, lookups, keys if len(keys) > 1 else ()).select("*", *periods)
+        return look_up(summed, lookups, keys if len(keys) > 1 else (), aggregated=True).select("*", *periods)
 
 
 def build_gold_table(name: str, silver: Silver, gold: Gold) -> DataFrame:

@@ -60,7 +60,7 @@ class Mart:
         rows = silver.follow(self._dated_rows(silver), self.fact, self.inputs, self.fact.grain)
         keys = columns_behind(self.fact, rows, paths.values())
         summed = rows.groupBy("period", *keys).agg(*[figure.alias(name) for name, figure in figures.items()])
-        return silver.follow(summed, self.fact, paths, keys if len(keys) > 1 else ())
+        return silver.follow(summed, self.fact, paths, keys if len(keys) > 1 else (), aggregated=True)
 
     def _at_own_grain(self, silver: Silver, grain: Mapping[str, str], figures: Mapping[str, Column]) -> DataFrame:
         counted = {path.rpartition(".")[2]: path for path in self.distinct_counts.values()}

@@ -151,7 +151,8 @@ def evaluate(
     def value(name: str) -> Column:
         measure = MEASURES[name]
         if isinstance(measure, Ratio):
-            return ratio(value(measure.numerator), reduce(operator.add, map(value, measure.denominator))) * measure.factor
+            denominator = reduce(operator.add, map(value, measure.denominator))
+            return ratio(value(measure.numerator), denominator) * measure.factor
         total = or_zero(name) if len(frames) > 1 else F.col(name)
         return F.when(_is_one_month(grain, where), total) if measure.within_month else total
 
@@ -164,7 +165,9 @@ def period_label(subtotals: Sequence[str]) -> Column:
     return F.coalesce(*[F.col(name).cast("string") for name in reversed(subtotals)], F.lit(ALL_PERIODS)).alias("period")
 
 
-def _mart_rows(gold: Gold, mart: Mart | CombinedMart, totals: Collection[Total], attributes: Sequence[str]) -> DataFrame:
+def _mart_rows(
+    gold: Gold, mart: Mart | CombinedMart, totals: Collection[Total], attributes: Sequence[str]
+) -> DataFrame:
     needs = {total.needs for total in totals}
     attributes = dict.fromkeys([*attributes, *[name for total in totals for name in total.attributes]])
     columns = dict.fromkeys([*[total.column for total in totals], *sorted(needs - {None})])
@@ -190,7 +193,8 @@ def _values(choice: Any) -> list:
 
 def _matches(filters: Mapping[str, Any]) -> Column:
     conditions = [
-        choice(F.col(name)) if callable(choice) else F.col(name).isin(_values(choice)) for name, choice in filters.items()
+        choice(F.col(name)) if callable(choice) else F.col(name).isin(_values(choice))
+        for name, choice in filters.items()
     ]
     return reduce(operator.and_, conditions, F.lit(True))
 
@@ -198,6 +202,8 @@ def _matches(filters: Mapping[str, Any]) -> Column:
 def _is_one_month(grain: Sequence[str], filters: Mapping[str, Any]) -> Column:
     """Whether a result row covers exactly one month, through its own grain or through the filters."""
     fixed = {name: F.col(name).isNotNull() for name in grain}
-    fixed |= {name: F.lit(True) for name, choice in filters.items() if not callable(choice) and len(_values(choice)) == 1}
-    ways = [reduce(operator.and_, [fixed[name] for name in names]) for names in _ONE_MONTH if fixed.keys() >= set(names)]
+    for name, choice in filters.items():
+        if not callable(choice) and len(_values(choice)) == 1:
+            fixed[name] = F.lit(True)
+    ways = [reduce(operator.and_, map(fixed.get, names)) for names in _ONE_MONTH if fixed.keys() >= set(names)]
     return reduce(operator.or_, ways, F.lit(False))

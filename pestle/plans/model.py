@@ -128,7 +128,8 @@ class Fact(SilverTable):
 
     def shaped(self, source_rows: DataFrame, today: date) -> DataFrame:
         """Each source row as a fact row, still without the keys of its links."""
-        return self.shape(source_rows.drop("created_at"), today).select("*", calendar_attribute("date_key", self.day(today)))
+        rows = self.shape(source_rows.drop("created_at"), today)
+        return rows.select("*", calendar_attribute("date_key", self.day(today)))
 
     def build(self, source_rows: DataFrame, today: date) -> DataFrame:
         return self.shaped(self.survivors(source_rows), today)

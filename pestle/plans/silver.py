@@ -105,7 +105,9 @@ def _entry_by_source_id(link: Link, target: Dimension, paths: Mapping[str, str])
     """The table in which a link's source columns find their partner, and the paths as seen from there."""
     if link.via:
         (onward,) = link.via.links
-        return link.via, {name: onward.key if path == target.key else f"{onward.name}.{path}" for name, path in paths.items()}
+        return link.via, {
+            name: onward.key if path == target.key else f"{onward.name}.{path}" for name, path in paths.items()
+        }
     for onward in target.links:
         # A key map that merges nothing only passes the id on, so paths that all lead through it can skip it.
         leads_on = all(path == onward.key or path.startswith(f"{onward.name}.") for path in paths.values())
@@ -136,11 +138,17 @@ class Silver(ABC):
         return self.follow(self.rows(table), table, wanted, table.grain).select(*wanted)
 
     def follow(
-        self, rows: DataFrame, table: SilverTable, paths: Mapping[str, str], spread_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        table: SilverTable,
+        paths: Mapping[str, str],
+        spread_by: Sequence[str] = (),
+        aggregated: bool = False,
     ) -> DataFrame:
         """Add the values at ``paths`` to rows of a table, or to an aggregate of them.
 
         Each chain of dimensions is flattened first, so the rows are joined once per link, however long the path.
+        ``spread_by`` and ``aggregated`` are those of :func:`look_up`.
         """
         values: dict[str, Column] = {}
         remote: dict[Link, dict[str, str]] = {}
@@ -156,8 +164,10 @@ class Silver(ABC):
             if values[name] is None:
                 remote.setdefault(link, {})[f"_found_{name}"] = rest
                 values[name] = F.col(f"_found_{name}")
-        joined = look_up(rows, [self._lookup(rows, table, link, wanted) for link, wanted in remote.items()], spread_by)
-        return joined.withColumns(values).drop(*[name for wanted in remote.values() for name in wanted]) if values else rows
+        lookups = [self._lookup(rows, table, link, wanted) for link, wanted in remote.items()]
+        joined = look_up(rows, lookups, spread_by, aggregated)
+        fetched = [name for wanted in remote.values() for name in wanted]
+        return joined.withColumns(values).drop(*fetched) if values else rows
 
     @staticmethod
     def _described_value(rows: DataFrame, link: Link, path: str) -> Column | None:

@@ -102,7 +102,8 @@ def _identify_city(region: Column, city: Column) -> list[Column]:
 def _cities(*frames: DataFrame) -> DataFrame:
     city_id, name = _identify_city(F.col("region"), F.col("city"))
     places = stack(frame.select("region", "city") for frame in frames)
-    cities = places.select(city_id.alias("city_id"), name.alias("name"), or_unknown(clean_text("region")).alias("region"))
+    region = or_unknown(clean_text("region"))
+    cities = places.select(city_id.alias("city_id"), name.alias("name"), region.alias("region"))
     return cities.where("name IS NOT NULL").distinct()
 
 

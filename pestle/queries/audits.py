@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pestle.plans.gold import LiveGold
 from pestle.queries.extract import TODAY, live_silver
-from pestle.reports import lineage, monitoring, quality
+from pestle.reports import lineage, monitoring, profiling, quality
 from pestle.runtime import scratch_path
 from pestle.sources.readers import FileSource
 from pestle.sources.table import Table
@@ -42,6 +42,31 @@ def audit_sample(spark: SparkSession, folder: str, size: int = 1000, seed: int =
     return quality.audit_sample(FileSource(spark, folder), size, seed)
 
 
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source table's rows, and how many were added this month."""
+    return profiling.table_sizes(FileSource(spark, folder), since=TODAY.replace(day=1))
+
+
+def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls in every source column, and registration numbers and barcodes that are no numbers."""
+    return profiling.missing_values(FileSource(spark, folder))
+
+
+def spelling_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Blank, padded and differently spelled names and places in the master data."""
+    return profiling.spellings(FileSource(spark, folder))
+
+
+def amount_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
+    """The order lines whose amount is wrong, beside what it should be."""
+    return profiling.amount_discrepancies(FileSource(spark, folder))
+
+
+def order_timing(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery times and implausible dates by fiscal quarter and weekday."""
+    return profiling.order_timing(FileSource(spark, folder), TODAY)
+
+
 def quality_flag_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each quality flag of the five facts, month by month."""
     return monitoring.flags_by_month(live_silver(spark, folder))
@@ -70,7 +95,10 @@ def lineage_closure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lineage_impact(
-    spark: SparkSession, folder: str, downstream_of: str = "bronze.core.accounts", upstream_of: str = "dwh.AggGroupSummary"
+    spark: SparkSession,
+    folder: str,
+    downstream_of: str = "bronze.core.accounts",
+    upstream_of: str = "dwh.AggGroupSummary",
 ) -> DataFrame:
     """Everything downstream of one source table and everything upstream of one report table."""
     return lineage.impact(_dependencies(spark, folder), downstream_of, upstream_of)

@@ -84,7 +84,10 @@ def manufacturer_scorecard(
 
 
 def full_measure_catalogue(
-    spark: SparkSession, folder: str, by: Sequence[str] = ("year_month", "rx_otc"), where: Mapping[str, Any] | None = None
+    spark: SparkSession,
+    folder: str,
+    by: Sequence[str] = ("year_month", "rx_otc"),
+    where: Mapping[str, Any] | None = None,
 ) -> DataFrame:
     """All 35 business measures, at any grain and filter that the marts share: months and product attributes."""
     return evaluate(live_gold(spark, folder), list(MEASURES), by, where)
@@ -120,6 +123,11 @@ def doctor_coverage_measures(spark: SparkSession, folder: str) -> DataFrame:
     return promotion.doctor_coverage(live_gold(spark, folder))
 
 
+def target_doctor_coverage(spark: SparkSession, folder: str, year: int = TODAY.year) -> DataFrame:
+    """The exact share of target doctors visited in a year, by region and segment."""
+    return promotion.target_coverage(live_silver(spark, folder), year)
+
+
 def visit_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of field activities, with completion and average duration."""
     return promotion.visit_mix(FileSource(spark, folder))

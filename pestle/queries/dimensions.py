@@ -16,7 +16,8 @@ from pestle.sources.readers import FileSource
 
 
 def _first_load(spark: SparkSession, folder: str, dimension: Dimension, columns: str = "", **paths: str) -> DataFrame:
-    return with_unknown_member(live_silver(spark, folder).select(dimension, *columns.split(), **paths), dimension.unknown)
+    members = live_silver(spark, folder).select(dimension, *columns.split(), **paths)
+    return with_unknown_member(members, dimension.unknown)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +112,8 @@ def dim_employee(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Current warehouses; consignment stock points at its owner's golden account."""
-    columns = "warehouse_key warehouse_id name warehouse_code warehouse_type owner_account_key region_key city_key created_at"
+    columns = """warehouse_key warehouse_id name warehouse_code warehouse_type owner_account_key region_key city_key
+        created_at"""
     return _first_load(spark, folder, entities.DIM_WAREHOUSE, columns)
 
 

@@ -22,7 +22,7 @@ TYPICAL_SEASONAL_SWING = 0.3
 
 
 def promotion_response(gold: Gold, first_month: date, last_month: date) -> DataFrame:
-    """Least-squares lines of monthly regional prescriptions, and of sales, on visits. They show association, not cause."""
+    """Least-squares lines of monthly regional prescriptions and sales on visits. They show association, not cause."""
     observations = gold.table(AGG_PROMO_EFFECT_MONTHLY.name).where(
         F.col("month_start").between(first_month, last_month)
         & (F.col("product_key") != UNKNOWN_KEY)

@@ -57,7 +57,7 @@ def flags_by_month(silver: Silver) -> DataFrame:
 
 
 def unknown_members(silver: Silver) -> DataFrame:
-    """For each link of each fact: the rows on the unknown member because they name nobody, or somebody not on record."""
+    """For each link of each fact: the rows on the unknown member, because they name nobody or nobody on record."""
     summaries = []
     for fact in FACTS:
         rows = silver.select(fact, *[column for link in fact.links for column in (link.key, *link.columns)])
@@ -70,7 +70,8 @@ def unknown_members(silver: Silver) -> DataFrame:
             )
             for link in fact.links
         ]
-        summaries.append(rows.agg(F.array(*counts).alias("links")).select(F.lit(fact.name).alias("fact_name"), F.inline("links")))
+        per_link = rows.agg(F.array(*counts).alias("links"))
+        summaries.append(per_link.select(F.lit(fact.name).alias("fact_name"), F.inline("links")))
     return stack(summaries)
 
 
@@ -88,7 +89,10 @@ def reconcile_sales(source: Source, silver: Silver, gold: Gold, today: date) ->
         _monthly(silver.rows(FCT_SALES), FCT_SALES.keyed_day(), fact_rows=lines, fact_amount=amount),
         _monthly(gold.table(AGG_SALES_DAILY.name), known_day, daily_rows=mart_lines, daily_amount=F.sum("net_amount")),
         _monthly(
-            gold.table(AGG_SALES_MONTHLY.name), F.col("month_start"), monthly_rows=mart_lines, monthly_amount=with_returns
+            gold.table(AGG_SALES_MONTHLY.name),
+            F.col("month_start"),
+            monthly_rows=mart_lines,
+            monthly_amount=with_returns,
         ),
     ]
     names = ["source", "fact", "daily", "monthly"]
@@ -101,7 +105,7 @@ def reconcile_sales(source: Source, silver: Silver, gold: Gold, today: date) ->
 
 def monthly_totals(gold: Gold) -> DataFrame:
     """One control total per business area for every month that any monthly mart has."""
-    totals = ["order_line_cnt", "sales_amount", "returns_amount", "movement_cnt", "visit_cnt", "prescriptions_cnt", "case_cnt"]
+    totals = "order_line_cnt sales_amount returns_amount movement_cnt visit_cnt prescriptions_cnt case_cnt".split()
     # Contradictions count in superseded reports too, so asking for them keeps months that have nothing else.
     return evaluate(gold, [*totals, "logical_error_cnt"], ["month_start"]).drop("logical_error_cnt")
 
@@ -129,7 +133,7 @@ def reload_effect(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def fact_status(warehouse: Warehouse, load_id: str) -> DataFrame:
-    """For each stored fact: its rows, those last written by one load, those without a known product, and its watermark."""
+    """Each stored fact's rows, those last written by one load, those without a known product, and its watermark."""
     counts = stack(
         table.read().agg(
             F.lit(name).alias("object_name"),
@@ -146,8 +150,11 @@ def fact_status(warehouse: Warehouse, load_id: str) -> DataFrame:
 def current_row_counts(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     """How many current rows some silver tables hold. Unlike the log's counts, this leaves out closed versions."""
     silver = warehouse.silver
-    tables = {name: silver.facts[name].read() if name in silver.facts else silver.dimensions[name].current() for name in names}
-    return stack(rows.agg(F.lit(name).alias("object_name"), F.count("*").alias("current_cnt")) for name, rows in tables.items())
+    tables = {
+        name: silver.facts[name].read() if name in silver.facts else silver.dimensions[name].current() for name in names
+    }
+    row_count = F.count("*").alias("current_cnt")
+    return stack(rows.agg(F.lit(name).alias("object_name"), row_count) for name, rows in tables.items())
 
 
 def load_history(warehouse: Warehouse, load_id: str | None = None, object_name: str | None = None) -> DataFrame:
@@ -161,7 +168,11 @@ def bronze_copies(warehouse: Warehouse) -> DataFrame:
     stored = {name: table.read() for name, table in warehouse.bronze.tables.items() if table.exists()}
     rows = stack(
         table.select(
-            F.lit(name).alias("table_name"), *STAMP_COLUMNS, F.lit(len(table.columns)).alias("width"), "row_id", "updated_at"
+            F.lit(name).alias("table_name"),
+            F.lit(len(table.columns)).alias("width"),
+            *STAMP_COLUMNS,
+            "row_id",
+            "updated_at",
         )
         for name, table in stored.items()
     )

@@ -40,7 +40,8 @@ def product_region_month(source: Source, first_day: date, last_day: date) -> Dat
             key = SOURCE_TABLES[located_by].business_id
             regions = Lookup.by(source.survivors(located_by).select(key, "region"), key)
             rows = look_up(rows, [regions], spread_by=[transactions.business_id])
-        groups = rows.groupBy(F.trunc(day, "month").alias("month_start"), "product_id", F.rtrim("region").alias("region"))
+        month, region = F.trunc(day, "month").alias("month_start"), F.rtrim("region").alias("region")
+        groups = rows.groupBy(month, "product_id", region)
         return groups.agg(*[figure.alias(name) for name, figure in figures.items()])
 
     quantity, movement = F.col("quantity").cast("bigint"), F.rtrim("movement_type")
@@ -79,7 +80,7 @@ def product_region_month(source: Source, first_day: date, last_day: date) -> Dat
         "revenue_per_activity": rounded_ratio(measures["revenue_uah"], measures["activities"], 18, 2),
         "rx_per_covered_doctor": rounded_ratio(measures["rx_count"], measures["doctors_covered"], 18, 2),
     }
-    described = look_up(aligned, [products], spread_by=["month_start", "region"])
+    described = look_up(aligned, [products], spread_by=grain, aggregated=True)
     return described.select(*grain, *PRODUCT_ATTRIBUTES, *[measure.alias(name) for name, measure in measures.items()])
 
 
@@ -102,7 +103,10 @@ def most_responsive_doctors(source: Source, k: int = 50) -> DataFrame:
     prescribed = (
         source.survivors("prescriptions")
         .groupBy("doctor_id")
-        .agg(F.sum("prescriptions_count").alias("rx_total"), F.count_distinct("product_id").alias("products_prescribed"))
+        .agg(
+            F.sum("prescriptions_count").alias("rx_total"),
+            F.count_distinct("product_id").alias("products_prescribed"),
+        )
     )
     reported = (
         source.survivors("adverse_events")
@@ -125,7 +129,7 @@ def most_responsive_doctors(source: Source, k: int = 50) -> DataFrame:
     )
     order = [F.desc("rx_per_visit"), F.desc("visits"), "doctor_id", "employee_id"]
     best = (
-        look_up(pairs, [Lookup.by(targets, "doctor_id")], spread_by=["employee_id"])
+        look_up(pairs, [Lookup.by(targets, "doctor_id")], spread_by=["doctor_id", "employee_id"], aggregated=True)
         .where("rx_total IS NOT NULL")
         .withColumn("rx_per_visit", rounded_ratio(F.col("rx_total"), F.col("visits"), 18, 2))
         .orderBy(*order)
@@ -137,4 +141,5 @@ def most_responsive_doctors(source: Source, k: int = 50) -> DataFrame:
     named = best.join(reps, "employee_id", "left").join(managers, "manager_id", "left")
     rep = ["employee_id", "rep_name", "manager_name", "territory"]
     activity = ["visits", "minutes_spent", "samples", "last_visit"]
-    return named.select("doctor_id", "doctor_name", *profile, *rep, *activity, *record, "rx_per_visit").orderBy(*order).limit(k)
+    columns = ["doctor_id", "doctor_name", *profile, *rep, *activity, *record, "rx_per_visit"]
+    return named.select(*columns).orderBy(*order).limit(k)

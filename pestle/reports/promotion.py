@@ -7,12 +7,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pestle.functions.amounts import or_zero
 from pestle.functions.text import clean_text, map_codes
 from pestle.functions.unknown import UNKNOWN_TEXT, or_unknown
 from pestle.operators.joins import Lookup, look_up, stack
 from pestle.operators.ordering import number_rows, top_k
+from pestle.plans.entities import DIM_DOCTOR
+from pestle.plans.facts import FCT_VISIT
 from pestle.plans.gold import Gold
 from pestle.plans.measures import evaluate, period_label
+from pestle.plans.silver import Silver, columns_behind
 from pestle.runtime import measured_checkpoint
 from pestle.sources.readers import Source
 
@@ -65,6 +69,26 @@ def doctor_coverage(gold: Gold) -> DataFrame:
     return coverage.select("product_name", period_label(["year_month"]), *measures)
 
 
+def target_coverage(silver: Silver, year: int) -> DataFrame:
+    """The share of target doctors visited in a year, by region and segment. Each person counts exactly once."""
+    in_year = silver.rows(FCT_VISIT).where(F.col("date_key").between(year * 10000 + 101, year * 10000 + 1231))
+    person = {"doctor_key": "doctor_ref.doctor_key"}
+    per_source_id = in_year.groupBy(*columns_behind(FCT_VISIT, in_year, person.values())).count()
+    visited = silver.follow(per_source_id, FCT_VISIT, person).groupBy("doctor_key").agg(F.sum("count").alias("visits"))
+    targets = silver.select(DIM_DOCTOR, "doctor_key", "segment", "target_flag", region="region.name")
+    return (
+        targets.where("target_flag")
+        .join(visited, "doctor_key", "left")
+        .groupBy("region", "segment")
+        .agg(
+            F.count("*").alias("target_doctors"),
+            F.count("visits").alias("doctors_visited"),
+            or_zero(F.sum("visits")).alias("visit_cnt"),
+            (F.count("visits") / F.count("*")).alias("coverage"),
+        )
+    )
+
+
 def visit_mix(source: Source) -> DataFrame:
     """Field activities by type, with how many were completed, meaning they have a duration, and how long they took."""
     activity = F.col("activity_type")
@@ -91,11 +115,12 @@ def promoted_against_prescribed(source: Source) -> DataFrame:
         source.survivors(table).select(*pair, F.lit(table == "doctor_visits").alias("is_visit"))
         for table in ("doctor_visits", "prescriptions")
     )
-    counted = contacts.dropna().groupBy(*pair).agg(F.count("*").alias("row_cnt"), F.count_if("is_visit").alias("visits"))
+    per_pair = contacts.dropna().groupBy(*pair)
+    counted = per_pair.agg(F.count("*").alias("row_cnt"), F.count_if("is_visit").alias("visits"))
     masters = [
         Lookup.by(source.read(table).select(key).distinct().withColumn(f"in_{table}", F.lit(True)), key)
         for table, key in (("doctors", "doctor_id"), ("products", "product_id"))
     ]
-    one_sided = look_up(counted.where("visits IN (0, row_cnt)"), masters, spread_by=pair)
+    one_sided = look_up(counted.where("visits IN (0, row_cnt)"), masters, spread_by=pair, aggregated=True)
     side = F.when(F.col("visits") > 0, "promoted_only").otherwise("prescribed_only")
     return one_sided.where("in_doctors AND in_products").select(*pair, side.alias("side"), "row_cnt")

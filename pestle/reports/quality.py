@@ -42,7 +42,9 @@ def referential_integrity(source: Source, relationships: Mapping[str, Mapping[st
     for table, columns in relationships.items():
         names = {column: f"{table}.{column}" for column in columns}
         pointers = [
-            F.struct(F.lit(names[column]).alias("relationship"), F.lit(master).alias("master"), F.col(column).alias("id"))
+            F.struct(
+                F.lit(names[column]).alias("relationship"), F.lit(master).alias("master"), F.col(column).alias("id")
+            )
             for column, master in columns.items()
         ]
         usages.append(source.read(table).select(F.inline(F.array(*pointers))))
@@ -70,7 +72,8 @@ def duplicate_profile(source: Source) -> DataFrame:
     """Per table, how many ids have several rows, or how many firms and people were entered under several ids."""
     size = F.count("*").alias("size")
     groups = {
-        table.name: source.read(table.name).groupBy(table.business_id).agg(size) for table in (PRODUCTS, *TRANSACTION_TABLES)
+        table.name: source.read(table.name).groupBy(table.business_id).agg(size)
+        for table in (PRODUCTS, *TRANSACTION_TABLES)
     }
     firms = source.read("customers").where("edrpou IS NOT NULL").groupBy(F.rtrim("edrpou"))
     people = source.read("doctors").groupBy(*map(F.rtrim, ["last_name", "first_name", "middle_name", "city"]))
@@ -127,7 +130,7 @@ def id_sequences(source: Source) -> DataFrame:
         source.read(table.name).select(F.lit(table.name).alias("table_name"), F.col(table.business_id).alias("id"))
         for table in TRANSACTION_TABLES
     )
-    pieces = ids.distinct().selectExpr("table_name", "split_part(id, '-', 1) AS prefix", "split_part(id, '-', 2) AS digits")
+    pieces = ids.distinct().selectExpr("*", "split_part(id, '-', 1) AS prefix", "split_part(id, '-', 2) AS digits")
     number = F.when(F.col("digits").rlike(DOCUMENT_NUMBER), F.col("digits").cast("bigint"))
     return (
         pieces.select("table_name", "prefix", number.alias("number"))

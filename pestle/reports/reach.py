@@ -32,7 +32,8 @@ def monthly_sketches(silver: Silver) -> DataFrame:
 
 
 def _merged() -> list[Column]:
-    return [F.sum("visit_cnt").alias("visit_cnt"), F.hll_sketch_estimate(F.hll_union_agg("doctors")).alias("doctors_reached")]
+    reached = F.hll_sketch_estimate(F.hll_union_agg("doctors"))
+    return [F.sum("visit_cnt").alias("visit_cnt"), reached.alias("doctors_reached")]
 
 
 def reach_by_period(sketches: DataFrame) -> DataFrame:

@@ -109,7 +109,8 @@ def team_sales(source: Source) -> DataFrame:
     staff = (
         source.survivors("employees")
         .join(amounts, "employee_id", "left")
-        .select(F.col("employee_id").alias("node"), F.col("manager_id").alias("parent"), or_zero("amount").alias("amount"))
+        .select("employee_id", "manager_id", or_zero("amount"))
+        .toDF("node", "parent", "amount")
     )
     return roll_up(staff).select(
         F.col("node").alias("employee_id"),

@@ -39,7 +39,7 @@ def consignment_snapshots(source: Source, today: date) -> DataFrame:
         .agg(F.sum(quantity * movement_attribute("qty_sign", F.trim("movement_type"))).alias("flow"))
     )
     sites = source.survivors("warehouses").select("warehouse_id", F.col("owner_customer_id").alias("customer_id"))
-    owned = look_up(flows, [Lookup.by(sites, "warehouse_id")], spread_by=["product_id", "snapshot_date"])
+    owned = look_up(flows, [Lookup.by(sites, "warehouse_id")], spread_by=flows.columns, aggregated=True)
     holding = ["customer_id", "product_id"]
     so_far = Window.partitionBy(*holding).orderBy("snapshot_date")
     balances = (
@@ -51,7 +51,8 @@ def consignment_snapshots(source: Source, today: date) -> DataFrame:
     products = source.survivors("products").select(
         "product_id", or_unknown("brand_name").alias("product_name"), "base_price_uah"
     )
-    named = look_up(balances, [Lookup.by(owners, "customer_id"), Lookup.by(products, "product_id")], spread_by=holding)
+    masters = [Lookup.by(owners, "customer_id"), Lookup.by(products, "product_id")]
+    named = look_up(balances, masters, spread_by=holding, aggregated=True)
     return named.where("account_name IS NOT NULL AND product_name IS NOT NULL").select(
         *holding,
         "account_name",

@@ -150,3 +150,13 @@ def run_concurrently(
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """A function that queues Spark actions to run in turn beside the block. All have ended when the block is left."""
+    futures = []
+    with ThreadPoolExecutor(1) as pool:
+        yield lambda action, *args: futures.append(pool.submit(inheritable_thread_target(spark)(action), *args))
+    for future in futures:
+        future.result()

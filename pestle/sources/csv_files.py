@@ -29,4 +29,5 @@ def write_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE)
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read an export back. A header or value that does not fit the schema is an error."""
-    return spark.read.schema(schema).options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(folder)
+    reader = spark.read.schema(schema).options(**DIALECT)
+    return reader.csv(folder, multiLine=True, enforceSchema=False, mode="FAILFAST")

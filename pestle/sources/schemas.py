@@ -26,7 +26,7 @@ class SourceTable:
         return f"row_id bigint, {self.business_id} string, {self.attributes}, {stamps}"
 
     def survivors(self, rows: DataFrame, duplicate_flag: str | None = None) -> DataFrame:
-        """One row per business id: a master record's latest edit, a case's latest report, a transaction's first entry."""
+        """One row per business id: a record's latest edit, a case's latest report or a transaction's first entry."""
         if self.business_date is None:
             order = [F.desc("updated_at"), F.desc("row_id")]
         elif self.version:

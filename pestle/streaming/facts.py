@@ -19,6 +19,7 @@ from pestle.jobs.silver import stamp_fact, with_keys
 from pestle.jobs.warehouse import FACT_PARTITION, Warehouse
 from pestle.load import Load, utc_now
 from pestle.operators.dedup import first_per_key, mark_latest_version
+from pestle.operators.joins import stack
 from pestle.operators.upsert import Upsert, upsert
 from pestle.plans.model import Fact
 
@@ -76,7 +77,7 @@ class FactStream:
 
         A source row that comes again counts once: in its newer state, and as already stored if nothing is newer.
         """
-        candidates = stored.withColumn("_is_fresh", F.lit(False)).unionByName(fresh.withColumn("_is_fresh", F.lit(True)))
+        candidates = stack([stored.selectExpr("*", "false AS _is_fresh"), fresh.selectExpr("*", "true AS _is_fresh")])
         grain, flag, same_row = self.fact.grain, self.fact.survivor_flag, [F.desc("updated_at"), "_is_fresh"]
         if self.fact.source.version:
             versions = first_per_key(candidates, grain, [F.desc("row_key"), *same_row])

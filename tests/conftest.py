@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
             # No result may depend on the time zone, so the tests run in one that is far from UTC.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "6g",
-            "spark.buffer.pageSize": "2m",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -64,7 +64,7 @@ BY_NAME = {
     "seriousness": _codes("Non-serious", "Serious", "Critical"),
     "outcome": _codes("Recovered", "Recovered with sequelae", "Recovering", "Fatal"),
     "report_source": _codes("HCP", "Patient"),
-    "notes": ['"', '""', 'a,"b"', "\\", 'x\\"', "a\nb", "a\r\nb", "a\r", "\n", "NULL", "#", " 💊 ", "﻿", *ODD_TEXT],
+    "notes": ['"', '""', 'a,"b"', "\\", 'x\\"', "a\nb", "a\r\nb", "a\r", "\n", "NULL", "#", " 💊 ", "\ufeff", *ODD_TEXT],
     "quantity": [0, 1, 1, 2, 3, 3, 7, 50, -4, 100_000, 100_001, -100_000, 2**31 - 1, -(2**31)],
     "duration_min": [0, 1, 15, 30, 600, 601, -5],
     "case_version": [0, 1, 1, 2, 3, 11, -1],
@@ -77,18 +77,19 @@ BY_TYPE = {
     "boolean": [True, False],
     "date": DAYS + [date(1900, 1, 1)],
     "timestamp_ntz": [datetime.combine(day, moment) for day in DAYS for moment in TIMES],
-    "decimal(18,4)": list(map(Decimal, ["0", "-1", "0.0005", "0.335", "100", "270.01", "270.02", "299.99", "-33.3333"])),
+    "decimal(18,4)": list(map(Decimal, "0 -1 0.0005 0.335 100 270.01 270.02 299.99 -33.3333".split())),
     "decimal(18,2)": list(map(Decimal, ["0", "-5", "0.03", "800"])),
     "decimal(5,2)": list(map(Decimal, ["0", "10", "33.33", "100"])),
 }
-ROW_COUNTS = {"sales_orders": 700, "inventory_movements": 500, "doctor_visits": 500, "prescriptions": 300, "doctors": 120}
+ROW_COUNTS = dict(sales_orders=700, inventory_movements=500, doctor_visits=500, prescriptions=300, doctors=120)
 
 
 def _value(draw, table, column, kind):
     if column in ("created_at", "updated_at"):
         return draw.choice(STAMPS)
     pool = next((values for name, values in BY_NAME.items() if column.endswith(name)), None) or BY_TYPE[kind]
-    is_required = table == "object_dependencies" or (table in SOURCE_TABLES and column == SOURCE_TABLES[table].business_id)
+    is_business_id = table in SOURCE_TABLES and column == SOURCE_TABLES[table].business_id
+    is_required = is_business_id or table == "object_dependencies"
     if is_required or draw.random() > 0.15:
         return draw.choice(pool)
     return "stranger" if column.endswith("_id") and draw.random() < 0.5 else None

@@ -38,18 +38,21 @@ def test_a_doctor_visited_in_two_months_is_reached_once(spark):
         {"visit_id": str(month), "product_id": "P", "doctor_id": doctor, "visit_date": datetime(2026, month, 9)}
         for month, doctor in enumerate(["A", "A2", "stranger", "B"], start=1)
     ]
-    sketches = reach.monthly_sketches(LiveSilver(MemorySource(spark, doctors=doctors, doctor_visits=visits), date(2026, 8, 14)))
+    source = MemorySource(spark, doctors=doctors, doctor_visits=visits)
+    sketches = reach.monthly_sketches(LiveSilver(source, date(2026, 8, 14)))
     assert tuples(reach.reach_between(sketches, date(2026, 1, 1), date(2026, 3, 1))) == [("P", 2, 1)]
 
 
 def test_quantiles_are_real_sizes_at_nearly_the_right_rank(spark, folder):
-    groups = "SELECT warehouse_id, list_sort(list(abs(quantity::BIGINT))) FROM movements WHERE quantity NOTNULL GROUP BY ALL"
+    groups = """SELECT warehouse_id, list_sort(list(abs(quantity::BIGINT)))
+        FROM movements WHERE quantity IS NOT NULL GROUP BY ALL"""
     sizes_by_warehouse = dict(exact(folder, groups))
     summary = business.approx_quantity_quantiles(spark, folder).collect()
     assert len(summary) == len(sizes_by_warehouse)
     for row in summary:
         sizes = sizes_by_warehouse[row.warehouse_id]
-        assert (row.movement_cnt, row.outlier_cnt, row.max_size) == (len(sizes), sum(s > 100_000 for s in sizes), sizes[-1])
+        assert (row.movement_cnt, row.max_size) == (len(sizes), sizes[-1])
+        assert row.outlier_cnt == sum(size > 100_000 for size in sizes)
         for share, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             first, last, slack = bisect_left(sizes, estimate) + 1, bisect_right(sizes, estimate), 0.001 * len(sizes) + 1
             assert first <= last and first - slack <= share * len(sizes) <= last + slack
@@ -72,7 +75,8 @@ def test_the_forecast_reports_exact_actuals_and_baselines(spark, folder):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_holds_up_against_the_baseline_on_later_months(spark, data_root, scale):
     forecast = business.sales_forecast(spark, str(data_root / scale))
-    model, baseline = forecast.selectExpr(*[f"sum(abs({name}_packs - actual_packs))" for name in ("forecast", "baseline")]).first()
+    errors = [f"sum(abs({name}_packs - actual_packs))" for name in ("forecast", "baseline")]
+    model, baseline = forecast.selectExpr(*errors).first()
     assert model <= 1.1 * baseline
 
 

@@ -37,7 +37,8 @@ def test_unlisted_codes_get_the_default(spark):
 
 
 def test_sql_literals_survive_the_parser(spark):
-    values = ["it's", "a\\b\\", "${env:HOME}", "a\nb", "%_\\%", -5, True, None, TODAY, datetime(2024, 3, 10, 2, 30, 0, 1)]
+    texts = ["it's", "a\\b\\", "${env:HOME}", "a\nb", "%_\\%"]
+    values = [*texts, -5, True, None, TODAY, datetime(2024, 3, 10, 2, 30, 0, 1)]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 
@@ -53,7 +54,7 @@ def test_line_amounts_and_their_tolerance(spark):
         (None, hundred, ten, Decimal(0)),
     ]
     assert results(spark, columns, lines, flags.is_amount_consistent) == [True, False, False, True, False, False]
-    discounts = results(spark, columns, lines, lambda q, price, percent, _: discount_amount(gross_amount(q, price), percent))
+    discounts = results(spark, columns, lines, lambda n, price, pct, _: discount_amount(gross_amount(n, price), pct))
     assert discounts == [30, 30, 30, 0, 0, None]
 
 
@@ -70,7 +71,9 @@ def test_a_day_can_be_in_the_calendar_yet_implausible(spark):
     assert flagged == [True, True, False, True, True]
 
 
-@pytest.mark.parametrize(("attribute", "expected"), [("week_of_year", [1, 13, 14, 53]), ("fiscal_year", [2020, 2023, 2024, 2024])])
+@pytest.mark.parametrize(
+    ("attribute", "expected"), [("week_of_year", [1, 13, 14, 53]), ("fiscal_year", [2020, 2023, 2024, 2024])]
+)
 def test_weeks_and_fiscal_years(spark, attribute, expected):
     days = [(date(2021, 1, 1),), (date(2024, 3, 31),), (date(2024, 4, 1),), (date(2024, 12, 31),)]
     assert results(spark, "day date", days, lambda day: calendar_attribute(attribute, day)) == expected
@@ -82,7 +85,7 @@ def test_calendar_end_after_a_leap_day():
 
 def test_ratios_are_rounded_only_once(spark):
     pairs = [(Decimal(499_999), 10**10), (Decimal(-1), 20_000), (Decimal(1), 0)]
-    ratios = results(spark, "top decimal(38,4), bottom bigint", pairs, lambda top, bottom: rounded_ratio(top, bottom, 38, 4))
+    ratios = results(spark, "top decimal(38,4), bottom bigint", pairs, lambda *pair: rounded_ratio(*pair, 38, 4))
     assert ratios == [0, Decimal("-0.0001"), None]
 
 

@@ -69,5 +69,6 @@ def test_teams_count_each_member_once(spark, parents):
     reports = [(parent, node) for node, parent in parents.items()]
     teams = {node: search(reports, node) | {node: 0} for node in parents}
     expected = [(node, node**2, len(team), max(team.values()), sum(m**2 for m in team)) for node, team in teams.items()]
-    nodes = literal_rows(spark, [(node, parent, node**2) for node, parent in parents.items()], "node int, parent int, amount int")
+    records = [(node, parent, node**2) for node, parent in parents.items()]
+    nodes = literal_rows(spark, records, "node int, parent int, amount int")
     assert tuples(roll_up(nodes)) == sorted(expected)

@@ -10,6 +10,7 @@ from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
 from pestle.plans.facts import FCT_ADVERSE_EVENT, FCT_PRESCRIPTION, FCT_SALES
 from pestle.reports.monitoring import load_history
+from pestle.sources.table import Table
 from tests.support import MemorySource, data_files, tuples
 
 NOON = datetime(2026, 3, 1, 12)
@@ -29,9 +30,11 @@ def load_prescriptions(warehouse, load_id, entries, **settings):
 
 def test_only_rows_strictly_above_the_watermark_are_taken_unless_there_is_a_lookback(warehouse):
     load_prescriptions(warehouse, "first", [entry(1, "a", NOON)])
-    later = [entry(1, "a", NOON), entry(2, "tie", NOON), entry(3, "new", NOON + SECOND), entry(4, "old", NOON - 5 * SECOND)]
+    stamps = {"a": NOON, "tie": NOON, "new": NOON + SECOND, "old": NOON - 5 * SECOND}
+    later = [entry(row_id, *stamped) for row_id, stamped in enumerate(stamps.items(), start=1)]
     assert load_prescriptions(warehouse, "second", later) == {"a": "first", "new": "second"}
-    assert load_prescriptions(warehouse, "third", later, lookback=2 * SECOND) == dict.fromkeys(["a", "tie", "new"], "third")
+    with_lookback = load_prescriptions(warehouse, "third", later, lookback=2 * SECOND)
+    assert with_lookback == {"a": "third", "tie": "third", "new": "third"}
     assert tuples(warehouse.watermarks.read(), "watermark", "last_load_id") == [(NOON + SECOND, "second")]
 
 
@@ -51,7 +54,8 @@ def test_an_edit_moves_a_row_to_another_month_and_a_copy_only_flags_the_first_en
     later = NOON + SECOND
     edits = [entry(1, "moved", later, FEBRUARY), entry(2, "copied", NOON, FEBRUARY), entry(3, "copied", later, None)]
     load_prescriptions(warehouse, "second", edits)
-    stored = tuples(warehouse.silver.rows(FCT_PRESCRIPTION), "prescription_id", "row_key", "month_key", "is_src_duplicate")
+    fact = warehouse.silver.rows(FCT_PRESCRIPTION)
+    stored = tuples(fact, "prescription_id", "row_key", "month_key", "is_src_duplicate")
     assert stored == [("copied", 2, 202602, True), ("moved", 1, 202602, False)]
 
 
@@ -78,9 +82,12 @@ def test_a_retry_after_a_failure_neither_loses_nor_doubles_rows(spark, warehouse
     assert tuples(reopened.log.read("retry"), "row_cnt") == [(2,)]
 
 
-def test_a_failure_stops_the_levels_after_it(warehouse):
+def test_a_failure_stops_the_levels_after_it(spark, warehouse, tmp_path):
+    fine = Table(spark, str(tmp_path / "fine"))
+    fine.overwrite(spark.range(3))
+
     def load_table(name):
-        return {"dim_fine": 3}[name]
+        return {"dim_fine": fine, "fct_later": fine}[name]
 
     with pytest.raises(KeyError):
         warehouse.log.run(Load("x"), "silver", {"dim_fine": 1, "dim_broken": 1, "fct_later": 2}, load_table)
@@ -93,8 +100,10 @@ def test_a_follow_up_takes_the_latest_mark_off_the_earlier_version(spark, wareho
         {"ae_id": "case", "case_version": 2, "report_date": FEBRUARY, "updated_at": NOON + SECOND},
     ]
     for count in (1, 2):
-        load_silver(MemorySource(spark, adverse_events=reports[:count]), warehouse, Load("x"), only=["fct_adverse_event"])
-    assert tuples(warehouse.silver.rows(FCT_ADVERSE_EVENT), "case_version", "is_latest_version") == [(1, False), (2, True)]
+        source = MemorySource(spark, adverse_events=reports[:count])
+        load_silver(source, warehouse, Load(f"load-{count}"), only=["fct_adverse_event"])
+    versions = warehouse.silver.rows(FCT_ADVERSE_EVENT)
+    assert tuples(versions, "case_version", "is_latest_version") == [(1, False), (2, True)]
 
 
 def test_merging_customers_changes_no_fact_row_and_a_late_customer_needs_a_full_load(spark, warehouse):
@@ -121,7 +130,8 @@ def test_static_tables_are_seeded_once_and_the_calendar_grows(warehouse):
     assert data_files(warehouse.root) == files
     seed_static_tables(warehouse, Load("later", datetime(2026, 8, 16)))
     days = (date(2036, 8, 16) - date(2015, 1, 1)).days + 1
-    summary = warehouse.silver.calendar().selectExpr("count(*)", "count(DISTINCT date_key)", "min(date_key)", "max(date_key)")
+    keys = warehouse.silver.calendar().selectExpr("date_key AS key")
+    summary = keys.selectExpr("count(*)", "count(DISTINCT key)", "min(key)", "max(key)")
     assert tuples(summary) == [(days + 1, days + 1, -1, 20360816)]
     currencies = warehouse.silver.static["dim_currency"].read()
     assert tuples(currencies, "currency_key", "code") == [(-1, "N/A"), (1, "UAH"), (2, "USD"), (3, "EUR")]

@@ -16,7 +16,8 @@ def skewed_lookup(spark):
 
 def assert_every_row_found_its_partner(result):
     wrong = "count_if(value != IF(key < 20000, key * 2, -1))"
-    assert tuples(result.selectExpr("count(*)", "count(DISTINCT id)", "count(value)", wrong)) == [(30_000, 30_000, 30_000, 0)]
+    counts = result.selectExpr("count(*)", "count(DISTINCT id)", "count(value)", wrong)
+    assert tuples(counts) == [(30_000, 30_000, 30_000, 0)]
 
 
 def test_a_small_table_is_broadcast(spark):
@@ -53,10 +54,12 @@ def test_a_version_is_valid_from_its_start_until_just_before_its_end(spark):
         "id string, start_date timestamp_ntz, end_date timestamp_ntz, price int",
     )
     moments = [datetime(2020, 1, 1), january, march, may, datetime(2030, 1, 1), None]
-    rows = literal_rows(spark, [(n, "p", moment) for n, moment in enumerate(moments)], "n int, id string, at timestamp_ntz")
+    records = [(n, "p", moment) for n, moment in enumerate(moments)]
+    rows = literal_rows(spark, records, "n int, id string, at timestamp_ntz")
 
     def prices(**options):
-        return [price for _, price in tuples(point_in_time_join(rows, versions, "id", F.col("at"), **options), "n", "price")]
+        priced = point_in_time_join(rows, versions, "id", F.col("at"), **options)
+        return [price for _, price in tuples(priced, "n", "price")]
 
     assert prices() == [10, 10, 20, None, 30, None]
     assert prices(first_version_covers_past=False) == [None, 10, 20, None, 30, None]

@@ -28,8 +28,9 @@ def test_rows_that_look_large_are_counted_and_spread_over_tasks(spark, no_coales
 
 def test_preceding_max_carries_over_blocks_of_every_size(spark):
     draw = random.Random(2)
-    numbers = {draw.choice([-1, 1]) * draw.getrandbits(draw.randrange(1, 64)) for _ in range(600)} | {-(2**63), 2**63 - 1}
-    records = sorted((draw.choice("ab"), number, draw.randrange(50) + place) for place, number in enumerate(sorted(numbers)))
+    numbers = {draw.choice([-1, 1]) * draw.getrandbits(draw.randrange(1, 64)) for _ in range(600)}
+    ordered = enumerate(sorted(numbers | {-(2**63), 2**63 - 1}))
+    records = sorted((draw.choice("ab"), number, draw.randrange(50) + place) for place, number in ordered)
     expected = [
         (group, number, value, max((v for g, n, v in records if g == group and n < number), default=None))
         for group, number, value in records

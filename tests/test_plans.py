@@ -29,7 +29,7 @@ def test_a_mart_never_shuffles_its_fact_to_join_small_dimensions(spark, odd_fold
 
 
 @pytest.mark.parametrize(("limit", "is_shuffled"), [("10m", False), ("20k", False), ("-1", True)])
-def test_unchanged_rows_are_shuffled_only_if_not_even_the_repeated_keys_fit(spark, set_broadcast_limit, limit, is_shuffled):
+def test_unchanged_rows_are_shuffled_only_as_a_last_resort(spark, set_broadcast_limit, limit, is_shuffled):
     set_broadcast_limit(limit)
     rows = spark.range(40_000).selectExpr("id", "md5(string(IF(id < 10, id + 20000, id))) AS key")
     with rows_of_changed_keys(rows, F.col("id") >= 20_000, "key", "id") as touched:

@@ -18,6 +18,7 @@ SNAPSHOTS = {
     T2: {"A": 10, "B": 25, "D": 40},
     T3: {"A": 10, "B": 25, "C": 30, "D": 40},
 }
+ANY_SNAPSHOT = st.dictionaries(st.sampled_from(["a", "b", "", "N/A"]), st.sampled_from([1, 2, None]))
 VERSION = ("id", "thing_key", "value", "start_date", "end_date", "is_deleted")
 
 
@@ -113,7 +114,8 @@ def test_merges_keep_this_months_closed_versions_and_leave_earlier_months_alone(
     february = data_files(tmp_path / "closed_in=202502")
     table.merge(snapshot(spark, {"A": 12, "B": 25, "D": 40}), load_at(T3))
     assert february and data_files(tmp_path / "closed_in=202502") == february
-    assert tuples(table.read().where("end_date IS NOT NULL"), "id", "value") == [("A", 10), ("A", 11), ("B", 20), ("C", 30)]
+    closed = table.read().where("end_date IS NOT NULL")
+    assert tuples(closed, "id", "value") == [("A", 10), ("A", 11), ("B", 20), ("C", 30)]
 
 
 def test_collapsing_keeps_keys_and_is_repeatable(spark, tmp_path):
@@ -128,9 +130,10 @@ def test_collapsing_keeps_keys_and_is_repeatable(spark, tmp_path):
 def test_a_new_attribute_can_be_tracked_from_now_on(spark, tmp_path):
     merged_table(spark, tmp_path, [T1]).add_column("colour", "string")
     reopened = DimensionTable(spark, str(tmp_path), "thing_key", ["id"])
-    coloured = literal_rows(spark, [("A", 10, "red"), ("B", 20, None), ("C", 30, None)], "id string, value int, colour string")
+    coloured = snapshot(spark, SNAPSHOTS[T1]).selectExpr("*", "IF(id = 'A', 'red', NULL) AS colour")
     reopened.merge(coloured, load_at(T2))
-    assert tuples(reopened.read().where("thing_key > 0"), "id", "colour") == [("A", None), ("A", "red"), ("B", None), ("C", None)]
+    versions = reopened.read().where("thing_key > 0")
+    assert tuples(versions, "id", "colour") == [("A", None), ("A", "red"), ("B", None), ("C", None)]
 
 
 def test_a_null_equals_its_stand_in_unless_nulls_are_strict(spark):
@@ -155,7 +158,7 @@ def test_a_member_and_its_new_parent_arrive_without_an_extra_version(spark, tmp_
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.dictionaries(st.sampled_from(["a", "b", "", "N/A"]), st.sampled_from([1, 2, None])), min_size=4, max_size=4))
+@given(st.lists(ANY_SNAPSHOT, min_size=4, max_size=4))
 def test_history_gives_back_every_snapshot_under_stable_keys(spark, states):
     times = [T1, T2, T3, T4]
     dimension = new_dimension(snapshot(spark, []), "thing_key")

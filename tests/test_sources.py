@@ -83,7 +83,8 @@ def test_a_csv_source_has_the_declared_types(spark, odd_folder, tmp_path):
     write_csv(visits, str(tmp_path / "doctor_visits.csv"))
     from_csv = FileSource(spark, str(tmp_path), "csv", DIALECT | {"multiLine": "true"}).read("doctor_visits")
     assert from_csv.dtypes == visits.dtypes
-    assert tuples(from_csv, "row_id", "visit_date", "duration_min") == tuples(visits, "row_id", "visit_date", "duration_min")
+    typed = ["row_id", "visit_date", "duration_min"]
+    assert tuples(from_csv, *typed) == tuples(visits, *typed)
 
 
 def test_a_database_table_is_read_in_ranges_of_row_id(spark, monkeypatch):

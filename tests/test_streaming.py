@@ -52,7 +52,8 @@ def test_a_replay_changes_nothing_and_an_edited_row_replaces_itself(spark, wareh
 def test_a_displaced_movement_leaves_its_month_even_if_the_delivery_is_interrupted(warehouse, landing, monkeypatch):
     def deliver(row_id, month, quantity):
         movement = {"row_id": row_id, "movement_id": "M", "movement_type": "Прихід", "quantity": quantity}
-        write_file(landing / f"{row_id}.parquet", "inventory_movements", [movement | {"movement_date": datetime(2026, month, 5)}])
+        movement["movement_date"] = datetime(2026, month, 5)
+        write_file(landing / f"{row_id}.parquet", "inventory_movements", [movement])
 
     def crash(*_):
         raise OSError("power cut")

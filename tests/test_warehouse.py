@@ -19,6 +19,8 @@ from pestle.sources.csv_files import read_csv
 from tests.support import MemorySource, assert_matches_sql, assert_same_rows, data_files, run_sql, tuples
 
 STATEMENTS = read_statements()
+# The query for movement spellings adds dictionary columns that the stored key map does not have.
+STATED_TABLES = STATEMENTS.keys() - {"ref_movement_type"}
 JULY = date(2026, 7, 1)
 LATER = Load("later", datetime(2026, 8, 14, 12))
 
@@ -49,7 +51,7 @@ def views(built):
     return built.create_views()
 
 
-@pytest.mark.parametrize("name", sorted((SILVER_TABLES.keys() | GOLD_LEVELS.keys()) & STATEMENTS.keys() - {"ref_movement_type"}))
+@pytest.mark.parametrize("name", [name for name in [*SILVER_TABLES, *GOLD_LEVELS] if name in STATED_TABLES])
 def test_stored_tables_hold_the_stated_rows(spark, views, odd_folder, name):
     columns, expected = run_sql(odd_folder, STATEMENTS[name])
     assert name in views
@@ -92,7 +94,8 @@ def test_coverage_is_given_only_where_one_month_is_in_scope(built):
 
 
 @pytest.mark.parametrize(
-    ("measure", "attribute"), [("sales_amount", "calendar_date"), ("visit_cnt", "warehouse_name"), ("profit", "year_num")]
+    ("measure", "attribute"),
+    [("sales_amount", "calendar_date"), ("visit_cnt", "warehouse_name"), ("profit", "year_num")],
 )
 def test_a_measure_cannot_be_split_by_what_its_mart_does_not_know(built, measure, attribute):
     with pytest.raises(ValueError):
@@ -134,7 +137,8 @@ def test_an_unknown_root_fails_before_anything_is_written(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("root", "count"), [("sales_orders", 1), ("products", 8), ("customers", 16), ("adverse_events", 17), ("ref_product", 6)]
+    ("root", "count"),
+    [("sales_orders", 1), ("products", 8), ("customers", 16), ("adverse_events", 17), ("ref_product", 6)],
 )
 def test_shared_dimensions_widen_the_reload_scope(root, count):
     assert len(derived_from(root)) == count
