@@ -31,11 +31,13 @@ def _fences(rows: DataFrame, order: Sequence[str], row_count: int, rows_per_rang
 
 def _with_range_number(rows: DataFrame, order: Sequence[str], fences: list[tuple]) -> DataFrame:
     """Add ``_range``: how many fences lie at or below the row, found by binary search."""
-    position = f"struct({', '.join(map(quoted, order))})"
-    fields = ", ".join(f"{quoted(name)}: {rows.schema[name].dataType.simpleString()}" for name in order)
-    posts = ", ".join(f"struct({', '.join(map(literal, fence))})" for fence in fences)
-    strides = ", ".join(str(1 << bit) for bit in range(len(fences).bit_length(), -1, -1))
-    is_past = f"get(CAST(array({posts}) AS array<struct<{fields}>>), below + stride - 1) <= {position}"
+    types = {quoted(name): rows.schema[name].dataType.simpleString() for name in order}
+    fields = ", ".join(f"{name}: {kind}" for name, kind in types.items())
+    fence_type = f"struct<{fields}>" if len(order) > 1 else types[quoted(order[0])]
+    # Parentheses make a struct of several values and leave a single one as it is, which compares much faster.
+    posts = ", ".join(f"({', '.join(map(literal, fence))})" for fence in fences)
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(max(len(fences), 1).bit_length())))
+    is_past = f"get(CAST(array({posts}) AS array<{fence_type}>), below + stride - 1) <= ({', '.join(types)})"
     search = f"aggregate(array({strides}), 0, (below, stride) -> IF({is_past}, below + stride, below))"
     return rows.selectExpr("*", f"{search} AS _range")
 

@@ -1,15 +1,19 @@
 -- Building blocks that every statement in this folder may use.
 WITH RECURSIVE
 last_products AS (
-    SELECT * FROM products QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC, row_id DESC) = 1),
+    SELECT * FROM products
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC, row_id DESC) = 1),
 last_customers AS (
-    SELECT * FROM customers QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, row_id DESC) = 1),
+    SELECT * FROM customers
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC, row_id DESC) = 1),
 last_doctors AS (
     SELECT * FROM doctors QUALIFY row_number() OVER (PARTITION BY doctor_id ORDER BY updated_at DESC, row_id DESC) = 1),
 last_employees AS (
-    SELECT * FROM employees QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY updated_at DESC, row_id DESC) = 1),
+    SELECT * FROM employees
+    QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY updated_at DESC, row_id DESC) = 1),
 last_warehouses AS (
-    SELECT * FROM warehouses QUALIFY row_number() OVER (PARTITION BY warehouse_id ORDER BY updated_at DESC, row_id DESC) = 1),
+    SELECT * FROM warehouses
+    QUALIFY row_number() OVER (PARTITION BY warehouse_id ORDER BY updated_at DESC, row_id DESC) = 1),
 
 -- Master records with their keys. `k` is the rank of the record's own id.
 keyed_products AS (SELECT *, row_number() OVER (ORDER BY product_id) AS k FROM last_products),
@@ -29,7 +33,8 @@ keyed_doctors AS (
                min(doctor_id) OVER same AS golden_id, (count(*) OVER same)::INT AS duplicate_cnt
         FROM last_doctors
         WINDOW same AS (PARTITION BY upper(concat(
-            trim(last_name, ' '), '|', trim(first_name, ' '), '|', trim(middle_name, ' '), '|', trim(lpu_name, ' ')))))),
+            trim(last_name, ' '), '|', trim(first_name, ' '), '|', trim(middle_name, ' '), '|',
+            trim(lpu_name, ' ')))))),
 
 -- Lists of the values in use.
 places AS (
@@ -38,7 +43,8 @@ places AS (
 member_lists AS (
     SELECT dimension, id, min(name) AS name, row_number() OVER (PARTITION BY dimension ORDER BY id) AS k
     FROM (
-        SELECT dimension, trim(text, ' ') AS name, if(dimension IN ('dim_specialty', 'dim_facility'), upper(name), name) AS id
+        SELECT dimension, trim(text, ' ') AS name,
+               if(dimension IN ('dim_specialty', 'dim_facility'), upper(name), name) AS id
         FROM (
             SELECT 'dim_region' AS dimension, region AS text FROM places
             UNION ALL SELECT 'dim_region', region FROM adverse_events
@@ -68,7 +74,8 @@ accounts AS (
            coalesce(g.customer_type, 'N/A') AS account_type, g.name AS account_name
     FROM keyed_customers c JOIN keyed_customers g ON g.customer_id = c.golden_id),
 people AS (
-    SELECT d.doctor_id, d.doctor_key, coalesce(nullif(trim(g.region, ' '), ''), 'N/A') AS region, coalesce(s.name, 'N/A') AS specialty
+    SELECT d.doctor_id, d.doctor_key, coalesce(nullif(trim(g.region, ' '), ''), 'N/A') AS region,
+           coalesce(s.name, 'N/A') AS specialty
     FROM keyed_doctors d JOIN keyed_doctors g ON g.doctor_id = d.golden_id
     LEFT JOIN member_lists s ON s.dimension = 'dim_specialty' AND s.id = upper(trim(g.specialty, ' '))),
 
@@ -118,7 +125,8 @@ checked_lines AS (
                AS is_amount_consistent
     FROM lines),
 promo_effect AS (
-    SELECT month_start, year_month, year_num, month_num, coalesce(k, -1) AS product_key, coalesce(region, 'N/A') AS region,
+    SELECT month_start, year_month, year_num, month_num, coalesce(k, -1) AS product_key,
+           coalesce(region, 'N/A') AS region,
            count(visit_id) AS visit_cnt, coalesce(sum(samples_qty), 0)::BIGINT AS samples_qty,
            coalesce(sum(prescriptions_count), 0)::BIGINT AS prescriptions_cnt,
            coalesce(sum(sold_qty), 0)::DECIMAL(38, 3) AS total_qty, coalesce(sum(sold_amount), 0) AS net_amount
@@ -137,7 +145,8 @@ product_versions AS (
            dense_rank() OVER (ORDER BY first_load, product_id) AS product_key
     FROM (
         SELECT *, min(load_time) OVER (PARTITION BY product_id) AS first_load,
-               (list_transform([sku_code, barcode, registration_number, inn, brand_name, atc_code, form, dosage, rx_otc],
+               (list_transform([sku_code, barcode, registration_number, inn, brand_name, atc_code, form, dosage,
+                   rx_otc],
                                lambda text: coalesce(text, 'N/A')),
                 coalesce(nullif(trim(manufacturer, ' '), ''), 'N/A'), coalesce(base_price_uah, -1),
                 coalesce(is_active, true), created_at) AS state
@@ -148,7 +157,8 @@ customer_snapshots AS (
     SELECT *, min(customer_id) OVER same AS golden_id, (count(*) OVER same)::INT AS duplicate_cnt
     FROM (SELECT * FROM customers JOIN loads ON updated_at < horizon
           QUALIFY row_number() OVER (PARTITION BY load_time, customer_id ORDER BY updated_at DESC, row_id DESC) = 1)
-    WINDOW same AS (PARTITION BY load_time, nullif(trim(edrpou, ' '), ''), if(trim(edrpou, ' ') <> '', NULL, customer_id))),
+    WINDOW same AS (PARTITION BY load_time, nullif(trim(edrpou, ' '), ''),
+                    if(trim(edrpou, ' ') <> '', NULL, customer_id))),
 facility_snapshots AS (
     SELECT load_time, upper(trim(lpu_name, ' ')) AS facility_id,
            {'name': min(trim(lpu_name, ' ')), 'region': coalesce(nullif(min(trim(region, ' ')), ''), 'N/A'),

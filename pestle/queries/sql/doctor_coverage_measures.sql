@@ -1,6 +1,7 @@
 SELECT coalesce(brand_name, 'N/A') AS product_name, period, count(visit_id) AS visit_cnt,
        coalesce(sum(samples_qty), 0)::BIGINT AS samples_qty,
-       if(period = 'ALL', NULL, count(DISTINCT (p.k, e.k, coalesce(nullif(trim(activity_type, ' '), ''), 'N/A'), doctor_key))
+       if(period = 'ALL', NULL,
+          count(DISTINCT (p.k, e.k, coalesce(nullif(trim(activity_type, ' '), ''), 'N/A'), doctor_key))
                                 FILTER (visit_id IS NOT NULL)) AS doctors_covered,
        if(period = 'ALL', NULL, count(DISTINCT (p.k, doctor_key)) FILTER (visit_id IS NULL)) AS doctors_prescribing
 FROM (SELECT *, unnest([year_month, 'ALL']) AS period

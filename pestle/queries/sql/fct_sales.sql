@@ -1,6 +1,7 @@
 SELECT order_line_id, coalesce(order_number, 'N/A') AS order_number, order_date, coalesce(l.date_key, -1) AS date_key,
        coalesce(d.date_key, -1) AS delivery_date_key, coalesce(c.k, -1) AS customer_ref_key,
-       coalesce(w.k, -1) AS warehouse_ref_key, coalesce(p.k, -1) AS product_ref_key, coalesce(e.k, -1) AS employee_ref_key,
+       coalesce(w.k, -1) AS warehouse_ref_key, coalesce(p.k, -1) AS product_ref_key,
+       coalesce(e.k, -1) AS employee_ref_key,
        coalesce(list_position(['NEW', 'CONFIRMED', 'SHIPPED', 'DELIVERED', 'CANCELLED', 'RETURN'], trim(status, ' ')),
                 -1)::BIGINT AS status_key,
        coalesce(list_position(['UAH', 'USD', 'EUR'], trim(currency, ' ')), -1)::BIGINT AS currency_key,

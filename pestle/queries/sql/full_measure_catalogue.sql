@@ -1,6 +1,7 @@
 WITH totals AS (
     SELECT year_month, coalesce(rx_otc, 'N/A') AS rx_otc, coalesce(sum(sold_amount), 0) AS sales_amount,
-           coalesce(sum(sold_qty), 0)::DECIMAL(38, 3) AS packs_sold, coalesce(sum(returned_amount), 0) AS returns_amount,
+           coalesce(sum(sold_qty), 0)::DECIMAL(38, 3) AS packs_sold,
+           coalesce(sum(returned_amount), 0) AS returns_amount,
            coalesce(sum(returned_qty), 0)::DECIMAL(38, 3) AS packs_returned, count(order_line_id) AS order_line_cnt,
            coalesce(sum(gross), 0) AS gross_amount, coalesce(sum(discount), 0) AS discount_amount,
            count(DISTINCT coalesce(account_key, -1)) FILTER (order_line_id IS NOT NULL) AS buying_clients,
@@ -11,7 +12,8 @@ WITH totals AS (
            coalesce(sum(prescriptions_count), 0)::BIGINT AS prescriptions_cnt,
            coalesce(sum(patients_count), 0)::BIGINT AS patients_cnt,
            count(DISTINCT (p.k, doctor_key)) FILTER (prescription_id IS NOT NULL) AS doctors_prescribing,
-           count(movement_id) AS movement_cnt, coalesce(sum(quantity) FILTER (flow = 'IN'), 0)::DECIMAL(38, 3) AS qty_in,
+           count(movement_id) AS movement_cnt,
+           coalesce(sum(quantity) FILTER (flow = 'IN'), 0)::DECIMAL(38, 3) AS qty_in,
            coalesce(sum(quantity) FILTER (flow = 'OUT'), 0)::DECIMAL(38, 3) AS qty_out,
            coalesce(sum(quantity) FILTER (flow = 'WRITEOFF'), 0)::DECIMAL(38, 3) AS qty_writeoff,
            count(*) FILTER (is_latest_version) AS case_cnt,
@@ -28,8 +30,10 @@ SELECT year_month, rx_otc, sales_amount, packs_sold, returns_amount, packs_retur
        sales_amount + returns_amount AS daily_sales_amount, packs_sold + packs_returned AS daily_packs,
        gross_amount, discount_amount, buying_clients,
        discount_amount::DOUBLE / nullif(gross_amount, 0)::DOUBLE * 100 AS average_discount_pct,
-       visit_cnt, samples_qty, visit_minutes, doctors_covered, visit_minutes / nullif(visit_cnt, 0) AS minutes_per_visit,
-       sales_amount::DOUBLE / nullif(visit_cnt, 0) AS sales_per_visit, prescriptions_cnt, patients_cnt, doctors_prescribing,
+       visit_cnt, samples_qty, visit_minutes, doctors_covered,
+       visit_minutes / nullif(visit_cnt, 0) AS minutes_per_visit,
+       sales_amount::DOUBLE / nullif(visit_cnt, 0) AS sales_per_visit, prescriptions_cnt, patients_cnt,
+       doctors_prescribing,
        prescriptions_cnt / nullif(patients_cnt, 0) AS prescriptions_per_patient,
        movement_cnt, qty_in, qty_out, qty_writeoff, qty_in - qty_out - qty_writeoff AS qty_net,
        case_cnt, serious_cnt, fatal_cnt, logical_error_cnt, visit_cnt AS promo_visit_cnt,

@@ -3,7 +3,8 @@ SELECT table_name, prefix, count(*) AS id_cnt, count(*) - count(number) AS malfo
        prefix || '-' || printf('%09d', max(number) + 1) AS next_id
 FROM (
     SELECT table_name, split_part(id, '-', 1) AS prefix,
-           CASE WHEN regexp_full_match(split_part(id, '-', 2), '[0-9]{1,18}') THEN split_part(id, '-', 2)::BIGINT END AS number
+           CASE WHEN regexp_full_match(split_part(id, '-', 2), '[0-9]{1,18}') THEN split_part(id, '-', 2)::BIGINT END
+               AS number
     FROM (SELECT 'sales_orders' AS table_name, order_line_id AS id FROM sales_orders
           UNION SELECT 'inventory_movements', movement_id FROM inventory_movements
           UNION SELECT 'doctor_visits', visit_id FROM doctor_visits

@@ -2,7 +2,8 @@ WITH snapshots AS (
     SELECT load_time, customer_id,
            {'name': coalesce(name, 'N/A'), 'edrpou': coalesce(nullif(trim(edrpou, ' '), ''), 'N/A'),
             'chain_name': coalesce(nullif(trim(chain_name, ' '), ''), 'N/A'),
-            'region': coalesce(nullif(trim(region, ' '), ''), 'N/A'), 'city': coalesce(nullif(trim(city, ' '), ''), 'N/A'),
+            'region': coalesce(nullif(trim(region, ' '), ''), 'N/A'),
+            'city': coalesce(nullif(trim(city, ' '), ''), 'N/A'),
             'duplicate_cnt': duplicate_cnt, 'created_at': created_at, 'is_active': coalesce(is_active, true),
             'type': coalesce(customer_type, 'N/A'), 'address': coalesce(address, 'N/A')} AS state
     FROM customer_snapshots WHERE customer_id = golden_id),

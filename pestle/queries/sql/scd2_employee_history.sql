@@ -6,7 +6,8 @@ WITH snapshots AS (
 versions AS (
     SELECT e.employee_key, e.employee_id, e.load_time,
            {'full_name': coalesce(e.full_name, 'N/A'), 'role': coalesce(e.role, 'N/A'), 'line': coalesce(e.line, 'N/A'),
-            'territory': coalesce(nullif(trim(e.territory, ' '), ''), 'N/A'), 'manager_key': coalesce(m.employee_key, -1),
+            'territory': coalesce(nullif(trim(e.territory, ' '), ''), 'N/A'),
+            'manager_key': coalesce(m.employee_key, -1),
             'hired': coalesce(e.hire_date, DATE '1900-01-01'), 'active': coalesce(e.is_active, true),
             'created_at': e.created_at} AS state
     FROM snapshots e LEFT JOIN snapshots m ON m.load_time = e.load_time AND m.employee_id = e.manager_id

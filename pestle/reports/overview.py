@@ -1,4 +1,4 @@
-"""All-round views that set the five business areas side by side, straight from the operational tables."""
+"""Overviews that set the five business areas side by side, straight from the operational tables."""
 
 from __future__ import annotations
 

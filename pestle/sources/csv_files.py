@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pestle.runtime import matching_names
+
 # Standard CSV: a header, quotes doubled inside quoted fields, no meaning for backslashes, spaces left alone.
 DIALECT = {
     "header": "true",
@@ -21,9 +25,14 @@ DIALECT = {
 # A file whose values may hold line breaks cannot be split between tasks, so files are kept moderate.
 ROWS_PER_FILE = 2_000_000
 
+EXPORT_FILE = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary)(\.crc)?")
+
 
 def write_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Export the rows to a folder of CSV files, replacing an earlier export."""
+    """Export the rows to a folder of CSV files, replacing an earlier export but nothing else."""
+    for name in matching_names(rows.sparkSession, f"{folder}/*"):
+        if not EXPORT_FILE.fullmatch(name):
+            raise FileExistsError(f"{folder} holds {name!r}, which is no part of an export")
     rows.write.mode("overwrite").options(**DIALECT, maxRecordsPerFile=rows_per_file).csv(folder)
 
 

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pestle.load import Load
-from pestle.operators.scd import InvalidSnapshot, merge_snapshot, new_dimension
+from pestle.operators.scd import InvalidSnapshot, current_rows, merge_snapshot, new_dimension
 from pestle.operators.schema import SchemaMismatch
 from pestle.runtime import checkpoint, literal_rows
 from pestle.sources.dimension_table import DimensionTable
@@ -91,7 +91,7 @@ def test_a_snapshot_with_other_columns_is_refused(spark, things):
 
 def test_an_empty_snapshot_can_be_allowed(spark, things):
     merged = merge_snapshot(things.read(), snapshot(spark, []), "thing_key", ["id"], load_at(T4), allow_empty=True)
-    assert tuples(merged.rows.where("end_date IS NULL"), "thing_key") == [(-1,)]
+    assert tuples(current_rows(merged.rows), "thing_key") == [(-1,)]
 
 
 def test_overwriting_in_place_deletes_softly_and_undeletes(spark, tmp_path):

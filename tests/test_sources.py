@@ -78,6 +78,13 @@ def test_other_tools_read_an_export_and_a_second_export_replaces_it(spark, tmp_p
     assert tuples(read_csv(spark, str(tmp_path), rows.schema)) == tuples(rows)
 
 
+def test_an_export_does_not_replace_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
 def test_a_csv_source_has_the_declared_types(spark, odd_folder, tmp_path):
     visits = FileSource(spark, odd_folder).read("doctor_visits")
     write_csv(visits, str(tmp_path / "doctor_visits.csv"))
