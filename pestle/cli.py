@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pestle.jobs.bronze import Stamps, append_to_bronze, copy_to_bronze
 from pestle.jobs.cycle import reload_from, run_cycle
@@ -19,6 +19,7 @@ from pestle.load import Load, utc_now
 from pestle.plans.facts import FACTS
 from pestle.plans.measures import MEASURES, evaluate
 from pestle.plans.silver import SILVER_TABLES
+from pestle.queries.catalogue import QUERIES
 from pestle.reports.monitoring import load_history
 from pestle.session import get_session
 from pestle.sources.csv_files import write_csv
@@ -123,8 +124,15 @@ def _history(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     _deliver(entries.orderBy("started_at", ascending=False), arguments)
 
 
+def _query(arguments: argparse.Namespace, spark: SparkSession) -> None:
+    """Run a ready-made query straight on a folder of source tables."""
+    _deliver(QUERIES[arguments.name](spark, arguments.folder), arguments)
+
+
 def _parser() -> argparse.ArgumentParser:
-    load, source, full, lookback, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    session, load, source, full, lookback, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    session.add_argument("--master", help="such as 'local[*]'; leave it out under spark-submit")
+    session.add_argument("--conf", type=_pair, action="append", default=[], help="a Spark setting, NAME=VALUE")
     load.add_argument("--load-id", help="default: a random id")
     load.add_argument("--time", type=datetime.fromisoformat, help="the load's time, UTC unless it has an offset")
     source.add_argument("--source", required=True, help="a folder or a JDBC URL")
@@ -140,11 +148,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
+        subparser = commands.add_parser(name, parents=[*shared, session], help=run.__doc__, description=run.__doc__)
         subparser.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-        subparser.add_argument("--master", help="such as 'local[*]'; leave it out under spark-submit")
-        subparser.add_argument("--conf", type=_pair, action="append", default=[], help="a Spark setting, NAME=VALUE")
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=lambda arguments, spark: run(arguments, Warehouse(spark, arguments.warehouse)))
         return subparser
 
     command("cycle", _cycle, load, source, full, lookback)
@@ -168,6 +174,17 @@ def _parser() -> argparse.ArgumentParser:
     history = command("history", _history, output)
     history.add_argument("--load-id")
     history.add_argument("--table")
+
+    query = commands.add_parser(
+        "query",
+        parents=[output, session],
+        help=_query.__doc__,
+        description="\n".join(f"{name}: {function.__doc__}" for name, function in QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    query.add_argument("folder")
+    query.set_defaults(run=_query)
     return parser
 
 
@@ -175,5 +192,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("pestle").setLevel(logging.INFO)
-    spark = get_session(arguments.master, dict(arguments.conf))
-    arguments.run(arguments, Warehouse(spark, arguments.warehouse))
+    arguments.run(arguments, get_session(arguments.master, dict(arguments.conf)))

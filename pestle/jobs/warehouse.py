@@ -32,6 +32,9 @@ class StoredBronze(Source):
         }
 
     def read(self, table: str) -> DataFrame:
+        # A failed copy leaves an empty folder, which must not pass for a source without rows.
+        if not self.tables[table].exists():
+            raise FileNotFoundError(f"bronze has no copy of {table}")
         return self.spark.read.schema(SOURCE_TABLES[table].schema).parquet(self.tables[table].path)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pestle.operators.joins import stack
 from pestle.runtime import broadcast_if_small, checkpoint, key_bytes, measured_checkpoint
 
+MAX_UNION_INPUTS = 32
+
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every pair ``src``, ``dst`` that a path connects, with the ``distance`` along the shortest one.
@@ -62,16 +64,21 @@ def topological_levels(edges: DataFrame) -> DataFrame:
     """
     edges = checkpoint(edges.select("src", "dst").distinct())
     waiting, left = measured_checkpoint(edges.where("src != dst"), bytes=key_bytes("dst"))
-    sightings = [edges.selectExpr("src AS node", "0 AS step"), waiting.selectExpr("dst AS node", "1 AS step")]
+    sightings = [
+        edges.selectExpr("src AS node", "0L AS in_degree", "0 AS step"),
+        waiting.selectExpr("dst AS node", "1L AS in_degree", "1 AS step"),
+    ]
     step, before = 1, None
     while left["bytes"] and left != before:
         step, before = step + 1, left
         unfinished = broadcast_if_small(waiting.selectExpr("dst AS src").distinct(), left["bytes"])
         waiting, left = measured_checkpoint(waiting.join(unfinished, "src", "left_semi"), bytes=key_bytes("dst"))
-        sightings.append(waiting.selectExpr("dst AS node", f"{step} AS step"))
+        sightings.append(waiting.selectExpr("dst AS node", "0L AS in_degree", f"{step} AS step"))
+        if len(sightings) == MAX_UNION_INPUTS:
+            sightings = [checkpoint(_last_sightings(sightings))]
     # Whatever still waits after the last step waits for ever.
-    return (
-        stack(sightings)
-        .groupBy("node")
-        .agg(F.expr("count_if(step = 1) AS in_degree"), F.expr(f"IF(max(step) < {step}, max(step), NULL) AS level"))
-    )
+    return _last_sightings(sightings).selectExpr("node", "in_degree", f"IF(step < {step}, step, NULL) AS level")
+
+
+def _last_sightings(sightings: Sequence[DataFrame]) -> DataFrame:
+    return stack(sightings).groupBy("node").agg(F.sum("in_degree").alias("in_degree"), F.max("step").alias("step"))

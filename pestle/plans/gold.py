@@ -22,7 +22,7 @@ from pestle.plans.flat_dimensions import (
     REPORTING_CALENDAR_COLUMNS,
     FlatDimension,
 )
-from pestle.plans.marts import AGG_PROMO_EFFECT_MONTHLY, MARTS, CombinedMart, Mart
+from pestle.plans.marts import AGG_PROMO_EFFECT_MONTHLY, MARTS, CombinedMart, DayFilter, Mart
 from pestle.plans.silver import Silver
 
 # The gold tables in load order; those of one level do not depend on each other.
@@ -112,14 +112,17 @@ class Gold(ABC):
     def table(self, name: str) -> DataFrame:
         """All rows of one of the ``GOLD_LEVELS``."""
 
-    def partial_sums(self, mart: Mart | CombinedMart, attributes: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    def partial_sums(
+        self, mart: Mart | CombinedMart, attributes: Sequence[str], columns: Sequence[str], in_period: DayFilter
+    ) -> DataFrame:
         """Rows with the attributes and with parts of the mart's columns, for the caller to filter and sum.
 
-        The mart is summed by the keys in use before any dimension is joined.
+        The mart is cut to the period and summed by the keys in use before any dimension is joined.
         """
         own, dates, linked = _sort_attributes(mart, attributes)
         keys = list(dict.fromkeys([*own, *[flat.dimension.key for flat in linked]]))
-        groups = self.table(mart.name).groupBy(*mart.period_columns, *keys)
+        day = F.when(F.col("date_key") != UNKNOWN_KEY, F.col("calendar_date")) if mart.daily else F.col("month_start")
+        groups = self.table(mart.name).where(in_period(day)).groupBy(*mart.period_columns, *keys)
         summed = groups.agg(*[F.sum(name).alias(name) for name in columns])
         lookups = [
             Lookup.by(
@@ -128,7 +131,6 @@ class Gold(ABC):
             )
             for flat, wanted in linked.items()
         ]
-        day = F.when(F.col("date_key") != UNKNOWN_KEY, F.col("calendar_date")) if mart.daily else F.col("month_start")
         periods = [calendar_attribute(name, day) for name in dates if name not in mart.period_columns]
         return look_up(summed, lookups, keys if len(keys) > 1 else (), aggregated=True).select("*", *periods)
 
@@ -144,7 +146,10 @@ def build_gold_table(name: str, silver: Silver, gold: Gold) -> DataFrame:
 
 def _combine(mart: CombinedMart, gold: Gold) -> DataFrame:
     grain = ["month_start", *mart.grain]
-    parts = [gold.partial_sums(part, grain, totals).select(*grain, *totals) for part, totals in mart.parts.items()]
+    parts = [
+        gold.partial_sums(part, grain, totals, in_period=F.isnotnull).select(*grain, *totals)
+        for part, totals in mart.parts.items()
+    ]
     return drill_across(parts, grain).select(
         *[calendar_attribute(name, F.col("month_start")) for name in mart.period_columns],
         *mart.grain,
@@ -162,12 +167,14 @@ class LiveGold(Gold):
     def table(self, name: str) -> DataFrame:
         return build_gold_table(name, self.silver, self)
 
-    def partial_sums(self, mart: Mart | CombinedMart, attributes: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    def partial_sums(
+        self, mart: Mart | CombinedMart, attributes: Sequence[str], columns: Sequence[str], in_period: DayFilter
+    ) -> DataFrame:
         """The sums come straight from the facts, without building the mart or its reporting dimensions."""
         own, dates, linked = _sort_attributes(mart, attributes)
         if isinstance(mart, CombinedMart):
             parts = stack(
-                self.partial_sums(part, attributes, totals).select(*attributes, *totals)
+                self.partial_sums(part, attributes, totals, in_period).select(*attributes, *totals)
                 for part, totals in mart.parts.items()
             )
             return parts.select(*attributes, *[or_zero(name).alias(name) for name in columns])
@@ -175,5 +182,5 @@ class LiveGold(Gold):
         for flat, wanted in linked.items():
             entity = mart.grain[flat.dimension.key].removesuffix("_key")
             paths |= {name: f"{entity}.{flat.columns[column]}" for name, column in wanted.items()}
-        summed = mart.summarise(self.silver, paths, columns)
+        summed = mart.summarise(self.silver, paths, columns, in_period)
         return summed.select("*", *[calendar_attribute(name, F.col("period")) for name in dates])

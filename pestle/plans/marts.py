@@ -22,6 +22,9 @@ from pestle.plans.silver import Silver, columns_behind
 DAY_COLUMNS = ("date_key", "calendar_date")
 MONTH_COLUMNS = ("month_start", "year_month", "year_num", "month_num")
 
+# Turns a column of days, null for the unknown day, into the condition that a row is wanted.
+DayFilter = Callable[[Column], Column]
+
 
 @dataclass(frozen=True, eq=False)
 class Mart:
@@ -47,24 +50,30 @@ class Mart:
         """The mart's rows."""
         figures = self.figures()
         periods = [calendar_attribute(name, F.col("period")) for name in self.period_columns]
-        return self._at_own_grain(silver, self.grain, figures).select(*periods, *self.grain, *figures)
+        summed = self._at_own_grain(silver, self._dated_rows(silver), self.grain, figures)
+        return summed.select(*periods, *self.grain, *figures)
 
-    def summarise(self, silver: Silver, paths: Mapping[str, str], names: Sequence[str]) -> DataFrame:
+    def summarise(
+        self, silver: Silver, paths: Mapping[str, str], names: Sequence[str], in_period: DayFilter
+    ) -> DataFrame:
         """Parts of some figures beside their ``period`` and the values at ``paths``, with no more detail than needed.
 
         Additive figures are summed before the fact is joined, so a lookup sees one row per period and member.
         """
+        rows = self._dated_rows(silver).where(in_period(F.col("period")))
         figures = {name: figure for name, figure in self.figures().items() if name in names}
         if figures.keys() & self.distinct_counts.keys():
-            return self._at_own_grain(silver, {**self.grain, **paths}, figures)
-        rows = silver.follow(self._dated_rows(silver), self.fact, self.inputs, self.fact.grain)
+            return self._at_own_grain(silver, rows, {**self.grain, **paths}, figures)
+        rows = silver.follow(rows, self.fact, self.inputs, self.fact.grain)
         keys = columns_behind(self.fact, rows, paths.values())
         summed = rows.groupBy("period", *keys).agg(*[figure.alias(name) for name, figure in figures.items()])
         return silver.follow(summed, self.fact, paths, keys if len(keys) > 1 else (), aggregated=True)
 
-    def _at_own_grain(self, silver: Silver, grain: Mapping[str, str], figures: Mapping[str, Column]) -> DataFrame:
+    def _at_own_grain(
+        self, silver: Silver, rows: DataFrame, grain: Mapping[str, str], figures: Mapping[str, Column]
+    ) -> DataFrame:
         counted = {path.rpartition(".")[2]: path for path in self.distinct_counts.values()}
-        rows = silver.follow(self._dated_rows(silver), self.fact, {**grain, **self.inputs, **counted}, self.fact.grain)
+        rows = silver.follow(rows, self.fact, {**grain, **self.inputs, **counted}, self.fact.grain)
         return rows.groupBy("period", *grain).agg(*[figure.alias(name) for name, figure in figures.items()])
 
     def _dated_rows(self, silver: Silver) -> DataFrame:
@@ -76,10 +85,16 @@ class Mart:
         return rows.where(F.col("date_key") != UNKNOWN_KEY).withColumn("period", month)
 
 
+def _packs(condition: Column | None = None, column: str = "quantity") -> Column:
+    """A total quantity. The source counts whole packs, and integers add up much faster than decimals."""
+    whole = F.col(column).cast("bigint")
+    return (F.sum(whole) if condition is None else sum_where(condition, whole)).cast(QUANTITY_TOTAL)
+
+
 def _all_lines() -> dict[str, Column]:
     return {
         "order_line_cnt": F.count("*"),
-        "total_qty": F.sum("quantity").cast(QUANTITY_TOTAL),
+        "total_qty": _packs(),
         "gross_amount": F.sum("gross_amount").cast(MONEY_TOTAL),
         "discount_amount": F.sum("discount_amount").cast(MONEY_TOTAL),
         "net_amount": F.sum("line_amount").cast(MONEY_TOTAL),
@@ -108,9 +123,9 @@ def _sales_and_returns() -> dict[str, Column]:
     return {
         "order_line_cnt": F.count("*"),
         "account_cnt": F.count_distinct("account_key"),
-        "total_qty": sum_where(~returned, "quantity").cast(QUANTITY_TOTAL),
+        "total_qty": _packs(~returned),
         "net_amount": sum_where(~returned, "line_amount").cast(MONEY_TOTAL),
-        "return_qty": sum_where(returned, "quantity").cast(QUANTITY_TOTAL),
+        "return_qty": _packs(returned),
         "return_amount": sum_where(returned, "line_amount").cast(MONEY_TOTAL),
     }
 
@@ -169,10 +184,10 @@ def stock_flows() -> dict[str, Column]:
     flow = F.col("flow")
     return {
         "movement_cnt": F.count("*"),
-        "qty_in": sum_where(flow == "IN", "quantity").cast(QUANTITY_TOTAL),
-        "qty_out": sum_where(flow == "OUT", "quantity").cast(QUANTITY_TOTAL),
-        "qty_writeoff": sum_where(flow == "WRITEOFF", "quantity").cast(QUANTITY_TOTAL),
-        "qty_net": F.sum("quantity_signed").cast(QUANTITY_TOTAL),
+        "qty_in": _packs(flow == "IN"),
+        "qty_out": _packs(flow == "OUT"),
+        "qty_writeoff": _packs(flow == "WRITEOFF"),
+        "qty_net": _packs(column="quantity_signed"),
     }
 
 

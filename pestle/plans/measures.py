@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Any
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestle.functions.amounts import or_zero, ratio, sum_where
+from pestle.functions.dates import CALENDAR_ATTRIBUTES, calendar_attribute
 from pestle.operators.joins import drill_across
 from pestle.plans.dictionaries import SERIOUS_GRADES
 from pestle.plans.gold import Gold
@@ -144,7 +145,7 @@ def evaluate(
     frames = []
     for mart in dict.fromkeys(total.mart for total in totals.values()):
         own = {name: total for name, total in totals.items() if total.mart is mart}
-        rows = _mart_rows(gold, mart, own.values(), [*grain, *where]).where(_matches(where))
+        rows = _mart_rows(gold, mart, own.values(), grain, where)
         groups = rows.groupingSets(levels, *grain) if subtotals else rows.groupBy(*grain)
         frames.append(groups.agg(*[total.aggregate().alias(name) for name, total in own.items()]))
 
@@ -166,12 +167,18 @@ def period_label(subtotals: Sequence[str]) -> Column:
 
 
 def _mart_rows(
-    gold: Gold, mart: Mart | CombinedMart, totals: Collection[Total], attributes: Sequence[str]
+    gold: Gold, mart: Mart | CombinedMart, totals: Collection[Total], grain: Sequence[str], where: Mapping[str, Any]
 ) -> DataFrame:
+    """The partial sums that some totals of one mart are made of, filtered."""
+
+    def in_period(day: Column) -> Column:
+        dates = {name: choice for name, choice in where.items() if name in CALENDAR_ATTRIBUTES}
+        return _matches(dates, lambda name: calendar_attribute(name, day))
+
     needs = {total.needs for total in totals}
-    attributes = dict.fromkeys([*attributes, *[name for total in totals for name in total.attributes]])
+    attributes = dict.fromkeys([*grain, *where, *[name for total in totals for name in total.attributes]])
     columns = dict.fromkeys([*[total.column for total in totals], *sorted(needs - {None})])
-    rows = gold.partial_sums(mart, list(attributes), list(columns))
+    rows = gold.partial_sums(mart, list(attributes), list(columns), in_period).where(_matches(where))
     return rows if None in needs else rows.where(reduce(operator.or_, [F.col(count) > 0 for count in needs]))
 
 
@@ -191,9 +198,9 @@ def _values(choice: Any) -> list:
     return list(choice) if isinstance(choice, Collection) and not isinstance(choice, str) else [choice]
 
 
-def _matches(filters: Mapping[str, Any]) -> Column:
+def _matches(filters: Mapping[str, Any], column: Callable[[str], Column] = F.col) -> Column:
     conditions = [
-        choice(F.col(name)) if callable(choice) else F.col(name).isin(_values(choice))
+        choice(column(name)) if callable(choice) else column(name).isin(_values(choice))
         for name, choice in filters.items()
     ]
     return reduce(operator.and_, conditions, F.lit(True))

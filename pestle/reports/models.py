@@ -69,7 +69,8 @@ def demand_forecast(source: Source, first_month: date, months: int) -> DataFrame
     known = sums.where(total > 0).join(source.read("products").select("product_id").distinct(), "product_id")
 
     real_change = change * F.greatest(or_zero(1 - F.try_divide(noise, change**2)), F.lit(0.0))
-    level = (total + real_change) / 24
+    # Never above last year's mean, so that one freak order from two years ago cannot inflate the forecast.
+    level = F.least((total + real_change) / 24, recent / 12)
     prior_variance = TYPICAL_SEASONAL_SWING**2 / 2
     trust = prior_variance / (prior_variance + 2 * noise / total**2)
     wave = 2 * (F.col("cosine") * F.cos(_angle(offset)) + F.col("sine") * F.sin(_angle(offset))) / total

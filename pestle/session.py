@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a skewed partition.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed metrics come back through this queue, which drops events when it is full.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # One load compiles several hundred stages and meets most of them again in the next load.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

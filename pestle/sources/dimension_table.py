@@ -77,7 +77,10 @@ class DimensionTable:
         return merged.has_changes
 
     def collapse_history(self) -> None:
-        """Drop the closed versions and overwrite in place from now on. Durable keys stay as they are."""
+        """Drop the closed versions and overwrite in place from now on.
+
+        Current members keep their keys. Members that were gone are forgotten, along with theirs.
+        """
         if not self._table.read().where(F.col(CLOSED_IN) != STILL_OPEN).isEmpty():
             self._table.overwrite(self.current().withColumn(CLOSED_IN, F.lit(STILL_OPEN)))
         self.keep_history = False

@@ -38,6 +38,9 @@ class StockFlowStream(FactStream):
         self.totals = PartitionedTable(warehouse.spark, f"{warehouse.root}/gold/live_stock_flows", FACT_PARTITION)
 
     def apply(self, change: Upsert) -> None:
+        movements = self.warehouse.silver.facts[self.fact.name]
+        if not self.totals.exists() and movements.exists():
+            self.totals.overwrite(monthly_flows(movements.read()))
         # Totals go first. Once the fact is written, a replay can no longer tell which month a movement left.
         self.totals.replace_partitions(monthly_flows(change.rows), change.partitions - {UNKNOWN_KEY})
         super().apply(change)

@@ -39,6 +39,14 @@ def test_a_source_that_fails_midway_leaves_a_staged_table_as_it_was(spark, wareh
     assert tuples(warehouse.bronze.tables["products"].read().groupBy("processor_run_id").count()) == [("good", 60)]
 
 
+def test_a_failed_direct_copy_does_not_pass_for_an_empty_table(spark, warehouse, odd_folder):
+    failing = FilteredSource(FileSource(spark, odd_folder), {"products": F.expr("assert_true(row_id < 0) IS NULL")})
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        copy_to_bronze(failing, warehouse, stamps("bad"), only="products")
+    with pytest.raises(FileNotFoundError, match="no copy of products"):
+        warehouse.bronze.read("products")
+
+
 def test_appending_resumes_from_what_bronze_holds(spark, warehouse):
     def append(run_id, row_ids):
         source = MemorySource(spark, products=[{"row_id": row_id, "product_id": "P"} for row_id in row_ids])

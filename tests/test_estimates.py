@@ -80,6 +80,15 @@ def test_the_forecast_holds_up_against_the_baseline_on_later_months(spark, data_
     assert model <= 1.1 * baseline
 
 
+def test_an_old_freak_order_does_not_inflate_the_forecast(spark):
+    lines = [
+        {"order_line_id": str(year), "product_id": "P", "order_date": date(year, 1, 5), "quantity": quantity}
+        for year, quantity in ((2024, 2_000_000_000), (2025, 120))
+    ]
+    source = MemorySource(spark, sales_orders=lines, products=[{"product_id": "P"}])
+    assert demand_forecast(source, date(2026, 1, 1), 1).first().forecast_packs == pytest.approx(10, rel=0.1)
+
+
 def test_the_forecast_learns_a_season_and_ignores_the_months_it_predicts(spark):
     def packs(month):
         return round(20 + 10 * math.cos((month - 3) * math.pi / 6))

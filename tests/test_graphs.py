@@ -50,6 +50,11 @@ def test_the_longest_chain_decides_the_level_and_cycles_block(spark):
     ]
 
 
+def test_levels_along_a_long_chain(spark):
+    chain = literal_rows(spark, [(n, n + 1) for n in range(40)], "src int, dst int")
+    assert tuples(topological_levels(chain)) == [(n, min(n, 1), n) for n in range(41)]
+
+
 def random_parents(seed):
     draw = random.Random(seed)
     return {node: draw.choice([None, 999, *range(60)]) for node in range(60)}

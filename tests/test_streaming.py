@@ -4,7 +4,9 @@ from datetime import date, datetime
 import pyarrow.parquet
 import pytest
 
+from pestle.jobs.silver import load_silver
 from pestle.jobs.warehouse import Warehouse
+from pestle.load import Load
 from pestle.plans.facts import FCT_ADVERSE_EVENT, FCT_SALES
 from pestle.plans.silver import LiveSilver
 from pestle.sources.readers import FileSource
@@ -69,3 +71,14 @@ def test_a_displaced_movement_leaves_its_month_even_if_the_delivery_is_interrupt
     stream.catch_up()
     assert tuples(stream.totals.read(), "month_start", "movement_cnt", "qty_net") == [(date(2026, 2, 1), 1, 7)]
     assert tuples(warehouse.silver.rows(stream.fact), "row_key", "is_src_duplicate") == [(1, True)]
+
+
+def test_totals_start_from_the_movements_that_are_already_stored(spark, warehouse, landing):
+    def movement(month):
+        record = {"row_id": month, "movement_id": f"M{month}", "movement_date": datetime(2026, month, 5)}
+        return MemorySource(spark, inventory_movements=[record])
+
+    load_silver(movement(1), warehouse, Load("batch", NOW), only=["fct_inventory_movement"])
+    stream = StockFlowStream(str(landing), warehouse)
+    stream.take_delivery(movement(2).read("inventory_movements"), 0)
+    assert tuples(stream.totals.read(), "month_start") == [(date(2026, 1, 1),), (date(2026, 2, 1),)]

@@ -1,22 +1,25 @@
 """One whole warehouse, built from the odd rows through the command line, and what can be done with it."""
 
+import re
 import shutil
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 
 from pestle import cli
+from pestle.functions.dates import CALENDAR_ATTRIBUTES
 from pestle.jobs.cycle import reload_from
 from pestle.jobs.silver import load_silver
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
-from pestle.plans.gold import GOLD_LEVELS
+from pestle.plans.gold import ENTITY_ATTRIBUTES, GOLD_LEVELS, LiveGold
 from pestle.plans.measures import MEASURES, evaluate
-from pestle.plans.silver import SILVER_TABLES, derived_from
+from pestle.plans.silver import SILVER_TABLES, LiveSilver, derived_from
 from pestle.queries.statements import read_statements
 from pestle.reports import models, monitoring, promotion, safety, sales, stock
 from pestle.sources.csv_files import read_csv
-from tests.support import MemorySource, assert_matches_sql, assert_same_rows, data_files, run_sql, tuples
+from tests.support import MemorySource, assert_matches_sql, assert_same_rows, data_files, physical_plan, run_sql, tuples
 
 STATEMENTS = read_statements()
 # The query for movement spellings adds dictionary columns that the stored key map does not have.
@@ -84,6 +87,20 @@ def test_reports_give_the_same_answer_from_stored_tables(built, odd_folder, name
     assert_matches_sql(REPORTS[name](built), odd_folder, STATEMENTS[name])
 
 
+def test_every_attribute_reads_alike_from_gold_from_silver_and_from_the_source(built):
+    attributes = [*CALENDAR_ATTRIBUTES, *[name for names in ENTITY_ATTRIBUTES.values() for name in names], "currency"]
+    readers = [built.gold, LiveGold(built.silver), LiveGold(LiveSilver(built.bronze, LATER.today))]
+    stored, *live = [
+        Counter(evaluate(gold, ["daily_packs"], attributes, {"fiscal_year": [2026, -1]}).collect()) for gold in readers
+    ]
+    assert stored and live == [stored, stored]
+
+
+def test_a_filter_on_the_period_reaches_the_files_of_a_mart(built):
+    plan = physical_plan(sales.top_products(built.gold, 2026))
+    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(year_num,2026\)", plan)
+
+
 def test_coverage_is_given_only_where_one_month_is_in_scope(built):
     def covered(**where):
         return evaluate(built.gold, ["doctors_covered"], where=where).first()[0]
@@ -114,6 +131,11 @@ def test_the_command_line_exports_measures_and_shows_queries(spark, built, tmp_p
     assert capsys.readouterr().out.count("Success") == 1
 
 
+def test_the_command_line_runs_a_query_without_a_warehouse(spark, odd_folder, capsys):
+    cli.main(["query", "visit_mix", odd_folder])
+    assert "EDetailing" in capsys.readouterr().out
+
+
 def test_loading_the_same_source_again_rewrites_nothing(copy):
     files = data_files(f"{copy.root}/silver") | data_files(f"{copy.root}/control/watermarks")
     load_silver(copy.bronze, copy, LATER)
