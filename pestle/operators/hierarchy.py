@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pestle.operators.graph import transitive_closure
 from pestle.operators.joins import Lookup, look_up, stack
-from pestle.runtime import checkpoint, key_bytes, measured_checkpoint
+from pestle.operators.ordering import preceding_max
+from pestle.runtime import key_bytes, measured_checkpoint
 
 _TEAM = ("size", "depth", "total")
 
@@ -16,67 +16,92 @@ def roll_up(nodes: DataFrame) -> DataFrame:
     """Totals for every node's team: the node and everything whose chain of parents reaches it, each counted once.
 
     ``nodes`` has one row per ``node`` with its ``parent`` and ``amount``; a parent that is no node ends the chain.
-    The result adds the team's ``size``, its ``total`` and its ``depth``, the most links that a member is away.
+    The result has, in place of the parent, the team's ``size``, its ``total`` and its ``depth``, the most links
+    that a member is away.
 
     Pairs of member and ancestor are never listed. Every node keeps one running total and one pointer, which
     reaches twice as far after each step, so the work is the number of nodes times the logarithm of the depth.
     """
-    own, found = measured_checkpoint(
-        nodes.selectExpr("node", "parent", "1L AS size", "0 AS depth", "CAST(amount AS decimal(38,4)) AS total"),
-        pointer_bytes=_pointer_bytes("parent"),
+    metrics = {"pointer_bytes": key_bytes("concat(node, ancestor)", "ancestor IS NOT NULL")}
+    alone = nodes.selectExpr("node", "parent", "CAST(amount AS decimal(38,4)) AS amount").selectExpr(
+        "*",
+        "1L AS size",
+        "0 AS depth",
+        "amount AS total",
+        "parent AS ancestor",
+        "struct(node AS member, 0 AS distance) AS landmark",
     )
-    teams = own.withColumnRenamed("parent", "ancestor")
-    reach, still_growing = 1, None
+    teams, found = measured_checkpoint(alone, **metrics)
+    metrics |= {"growing": "count_if(has_grown)", "new_landmarks": "count_if(has_new_landmark)"}
+    reach, grew_before = 1, None
     while True:
-        teams, found = measured_checkpoint(
-            _double_reach(teams, reach, found["pointer_bytes"]),
-            growing="count_if(has_grown)",
-            pointer_bytes=_pointer_bytes("ancestor"),
-        )
+        teams, found = measured_checkpoint(_double_reach(teams, reach, found["pointer_bytes"]), **metrics)
         reach *= 2
         # In every step some team of finite depth stops growing. Once none stops, the rest lie on cycles.
-        if found["growing"] in (0, still_growing):
+        if found["growing"] in (0, grew_before) and not found["new_landmarks"]:
             break
-        still_growing = found["growing"]
-    finite = teams.where("NOT has_grown").select("node", *_TEAM)
-    complete = finite.unionByName(_cycle_teams(own, teams)) if found["growing"] else finite
-    return own.selectExpr("node", "total AS amount").join(complete, "node")
-
-
-def _pointer_bytes(pointer: str) -> str:
-    return key_bytes(f"concat(node, {pointer})", f"{pointer} IS NOT NULL")
+        grew_before = found["growing"]
+    finite = teams.where("NOT has_grown").select("node", "amount", *_TEAM)
+    return finite.unionByName(_cycle_teams(teams, reach)) if found["growing"] else finite
 
 
 def _merged() -> list[Column]:
-    return [F.sum("size").alias("size"), F.max("depth").alias("depth"), F.sum("total").alias("total")]
+    """Combines a node's own row, which alone has a parent and an amount, with the teams that join it."""
+    sums = [F.sum(name).alias(name) for name in ("size", "total")]
+    return sums + [F.max(name).alias(name) for name in ("depth", "parent", "amount")]
 
 
 def _double_reach(teams: DataFrame, reach: int, pointer_bytes: int) -> DataFrame:
-    """From the members less than ``reach`` links away to those less than twice as far."""
+    """From the members less than ``reach`` links away to those less than twice as far.
+
+    A team's ``landmark`` is its smallest member and how far away that is.
+    """
     pointing = teams.where("ancestor IS NOT NULL")
-    handed_up = pointing.selectExpr("ancestor AS node", "size", f"depth + {reach} AS depth", "total", "true AS gift")
-    farther = Lookup(pointing.selectExpr("node", "ancestor"), {"node": F.col("ancestor")}, measured_bytes=pointer_bytes)
-    kept = look_up(teams.select("node", "ancestor", *_TEAM), [farther], spread_by=["node"])
+    handed_up = pointing.selectExpr(
+        "ancestor AS node",
+        "size",
+        "total",
+        f"depth + {reach} AS depth",
+        f"struct(landmark.member, landmark.distance + {reach} AS distance) AS offered",
+    )
+    farther = Lookup(pointing.select("node", "ancestor"), {"node": F.col("ancestor")}, measured_bytes=pointer_bytes)
     return (
-        stack([kept.withColumn("gift", F.lit(False)), handed_up])
+        stack([look_up(teams, [farther], spread_by=["node"]), handed_up])
         .groupBy("node")
-        .agg(*_merged(), *map(F.expr, ["max(ancestor) AS ancestor", "any(gift) AS has_grown", "every(gift) AS stray"]))
-        .where("NOT stray")
-        .drop("stray")
+        .agg(*_merged(), *[F.min(name).alias(name) for name in ("ancestor", "landmark", "offered")])
+        .where("landmark IS NOT NULL")
+        .selectExpr(
+            "* EXCEPT (landmark, offered)",
+            "least(landmark, offered) AS landmark",
+            "offered IS NOT NULL AS has_grown",
+            "offered < landmark AS has_new_landmark",
+        )
     )
 
 
-def _cycle_teams(own: DataFrame, teams: DataFrame) -> DataFrame:
-    """Nodes on a cycle share one team: the trees that hang off the cycle, each entered at its own distance."""
-    placed = teams.join(own.select("node", "parent"), "node")
-    branches = placed.where("NOT has_grown").selectExpr("parent AS node", "size", "depth + 1 AS depth", "total")
-    on_cycle = own.join(teams.where("has_grown"), "node", "left_semi")
-    trees = checkpoint(
+def _cycle_teams(teams: DataFrame, reach: int) -> DataFrame:
+    """Nodes on a cycle share one team: the trees that hang off the cycle.
+
+    They also share a landmark, which names the cycle, and their distances from it give their order around it.
+    """
+    on_cycle = teams.where("has_grown").selectExpr(
+        "node", "parent", "amount", "landmark", "1L AS size", "0 AS depth", "amount AS total"
+    )
+    branches = teams.where("NOT has_grown").selectExpr("parent AS node", "size", "depth + 1 AS depth", "total")
+    trees, found = measured_checkpoint(
         stack([on_cycle, branches])
         .groupBy("node")
-        .agg(*_merged(), F.max("parent").alias("dst"))
-        .where("dst IS NOT NULL")
-    ).withColumnRenamed("node", "src")
-    arcs = transitive_closure(trees.select("src", "dst"))
-    entered = arcs.join(trees.drop("dst"), "src").withColumn("depth", F.expr("depth + IF(src = dst, 0, distance)"))
-    return entered.groupBy(F.col("dst").alias("node")).agg(*_merged())
+        .agg(*_merged(), F.max("landmark").alias("landmark"))
+        .where("landmark IS NOT NULL")
+        .selectExpr("*", "landmark.member AS cycle", f"{reach} - landmark.distance AS place")
+        .withColumn("farthest", F.col("depth") + F.col("place")),
+        bytes=key_bytes("concat(cycle, size, total)"),
+    )
+    cycles = trees.groupBy("cycle").agg(
+        *map(F.expr, ["sum(size) AS size", "sum(total) AS total", "count(*) AS length", "max(farthest) AS direct"])
+    )
+    # Chains run towards lower places, so members that enter at a lower place arrive only after a full turn.
+    ordered = preceding_max(trees, "place", "farthest", "passed", within=["cycle"], bits=reach.bit_length())
+    whole = Lookup(cycles, {"cycle": F.col("cycle")}, measured_bytes=found["bytes"])
+    depth = "int(greatest(direct, passed + length) - place) AS depth"
+    return look_up(ordered, [whole], spread_by=["node"]).selectExpr("node", "amount", "size", depth, "total")

@@ -72,11 +72,14 @@ def number_rows(
     return ranged.selectExpr("* EXCEPT (_range)", f"{before} + {within} AS {quoted(name)}")
 
 
-def preceding_max(rows: DataFrame, sequence: str, value: str, name: str, within: Sequence[str] = ()) -> DataFrame:
+def preceding_max(
+    rows: DataFrame, sequence: str, value: str, name: str, within: Sequence[str] = (), bits: int = 64
+) -> DataFrame:
     """Add the highest value among all rows of the same ``within`` that have a lower, unique ``sequence`` number.
 
     A window handles each block of 65,536 consecutive numbers. What precedes a block is the same question asked of
     the blocks' maxima, so four levels cover all 64 bits, and no window ever holds more than one block.
+    Numbers that are known to need fewer ``bits`` take fewer levels.
     """
 
     def add_preceding(members: DataFrame, number: str, bits: int) -> DataFrame:
@@ -91,7 +94,7 @@ def preceding_max(rows: DataFrame, sequence: str, value: str, name: str, within:
         joined = inside.join(carried.toDF(*within, "_block", "_carried"), [*within, "_block"], "left")
         return joined.withColumn(name, F.greatest(name, "_carried")).drop("_block", "_carried")
 
-    return add_preceding(rows, sequence, 64).select(*rows.columns, name)
+    return add_preceding(rows, sequence, bits).select(*rows.columns, name)
 
 
 def top_k(rows: DataFrame, order: Sequence[Column | str], k: int, position: str = "position") -> DataFrame:

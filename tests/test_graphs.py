@@ -56,8 +56,9 @@ def test_levels_along_a_long_chain(spark):
 
 
 def random_parents(seed):
+    """Many small organisations in which anybody may report to anybody, so that cycles of all lengths have trees."""
     draw = random.Random(seed)
-    return {node: draw.choice([None, 999, *range(60)]) for node in range(60)}
+    return {node: draw.choice([None, -1, *range(node // 30 * 30, node // 30 * 30 + 30)]) for node in range(900)}
 
 
 @pytest.mark.parametrize(
@@ -67,8 +68,9 @@ def random_parents(seed):
         random_parents(2),
         {node: node - 1 for node in range(70)},
         {node: (node + 1) % 11 for node in range(11)} | {20: 3, 21: 20, 22: 21, 30: 30, 31: 30, 40: 41, 41: 40},
+        {node: (node + 7) % 300 for node in range(300)},
     ],
-    ids=["random", "another", "chain", "cycles"],
+    ids=["random", "another", "chain", "cycles", "one large cycle"],
 )
 def test_teams_count_each_member_once(spark, parents):
     reports = [(parent, node) for node, parent in parents.items()]
