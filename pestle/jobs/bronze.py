@@ -20,9 +20,6 @@ from pestle.sources.table import Table
 BUSINESS_TIME_ZONE = "Europe/Kyiv"
 STAMP_COLUMNS = ("executor_run_id", "processor_run_id", "processing_time", "business_time")
 
-# The source is a live system, so only a few of its tables are read at a time.
-COPIES_AT_ONCE = 4
-
 
 @dataclass(frozen=True)
 class Stamps:
@@ -57,7 +54,7 @@ def copy_to_bronze(
             rows = staging.read()
         warehouse.bronze.tables[name].overwrite(rows)
 
-    run_concurrently(warehouse.spark, copy, _chosen(only), COPIES_AT_ONCE)
+    run_concurrently(warehouse.spark, copy, _chosen(only), source.tables_at_once)
 
 
 def append_to_bronze(source: Source, warehouse: Warehouse, stamps: Stamps, only: str | None = None) -> None:
@@ -72,7 +69,7 @@ def append_to_bronze(source: Source, warehouse: Warehouse, stamps: Stamps, only:
                 return
         table.append(stamps.apply(rows))
 
-    run_concurrently(warehouse.spark, append, _chosen(only), COPIES_AT_ONCE)
+    run_concurrently(warehouse.spark, append, _chosen(only), source.tables_at_once)
 
 
 def _chosen(only: str | None) -> Sequence[str]:

@@ -23,7 +23,7 @@ from pestle.plans.calendar import CALENDAR_TABLE, calendar
 from pestle.plans.dictionaries import DICTIONARIES, ERP_SYSTEM_KEY
 from pestle.plans.model import Dimension, Fact, SilverTable
 from pestle.plans.silver import SILVER_TABLES
-from pestle.runtime import run_concurrently, staged
+from pestle.runtime import in_background, run_concurrently, staged
 from pestle.sources.readers import Source
 
 logger = logging.getLogger(__name__)
@@ -59,9 +59,10 @@ def load_silver(
             upsert_fact(table, bronze, warehouse, load, lookback)
         return warehouse.silver.facts[name]
 
-    if only is None:
-        seed_static_tables(warehouse, load)
-    warehouse.log.run(load, "silver", {name: SILVER_TABLES[name].level for name in names}, load_table)
+    with in_background(warehouse.spark) as submit:
+        if only is None:
+            submit(seed_static_tables, warehouse, load)
+        warehouse.log.run(load, "silver", {name: SILVER_TABLES[name].level for name in names}, load_table)
 
 
 def seed_static_tables(warehouse: Warehouse, load: Load) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +62,13 @@ class StoredSilver(Silver):
     def calendar(self) -> DataFrame:
         return self.static[CALENDAR_TABLE].read()
 
+    def row_identity(self, table: SilverTable) -> Sequence[str]:
+        return ["row_key"]
+
 
 class StoredGold(Gold):
+    """The reporting tables as the last gold load left them."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.tables = {name: Table(spark, f"{root}/{name}") for name in GOLD_LEVELS}
 

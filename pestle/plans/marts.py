@@ -64,7 +64,7 @@ class Mart:
         figures = {name: figure for name, figure in self.figures().items() if name in names}
         if figures.keys() & self.distinct_counts.keys():
             return self._at_own_grain(silver, rows, {**self.grain, **paths}, figures)
-        rows = silver.follow(rows, self.fact, self.inputs, self.fact.grain)
+        rows = silver.follow(rows, self.fact, self.inputs, silver.row_identity(self.fact))
         keys = columns_behind(self.fact, rows, paths.values())
         summed = rows.groupBy("period", *keys).agg(*[figure.alias(name) for name, figure in figures.items()])
         return silver.follow(summed, self.fact, paths, keys if len(keys) > 1 else (), aggregated=True)
@@ -73,7 +73,7 @@ class Mart:
         self, silver: Silver, rows: DataFrame, grain: Mapping[str, str], figures: Mapping[str, Column]
     ) -> DataFrame:
         counted = {path.rpartition(".")[2]: path for path in self.distinct_counts.values()}
-        rows = silver.follow(rows, self.fact, {**grain, **self.inputs, **counted}, self.fact.grain)
+        rows = silver.follow(rows, self.fact, {**grain, **self.inputs, **counted}, silver.row_identity(self.fact))
         return rows.groupBy("period", *grain).agg(*[figure.alias(name) for name, figure in figures.items()])
 
     def _dated_rows(self, silver: Silver) -> DataFrame:

@@ -132,10 +132,14 @@ class Silver(ABC):
     def calendar(self) -> DataFrame:
         """The calendar dimension."""
 
+    def row_identity(self, table: SilverTable) -> Sequence[str]:
+        """The cheapest columns that tell the table's rows apart."""
+        return table.grain
+
     def select(self, table: SilverTable, /, *columns: str, **paths: str) -> DataFrame:
         """The named columns of a table's current rows, followed by the values at ``paths`` under new names."""
         wanted = {name: name for name in columns} | paths
-        return self.follow(self.rows(table), table, wanted, table.grain).select(*wanted)
+        return self.follow(self.rows(table), table, wanted, self.row_identity(table)).select(*wanted)
 
     def follow(
         self,

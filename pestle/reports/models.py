@@ -41,7 +41,7 @@ def promotion_response(gold: Gold, first_month: date, last_month: date) -> DataF
 def demand_forecast(source: Source, first_month: date, months: int) -> DataFrame:
     """Forecast each product's monthly packs from the 24 months before ``first_month``.
 
-    The result also has the packs actually sold, and last year's monthly mean as a baseline to judge the model by.
+    The result also has the packs actually sold, and last year's monthly mean as a baseline to compare with.
 
     The model is a level times a yearly wave. Order lines are treated as random arrivals, so the sum of their
     squared quantities says how much of a pattern chance alone would produce. Both the wave and the change from one

@@ -70,7 +70,7 @@ def latest_position(snapshots: DataFrame) -> DataFrame:
 
 
 def movement_sizes(source: Source, accuracy: int = 10_000) -> DataFrame:
-    """Typical and extreme movement sizes per warehouse, to judge the outlier limit by.
+    """Typical and extreme movement sizes per warehouse, which show whether the outlier limit is well set.
 
     Quantiles come from a mergeable summary and are off by at most ``1 / accuracy`` of the rows; the rest is exact.
     """

@@ -93,7 +93,7 @@ def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
 
 
 def estimated_bytes(rows: DataFrame, negligible: int = 0) -> int:
-    """Size of a result whose steps never multiply rows, judged from its input files without running it.
+    """Size of a result whose steps never multiply rows, worked out from its input files without running it.
 
     Spark assumes that a join may pair every row with every other. Lookups cannot, so no step is taken
     to be larger than its inputs together. Estimates up to ``negligible`` are not refined any further.

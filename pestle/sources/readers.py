@@ -17,6 +17,11 @@ class Source(ABC):
 
     spark: SparkSession
 
+    @property
+    def tables_at_once(self) -> int:
+        """How many tables may be read side by side."""
+        return len(SOURCE_TABLES)
+
     @abstractmethod
     def read(self, table: str) -> DataFrame:
         """All rows of a table, as they are."""
@@ -46,13 +51,15 @@ class FileSource(Source):
 class JdbcSource(Source):
     """Tables of a database schema, each read over several connections in ranges of ``row_id``.
 
-    ``options`` are Spark's JDBC options and include at least ``url``.
+    ``options`` are Spark's JDBC options and include at least ``url``. The database is a live system, so few
+    tables are read at once.
     """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
     schema: str | None = None
     connections: int = 8
+    tables_at_once: int = 4
 
     def read(self, table: str) -> DataFrame:
         declared = StructType.fromDDL(SCHEMAS[table])
@@ -80,6 +87,10 @@ class FilteredSource(Source):
     def spark(self) -> SparkSession:
         return self.source.spark
 
+    @property
+    def tables_at_once(self) -> int:
+        return self.source.tables_at_once
+
     def read(self, table: str) -> DataFrame:
         rows = self.source.read(table)
         return rows.where(self.conditions[table]) if table in self.conditions else rows
