@@ -41,12 +41,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/pestle-{label}-{uuid.uuid4().hex}"
 
 
-def observed(rows: DataFrame, **metrics: str) -> tuple[DataFrame, Observation]:
-    """Attach named SQL aggregates that the next action on the rows computes on its way."""
-    observation = Observation()
-    return rows.observe(observation, *[F.expr(f"{metric} AS {name}") for name, metric in metrics.items()]), observation
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint, which survives the loss of any executor."""
     shared_folder(rows.sparkSession)
@@ -55,8 +49,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def measured_checkpoint(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows and compute named SQL aggregates over them in the same pass."""
-    rows, observation = observed(rows, **metrics)
-    return checkpoint(rows), observation.get
+    observation = Observation()
+    observed = rows.observe(observation, *[F.expr(f"{metric} AS {name}") for name, metric in metrics.items()])
+    return checkpoint(observed), observation.get
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -82,7 +77,7 @@ def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _hadoop_path(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.operators.schema import check_columns, conform
-from pestle.runtime import matching_names, observed
+from pestle.runtime import matching_names
 
 
 class Table:
@@ -76,11 +76,10 @@ class PartitionedTable(Table):
         self._rebalance = rebalance
 
     def exists(self) -> bool:
-        folders = matching_names(self.spark, self._folder("*"))
-        return any(any(matching_names(self.spark, f"{self.path}/{folder}/*.parquet")) for folder in folders)
+        return any(map(self._some_file, self.partitions()))
 
-    def partitions(self) -> set[int]:
-        return {int(name.partition("=")[2]) for name in matching_names(self.spark, self._folder("*"))}
+    def partitions(self) -> Iterator[int]:
+        return (int(name.partition("=")[2]) for name in matching_names(self.spark, self._folder("*")))
 
     def read_partition(self, value: int) -> DataFrame:
         """One partition's rows, without the partition column and without listing the others."""
@@ -88,16 +87,15 @@ class PartitionedTable(Table):
         return self.spark.read.schema(columns).parquet(self._folder(value))
 
     def overwrite(self, rows: DataFrame) -> None:
-        outdated = self.partitions()
-        written = self._swap_in(rows, outdated)
-        if not written and not outdated:
+        self._swap_in(rows, self.partitions())
+        if not self.exists():
             self._record_columns(rows)
         self._schema = rows.schema
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[int] = ()) -> None:
         """Replace every partition that the rows fall in, and empty those of ``partitions`` that get no row."""
         if self.exists():
-            self._swap_in(conform(rows, self.schema), set(partitions))
+            self._swap_in(conform(rows, self.schema), partitions)
         else:
             self.overwrite(rows)
 
@@ -109,14 +107,17 @@ class PartitionedTable(Table):
         rows.write.mode("overwrite").parquet(self._folder(value))
         self._schema = self._schema or shape
 
-    def _swap_in(self, rows: DataFrame, outdated: set[int]) -> set[int]:
-        watched, seen = observed(self._balanced(rows), partitions=f"collect_set({self.partition})")
-        writer = watched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def _swap_in(self, rows: DataFrame, outdated: Iterable[int]) -> None:
+        """Spark leaves a partition alone if no row falls in it, which shows in an old file still being there."""
+        old_files = {value: self._some_file(value) for value in outdated}
+        writer = self._balanced(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self.partition).parquet(self.path)
-        written = set(seen.get["partitions"])
-        for emptied in outdated - written:
-            rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(self._folder(emptied))
-        return written
+        for value, old_file in old_files.items():
+            if old_file and self._some_file(value, old_file):
+                rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(self._folder(value))
+
+    def _some_file(self, value: int, pattern: str = "*.parquet") -> str | None:
+        return next(matching_names(self.spark, f"{self._folder(value)}/{pattern}"), None)
 
     def _append(self, rows: DataFrame) -> None:
         self._balanced(rows).write.mode("append").partitionBy(self.partition).parquet(self.path)
