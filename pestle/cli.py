@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pestle.jobs.bronze import Stamps, append_to_bronze, copy_to_bronze
 from pestle.jobs.cycle import reload_from, run_cycle
 from pestle.jobs.gold import load_gold
+from pestle.jobs.history import HISTORIES, backfill_history
 from pestle.jobs.silver import load_silver
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load, utc_now
@@ -93,6 +94,12 @@ def _reload(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     reload_from(arguments.root, source, warehouse, _load(arguments), force_full=arguments.force_full)
 
 
+def _backfill(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Rebuild an entity's past from the source's edit trail, into history/<entity>."""
+    path = f"{warehouse.root}/history/{arguments.entity}"
+    backfill_history(arguments.entity, _source(arguments, warehouse), path, arguments.at)
+
+
 def _stream(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     """Feed a fact, or the monthly stock flows, from the files that arrive in the source folder."""
     files = dict(format=arguments.format, options=dict(arguments.option))
@@ -163,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
     silver.add_argument("--only", nargs="+", choices=SILVER_TABLES, metavar="TABLE")
     command("gold", _gold, load)
     command("reload", _reload, load, source, full).add_argument("root", help="a source table or silver table")
+    backfill = command("backfill", _backfill, source)
+    backfill.add_argument("entity", choices=HISTORIES)
+    backfill.add_argument("--at", nargs="+", type=datetime.fromisoformat, required=True, help="the snapshot times")
     stream = command("stream", _stream, source)
     stream.add_argument("target", choices=[*[fact.name for fact in FACTS], STOCK_FLOWS])
     stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")

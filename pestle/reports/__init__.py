@@ -1,4 +1,4 @@
-"""Answers to business and data-quality questions. Each function returns a DataFrame and stores nothing.
+"""Answers to business and data-quality questions. Each function returns a DataFrame and changes no table.
 
 Reports that take a ``Gold`` or ``Silver`` run equally on a stored warehouse and live on a source. Those that take
 a ``Source`` show the operational tables as they are, without golden records.
