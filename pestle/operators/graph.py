@@ -1,6 +1,6 @@
 """Reachability and ordering in a directed graph, given as an edge table with the columns ``src`` and ``dst``.
 
-Edges may repeat and form cycles. Every loop runs to its fixed point, however deep the graph is, and checkpoints
+Edges may repeat and form cycles. Every loop runs to its fixed point, however deep the graph is, and stores
 each step, so a result is complete or the job fails.
 """
 
@@ -12,8 +12,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pestle.operators.joins import stack
-from pestle.runtime import broadcast_if_small, checkpoint, key_bytes, measured_checkpoint
+from pestle.operators.joins import keep_matching, stack
+from pestle.runtime import checkpoint, key_bytes, measured_checkpoint, measured_copy
 
 MAX_UNION_INPUTS = 32
 
@@ -43,15 +43,16 @@ def distances_from(edges: DataFrame, starts: DataFrame, within: Sequence[str] =
     Columns named in ``within`` are on both inputs and keep several searches apart that run in the same pass.
     """
     edges = checkpoint(edges.select(*within, F.col("src").alias("node"), "dst").distinct())
-    reached, frontier = starts.withColumn("distance", F.lit(0)), starts
+    reached, frontier_bytes = starts.distinct().withColumn("distance", F.lit(0)), None
     for depth in count(1):
-        neighbours = edges.join(frontier, [*within, "node"], "left_semi")
+        frontier = reached.where(f"distance = {depth - 1}").drop("distance")
+        neighbours = keep_matching(edges, frontier, ["dst"], frontier_bytes)
         candidates = reached.unionByName(neighbours.selectExpr(*within, "dst AS node", f"{depth} AS distance"))
         nearest = candidates.groupBy(*within, "node").agg(F.expr("min(distance) AS distance"))
-        reached, found = measured_checkpoint(nearest, new_bytes=key_bytes("node", f"distance = {depth}"))
-        if not found["new_bytes"]:
+        reached, found = measured_checkpoint(nearest, frontier_bytes=key_bytes("node", f"distance = {depth}"))
+        frontier_bytes = found["frontier_bytes"]
+        if not frontier_bytes:
             return reached
-        frontier = broadcast_if_small(reached.where(f"distance = {depth}"), found["new_bytes"])
 
 
 def topological_levels(edges: DataFrame) -> DataFrame:
@@ -63,16 +64,16 @@ def topological_levels(edges: DataFrame) -> DataFrame:
     number of steps in which it was still waiting.
     """
     edges = checkpoint(edges.select("src", "dst").distinct())
-    waiting, left = measured_checkpoint(edges.where("src != dst"), bytes=key_bytes("dst"))
+    waiting, left = measured_copy(edges.where("src != dst"), edges="count(*)")
     sightings = [
         edges.selectExpr("src AS node", "0L AS in_degree", "0 AS step"),
         waiting.selectExpr("dst AS node", "1L AS in_degree", "1 AS step"),
     ]
     step, before = 1, None
-    while left["bytes"] and left != before:
+    while left["edges"] and left != before:
         step, before = step + 1, left
-        unfinished = broadcast_if_small(waiting.selectExpr("dst AS src").distinct(), left["bytes"])
-        waiting, left = measured_checkpoint(waiting.join(unfinished, "src", "left_semi"), bytes=key_bytes("dst"))
+        unfinished = waiting.selectExpr("dst AS src").distinct()
+        waiting, left = measured_copy(keep_matching(waiting, unfinished, spread_by=["dst"]), edges="count(*)")
         sightings.append(waiting.selectExpr("dst AS node", "0L AS in_degree", f"{step} AS step"))
         if len(sightings) == MAX_UNION_INPUTS:
             sightings = [checkpoint(_last_sightings(sightings))]

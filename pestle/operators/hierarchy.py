@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pestle.operators.joins import Lookup, look_up, stack
 from pestle.operators.ordering import preceding_max
-from pestle.runtime import key_bytes, measured_checkpoint
+from pestle.runtime import materialize, measured_copy
 
 _TEAM = ("size", "depth", "total")
 
@@ -22,7 +22,6 @@ def roll_up(nodes: DataFrame) -> DataFrame:
     Pairs of member and ancestor are never listed. Every node keeps one running total and one pointer, which
     reaches twice as far after each step, so the work is the number of nodes times the logarithm of the depth.
     """
-    metrics = {"pointer_bytes": key_bytes("concat(node, ancestor)", "ancestor IS NOT NULL")}
     alone = nodes.selectExpr("node", "parent", "CAST(amount AS decimal(38,4)) AS amount").selectExpr(
         "*",
         "1L AS size",
@@ -31,11 +30,11 @@ def roll_up(nodes: DataFrame) -> DataFrame:
         "parent AS ancestor",
         "struct(node AS member, 0 AS distance) AS landmark",
     )
-    teams, found = measured_checkpoint(alone, **metrics)
-    metrics |= {"growing": "count_if(has_grown)", "new_landmarks": "count_if(has_new_landmark)"}
-    reach, grew_before = 1, None
+    teams, reach, grew_before = materialize(alone), 1, None
     while True:
-        teams, found = measured_checkpoint(_double_reach(teams, reach, found["pointer_bytes"]), **metrics)
+        teams, found = measured_copy(
+            _double_reach(teams, reach), growing="count_if(has_grown)", new_landmarks="count_if(has_new_landmark)"
+        )
         reach *= 2
         # In every step some team of finite depth stops growing. Once none stops, the rest lie on cycles.
         if found["growing"] in (0, grew_before) and not found["new_landmarks"]:
@@ -51,7 +50,7 @@ def _merged() -> list[Column]:
     return sums + [F.max(name).alias(name) for name in ("depth", "parent", "amount")]
 
 
-def _double_reach(teams: DataFrame, reach: int, pointer_bytes: int) -> DataFrame:
+def _double_reach(teams: DataFrame, reach: int) -> DataFrame:
     """From the members less than ``reach`` links away to those less than twice as far.
 
     A team's ``landmark`` is its smallest member and how far away that is.
@@ -64,7 +63,7 @@ def _double_reach(teams: DataFrame, reach: int, pointer_bytes: int) -> DataFrame
         f"depth + {reach} AS depth",
         f"struct(landmark.member, landmark.distance + {reach} AS distance) AS offered",
     )
-    farther = Lookup(pointing.select("node", "ancestor"), {"node": F.col("ancestor")}, measured_bytes=pointer_bytes)
+    farther = Lookup(pointing.select("node", "ancestor"), {"node": F.col("ancestor")})
     return (
         stack([look_up(teams, [farther], spread_by=["node"]), handed_up])
         .groupBy("node")
@@ -88,20 +87,19 @@ def _cycle_teams(teams: DataFrame, reach: int) -> DataFrame:
         "node", "parent", "amount", "landmark", "1L AS size", "0 AS depth", "amount AS total"
     )
     branches = teams.where("NOT has_grown").selectExpr("parent AS node", "size", "depth + 1 AS depth", "total")
-    trees, found = measured_checkpoint(
+    trees = materialize(
         stack([on_cycle, branches])
         .groupBy("node")
         .agg(*_merged(), F.max("landmark").alias("landmark"))
         .where("landmark IS NOT NULL")
         .selectExpr("*", "landmark.member AS cycle", f"{reach} - landmark.distance AS place")
-        .withColumn("farthest", F.col("depth") + F.col("place")),
-        bytes=key_bytes("concat(cycle, size, total)"),
+        .withColumn("farthest", F.col("depth") + F.col("place"))
     )
     cycles = trees.groupBy("cycle").agg(
         *map(F.expr, ["sum(size) AS size", "sum(total) AS total", "count(*) AS length", "max(farthest) AS direct"])
     )
     # Chains run towards lower places, so members that enter at a lower place arrive only after a full turn.
     ordered = preceding_max(trees, "place", "farthest", "passed", within=["cycle"], bits=reach.bit_length())
-    whole = Lookup(cycles, {"cycle": F.col("cycle")}, measured_bytes=found["bytes"])
+    whole = Lookup.by(cycles, "cycle")
     depth = "int(greatest(direct, passed + length) - place) AS depth"
     return look_up(ordered, [whole], spread_by=["node"]).selectExpr("node", "amount", "size", depth, "total")

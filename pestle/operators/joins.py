@@ -81,6 +81,15 @@ def look_up(
     return rows.selectExpr(*result.values())
 
 
+def keep_matching(
+    rows: DataFrame, keys: DataFrame, spread_by: Sequence[str], measured_bytes: int | None = None
+) -> DataFrame:
+    """The rows that have one of the distinct ``keys``: a semi join with the size check and salting of a lookup."""
+    on = {name: F.col(name) for name in keys.columns}
+    wanted = Lookup(keys.selectExpr("*", "true AS _wanted"), on, measured_bytes=measured_bytes)
+    return look_up(rows, [wanted], spread_by).where("_wanted").drop("_wanted")
+
+
 def _matches(lookup: Lookup, prefix: str) -> list[Column]:
     def theirs(name: str) -> Column:
         return F.col(quoted(prefix + name))

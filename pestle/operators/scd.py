@@ -22,7 +22,7 @@ from pestle.load import Load
 from pestle.operators.joins import Lookup, look_up, stack
 from pestle.operators.ordering import number_rows
 from pestle.operators.schema import check_columns
-from pestle.runtime import measured_checkpoint
+from pestle.runtime import key_bytes, measured_checkpoint
 
 AUDIT_COLUMNS = (
     "row_key",
@@ -239,11 +239,17 @@ def with_parent_key(
         ids.where("id IS NOT NULL").groupBy("id").agg(F.expr("any(offered) AS offered"), F.expr("max(key) AS key")),
         added="count_if(key IS NULL)",
         last_key="coalesce(max(key), 0)",
+        bytes=key_bytes("id", "offered"),
     )
     newcomers = ids.where("key IS NULL").select("id")
     numbered = number_rows(newcomers, ["id"], "key", after=found["last_key"], row_count=found["added"])
     keys = ids.where("offered AND key IS NOT NULL").select("id", "key").unionByName(numbered)
-    parents = Lookup(keys.toDF("_id", parent_key), {"_id": F.col(parent_id)}, {parent_key: UNKNOWN_KEY})
+    parents = Lookup(
+        keys.toDF("_id", parent_key),
+        on={"_id": F.col(parent_id)},
+        defaults={parent_key: UNKNOWN_KEY},
+        measured_bytes=found["bytes"],
+    )
     return look_up(snapshot, [parents], spread_by=[natural_key]).drop(parent_id)
 
 

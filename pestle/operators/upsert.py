@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestle.functions.sql import quoted
-from pestle.operators.joins import Lookup, look_up, stack
+from pestle.operators.joins import keep_matching, stack
 from pestle.operators.schema import check_columns
-from pestle.runtime import broadcast_if_small, fits_broadcast, key_bytes, measured_checkpoint, staged
+from pestle.runtime import broadcast_limit, fits_broadcast, key_bytes, measured_checkpoint, staged
 
 
 @dataclass(frozen=True)
@@ -48,7 +48,9 @@ def upsert(
         bytes=key_bytes(quoted(key)),
     )
     # Most fresh keys are new. Only the others must be taken out, and they are often few enough to broadcast.
-    keys = broadcast_if_small(homes.select(key), found["bytes"])
+    keys = homes.select(key)
+    if found["bytes"] <= broadcast_limit(stored.sparkSession):
+        keys = F.broadcast(keys)
     affected = stored.where(F.col(partition).isin(found["partitions"]))
     winners = resolve(affected.join(keys, key, "left_semi"), fresh) if resolve else fresh
     return Upsert(affected.join(keys, key, "left_anti").unionByName(winners), frozenset(found["partitions"]))
@@ -69,5 +71,4 @@ def rows_of_changed_keys(rows: DataFrame, is_changed: Column, key: str, row_id:
         keys = copies.enter_context(staged(changed.select(key).distinct()))
         if not fits_broadcast(keys):
             keys = copies.enter_context(staged(keys.join(unchanged.select(key).distinct(), key, "left_semi")))
-        marked = look_up(unchanged, [Lookup.by(keys.withColumn("_wanted", F.lit(True)), key)], spread_by=[row_id])
-        yield changed.unionByName(marked.where("_wanted").drop("_wanted"))
+        yield changed.unionByName(keep_matching(unchanged, keys, spread_by=[row_id]))

@@ -47,16 +47,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder and read them back, so that Spark knows their real size.
+
+    A checkpoint inherits the size estimate of its plan instead, which a loop of self joins squares in every step.
+    """
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
+
+
 def measured_checkpoint(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows and compute named SQL aggregates over them in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *[F.expr(f"{metric} AS {name}") for name, metric in metrics.items()])
-    return checkpoint(observed), observation.get
+    return _store_and_measure(checkpoint, rows, metrics)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back, so that Spark knows their real size."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
+def measured_copy(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize the rows and compute named SQL aggregates over them in the same pass."""
+    return _store_and_measure(materialize, rows, metrics)
+
+
+def _store_and_measure(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, metrics: dict[str, str]
+) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    observed = rows.observe(observation, *[F.expr(f"{metric} AS {name}") for name, metric in metrics.items()])
+    return store(observed), observation.get
 
 
 @contextmanager
@@ -124,11 +138,6 @@ def key_bytes(column: str, condition: str = "true") -> str:
     return f"coalesce(sum(IF({condition}, octet_length(string({column})) + 8, 0)), 0)"
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Spark does not know how large a checkpoint is, so the caller says what it measured."""
-    return F.broadcast(rows) if measured_bytes <= broadcast_limit(rows.sparkSession) else rows
-
-
 def literal_rows(spark: SparkSession, records: Iterable[Sequence], columns: str) -> DataFrame:
     """A handful of records as a local table, whose size Spark knows and which needs no Python worker."""
     schema = StructType.fromDDL(columns)

@@ -50,9 +50,14 @@ def test_the_longest_chain_decides_the_level_and_cycles_block(spark):
     ]
 
 
-def test_levels_along_a_long_chain(spark):
-    chain = literal_rows(spark, [(n, n + 1) for n in range(40)], "src int, dst int")
-    assert tuples(topological_levels(chain)) == [(n, min(n, 1), n) for n in range(41)]
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_levels_and_distances_along_a_long_chain(spark, set_broadcast_limit, limit):
+    set_broadcast_limit(limit)
+    # The chain ends in a hub, so every step has a hot key.
+    edges = literal_rows(spark, [(min(n, 40), n + 1) for n in range(50)], "src int, dst int")
+    assert tuples(topological_levels(edges)) == [(n, min(n, 1), min(n, 41)) for n in range(51)]
+    reached = distances_from(edges, literal_rows(spark, [(0,)], "node int"))
+    assert tuples(reached) == [(n, min(n, 41)) for n in range(51)]
 
 
 def random_parents(seed):
@@ -79,3 +84,9 @@ def test_teams_count_each_member_once(spark, parents):
     records = [(node, parent, node**2) for node, parent in parents.items()]
     nodes = literal_rows(spark, records, "node int, parent int, amount int")
     assert tuples(roll_up(nodes)) == sorted(expected)
+
+
+def test_a_very_deep_hierarchy_without_broadcasts(spark, no_broadcast):
+    chain = spark.range(5000).selectExpr("id AS node", "least(id - 1, 3000) AS parent", "1 AS amount")
+    top = roll_up(chain).where("node = 0")
+    assert tuples(top, "size", "depth", "total") == [(5000, 3001, 5000)]
