@@ -29,7 +29,7 @@ STIRLING_SHIFT = 8
 
 
 def byte_grams(texts: Sequence[bytes], depth: int) -> tuple[pa.Array, np.ndarray]:
-    """Each byte of each text, and its end, behind the ``depth`` bytes before it as one number; and each text's bounds."""
+    """Each byte and the end of each text, as one number with the ``depth`` bytes before; and each text's bounds."""
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"the depth must be 0 to {MAX_DEPTH} bytes")
     padded = (BOUNDARY * 8).join([b"", *texts, b""])
@@ -40,7 +40,7 @@ def byte_grams(texts: Sequence[bytes], depth: int) -> tuple[pa.Array, np.ndarray
 
 
 def log10_probabilities(grams: DataFrame, depth: int) -> DataFrame:
-    """``unit``, ``occurrences`` and ``log10_probability`` of each gram's last byte, learnt from the ``trained`` counts."""
+    """``unit``, ``occurrences`` and ``log10_probability`` of each gram's last byte, given ``trained`` counts."""
     bits = grams.selectExpr("*", "explode(sequence(0, 7)) AS later_bits").selectExpr(
         "*",
         "shiftright(unit, 8) AS context",
@@ -55,7 +55,7 @@ def log10_probabilities(grams: DataFrame, depth: int) -> DataFrame:
 
 
 def _weigh_up(counts: DataFrame, depth: int) -> list[DataFrame]:
-    """The nodes of each depth from the root on, with ``own``: the share of their weighted probability that is theirs."""
+    """The nodes of each depth from the root on, with ``own``: their estimate's share of the weighted probability."""
     totals = F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")
     log_estimate = _log_estimate(F.col("zeros"), F.col("ones"))
     leaves = counts.groupBy("context", "decision").agg(*totals)

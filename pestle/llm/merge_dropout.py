@@ -155,7 +155,8 @@ class MergeDropout:
             spots = steps * count + busy
             agenda[spots] = no_candidate
             spots = spots[~self.skips(places[busy] + steps, offered[spots])]
-            pieces, right, before = offered[spots], spots + model.lengths[symbols[spots]] * count, symbols[spots - count]
+            pieces, before = offered[spots], symbols[spots - count]
+            right = spots + model.lengths[symbols[spots]] * count
             after = spots + model.lengths[pieces] * count
             agenda[right], absorbed[right] = no_candidate, True
             symbols[spots] = symbols[after - count] = pieces

@@ -56,7 +56,8 @@ def keep_one_per_group(docs: DataFrame, members: DataFrame, *group: str) -> Data
     rows = store(members.groupBy(*group, "doc_id", "row_key").agg(F.count("*").alias("repeats")))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))["row_key"].alias("winner")
     judged = attach(rows, rows.groupBy(*group).agg(first), *group, spread_by=["row_key"])
-    exceptions = store(judged.where("row_key != winner OR repeats > 1").selectExpr("row_key", "row_key = winner AS won"))
+    affected = judged.where("row_key != winner OR repeats > 1")
+    exceptions = store(affected.selectExpr("row_key", "row_key = winner AS won"))
 
     keyed = docs.select(row_key(), F.struct(*map(quoted, docs.columns)).alias("document"))
     staying = keyed.join(exceptions, "row_key", "left_anti")

@@ -82,12 +82,13 @@ def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
 
 def _splits_at_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
-    is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
+        return False
     reaches_across = (
         token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(_AFTER_WORDS)
         for token in definition["added_tokens"]
     )
-    return is_plain and definition["normalizer"] is None and not any(reaches_across)
+    return definition["normalizer"] is None and not any(reaches_across)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: Path | str, max_tokens: int, end_id: int) -> DataFrame:

@@ -55,7 +55,7 @@ def count_units(docs: DataFrame, is_training: Column, split: Splitter, unit_type
 
 
 def sum_by_text(docs: DataFrame, models: Sequence[UnitValues], head_units: int = HEAD_UNITS) -> DataFrame:
-    """``doc_id`` and the sum of each model's columns over the text's units, for every row, in one pass over the texts."""
+    """``doc_id`` and the sum of each model's columns over the text's units, for every row, in one pass."""
     heads = [(model.split, _head(model.table, head_units)) for model in models]
 
     def look_up_heads(chunk: pa.RecordBatch) -> list:
