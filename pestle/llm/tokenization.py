@@ -6,24 +6,27 @@ import json
 import os
 import string
 from functools import cached_property
-from itertools import batched
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from pestle.llm.arrays import bounds_of, byte_strings, ranges, row_bounds, string_bytes
+from pestle.llm.arrays import bounds_of, byte_strings, ranges, string_bytes
 from pestle.llm.texts import map_chunks
 
 ID_TYPE = np.dtype("<u4")
-CACHED_SNIPPETS = 600_000
 CACHED_BYTES = 32 * 1024 * 1024
-SNIPPETS_PER_CALL = 256
+SNIPPETS_PER_CALL = 64
 
-_LETTERS = string.ascii_letters
-_AFTER_WORDS = " \n,.;:!?"
+_LETTERS = string.ascii_letters.encode()
+_AFTER_WORDS = b"\n,.;:!?"
+# The first bytes, in UTF-8, of characters that cannot be white space.
+_VISIBLE = bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -34,15 +37,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class CachingTokenizer:
     """Gives the ids that a ``tokenizers`` file gives, but encodes each recurring word only once per task.
 
-    The byte-level pre-tokenizer always splits between an ASCII letter and a space or punctuation mark, so the
-    snippets between such places can be encoded one by one. Any other kind of tokenizer gets whole texts.
+    The byte-level pre-tokenizer always splits before a space that a visible character follows, and between a letter
+    and a punctuation mark. The snippets between such places can be encoded apart, and their ids spell their bytes.
+    Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, path: Path | str):
         self.definition = Path(path).read_text(encoding="utf-8")
-        self.splits_at_words = _splits_at_words(json.loads(self.definition))
-        self.cache: dict[str, bytes] = {}
-        self.cached_bytes = 0
+        self.token_bytes = _token_bytes(json.loads(self.definition))
+        self.known = self.known_ids = pa.array([], pa.large_binary())
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -53,42 +56,68 @@ class CachingTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without added special tokens, and the bounds of each text's ids."""
+        if self.token_bytes is None:
+            return self._encode_whole(texts)
         data, bounds = string_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self.splits_at_words:
-            is_cut[1:-1] = _is_among(data, _LETTERS)[:-1] & _is_among(data, _AFTER_WORDS)[1:]
+        is_cut = _word_starts(data, bounds)
+        is_cut[1:-1] |= _is_among(data, _LETTERS)[:-1] & _is_among(data, _AFTER_WORDS)[1:]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        snippets = byte_strings(data, cuts).view(pa.large_string()).dictionary_encode()
-        encoded = pa.array(self._ids_of(np.asarray(snippets.dictionary).tolist()), pa.large_binary())
-        ids, id_bounds = string_bytes(encoded.take(snippets.indices))
+        snippets = byte_strings(data, cuts).dictionary_encode()
+        ids, id_bounds = string_bytes(self._ids_of(snippets.dictionary).take(snippets.indices))
         return ids.view(ID_TYPE), id_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
-    def _ids_of(self, snippets: list[str]) -> list[bytes]:
-        if len(self.cache) > CACHED_SNIPPETS or self.cached_bytes > CACHED_BYTES:
-            self.cache, self.cached_bytes = {}, 0
-        for fresh in batched([snippet for snippet in snippets if snippet not in self.cache], SNIPPETS_PER_CALL):
-            encoding = self.tokenizer.encode(fresh, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            ends = (row_bounds(np.array(encoding.word_ids, int), len(fresh)) * ID_TYPE.itemsize).tolist()
-            self.cache.update((snippet, ids[ends[at] : ends[at + 1]]) for at, snippet in enumerate(fresh))
-            self.cached_bytes += len(ids)
-        return list(map(self.cache.get, snippets))
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.cast(pa.large_string()).to_pylist()
+        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return ids, bounds_of(list(map(len, encodings)))
 
+    def _ids_of(self, snippets: pa.Array) -> pa.Array:
+        if self.known.nbytes + self.known_ids.nbytes > CACHED_BYTES:
+            self.known = self.known_ids = pa.array([], pa.large_binary())
+        places = np.array(pc.index_in(snippets, self.known).fill_null(-1))
+        fresh = snippets.filter(places < 0)
+        places[places < 0] = len(self.known) + np.arange(len(fresh))
 
-def _is_among(data: np.ndarray, characters: str) -> np.ndarray:
-    return np.frombuffer(data.tobytes().translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+        # A call costs as much as several words, so new snippets are strung together wherever they will split again.
+        data, bounds = string_bytes(fresh)
+        is_break = ~_word_starts(data, bounds)[bounds] | (np.arange(len(bounds)) % SNIPPETS_PER_CALL == 0)
+        ids, _ = self._encode_whole(byte_strings(data, bounds[is_break]))
+        fresh_ids = byte_strings(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds) * ID_TYPE.itemsize)
+        self.known = pa.concat_arrays([self.known, fresh])
+        self.known_ids = pa.concat_arrays([self.known_ids, fresh_ids])
+        return self.known_ids.take(places)
 
 
-def _splits_at_words(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+def _is_among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(bytes(byte in wanted for byte in range(256))), bool)
+
+
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each place up to the end, whether a space stands there and a visible character of the same text follows."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = (data[:-1] == ord(" ")) & _is_among(data, _VISIBLE)[1:]
+    starts[bounds - 1] = False
+    return starts
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes each id spells; None unless the tokenizer is a plain byte-level one that splits at words."""
+    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
     if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
-        return False
+        return None
+    cut_at = {" ", *_AFTER_WORDS.decode()}
     reaches_across = (
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(_AFTER_WORDS)
-        for token in definition["added_tokens"]
+        token["lstrip"] or token["rstrip"] or token["single_word"] or cut_at.intersection(token["content"])
+        for token in added
     )
-    return definition["normalizer"] is None and not any(reaches_across)
+    vocabulary = definition["model"]["vocab"]
+    if definition["normalizer"] or any(reaches_across) or any(byte not in vocabulary for byte in ByteLevel.alphabet()):
+        return None
+    sizes = {number: len(token) for token, number in vocabulary.items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_path: Path | str, max_tokens: int, end_id: int) -> DataFrame:
