@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from pestle.llm.arrays import bounds_of, byte_strings, ranges, string_bytes
@@ -49,7 +50,11 @@ class CachingTokenizer:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
+        # A task has one core. The library's own threads and word caches would outlive it in a reused worker.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(self.definition)
+        if isinstance(tokenizer.model, BPE):
+            tokenizer.model._resize_cache(0)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
