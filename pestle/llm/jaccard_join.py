@@ -6,8 +6,9 @@
 3. Candidates are verified on their words, not on hashes.
 
 Components need no list of all pairs. Every list names two pivots, and each set is first tried against the few pivots
-that it meets most often. That joins up a large group of near copies in linear work. Then every candidate from
-another component is tried too, so no link between components is lost.
+that stand for most of its candidates. That joins up a large group of near copies in linear work. Then the candidates
+between components are tried too, so no link between them is lost. A set that meets a larger component is compared
+with its centre first, which either links or bounds the overlap with every member and rules most of them out.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pestle.llm.pigeonhole import Pigeonhole
 from pestle.llm.shingles import count_private, shingle_hashes, shingle_set
 from pestle.llm.steps import attach, keep_one_per_group, most_frequent, store, store_numbered
 from pestle.llm.texts import map_chunks, map_texts, row_key, whole_text
-from pestle.operators.joins import Lookup, keep_matching, look_up
+from pestle.operators.joins import Lookup, keep_matching, look_up, stack
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -35,6 +36,11 @@ SCREEN_MARGIN = 1.6
 # So many of the longest lists have their length known to the allocation. All others count as short.
 PRICED_LISTS = 500_000
 PIVOTS_PER_SET = 3
+# Stands in for a signature whose list is a whole component.
+ALL_MEMBERS = 0
+# A set's number starts with its count of private shingles. So the lowest number in a group, its centre, is likeliest
+# to be the original that the others were copied from.
+CENTRAL_FIRST = "shiftleft(least(private, 255), 55) + set AS set"
 
 
 @dataclass(frozen=True)
@@ -42,8 +48,8 @@ class _Index:
     """The stored tables of one join.
 
     ``rows`` has every input row with its text's ``digest``. ``sets`` has the texts that may have a partner, with
-    their ``size`` and the ``largest`` size that a partner can have. ``entries`` pairs signatures with sets, and
-    ``hits`` has the probes that meet another set, with the list's ``length`` and ``pivots``.
+    their ``size``, their ``private`` shingles and the ``largest`` size that a partner can have. ``entries`` pairs
+    signatures with sets. ``hits`` has the probes that meet another set, with the list's ``length`` and ``pivots``.
     """
 
     rows: DataFrame
@@ -71,17 +77,14 @@ class JaccardJoin:
         component, the key ``component`` is returned too, with ``row_key``. An empty table gives an empty result.
         """
         index = self._index(docs)
-        pivot_pairs = _distinct_pairs(_best_pivots(index.hits))
-        joined = stars(self._verify(pivot_pairs, index.sets).select("set", "other"))
-        untried = _distinct_pairs(self._candidates(index, joined, min_list=2), tried=pivot_pairs)
-        joined = stars(joined.union(self._verify(untried, index.sets).select("set", "other")))
-
-        digests = index.sets.select("set", "digest")
-        roots = attach(joined, digests.toDF("root", "root_digest"), "root", spread_by=["node"])
-        merged = store(roots.join(digests.toDF("node", "digest"), "node").select("digest", "root_digest"))
-        component = F.when(F.col("size") > 0, F.coalesce("root_digest", "digest")).otherwise(F.col("row_key"))
-        labelled = attach(index.rows, merged, "digest", spread_by=["row_key"])
-        members = store(labelled.select("doc_id", "row_key", "size", component.alias("component")))
+        joined = stars(self._verify(_best_pivots(index.hits), index.sets).select("set", "other"))
+        joined = stars(joined.union(self._bridges(index, joined)))
+
+        rooted = _with_centres(index.sets.select("set", "digest"), joined).select("digest", "centre")
+        linked = F.coalesce(F.col("centre").cast("string").cast("binary"), "digest")
+        component = F.when(F.col("size") > 0, linked).otherwise(F.col("row_key")).alias("component")
+        labelled = attach(index.rows, rooted, "digest", spread_by=["row_key"])
+        members = store(labelled.select("doc_id", "row_key", "size", component))
         names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
         named = attach(members, names, "component", spread_by=["row_key"])
         return named.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "component", "row_key")
@@ -97,13 +100,13 @@ class JaccardJoin:
         A group of n near copies has up to n * (n - 1) / 2 links, so prefer :meth:`components` for deduplication.
         """
         index = self._index(docs)
-        nothing_joined = index.sets.selectExpr("set AS node", "set AS root").limit(0)
-        verified = self._verify(_distinct_pairs(self._candidates(index, nothing_joined, min_list=1)), index.sets)
+        candidates = index.hits.join(index.entries.withColumnRenamed("set", "other"), "signature")
+        verified = self._verify(candidates, index.sets)
         return verified.select("digest", "other_digest", "intersection", "union"), index.rows.select("doc_id", "digest")
 
     def _largest_partner(self) -> Column:
         """The largest set that can still link with one of this ``size``, given its ``private`` shingles."""
-        return F.expr(f"(size - coalesce(private, 0)) * {100 + self.percent} DIV {self.percent} - size")
+        return F.expr(f"(size - private) * {100 + self.percent} DIV {self.percent} - size")
 
     def _may_link(self) -> Column:
         return (F.col("size") > 0) & (100 * self._largest_partner() >= self.percent * F.col("size"))
@@ -119,7 +122,7 @@ class JaccardJoin:
 
         def with_private(sized: DataFrame, whole: DataFrame, owner: str, share: float) -> DataFrame:
             total = sized.agg(F.sum("size")).first()[0] or 0
-            return sized.join(count_private(whole, owner, width, total, min(share, 1.0)), owner, "left")
+            return sized.join(count_private(whole, owner, width, total, min(share, 1.0)), owner, "left").fillna(0)
 
         width = self.width
         rows = store(map_texts(texts, measure, "size long"))
@@ -132,7 +135,8 @@ class JaccardJoin:
         distinct = texts.select("owner", "digest", "text").join(passed, "owner", "left_semi").distinct()
         numbered = store_numbered(distinct.join(rows.select("digest", "size").distinct(), "digest"), "set")
         hopeful = with_private(numbered, numbered, "set", 1.0).where(self._may_link())
-        return rows, store(hopeful.select("set", "digest", "size", self._largest_partner().alias("largest"), "text"))
+        largest = self._largest_partner().alias("largest")
+        return rows, store(hopeful.select(F.expr(CENTRAL_FIRST), "digest", "size", "private", largest, "text"))
 
     def _index(self, docs: DataFrame) -> _Index:
         rows, sets = self._screen(docs)
@@ -140,7 +144,7 @@ class JaccardJoin:
 
         def enter(chunk: pa.RecordBatch) -> list:
             owners, signatures = scheme.entries(*shingle_hashes(chunk["text"], width))
-            return [signatures.view(np.int64), *(chunk[name].take(owners) for name in ("set", "centrality"))]
+            return [signatures.view(np.int64), chunk["set"].take(owners)]
 
         def probe(chunk: pa.RecordBatch) -> list:
             hashes, bounds = shingle_hashes(chunk["text"], width)
@@ -151,38 +155,55 @@ class JaccardJoin:
             known = pc.index_in(signatures.view(np.int64), longest["signature"])
             return np.asarray(longest["length"].take(known).fill_null(1))
 
-        # The set with the fewest private shingles is likeliest to be the original that the others were copied from.
-        ranked = sets.select("set", (F.col("largest") / F.col("size")).alias("centrality"), "text")
-        entries = store(map_chunks(ranked, enter, "signature long, set long, centrality double"))
-        lot = F.xxhash64("set") / 2.0**100
-        pivots = F.array(F.max_by("set", F.col("centrality") + lot), F.min_by("set", lot)).alias("pivots")
+        entries = store(map_chunks(sets.select("set", "text"), enter, "signature long, set long"))
+        pivots = F.array_distinct(F.array(F.min("set"), F.min_by("set", F.xxhash64("set")))).alias("pivots")
         lists = store(entries.groupBy("signature").agg(F.count("*").alias("length"), pivots))
         longest = most_frequent(lists.where("length > 1").drop("pivots"), "length", PRICED_LISTS).toArrow()
         probes = store(map_chunks(sets.select("set", "largest", "text"), probe, "signature long, set long"))
         hits = attach(probes, lists, "signature", spread_by=["set"]).where("length > 1 OR pivots[0] != set")
-        return _Index(rows, sets, entries.drop("centrality"), store(hits))
+        return _Index(rows, sets, entries, store(hits))
 
-    def _candidates(self, index: _Index, joined: DataFrame, min_list: int) -> DataFrame:
-        """Each ``set`` with every ``other`` of a fitting size in the lists that it meets, unless they are ``joined``.
+    def _bridges(self, index: _Index, joined: DataFrame) -> DataFrame:
+        """Links that connect every two of the components ``joined`` so far that any link connects.
 
-        Probes meet the components of a list before its members, so the pairs within a component are never formed.
+        Two sets share no more than what both have in common with a centre, plus what both have to ``spare``: the
+        shingles outside the centre that are not private.
         """
-        rooted = attach(index.sets, joined.toDF("set", "root"), "set")
-        members = store(rooted.selectExpr("set", "coalesce(root, set) AS root", "size", "largest"))
-        hits = index.hits.where(F.col("length") >= min_list).select("signature", "set")
-        met = keep_matching(index.entries, hits.select("signature").distinct(), spread_by=["set"])
-        others = members.toDF("other", "other_root", "other_size", "other_largest")
-        listed = store(attach(met.withColumnRenamed("set", "other"), others, "other"))
-        loosest = F.min("other_size").alias("other_size"), F.max("other_largest").alias("other_largest")
-        groups = listed.groupBy("signature", "other_root").agg(*loosest)
-
-        fitting = "other_size <= least(size, largest) AND size <= other_largest"
-        strangers = attach(hits, members, "set").join(groups, "signature").where(f"root != other_root AND {fitting}")
-        return strangers.drop("other_size", "other_largest").join(listed, ["signature", "other_root"]).where(fitting)
-
-    def _verify(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs that link, with the exact sizes of their ``intersection`` and ``union``."""
-        width, names = self.width, ("set", "other", "digest", "other_digest")
+        rooted = _with_centres(index.sets.select("set", "size", "largest"), joined)
+        members = store(rooted.join(rooted.groupBy("centre").agg(F.count("*").alias("weight")), "centre"))
+        probes = index.hits.select("signature", "set")
+        entries = keep_matching(index.entries, probes.select("signature").distinct(), spread_by=["set"])
+        both = probes.withColumn("is_probe", F.lit(True)).unionByName(entries.withColumn("is_probe", F.lit(False)))
+        postings = store(attach(both, members, "set"))
+        visits = store(_visits(postings))
+
+        visited = members.join(visits.select("centre"), "centre", "left_semi")
+        to_centres = stack([visits, visited.select("set", "centre")]).withColumnRenamed("centre", "other")
+        measured = self._compare(self._with_texts(to_centres, index.sets))
+        figures = "intersection AS common", "greatest(size - intersection - private, 0) AS spare"
+        overlaps = store(measured.selectExpr("set", "other AS centre", "size", *figures, "links", "signatures"))
+
+        whole = members.select("set", F.lit(ALL_MEMBERS).cast("long").alias("signature"))
+        hosts = whole.union(postings.select(*whole.columns)).join(overlaps.where("signatures IS NULL"), "set")
+        guests = overlaps.where("NOT links").withColumn("signature", F.explode("signatures"))
+        met = guests.join(_as_other(hosts, "centre", "signature"), ["centre", "signature"])
+        most_shared = F.least("common", "other_common") + F.least("spare", "other_spare")
+        hopeful = met.where((100 + self.percent) * most_shared >= self.percent * (F.col("size") + F.col("other_size")))
+        at_centres = overlaps.where("links AND signatures IS NOT NULL").select("set", "centre")
+        return at_centres.union(self._verify(hopeful, index.sets).select("set", "other"))
+
+    def _verify(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
+        """The distinct pairs among the candidates that link."""
+        pairs = self._with_texts(_distinct_pairs(candidates), sets)
+        return self._compare(pairs.where("size <= other_largest AND other_size <= largest")).where("links")
+
+    @staticmethod
+    def _with_texts(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        return look_up(pairs, [Lookup.by(sets, "set"), Lookup.by(_as_other(sets), "other")], spread_by=["set", "other"])
+
+    def _compare(self, pairs: DataFrame) -> DataFrame:
+        """Replace the two texts of each pair by their exact ``intersection`` and ``union``, and whether it ``links``."""
+        width, kept = self.width, pairs.drop("text", "other_text").schema
 
         def compare(chunk: pa.RecordBatch) -> list:
             shingles_of = lru_cache(maxsize=4)(lambda text: shingle_set(text, width))
@@ -190,22 +211,45 @@ class JaccardJoin:
             for pair in zip(*(chunk[side].cast(pa.large_binary()) for side in ("text", "other_text")), strict=True):
                 left, right = (shingles_of(text.as_py()) for text in pair)
                 sizes.append((shared := len(left & right), len(left) + len(right) - shared))
-            return [*(chunk[name] for name in names), *zip(*sizes, strict=True)]
+            return [*(chunk[name] for name in kept.names), *zip(*sizes, strict=True)]
+
+        compared = map_chunks(pairs, compare, f"{kept.toDDL()}, intersection long, union long")
+        return compared.withColumn("links", 100 * F.col("intersection") >= self.percent * F.col("union"))
+
+
+def _with_centres(sets: DataFrame, joined: DataFrame) -> DataFrame:
+    return attach(sets, joined.toDF("set", "centre"), "set").withColumn("centre", F.coalesce("centre", "set"))
+
 
-        others = sets.toDF("other", *[f"other_{name}" for name in sets.columns[1:]])
-        both = look_up(pairs, [Lookup.by(sets, "set"), Lookup.by(others, "other")], spread_by=["set", "other"])
-        fitting = both.where("size <= other_largest AND other_size <= largest")
-        compared = map_chunks(fitting, compare, f"{both.select(*names).schema.toDDL()}, intersection long, union long")
-        return compared.where(100 * F.col("intersection") >= self.percent * F.col("union"))
+def _as_other(table: DataFrame, *shared: str) -> DataFrame:
+    names = {name: f"other_{name}".removesuffix("_set") for name in table.columns if name not in shared}
+    return table.withColumnsRenamed(names)
+
+
+def _visits(postings: DataFrame) -> DataFrame:
+    """Each ``set`` with the ``centre`` of every heavier component that it meets, and the ``signatures`` to search.
+
+    A set meets the components of a list, not its members, so the pairs within a component are never formed. Where
+    its lists together are longer than the component, it searches the component once instead.
+    """
+    loosest = F.min("size").alias("size"), F.max("largest").alias("largest")
+    groups = postings.groupBy("signature", "is_probe", "centre", "weight").agg(F.count("*").alias("listed"), *loosest)
+    meetings = postings.join(_as_other(groups, "signature"), "signature").where(
+        "is_probe != other_is_probe AND (weight, centre) < (other_weight, other_centre) "
+        "AND size <= other_largest AND other_size <= largest"
+    )
+    cheaper = f"IF(sum(other_listed) < other_weight, collect_set(signature), array({ALL_MEMBERS}L)) AS signatures"
+    by_component = meetings.groupBy("set", F.col("other_centre").alias("centre"), "other_weight")
+    return by_component.agg(F.expr(cheaper)).drop("other_weight")
 
 
 def _best_pivots(hits: DataFrame) -> DataFrame:
-    met = hits.select("set", F.explode("pivots").alias("other")).where("set != other").groupBy("set", "other").count()
-    place = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("count"), "other"))
+    offered = hits.select("set", "length", F.explode("pivots").alias("other")).where("set != other")
+    met = offered.groupBy("set", "other").agg(F.sum("length").alias("weight"))
+    place = F.row_number().over(Window.partitionBy("set").orderBy(F.desc("weight"), "other"))
     return met.withColumn("place", place).where(F.col("place") <= PIVOTS_PER_SET)
 
 
-def _distinct_pairs(candidates: DataFrame, tried: DataFrame | None = None) -> DataFrame:
+def _distinct_pairs(candidates: DataFrame) -> DataFrame:
     unordered = candidates.where("set != other").selectExpr("greatest(set, other) AS set", "least(set, other) AS other")
-    pairs = unordered.distinct()
-    return store(pairs if tried is None else pairs.join(tried, ["set", "other"], "left_anti"))
+    return store(unordered.distinct())
