@@ -48,11 +48,18 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
+def narrowed(value: Column, decimal_type: str) -> Column:
+    """The number in a narrower decimal type. One that does not fit fails the job, whatever the session's settings."""
+    complaint = F.raise_error(F.concat(value.cast("string"), F.lit(f" does not fit {decimal_type}")))
+    return F.coalesce(value.try_cast(decimal_type), F.when(value.isNotNull(), complaint))
+
+
 def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale: int) -> Column:
-    """The quotient as a decimal; null if the denominator is 0 or the result does not fit.
+    """The quotient as a :func:`narrowed` decimal; null only if the denominator is 0 or either side is missing.
 
     Dividing a 38-digit total leaves Spark six decimals, and rounding those again can be off by one
-    in the last place. Narrower operands leave at least fourteen.
+    in the last place. Operands that fit 24 digits are narrowed first, which leaves at least fourteen.
     """
-    quotient = F.try_divide(numerator.cast("decimal(24,4)"), denominator.cast("decimal(24,4)"))
-    return quotient.try_cast(f"decimal({precision},{scale})")
+    precise = F.try_divide(numerator.try_cast("decimal(24,4)"), denominator.try_cast("decimal(24,4)"))
+    quotients = precise, F.try_divide(numerator.cast(MONEY_TOTAL), denominator.cast(MONEY_TOTAL))
+    return F.coalesce(*[narrowed(quotient, f"decimal({precision},{scale})") for quotient in quotients])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestle.functions import flags
-from pestle.functions.amounts import MONEY, QUANTITY, discount_amount, gross_amount, or_zero
+from pestle.functions.amounts import MONEY_TOTAL, QUANTITY, discount_amount, gross_amount, or_zero
 from pestle.functions.dates import calendar_attribute, calendar_day
 from pestle.functions.text import is_one_of
 from pestle.functions.unknown import or_unknown
@@ -52,8 +52,8 @@ def _order_lines(lines: DataFrame, today: date) -> DataFrame:
             "status_key": ORDER_STATUS.key_of(F.trim("status")),
             "currency_key": CURRENCY.key_of(F.trim("currency")),
             "quantity": quantity.cast(QUANTITY),
-            "gross_amount": gross.try_cast(MONEY),
-            "discount_amount": discount_amount(gross, percent).try_cast(MONEY),
+            "gross_amount": gross.cast(MONEY_TOTAL),
+            "discount_amount": discount_amount(gross, percent).cast(MONEY_TOTAL),
             "is_return": has_status("RETURN"),
             "is_cancelled": has_status("CANCELLED"),
             "is_amount_consistent": flags.is_amount_consistent(quantity, price, percent, F.col("line_amount")),

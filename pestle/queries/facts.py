@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pestle.functions.amounts import MONEY, narrowed
 from pestle.jobs.silver import stamp_fact
 from pestle.plans import facts
 from pestle.plans.model import Fact
@@ -19,12 +20,13 @@ def _build_and_store(spark: SparkSession, folder: str, fact: Fact, columns: str)
 
 
 def fct_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per order line, with keys, gross and discount amounts and quality flags."""
+    """One row per order line, with keys, quality flags, and gross and discount amounts, which must be below 10^14."""
     columns = """order_line_id order_number order_date date_key delivery_date_key customer_ref_key warehouse_ref_key
         product_ref_key employee_ref_key status_key currency_key quantity unit_price discount_pct gross_amount
         discount_amount line_amount is_return is_cancelled is_amount_consistent is_period_out_of_range
         is_src_duplicate updated_at"""
-    return _build_and_store(spark, folder, facts.FCT_SALES, columns)
+    lines = _build_and_store(spark, folder, facts.FCT_SALES, columns)
+    return lines.withColumns({name: narrowed(lines[name], MONEY) for name in ("gross_amount", "discount_amount")})
 
 
 def fct_inventory_movement(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pestle.functions import flags
-from pestle.functions.amounts import MONEY, discounted_cents, ratio, sum_where
+from pestle.functions.amounts import MONEY_TOTAL, discounted_cents, ratio, sum_where
 from pestle.functions.dates import calendar_attribute
 from pestle.functions.text import folded_text
 from pestle.functions.unknown import UNKNOWN_TEXT
@@ -88,7 +88,7 @@ def spellings(source: Source) -> DataFrame:
 def amount_discrepancies(source: Source) -> DataFrame:
     """The order lines whose amount contradicts quantity, price and discount, and by how much and what factor."""
     figures, amount = list(map(F.col, ["quantity", "unit_price", "discount_pct"])), F.col("line_amount")
-    expected = (discounted_cents(*figures) / 100).try_cast(MONEY)
+    expected = (discounted_cents(*figures) / 100).cast(MONEY_TOTAL)
     return (
         source.survivors("sales_orders")
         .where(amount.isNotNull() & expected.isNotNull() & ~flags.is_amount_consistent(*figures, amount))
@@ -105,16 +105,19 @@ def amount_discrepancies(source: Source) -> DataFrame:
 def order_timing(source: Source, today: date) -> DataFrame:
     """Per fiscal quarter and weekday of ordering: how long delivery takes, and how many dates look wrong.
 
-    A line counts as entered late if it was created more than a month after its order date.
+    A line counts as entered late if it was created more than a month after its order date. Lines whose order
+    date is missing or implausible are counted under the unknown period.
     """
     ordered = F.col("order_date")
     lead_days = F.datediff("delivery_date", ordered)
+    day = F.when(~flags.is_out_of_range(ordered, today), ordered)
     return (
         source.survivors("sales_orders")
-        .where(~flags.is_out_of_range(ordered, today))
-        .groupBy(*[calendar_attribute(name, ordered) for name in ("fiscal_year", "fiscal_quarter", "weekday_name")])
+        .groupBy(*[calendar_attribute(name, day) for name in ("fiscal_year", "fiscal_quarter", "weekday_name")])
         .agg(
             F.count("*").alias("line_cnt"),
+            F.count_if(ordered.isNull()).alias("missing_date_cnt"),
+            F.count_if(ordered.isNotNull() & day.isNull()).alias("implausible_date_cnt"),
             F.count(lead_days).alias("delivered_cnt"),
             F.avg(F.when(lead_days >= 0, lead_days)).alias("avg_lead_days"),
             F.count_if(lead_days < 0).alias("delivered_before_order_cnt"),
