@@ -47,41 +47,41 @@ SOURCE_SYSTEM = Dictionary(
     unknown=(UNKNOWN_KEY, UNKNOWN_TEXT),
 )
 
-# Invoicing currencies, with the short and full names that reports display.
+# Invoicing currencies, with the names that reports display.
 CURRENCY = Dictionary(
     "dim_currency",
     "currency_key",
-    "code string, name string, full_name string",
+    "code string, name string",
     entries=(
-        ("UAH", "грн", "Українська гривня"),
-        ("USD", "usd", "Долар США"),
-        ("EUR", "eur", "Євро"),
+        ("UAH", "грн"),
+        ("USD", "usd"),
+        ("EUR", "eur"),
     ),
-    unknown=(UNKNOWN_TEXT, UNKNOWN_TEXT, UNKNOWN_TEXT),
+    unknown=(UNKNOWN_TEXT, UNKNOWN_TEXT),
 )
 
-# The main groups of the ATC drug classification, with English and Ukrainian names.
+# The main groups of the ATC drug classification.
 ATC_CLASS = Dictionary(
     "dim_atc_class",
     "atc_class_key",
-    "code string, name string, description string",
+    "code string, name string",
     entries=(
-        ("A", "Alimentary tract and metabolism", "Травний тракт та метаболізм"),
-        ("B", "Blood and blood forming organs", "Кров та система кровотворення"),
-        ("C", "Cardiovascular system", "Серцево-судинна система"),
-        ("D", "Dermatologicals", "Дерматологічні засоби"),
-        ("G", "Genito-urinary system and sex hormones", "Сечостатева система та статеві гормони"),
-        ("H", "Systemic hormonal preparations", "Гормональні препарати системної дії"),
-        ("J", "Antiinfectives for systemic use", "Протимікробні засоби системної дії"),
-        ("L", "Antineoplastic and immunomodulating agents", "Протипухлинні та імуномодулюючі засоби"),
-        ("M", "Musculo-skeletal system", "Опорно-руховий апарат"),
-        ("N", "Nervous system", "Нервова система"),
-        ("P", "Antiparasitic products", "Протипаразитарні засоби"),
-        ("R", "Respiratory system", "Дихальна система"),
-        ("S", "Sensory organs", "Органи чуття"),
-        ("V", "Various", "Інші засоби"),
+        ("A", "Alimentary tract and metabolism"),
+        ("B", "Blood and blood forming organs"),
+        ("C", "Cardiovascular system"),
+        ("D", "Dermatologicals"),
+        ("G", "Genito-urinary system and sex hormones"),
+        ("H", "Systemic hormonal preparations"),
+        ("J", "Antiinfectives for systemic use"),
+        ("L", "Antineoplastic and immunomodulating agents"),
+        ("M", "Musculo-skeletal system"),
+        ("N", "Nervous system"),
+        ("P", "Antiparasitic products"),
+        ("R", "Respiratory system"),
+        ("S", "Sensory organs"),
+        ("V", "Various"),
     ),
-    unknown=("?", UNKNOWN_TEXT, UNKNOWN_TEXT),
+    unknown=("?", UNKNOWN_TEXT),
 )
 
 # Stock movement types. Warehouses enter either the code or the Ukrainian name.
