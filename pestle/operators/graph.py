@@ -12,8 +12,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pestle.operators.joins import keep_matching, stack
-from pestle.runtime import checkpoint, key_bytes, measured_checkpoint, measured_copy
+from pestle.operators.joins import join_in_cells, keep_matching, stack
+from pestle.runtime import checkpoint, key_bytes, measured_append, measured_copy, scratch_path
 
 MAX_UNION_INPUTS = 32
 
@@ -22,37 +22,38 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     """Every pair ``src``, ``dst`` that a path connects, with the ``distance`` along the shortest one.
 
     A step extends only the pairs that are as far apart as anything known, by every known path. The reach
-    doubles each time, so a chain of a thousand links takes ten steps.
+    doubles each time, so a chain of a thousand links takes ten steps. A step stores only the pairs that are new.
     """
-    direct = edges.select("src", "dst").distinct().withColumn("distance", F.lit(1))
-    paths, found = measured_checkpoint(direct, longest="max(distance)")
-    reach = 1
-    while found["longest"] == reach:
+    folder = scratch_path(edges.sparkSession, "closure")
+    new, reach = edges.select("src", "dst").distinct().withColumn("distance", F.lit(1)), 1
+    while True:
+        paths, found = measured_append(new, folder, farthest=f"count_if(distance = {reach})")
+        if not found["farthest"]:
+            return paths
         farthest = paths.where(F.col("distance") == reach).selectExpr("src", "dst AS via")
         onward = paths.selectExpr("src AS via", "dst", f"distance + {reach} AS distance")
-        candidates = paths.unionByName(farthest.join(onward, "via").drop("via"))
-        shortest = candidates.groupBy("src", "dst").agg(F.min("distance").alias("distance"))
-        paths, found = measured_checkpoint(shortest, longest="max(distance)")
+        candidates = paths.unionByName(join_in_cells(farthest, onward, "via").drop("via"))
+        new = candidates.groupBy("src", "dst").agg(F.min("distance").alias("distance")).where(f"distance > {reach}")
         reach *= 2
-    return paths
 
 
 def distances_from(edges: DataFrame, starts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The ``distance`` of every ``node`` that can be reached from the nodes in ``starts``, which have distance 0.
 
     Columns named in ``within`` are on both inputs and keep several searches apart that run in the same pass.
+    A step stores only the nodes that it is the first to reach.
     """
     edges = checkpoint(edges.select(*within, F.col("src").alias("node"), "dst").distinct())
-    reached, frontier_bytes = starts.distinct().withColumn("distance", F.lit(0)), None
-    for depth in count(1):
-        frontier = reached.where(f"distance = {depth - 1}").drop("distance")
-        neighbours = keep_matching(edges, frontier, ["dst"], frontier_bytes)
-        candidates = reached.unionByName(neighbours.selectExpr(*within, "dst AS node", f"{depth} AS distance"))
-        nearest = candidates.groupBy(*within, "node").agg(F.expr("min(distance) AS distance"))
-        reached, found = measured_checkpoint(nearest, frontier_bytes=key_bytes("node", f"distance = {depth}"))
-        frontier_bytes = found["frontier_bytes"]
-        if not frontier_bytes:
+    folder = scratch_path(edges.sparkSession, "reached")
+    new = starts.distinct()
+    for depth in count():
+        size = key_bytes("node", f"distance = {depth}")
+        reached, found = measured_append(new.withColumn("distance", F.lit(depth)), folder, frontier_bytes=size)
+        if not found["frontier_bytes"]:
             return reached
+        frontier = reached.where(f"distance = {depth}").drop("distance")
+        neighbours = keep_matching(edges, frontier, ["dst"], found["frontier_bytes"]).selectExpr(*within, "dst AS node")
+        new = neighbours.distinct().join(reached, [*within, "node"], "left_anti")
 
 
 def topological_levels(edges: DataFrame) -> DataFrame:

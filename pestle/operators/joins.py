@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pestle.functions.sql import literal, quoted
-from pestle.runtime import broadcast_limit, checkpoint, estimated_bytes, fits_broadcast
+from pestle.runtime import broadcast_limit, checkpoint, estimated_bytes, fits_broadcast, materialize
 
-HOT_KEYS = 1000
 SLICES_PER_PARTITION = 64
 SAMPLE_BYTES = 2 * 1024 * 1024
 MIN_SAMPLE_SHARE = 0.0001
+ROWS_PER_CELL = 1000
 
 # Hashes of hot keys by their number of salts. That is a power of eight, which keeps the sets few.
 HotKeys = dict[int, list[int]]
@@ -90,6 +90,28 @@ def keep_matching(
     return look_up(rows, [wanted], spread_by).where("_wanted").drop("_wanted")
 
 
+def join_in_cells(left: DataFrame, right: DataFrame, on: str, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
+    """A many-to-many inner join of stored rows that stays balanced when a key has many rows on either side.
+
+    A left side within the broadcast limit is broadcast. Otherwise keys without a partner are removed, and each
+    other key becomes a grid of cells with about ``rows_per_cell`` rows of each side.
+    """
+    if fits_broadcast(left):
+        return F.broadcast(left).join(right, on)
+    sides = {"_row": left, "_column": right}
+    sightings = stack(rows.select(on, F.lit(1).alias(f"{axis}s")) for axis, rows in sides.items())
+    extents = [F.ceil(F.count(f"{axis}s") / rows_per_cell).alias(f"{axis}s") for axis in sides]
+    grids = Lookup.by(materialize(sightings.groupBy(on).agg(*extents).where("_rows > 0 AND _columns > 0")), on)
+
+    def in_cells(own: str, other: str) -> DataFrame:
+        columns = sides[own].columns
+        matched = look_up(sides[own], [grids], spread_by=columns).where("_rows IS NOT NULL")
+        every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
+        return matched.select(*columns, F.pmod(F.xxhash64(*columns), f"{own}s").alias(own), every_other)
+
+    return in_cells("_row", "_column").join(in_cells("_column", "_row"), [on, *sides]).drop(*sides)
+
+
 def _matches(lookup: Lookup, prefix: str) -> list[Column]:
     def theirs(name: str) -> Column:
         return F.col(quoted(prefix + name))
@@ -141,8 +163,10 @@ def _hot_keys(rows: DataFrame, lookups: Mapping[int, Lookup], spread_by: Sequenc
     sample = probe.where(F.col("ticket") / 2.0**64 + 0.5 <= share)
     # A constant stands in as one more key, so the highest count is the size of the sample.
     keys = sample.select(F.posexplode(F.array_append("keys", F.lit(0).cast("bigint"))).alias("position", "key"))
-    frequent = keys.groupBy("position", "key").count().where("count > 1").orderBy(F.desc("count")).take(HOT_KEYS)
     slices = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # No lookup can have more hot keys than there are slices, so this many counts include them all.
+    counts = keys.groupBy("position", "key").count().where("count > 1")
+    frequent = counts.orderBy(F.desc("count")).take(slices * len(lookups) + 1)
     numbers = list(lookups)
     hot: dict[int, HotKeys] = {}
     for position, key_hash, count in frequent:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+METRICS_WAIT_SECONDS = 30
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -68,23 +71,54 @@ def measured_copy(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str,
 def _store_and_measure(
     store: Callable[[DataFrame], DataFrame], rows: DataFrame, metrics: dict[str, str]
 ) -> tuple[DataFrame, dict[str, Any]]:
-    observation = Observation()
-    observed = rows.observe(observation, *[F.expr(f"{metric} AS {name}") for name, metric in metrics.items()])
-    return store(observed), observation.get
+    """Metrics come back through a queue that drops events when it is full. The stored rows then supply them."""
+    observation, answer = Observation(), Future()
+    aggregates = [F.expr(f"{metric} AS {name}") for name, metric in metrics.items()]
+    stored = store(rows.observe(observation, *aggregates))
+    threading.Thread(target=lambda: answer.set_result(observation.get), daemon=True).start()
+    try:
+        return stored, answer.result(METRICS_WAIT_SECONDS)
+    except TimeoutError:
+        return stored, stored.agg(*aggregates).first().asDict()
+
+
+def measured_append(rows: DataFrame, path: str, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Add one step's rows to what a loop has collected at a :func:`scratch_path`, and return all of it.
+
+    The metrics must have the same values over the new rows as over all.
+    """
+
+    def append(observed: DataFrame) -> DataFrame:
+        observed.write.mode("append").parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    return _store_and_measure(append, rows, metrics)
 
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy made here is removed when the block ends."""
-    spark = rows.sparkSession
-    own_copy = scratch_path(spark, "staged")
-    try:
+    with temporary_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as own_copy:
         yield _write_and_read(rows, own_copy)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A path that nothing has used yet. Whatever the block writes there is removed when it ends."""
+    own_folder = f"{parent}/staged-{uuid.uuid4().hex}"
+    try:
+        yield own_folder
     finally:
-        file_system, path = _hadoop_path(spark, own_copy)
+        file_system, path = _hadoop_path(spark, own_folder)
         file_system.delete(path, True)
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _hadoop_path(spark, source)
+    if not file_system.rename(path, _hadoop_path(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

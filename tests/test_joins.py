@@ -2,7 +2,8 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from pestle.operators.joins import Lookup, drill_across, look_up, point_in_time_join
+from pestle.operators import joins
+from pestle.operators.joins import Lookup, drill_across, join_in_cells, look_up, point_in_time_join
 from pestle.runtime import estimated_bytes, literal_rows
 from tests.support import physical_plan, tuples
 
@@ -34,6 +35,22 @@ def test_hot_keys_are_spread_when_the_table_is_too_large_to_broadcast(spark, no_
     assert max(sizes) < 1.2 * 30_000 / 8
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SLICES_PER_PARTITION", 500)
+    rows = spark.range(15_000).selectExpr("id", "id % 1500 AS key")
+    hot = joins._hot_keys(rows, {0: Lookup.by(rows.select("key"), "key")}, ["id"])
+    assert {salts: len(keys) for salts, keys in hot[0].items()} == {8: 1500}
+
+
+def test_a_hub_with_many_rows_on_both_sides_is_spread(spark, no_broadcast, no_coalescing):
+    into = spark.range(3000).selectExpr("id AS src", "IF(id < 1000, 0, id) AS via")
+    onward = spark.range(1500).selectExpr("IF(id < 500, 0, id + 1000) AS via", "id AS dst")
+    paths = join_in_cells(into, onward, "via", rows_per_cell=20)
+    sizes = [size for _, size in paths.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == paths.distinct().count() == 1000 * 500 + 1000
+    assert max(sizes) < 1.25 * sum(sizes) / 8
+
+
 def test_defaults_replace_a_missing_partner_but_not_a_partners_null(spark):
     rows = literal_rows(spark, [("a", "own"), ("b", "own")], "key string, name string")
     table = literal_rows(spark, [("a", None)], "key string, name string")
