@@ -15,7 +15,7 @@ from pestle.jobs.cycle import reload_from, run_cycle
 from pestle.jobs.gold import load_gold
 from pestle.jobs.history import HISTORIES, backfill_history
 from pestle.jobs.silver import load_silver
-from pestle.jobs.warehouse import Warehouse
+from pestle.jobs.warehouse import BY_DAY, BY_MONTH, Warehouse
 from pestle.load import Load, utc_now
 from pestle.plans.facts import FACTS
 from pestle.plans.measures import MEASURES, evaluate
@@ -30,6 +30,7 @@ from pestle.streaming.facts import FactStream
 from pestle.streaming.stock_flows import StockFlowStream
 
 STOCK_FLOWS = "stock_flows"
+FACT_PARTITIONS = {"day": BY_DAY, "month": BY_MONTH}
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -54,6 +55,10 @@ def _source(arguments: argparse.Namespace, warehouse: Warehouse) -> Source:
     return FileSource(warehouse.spark, arguments.source, arguments.format, options)
 
 
+def _warehouse(arguments: argparse.Namespace, spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, arguments.warehouse, FACT_PARTITIONS[arguments.facts_by])
+
+
 def _deliver(rows: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.csv:
         write_csv(rows, arguments.csv)
@@ -74,7 +79,7 @@ def _bronze(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
 def _silver(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     """Merge dimensions and bring facts up to date from bronze."""
     settings = dict(force_full=arguments.force_full, only=arguments.only, lookback=arguments.lookback_days)
-    load_silver(warehouse.bronze, warehouse, _load(arguments), **settings)
+    load_silver(warehouse.bronze, warehouse, _load(arguments), without=arguments.without, **settings)
 
 
 def _gold(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
@@ -91,22 +96,24 @@ def _cycle(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
 def _reload(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     """Reload the silver tables that derive from one table."""
     source = _source(arguments, warehouse)
-    reload_from(arguments.root, source, warehouse, _load(arguments), force_full=arguments.force_full)
+    settings = dict(force_full=arguments.force_full, without=arguments.without)
+    reload_from(arguments.root, source, warehouse, _load(arguments), **settings)
 
 
 def _backfill(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     """Rebuild an entity's past from the source's edit trail, into history/<entity>."""
     path = f"{warehouse.root}/history/{arguments.entity}"
-    backfill_history(arguments.entity, _source(arguments, warehouse), path, arguments.at)
+    source = _source(arguments, warehouse)
+    backfill_history(arguments.entity, source, path, arguments.at, allow_empty=arguments.allow_empty)
 
 
 def _stream(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     """Feed a fact, or the monthly stock flows, from the files that arrive in the source folder."""
-    files = dict(format=arguments.format, options=dict(arguments.option))
+    settings = dict(format=arguments.format, options=dict(arguments.option), without=arguments.without)
     if arguments.target == STOCK_FLOWS:
-        stream = StockFlowStream(arguments.source, warehouse, **files)
+        stream = StockFlowStream(arguments.source, warehouse, **settings)
     else:
-        stream = FactStream(SILVER_TABLES[arguments.target], arguments.source, warehouse, **files)
+        stream = FactStream(SILVER_TABLES[arguments.target], arguments.source, warehouse, **settings)
     stream.start(arguments.every).awaitTermination()
 
 
@@ -137,7 +144,7 @@ def _query(arguments: argparse.Namespace, spark: SparkSession) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, load, source, full, lookback, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    session, load, source, full, lookback, part, output = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     session.add_argument("--master", help="such as 'local[*]'; leave it out under spark-submit")
     session.add_argument("--conf", type=_pair, action="append", default=[], help="a Spark setting, NAME=VALUE")
     load.add_argument("--load-id", help="default: a random id")
@@ -148,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--option", type=_pair, action="append", default=[], help="a Spark reader option, NAME=VALUE")
     full.add_argument("--force-full", action="store_true", help="rebuild the facts instead of upserting")
     lookback.add_argument("--lookback-days", type=_days, default=timedelta(0), help="reach behind the watermarks")
+    part.add_argument("--without", nargs="+", default=[], metavar="DIMENSION", help="may be missing; keys stay -1")
     output.add_argument("--csv", metavar="FOLDER", help="export the whole result instead of showing it")
     output.add_argument("--show", type=int, default=50, metavar="ROWS")
 
@@ -157,7 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, parents=[*shared, session], help=run.__doc__, description=run.__doc__)
         subparser.add_argument("--warehouse", required=True, help="root folder of the warehouse")
-        subparser.set_defaults(run=lambda arguments, spark: run(arguments, Warehouse(spark, arguments.warehouse)))
+        subparser.add_argument("--facts-by", choices=FACT_PARTITIONS, default="day", help="partitions of new facts")
+        subparser.set_defaults(run=lambda arguments, spark: run(arguments, _warehouse(arguments, spark)))
         return subparser
 
     command("cycle", _cycle, load, source, full, lookback)
@@ -166,14 +175,15 @@ def _parser() -> argparse.ArgumentParser:
     bronze.add_argument("--mode", choices=["replace", "staged", "append"], default="replace")
     bronze.add_argument("--executor-run-id", help="the calling orchestrator's run id")
     bronze.add_argument("--business-time", type=datetime.fromisoformat)
-    silver = command("silver", _silver, load, full, lookback)
+    silver = command("silver", _silver, load, full, lookback, part)
     silver.add_argument("--only", nargs="+", choices=SILVER_TABLES, metavar="TABLE")
     command("gold", _gold, load)
-    command("reload", _reload, load, source, full).add_argument("root", help="a source table or silver table")
+    command("reload", _reload, load, source, full, part).add_argument("root", help="a source table or silver table")
     backfill = command("backfill", _backfill, source)
     backfill.add_argument("entity", choices=HISTORIES)
     backfill.add_argument("--at", nargs="+", type=datetime.fromisoformat, required=True, help="the snapshot times")
-    stream = command("stream", _stream, source)
+    backfill.add_argument("--allow-empty", action="store_true", help="accept times before the first record")
+    stream = command("stream", _stream, source, part)
     stream.add_argument("target", choices=[*[fact.name for fact in FACTS], STOCK_FLOWS])
     stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
     measures = command("measures", _measures, output)

@@ -16,6 +16,9 @@ CALENDAR_YEARS_AHEAD = 10
 UNKNOWN_DATE = date(1900, 1, 1)
 FISCAL_START_MONTH = 4
 
+# Turns a column of days, null for the unknown day, into the condition that a row is wanted.
+DayFilter = Callable[[Column], Column]
+
 
 def timestamp_literal(moment: datetime) -> Column:
     """A zone-less timestamp that is the same under every session and machine time zone."""
@@ -81,3 +84,17 @@ def calendar_attribute(name: str, day: Column) -> Column:
         if name in attributes:
             return F.coalesce(attributes[name](day), F.lit(unknown)).alias(name)
     raise ValueError(f"the calendar has no attribute {name!r}")
+
+
+def period_has_day(period: str, is_wanted: DayFilter) -> Column:
+    """Whether the period in a ``date_key``, ``month_key`` or ``year_num`` column has a day that is wanted.
+
+    This restates any filter on days as one on a partition column, by which Spark skips the other folders.
+    """
+    first, span = {
+        "date_key": ("date_key DIV 10000, date_key DIV 100 % 100, date_key % 100", "DAY"),
+        "month_key": ("month_key DIV 100, month_key % 100, 1", "MONTH"),
+        "year_num": ("year_num, 1, 1", "YEAR"),
+    }[period]
+    days = f"sequence(make_date({first}), date_sub(make_date({first}) + INTERVAL 1 {span}, 1))"
+    return F.exists(F.expr(f"IF({period} = {UNKNOWN_KEY}, array(date(NULL)), {days})"), lambda day: is_wanted(day))

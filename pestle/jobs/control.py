@@ -106,7 +106,7 @@ class Watermarks:
         self._spark = spark
         self._path = path
 
-    def read(self, fact: str = "*") -> DataFrame:
+    def read(self, fact: str = "fct_*") -> DataFrame:
         if not any(matching_names(self._spark, f"{self._path}/{fact}/*.parquet")):
             return literal_rows(self._spark, [], self.COLUMNS)
         return self._spark.read.schema(self.COLUMNS).parquet(f"{self._path}/{fact}")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pestle.jobs.bronze import Stamps, copy_to_bronze
 from pestle.jobs.gold import load_gold
-from pestle.jobs.silver import load_silver
+from pestle.jobs.silver import load_silver, refresh_static_table
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
-from pestle.plans.silver import derived_from
+from pestle.plans.silver import STATIC_TABLES, derived_from
 from pestle.sources.readers import Source
 from pestle.sources.schemas import SOURCE_TABLES
 
@@ -23,13 +24,23 @@ def run_cycle(
     load_gold(warehouse, load)
 
 
-def reload_from(root: str, source: Source, warehouse: Warehouse, load: Load, *, force_full: bool = False) -> list[str]:
+def reload_from(
+    root: str,
+    source: Source,
+    warehouse: Warehouse,
+    load: Load,
+    *,
+    force_full: bool = False,
+    without: Collection[str] = (),
+) -> list[str]:
     """Reload what derives from one source table or silver table, and nothing else. Returns the tables reloaded.
 
-    A source table is copied to bronze first.
+    A source table is copied to bronze first, and a dictionary or the calendar is brought up to date.
     """
     stale = derived_from(root)
     if root in SOURCE_TABLES:
         copy_to_bronze(source, warehouse, Stamps(load), only=root)
-    load_silver(warehouse.bronze, warehouse, load, force_full=force_full, only=stale)
+    elif root in STATIC_TABLES:
+        refresh_static_table(root, warehouse, load)
+    load_silver(warehouse.bronze, warehouse, load, force_full=force_full, only=stale, without=without)
     return stale

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from pestle.functions.dates import calendar_attribute
+from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
 from pestle.plans.gold import GOLD_LEVELS, build_gold_table
-from pestle.sources.table import Table
+from pestle.sources.table import PartitionedTable, Table
 
 
 def load_gold(warehouse: Warehouse, load: Load) -> None:
@@ -22,10 +25,9 @@ def load_gold(warehouse: Warehouse, load: Load) -> None:
 
 
 def replace_gold_table(table: Table, rows: DataFrame, load: Load) -> DataFrame:
-    """Store the rows, stamped with the load, and return them as stored.
-
-    Each file is sorted by the leading column, the period or the key. That takes no shuffle and lets Parquet
-    skip most pages under a filter on it.
-    """
-    table.overwrite(rows.sortWithinPartitions(rows.columns[0]).select(*load.stamps(), "*"))
+    """Store the rows, stamped with the load, and return them as stored. A failure leaves the earlier rows."""
+    if "calendar_date" in rows.columns and isinstance(table, PartitionedTable):
+        day = F.when(F.col("date_key") != UNKNOWN_KEY, F.col("calendar_date"))
+        rows = rows.select("*", calendar_attribute(table.partition, day))
+    table.overwrite(rows.select(*load.stamps(), "*"))
     return table.read()

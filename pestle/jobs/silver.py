@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
+from contextlib import ExitStack
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from pestle.functions.dates import calendar_attribute, calendar_end, timestamp_literal
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.jobs.control import BEGINNING, StoredTable
-from pestle.jobs.warehouse import FACT_PARTITION, StoredSilver, Warehouse
+from pestle.jobs.warehouse import BY_MONTH, StoredSilver, Warehouse
 from pestle.load import Load
+from pestle.operators.dedup import first_per_key
+from pestle.operators.joins import stack
+from pestle.operators.scd import EmptySnapshot
 from pestle.operators.upsert import rows_of_changed_keys, upsert
 from pestle.plans.calendar import CALENDAR_TABLE, calendar
 from pestle.plans.dictionaries import DICTIONARIES, ERP_SYSTEM_KEY
@@ -29,6 +33,10 @@ from pestle.sources.readers import Source
 logger = logging.getLogger(__name__)
 
 
+class MissingDimension(LookupError):
+    """A table needs the keys of a dimension that was never loaded."""
+
+
 def load_silver(
     bronze: Source,
     warehouse: Warehouse,
@@ -37,12 +45,16 @@ def load_silver(
     force_full: bool = False,
     only: Collection[str] | None = None,
     lookback: timedelta = timedelta(0),
+    without: Collection[str] = (),
 ) -> None:
     """Load all silver tables, or ``only`` some, each after those it depends on.
 
     Facts take in what changed since their watermark, less the ``lookback``. That misses rows that arrive with
     old stamps and rows deleted at the source, and it leaves a row on the unknown member when its master record
     comes later. ``force_full`` rebuilds the facts and repairs all three; run it regularly.
+
+    A table fails if a dimension that it links to was never loaded, unless ``without`` names that dimension. Its
+    keys then stay unknown until a full load.
     """
     names = SILVER_TABLES if only is None else only
     if unknown := set(names) - SILVER_TABLES.keys():
@@ -51,12 +63,12 @@ def load_silver(
     def load_table(name: str) -> StoredTable:
         table = SILVER_TABLES[name]
         if isinstance(table, Dimension):
-            merge_dimension(table, bronze, warehouse.silver, load)
+            merge_dimension(table, bronze, warehouse.silver, load, without)
             return warehouse.silver.dimensions[name]
         if force_full:
-            reload_fact(table, bronze, warehouse, load)
+            reload_fact(table, bronze, warehouse, load, without)
         else:
-            upsert_fact(table, bronze, warehouse, load, lookback)
+            upsert_fact(table, bronze, warehouse, load, lookback, without)
         return warehouse.silver.facts[name]
 
     with in_background(warehouse.spark) as submit:
@@ -66,21 +78,31 @@ def load_silver(
 
 
 def seed_static_tables(warehouse: Warehouse, load: Load) -> None:
-    """Write the dictionaries that are missing, and the days that the calendar lacks to reach ten years ahead."""
-    spark, static = warehouse.spark, warehouse.silver.static
-    missing = {entry.name: entry.rows(spark).coalesce(1) for entry in DICTIONARIES if not static[entry.name].exists()}
-    days = static[CALENDAR_TABLE]
-    if not days.exists():
-        missing[CALENDAR_TABLE] = calendar(spark, load.today)
-    elif (last_day := days.read().agg(F.max("calendar_date")).first()[0]) < calendar_end(load.today):
-        missing[CALENDAR_TABLE] = calendar(spark, load.today).where(F.col("calendar_date") > last_day)
-    run_concurrently(spark, lambda name: static[name].append(missing[name]), list(missing))
-
-
-def with_keys(rows: DataFrame, table: SilverTable, silver: StoredSilver, spread_by: Sequence[str] = ()) -> DataFrame:
-    """Add the durable key of each link to another table. A table that was never loaded has only unknown members."""
+    """Write the dictionaries that are missing, and extend the calendar."""
+    due = [name for name, table in warehouse.silver.static.items() if name == CALENDAR_TABLE or not table.exists()]
+    run_concurrently(warehouse.spark, lambda name: refresh_static_table(name, warehouse, load), due)
+
+
+def refresh_static_table(name: str, warehouse: Warehouse, load: Load) -> None:
+    """Write a dictionary as it is declared now, or the days that the calendar lacks to reach ten years ahead."""
+    spark, table = warehouse.spark, warehouse.silver.static[name]
+    if name != CALENDAR_TABLE:
+        table.overwrite(next(entry for entry in DICTIONARIES if entry.name == name).rows(spark).coalesce(1))
+    elif not table.exists():
+        table.overwrite(calendar(spark, load.today))
+    elif (last_day := table.read().agg(F.max("calendar_date")).first()[0]) < calendar_end(load.today):
+        table.append(calendar(spark, load.today).where(F.col("calendar_date") > last_day))
+
+
+def with_keys(
+    rows: DataFrame, table: SilverTable, silver: StoredSilver, without: Collection[str], spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the durable key of each link to another table. Only tables named in ``without`` may be missing."""
+    missing = {parent.name for parent in table.parents if not silver.dimensions[parent.name].exists()}
+    if needed := missing.difference(without):
+        raise MissingDimension(f"{table.name} needs {sorted(needed)}; load them first, or load without them")
     links = [link for link in table.links if link.target]
-    loaded = [link for link in links if silver.dimensions[(link.via or link.target).name].exists()]
+    loaded = [link for link in links if (link.via or link.target).name not in missing]
     rows = silver.follow(rows, table, {link.key: link.key for link in loaded}, spread_by or table.grain)
     if unresolved := [link.key for link in links if link not in loaded]:
         logger.info("%s: %s stay unknown until their dimensions are loaded", table.name, ", ".join(unresolved))
@@ -88,12 +110,23 @@ def with_keys(rows: DataFrame, table: SilverTable, silver: StoredSilver, spread_
     return rows
 
 
-def merge_dimension(dimension: Dimension, bronze: Source, silver: StoredSilver, load: Load) -> None:
-    """Merge the source's current members, with keys in place of the names and ids of their partners."""
-    snapshot = with_keys(dimension.members(bronze), dimension, silver)
+def merge_dimension(
+    dimension: Dimension, bronze: Source, silver: StoredSilver, load: Load, without: Collection[str] = ()
+) -> None:
+    """Merge the source's current members, with keys in place of the names and ids of their partners.
+
+    A source may have no members of some kind yet, such as chains. It may not lose all that it had.
+    """
+    snapshot = with_keys(dimension.members(bronze), dimension, silver, without)
     replaced = {column for link in dimension.links if link.target for column in link.columns}
     snapshot = snapshot.drop(*replaced.difference(dimension.natural_key))
-    silver.dimensions[dimension.name].merge(snapshot, load, dimension.parent_ids)
+    table = silver.dimensions[dimension.name]
+    try:
+        table.merge(snapshot, load, dimension.parent_ids)
+    except EmptySnapshot as empty:
+        if empty.members:
+            raise
+        table.merge(snapshot, load, dimension.parent_ids, allow_empty=True)
 
 
 def stamp_fact(rows: DataFrame, fact: Fact, load: Load) -> DataFrame:
@@ -103,46 +136,76 @@ def stamp_fact(rows: DataFrame, fact: Fact, load: Load) -> DataFrame:
         F.lit(ERP_SYSTEM_KEY).cast("bigint").alias("src_system_key"),
         *load.stamps(),
         *[name for name in rows.columns if name != "row_id"],
-        calendar_attribute(FACT_PARTITION, fact.day(load.today)),
+        calendar_attribute(BY_MONTH, fact.day(load.today)),
     )
 
 
-def reload_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load) -> None:
-    """Replace the fact, or create it, and reset its watermark to the newest row it holds."""
-    table = warehouse.silver.facts[fact.name]
-    table.overwrite(_fact_rows(fact, bronze.read(fact.source.name), warehouse.silver, load))
-    warehouse.watermarks.save(fact.name, _newest(table.read()), load)
-
+def reload_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, without: Collection[str] = ()) -> None:
+    """Replace the fact, or create it, from the copy in bronze and all streamed deliveries.
 
-def upsert_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, lookback: timedelta) -> None:
+    The watermark is reset to the newest row that the fact holds, but never beyond the copy, whose later rows it
+    would hide. A fact that only a stream feeds needs no copy.
+    """
+    table, streamed = warehouse.silver.facts[fact.name], _streamed_rows(fact, warehouse)
+    try:
+        copied = bronze.read(fact.source.name)
+    except FileNotFoundError:
+        if not streamed:
+            raise
+        copied = streamed[0].limit(0)
+    source_rows = _latest_states(stack([copied, *streamed])) if streamed else copied
+    table.overwrite(_fact_rows(fact, source_rows, warehouse.silver, load, without))
+    newest = _newest(table.read())
+    if streamed and newest:
+        newest = _newest(copied.where(F.col("updated_at") <= timestamp_literal(newest)))
+    warehouse.watermarks.save(fact.name, newest, load)
+
+
+def upsert_fact(
+    fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, lookback: timedelta, without: Collection[str] = ()
+) -> None:
     """Rebuild every business id that has a row newer than the watermark, then raise the watermark.
 
-    An id is rebuilt from all its rows, not just the new ones. That keeps the first entry the winner when a copy
-    arrives, and takes the latest mark off a case's earlier version.
+    An id is rebuilt from all its rows, streamed ones too, not just the new ones. That keeps the first entry the
+    winner when a copy arrives, and takes the latest mark off a case's earlier version. Ids that are not stored yet
+    are appended; only partitions that hold a replaced row are rewritten.
     """
     table, business_id = warehouse.silver.facts[fact.name], fact.source.business_id
     is_new = not table.exists()
     watermark = BEGINNING if is_new else warehouse.watermarks.get(fact.name)
-    source_rows = bronze.read(fact.source.name)
+    copied, streamed = bronze.read(fact.source.name), _streamed_rows(fact, warehouse)
     is_changed = F.col("updated_at") > timestamp_literal(watermark - lookback)
-    newest = _newest(source_rows.where(is_changed))
-    if newest is None and not is_new:
-        return
-    with rows_of_changed_keys(source_rows, is_changed, business_id, "row_id") as touched:
-        rows = _fact_rows(fact, touched, warehouse.silver, load)
+    changed, unchanged = copied.where(is_changed), stack([copied.where(~is_changed), *streamed])
+    takes_all = is_new and unchanged.isEmpty()
+    with ExitStack() as copies:
+        touched = changed if takes_all else copies.enter_context(staged(changed))
+        newest = _newest(touched)
+        if newest is None and not is_new:
+            return
+        if not takes_all:
+            touched = copies.enter_context(rows_of_changed_keys(touched, unchanged, business_id, "row_id"))
+        rows = _fact_rows(fact, _latest_states(touched) if streamed else touched, warehouse.silver, load, without)
         if is_new:
             table.overwrite(rows)
         else:
-            with staged(rows) as fresh:
-                change = upsert(table.read(), fresh, business_id, FACT_PARTITION)
-                table.replace_partitions(change.rows, change.partitions)
+            table.apply(upsert(table.read(), copies.enter_context(staged(rows)), business_id, table.partition))
     if is_new or newest > watermark:
         warehouse.watermarks.save(fact.name, newest, load)
 
 
+def _streamed_rows(fact: Fact, warehouse: Warehouse) -> list[DataFrame]:
+    """The rows that a stream has delivered to the fact, in a list that is empty if it never had one."""
+    deliveries = warehouse.bronze.deliveries[fact.source.name]
+    return [deliveries.read().drop(deliveries.partition)] if deliveries.exists() else []
+
+
+def _latest_states(source_rows: DataFrame) -> DataFrame:
+    return first_per_key(source_rows, ["row_id"], [F.desc("updated_at")])
+
+
 def _newest(rows: DataFrame) -> datetime | None:
     return rows.selectExpr("max(updated_at)").first()[0]
 
 
-def _fact_rows(fact: Fact, source_rows: DataFrame, silver: StoredSilver, load: Load) -> DataFrame:
-    return stamp_fact(with_keys(fact.build(source_rows, load.today), fact, silver), fact, load)
+def _fact_rows(fact: Fact, rows: DataFrame, silver: StoredSilver, load: Load, without: Collection[str]) -> DataFrame:
+    return stamp_fact(with_keys(fact.build(rows, load.today), fact, silver, without), fact, load)

@@ -7,20 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pestle.functions.dates import DayFilter, period_has_day
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.jobs.control import LoadLog, Watermarks
 from pestle.plans.calendar import CALENDAR_TABLE
-from pestle.plans.dictionaries import DICTIONARIES
 from pestle.plans.facts import FACTS
 from pestle.plans.gold import GOLD_LEVELS, Gold
+from pestle.plans.marts import AGG_PROMO_EFFECT_MONTHLY, MARTS
 from pestle.plans.model import Fact, SilverTable
-from pestle.plans.silver import DIMENSIONS, Silver
+from pestle.plans.silver import DIMENSIONS, STATIC_TABLES, Silver
 from pestle.sources.dimension_table import DimensionTable
 from pestle.sources.readers import Source
 from pestle.sources.schemas import SOURCE_TABLES
 from pestle.sources.table import PartitionedTable, Table
 
-FACT_PARTITION = "month_key"
+BY_DAY, BY_MONTH, BY_YEAR = "date_key", "month_key", "year_num"
 
 
 class StoredBronze(Source):
@@ -41,24 +42,26 @@ class StoredBronze(Source):
 
 
 class StoredSilver(Silver):
-    """Dimensions with their history, facts partitioned by month, and the static tables."""
+    """Dimensions with their history, facts partitioned by day or by month, and the static tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fact_partition: str):
         self.dimensions = {
             table.name: DimensionTable(
                 spark, f"{root}/{table.name}", table.key, table.natural_key, table.keep_history, table.unknown
             )
             for table in DIMENSIONS
         }
-        self.facts = {fact.name: PartitionedTable(spark, f"{root}/{fact.name}", FACT_PARTITION) for fact in FACTS}
-        static_names = [CALENDAR_TABLE, *[dictionary.name for dictionary in DICTIONARIES]]
-        self.static = {name: Table(spark, f"{root}/{name}") for name in static_names}
+        self.facts = {fact.name: PartitionedTable(spark, f"{root}/{fact.name}", fact_partition) for fact in FACTS}
+        self.static = {name: Table(spark, f"{root}/{name}") for name in STATIC_TABLES}
 
     def rows(self, table: SilverTable) -> DataFrame:
         if isinstance(table, Fact):
             return self.facts[table.name].read()
         return self.dimensions[table.name].current().where(F.col(table.key) != UNKNOWN_KEY)
 
+    def rows_around(self, fact: Fact, is_wanted: DayFilter) -> DataFrame:
+        return self.rows(fact).where(period_has_day(self.facts[fact.name].partition, is_wanted))
+
     def calendar(self) -> DataFrame:
         return self.static[CALENDAR_TABLE].read()
 
@@ -67,23 +70,32 @@ class StoredSilver(Silver):
 
 
 class StoredGold(Gold):
-    """The reporting tables as the last gold load left them."""
+    """The reporting tables as the last gold load left them. The daily mart lies in months, the others in years."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.tables = {name: Table(spark, f"{root}/{name}") for name in GOLD_LEVELS}
+        for mart in (*MARTS.values(), AGG_PROMO_EFFECT_MONTHLY):
+            self.tables[mart.name] = PartitionedTable(spark, f"{root}/{mart.name}", BY_MONTH if mart.daily else BY_YEAR)
 
     def table(self, name: str) -> DataFrame:
         return self.tables[name].read()
 
+    def rows_around(self, name: str, is_wanted: DayFilter) -> DataFrame:
+        return self.table(name).where(period_has_day(self.tables[name].partition, is_wanted))
+
 
 class Warehouse:
-    """All layers and the load state under one root folder. Creating it touches nothing; the jobs do the writing."""
+    """All layers and the load state under one root folder. Creating it touches nothing; the jobs do the writing.
 
-    def __init__(self, spark: SparkSession, root: str):
+    New facts are partitioned ``BY_DAY``, so that a correction rewrites little. Where a day is too small to fill a
+    file, ``BY_MONTH`` is faster. A fact that exists keeps its layout.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fact_partition: str = BY_DAY):
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze = StoredBronze(spark, f"{self.root}/bronze")
-        self.silver = StoredSilver(spark, f"{self.root}/silver")
+        self.silver = StoredSilver(spark, f"{self.root}/silver", fact_partition)
         self.gold = StoredGold(spark, f"{self.root}/gold")
         self.log = LoadLog(spark, f"{self.root}/control/load_log")
         self.watermarks = Watermarks(spark, f"{self.root}/control/watermarks")

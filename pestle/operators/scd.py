@@ -49,6 +49,14 @@ class InvalidSnapshot(ValueError):
     """Merging the snapshot would damage the dimension."""
 
 
+class EmptySnapshot(InvalidSnapshot):
+    """The snapshot has no rows, and merging it would retire ``members`` members."""
+
+    def __init__(self, members: int):
+        super().__init__(f"the snapshot is empty and would retire {members} members")
+        self.members = members
+
+
 @dataclass(frozen=True)
 class Merged:
     """The whole dimension after a merge, and how many members the merge added, changed and retired."""
@@ -117,6 +125,7 @@ def merge_snapshot(
     keep_history: bool = True,
     strict_nulls: bool = False,
     allow_empty: bool = False,
+    last_key: int = 0,
 ) -> Merged:
     """Bring a dimension in line with a snapshot of all its members.
 
@@ -127,7 +136,7 @@ def merge_snapshot(
 
     A null counts as its entry in ``NULL_EQUIVALENTS`` unless ``strict_nulls`` is set. The snapshot is refused
     if its columns differ, if a natural key is null or repeated, if it would end a version no later than
-    that version began, or if it is empty and would retire every member.
+    that version began, or if it is empty, unless ``allow_empty`` is set. No new key is ``last_key`` or lower.
     """
     check_columns(snapshot.columns, set(dimension.columns) - {key, *AUDIT_COLUMNS})
     members, found = measured_checkpoint(
@@ -143,8 +152,8 @@ def merge_snapshot(
     )
     if found["keyless"] or found["repeated"]:
         raise InvalidSnapshot(f"{found['keyless']} null and {found['repeated']} repeated values of {list(natural_key)}")
-    if found["retired"] and not found["offered"] and not allow_empty:
-        raise InvalidSnapshot(f"the snapshot is empty and would retire all {found['retired']} members")
+    if not found["offered"] and not allow_empty:
+        raise EmptySnapshot(found["retired"])
     if found["backdated"] and keep_history:
         raise InvalidSnapshot(f"{found['backdated']} members already have a version from {load.time} or later")
 
@@ -158,7 +167,8 @@ def merge_snapshot(
     opened = renewed.selectExpr(f"_key AS {quoted(key)}", "_new.*")
     if found["added"]:
         newcomers = members.where("_event = 'added'").select("_new.*")
-        numbered = number_rows(newcomers, natural_key, key, after=found["last_key"], row_count=found["added"])
+        highest = max(found["last_key"], last_key)
+        numbered = number_rows(newcomers, natural_key, key, after=highest, row_count=found["added"])
         opened = opened.unionByName(numbered) if found["changed"] else numbered
     parts = [untouched, revised] if found["last_key"] else [untouched]
     return Merged(stack([*parts, open_versions(opened, key, load)]), *events)
@@ -225,7 +235,13 @@ def _revise_current(
 
 
 def with_parent_key(
-    snapshot: DataFrame, dimension: DataFrame | None, key: str, natural_key: str, parent_id: str, parent_key: str
+    snapshot: DataFrame,
+    dimension: DataFrame | None,
+    key: str,
+    natural_key: str,
+    parent_id: str,
+    parent_key: str,
+    last_key: int = 0,
 ) -> DataFrame:
     """Replace each member's ``parent_id`` by the durable key that this parent has once the snapshot is merged.
 
@@ -242,7 +258,7 @@ def with_parent_key(
         bytes=key_bytes("id", "offered"),
     )
     newcomers = ids.where("key IS NULL").select("id")
-    numbered = number_rows(newcomers, ["id"], "key", after=found["last_key"], row_count=found["added"])
+    numbered = number_rows(newcomers, ["id"], "key", after=max(found["last_key"], last_key), row_count=found["added"])
     keys = ids.where("offered AND key IS NOT NULL").select("id", "key").unionByName(numbered)
     parents = Lookup(
         keys.toDF("_id", parent_key),

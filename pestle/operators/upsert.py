@@ -3,24 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pestle.functions.sql import quoted
 from pestle.operators.joins import keep_matching, stack
 from pestle.operators.schema import check_columns
-from pestle.runtime import broadcast_limit, fits_broadcast, key_bytes, measured_checkpoint, staged
+from pestle.runtime import broadcast_limit, key_bytes, measured_checkpoint, staged
+
+# Up to this many row ids are handed to the scan as a list, by which Parquet skips most of a table.
+LISTED_IDS = 1000
 
 
 @dataclass(frozen=True)
 class Upsert:
-    """The partitions an upsert changes, and all rows that they hold afterwards. A partition may end up empty."""
+    """The stored rows that are ``staying`` and ``displaced``, and the rows ``entering`` in their place.
+
+    Partitions that hold a displaced row are ``rewritten`` and may end up empty. The ``extended`` ones only gain rows.
+    """
+
+    staying: DataFrame
+    displaced: DataFrame
+    entering: DataFrame
+    rewritten: frozenset[int]
+    extended: frozenset[int]
 
-    rows: DataFrame
-    partitions: frozenset[int] = frozenset()
+    @property
+    def rows(self) -> DataFrame:
+        """The whole table afterwards."""
+        return self.staying.unionByName(self.entering)
 
 
 def upsert(
@@ -41,34 +55,34 @@ def upsert(
     """
     check_columns(fresh.columns, stored.columns)
     placement = fresh if placement is None else placement
-    displaced = stored.select(key, partition).join(placement.select(key).distinct(), key, "left_semi")
+    known = stored.select(key, partition).join(placement.select(key).distinct(), key, "left_semi")
     homes, found = measured_checkpoint(
-        stack([displaced, placement.select(partition).distinct()]),
-        partitions=f"collect_set({quoted(partition)})",
+        stack([known, placement.select(partition).distinct()]),
+        touched=f"collect_set({quoted(partition)})",
+        rewritten=f"collect_set(IF({quoted(key)} IS NULL, NULL, {quoted(partition)}))",
         bytes=key_bytes(quoted(key)),
     )
     # Most fresh keys are new. Only the others must be taken out, and they are often few enough to broadcast.
     keys = homes.select(key)
     if found["bytes"] <= broadcast_limit(stored.sparkSession):
         keys = F.broadcast(keys)
-    affected = stored.where(F.col(partition).isin(found["partitions"]))
-    winners = resolve(affected.join(keys, key, "left_semi"), fresh) if resolve else fresh
-    return Upsert(affected.join(keys, key, "left_anti").unionByName(winners), frozenset(found["partitions"]))
+    displaced = stored.where(F.col(partition).isin(found["rewritten"])).join(keys, key, "left_semi")
+    entering = resolve(displaced, fresh) if resolve else fresh
+    touched, rewritten = frozenset(found["touched"]), frozenset(found["rewritten"])
+    return Upsert(stored.join(keys, key, "left_anti"), displaced, entering, rewritten, touched - rewritten)
 
 
 @contextmanager
-def rows_of_changed_keys(rows: DataFrame, is_changed: Column, key: str, row_id: str) -> Iterator[DataFrame]:
-    """The changed rows, and the unchanged ones that share a key with them. Valid until the block ends.
+def rows_of_changed_keys(changed: DataFrame, unchanged: DataFrame, key: str, row_id: str) -> Iterator[DataFrame]:
+    """The changed rows, which should be stored, and the unchanged ones with their keys. Valid until the block ends.
 
-    The changed keys are broadcast if they fit. If not, the key column alone tells which of them have unchanged rows
-    at all, a small share as a rule. Only if these do not fit either is the whole table shuffled.
+    Two columns of the unchanged rows tell which of them are needed, a small share as a rule. Those are fetched by a
+    list of their ids, or else by a broadcast. Only if the ids fit neither is the whole table shuffled.
     """
-    changed, unchanged = rows.where(is_changed), rows.where(~is_changed)
-    if unchanged.isEmpty():
-        yield changed
-        return
-    with ExitStack() as copies:
-        keys = copies.enter_context(staged(changed.select(key).distinct()))
-        if not fits_broadcast(keys):
-            keys = copies.enter_context(staged(keys.join(unchanged.select(key).distinct(), key, "left_semi")))
-        yield changed.unionByName(keep_matching(unchanged, keys, spread_by=[row_id]))
+    needed = keep_matching(unchanged.select(key, row_id), changed.select(key).distinct(), spread_by=[row_id])
+    with staged(needed.select(row_id).distinct()) as ids:
+        listed = [number for (number,) in ids.take(LISTED_IDS + 1)]
+        if len(listed) <= LISTED_IDS:
+            yield changed.unionByName(unchanged.where(F.col(row_id).isin(listed)))
+        else:
+            yield changed.unionByName(keep_matching(unchanged, ids, spread_by=()))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pestle.functions.amounts import or_zero, rounded_ratio
-from pestle.functions.dates import CALENDAR_ATTRIBUTES, calendar_attribute
+from pestle.functions.dates import CALENDAR_ATTRIBUTES, DayFilter, calendar_attribute
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.operators.joins import Lookup, drill_across, look_up, stack
 from pestle.plans.flat_dimensions import (
@@ -22,7 +22,7 @@ from pestle.plans.flat_dimensions import (
     REPORTING_CALENDAR_COLUMNS,
     FlatDimension,
 )
-from pestle.plans.marts import AGG_PROMO_EFFECT_MONTHLY, MARTS, CombinedMart, DayFilter, Mart
+from pestle.plans.marts import AGG_PROMO_EFFECT_MONTHLY, MARTS, CombinedMart, Mart
 from pestle.plans.silver import Silver
 
 # The gold tables in load order; those of one level do not depend on each other.
@@ -86,6 +86,12 @@ ENTITY_ATTRIBUTES: dict[FlatDimension, dict[str, str]] = {
 }
 
 
+def attributes_of(mart: Mart | CombinedMart) -> set[str]:
+    """Everything that a mart can be grouped or filtered by."""
+    linked = [name for flat, names in ENTITY_ATTRIBUTES.items() if flat.dimension.key in mart.grain for name in names]
+    return {*mart.grain, *linked, *CALENDAR_ATTRIBUTES}.difference(() if mart.daily else DAY_ATTRIBUTES)
+
+
 def _sort_attributes(
     mart: Mart | CombinedMart, attributes: Sequence[str]
 ) -> tuple[list[str], list[str], dict[FlatDimension, dict[str, str]]]:
@@ -112,6 +118,10 @@ class Gold(ABC):
     def table(self, name: str) -> DataFrame:
         """All rows of one of the ``GOLD_LEVELS``."""
 
+    def rows_around(self, name: str, is_wanted: DayFilter) -> DataFrame:
+        """A mart's rows for the wanted days, and any others that are stored with them."""
+        return self.table(name)
+
     def partial_sums(
         self, mart: Mart | CombinedMart, attributes: Sequence[str], columns: Sequence[str], in_period: DayFilter
     ) -> DataFrame:
@@ -122,7 +132,8 @@ class Gold(ABC):
         own, dates, linked = _sort_attributes(mart, attributes)
         keys = list(dict.fromkeys([*own, *[flat.dimension.key for flat in linked]]))
         day = F.when(F.col("date_key") != UNKNOWN_KEY, F.col("calendar_date")) if mart.daily else F.col("month_start")
-        groups = self.table(mart.name).where(in_period(day)).groupBy(*mart.period_columns, *keys)
+        nearby = self.rows_around(mart.name, lambda each: in_period(each if mart.daily else F.trunc(each, "month")))
+        groups = nearby.where(in_period(day)).groupBy(*mart.period_columns, *keys)
         summed = groups.agg(*[F.sum(name).alias(name) for name in columns])
         lookups = [
             Lookup.by(

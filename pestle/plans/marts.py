@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestle.functions.amounts import MONEY_TOTAL, QUANTITY_TOTAL, or_zero, sum_where
-from pestle.functions.dates import calendar_attribute
+from pestle.functions.dates import DayFilter, calendar_attribute
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.plans.facts import FCT_ADVERSE_EVENT, FCT_INVENTORY_MOVEMENT, FCT_PRESCRIPTION, FCT_SALES, FCT_VISIT
 from pestle.plans.model import Fact
@@ -22,9 +22,6 @@ from pestle.plans.silver import Silver, columns_behind
 DAY_COLUMNS = ("date_key", "calendar_date")
 MONTH_COLUMNS = ("month_start", "year_month", "year_num", "month_num")
 
-# Turns a column of days, null for the unknown day, into the condition that a row is wanted.
-DayFilter = Callable[[Column], Column]
-
 
 @dataclass(frozen=True, eq=False)
 class Mart:
@@ -50,7 +47,7 @@ class Mart:
         """The mart's rows."""
         figures = self.figures()
         periods = [calendar_attribute(name, F.col("period")) for name in self.period_columns]
-        summed = self._at_own_grain(silver, self._dated_rows(silver), self.grain, figures)
+        summed = self._at_own_grain(silver, self._dated_rows(silver.rows(self.fact)), self.grain, figures)
         return summed.select(*periods, *self.grain, *figures)
 
     def summarise(
@@ -60,7 +57,8 @@ class Mart:
 
         Additive figures are summed before the fact is joined, so a lookup sees one row per period and member.
         """
-        rows = self._dated_rows(silver).where(in_period(F.col("period")))
+        nearby = silver.rows_around(self.fact, lambda day: in_period(day if self.daily else F.trunc(day, "month")))
+        rows = self._dated_rows(nearby).where(in_period(F.col("period")))
         figures = {name: figure for name, figure in self.figures().items() if name in names}
         if figures.keys() & self.distinct_counts.keys():
             return self._at_own_grain(silver, rows, {**self.grain, **paths}, figures)
@@ -76,9 +74,8 @@ class Mart:
         rows = silver.follow(rows, self.fact, {**grain, **self.inputs, **counted}, silver.row_identity(self.fact))
         return rows.groupBy("period", *grain).agg(*[figure.alias(name) for name, figure in figures.items()])
 
-    def _dated_rows(self, silver: Silver) -> DataFrame:
+    def _dated_rows(self, rows: DataFrame) -> DataFrame:
         """Fact rows with their ``period``: the day, null if unknown, or the first day of the month."""
-        rows = silver.rows(self.fact)
         if self.daily:
             return rows.withColumn("period", self.fact.keyed_day())
         month = F.trunc(self.fact.source.business_date, "month")

@@ -15,7 +15,7 @@ from pestle.functions.amounts import or_zero, ratio, sum_where
 from pestle.functions.dates import CALENDAR_ATTRIBUTES, calendar_attribute
 from pestle.operators.joins import drill_across
 from pestle.plans.dictionaries import SERIOUS_GRADES
-from pestle.plans.gold import Gold
+from pestle.plans.gold import Gold, attributes_of
 from pestle.plans.marts import (
     AGG_ADVERSE_EVENT_MONTHLY,
     AGG_INVENTORY_MONTHLY,
@@ -29,6 +29,7 @@ from pestle.plans.marts import (
 )
 
 ALL_PERIODS = "ALL"
+ROLLED_UP = "rolled_up"
 
 
 @dataclass(frozen=True)
@@ -111,6 +112,7 @@ MEASURES: dict[str, Total | Ratio] = {
     "promo_sales_per_visit": Ratio("promo_sales_amount", ["promo_visit_cnt"]),
 }
 
+_MONTH_OF_YEAR = ("month_num", "month_name", "month_name_short", "fiscal_month")
 # Sets of calendar attributes that together name a single month.
 _ONE_MONTH = (
     ("month_start",),
@@ -118,7 +120,7 @@ _ONE_MONTH = (
     ("year_month",),
     ("month_year",),
     ("mm_yyyy",),
-    *[(year, month) for year in ("year_num", "fiscal_year") for month in ("month_num", "month_name", "fiscal_month")],
+    *[(year, month) for year in ("year_num", "fiscal_year") for month in _MONTH_OF_YEAR],
 )
 
 
@@ -133,32 +135,43 @@ def evaluate(
 
     ``by`` names attributes of the calendar, of a reporting dimension or of the marts themselves. ``where`` maps
     attributes to a value, a collection of values or a function from the column to a condition. ``subtotals``
-    are further attributes, from coarse to fine, that are also rolled up; they are null in the summary rows.
+    are further attributes, from coarse to fine, that are also rolled up. They are null in the summary rows, and
+    the column ``rolled_up`` counts them, which tells a summary from a member whose attribute is null.
 
-    When measures come from several marts, a total is 0 where its mart has nothing. An attribute that one of
-    the marts does not have is an error.
+    When measures come from several marts, a total is 0 where its mart has nothing, and null if its mart lacks one
+    of the attributes. It is an error if no mart has them all.
     """
     where = where or {}
     totals = _totals_behind(measures)
     grain = [*by, *subtotals]
     levels = [grain[:size] for size in range(len(by), len(grain) + 1)]
-    frames = []
+    level = [F.bit_count(F.grouping_id()).alias(ROLLED_UP)] if subtotals else []
+    frames, withheld = [], {}
     for mart in dict.fromkeys(total.mart for total in totals.values()):
         own = {name: total for name, total in totals.items() if total.mart is mart}
-        rows = _mart_rows(gold, mart, own.values(), grain, where)
-        groups = rows.groupingSets(levels, *grain) if subtotals else rows.groupBy(*grain)
-        frames.append(groups.agg(*[total.aggregate().alias(name) for name, total in own.items()]))
+        sums = [total.aggregate().alias(name) for name, total in own.items()]
+        if attributes_of(mart) >= {*grain, *where}:
+            rows = _mart_rows(gold, mart, own.values(), grain, where)
+            groups = rows.groupingSets(levels, *grain) if subtotals else rows.groupBy(*grain)
+            frames.append(groups.agg(*level, *sums))
+        else:
+            withheld |= dict(_mart_rows(gold, mart, own.values(), [], {}).agg(*sums).dtypes)
+    if not frames:
+        raise ValueError(f"none of {list(measures)} can be grouped or filtered by all of {[*grain, *where]}")
 
     def value(name: str) -> Column:
         measure = MEASURES[name]
         if isinstance(measure, Ratio):
             denominator = reduce(operator.add, map(value, measure.denominator))
             return ratio(value(measure.numerator), denominator) * measure.factor
+        if name in withheld:
+            return F.lit(None).cast(withheld[name])
         total = or_zero(name) if len(frames) > 1 else F.col(name)
         return F.when(_is_one_month(grain, where), total) if measure.within_month else total
 
-    aligned = drill_across(frames, grain) if len(frames) > 1 else frames[0]
-    return aligned.select(*grain, *[value(name).alias(name) for name in measures])
+    keys = [*grain, ROLLED_UP] if subtotals else grain
+    aligned = drill_across(frames, keys) if len(frames) > 1 else frames[0]
+    return aligned.select(*keys, *[value(name).alias(name) for name in measures])
 
 
 def period_label(subtotals: Sequence[str]) -> Column:

@@ -9,11 +9,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pestle.functions.dates import DayFilter
 from pestle.functions.unknown import unknown_value
 from pestle.operators.joins import Lookup, look_up
 from pestle.operators.ordering import number_rows
 from pestle.plans import entities, value_lists
-from pestle.plans.calendar import calendar
+from pestle.plans.calendar import CALENDAR_TABLE, calendar
+from pestle.plans.dictionaries import DICTIONARIES, SOURCE_SYSTEM
 from pestle.plans.facts import FACTS
 from pestle.plans.model import Dimension, Fact, Link, SilverTable
 from pestle.sources.readers import Source
@@ -47,15 +49,26 @@ DIMENSIONS = (
 SILVER_TABLES: dict[str, Dimension | Fact] = {
     table.name: table for table in sorted(DIMENSIONS + FACTS, key=lambda table: table.level)
 }
+STATIC_TABLES = (CALENDAR_TABLE, *[dictionary.name for dictionary in DICTIONARIES])
+
+
+def _inputs(table: Dimension | Fact) -> list[str]:
+    """The source, silver and static tables that a table is built from."""
+    static = [dictionary.name for dictionary in table.codes.values()]
+    if isinstance(table, Fact):
+        static += [CALENDAR_TABLE, SOURCE_SYSTEM.name]
+    elif table.name.startswith("ref_"):
+        static.append(SOURCE_SYSTEM.name)
+    return [*table.sources, *[parent.name for parent in table.parents], *static]
 
 
 def derived_from(root: str) -> list[str]:
-    """The silver tables to reload when a source table or a silver table changes, in load order."""
-    if root not in SOURCE_TABLES and root not in SILVER_TABLES:
+    """The silver tables to reload when a source table or a silver table, static ones too, changes; in load order."""
+    if root not in (*SOURCE_TABLES, *SILVER_TABLES, *STATIC_TABLES):
         raise ValueError(f"{root!r} is neither a source table nor a silver table")
     stale = {root}
     for table in SILVER_TABLES.values():
-        if stale.intersection([*table.sources, *[parent.name for parent in table.parents]]):
+        if stale.intersection(_inputs(table)):
             stale.add(table.name)
     return [name for name in SILVER_TABLES if name in stale]
 
@@ -132,6 +145,10 @@ class Silver(ABC):
     def calendar(self) -> DataFrame:
         """The calendar dimension."""
 
+    def rows_around(self, fact: Fact, is_wanted: DayFilter) -> DataFrame:
+        """The fact's rows of the wanted days, and any others that are stored with them."""
+        return self.rows(fact)
+
     def row_identity(self, table: SilverTable) -> Sequence[str]:
         """The cheapest columns that tell the table's rows apart."""
         return table.grain

@@ -6,7 +6,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import SparkSession
 
-from pestle.jobs.warehouse import Warehouse
+from pestle.jobs.warehouse import BY_MONTH, Warehouse
 from pestle.load import Load
 from pestle.plans.gold import LiveGold
 from pestle.plans.silver import LiveSilver
@@ -28,8 +28,8 @@ def live_gold(spark: SparkSession, folder: str) -> LiveGold:
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the shared scratch folder."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
+    """An empty warehouse in the shared scratch folder. It takes in history in bulk, so its facts lie in months."""
+    return Warehouse(spark, scratch_path(spark, "warehouse"), BY_MONTH)
 
 
 def todays_load(load_id: str, hour: int = 0) -> Load:

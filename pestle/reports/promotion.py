@@ -71,7 +71,8 @@ def doctor_coverage(gold: Gold) -> DataFrame:
 
 def target_coverage(silver: Silver, year: int) -> DataFrame:
     """The share of target doctors visited in a year, by region and segment. Each person counts exactly once."""
-    in_year = silver.rows(FCT_VISIT).where(F.col("date_key").between(year * 10000 + 101, year * 10000 + 1231))
+    nearby = silver.rows_around(FCT_VISIT, lambda day: F.year(day) == year)
+    in_year = nearby.where(F.col("date_key").between(year * 10000 + 101, year * 10000 + 1231))
     person = {"doctor_key": "doctor_ref.doctor_key"}
     per_source_id = in_year.groupBy(*columns_behind(FCT_VISIT, in_year, person.values())).count()
     visited = silver.follow(per_source_id, FCT_VISIT, person).groupBy("doctor_key").agg(F.sum("count").alias("visits"))

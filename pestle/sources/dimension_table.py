@@ -12,7 +12,7 @@ from pestle.functions.dates import calendar_attribute
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.load import Load
 from pestle.operators.scd import merge_snapshot, new_dimension, with_parent_key
-from pestle.sources.table import PartitionedTable
+from pestle.sources.table import PartitionedTable, Table
 
 CLOSED_IN = "closed_in"
 STILL_OPEN = UNKNOWN_KEY
@@ -35,9 +35,14 @@ class DimensionTable:
     ):
         self.key = key
         self.natural_key = natural_key
-        self.keep_history = keep_history
+        self._keep_history = keep_history
         self._unknown = unknown
         self._table = PartitionedTable(spark, path, CLOSED_IN, rebalance=False)
+        self._collapsed = Table(spark, f"{path.rstrip('/')}_collapsed")
+
+    @property
+    def keep_history(self) -> bool:
+        return self._keep_history and not self._collapsed.exists()
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -63,13 +68,13 @@ class DimensionTable:
         """
         is_new = not self.exists()
         stored = None if is_new else self.read()
+        last_key = self._collapsed.read().first().last_key if self._collapsed.exists() else 0
         for parent_key, parent_id in (parent_ids or {}).items():
-            snapshot = with_parent_key(snapshot, stored, self.key, *self.natural_key, parent_id, parent_key)
+            snapshot = with_parent_key(snapshot, stored, self.key, *self.natural_key, parent_id, parent_key, last_key)
         if is_new:
             stored = new_dimension(snapshot, self.key, self._unknown)
-        merged = merge_snapshot(
-            stored, snapshot, self.key, self.natural_key, load, keep_history=self.keep_history, allow_empty=allow_empty
-        )
+        settings = dict(keep_history=self.keep_history, allow_empty=allow_empty, last_key=last_key)
+        merged = merge_snapshot(stored, snapshot, self.key, self.natural_key, load, **settings)
         if is_new or merged.has_changes:
             end = F.col("end_date")
             affected = merged.rows.where(end.isNull() | (end >= load.today.replace(day=1)))
@@ -79,8 +84,10 @@ class DimensionTable:
     def collapse_history(self) -> None:
         """Drop the closed versions and overwrite in place from now on.
 
-        Current members keep their keys. Members that were gone are forgotten, along with theirs.
+        Current members keep their keys. Members that were gone are forgotten, but their keys are never given out
+        again: a small table beside this one records the switch and the highest key so far.
         """
+        if not self._collapsed.exists():
+            self._collapsed.overwrite(self.read().agg(F.greatest(F.max(self.key), F.lit(0)).alias("last_key")))
         if not self._table.read().where(F.col(CLOSED_IN) != STILL_OPEN).isEmpty():
             self._table.overwrite(self.current().withColumn(CLOSED_IN, F.lit(STILL_OPEN)))
-        self.keep_history = False

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,11 @@ from pyspark.sql.types import StructType
 
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.operators.schema import check_columns, conform
-from pestle.runtime import matching_names
+from pestle.operators.upsert import Upsert
+from pestle.runtime import matching_names, move_file, temporary_folder
+
+# A partition is rewritten in few files once so many writes have added to it.
+MAX_WRITES = 32
 
 
 class Table:
@@ -35,8 +41,15 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table's rows and columns, or create it."""
-        rows.write.mode("overwrite").parquet(self.path)
+        """Replace the table's rows and columns, or create it. The old rows stay until all new ones are written."""
+        if self.exists():
+            with temporary_folder(self.spark, posixpath.dirname(self.path.rstrip("/")) or ".") as staging:
+                rows.write.parquet(staging)
+                rows.limit(0).write.mode("overwrite").parquet(self.path)
+                for name in matching_names(self.spark, f"{staging}/*.parquet"):
+                    move_file(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
+        else:
+            rows.write.mode("overwrite").parquet(self.path)
         self._schema = rows.schema
 
     def append(self, rows: DataFrame) -> None:
@@ -61,7 +74,7 @@ class Table:
 
 
 class PartitionedTable(Table):
-    """A table partitioned by one integer column that has few values, such as a month.
+    """A table partitioned by one integer column that has few values, such as a day or a month.
 
     Spark swaps a partition only once the whole job has succeeded. New rows may therefore be computed from the
     table itself, and a failed job leaves it as it was.
@@ -72,9 +85,14 @@ class PartitionedTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, partition: str, rebalance: bool = True):
         super().__init__(spark, path)
-        self.partition = partition
+        self._partition = partition
         self._rebalance = rebalance
 
+    @cached_property
+    def partition(self) -> str:
+        """The partition column. A table that exists keeps the one that it was created with."""
+        return next(matching_names(self.spark, f"{self.path}/*=*"), self._partition).partition("=")[0]
+
     def exists(self) -> bool:
         return any(map(self._some_file, self.partitions()))
 
@@ -99,6 +117,19 @@ class PartitionedTable(Table):
         else:
             self.overwrite(rows)
 
+    def apply(self, change: Upsert) -> None:
+        """Append to the partitions that only gain rows, then rewrite those that lose one.
+
+        In this order a failure in between loses no row, and repeating the upsert removes the doubles.
+        """
+        is_rewritten = F.col(self.partition).isin(list(change.rewritten))
+        if change.extended:
+            self.append(change.entering.where(~is_rewritten))
+        if change.rewritten:
+            self.replace_partitions(change.rows.where(is_rewritten), change.rewritten)
+        if fragmented := [value for value in change.extended if self._write_count(value) >= MAX_WRITES]:
+            self.replace_partitions(self.read().where(F.col(self.partition).isin(fragmented)))
+
     def overwrite_partition(self, rows: DataFrame, value: int) -> None:
         """Replace one partition by rows that come without the partition column."""
         shape = rows.withColumn(self.partition, F.lit(value)).schema
@@ -119,6 +150,10 @@ class PartitionedTable(Table):
     def _some_file(self, value: int, pattern: str = "*.parquet") -> str | None:
         return next(matching_names(self.spark, f"{self._folder(value)}/{pattern}"), None)
 
+    def _write_count(self, value: int) -> int:
+        """Spark names a file 'part-<task>-<id of the write>-...'."""
+        return len({name.split("-")[2] for name in matching_names(self.spark, f"{self._folder(value)}/part-*-*")})
+
     def _append(self, rows: DataFrame) -> None:
         self._balanced(rows).write.mode("append").partitionBy(self.partition).parquet(self.path)
 

@@ -7,7 +7,8 @@ winners, and one that is processed twice changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -16,17 +17,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pestle.jobs.silver import stamp_fact, with_keys
-from pestle.jobs.warehouse import FACT_PARTITION, Warehouse
+from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load, utc_now
 from pestle.operators.dedup import first_per_key, mark_latest_version
 from pestle.operators.joins import stack
 from pestle.operators.upsert import Upsert, upsert
 from pestle.plans.model import Fact
+from pestle.runtime import staged
 
 
 @dataclass
 class FactStream:
-    """Feeds one fact from the files that land in a folder. Keys come from the dimensions as stored at that moment."""
+    """Feeds one fact from the files that land in a folder.
+
+    Keys come from the dimensions as stored at that moment, and a full load repairs them later. The stream fails if
+    a dimension was never loaded, unless ``without`` names it.
+    """
 
     fact: Fact
     landing_folder: str
@@ -34,6 +40,7 @@ class FactStream:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     clock: Callable[[], datetime] = utc_now
+    without: Collection[str] = ()
 
     @property
     def checkpoint_folder(self) -> str:
@@ -56,15 +63,22 @@ class FactStream:
         fact, table = self.fact, self.warehouse.silver.facts[self.fact.name]
         arrived = self._archive(delivery, delivery_id).withColumn(fact.survivor_flag, F.lit(False))
         stamped = stamp_fact(fact.shaped(arrived, load.today), fact, load)
-        fresh = with_keys(stamped, fact, self.warehouse.silver, spread_by=["row_key"])
-        if table.exists():
-            self.apply(upsert(table.read(), fresh, fact.source.business_id, FACT_PARTITION, self._winners, stamped))
-        else:
-            self.apply(Upsert(self._winners(fresh.limit(0), fresh)))
+        fresh = with_keys(stamped, fact, self.warehouse.silver, self.without, spread_by=["row_key"])
+        stored = table.read() if table.exists() else fresh.limit(0)
+        with ExitStack() as copies:
+
+            def resolve(*rivals: DataFrame) -> DataFrame:
+                return copies.enter_context(staged(self._winners(*rivals)))
+
+            self.apply(upsert(stored, fresh, fact.source.business_id, table.partition, resolve, stamped))
 
     def apply(self, change: Upsert) -> None:
-        """Store the months that a delivery changes."""
-        self.warehouse.silver.facts[self.fact.name].replace_partitions(change.rows, change.partitions)
+        """Store what a delivery changes."""
+        table = self.warehouse.silver.facts[self.fact.name]
+        if table.exists():
+            table.apply(change)
+        else:
+            table.overwrite(change.entering)
 
     def _archive(self, delivery: DataFrame, delivery_id: int) -> DataFrame:
         """Each delivery has its own bronze partition, which a replay overwrites."""

@@ -8,11 +8,13 @@ import duckdb
 import pyarrow
 import pyarrow.parquet
 
+from pestle.plans.silver import DIMENSIONS
 from pestle.runtime import literal_rows
 from pestle.sources.readers import Source
 from pestle.sources.schemas import SCHEMAS
 
 STAMP = datetime(2025, 1, 1)
+ANY_DIMENSION = [dimension.name for dimension in DIMENSIONS]
 ARROW_TYPES = {
     "string": pyarrow.string(),
     "bigint": pyarrow.int64(),
@@ -95,6 +97,12 @@ def assert_matches_sql(frame, folder, statement):
     assert_same_rows(frame.collect(), expected)
 
 
+def read_column_types(path):
+    """The published columns of each query, from a file that lists them below each query's name."""
+    blocks = (block.splitlines() for block in Path(path).read_text(encoding="utf-8").split("\n\n"))
+    return {name: [tuple(column.split()) for line in lines for column in line.split(";")] for name, *lines in blocks}
+
+
 def data_files(folder):
     """The Parquet files below a folder. Spark names each write's files anew, so equal sets mean no rewrite."""
     return set(Path(folder).rglob("*.parquet"))

@@ -3,7 +3,9 @@
 import pytest
 
 from pestle import cli
-from tests.support import tuples, write_file, write_tables
+from tests.support import ANY_DIMENSION, tuples, write_file, write_tables
+
+ALONE = ["--without", *ANY_DIMENSION]
 
 
 def run(warehouse, *arguments):
@@ -14,9 +16,9 @@ def test_one_table_through_bronze_silver_and_a_reload(warehouse, tmp_path):
     source = ["--source", write_tables(tmp_path, prescriptions=[{"prescription_id": "a"}])]
     run(warehouse, "bronze", *source, "--table", "prescriptions", "--mode", "staged", "--executor-run-id", "caller")
     assert tuples(warehouse.bronze.tables["prescriptions"].read(), "executor_run_id") == [("caller",)]
-    run(warehouse, "silver", "--only", "fct_prescription", "--lookback-days", "1.5", "--load-id", "first")
+    run(warehouse, "silver", "--only", "fct_prescription", "--lookback-days", "1.5", "--load-id", "first", *ALONE)
     write_tables(tmp_path, prescriptions=[{"prescription_id": "b"}, {"prescription_id": "c"}])
-    run(warehouse, "reload", "prescriptions", *source, "--force-full", "--load-id", "second")
+    run(warehouse, "reload", "prescriptions", *source, "--force-full", "--load-id", "second", *ALONE)
     assert tuples(warehouse.log.read(), "load_id", "row_cnt") == [("first", 1), ("second", 2)]
 
 
@@ -30,12 +32,12 @@ def test_a_stream_stops_once_the_waiting_files_are_in(warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     write_file(landing / "today.parquet", "doctor_visits", [{"visit_id": "V"}])
-    run(warehouse, "stream", "fct_visit", "--source", str(landing))
+    run(warehouse, "stream", "fct_visit", "--source", str(landing), *ALONE)
     assert tuples(warehouse.silver.facts["fct_visit"].read(), "visit_id") == [("V",)]
 
 
 def test_a_backfill_may_begin_before_the_first_record(spark, warehouse, tmp_path):
     source = write_tables(tmp_path, products=[{"product_id": "P"}])
-    run(warehouse, "backfill", "product", "--source", source, "--at", "2020-01-01", "2026-01-01")
+    run(warehouse, "backfill", "product", "--source", source, "--at", "2020-01-01", "2026-01-01", "--allow-empty")
     versions = spark.read.parquet(f"{warehouse.root}/history/product")
     assert tuples(versions.selectExpr("product_id", "year(start_date)")) == [("N/A", 2000), ("P", 2026)]

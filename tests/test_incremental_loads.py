@@ -5,13 +5,15 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from pestle.jobs.control import BEGINNING, Watermarks
-from pestle.jobs.silver import load_silver, seed_static_tables
-from pestle.jobs.warehouse import Warehouse
+from pestle.jobs.silver import MissingDimension, load_silver, seed_static_tables
+from pestle.jobs.warehouse import BY_MONTH, Warehouse
 from pestle.load import Load
+from pestle.operators.scd import EmptySnapshot
 from pestle.plans.facts import FCT_ADVERSE_EVENT, FCT_PRESCRIPTION, FCT_SALES
 from pestle.reports.monitoring import load_history
+from pestle.sources import table as tables
 from pestle.sources.table import Table
-from tests.support import MemorySource, data_files, tuples
+from tests.support import ANY_DIMENSION, MemorySource, data_files, tuples
 
 NOON = datetime(2026, 3, 1, 12)
 SECOND = timedelta(seconds=1)
@@ -24,7 +26,8 @@ def entry(row_id, prescription_id, updated_at, day=JANUARY):
 
 def load_prescriptions(warehouse, load_id, entries, **settings):
     source = MemorySource(warehouse.spark, prescriptions=entries)
-    load_silver(source, warehouse, Load(load_id, datetime(2026, 8, 14)), only=["fct_prescription"], **settings)
+    settings = {"only": ["fct_prescription"], "without": ANY_DIMENSION} | settings
+    load_silver(source, warehouse, Load(load_id, datetime(2026, 8, 14)), **settings)
     return dict(tuples(warehouse.silver.rows(FCT_PRESCRIPTION), "prescription_id", "load_id"))
 
 
@@ -59,6 +62,46 @@ def test_an_edit_moves_a_row_to_another_month_and_a_copy_only_flags_the_first_en
     assert stored == [("copied", 2, 202602, True), ("moved", 1, 202602, False)]
 
 
+def test_new_ids_rewrite_no_file_and_a_correction_only_its_own_day(warehouse):
+    entries = [entry(1, "a", NOON, JANUARY), entry(2, "b", NOON, date(2026, 1, 16))]
+    load_prescriptions(warehouse, "first", entries)
+    first = data_files(f"{warehouse.root}/silver")
+    entries.append(entry(3, "c", NOON + SECOND, JANUARY))
+    load_prescriptions(warehouse, "second", entries)
+    second = data_files(f"{warehouse.root}/silver")
+    entries[1] = entry(2, "b", NOON + 2 * SECOND, date(2026, 1, 16))
+    assert load_prescriptions(warehouse, "third", entries) == {"a": "first", "b": "third", "c": "second"}
+    assert first < second
+    assert {path.parent.name for path in second ^ data_files(f"{warehouse.root}/silver")} == {"date_key=20260116"}
+
+
+def test_a_fact_keeps_its_layout_and_many_appends_are_compacted(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_WRITES", 2)
+    load_prescriptions(Warehouse(spark, warehouse.root, BY_MONTH), "first", [entry(1, "a", NOON)])
+    assert load_prescriptions(warehouse, "second", [entry(2, "b", NOON + SECOND)]) == {"a": "first", "b": "second"}
+    assert [path.parent.name for path in data_files(f"{warehouse.root}/silver")] == ["month_key=202601"]
+
+
+def test_a_missing_dimension_fails_the_load_and_leaves_the_watermark_alone(warehouse):
+    load_prescriptions(warehouse, "first", [entry(1, "a", NOON)])
+    with pytest.raises(MissingDimension, match=r"needs \['ref_product'\]"):
+        load_prescriptions(warehouse, "second", [entry(2, "b", NOON + SECOND)], without=["ref_doctor", "ref_employee"])
+    assert tuples(warehouse.log.read("second"), "status") == [("Failed",)]
+    assert warehouse.watermarks.get("fct_prescription") == NOON
+    assert warehouse.silver.rows(FCT_PRESCRIPTION).count() == 1
+
+
+def test_a_source_may_have_no_chains_but_may_not_lose_them_all(spark, warehouse):
+    def load(hour, chain):
+        source = MemorySource(spark, customers=[{"customer_id": "C", "chain_name": chain}])
+        load_silver(source, warehouse, Load("any", NOON.replace(hour=hour)), only=["dim_chain"])
+        return warehouse.silver.dimensions["dim_chain"].current().count()
+
+    assert (load(1, None), load(2, "Chain")) == (1, 2)
+    with pytest.raises(EmptySnapshot):
+        load(3, None)
+
+
 def test_a_full_load_drops_deleted_rows_and_may_move_the_watermark_back(warehouse):
     load_prescriptions(warehouse, "first", [entry(1, "deleted", datetime(2030, 1, 1), FEBRUARY)])
     assert load_prescriptions(warehouse, "full", [entry(2, "hidden", NOON)], force_full=True) == {"hidden": "full"}
@@ -101,7 +144,7 @@ def test_a_follow_up_takes_the_latest_mark_off_the_earlier_version(spark, wareho
     ]
     for count in (1, 2):
         source = MemorySource(spark, adverse_events=reports[:count])
-        load_silver(source, warehouse, Load(f"load-{count}"), only=["fct_adverse_event"])
+        load_silver(source, warehouse, Load(f"load-{count}"), only=["fct_adverse_event"], without=ANY_DIMENSION)
     versions = warehouse.silver.rows(FCT_ADVERSE_EVENT)
     assert tuples(versions, "case_version", "is_latest_version") == [(1, False), (2, True)]
 
@@ -112,8 +155,9 @@ def test_merging_customers_changes_no_fact_row_and_a_late_customer_needs_a_full_
     def load(hour, numbers, **settings):
         customers = [{"customer_id": name, "edrpou": number} for name, number in numbers.items()]
         source = MemorySource(spark, customers=customers, sales_orders=lines)
-        tables = ["dim_client_account", "ref_client_account", "fct_sales"]
-        load_silver(source, warehouse, Load(f"at-{hour}", NOON.replace(hour=hour)), only=tables, **settings)
+        names = ["dim_client_account", "ref_client_account", "fct_sales"]
+        settings["without"] = ANY_DIMENSION
+        load_silver(source, warehouse, Load(f"at-{hour}", NOON.replace(hour=hour)), only=names, **settings)
         account = "customer_ref.account.customer_id"
         return tuples(warehouse.silver.select(FCT_SALES, "customer_id", "customer_ref_key", "load_id", account=account))
 

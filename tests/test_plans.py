@@ -3,9 +3,8 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
-from pestle.operators import ordering
+from pestle.operators import ordering, upsert
 from pestle.operators.upsert import rows_of_changed_keys
 from pestle.plans.marts import AGG_SALES_MONTHLY
 from pestle.queries import audits, business, dimensions, history, marts
@@ -28,11 +27,16 @@ def test_a_mart_never_shuffles_its_fact_to_join_small_dimensions(spark, odd_fold
     assert not re.search("SortMergeJoin|ShuffledHashJoin|SinglePartition", plan)
 
 
-@pytest.mark.parametrize(("limit", "is_shuffled"), [("10m", False), ("20k", False), ("-1", True)])
-def test_unchanged_rows_are_shuffled_only_as_a_last_resort(spark, set_broadcast_limit, limit, is_shuffled):
+@pytest.mark.parametrize(
+    ("limit", "listed", "is_shuffled"), [("10m", 0, False), ("20k", 0, False), ("-1", 10, False), ("-1", 9, True)]
+)
+def test_unchanged_rows_are_shuffled_only_as_a_last_resort(
+    spark, set_broadcast_limit, monkeypatch, limit, listed, is_shuffled
+):
     set_broadcast_limit(limit)
+    monkeypatch.setattr(upsert, "LISTED_IDS", listed)
     rows = spark.range(40_000).selectExpr("id", "md5(string(IF(id < 10, id + 20000, id))) AS key")
-    with rows_of_changed_keys(rows, F.col("id") >= 20_000, "key", "id") as touched:
+    with rows_of_changed_keys(rows.where("id >= 20000"), rows.where("id < 20000"), "key", "id") as touched:
         assert ("hashpartitioning" in physical_plan(touched)) == is_shuffled
         assert tuples(touched, "id") == [(number,) for number in [*range(10), *range(20_000, 40_000)]]
 

@@ -127,6 +127,22 @@ def test_collapsing_keeps_keys_and_is_repeatable(spark, tmp_path):
     assert tuples(table.read(), "id", "thing_key") == [("A", 1), ("B", 2), ("D", 4), ("N/A", -1)]
 
 
+def test_a_collapse_outlasts_reopening_and_frees_no_key(spark, tmp_path):
+    table = merged_table(spark, tmp_path, [T1])
+    table.merge(snapshot(spark, {"A": 10}), load_at(T2))
+    table.collapse_history()
+    reopened = DimensionTable(spark, str(tmp_path), "thing_key", ["id"])
+    reopened.merge(snapshot(spark, {"A": 11, "E": 50}), load_at(T3))
+    assert tuples(reopened.read(), "id", "thing_key", "value") == [("A", 1, 11), ("E", 4, 50), ("N/A", -1, 0)]
+
+
+@pytest.mark.parametrize("keep_history", [True, False])
+def test_an_empty_first_snapshot_is_refused(spark, tmp_path, keep_history):
+    with pytest.raises(InvalidSnapshot, match="empty"):
+        merged_table(spark, tmp_path, [], keep_history).merge(snapshot(spark, []), load_at(T1))
+    assert not data_files(tmp_path)
+
+
 def test_a_new_attribute_can_be_tracked_from_now_on(spark, tmp_path):
     merged_table(spark, tmp_path, [T1]).add_column("colour", "string")
     reopened = DimensionTable(spark, str(tmp_path), "thing_key", ["id"])

@@ -1,12 +1,15 @@
 """Reading sources, storing tables and exporting them."""
 
 import csv
+import time
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from pestle import runtime
 from pestle.operators.schema import SchemaMismatch
 from pestle.operators.upsert import upsert
 from pestle.runtime import literal_rows, shared_folder, staged
@@ -45,8 +48,8 @@ def test_an_upsert_moves_a_key_and_rewrites_only_its_partitions(spark, tmp_path)
     table.overwrite(monthly(spark, ("a", 1, 1), ("b", 1, 2), ("c", 1, 3)))
     untouched = data_files(tmp_path / "month=3")
     change = upsert(table.read(), monthly(spark, ("a", 2, 2), ("d", 2, 4)), "id", "month")
-    assert change.partitions == {1, 2, 4}
-    table.replace_partitions(change.rows, change.partitions)
+    assert (change.rewritten, change.extended) == ({1}, {2, 4})
+    table.apply(change)
     assert tuples(spark.read.parquet(str(tmp_path))) == [("a", 2, 2), ("b", 1, 2), ("c", 1, 3), ("d", 2, 4)]
     assert data_files(tmp_path / "month=3") == untouched
 
@@ -59,6 +62,23 @@ def test_a_failed_overwrite_leaves_a_partitioned_table_as_it_was(spark, tmp_path
     assert tuples(table.read()) == [("a", 1, 1), ("b", 0, 2)]
 
 
+def test_a_failed_overwrite_leaves_a_plain_table_as_it_was(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "plain"))
+    table.overwrite(spark.range(2))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.overwrite(table.read().selectExpr("5 DIV id AS id"))
+    assert tuples(table.read()) == [(0,), (1,)]
+    table.overwrite(table.read().selectExpr("id + 5 AS moved"))
+    assert tuples(spark.read.parquet(table.path), "moved") == [(5,), (6,)]
+    assert [path.name for path in tmp_path.iterdir()] == ["plain"]
+
+
+def test_metrics_that_never_arrive_are_read_from_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "METRICS_WAIT_SECONDS", 0)
+    monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(5)))
+    assert runtime.measured_checkpoint(spark.range(4), total="sum(id)")[1] == {"total": 6}
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     PartitionedTable(spark, str(tmp_path), "month").overwrite(monthly(spark))
     reopened = PartitionedTable(spark, str(tmp_path), "month")

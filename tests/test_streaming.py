@@ -4,7 +4,8 @@ from datetime import date, datetime
 import pyarrow.parquet
 import pytest
 
-from pestle.jobs.silver import load_silver
+from pestle.jobs.bronze import Stamps, copy_to_bronze
+from pestle.jobs.silver import MissingDimension, load_silver
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
 from pestle.plans.facts import FCT_ADVERSE_EVENT, FCT_SALES
@@ -12,7 +13,7 @@ from pestle.plans.silver import LiveSilver
 from pestle.sources.readers import FileSource
 from pestle.streaming.facts import FactStream
 from pestle.streaming.stock_flows import StockFlowStream
-from tests.support import MemorySource, tuples, write_file
+from tests.support import ANY_DIMENSION, MemorySource, tuples, write_file
 
 NOW = datetime(2026, 8, 14, 9)
 
@@ -31,7 +32,8 @@ def test_overlapping_deliveries_in_any_order_give_the_batch_result(spark, odd_fo
     deliveries = [rows[0::3] + rows[:20] * 2, rows[1::3], [], rows[2::3] + rows[:40]]
     for number, delivery in enumerate(deliveries):
         write_file(landing / f"{number}.parquet", fact.source.name, delivery)
-        FactStream(fact, str(landing), Warehouse(spark, warehouse.root), clock=lambda: NOW).catch_up()
+        reopened = Warehouse(spark, warehouse.root)
+        FactStream(fact, str(landing), reopened, clock=lambda: NOW, without=ANY_DIMENSION).catch_up()
     batch = LiveSilver(FileSource(spark, odd_folder), NOW.date()).rows(fact).withColumnRenamed("row_id", "row_key")
     assert tuples(warehouse.silver.rows(fact), *batch.columns) == tuples(batch)
     assert warehouse.bronze.deliveries[fact.source.name].read().count() == sum(map(len, deliveries))
@@ -41,7 +43,7 @@ def test_a_replay_changes_nothing_and_an_edited_row_replaces_itself(spark, wareh
     def delivery(**values):
         return MemorySource(spark, sales_orders=[{"order_line_id": "L", **values}]).read("sales_orders")
 
-    stream = FactStream(FCT_SALES, str(landing), warehouse)
+    stream = FactStream(FCT_SALES, str(landing), warehouse, without=ANY_DIMENSION)
     stream.take_delivery(delivery(status="NEW"), 0)
     first = tuples(warehouse.silver.rows(FCT_SALES))
     stream.take_delivery(delivery(status="NEW"), 0)
@@ -60,7 +62,7 @@ def test_a_displaced_movement_leaves_its_month_even_if_the_delivery_is_interrupt
     def crash(*_):
         raise OSError("power cut")
 
-    stream = StockFlowStream(str(landing), warehouse)
+    stream = StockFlowStream(str(landing), warehouse, without=ANY_DIMENSION)
     deliver(row_id=2, month=1, quantity=10)
     stream.catch_up()
     assert tuples(stream.totals.read(), "month_start", "movement_cnt", "qty_net") == [(date(2026, 1, 1), 1, 10)]
@@ -78,7 +80,38 @@ def test_totals_start_from_the_movements_that_are_already_stored(spark, warehous
         record = {"row_id": month, "movement_id": f"M{month}", "movement_date": datetime(2026, month, 5)}
         return MemorySource(spark, inventory_movements=[record])
 
-    load_silver(movement(1), warehouse, Load("batch", NOW), only=["fct_inventory_movement"])
-    stream = StockFlowStream(str(landing), warehouse)
+    load_silver(movement(1), warehouse, Load("batch", NOW), only=["fct_inventory_movement"], without=ANY_DIMENSION)
+    stream = StockFlowStream(str(landing), warehouse, without=ANY_DIMENSION)
     stream.take_delivery(movement(2).read("inventory_movements"), 0)
     assert tuples(stream.totals.read(), "month_start") == [(date(2026, 1, 1),), (date(2026, 2, 1),)]
+
+
+def test_a_delivery_leaves_the_other_groups_of_its_month_as_they_were(spark, warehouse, landing):
+    stream = StockFlowStream(str(landing), warehouse, without=ANY_DIMENSION)
+    for number, product in enumerate([None, "P", None], start=1):
+        movement = {"row_id": number, "movement_id": f"M{number}", "product_id": product, "movement_type": "IN"}
+        movement |= {"quantity": 10**number, "movement_date": datetime(2026, 1, number)}
+        stream.take_delivery(MemorySource(spark, inventory_movements=[movement]).read("inventory_movements"), number)
+    assert tuples(stream.totals.read(), "product_id", "qty_in") == [(None, 1010), ("P", 100)]
+
+
+def test_a_stream_refuses_to_run_without_its_dimensions(spark, warehouse, landing):
+    with pytest.raises(MissingDimension):
+        FactStream(FCT_SALES, str(landing), warehouse).take_delivery(MemorySource(spark).read("sales_orders"), 0)
+
+
+def test_a_full_load_keeps_streamed_lines_and_repairs_their_keys(spark, warehouse, landing):
+    def full_load(source, copied):
+        copy_to_bronze(source, warehouse, Stamps(Load("copy", NOW)), only=copied)
+        names = ["dim_client_account", "ref_client_account", "fct_sales"]
+        load_silver(warehouse.bronze, warehouse, Load("full", NOW), force_full=True, only=names, without=ANY_DIMENSION)
+        return tuples(warehouse.silver.rows(FCT_SALES), "order_line_id", "customer_ref_key", "is_src_duplicate")
+
+    both = {"row_id": 1, "order_line_id": "both"}
+    lines = [both, {"row_id": 2, "order_line_id": "streamed", "customer_id": "C", "updated_at": NOW}]
+    stream = FactStream(FCT_SALES, str(landing), warehouse, without=ANY_DIMENSION)
+    stream.take_delivery(MemorySource(spark, sales_orders=lines).read("sales_orders"), 0)
+    source = MemorySource(spark, customers=[{"customer_id": "C"}], sales_orders=[both])
+    repaired = [("both", -1, False), ("streamed", 1, False)]
+    assert full_load(source, "customers") == full_load(source, "sales_orders") == repaired
+    assert warehouse.watermarks.get("fct_sales") == datetime(2025, 1, 1)

@@ -10,6 +10,7 @@ import pytest
 from pestle import cli
 from pestle.functions.dates import CALENDAR_ATTRIBUTES
 from pestle.jobs.cycle import reload_from
+from pestle.jobs.gold import replace_gold_table
 from pestle.jobs.silver import load_silver
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
@@ -96,9 +97,38 @@ def test_every_attribute_reads_alike_from_gold_from_silver_and_from_the_source(b
     assert stored and live == [stored, stored]
 
 
-def test_a_filter_on_the_period_reaches_the_files_of_a_mart(built):
-    plan = physical_plan(sales.top_products(built.gold, 2026))
-    assert re.search(r"PushedFilters: \[[^]]*EqualTo\(year_num,2026\)", plan)
+@pytest.mark.parametrize(
+    ("measure", "is_live", "partition"),
+    [("sales_amount", False, "year_num"), ("daily_packs", False, "month_key"), ("sales_amount", True, "date_key")],
+)
+def test_a_filter_on_the_period_prunes_the_partitions_of_marts_and_facts(built, measure, is_live, partition):
+    gold = LiveGold(built.silver) if is_live else built.gold
+    plan = physical_plan(evaluate(gold, [measure], where={"fiscal_year": 2026}))
+    assert re.search(rf"PartitionFilters: \[[^]]*{partition}", plan)
+
+
+@pytest.mark.parametrize(
+    ("attribute", "known", "unknown"),
+    [
+        ("region", "case_cnt", "qty_in"),
+        ("employee_name", "visit_cnt", "prescriptions_cnt"),
+        ("warehouse_name", "movement_cnt", "sales_per_visit"),
+        ("calendar_date", "daily_packs", "sales_amount"),
+    ],
+)
+def test_all_measures_can_be_asked_for_by_what_only_some_marts_know(built, attribute, known, unknown):
+    result = evaluate(built.gold, list(MEASURES), [attribute])
+    (total,) = evaluate(built.gold, [known]).first()
+    assert tuples(result.selectExpr(f"sum({known})", f"count({unknown})")) == [(total, 0)]
+
+
+def test_a_failed_gold_write_leaves_the_earlier_table_readable(copy):
+    for name in ("agg_sales_monthly", "gold_dim_product"):
+        table, before = copy.gold.tables[name], copy.gold.table(name).count()
+        failing = table.read().drop("load_id", "load_time").where("assert_true(product_key < 3) IS NULL")
+        with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+            replace_gold_table(table, failing, LATER)
+        assert table.read().count() == before > 0
 
 
 def test_coverage_is_given_only_where_one_month_is_in_scope(built):
@@ -106,6 +136,7 @@ def test_coverage_is_given_only_where_one_month_is_in_scope(built):
         return evaluate(built.gold, ["doctors_covered"], where=where).first()[0]
 
     assert covered(year_month="2026-07") == covered(year_num=2026, month_num=[7]) > 0
+    assert covered(year_num=2026, month_name_short="JUL") == covered(month_year="JUL-2026") == covered(month_key=202607)
     assert covered(year_num=2026) is None
     assert covered(year_month=["2026-07", "2026-08"]) is None
 
@@ -152,6 +183,13 @@ def test_a_reload_touches_only_what_derives_from_its_root(spark, copy):
     assert tuples(copy.silver.select(SILVER_TABLES["fct_visit"], activity="activity_type.name")) == [("Webinar",)]
 
 
+@pytest.mark.parametrize(("root", "dimensions"), [("dim_date", []), ("dim_atc_class", ["dim_product", "ref_product"])])
+def test_a_reload_from_a_static_table_logs_exactly_its_dependents(copy, root, dimensions):
+    reload_from(root, copy.bronze, copy, LATER)
+    logged = [name for (name,) in tuples(copy.log.read("later"), "object_name")]
+    assert logged == sorted([*dimensions, *copy.silver.facts])
+
+
 def test_an_unknown_root_fails_before_anything_is_written(spark, warehouse):
     with pytest.raises(ValueError, match="neither"):
         reload_from("invoices", MemorySource(spark), warehouse, LATER)
