@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the time zone, so the tests run in one that is far from UTC.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.driver.memory": "6g",
