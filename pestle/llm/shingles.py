@@ -7,13 +7,13 @@ words. A shorter text has its whole sequence as one shingle, and a text without
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pestle.llm.arrays import bounds_of, byte_strings, ranges, run_starts, scramble, string_bytes
 from pestle.llm.texts import map_chunks, split_words
@@ -21,6 +21,8 @@ from pestle.llm.texts import map_chunks, split_words
 BUCKET_SHINGLES = 1_000_000
 SEVERAL_OWNERS = np.iinfo(np.int64).min
 
+_PACKS = "bucket long, keys binary, values binary"
+
 
 def shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     words = text.lower().split()
@@ -53,28 +55,49 @@ def count_private(texts: DataFrame, owner: str, width: int, total_shingles: int,
     """``private``: how many of each owner's shingles no other owner has. Owners with none have no row.
 
     Only shingles that hash into the given ``share`` of all hashes are looked at. Like a collision, that can only
-    lower a count. Hashes travel packed, in buckets of a bounded size, and a chunk sends each of them once.
+    lower a count. Hashes go to buckets of a bounded size, each once per chunk, and counts come back to buckets of
+    owners. Both travel packed, and neither can outnumber the shingles.
     """
-    last = int(share * 2**64) - 1
-    bucket_span = min(last // max(math.ceil(total_shingles * share / BUCKET_SHINGLES), 1) + 1, last)
+    last, buckets = int(share * 2**64) - 1, max(math.ceil(total_shingles * share / BUCKET_SHINGLES), 1)
 
     def scatter(chunk: pa.RecordBatch) -> list:
         hashes, bounds = shingle_hashes(chunk["text"], width)
         wanted = np.flatnonzero(hashes <= last)
-        hashes, owners = _sole_owners(hashes[wanted], np.repeat(np.asarray(chunk[owner]), np.diff(bounds))[wanted])
-        buckets, sizes = np.unique(hashes // bucket_span, return_counts=True)
-        return [buckets, *(byte_strings(values, bounds_of(sizes) * values.itemsize) for values in (hashes, owners))]
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = owners = np.empty(0, np.int64)
-        for batch in batches:
-            more_hashes, more_owners = (string_bytes(batch[name])[0].view(np.int64) for name in ("hashes", "owners"))
-            hashes, owners = _sole_owners(np.append(hashes, more_hashes), np.append(owners, more_owners))
-        yield pa.record_batch(list(np.unique(owners[owners != SEVERAL_OWNERS], return_counts=True)), [owner, "private"])
-
-    packs = map_chunks(texts.select(owner, "text"), scatter, "bucket long, hashes binary, owners binary")
-    by_bucket = packs.groupBy("bucket").applyInArrow(gather, f"{owner} long, private long")
-    return by_bucket.groupBy(owner).agg(F.sum("private").alias("private"))
+        owners = np.repeat(np.asarray(chunk[owner]), np.diff(bounds))
+        return _pack(*_sole_owners(hashes[wanted], owners[wanted]), buckets).columns
+
+    def count(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, owners = _reduce(packs, _sole_owners)
+        yield _pack(*np.unique(owners[owners != SEVERAL_OWNERS], return_counts=True), buckets)
+
+    def add_up(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch(list(_reduce(packs, _totals)), [owner, "private"])
+
+    hashes_by_bucket = map_chunks(texts.select(owner, "text"), scatter, _PACKS).groupBy("bucket")
+    counts_by_bucket = hashes_by_bucket.applyInArrow(count, _PACKS).groupBy("bucket")
+    return counts_by_bucket.applyInArrow(add_up, f"{owner} long, private long")
+
+
+def _pack(keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Pairs of 64-bit numbers as one row for each bucket that a key hashes to."""
+    targets = (scramble(keys) % buckets).astype(np.int64)
+    order, (used, sizes) = np.argsort(targets), np.unique(targets, return_counts=True)
+    packed = (byte_strings(side[order], bounds_of(sizes) * side.itemsize).cast(pa.binary()) for side in (keys, values))
+    return pa.record_batch([used, *packed], ["bucket", "keys", "values"])
+
+
+def _reduce(packs: Iterator[pa.RecordBatch], merge: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """Merge packs batch by batch, so that a key takes room only once however often it comes."""
+    keys = values = np.empty(0, np.int64)
+    for batch in packs:
+        more_keys, more_values = (string_bytes(batch[name])[0].view(np.int64) for name in ("keys", "values"))
+        keys, values = merge(np.append(keys, more_keys), np.append(values, more_values))
+    return keys, values
+
+
+def _totals(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
 
 
 def _sole_owners(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
