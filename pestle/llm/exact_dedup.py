@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pestle.llm.expressions import let
-from pestle.llm.steps import attach, keep_one_per_group, store
+from pestle.llm.steps import attach, keep_one_per_group, store, store_outcome
 from pestle.llm.texts import row_key, whole_text
 from pestle.operators.joins import stack
 from pestle.runtime import literal_rows
@@ -38,17 +38,7 @@ def group_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     Null and empty texts form one group. Repeated rows each count towards the size and get the same answer. A null
     id loses to any other, and is kept only in a group that has no other. An empty table gives an empty result.
     """
-    sample = docs.sample(1 / SAMPLE_ONE_IN, seed=1)
-    named = store(_name(_blocks(docs, block_bytes), _blocks(sample, block_bytes), ["block"]))
-    rows = named.where("position = 0").select("row_key", "doc_id", "text_sha256")
-    widest = named.agg(F.max("width")).first()[0] or 1
-    identities = [_finished(named, 0).distinct()]
-    for level in range(1, (widest - 1).bit_length() + 1):
-        pairs = _pairs(named.where("width > 1"))
-        named = store(_name(pairs, pairs.where(F.hash("row_key") % SAMPLE_ONE_IN == 0), ["left", "right"]))
-        identities.append(_finished(named, level))
-
-    identified = store(rows.join(stack(identities), "row_key"))
+    identified = store_outcome(lambda rows: _identify(rows, block_bytes), docs)
     groups = identified.groupBy("level", "name").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     grouped = attach(identified, groups, "level", "name", spread_by=["row_key"])
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
@@ -60,6 +50,19 @@ def drop_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     return keep_one_per_group(docs, group_copies(docs, block_bytes), "level", "name")
 
 
+def _identify(docs: DataFrame, block_bytes: int) -> DataFrame:
+    sample = docs.sample(1 / SAMPLE_ONE_IN, seed=1)
+    named = store(_name(_blocks(docs, block_bytes), _blocks(sample, block_bytes), ["block"]))
+    rows = named.where("position = 0").select("row_key", "doc_id", "text_sha256")
+    widest = named.agg(F.max("width")).first()[0] or 1
+    identities = [_finished(named, 0).distinct()]
+    for level in range(1, (widest - 1).bit_length() + 1):
+        pairs = _pairs(named.where("width > 1"))
+        named = store(_name(pairs, pairs.where(F.hash("row_key") % SAMPLE_ONE_IN == 0), ["left", "right"]))
+        identities.append(_finished(named, level))
+    return rows.join(stack(identities), "row_key")
+
+
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """Each ``block`` with its ``position`` among the ``width`` blocks of its text. An empty text has one."""
 

@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from pestle.llm.components import stars
 from pestle.llm.pigeonhole import Pigeonhole
 from pestle.llm.shingles import count_private, shingle_hashes, shingle_set
-from pestle.llm.steps import attach, keep_one_per_group, most_frequent, store, store_numbered
+from pestle.llm.steps import (
+    attach,
+    keep_one_per_group,
+    most_frequent,
+    store,
+    store_numbered,
+    store_outcome,
+    text_filter,
+)
 from pestle.llm.texts import map_chunks, map_texts, row_key, whole_text
 from pestle.operators.joins import Lookup, keep_matching, look_up, stack
 
@@ -76,15 +84,7 @@ class JaccardJoin:
         answer. A null id never names a component that has another. As rows that share an id need not share a
         component, the key ``component`` is returned too, with ``row_key``. An empty table gives an empty result.
         """
-        index = self._index(docs)
-        joined = stars(self._verify(_best_pivots(index.hits), index.sets).select("set", "other"))
-        joined = stars(joined.union(self._bridges(index, joined)))
-
-        rooted = _with_centres(index.sets.select("set", "digest"), joined).select("digest", "centre")
-        linked = F.coalesce(F.col("centre").cast("string").cast("binary"), "digest")
-        component = F.when(F.col("size") > 0, linked).otherwise(F.col("row_key")).alias("component")
-        labelled = attach(index.rows, rooted, "digest", spread_by=["row_key"])
-        members = store(labelled.select("doc_id", "row_key", "size", component))
+        members = store_outcome(self._members, docs)
         names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
         named = attach(members, names, "component", spread_by=["row_key"])
         return named.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "component", "row_key")
@@ -104,6 +104,17 @@ class JaccardJoin:
         verified = self._verify(candidates, index.sets)
         return verified.select("digest", "other_digest", "intersection", "union"), index.rows.select("doc_id", "digest")
 
+    def _members(self, docs: DataFrame) -> DataFrame:
+        index = self._index(docs)
+        joined = stars(self._verify(_best_pivots(index.hits), index.sets).select("set", "other"))
+        joined = stars(joined.union(self._bridges(index, joined)))
+
+        rooted = _with_centres(index.sets.select("set", "digest"), joined).select("digest", "centre")
+        linked = F.coalesce(F.col("centre").cast("string").cast("binary"), "digest")
+        component = F.when(F.col("size") > 0, linked).otherwise(F.col("row_key")).alias("component")
+        labelled = attach(index.rows, rooted, "digest", spread_by=["row_key"])
+        return labelled.select("doc_id", "row_key", "size", component)
+
     def _largest_partner(self) -> Column:
         """The largest set that can still link with one of this ``size``, given its ``private`` shingles."""
         return F.expr(f"(size - private) * {100 + self.percent} DIV {self.percent} - size")
@@ -132,7 +143,7 @@ class JaccardJoin:
         sliced = with_private(owners, texts, "owner", SCREEN_MARGIN * (101 - self.percent) / 100)
         passed = store(sliced.where(self._may_link() | F.col("clashes")).select("owner"))
 
-        distinct = texts.select("owner", "digest", "text").join(passed, "owner", "left_semi").distinct()
+        distinct = texts.select("owner", "digest", "text").join(text_filter(passed), "owner", "left_semi").distinct()
         numbered = store_numbered(distinct.join(rows.select("digest", "size").distinct(), "digest"), "set")
         hopeful = with_private(numbered, numbered, "set", 1.0).where(self._may_link())
         largest = self._largest_partner().alias("largest")
@@ -202,7 +213,7 @@ class JaccardJoin:
         return look_up(pairs, [Lookup.by(sets, "set"), Lookup.by(_as_other(sets), "other")], spread_by=["set", "other"])
 
     def _compare(self, pairs: DataFrame) -> DataFrame:
-        """Replace the two texts of each pair by their exact ``intersection`` and ``union``, and whether it ``links``."""
+        """Replace the texts of each pair by the exact ``intersection`` and ``union``, and whether it ``links``."""
         width, kept = self.width, pairs.drop("text", "other_text").schema
 
         def compare(chunk: pa.RecordBatch) -> list:

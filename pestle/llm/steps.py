@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,20 +12,43 @@ from pyspark.sql import functions as F
 from pestle.functions.sql import quoted
 from pestle.llm.texts import row_key
 from pestle.operators.joins import Lookup, look_up
-from pestle.runtime import materialize
+from pestle.runtime import broadcast_limit, fits_in, shared_folder, temporary_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Keys up to this size are broadcast to spare the texts a shuffle, even where the session's own limit is lower.
+TEXT_FILTER_BYTES = 16 * 1024 * 1024
+
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, where it outlives any executor, and free the step's shuffles."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
+    spark = rows.sparkSession
+    path = f"{_step_folder.get() or shared_folder(spark)}/pestle-step-{uuid.uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        rows.write.parquet(path)
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def store_outcome(steps: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """Store what some steps make of the documents, and remove everything that they stored on the way."""
+    with temporary_folder(docs.sparkSession, shared_folder(docs.sparkSession)) as own_folder:
+        outer = _step_folder.set(own_folder)
+        try:
+            outcome = steps(docs)
+        finally:
+            _step_folder.reset(outer)
+        return store(outcome)
+
+
+def text_filter(keys: DataFrame) -> DataFrame:
+    """Stored keys to join with whole texts: broadcast if they fit ``TEXT_FILTER_BYTES``, and shuffled beyond."""
+    is_small = broadcast_limit(keys.sparkSession) > 0 and fits_in(keys, TEXT_FILTER_BYTES)
+    return F.broadcast(keys) if is_small else keys
 
 
 def store_numbered(rows: DataFrame, name: str) -> DataFrame:
@@ -60,9 +85,9 @@ def keep_one_per_group(docs: DataFrame, members: DataFrame, *group: str) -> Data
     exceptions = store(affected.selectExpr("row_key", "row_key = winner AS won"))
 
     keyed = docs.select(row_key(), F.struct(*map(quoted, docs.columns)).alias("document"))
-    staying = keyed.join(exceptions, "row_key", "left_anti")
+    staying = keyed.join(text_filter(exceptions), "row_key", "left_anti")
     repeated = exceptions.where("won")
     if not repeated.isEmpty():
-        rivals = keyed.join(repeated, "row_key", "left_semi").groupBy("row_key")
+        rivals = keyed.join(text_filter(repeated), "row_key", "left_semi").groupBy("row_key")
         staying = staying.unionByName(rivals.agg(F.min_by("document", F.to_json("document")).alias("document")))
     return staying.select("document.*")

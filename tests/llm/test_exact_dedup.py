@@ -1,12 +1,14 @@
 import hashlib
 import itertools
 import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from pestle.llm import exact_dedup, queries
 from pestle.llm.exact_dedup import drop_copies, group_copies
 from pestle.llm.statements import EXACT_COPIES_SQL
+from pestle.runtime import shared_folder
 from tests.llm.support import ODD_ROWS, assert_matches_statement, documents, prose
 from tests.support import assert_same_rows, tuples
 
@@ -48,6 +50,12 @@ def test_an_empty_table(spark):
     assert drop_copies(documents(spark, [])).count() == 0
 
 
+def test_only_the_outcome_stays_in_the_shared_folder(spark):
+    before = set(Path(shared_folder(spark)).iterdir())
+    assert group_copies(documents(spark, [(1, "two blocks")]), block_bytes=8).count() == 1
+    assert len(set(Path(shared_folder(spark)).iterdir()) - before) == 1
+
+
 def test_a_block_that_a_third_of_all_rows_share_is_spread(spark, no_coalescing):
     symbols = spark.range(30_000).selectExpr("id AS row_key", "0 AS position", "IF(id % 3 = 0, 0, id) AS block")
     named = exact_dedup._name(symbols, symbols.sample(0.02, seed=1), ["block"])
