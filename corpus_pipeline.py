@@ -16,6 +16,8 @@ from pestle.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, fit_quality, read_t
 from pestle.llm.secret_scan import SecretScanner
 from pestle.llm.steps import store
 
+BYTES_PER_TOKEN = 4
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the compression classifier accepts. A null text scores as empty; without labels all stay."""
@@ -42,7 +44,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every row, with its token ``ids`` and its place in a sequence. A null text is empty."""
-    return pack(token_pieces(docs), SEQUENCE_TOKENS)
+    # The ids are as large as the corpus. An estimate of their pieces lets them move once without being stored.
+    rows, size = docs.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+    return pack(token_pieces(docs), SEQUENCE_TOKENS, expected=rows + size // (BYTES_PER_TOKEN * SEQUENCE_TOKENS))
 
 
 STAGES = [

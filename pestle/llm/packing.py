@@ -63,17 +63,23 @@ class OpenBins:
             tree[node] = max(tree[2 * node], tree[2 * node + 1])
 
 
-def pack(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES, expected: int | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` of 1 to ``capacity``.
 
-    Every row gets a place of its own, also if it is repeated; a sequence is filled from 0 without gaps. Pieces of
-    equal length are placed in their stored order. Other columns are carried along, except that the two new ones
-    replace their namesakes. No pieces give no rows.
+    Every row gets a place of its own, also if it is repeated; a sequence is filled from 0 without gaps. Other
+    columns are carried along, except that the two new ones replace their namesakes. No pieces give no rows.
+
+    The pieces are stored to count them, and those of equal length are placed in their stored order. Passing roughly
+    how many are ``expected`` saves that copy. A hash of each row then decides, so repeated rows share a shard.
     """
-    carried = pieces.drop("sequence_id", "offset")
-    stored = store_numbered(carried.select(F.struct("*").alias("piece"), "length"), "number")
-    shards = max(math.ceil(stored.count() / shard_pieces), 1)
-    dealt = stored.withColumn("shard", F.pmod(F.hash("number"), shards)).repartition("shard")
+    numbered = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), "length")
+    if expected is None:
+        numbered = store_numbered(numbered, "number")
+        expected = numbered.count()
+    else:
+        numbered = numbered.withColumn("number", F.xxhash64("piece"))
+    shards = max(math.ceil(expected / shard_pieces), 1)
+    dealt = numbered.withColumn("shard", F.pmod(F.hash("number"), shards)).repartition("shard")
     longest_first = dealt.sortWithinPartitions("shard", F.desc("length"), "number")
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +95,7 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES) ->
             places = [pa.array(values, pa.int64()) for values in (sequences, offsets)]
             yield pa.record_batch([batch["piece"], *places], ["piece", "sequence_id", "offset"])
 
-    schema = StructType([stored.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
+    schema = StructType([numbered.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
     return longest_first.mapInArrow(place, schema).select("piece.*", "sequence_id", "offset")
 
 
