@@ -15,8 +15,9 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestle.llm.supervision import MAX_EXAMPLES, Calibration, labelled_sample
@@ -48,7 +49,8 @@ class CompressionClassifier:
         examples = labelled_sample(docs, labels, max_examples)
         calibrates = F.xxhash64("text") % CALIBRATE_ONE_IN == 0
         good, bad = (_dictionary(examples.where(~calibrates & (F.col("label") == label))) for label in (1, 0))
-        return cls(good, bad, Calibration.fit(_margins(examples.where(calibrates), good, bad), "margin", "ratio"))
+        measured = examples.where(calibrates).select("label", _measures(good, bad)).select("label", "measures.*")
+        return cls(good, bad, Calibration.fit(measured, "margin", "ratio"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``margin``, ``ratio`` and ``score``, the probability of being good, for every row.
@@ -56,16 +58,15 @@ class CompressionClassifier:
         All depend on the whole text and on nothing else, so repeated rows score alike and ids may be null. A null
         or empty text has margin 0.
         """
-        return self._scored(docs.select("doc_id", "text"))
+        measured = docs.select("doc_id", _measures(self.good, self.bad))
+        return measured.select("doc_id", "measures.*", self._probability(F.col("measures")).alias("score"))
 
     def keep_good(self, docs: DataFrame, min_score: float) -> DataFrame:
         """The rows that score at least ``min_score``, unchanged."""
-        scored = self._scored(docs.select(F.struct("*").alias("document"), whole_text()))
-        return scored.where(F.col("score") >= min_score).select("document.*")
+        return docs.where(self._probability(_measures(self.good, self.bad)) >= min_score)
 
-    def _scored(self, rows: DataFrame) -> DataFrame:
-        score = self.calibration.probability(F.col("margin"), F.col("ratio"))
-        return _margins(rows, self.good, self.bad).withColumn("score", score)
+    def _probability(self, measures: Column) -> Column:
+        return self.calibration.probability(measures["margin"], measures["ratio"])
 
 
 def _windows(text: bytes) -> list[bytes]:
@@ -74,15 +75,11 @@ def _windows(text: bytes) -> list[bytes]:
     return [text[start:end] for start, end in pairwise(len(text) * part // count for part in range(count + 1))]
 
 
-def _contents(chunk: pa.RecordBatch) -> list[bytes]:
-    return chunk["text"].cast(pa.large_binary()).to_pylist()
-
-
 def _dictionary(examples: DataFrame) -> bytes:
     """A dictionary from at most ``DICTIONARY_WINDOWS`` windows. Every example gives one before any gives a second."""
 
     def shuffled_windows(chunk: pa.RecordBatch) -> list:
-        return [[sorted(_windows(text), key=zlib.crc32) for text in _contents(chunk)]]
+        return [[sorted(_windows(text.encode()), key=zlib.crc32) for text in chunk["text"].to_pylist()]]
 
     windows = map_texts(examples.select("text"), shuffled_windows, "windows array<binary>")
     in_turns = windows.select(F.posexplode("windows").alias("turn", "content"))
@@ -96,15 +93,18 @@ def _dictionary(examples: DataFrame) -> bytes:
     return trained.as_bytes()
 
 
-def _margins(rows: DataFrame, good: bytes, bad: bytes) -> DataFrame:
-    def sizes(texts: list[bytes], dictionary: bytes) -> np.ndarray:
+def _measures(good: bytes, bad: bytes) -> Column:
+    """A struct of the ``margin`` and ``ratio`` of each row's text."""
+
+    def sizes(texts: pa.Array, dictionary: bytes) -> np.ndarray:
         loaded = zstandard.ZstdCompressionDict(dictionary)
         compress = zstandard.ZstdCompressor(COMPRESSION_LEVEL, loaded, write_dict_id=False).compress
-        return np.array([sum(len(compress(window)) for window in _windows(text)) for text in texts])
+        return np.array([sum(len(compress(window)) for window in _windows(text.as_py())) for text in texts])
 
-    def measure(chunk: pa.RecordBatch) -> list:
-        texts = _contents(chunk)
-        plain, with_good, with_bad = np.maximum(list(map(len, texts)), 1), sizes(texts, good), sizes(texts, bad)
-        return [(with_bad - with_good) / plain, np.minimum(with_good / plain, 1)]
+    @F.arrow_udf("margin double, ratio double")
+    def measure(texts: pa.Array) -> pa.Array:
+        plain, with_good, with_bad = np.maximum(pc.binary_length(texts), 1), sizes(texts, good), sizes(texts, bad)
+        figures = (with_bad - with_good) / plain, np.minimum(with_good / plain, 1)
+        return pa.StructArray.from_arrays(figures, ["margin", "ratio"])
 
-    return map_texts(rows, measure, "margin double, ratio double")
+    return measure(whole_text().cast("binary")).alias("measures")

@@ -53,6 +53,8 @@ def map_chunks(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, chunk_bytes):
             yield pa.record_batch(list(compute(chunk)), schema=arrow_schema)
+        # The worker outlives the task, and would keep its peak memory while it waits.
+        pa.default_memory_pool().release_unused()
 
     return rows.withColumn("text", whole_text()).mapInArrow(run, schema)
 
