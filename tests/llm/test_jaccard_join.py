@@ -113,16 +113,17 @@ def test_large_groups_take_linear_work_and_leave_one_row_each(spark, monkeypatch
     texts += [f"{passage} {prose(10 + n, 100)}" for n in range(500)]
     verified, distinct_pairs = [], jaccard_join._distinct_pairs
 
-    def counting(*arguments, **options):
-        verified.append(distinct_pairs(*arguments, **options))
-        return verified[-1]
+    def counting(candidates):
+        pairs = distinct_pairs(candidates)
+        verified.append(pairs.count())
+        return pairs
 
     monkeypatch.setattr(jaccard_join, "_distinct_pairs", counting)
     docs = documents(spark, enumerate(texts))
     kept = JaccardJoin().drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
     assert [doc_id for (doc_id,) in tuples(kept, "doc_id")] == [0, 1500, *range(3000, 3500)]
-    assert sum(pairs.count() for pairs in verified) < 10 * 1500
+    assert sum(verified) < 10 * 1500
 
 
 def test_an_empty_table(spark):
