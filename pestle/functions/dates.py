@@ -31,10 +31,10 @@ def calendar_end(today: date) -> date:
     return day.replace(year=day.year + CALENDAR_YEARS_AHEAD)
 
 
-def calendar_day(moment: Column | str, today: date) -> Column:
+def calendar_day(moment: Column | str, today: date, first_day: date = CALENDAR_START) -> Column:
     """The day of a date or time; null if it lies outside the calendar."""
     day = F.to_date(moment)
-    return F.when(day.between(CALENDAR_START, calendar_end(today)), day)
+    return F.when(day.between(first_day, calendar_end(today)), day)
 
 
 def _fiscal(day: Column) -> Column:

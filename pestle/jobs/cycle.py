@@ -7,7 +7,8 @@ from datetime import timedelta
 
 from pestle.jobs.bronze import Stamps, copy_to_bronze
 from pestle.jobs.gold import load_gold
-from pestle.jobs.silver import load_silver, refresh_static_table
+from pestle.jobs.silver import load_silver
+from pestle.jobs.static import refresh_static_table
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
 from pestle.plans.silver import STATIC_TABLES, derived_from
@@ -16,12 +17,18 @@ from pestle.sources.schemas import SOURCE_TABLES
 
 
 def run_cycle(
-    source: Source, warehouse: Warehouse, load: Load, *, force_full: bool = False, lookback: timedelta = timedelta(0)
+    source: Source,
+    warehouse: Warehouse,
+    load: Load,
+    *,
+    force_full: bool = False,
+    lookback: timedelta = timedelta(0),
+    keep_earlier: Collection[str] = (),
 ) -> None:
     """Refresh bronze, silver and gold under one run id. A layer starts only if the one before succeeded."""
     copy_to_bronze(source, warehouse, Stamps(load))
     load_silver(warehouse.bronze, warehouse, load, force_full=force_full, lookback=lookback)
-    load_gold(warehouse, load)
+    load_gold(warehouse, load, keep_earlier)
 
 
 def reload_from(
@@ -35,7 +42,8 @@ def reload_from(
 ) -> list[str]:
     """Reload what derives from one source table or silver table, and nothing else. Returns the tables reloaded.
 
-    A source table is copied to bronze first, and a dictionary or the calendar is brought up to date.
+    A source table is copied to bronze first, and a dictionary or the calendar is given what it lacks. Codes and
+    days that were added to it stay.
     """
     stale = derived_from(root)
     if root in SOURCE_TABLES:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,18 @@ from pestle.plans.gold import GOLD_LEVELS, build_gold_table
 from pestle.sources.table import PartitionedTable, Table
 
 
-def load_gold(warehouse: Warehouse, load: Load) -> None:
-    """Replace all reporting tables from stored silver, and make them available to ``spark.sql`` by name."""
+def load_gold(warehouse: Warehouse, load: Load, keep_earlier: Collection[str] = ()) -> None:
+    """Replace all reporting tables from stored silver, and make them available to ``spark.sql`` by name.
+
+    The marts named in ``keep_earlier`` are copied first, so that the figures which the load restates can be listed.
+    A load that is run again under its id keeps the copy that its first run made.
+    """
+    copies = {name: warehouse.gold.earlier[name] for name in keep_earlier}
 
     def load_table(name: str) -> Table:
         table, rows = warehouse.gold.tables[name], build_gold_table(name, warehouse.silver, warehouse.gold)
+        if name in copies and table.exists() and table.read().where(F.col("load_id") == load.id).isEmpty():
+            copies[name].overwrite(table.read())
         replace_gold_table(table, rows, load).createOrReplaceTempView(name)
         return table
 

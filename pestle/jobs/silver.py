@@ -14,20 +14,20 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pestle.functions.dates import calendar_attribute, calendar_end, timestamp_literal
+from pestle.functions.dates import calendar_attribute, timestamp_literal
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.jobs.control import BEGINNING, StoredTable
+from pestle.jobs.static import seed_static_tables
 from pestle.jobs.warehouse import BY_MONTH, StoredSilver, Warehouse
 from pestle.load import Load
 from pestle.operators.dedup import first_per_key
 from pestle.operators.joins import stack
 from pestle.operators.scd import EmptySnapshot
 from pestle.operators.upsert import rows_of_changed_keys, upsert
-from pestle.plans.calendar import CALENDAR_TABLE, calendar
-from pestle.plans.dictionaries import DICTIONARIES, ERP_SYSTEM_KEY
+from pestle.plans.dictionaries import ERP_SYSTEM_KEY
 from pestle.plans.model import Dimension, Fact, SilverTable
 from pestle.plans.silver import SILVER_TABLES
-from pestle.runtime import in_background, run_concurrently, staged
+from pestle.runtime import in_background, staged
 from pestle.sources.readers import Source
 
 logger = logging.getLogger(__name__)
@@ -77,23 +77,6 @@ def load_silver(
         warehouse.log.run(load, "silver", {name: SILVER_TABLES[name].level for name in names}, load_table)
 
 
-def seed_static_tables(warehouse: Warehouse, load: Load) -> None:
-    """Write the dictionaries that are missing, and extend the calendar."""
-    due = [name for name, table in warehouse.silver.static.items() if name == CALENDAR_TABLE or not table.exists()]
-    run_concurrently(warehouse.spark, lambda name: refresh_static_table(name, warehouse, load), due)
-
-
-def refresh_static_table(name: str, warehouse: Warehouse, load: Load) -> None:
-    """Write a dictionary as it is declared now, or the days that the calendar lacks to reach ten years ahead."""
-    spark, table = warehouse.spark, warehouse.silver.static[name]
-    if name != CALENDAR_TABLE:
-        table.overwrite(next(entry for entry in DICTIONARIES if entry.name == name).rows(spark).coalesce(1))
-    elif not table.exists():
-        table.overwrite(calendar(spark, load.today))
-    elif (last_day := table.read().agg(F.max("calendar_date")).first()[0]) < calendar_end(load.today):
-        table.append(calendar(spark, load.today).where(F.col("calendar_date") > last_day))
-
-
 def with_keys(
     rows: DataFrame, table: SilverTable, silver: StoredSilver, without: Collection[str], spread_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -117,7 +100,7 @@ def merge_dimension(
 
     A source may have no members of some kind yet, such as chains. It may not lose all that it had.
     """
-    snapshot = with_keys(dimension.members(bronze), dimension, silver, without)
+    snapshot = with_keys(dimension.members(bronze, silver.static_content), dimension, silver, without)
     replaced = {column for link in dimension.links if link.target for column in link.columns}
     snapshot = snapshot.drop(*replaced.difference(dimension.natural_key))
     table = silver.dimensions[dimension.name]
@@ -136,17 +119,18 @@ def stamp_fact(rows: DataFrame, fact: Fact, load: Load) -> DataFrame:
         F.lit(ERP_SYSTEM_KEY).cast("bigint").alias("src_system_key"),
         *load.stamps(),
         *[name for name in rows.columns if name != "row_id"],
-        calendar_attribute(BY_MONTH, fact.day(load.today)),
+        calendar_attribute(BY_MONTH, fact.keyed_day()),
     )
 
 
-def reload_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, without: Collection[str] = ()) -> None:
-    """Replace the fact, or create it, from the copy in bronze and all streamed deliveries.
+def rebuilt_fact(
+    fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, without: Collection[str] = ()
+) -> DataFrame:
+    """The whole fact, computed from the copy in bronze and all streamed deliveries with each source row once.
 
-    The watermark is reset to the newest row that the fact holds, but never beyond the copy, whose later rows it
-    would hide. A fact that only a stream feeds needs no copy.
+    A fact that only a stream feeds needs no copy.
     """
-    table, streamed = warehouse.silver.facts[fact.name], _streamed_rows(fact, warehouse)
+    streamed = _streamed_rows(fact, warehouse)
     try:
         copied = bronze.read(fact.source.name)
     except FileNotFoundError:
@@ -154,11 +138,14 @@ def reload_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, wi
             raise
         copied = streamed[0].limit(0)
     source_rows = _latest_states(stack([copied, *streamed])) if streamed else copied
-    table.overwrite(_fact_rows(fact, source_rows, warehouse.silver, load, without))
-    newest = _newest(table.read())
-    if streamed and newest:
-        newest = _newest(copied.where(F.col("updated_at") <= timestamp_literal(newest)))
-    warehouse.watermarks.save(fact.name, newest, load)
+    return _fact_rows(fact, source_rows, warehouse.silver, load, without)
+
+
+def reload_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, without: Collection[str] = ()) -> None:
+    """Replace the fact, or create it, and reset its watermark to the newest row that it then holds."""
+    table = warehouse.silver.facts[fact.name]
+    table.overwrite(rebuilt_fact(fact, bronze, warehouse, load, without))
+    warehouse.watermarks.save(fact.name, _newest(table.read()), load)
 
 
 def upsert_fact(
@@ -208,4 +195,5 @@ def _newest(rows: DataFrame) -> datetime | None:
 
 
 def _fact_rows(fact: Fact, rows: DataFrame, silver: StoredSilver, load: Load, without: Collection[str]) -> DataFrame:
-    return stamp_fact(with_keys(fact.build(rows, load.today), fact, silver, without), fact, load)
+    built = fact.build(rows, load.today, silver.static_content)
+    return stamp_fact(with_keys(built, fact, silver, without), fact, load)

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pestle.functions.dates import DayFilter, period_has_day
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.jobs.control import LoadLog, Watermarks
 from pestle.plans.calendar import CALENDAR_TABLE
+from pestle.plans.dictionaries import Dictionary
 from pestle.plans.facts import FACTS
 from pestle.plans.gold import GOLD_LEVELS, Gold
-from pestle.plans.marts import AGG_PROMO_EFFECT_MONTHLY, MARTS
+from pestle.plans.marts import ALL_MARTS
 from pestle.plans.model import Fact, SilverTable
 from pestle.plans.silver import DIMENSIONS, STATIC_TABLES, Silver
+from pestle.plans.static import StaticContent
 from pestle.sources.dimension_table import DimensionTable
 from pestle.sources.readers import Source
 from pestle.sources.schemas import SOURCE_TABLES
@@ -41,6 +45,39 @@ class StoredBronze(Source):
         return self.spark.read.schema(SOURCE_TABLES[table].schema).parquet(self.tables[table].path)
 
 
+class StoredStaticContent(StaticContent):
+    """The dictionaries and the calendar as stored, or as declared until they are seeded."""
+
+    def __init__(self, tables: Mapping[str, Table]):
+        self._tables = tables
+        self._fetched: dict[str, tuple[set[str], list[Row]]] = {}
+
+    def dictionary(self, declared: Dictionary) -> Dictionary:
+        members = self._fetch(declared.name, lambda rows: rows.select(declared.key, *declared.types))
+        entries = tuple(tuple(entry) for key, *entry in sorted(members) if key != UNKNOWN_KEY)
+        return replace(declared, entries=entries) if members else declared
+
+    def first_day(self) -> date:
+        span = self.calendar_span()
+        return span[0] if span else super().first_day()
+
+    def calendar_span(self) -> tuple[date, date] | None:
+        """The first and the last day of the stored calendar, if there is one."""
+
+        def ends(days: DataFrame) -> DataFrame:
+            return days.where(F.col("date_key") != UNKNOWN_KEY).agg(F.min("calendar_date"), F.max("calendar_date"))
+
+        return next(map(tuple, self._fetch(CALENDAR_TABLE, ends)), None)
+
+    def _fetch(self, name: str, summarise: Callable[[DataFrame], DataFrame]) -> list[Row]:
+        """A table is read again only when its files have changed, so a running stream sees additions at little cost."""
+        table = self._tables[name]
+        files = table.file_names()
+        if name not in self._fetched or self._fetched[name][0] != files:
+            self._fetched[name] = files, summarise(table.read()).collect() if files else []
+        return self._fetched[name][1]
+
+
 class StoredSilver(Silver):
     """Dimensions with their history, facts partitioned by day or by month, and the static tables."""
 
@@ -53,6 +90,7 @@ class StoredSilver(Silver):
         }
         self.facts = {fact.name: PartitionedTable(spark, f"{root}/{fact.name}", fact_partition) for fact in FACTS}
         self.static = {name: Table(spark, f"{root}/{name}") for name in STATIC_TABLES}
+        self.static_content = StoredStaticContent(self.static)
 
     def rows(self, table: SilverTable) -> DataFrame:
         if isinstance(table, Fact):
@@ -70,11 +108,15 @@ class StoredSilver(Silver):
 
 
 class StoredGold(Gold):
-    """The reporting tables as the last gold load left them. The daily mart lies in months, the others in years."""
+    """The reporting tables as the last gold load left them. The daily mart lies in months, the others in years.
+
+    ``earlier`` holds each mart as it was before the last load that was asked to keep it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.tables = {name: Table(spark, f"{root}/{name}") for name in GOLD_LEVELS}
-        for mart in (*MARTS.values(), AGG_PROMO_EFFECT_MONTHLY):
+        self.earlier = {name: Table(spark, f"{root}/{name}_earlier") for name in ALL_MARTS}
+        for mart in ALL_MARTS.values():
             self.tables[mart.name] = PartitionedTable(spark, f"{root}/{mart.name}", BY_MONTH if mart.daily else BY_YEAR)
 
     def table(self, name: str) -> DataFrame:

@@ -34,9 +34,9 @@ CALENDAR_COLUMNS = (
 )
 
 
-def calendar(spark: SparkSession, today: date) -> DataFrame:
-    """One row per day from the calendar's start until ten years after ``today``, and one for the unknown day."""
-    offsets = spark.range(-1, (calendar_end(today) - CALENDAR_START).days + 1, numPartitions=1)
+def calendar(spark: SparkSession, today: date, first_day: date = CALENDAR_START) -> DataFrame:
+    """One row per day from ``first_day`` until ten years after ``today``, and one for the unknown day."""
+    offsets = spark.range(-1, (calendar_end(today) - first_day).days + 1, numPartitions=1)
     offset = F.col("id").cast("int")
-    days = offsets.select(F.when(offset >= 0, F.date_add(F.lit(CALENDAR_START), offset)).alias("day"))
+    days = offsets.select(F.when(offset >= 0, F.date_add(F.lit(first_day), offset)).alias("day"))
     return days.select(*[calendar_attribute(name, F.col("day")) for name in CALENDAR_COLUMNS])

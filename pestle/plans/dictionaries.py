@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from pestle.functions.text import map_codes
 from pestle.functions.unknown import UNKNOWN_KEY, UNKNOWN_TEXT
+from pestle.load import Load
 from pestle.operators.scd import SEED_LOAD, open_versions
 from pestle.runtime import literal_rows
 
+# Every code becomes part of the plans that use its dictionary. A longer list belongs in a dimension.
+MAX_CODES = 1000
+
 
 @dataclass(frozen=True)
 class Dictionary:
@@ -22,20 +27,35 @@ class Dictionary:
     entries: tuple[tuple, ...]
     unknown: tuple
 
+    @property
+    def types(self) -> dict[str, str]:
+        """The SQL type of each column of an entry."""
+        return dict(column.split() for column in self.columns.split(","))
+
+    def with_entries(self, entries: Iterable[Sequence]) -> Dictionary:
+        """The dictionary with the entries of new codes at its end."""
+        by_code = {entry[0]: entry for entry in self.entries}
+        for entry in map(tuple, entries):
+            if len(entry) != len(self.types) or None in entry or entry[0] == self.unknown[0]:
+                raise ValueError(f"{entry} is no entry for {self.name}, which has the columns {self.columns}")
+            by_code.setdefault(entry[0], entry)
+        if len(by_code) > MAX_CODES:
+            raise ValueError(f"{self.name} may hold {MAX_CODES} codes at most")
+        return replace(self, entries=tuple(by_code.values()))
+
     def key_of(self, code: Column) -> Column:
         keys = {entry[0]: key for key, entry in enumerate(self.entries, start=1)}
         return map_codes(code, keys, UNKNOWN_KEY).cast("bigint")
 
     def attribute(self, name: str, key: Column) -> Column:
-        names, types = zip(*[column.split() for column in self.columns.split(",")])
-        position = names.index(name)
+        position = list(self.types).index(name)
         values = {key: entry[position] for key, entry in enumerate(self.entries, start=1)}
-        return map_codes(key, values, self.unknown[position]).cast(types[position])
+        return map_codes(key, values, self.unknown[position]).cast(self.types[name])
 
-    def rows(self, spark: SparkSession) -> DataFrame:
+    def rows(self, spark: SparkSession, load: Load = SEED_LOAD) -> DataFrame:
         """The list as a dimension table."""
         records = [(UNKNOWN_KEY, *self.unknown), *[(key, *entry) for key, entry in enumerate(self.entries, start=1)]]
-        return open_versions(literal_rows(spark, records, f"{self.key} bigint, {self.columns}"), self.key, SEED_LOAD)
+        return open_versions(literal_rows(spark, records, f"{self.key} bigint, {self.columns}"), self.key, load)
 
 
 ERP_SYSTEM_KEY = 1
@@ -120,11 +140,11 @@ DICTIONARIES = (SOURCE_SYSTEM, CURRENCY, ATC_CLASS, MOVEMENT_TYPE, ORDER_STATUS)
 SERIOUS_GRADES = ("Serious", "Critical")
 
 
-def movement_attribute(name: str, spelling: Column) -> Column:
+def movement_attribute(name: str, spelling: Column, types: Dictionary = MOVEMENT_TYPE) -> Column:
     """An attribute of the movement type that a spelling in either language stands for."""
-    return MOVEMENT_TYPE.attribute(name, movement_key(spelling))
+    return types.attribute(name, movement_key(spelling, types))
 
 
-def movement_key(spelling: Column) -> Column:
-    keys = {word: key for key, (code, name, *_) in enumerate(MOVEMENT_TYPE.entries, start=1) for word in (code, name)}
+def movement_key(spelling: Column, types: Dictionary = MOVEMENT_TYPE) -> Column:
+    keys = {word: key for key, (code, name, *_) in enumerate(types.entries, start=1) for word in (code, name)}
     return map_codes(spelling, keys, UNKNOWN_KEY).cast("bigint")

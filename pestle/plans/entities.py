@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pestle.functions.text import clean_text, full_name, match_key
 from pestle.functions.unknown import UNKNOWN_KEY, UNKNOWN_TEXT, or_unknown
 from pestle.operators.dedup import first_per_key, golden_records, with_golden_id
-from pestle.plans.dictionaries import ATC_CLASS, ERP_SYSTEM_KEY, MOVEMENT_TYPE, movement_key
+from pestle.plans.dictionaries import ATC_CLASS, ERP_SYSTEM_KEY, MOVEMENT_TYPE, Dictionary, movement_key
 from pestle.plans.model import Dimension, Link
 from pestle.plans.value_lists import (
     DIM_CHAIN,
@@ -78,8 +78,8 @@ def _key_map(
     )
 
 
-def _products(products: DataFrame) -> DataFrame:
-    atc_class_key = ATC_CLASS.key_of(F.substring(F.trim("atc_code"), 1, 1))
+def _products(products: DataFrame, atc_class: Dictionary = ATC_CLASS) -> DataFrame:
+    atc_class_key = atc_class.key_of(F.substring(F.trim("atc_code"), 1, 1))
     return PRODUCTS.survivors(products).select(
         "product_id",
         *_texts("brand_name", "sku_code", "barcode", "registration_number", "inn", "atc_code"),
@@ -234,10 +234,11 @@ DIM_WAREHOUSE = Dimension(
 REF_WAREHOUSE = _key_map("ref_warehouse", WAREHOUSES, DIM_WAREHOUSE, lambda: {"raw_name": F.col("name")})
 
 
-def _movement_spellings(movements: DataFrame) -> DataFrame:
+def _movement_spellings(movements: DataFrame, canonical: Dictionary = MOVEMENT_TYPE) -> DataFrame:
     """Every spelling in use gets a row, so that unrecognised ones can be found and counted."""
     spellings = distinct_values([movements], "movement_type", "raw_type")
-    return spellings.select("raw_type", _source_system(), movement_key(F.col("raw_type")).alias("canonical_key"))
+    canonical_key = movement_key(F.col("raw_type"), canonical)
+    return spellings.select("raw_type", _source_system(), canonical_key.alias("canonical_key"))
 
 
 REF_MOVEMENT_TYPE = Dimension(

@@ -12,7 +12,7 @@ from pestle.functions.amounts import MONEY_TOTAL, QUANTITY, discount_amount, gro
 from pestle.functions.dates import calendar_attribute, calendar_day
 from pestle.functions.text import is_one_of
 from pestle.functions.unknown import or_unknown
-from pestle.plans.dictionaries import CURRENCY, ORDER_STATUS, movement_attribute
+from pestle.plans.dictionaries import CURRENCY, MOVEMENT_TYPE, ORDER_STATUS, movement_attribute
 from pestle.plans.entities import (
     REF_CLIENT_ACCOUNT,
     REF_DOCTOR,
@@ -22,6 +22,7 @@ from pestle.plans.entities import (
     REF_WAREHOUSE,
 )
 from pestle.plans.model import Fact, Link
+from pestle.plans.static import StaticContent
 from pestle.plans.value_lists import (
     DIM_ACTIVITY_TYPE,
     DIM_AE_OUTCOME,
@@ -42,15 +43,16 @@ def has_status(*statuses: str) -> Column:
     return is_one_of(F.rtrim("status"), *statuses)
 
 
-def _order_lines(lines: DataFrame, today: date) -> DataFrame:
+def _order_lines(lines: DataFrame, today: date, static: StaticContent) -> DataFrame:
     quantity, price, percent = F.col("quantity"), F.col("unit_price"), F.col("discount_pct")
     gross = gross_amount(quantity, price)
+    delivery_day = calendar_day("delivery_date", today, static.first_day())
     return lines.withColumns(
         {
             "order_number": or_unknown("order_number"),
-            "delivery_date_key": calendar_attribute("date_key", calendar_day("delivery_date", today)),
-            "status_key": ORDER_STATUS.key_of(F.trim("status")),
-            "currency_key": CURRENCY.key_of(F.trim("currency")),
+            "delivery_date_key": calendar_attribute("date_key", delivery_day),
+            "status_key": static.dictionary(ORDER_STATUS).key_of(F.trim("status")),
+            "currency_key": static.dictionary(CURRENCY).key_of(F.trim("currency")),
             "quantity": quantity.cast(QUANTITY),
             "gross_amount": gross.cast(MONEY_TOTAL),
             "discount_amount": discount_amount(gross, percent).cast(MONEY_TOTAL),
@@ -71,13 +73,14 @@ FCT_SALES = Fact(
 )
 
 
-def _movements(movements: DataFrame, today: date) -> DataFrame:
+def _movements(movements: DataFrame, today: date, static: StaticContent) -> DataFrame:
     quantity = F.col("quantity").cast("bigint")
+    sign = movement_attribute("qty_sign", F.trim("movement_type"), static.dictionary(MOVEMENT_TYPE))
     return movements.withColumns(
         {
             "reference_document": or_unknown("reference_document"),
             "quantity": quantity.cast(QUANTITY),
-            "quantity_signed": (quantity * movement_attribute("qty_sign", F.trim("movement_type"))).cast(QUANTITY),
+            "quantity_signed": (quantity * sign).cast(QUANTITY),
             "is_qty_outlier": flags.is_outlier(quantity),
         }
     )
@@ -93,19 +96,19 @@ FCT_INVENTORY_MOVEMENT = Fact(
 FCT_VISIT = Fact(
     name="fct_visit",
     source=DOCTOR_VISITS,
-    shape=lambda visits, today: visits.drop("notes").withColumn("visit_cnt", F.lit(1)),
+    shape=lambda visits, *_: visits.drop("notes").withColumn("visit_cnt", F.lit(1)),
     links=[_DOCTOR, _EMPLOYEE, _PRODUCT, Link("activity_type", DIM_ACTIVITY_TYPE, ["activity_type"])],
 )
 
 FCT_PRESCRIPTION = Fact(
     name="fct_prescription",
     source=PRESCRIPTIONS,
-    shape=lambda prescriptions, today: prescriptions,
+    shape=lambda prescriptions, *_: prescriptions,
     links=[_DOCTOR, _PRODUCT, Link("employee_ref", REF_EMPLOYEE, ["entered_by_employee_id"])],
 )
 
 
-def _case_versions(reports: DataFrame, today: date) -> DataFrame:
+def _case_versions(reports: DataFrame, today: date, static: StaticContent) -> DataFrame:
     return reports.withColumns(
         {
             "item_id": F.concat_ws("-", "ae_id", or_zero("case_version")),

@@ -245,3 +245,5 @@ AGG_PROMO_EFFECT_MONTHLY = CombinedMart(
     },
     ratios={"net_amount_per_visit": ("net_amount", "visit_cnt")},
 )
+
+ALL_MARTS: dict[str, Mart | CombinedMart] = MARTS | {AGG_PROMO_EFFECT_MONTHLY.name: AGG_PROMO_EFFECT_MONTHLY}

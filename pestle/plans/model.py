@@ -14,6 +14,7 @@ from pestle.functions.dates import calendar_attribute, calendar_day
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.operators.dedup import first_per_key, mark_latest_version
 from pestle.plans.dictionaries import Dictionary
+from pestle.plans.static import DECLARED, StaticContent
 from pestle.sources.readers import Source
 from pestle.sources.schemas import SourceTable
 
@@ -60,7 +61,9 @@ class SilverTable:
 class Dimension(SilverTable):
     """A dimension or key map.
 
-    ``build`` turns the ``sources`` into one row per member: natural key, attributes and link columns.
+    ``build`` turns the ``sources`` into one row per member: natural key, attributes and link columns. It is also
+    given the dictionaries of the ``codes``, by name.
+
     ``identify`` turns the columns of a link to this dimension into the natural key. A dimension that lists
     whatever values occur can also ``describe`` a member from its natural key, which saves a join unless the
     link ``may_dangle``. ``unknown`` overrides values of the unknown member.
@@ -84,8 +87,9 @@ class Dimension(SilverTable):
         """For links into the dimension itself: the column with the parent's id, by the key that replaces it."""
         return {link.key: link.columns[0] for link in self.links if link.target is None}
 
-    def members(self, source: Source) -> DataFrame:
-        return self.build(*map(source.read, self.sources))
+    def members(self, source: Source, static: StaticContent = DECLARED) -> DataFrame:
+        dictionaries = {name: static.dictionary(declared) for name, declared in self.codes.items()}
+        return self.build(*map(source.read, self.sources), **dictionaries)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -97,7 +101,7 @@ class Fact(SilverTable):
     """
 
     source: SourceTable
-    shape: Callable[[DataFrame, date], DataFrame]
+    shape: Callable[[DataFrame, date, StaticContent], DataFrame]
 
     @property
     def sources(self) -> Sequence[str]:
@@ -107,9 +111,9 @@ class Fact(SilverTable):
     def grain(self) -> Sequence[str]:
         return [self.source.business_id, self.source.version] if self.source.version else [self.source.business_id]
 
-    def day(self, today: date) -> Column:
+    def day(self, today: date, static: StaticContent = DECLARED) -> Column:
         """The business date as a day of the calendar, or null."""
-        return calendar_day(self.source.business_date, today)
+        return calendar_day(self.source.business_date, today, static.first_day())
 
     def keyed_day(self) -> Column:
         """On the fact's own rows: the day that ``date_key`` stands for, or null for the unknown day."""
@@ -126,10 +130,10 @@ class Fact(SilverTable):
             return self.source.survivors(rows, self.survivor_flag)
         return mark_latest_version(first_per_key(rows, self.grain, [F.desc("row_id")]), *self.grain, self.survivor_flag)
 
-    def shaped(self, source_rows: DataFrame, today: date) -> DataFrame:
+    def shaped(self, source_rows: DataFrame, today: date, static: StaticContent = DECLARED) -> DataFrame:
         """Each source row as a fact row, still without the keys of its links."""
-        rows = self.shape(source_rows.drop("created_at"), today)
-        return rows.select("*", calendar_attribute("date_key", self.day(today)))
+        rows = self.shape(source_rows.drop("created_at"), today, static)
+        return rows.select("*", calendar_attribute("date_key", self.day(today, static)))
 
-    def build(self, source_rows: DataFrame, today: date) -> DataFrame:
-        return self.shaped(self.survivors(source_rows), today)
+    def build(self, source_rows: DataFrame, today: date, static: StaticContent = DECLARED) -> DataFrame:
+        return self.shaped(self.survivors(source_rows), today, static)

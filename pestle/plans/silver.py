@@ -18,6 +18,7 @@ from pestle.plans.calendar import CALENDAR_TABLE, calendar
 from pestle.plans.dictionaries import DICTIONARIES, SOURCE_SYSTEM
 from pestle.plans.facts import FACTS
 from pestle.plans.model import Dimension, Fact, Link, SilverTable
+from pestle.plans.static import DECLARED, StaticContent
 from pestle.sources.readers import Source
 from pestle.sources.schemas import SOURCE_TABLES
 
@@ -98,14 +99,6 @@ def _first_hop(table: SilverTable, path: str) -> tuple[Link, str]:
     raise ValueError(f"{table.name} has no column or link for {path!r}")
 
 
-def _local_value(table: SilverTable, path: str, column: Callable[[str], Column | None]) -> Column | None:
-    """The value at a path that takes no join: a column, or a dictionary attribute of one."""
-    start, _, rest = path.partition(".")
-    if rest and start in table.codes:
-        return table.codes[start].attribute(rest, column(f"{start}_key"))
-    return column(path)
-
-
 def _owner(table: Dimension, path: str) -> Dimension:
     """The last dimension on a path."""
     start, _, rest = path.partition(".")
@@ -137,6 +130,8 @@ class Silver(ABC):
     unknown member answers. Only the links that the paths use are joined.
     """
 
+    static_content: StaticContent = DECLARED
+
     @abstractmethod
     def rows(self, table: SilverTable) -> DataFrame:
         """The table's current rows, without the unknown member."""
@@ -178,7 +173,7 @@ class Silver(ABC):
             if name == path and path in rows.columns:
                 continue
             if path in rows.columns or start in table.codes:
-                values[name] = _local_value(table, path, F.col)
+                values[name] = self._local_value(table, path, F.col)
                 continue
             link, rest = _first_hop(table, path)
             values[name] = self._described_value(rows, link, rest)
@@ -190,13 +185,19 @@ class Silver(ABC):
         fetched = [name for wanted in remote.values() for name in wanted]
         return joined.withColumns(values).drop(*fetched) if values else rows
 
-    @staticmethod
-    def _described_value(rows: DataFrame, link: Link, path: str) -> Column | None:
+    def _local_value(self, table: SilverTable, path: str, column: Callable[[str], Column | None]) -> Column | None:
+        """The value at a path that takes no join: a column, or a dictionary attribute of one."""
+        start, _, rest = path.partition(".")
+        if rest and start in table.codes:
+            return self.static_content.dictionary(table.codes[start]).attribute(rest, column(f"{start}_key"))
+        return column(path)
+
+    def _described_value(self, rows: DataFrame, link: Link, path: str) -> Column | None:
         """A value of the link's target that follows from what the rows themselves say."""
         target = link.target
         if link.key in rows.columns or link.may_dangle or target is None or target.describe is None:
             return None
-        return _local_value(target, path, target.describe(*target.identify(*map(F.col, link.columns))).get)
+        return self._local_value(target, path, target.describe(*target.identify(*map(F.col, link.columns))).get)
 
     def _lookup(self, rows: DataFrame, table: SilverTable, link: Link, wanted: Mapping[str, str]) -> Lookup:
         """Rows that have the link's key are matched on it, others on the target's natural key."""

@@ -119,12 +119,12 @@ DIM_CITY = Dimension(
 )
 
 
-def facilities(doctors: DataFrame) -> DataFrame:
+def _facilities(doctors: DataFrame) -> DataFrame:
     """One row per facility named on doctor records. Name, region and city are each the smallest on record."""
     named = doctors.groupBy(folded_text("lpu_name").alias("facility_id"))
     smallest = {"name": "lpu_name", "region": "region", "city": "city"}
     return named.agg(*[F.min(F.trim(column)).alias(name) for name, column in smallest.items()]).where(
-        "facility_id IS NOT NULL"
+        F.col("facility_id") != UNKNOWN_TEXT
     )
 
 
@@ -133,7 +133,7 @@ DIM_FACILITY = Dimension(
     key="facility_key",
     natural_key=["facility_id"],
     sources=["doctors"],
-    build=lambda doctors: facilities(doctors).where(F.col("facility_id") != UNKNOWN_TEXT),
+    build=_facilities,
     identify=lambda facility: [folded_text(facility)],
     # The smallest region and the smallest city may come from different records and so name no real city.
     links=[Link("region", DIM_REGION, ["region"]), Link("city", DIM_CITY, ["region", "city"], may_dangle=True)],

@@ -159,18 +159,24 @@ customer_snapshots AS (
           QUALIFY row_number() OVER (PARTITION BY load_time, customer_id ORDER BY updated_at DESC, row_id DESC) = 1)
     WINDOW same AS (PARTITION BY load_time, nullif(trim(edrpou, ' '), ''),
                     if(trim(edrpou, ' ') <> '', NULL, customer_id))),
+
+-- Four loads of the facilities. A purged source has only each doctor's latest row.
+facility_loads(load_time, horizon, is_purged) AS (
+    SELECT *, year(horizon) IS NOT DISTINCT FROM 2026 FROM loads
+    UNION ALL SELECT TIMESTAMP '2026-08-16', TIMESTAMP 'infinity', true),
 facility_snapshots AS (
     SELECT load_time, upper(trim(lpu_name, ' ')) AS facility_id,
            {'name': min(trim(lpu_name, ' ')), 'region': coalesce(nullif(min(trim(region, ' ')), ''), 'N/A'),
             'city': coalesce(nullif(min(trim(city, ' ')), ''), 'N/A')} AS state
-    FROM (SELECT * FROM doctors JOIN loads ON updated_at < horizon
-          QUALIFY row_number() OVER (PARTITION BY load_time, doctor_id ORDER BY updated_at DESC, row_id DESC) = 1)
-    WHERE trim(lpu_name, ' ') <> '' GROUP BY ALL),
+    FROM (SELECT * FROM doctors JOIN facility_loads ON updated_at < horizon
+          QUALIFY row_number() OVER (PARTITION BY load_time, doctor_id ORDER BY updated_at DESC, row_id DESC) = 1
+                  OR NOT is_purged)
+    WHERE upper(trim(lpu_name, ' ')) NOT IN ('', 'N/A') GROUP BY ALL),
 facility_events AS (
     SELECT * FROM (SELECT facility_id, min(load_time) AS first_load,
                           row_number() OVER (ORDER BY min(load_time), facility_id) AS facility_key
                    FROM facility_snapshots GROUP BY facility_id)
-    JOIN loads ON load_time >= first_load LEFT JOIN facility_snapshots USING (facility_id, load_time)
+    JOIN facility_loads ON load_time >= first_load LEFT JOIN facility_snapshots USING (facility_id, load_time)
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY facility_id ORDER BY load_time)),
 
 lineage_pairs(src, dst) AS (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -13,11 +13,13 @@ from pestle.functions.dates import calendar_attribute
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.jobs.bronze import STAMP_COLUMNS
 from pestle.jobs.warehouse import Warehouse
+from pestle.operators.differences import restated_totals
 from pestle.operators.joins import drill_across, stack
 from pestle.plans.facts import FACTS, FCT_SALES
 from pestle.plans.gold import Gold
-from pestle.plans.marts import AGG_SALES_DAILY, AGG_SALES_MONTHLY
+from pestle.plans.marts import AGG_SALES_DAILY, AGG_SALES_MONTHLY, CombinedMart, Mart
 from pestle.plans.measures import evaluate
+from pestle.plans.model import Fact
 from pestle.plans.silver import Silver
 from pestle.sources.readers import Source
 
@@ -132,6 +134,21 @@ def reload_effect(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.select("year_month", "lines_before", "lines_after", "unknown_before", "unknown_after")
 
 
+def with_earlier_keys(rows: DataFrame, earlier: DataFrame, fact: Fact) -> DataFrame:
+    """A fact's rows with ``<key>_before`` for each link: its key in an earlier state, or null for a new row."""
+    keys = [F.col(link.key).alias(f"{link.key}_before") for link in fact.links]
+    return rows.join(earlier.select("row_key", *keys), "row_key", "left")
+
+
+def restatements(warehouse: Warehouse, mart: Mart | CombinedMart, figures: Sequence[str]) -> DataFrame:
+    """The mart's rows in which a figure differs from the copy that a gold load kept of it, with both values.
+
+    Marts describe the past by today's golden records, so published months change when members move, merge or split.
+    """
+    earlier, now = warehouse.gold.earlier[mart.name].read(), warehouse.gold.table(mart.name)
+    return restated_totals(earlier, now, [mart.period_columns[0], *mart.grain], figures)
+
+
 def fact_status(warehouse: Warehouse, load_id: str) -> DataFrame:
     """Each stored fact's rows, those last written by one load, those without a known product, and its watermark."""
     counts = stack(

@@ -30,6 +30,10 @@ class Table:
     def exists(self) -> bool:
         return any(matching_names(self.spark, f"{self.path}/*.parquet"))
 
+    def file_names(self) -> set[str]:
+        """The data files directly in the table's folder. Every write names its files anew."""
+        return set(matching_names(self.spark, f"{self.path}/*.parquet"))
+
     @property
     def schema(self) -> StructType:
         """The stored columns. Files written before a column was added lack it, hence the merge."""

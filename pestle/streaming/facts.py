@@ -62,7 +62,7 @@ class FactStream:
         load = Load(f"delivery-{delivery_id}", self.clock())
         fact, table = self.fact, self.warehouse.silver.facts[self.fact.name]
         arrived = self._archive(delivery, delivery_id).withColumn(fact.survivor_flag, F.lit(False))
-        stamped = stamp_fact(fact.shaped(arrived, load.today), fact, load)
+        stamped = stamp_fact(fact.shaped(arrived, load.today, self.warehouse.silver.static_content), fact, load)
         fresh = with_keys(stamped, fact, self.warehouse.silver, self.without, spread_by=["row_key"])
         stored = table.read() if table.exists() else fresh.limit(0)
         with ExitStack() as copies:

@@ -11,7 +11,7 @@ from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.jobs.warehouse import BY_MONTH, Warehouse
 from pestle.operators.joins import keep_matching
 from pestle.operators.upsert import Upsert
-from pestle.plans.dictionaries import movement_attribute
+from pestle.plans.dictionaries import MOVEMENT_TYPE, Dictionary, movement_attribute
 from pestle.plans.facts import FCT_INVENTORY_MOVEMENT
 from pestle.plans.marts import stock_flows
 from pestle.runtime import staged
@@ -19,11 +19,11 @@ from pestle.sources.table import PartitionedTable
 from pestle.streaming.facts import FactStream
 
 
-def monthly_flows(movements: DataFrame) -> DataFrame:
+def monthly_flows(movements: DataFrame, types: Dictionary = MOVEMENT_TYPE) -> DataFrame:
     """Flows per month and the movements' own warehouse and product ids, so they need no master data to be current."""
     return (
         movements.where(F.col(BY_MONTH) != UNKNOWN_KEY)
-        .withColumn("flow", movement_attribute("code", F.trim("movement_type")))
+        .withColumn("flow", movement_attribute("code", F.trim("movement_type"), types))
         .groupBy(F.trunc("movement_date", "month").alias("month_start"), "warehouse_id", "product_id", BY_MONTH)
         .agg(*[or_zero(total).cast("bigint").alias(name) for name, total in stock_flows().items()])
     )
@@ -42,13 +42,14 @@ class StockFlowStream(FactStream):
 
     def apply(self, change: Upsert) -> None:
         # Totals go first. Once the fact is written, a replay can no longer tell which group a movement left.
+        types = self.warehouse.silver.static_content.dictionary(MOVEMENT_TYPE)
         if self.totals.exists():
-            self._refresh_totals(change)
+            self._refresh_totals(change, types)
         else:
-            self.totals.overwrite(monthly_flows(change.rows))
+            self.totals.overwrite(monthly_flows(change.rows, types))
         super().apply(change)
 
-    def _refresh_totals(self, change: Upsert) -> None:
+    def _refresh_totals(self, change: Upsert, types: Dictionary) -> None:
         # A hash names a group, null ids included. A group that shares one with a touched group is just summed again.
         group = F.xxhash64(BY_MONTH, "warehouse_id", "product_id").alias("_group")
         moved = change.displaced.unionByName(change.entering).where(F.col(BY_MONTH) != UNKNOWN_KEY)
@@ -59,4 +60,4 @@ class StockFlowStream(FactStream):
             movements = keep_matching(change.rows.where(nearby).select("*", group), touched, spread_by=["row_key"])
             earlier = self.totals.read().where(F.col(BY_MONTH).isin(months)).select("*", group)
             others = earlier.join(touched, touched.columns, "left_anti").drop("_group")
-            self.totals.replace_partitions(others.unionByName(monthly_flows(movements)), months)
+            self.totals.replace_partitions(others.unionByName(monthly_flows(movements, types)), months)

@@ -5,7 +5,8 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from pestle.jobs.control import BEGINNING, Watermarks
-from pestle.jobs.silver import MissingDimension, load_silver, seed_static_tables
+from pestle.jobs.silver import MissingDimension, load_silver
+from pestle.jobs.static import seed_static_tables
 from pestle.jobs.warehouse import BY_MONTH, Warehouse
 from pestle.load import Load
 from pestle.operators.scd import EmptySnapshot

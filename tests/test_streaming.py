@@ -114,4 +114,4 @@ def test_a_full_load_keeps_streamed_lines_and_repairs_their_keys(spark, warehous
     source = MemorySource(spark, customers=[{"customer_id": "C"}], sales_orders=[both])
     repaired = [("both", -1, False), ("streamed", 1, False)]
     assert full_load(source, "customers") == full_load(source, "sales_orders") == repaired
-    assert warehouse.watermarks.get("fct_sales") == datetime(2025, 1, 1)
+    assert warehouse.watermarks.get("fct_sales") == NOW
