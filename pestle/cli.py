@@ -6,7 +6,7 @@ import argparse
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +14,18 @@ from pestle.jobs.bronze import Stamps, append_to_bronze, copy_to_bronze
 from pestle.jobs.cycle import reload_from, run_cycle
 from pestle.jobs.gold import load_gold
 from pestle.jobs.history import HISTORIES, backfill_history
+from pestle.jobs.repair import fact_drift, repair_fact, repair_keys
 from pestle.jobs.silver import load_silver
+from pestle.jobs.static import DICTIONARY_TABLES, add_codes, extend_calendar
 from pestle.jobs.warehouse import BY_DAY, BY_MONTH, Warehouse
 from pestle.load import Load, utc_now
+from pestle.plans.calendar import CALENDAR_TABLE
 from pestle.plans.facts import FACTS
+from pestle.plans.marts import ALL_MARTS
 from pestle.plans.measures import MEASURES, evaluate
-from pestle.plans.silver import SILVER_TABLES
+from pestle.plans.silver import DIMENSIONS, SILVER_TABLES
 from pestle.queries.catalogue import QUERIES
-from pestle.reports.monitoring import load_history
+from pestle.reports.monitoring import load_history, restatements
 from pestle.session import get_session
 from pestle.sources.csv_files import write_csv
 from pestle.sources.readers import FileSource, JdbcSource, Source
@@ -44,6 +48,14 @@ def _days(text: str) -> timedelta:
     return timedelta(days=float(text))
 
 
+def _typed(text: str, sql_type: str) -> str | int | bool:
+    if sql_type != "boolean":
+        return text if sql_type == "string" else int(text)
+    if text not in ("true", "false"):
+        raise ValueError(f"expected true or false, got {text!r}")
+    return text == "true"
+
+
 def _load(arguments: argparse.Namespace) -> Load:
     return Load(arguments.load_id or uuid.uuid4().hex, arguments.time or utc_now())
 
@@ -84,13 +96,14 @@ def _silver(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
 
 def _gold(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     """Rebuild the reporting tables from silver."""
-    load_gold(warehouse, _load(arguments))
+    load_gold(warehouse, _load(arguments), arguments.keep_earlier)
 
 
 def _cycle(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     """Run bronze, silver and gold in turn."""
     settings = dict(force_full=arguments.force_full, lookback=arguments.lookback_days)
-    run_cycle(_source(arguments, warehouse), warehouse, _load(arguments), **settings)
+    source = _source(arguments, warehouse)
+    run_cycle(source, warehouse, _load(arguments), keep_earlier=arguments.keep_earlier, **settings)
 
 
 def _reload(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
@@ -100,6 +113,40 @@ def _reload(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     reload_from(arguments.root, source, warehouse, _load(arguments), **settings)
 
 
+def _add_code(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Add a code to a dictionary, reload the tables that use it, and show how many rows that repairs."""
+    load, types = _load(arguments), DICTIONARY_TABLES[arguments.dictionary].types
+    if len(arguments.values) != len(types):
+        raise ValueError(f"an entry of {arguments.dictionary} has these values: {', '.join(types)}")
+    add_codes(arguments.dictionary, [list(map(_typed, arguments.values, types.values()))], warehouse, load)
+    _deliver(repair_keys(arguments.dictionary, warehouse.bronze, warehouse, load, arguments.without), arguments)
+
+
+def _extend_calendar(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Let the calendar start earlier, reload the facts, and show how many rows that repairs."""
+    load = _load(arguments)
+    extend_calendar(warehouse, load, arguments.first_day)
+    _deliver(repair_keys(CALENDAR_TABLE, warehouse.bronze, warehouse, load, arguments.without), arguments)
+
+
+def _drift(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
+    """List the rows in which a stored fact differs from bronze, and reload it if asked to."""
+    job, fact = repair_fact if arguments.repair else fact_drift, SILVER_TABLES[arguments.fact]
+    drift = job(fact, warehouse.bronze, warehouse, _load(arguments), arguments.columns, arguments.without)
+    sides = [f"to_json({side}) AS {side}" for side in ("stored", "source")]
+    _deliver(drift.selectExpr(*fact.grain, "drift", *sides), arguments)
+
+
+def _restated(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
+    """List the figures of a mart that have changed since a load kept it with --keep-earlier."""
+    _deliver(restatements(warehouse, ALL_MARTS[arguments.mart], arguments.figures), arguments)
+
+
+def _collapse(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Drop a dimension's closed versions for good, and overwrite it in place from now on."""
+    warehouse.silver.dimensions[arguments.dimension].collapse_history()
+
+
 def _backfill(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     """Rebuild an entity's past from the source's edit trail, into history/<entity>."""
     path = f"{warehouse.root}/history/{arguments.entity}"
@@ -144,7 +191,8 @@ def _query(arguments: argparse.Namespace, spark: SparkSession) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, load, source, full, lookback, part, output = (argparse.ArgumentParser(add_help=False) for _ in range(7))
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(8))
+    session, load, source, full, lookback, part, audit, output = groups
     session.add_argument("--master", help="such as 'local[*]'; leave it out under spark-submit")
     session.add_argument("--conf", type=_pair, action="append", default=[], help="a Spark setting, NAME=VALUE")
     load.add_argument("--load-id", help="default: a random id")
@@ -156,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--force-full", action="store_true", help="rebuild the facts instead of upserting")
     lookback.add_argument("--lookback-days", type=_days, default=timedelta(0), help="reach behind the watermarks")
     part.add_argument("--without", nargs="+", default=[], metavar="DIMENSION", help="may be missing; keys stay -1")
+    audit.add_argument("--keep-earlier", nargs="+", default=[], choices=ALL_MARTS, metavar="MART", help="copy it first")
     output.add_argument("--csv", metavar="FOLDER", help="export the whole result instead of showing it")
     output.add_argument("--show", type=int, default=50, metavar="ROWS")
 
@@ -169,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=lambda arguments, spark: run(arguments, _warehouse(arguments, spark)))
         return subparser
 
-    command("cycle", _cycle, load, source, full, lookback)
+    command("cycle", _cycle, load, source, full, lookback, audit)
     bronze = command("bronze", _bronze, load, source)
     bronze.add_argument("--table", choices=SOURCE_TABLES, help="default: all")
     bronze.add_argument("--mode", choices=["replace", "staged", "append"], default="replace")
@@ -177,8 +226,22 @@ def _parser() -> argparse.ArgumentParser:
     bronze.add_argument("--business-time", type=datetime.fromisoformat)
     silver = command("silver", _silver, load, full, lookback, part)
     silver.add_argument("--only", nargs="+", choices=SILVER_TABLES, metavar="TABLE")
-    command("gold", _gold, load)
+    command("gold", _gold, load, audit)
     command("reload", _reload, load, source, full, part).add_argument("root", help="a source table or silver table")
+    code = command("add-code", _add_code, load, part, output)
+    code.add_argument("dictionary", choices=DICTIONARY_TABLES)
+    code.add_argument("values", nargs="+", metavar="VALUE", help="the code, its name and any further columns")
+    earlier_days = command("extend-calendar", _extend_calendar, load, part, output)
+    earlier_days.add_argument("first_day", type=date.fromisoformat)
+    drift = command("drift", _drift, load, part, output)
+    drift.add_argument("fact", choices=[fact.name for fact in FACTS])
+    drift.add_argument("--columns", nargs="+", default=[], metavar="COLUMN", help="default: all but the load's stamps")
+    drift.add_argument("--repair", action="store_true", help="then reload the fact and check that nothing differs")
+    restated = command("restated", _restated, output)
+    restated.add_argument("mart", choices=ALL_MARTS)
+    restated.add_argument("figures", nargs="+", metavar="COLUMN")
+    collapse = command("collapse", _collapse)
+    collapse.add_argument("dimension", choices=[table.name for table in DIMENSIONS], metavar="DIMENSION")
     backfill = command("backfill", _backfill, source)
     backfill.add_argument("entity", choices=HISTORIES)
     backfill.add_argument("--at", nargs="+", type=datetime.fromisoformat, required=True, help="the snapshot times")

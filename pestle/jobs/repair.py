@@ -62,10 +62,13 @@ def repair_fact(
     return drift
 
 
-def repair_keys(root: str, source: Source, warehouse: Warehouse, load: Load, without: Collection[str] = ()) -> DataFrame:
+def repair_keys(
+    root: str, source: Source, warehouse: Warehouse, load: Load, without: Collection[str] = ()
+) -> DataFrame:
     """Reload in full what derives from a table that has gained members, such as a dictionary or the calendar.
 
     Returns the load's log. Its ``repaired_cnt`` counts the current rows in which some key is no longer unknown.
+    All these tables must have been loaded before.
     """
     with staged(_unknown_keys(warehouse, derived_from(root)).where("unknown != 0")) as before:
         reloaded = reload_from(root, source, warehouse, load, force_full=True, without=without)

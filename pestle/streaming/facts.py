@@ -60,10 +60,11 @@ class FactStream:
     def take_delivery(self, delivery: DataFrame, delivery_id: int) -> None:
         """Keep the delivery in bronze and upsert the business ids that it touches."""
         load = Load(f"delivery-{delivery_id}", self.clock())
-        fact, table = self.fact, self.warehouse.silver.facts[self.fact.name]
+        fact, silver = self.fact, self.warehouse.silver
+        table = silver.facts[fact.name]
         arrived = self._archive(delivery, delivery_id).withColumn(fact.survivor_flag, F.lit(False))
-        stamped = stamp_fact(fact.shaped(arrived, load.today, self.warehouse.silver.static_content), fact, load)
-        fresh = with_keys(stamped, fact, self.warehouse.silver, self.without, spread_by=["row_key"])
+        stamped = stamp_fact(fact.shaped(arrived, load.today, silver.static_content), fact, load)
+        fresh = with_keys(stamped, fact, silver, self.without, spread_by=["row_key"])
         stored = table.read() if table.exists() else fresh.limit(0)
         with ExitStack() as copies:
 

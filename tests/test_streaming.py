@@ -6,6 +6,7 @@ import pytest
 
 from pestle.jobs.bronze import Stamps, copy_to_bronze
 from pestle.jobs.silver import MissingDimension, load_silver
+from pestle.jobs.static import add_codes
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
 from pestle.plans.facts import FCT_ADVERSE_EVENT, FCT_SALES
@@ -115,3 +116,19 @@ def test_a_full_load_keeps_streamed_lines_and_repairs_their_keys(spark, warehous
     repaired = [("both", -1, False), ("streamed", 1, False)]
     assert full_load(source, "customers") == full_load(source, "sales_orders") == repaired
     assert warehouse.watermarks.get("fct_sales") == NOW
+
+
+def test_a_stream_resumes_after_a_full_load_and_sees_a_new_code(spark, warehouse, landing):
+    def deliver(row_id, line):
+        record = {"row_id": row_id, "order_line_id": line, "currency": "PLN"}
+        write_file(landing / f"{row_id}.parquet", "sales_orders", [record])
+        stream.catch_up()
+
+    stream, weekly = FactStream(FCT_SALES, str(landing), warehouse, without=ANY_DIMENSION), Load("weekly", NOW)
+    deliver(1, "early")
+    elsewhere = Warehouse(spark, warehouse.root)
+    load_silver(elsewhere.bronze, elsewhere, weekly, force_full=True, only=["fct_sales"], without=ANY_DIMENSION)
+    add_codes("dim_currency", [("PLN", "zł")], elsewhere, weekly)
+    deliver(2, "late")
+    lines = tuples(warehouse.silver.rows(FCT_SALES), "order_line_id", "load_id", "currency_key")
+    assert lines == [("early", "weekly", -1), ("late", "delivery-1", 4)]

@@ -10,11 +10,12 @@ import pytest
 from pestle import cli
 from pestle.functions.dates import CALENDAR_ATTRIBUTES
 from pestle.jobs.cycle import reload_from
-from pestle.jobs.gold import replace_gold_table
+from pestle.jobs.gold import load_gold, replace_gold_table
 from pestle.jobs.silver import load_silver
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
 from pestle.plans.gold import ENTITY_ATTRIBUTES, GOLD_LEVELS, LiveGold
+from pestle.plans.marts import AGG_VISIT_MONTHLY
 from pestle.plans.measures import MEASURES, evaluate
 from pestle.plans.silver import SILVER_TABLES, LiveSilver, derived_from
 from pestle.queries.statements import read_statements
@@ -190,6 +191,24 @@ def test_a_reload_from_a_static_table_logs_exactly_its_dependents(copy, root, di
     assert logged == sorted([*dimensions, *copy.silver.facts])
 
 
+def test_a_repeated_gold_load_still_shows_what_it_restated(spark, copy, monkeypatch):
+    mart = AGG_VISIT_MONTHLY
+    monkeypatch.setattr("pestle.jobs.gold.GOLD_LEVELS", {mart.name: 1})
+    monkeypatch.setattr(type(spark.range(0)), "createOrReplaceTempView", lambda *_: None)
+    published = tuples(copy.gold.table(mart.name).where("year_month = '2026-07'"), *mart.grain, "visit_cnt")
+    visits = copy.silver.facts["fct_visit"]
+    visits.overwrite(visits.read().where("month_key != 202607"))
+    for _ in range(2):
+        load_gold(copy, LATER, keep_earlier=[mart.name])
+    restated = tuples(monitoring.restatements(copy, mart, ["visit_cnt"]))
+    assert published and restated == [(JULY, *row, 0) for row in published]
+
+
+def test_the_command_line_switches_a_dimension_to_overwriting(copy):
+    cli.main(["collapse", "dim_doctor", "--warehouse", copy.root])
+    assert not copy.silver.dimensions["dim_doctor"].keep_history and copy.silver.dimensions["dim_product"].keep_history
+
+
 def test_an_unknown_root_fails_before_anything_is_written(spark, warehouse):
     with pytest.raises(ValueError, match="neither"):
         reload_from("invoices", MemorySource(spark), warehouse, LATER)
