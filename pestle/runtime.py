@@ -113,6 +113,15 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def marked(spark: SparkSession, folder: str, label: str) -> Iterator[None]:
+    """Put a new, empty file '<label>-<id>' into a folder while the block runs. It stays if the block fails."""
+    file_system, own_mark = _hadoop_path(spark, f"{folder}/{label}-{uuid.uuid4().hex}")
+    file_system.create(own_mark, False).close()
+    yield
+    file_system.delete(own_mark, False)
+
+
 def move_file(spark: SparkSession, source: str, target: str) -> None:
     file_system, path = _hadoop_path(spark, source)
     if not file_system.rename(path, _hadoop_path(spark, target)[1]):

@@ -13,10 +13,12 @@ from pyspark.sql.types import StructType
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.operators.schema import check_columns, conform
 from pestle.operators.upsert import Upsert
-from pestle.runtime import matching_names, move_file, temporary_folder
+from pestle.runtime import marked, matching_names, move_file, temporary_folder
 
 # A partition is rewritten in few files once so many writes have added to it.
 MAX_WRITES = 32
+# Marks a table while its new files are moved in. Parquet readers skip names that start with an underscore.
+UNFINISHED = "_unfinished"
 
 
 class Table:
@@ -28,7 +30,8 @@ class Table:
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        return any(matching_names(self.spark, f"{self.path}/*.parquet"))
+        self._check_whole()
+        return self._has_files()
 
     def file_names(self) -> set[str]:
         """The data files directly in the table's folder. Every write names its files anew."""
@@ -42,16 +45,21 @@ class Table:
         return self._schema
 
     def read(self) -> DataFrame:
+        self._check_whole()
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table's rows and columns, or create it. The old rows stay until all new ones are written."""
-        if self.exists():
+        """Replace the table's rows and columns, or create it. The old rows stay until all new ones are written.
+
+        If only some of the new files then arrive, the table refuses to be used until it is overwritten again.
+        """
+        if self._has_files():
             with temporary_folder(self.spark, posixpath.dirname(self.path.rstrip("/")) or ".") as staging:
                 rows.write.parquet(staging)
                 rows.limit(0).write.mode("overwrite").parquet(self.path)
-                for name in matching_names(self.spark, f"{staging}/*.parquet"):
-                    move_file(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
+                with marked(self.spark, self.path, UNFINISHED):
+                    for name in matching_names(self.spark, f"{staging}/*.parquet"):
+                        move_file(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
         else:
             rows.write.mode("overwrite").parquet(self.path)
         self._schema = rows.schema
@@ -70,6 +78,13 @@ class Table:
             self._record_columns(widened)
             self._schema = widened.schema
 
+    def _has_files(self) -> bool:
+        return any(matching_names(self.spark, f"{self.path}/*.parquet"))
+
+    def _check_whole(self) -> None:
+        if any(matching_names(self.spark, f"{self.path}/{UNFINISHED}-*")):
+            raise OSError(f"replacing {self.path} was interrupted and it lacks rows; write it again in full")
+
     def _append(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path)
 

@@ -73,6 +73,26 @@ def test_a_failed_overwrite_leaves_a_plain_table_as_it_was(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["plain"]
 
 
+def test_a_table_whose_files_were_not_all_moved_in_does_not_pass_for_whole(spark, tmp_path, monkeypatch):
+    path, moved = str(tmp_path / "plain"), []
+
+    def move_only_one(*arguments):
+        if moved:
+            raise OSError("the store is down")
+        moved.append(runtime.move_file(*arguments))
+
+    Table(spark, path).overwrite(spark.range(2))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="is down"):
+        patch.setattr("pestle.sources.table.move_file", move_only_one)
+        Table(spark, path).overwrite(spark.range(10, 14, numPartitions=4))
+    reopened = Table(spark, path)
+    for use in (reopened.read, lambda: reopened.append(spark.range(1))):
+        with pytest.raises(OSError, match="was interrupted"):
+            use()
+    reopened.overwrite(spark.range(10, 14))
+    assert tuples(Table(spark, path).read()) == [(10,), (11,), (12,), (13,)]
+
+
 def test_metrics_that_never_arrive_are_read_from_the_stored_rows(spark, monkeypatch):
     monkeypatch.setattr(runtime, "METRICS_WAIT_SECONDS", 0)
     monkeypatch.setattr(Observation, "get", property(lambda _: time.sleep(5)))
