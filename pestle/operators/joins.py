@@ -90,18 +90,18 @@ def keep_matching(
     return look_up(rows, [wanted], spread_by).where("_wanted").drop("_wanted")
 
 
-def join_in_cells(left: DataFrame, right: DataFrame, on: str, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
+def join_in_cells(left: DataFrame, right: DataFrame, *on: str, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
     """A many-to-many inner join of stored rows that stays balanced when a key has many rows on either side.
 
     A left side within the broadcast limit is broadcast. Otherwise keys without a partner are removed, and each
     other key becomes a grid of cells with about ``rows_per_cell`` rows of each side.
     """
     if fits_broadcast(left):
-        return F.broadcast(left).join(right, on)
+        return F.broadcast(left).join(right, list(on))
     sides = {"_row": left, "_column": right}
-    sightings = stack(rows.select(on, F.lit(1).alias(f"{axis}s")) for axis, rows in sides.items())
+    sightings = stack(rows.select(*on, F.lit(1).alias(f"{axis}s")) for axis, rows in sides.items())
     extents = [F.ceil(F.count(f"{axis}s") / rows_per_cell).alias(f"{axis}s") for axis in sides]
-    grids = Lookup.by(materialize(sightings.groupBy(on).agg(*extents).where("_rows > 0 AND _columns > 0")), on)
+    grids = Lookup.by(materialize(sightings.groupBy(*on).agg(*extents).where("_rows > 0 AND _columns > 0")), *on)
 
     def in_cells(own: str, other: str) -> DataFrame:
         columns = sides[own].columns
@@ -109,7 +109,7 @@ def join_in_cells(left: DataFrame, right: DataFrame, on: str, rows_per_cell: int
         every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
         return matched.select(*columns, F.pmod(F.xxhash64(*columns), f"{own}s").alias(own), every_other)
 
-    return in_cells("_row", "_column").join(in_cells("_column", "_row"), [on, *sides]).drop(*sides)
+    return in_cells("_row", "_column").join(in_cells("_column", "_row"), [*on, *sides]).drop(*sides)
 
 
 def _matches(lookup: Lookup, prefix: str) -> list[Column]:

@@ -1,5 +1,6 @@
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from pestle.operators import joins
@@ -51,6 +52,15 @@ def test_a_hub_with_many_rows_on_both_sides_is_spread(spark, no_broadcast, no_co
     assert max(sizes) < 1.25 * sum(sizes) / 8
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_cells_on_two_columns_give_the_rows_of_a_plain_join(spark, set_broadcast_limit, limit):
+    set_broadcast_limit(limit)
+    left = spark.range(200).selectExpr("id % 3 AS a", "nullif(id % 4, 3) AS b", "id AS src")
+    right = spark.range(90).selectExpr("id % 2 AS a", "nullif(id % 5, 4) AS b", "id AS dst")
+    found, expected = join_in_cells(left, right, "a", "b", rows_per_cell=4), left.join(right, ["a", "b"])
+    assert tuples(found, *expected.columns) == tuples(expected)
+
+
 def test_defaults_replace_a_missing_partner_but_not_a_partners_null(spark):
     rows = literal_rows(spark, [("a", "own"), ("b", "own")], "key string, name string")
     table = literal_rows(spark, [("a", None)], "key string, name string")
