@@ -11,22 +11,23 @@ from pestle.llm.steps import attach, store
 def stars(links: DataFrame) -> DataFrame:
     """Turn a table of two linked nodes into one row of ``node`` and ``root`` for all but the smallest of a component.
 
-    No step adds a link, each is stored, and roots are salted. The steps needed grow with the logarithm of the size.
+    No step adds a link, each is stored, and hubs are salted. The steps needed grow with the logarithm of the size.
     """
     ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     edges = store(ordered.distinct())
     while not _are_stars(edges):
         # Large star: every link moves on to the smallest neighbour of its lower end.
-        moved = attach(edges, _smallest_neighbours(edges, "root"), "root", spread_by=["node"])
-        moved = moved.selectExpr("node", "coalesce(smallest, root) AS root")
+        moved = _with_smallest_neighbour(edges, "root").selectExpr("node", "coalesce(smallest, root) AS root")
         # Small star: a node hands its other lower neighbours over to the smallest.
-        handed = moved.join(_smallest_neighbours(moved, "node"), "node")
+        handed = _with_smallest_neighbour(store(moved.distinct()), "node")
         edges = store(handed.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct())
     return edges
 
 
-def _smallest_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root")).toDF(key, "smallest")
+def _with_smallest_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Distinct links with the ``smallest`` lower neighbour of one of their ends, or null if it has none."""
+    smallest = edges.groupBy("node").agg(F.min("root")).toDF(end, "smallest")
+    return attach(edges, smallest, end, spread_by=["node", "root"])
 
 
 def _are_stars(edges: DataFrame) -> bool:

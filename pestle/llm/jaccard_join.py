@@ -35,7 +35,7 @@ from pestle.llm.steps import (
     text_filter,
 )
 from pestle.llm.texts import map_chunks, map_texts, row_key, whole_text
-from pestle.operators.joins import Lookup, keep_matching, look_up, stack
+from pestle.operators.joins import Lookup, join_in_cells, keep_matching, look_up, stack
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -100,7 +100,8 @@ class JaccardJoin:
         A group of n near copies has up to n * (n - 1) / 2 links, so prefer :meth:`components` for deduplication.
         """
         index = self._index(docs)
-        candidates = index.hits.join(index.entries.withColumnRenamed("set", "other"), "signature")
+        listed = _as_other(index.entries, "signature")
+        candidates = join_in_cells(index.hits.select("signature", "set"), listed, "signature")
         verified = self._verify(candidates, index.sets)
         return verified.select("digest", "other_digest", "intersection", "union"), index.rows.select("doc_id", "digest")
 
@@ -126,6 +127,8 @@ class JaccardJoin:
         """The tables ``rows`` and ``sets``."""
         text = whole_text()
         keys = row_key(), F.unhex(F.sha2(text, 256)).alias("digest"), F.xxhash64(text).alias("owner")
+        # A text is fetched by the ticket of one of its rows, since its copies may be too many for one task.
+        ticket = F.xxhash64("owner", "doc_id")
         texts = docs.select("doc_id", *keys, text)
 
         def measure(chunk: pa.RecordBatch) -> list:
@@ -138,12 +141,15 @@ class JaccardJoin:
         width = self.width
         rows = store(map_texts(texts, measure, "size long"))
         # The short owner hash keeps the shuffle small. Different texts that happen to share it pass unscreened.
-        clashes = (F.min(F.xxhash64("digest")) != F.max(F.xxhash64("digest"))).alias("clashes")
-        owners = rows.groupBy("owner").agg(F.max("size").alias("size"), clashes)
+        size = F.max("size").alias("size")
+        different = rows.groupBy("owner", F.xxhash64("digest")).agg(size, F.min(ticket).alias("ticket"))
+        owners = different.groupBy("owner").agg(size, F.collect_list("ticket").alias("tickets"))
         sliced = with_private(owners, texts, "owner", SCREEN_MARGIN * (101 - self.percent) / 100)
-        passed = store(sliced.where(self._may_link() | F.col("clashes")).select("owner"))
+        clashes = F.size("tickets") > 1
+        passed = store(sliced.where(self._may_link() | clashes).selectExpr("explode(tickets) AS ticket"))
 
-        distinct = texts.select("owner", "digest", "text").join(text_filter(passed), "owner", "left_semi").distinct()
+        fetched = texts.withColumn("ticket", ticket).join(text_filter(passed), "ticket", "left_semi")
+        distinct = fetched.select("digest", "text").distinct()
         numbered = store_numbered(distinct.join(rows.select("digest", "size").distinct(), "digest"), "set")
         hopeful = with_private(numbered, numbered, "set", 1.0).where(self._may_link())
         largest = self._largest_partner().alias("largest")
@@ -181,14 +187,12 @@ class JaccardJoin:
         shingles outside the centre that are not private.
         """
         rooted = _with_centres(index.sets.select("set", "size", "largest"), joined)
-        members = store(rooted.join(rooted.groupBy("centre").agg(F.count("*").alias("weight")), "centre"))
-        probes = index.hits.select("signature", "set")
-        entries = keep_matching(index.entries, probes.select("signature").distinct(), spread_by=["set"])
-        both = probes.withColumn("is_probe", F.lit(True)).unionByName(entries.withColumn("is_probe", F.lit(False)))
-        postings = store(attach(both, members, "set"))
+        weights = rooted.groupBy("centre").agg(F.count("*").alias("weight"))
+        members = store(attach(rooted, weights, "centre", spread_by=["set"]))
+        postings = store(_shared_postings(index, members))
         visits = store(_visits(postings))
 
-        visited = members.join(visits.select("centre"), "centre", "left_semi")
+        visited = keep_matching(members, visits.select("centre").distinct(), spread_by=["set"])
         to_centres = stack([visits, visited.select("set", "centre")]).withColumnRenamed("centre", "other")
         measured = self._compare(self._with_texts(to_centres, index.sets))
         figures = "intersection AS common", "greatest(size - intersection - private, 0) AS spare"
@@ -197,7 +201,8 @@ class JaccardJoin:
         whole = members.select("set", F.lit(ALL_MEMBERS).cast("long").alias("signature"))
         hosts = whole.union(postings.select(*whole.columns)).join(overlaps.where("signatures IS NULL"), "set")
         guests = overlaps.where("NOT links").withColumn("signature", F.explode("signatures"))
-        met = guests.join(_as_other(hosts, "centre", "signature"), ["centre", "signature"])
+        guests, hosts = (store(side.drop("links", "signatures")) for side in (guests, hosts))
+        met = join_in_cells(guests, _as_other(hosts, "centre", "signature"), "centre", "signature")
         most_shared = F.least("common", "other_common") + F.least("spare", "other_spare")
         hopeful = met.where((100 + self.percent) * most_shared >= self.percent * (F.col("size") + F.col("other_size")))
         at_centres = overlaps.where("links AND signatures IS NOT NULL").select("set", "centre")
@@ -237,6 +242,16 @@ def _as_other(table: DataFrame, *shared: str) -> DataFrame:
     return table.withColumnsRenamed(names)
 
 
+def _shared_postings(index: _Index, members: DataFrame) -> DataFrame:
+    """The probes and entries of the lists in which several components meet, with the columns of ``members``."""
+    probes = index.hits.select("signature", "set")
+    entries = keep_matching(index.entries, probes.select("signature").distinct(), spread_by=["set"])
+    both = probes.withColumn("is_probe", F.lit(True)).unionByName(entries.withColumn("is_probe", F.lit(False)))
+    postings = store(attach(both, members, "set"))
+    lists = postings.groupBy("signature").agg(F.expr("min(centre) != max(centre) AS is_shared"))
+    return keep_matching(postings, store(lists.where("is_shared").select("signature")), spread_by=["set"])
+
+
 def _visits(postings: DataFrame) -> DataFrame:
     """Each ``set`` with the ``centre`` of every heavier component that it meets, and the ``signatures`` to search.
 
@@ -245,7 +260,7 @@ def _visits(postings: DataFrame) -> DataFrame:
     """
     loosest = F.min("size").alias("size"), F.max("largest").alias("largest")
     groups = postings.groupBy("signature", "is_probe", "centre", "weight").agg(F.count("*").alias("listed"), *loosest)
-    meetings = postings.join(_as_other(groups, "signature"), "signature").where(
+    meetings = join_in_cells(store(_as_other(groups, "signature")), postings, "signature").where(
         "is_probe != other_is_probe AND (weight, centre) < (other_weight, other_centre) "
         "AND size <= other_largest AND other_size <= largest"
     )

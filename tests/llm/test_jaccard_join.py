@@ -1,19 +1,22 @@
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, permutations
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pestle.llm import jaccard_join, queries
 from pestle.llm.arrays import bounds_of, scramble
-from pestle.llm.components import stars
+from pestle.llm.components import _with_smallest_neighbour, stars
 from pestle.llm.jaccard_join import JaccardJoin
 from pestle.llm.pigeonhole import Pigeonhole
 from pestle.llm.shingles import count_private
 from pestle.llm.statements import NEAR_COPIES_SQL
+from pestle.llm.steps import store
 from pestle.runtime import literal_rows
 from tests.llm.support import ODD_ROWS, assert_matches_statement, documents, prose, words_of
 from tests.support import assert_same_rows, tuples
@@ -126,6 +129,37 @@ def test_large_groups_take_linear_work_and_leave_one_row_each(spark, monkeypatch
     assert sum(verified) < 10 * 1500
 
 
+@pytest.fixture
+def fullest_tasks(monkeypatch, no_broadcast, no_coalescing):
+    """For each stored step of 500 rows or more, its columns and the share of its rows that one task wrote."""
+    shares = []
+
+    def measuring(rows):
+        stored = store(rows)
+        sizes = [pq.read_metadata(urlparse(name).path).num_rows for name in stored.inputFiles()]
+        if sum(sizes) >= 500:
+            shares.append((stored.columns, max(sizes) / sum(sizes)))
+        return stored
+
+    for module in ("jaccard_join", "components"):
+        monkeypatch.setattr(f"pestle.llm.{module}.store", measuring)
+    return shares
+
+
+def test_no_task_gets_a_whole_group_of_near_copies(spark, fullest_tasks):
+    original = prose(6, 60)
+    docs = documents(spark, [(n, f"{original} w{n}") for n in range(800)], clashing=False).repartition(8)
+    assert tuples(JaccardJoin().components(docs).groupBy("component_id").count()) == [(0, 800)]
+    assert fullest_tasks and [step for step in fullest_tasks if step[1] > 0.6] == []
+
+
+@pytest.mark.parametrize("end, columns", [("node", ("5000L", "id")), ("root", ("id", "-1L"))])
+def test_no_task_gets_all_links_of_a_hub(spark, no_broadcast, no_coalescing, end, columns):
+    links = _with_smallest_neighbour(spark.range(2000).selectExpr(*columns).toDF("node", "root"), end)
+    tasks = Counter(row.task for row in links.withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 2000 and max(tasks.values()) < 500
+
+
 def test_an_empty_table(spark):
     assert components(spark, []) == []
 
