@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestle.llm import merge_dropout
+from pestle.llm.collocations import CollocationMiner, strongest
 from pestle.llm.exact_dedup import group_copies
 from pestle.llm.jaccard_join import JaccardJoin
+from pestle.llm.language_id import LanguageIdentifier
 from pestle.llm.license_scan import scan_licenses
 from pestle.llm.lm_scoring import score_texts
 from pestle.llm.max_score import quantise, top_k
@@ -25,6 +27,7 @@ MIN_QUALITY = 0.3
 MIN_TOXICITY = 0.7
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+PHRASES_PER_LANGUAGE = 2000
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -32,6 +35,7 @@ PIECE_MODEL = "piece_bpe_32k.model"
 QUALITY_FOLD = 0, 5
 TOXICITY_FOLD = 1, 3
 LANGUAGE_MODEL_FOLD = 0, 10
+LANGUAGE_FOLD = 1, 3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -147,3 +151,16 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     digest = F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256")
     found = SecretScanner().scan(read_table(spark, folder, "documents"))
     return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases: ``a`` occurrences, ``l`` and ``r`` of their parts, among ``n`` words."""
+    best = strongest(CollocationMiner().mine(read_table(spark, folder, "documents")), PHRASES_PER_LANGUAGE)
+    return best.selectExpr("lang", "rank", "phrase", "count AS a", "left AS l", "right AS r", "total AS n", "score")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language by a model of two thirds of the corpus, and whether it is sure enough to accept."""
+    docs, held_out = read_table(spark, folder, "documents"), _held_out(*LANGUAGE_FOLD)
+    found = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
+    return found.select("doc_id", held_out, F.col("language").alias("lang_pred"), "score", "accepted")

@@ -53,3 +53,35 @@ WITH RECURSIVE split AS (
 )
 SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), starts AS (
+    SELECT lang, unnest(list_transform(words, lambda word, place: words[place : place + 4])) AS run FROM pieces
+), totals AS (
+    SELECT lang, count(*) AS n FROM starts GROUP BY lang
+), frequent AS MATERIALIZED (
+    SELECT lang, run[1 : size] AS words, count(*) AS f
+    FROM (SELECT *, generate_subscripts(run, 1) AS size FROM starts) GROUP BY ALL HAVING f >= 100
+), absorbed AS (
+    SELECT lang, words[first : last] AS words, f
+    FROM frequent, generate_series(1, 5) AS firsts(first), generate_series(1, 5) AS lasts(last)
+    WHERE first < last AND last <= len(words) AND last - first + 1 < len(words)
+), weakest AS (
+    SELECT p.lang, array_to_string(p.words, ' ') AS phrase, p.f AS a, l.f AS l, r.f AS r, n,
+           (1000::HUGEINT * p.f * n // (l.f::HUGEINT * r.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM frequent ANTI JOIN absorbed USING (lang, words, f)) p
+    JOIN frequent l ON l.lang = p.lang AND l.words = p.words[1 : k]
+    JOIN frequent r ON r.lang = p.lang AND r.words = p.words[k + 1 :]
+    JOIN totals t ON t.lang = p.lang
+    QUALIFY row_number() OVER (PARTITION BY p.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest
+QUALIFY rank <= 2000
+"""

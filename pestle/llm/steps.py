@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestle.functions.sql import quoted
@@ -19,30 +22,55 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 TEXT_FILTER_BYTES = 16 * 1024 * 1024
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+_writers_lock = threading.Lock()
+# For each session, the setting that each running write has found. The first is the session's own.
+_found_by_writers: dict[SparkSession, list[str]] = {}
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a query's shuffle files when it ends. The last thread to leave restores the setting."""
+    with _writers_lock:
+        _found_by_writers.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            spark.conf.set(SHUFFLE_CLEANUP, _found_by_writers[spark].pop())
+            if not _found_by_writers[spark]:
+                del _found_by_writers[spark]
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, where it outlives any executor, and free the step's shuffles."""
+    return _store_in(_step_folder.get(), rows)
+
+
+def _store_in(folder: str | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    path = f"{_step_folder.get() or shared_folder(spark)}/pestle-step-{uuid.uuid4().hex}"
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    path = f"{folder or shared_folder(spark)}/pestle-step-{uuid.uuid4().hex}"
+    with _freeing_shuffles(spark):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def store_outcome(steps: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
-    """Store what some steps make of the documents, and remove everything that they stored on the way."""
-    with temporary_folder(docs.sparkSession, shared_folder(docs.sparkSession)) as own_folder:
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove whatever the block stores when it ends, except what it stores through the function that it is given."""
+    keep = partial(_store_in, _step_folder.get())
+    with temporary_folder(spark, shared_folder(spark)) as own_folder:
         outer = _step_folder.set(own_folder)
         try:
-            outcome = steps(docs)
+            yield keep
         finally:
             _step_folder.reset(outer)
-        return store(outcome)
+
+
+def store_outcome(steps: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """Store what some steps make of the documents, and remove everything that they stored on the way."""
+    with passing_steps(docs.sparkSession) as keep:
+        return keep(steps(docs))
 
 
 def text_filter(keys: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ CHUNK_BYTES = 2 * 1024 * 1024
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+# The ISO 639 code for a language that is not determined.
+UNDETERMINED = "und"
 
 
 def whole_text() -> Column:

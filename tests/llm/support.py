@@ -45,6 +45,13 @@ def documents(spark, rows, clashing=True):
     return frame.selectExpr("*", *[f"'extra' AS `{name}`" for name in CLASHING_NAMES]) if clashing else frame
 
 
+def described_documents(spark, rows):
+    """Rows of id, text, language and source, with their length and with every kind of clashing column."""
+    frame = literal_rows(spark, rows, "doc_id long, text string, lang string, source string")
+    names = (*CLASHING_NAMES, "phrase", "count", "language", "ticket", "copy", "tree", "index", "digest", "note")
+    return frame.selectExpr("*", "bigint(length(text)) AS n_chars", *[f"'extra' AS `{name}`" for name in names])
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER_CASE))
 
