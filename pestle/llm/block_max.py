@@ -6,72 +6,119 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pestle.llm.arrays import ranges, row_bounds
+from pestle.llm.arrays import ranges, row_bounds, run_starts
 
-BLOCK_SIZE = 128
+BLOCK_SIZE = 512
 NOBODY = -1
+# A term that this share of a block's examples have is scored as a dense row, which is faster than walking its postings.
+DENSE_SHARE = 1 / 24
+# Scores are rounded to so many decimals, so that the order of a sum never decides a tie.
+DECIMALS = 10
 
 
 @dataclass(frozen=True)
 class SparseRows:
-    """``count`` vectors as entries of row, term and positive weight, sorted by row and term."""
+    """``count`` vectors as entries of row, term and positive weight, sorted by row."""
 
     count: int
     rows: np.ndarray
     terms: np.ndarray
     weights: np.ndarray
 
+    def subset(self, chosen: np.ndarray) -> SparseRows:
+        """The vectors with the given numbers, numbered anew in that order."""
+        starts, ends = np.searchsorted(self.rows, [chosen, chosen + 1])
+        entries, rows = ranges(starts, ends - starts), np.repeat(np.arange(len(chosen)), ends - starts)
+        return SparseRows(len(chosen), rows, self.terms[entries], self.weights[entries])
+
+
+class _Block:
+    """The postings of some examples, the ``members``, by term, with the highest weight of each term."""
+
+    def __init__(self, examples: SparseRows, members: np.ndarray):
+        own = examples.subset(members)
+        by_term = np.argsort(own.terms, kind="stable")
+        starts = np.flatnonzero(run_starts(own.terms[by_term]))
+        self.members, self.terms = members, own.terms[by_term][starts].astype(np.int32)
+        self.slots, self.weights = own.rows[by_term].astype(np.min_scalar_type(len(members))), own.weights[by_term]
+        self.bounds, self.maxima = np.append(starts, len(by_term)), np.maximum.reduceat(self.weights, starts)
+
+    def match(self, queries: SparseRows, term_count: int) -> SparseRows:
+        """The queries' entries whose terms occur in this block, with the block's own numbers for them."""
+        numbers = np.full(term_count, NOBODY, np.int32)
+        numbers[self.terms] = np.arange(len(self.terms))
+        found = numbers[queries.terms]
+        shared = np.flatnonzero(found != NOBODY)
+        return SparseRows(queries.count, queries.rows[shared], found[shared], queries.weights[shared])
+
+    def ceilings(self, matched: SparseRows) -> np.ndarray:
+        return np.bincount(matched.rows, matched.weights * self.maxima[matched.terms], matched.count)
+
+    def products(self, matched: SparseRows) -> np.ndarray:
+        """The inner product of each query with each member."""
+        size, is_common = len(self.members), np.diff(self.bounds) > max(DENSE_SHARE * len(self.members), 1)
+        common, is_dense = np.flatnonzero(is_common), is_common[matched.terms]
+        theirs, ours = np.zeros((len(common), size)), np.zeros((matched.count, len(common)))
+        owners, postings = self._postings(common)
+        theirs[owners, self.slots[postings]] = self.weights[postings]
+        ours[matched.rows[is_dense], (np.cumsum(is_common) - 1)[matched.terms[is_dense]]] = matched.weights[is_dense]
+
+        rare = np.flatnonzero(~is_dense)
+        owners, postings = self._postings(matched.terms[rare])
+        cells = (matched.rows[rare] * size)[owners] + self.slots[postings]
+        sums = np.bincount(cells, matched.weights[rare][owners] * self.weights[postings], matched.count * size)
+        return ours @ theirs + sums.reshape(-1, size)
+
+    def _postings(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All postings of some terms, each with its term's place among them."""
+        lengths = self.bounds[terms + 1] - self.bounds[terms]
+        return np.repeat(np.arange(len(terms)), lengths), ranges(self.bounds[terms], lengths)
+
 
 class BlockMaxIndex:
     """Postings cut into blocks of examples, with the highest weight of each term in each block.
 
-    Examples are ordered by their strongest term, so that similar ones share a block and the maxima bound it tightly.
+    Examples are ordered by the term that ties each one most to all the others, so that similar ones share a block and
+    the maxima bound it tightly.
     """
 
     def __init__(self, examples: SparseRows, term_count: int, block_size: int = BLOCK_SIZE):
-        by_strength = np.lexsort((-examples.weights, examples.rows))
-        filled, strongest = np.unique(examples.rows[by_strength], return_index=True)
-        members = filled[np.argsort(examples.terms[by_strength][strongest], kind="stable")]
-        self.members = np.append(members, np.full(-len(members) % block_size, NOBODY)).reshape(-1, block_size)
-
-        seats = np.zeros(examples.count, int)
-        seats[members] = np.arange(len(members))
-        blocks, slots = np.divmod(seats[examples.rows], block_size)
-        self.maxima = np.zeros((len(self.members), term_count))
-        np.maximum.at(self.maxima, (blocks, examples.terms), examples.weights)
-        cells = blocks * term_count + examples.terms
-        by_cell = np.argsort(cells, kind="stable")
-        self.bounds = row_bounds(cells, self.maxima.size)
-        self.slots, self.weights = slots[by_cell], examples.weights[by_cell]
+        ties = examples.weights * np.bincount(examples.terms, examples.weights)[examples.terms]
+        bounds = row_bounds(examples.rows, examples.count)
+        filled = np.flatnonzero(np.diff(bounds))
+        strongest = [examples.terms[bounds[row] + ties[bounds[row] : bounds[row + 1]].argmax()] for row in filled]
+        members = filled[np.argsort(strongest, kind="stable")]
+        self.term_count = term_count
+        self.blocks = [_Block(examples, members[at : at + block_size]) for at in range(0, len(members), block_size)]
 
     def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query its ``k`` best examples and their inner products; ties go to the earlier example.
 
-        Places that no example with a shared term fills hold ``NOBODY`` and 0. All queries advance together: each
-        opens its most promising block, until the next block's bound is below its k-th best score.
+        Places that no example with a shared term fills hold ``NOBODY`` and 0. Each query first opens its most
+        promising block, and then only those others whose bound reaches its k-th best score so far.
         """
-        ceilings = np.zeros((queries.count, len(self.maxima)))
-        for block, maxima in enumerate(self.maxima):
-            ceilings[:, block] = np.bincount(queries.rows, queries.weights * maxima[queries.terms], queries.count)
         found, scores = np.full((queries.count, k), NOBODY), np.zeros((queries.count, k))
-        for blocks in np.argsort(-ceilings, axis=1).T:
-            ceiling = ceilings[np.arange(queries.count), blocks]
-            searching = (ceiling > 0) & (ceiling >= scores[:, -1])
-            if not searching.any():
-                break
-            rivals = np.hstack([found[searching], self.members[blocks[searching]]])
-            merits = np.hstack([scores[searching], self._score_blocks(queries, searching, blocks)])
-            best = np.lexsort((rivals, -merits))[:, :k]
-            found[searching], scores[searching] = (np.take_along_axis(side, best, 1) for side in (rivals, merits))
+        matches = [block.match(queries, self.term_count) for block in self.blocks]
+        ceilings = np.array([block.ceilings(matched) for block, matched in zip(self.blocks, matches, strict=True)])
+        for is_first_visit in (True, False) if self.blocks else ():
+            for number, (block, ceiling) in enumerate(zip(self.blocks, ceilings, strict=True)):
+                is_due = ((ceilings.argmax(axis=0) == number) == is_first_visit) & (ceiling > 0)
+                chosen = np.flatnonzero(is_due & (ceiling >= scores[:, -1] - 10.0**-DECIMALS))
+                if len(chosen):
+                    products = block.products(matches[number].subset(chosen)).round(DECIMALS)
+                    found[chosen], scores[chosen] = _merge(found[chosen], scores[chosen], block.members, products)
         return found, scores
 
-    def _score_blocks(self, queries: SparseRows, searching: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The inner products of each searching query with all examples of its own block."""
-        block_size, term_count = self.members.shape[1], self.maxima.shape[1]
-        entries = np.flatnonzero(searching[queries.rows])
-        cells = blocks[queries.rows[entries]] * term_count + queries.terms[entries]
-        lengths = self.bounds[cells + 1] - self.bounds[cells]
-        postings, entries = ranges(self.bounds[cells], lengths), np.repeat(entries, lengths)
-        targets = (np.cumsum(searching) - 1)[queries.rows[entries]] * block_size + self.slots[postings]
-        products = queries.weights[entries] * self.weights[postings]
-        return np.bincount(targets, products, searching.sum() * block_size).reshape(-1, block_size)
+
+def _merge(
+    found: np.ndarray, scores: np.ndarray, members: np.ndarray, products: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best of those found so far and of a block's members. Only the few that can place are sorted."""
+    k, merits = found.shape[1], np.hstack([scores, products])
+    can_place = merits >= np.partition(merits, -k, axis=1)[:, [-k]]
+    can_place[:, k:] &= products > 0
+    rows, places = np.nonzero(can_place)
+    rivals = np.hstack([found, np.broadcast_to(members, products.shape)])[rows, places]
+    order = np.lexsort((rivals, -merits[rows, places], rows))
+    best = order[np.searchsorted(rows, np.arange(len(found)))[:, None] + np.arange(k)]
+    return rivals[best], merits[rows, places][best]

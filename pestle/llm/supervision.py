@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pestle.llm.steps import store
 from pestle.llm.texts import whole_text
+from pestle.runtime import literal_rows
 
 MAX_EXAMPLES = 20_000
 NEWTON_STEPS = 100
@@ -19,14 +20,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_
     """At most ``max_examples`` rows of ``doc_id``, ``text`` and ``label``, drawn from the labels by a hash of the id.
 
     A label must be 0 or 1 and have an id; an id with both labels is left out. An id gives one example, and so do
-    all copies of a text. The labels are sampled first, so the texts of all other documents are never shuffled.
+    all copies of a text. Ids are drawn first and thinned out by their texts' digests, so only the examples' own
+    texts are ever shuffled.
     """
+
+    def texts_of(ids: DataFrame) -> DataFrame:
+        texts = docs.select(F.col("doc_id").cast("long"), whole_text()).join(F.broadcast(ids), "doc_id")
+        return texts.withColumn("digest", F.sha2("text", 256))
+
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
     agreed = usable.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
     drawn = agreed.selectExpr("doc_id", "int(label) AS label").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = docs.select("doc_id", whole_text()).join(F.broadcast(drawn), "doc_id")
-    by_id = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    return store(by_id.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
+    by_id = texts_of(drawn).groupBy("doc_id", "label").agg(F.max("digest")).collect()
+    first_copies = {(label, digest): (doc_id, label, digest) for doc_id, label, digest in sorted(by_id, reverse=True)}
+    chosen = literal_rows(docs.sparkSession, first_copies.values(), "doc_id long, label int, wanted string")
+    return store(texts_of(chosen).where("digest = wanted").select("doc_id", "text", "label").distinct())
 
 
 @dataclass(frozen=True)

@@ -1,15 +1,15 @@
 """Toxicity by the votes of the nearest labelled examples, under exact TF-IDF cosine.
 
-A few words make a long text toxic, and a cosine over all words would compare topics instead. So texts are compared
-on the terms that the labels show to matter. A term is a word in lower case, or its first 3, 5 or 7 letters as a stem,
-and weighs the square root of its count times its inverse document frequency.
+A term is a word in lower case, or its first 3, 5 or 7 letters as a stem. Every term of a text is in its vector, with
+the weight (1 + ln count) * IDF, and every term of every example is in the index.
 
-A cosine cannot tell a stray term from a tirade, so the calibration sees the vote together with the text's coverage:
-the length of its vector, relative to what it would be if each of its words were one more term of weight 1.
+A few words make a long text toxic, while the rest tell its topic. So a term's IDF is scaled up by how many times
+higher its document frequency is among the toxic examples than among the others. No term is scaled down or dropped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,24 +20,25 @@ from pyspark.sql import functions as F
 
 from pestle.llm.arrays import bounds_of, list_values, lists, row_bounds, row_numbers
 from pestle.llm.block_max import BlockMaxIndex, SparseRows
-from pestle.llm.supervision import MAX_EXAMPLES, Calibration, labelled_sample
-from pestle.llm.texts import NOT_ALPHANUMERIC, map_chunks, map_texts, split_words
+from pestle.llm.steps import passing_steps
+from pestle.llm.supervision import Calibration, labelled_sample
+from pestle.llm.texts import NOT_ALPHANUMERIC, map_texts, split_words, text_chunks, whole_text
 
 NEIGHBOURS = 10
-MAX_TERMS = 2048
+# Every task holds the examples' whole vectors, and the cost of a search grows with their number.
+MAX_EXAMPLES = 4_000
 STEM_LETTERS = (3, 5, 7)
-# A term must raise the odds of toxicity this many times, and pass a G-test at the level of 1 in 10,000.
-MIN_ODDS_RATIO = 8.0
-MIN_G_STATISTIC = 15.1
+# So many imagined examples with a term, in the usual mix of labels, keep a few real ones from deciding its scale.
+PRIOR_EXAMPLES = 20
 # The weight of a standing vote for "not toxic", which decides when all neighbours are far away.
-DOUBT = 0.5
-# A search holds a bound for each text and block, so it takes smaller chunks.
+DOUBT = 2.0
+# A search matches a chunk's terms with those of every block, so it takes smaller chunks.
 SEARCH_CHUNK_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
 class NearestExamples:
-    """An index of at most ``max_examples`` labelled texts over at most ``max_terms`` terms."""
+    """An index of labelled texts. ``idf`` has an entry for each of their ``terms``, and a last one for any other."""
 
     terms: pa.Array
     idf: np.ndarray
@@ -45,15 +46,14 @@ class NearestExamples:
     index: BlockMaxIndex
 
     def attach_to(self, rows: DataFrame, k: int) -> DataFrame:
-        """Replace ``text`` by ``coverage`` and ``evidence``: id, label and cosine of up to k examples, best first."""
+        """Replace ``text`` by ``evidence``: id, label and cosine of up to k examples, best first."""
 
         def search(chunk: pa.RecordBatch) -> list:
-            vectors, coverage = _unit_vectors(chunk["text"], self.terms, self.idf)
-            found, cosines = self.index.nearest(vectors, k)
+            found, cosines = self.index.nearest(_unit_vectors(_counts_of(self.terms, chunk["text"]), self.idf), k)
             shown = self.examples.take(found[cosines > 0]).append_column("cosine", cosines[cosines > 0])
-            return [coverage, lists(shown.to_struct_array(), bounds_of((cosines > 0).sum(axis=1)))]
+            return [lists(shown.to_struct_array(), bounds_of((cosines > 0).sum(axis=1)))]
 
-        columns = "coverage double, evidence array<struct<doc_id: long, label: int, cosine: double>>"
+        columns = "evidence array<struct<doc_id: long, label: int, cosine: double>>"
         return map_texts(rows, search, columns, SEARCH_CHUNK_BYTES)
 
 
@@ -70,29 +70,36 @@ class ToxicityClassifier:
         labels: DataFrame,
         k: int = NEIGHBOURS,
         max_examples: int = MAX_EXAMPLES,
-        max_terms: int = MAX_TERMS,
+        plain_idf: bool = False,
     ) -> ToxicityClassifier:
         """Learn from at most ``max_examples`` of the ``labels`` (``doc_id``, and ``label`` 1 for toxic or 0).
 
-        Document frequencies are counted over all of ``docs``. Each example's vote without itself calibrates the
-        score. If no term tells the labels apart, or there are none, every text gets the same score.
+        The IDF is 1 + ln((1 + n) / (1 + df)) over all n of ``docs``, and ``plain_idf`` leaves it unscaled. A term that
+        no example has can match nothing; it lengthens its text's vector as one that no other text has.
+
+        Each example's vote without itself calibrates the score. Without both labels, every text scores alike.
         """
-        sample = labelled_sample(docs, labels, max_examples)
-        terms = _telling_terms(sample, max_terms)
-        neighbours = _index(sample, terms, _inverse_frequencies(docs, terms))
-        others = F.slice(F.filter("evidence", lambda example: example["doc_id"] != F.col("doc_id")), 1, k)
-        votes = neighbours.attach_to(sample, k + 1).withColumn("vote", _vote(others))
-        return cls(neighbours, k, Calibration.fit(votes, "vote", "coverage"))
+        with passing_steps(docs.sparkSession):
+            sample = labelled_sample(docs, labels, max_examples)
+            examples, terms, counts = _count_examples(sample)
+            idf = _inverse_frequencies(docs, terms)
+            if not plain_idf:
+                idf[:-1] *= _toxic_leaning(counts, np.asarray(examples["label"]) == 1, len(terms))
+            neighbours = NearestExamples(terms, idf, examples, BlockMaxIndex(_unit_vectors(counts, idf), len(idf)))
+            others = F.slice(F.filter("evidence", lambda example: example["doc_id"] != F.col("doc_id")), 1, k)
+            votes = neighbours.attach_to(sample, k + 1).withColumn("vote", _vote(others))
+            return cls(neighbours, k, Calibration.fit(votes, "vote"))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``coverage``, ``evidence`` and ``score``, the probability of being toxic, for every row.
+        """``doc_id``, ``evidence``, ``vote`` and ``score``, the probability of being toxic, for every row.
 
-        All depend on the whole text and on nothing else, so repeated rows score alike and ids may be null. A text
-        without a telling term, such as a null or empty one, has no evidence and a vote of 0. Equally near
-        examples are ranked by a hash of their text.
+        All depend on the whole text, however long, and on no other column, so repeated rows score alike and ids may
+        be null. A text that shares no term with any example, such as a null or empty one, has no evidence and a vote
+        of 0. Equally near examples are ranked by a hash of their text. An empty table gives no rows.
         """
-        voted = self.neighbours.attach_to(docs.select("doc_id", "text"), self.k)
-        return voted.withColumn("score", self.calibration.probability(_vote(F.col("evidence")), F.col("coverage")))
+        found = self.neighbours.attach_to(docs.select("doc_id", "text"), self.k)
+        voted = found.withColumn("vote", _vote(F.col("evidence")))
+        return voted.withColumn("score", self.calibration.probability(F.col("vote")))
 
 
 def _vote(evidence: Column) -> Column:
@@ -104,72 +111,71 @@ def _vote(evidence: Column) -> Column:
     return weight(F.filter(evidence, lambda example: example["label"] == 1)) / (weight(evidence) + DOUBT)
 
 
-def _term_counts(texts: pa.Array, terms: pa.Array | None = None) -> tuple[SparseRows, pa.Array, np.ndarray]:
-    """How often each text has the given terms, or else all that occur; those terms; and each text's number of words."""
+def _term_counts(texts: pa.Array) -> tuple[SparseRows, pa.Array]:
+    """How often each text has each term that occurs in any of them, and those terms."""
     words, bounds = split_words(texts, NOT_ALPHANUMERIC)
     encoded = words.dictionary_encode()
     forms = [lowered := pc.utf8_lower(encoded.dictionary)]
     for letters in STEM_LETTERS:
         stems = pc.utf8_replace_slice(lowered, letters, np.iinfo(np.int32).max, "*")
         forms.append(pc.if_else(pc.greater(pc.utf8_length(lowered), letters), stems, None))
-    terms = pa.chunked_array(forms).drop_null().unique() if terms is None else terms
-    by_word = np.asarray(pc.index_in(pa.chunked_array(forms), terms).fill_null(-1)).reshape(len(forms), -1)
-    places = np.flatnonzero((by_word >= 0).any(axis=0).take(np.asarray(encoded.indices)))
-    numbers = by_word[:, np.asarray(encoded.indices)[places]]
-    cells, counts = np.unique((row_numbers(bounds)[places] << 32 | numbers)[numbers >= 0], return_counts=True)
-    return SparseRows(len(texts), *np.divmod(cells, 1 << 32), counts), terms, np.diff(bounds)
+    terms = pa.concat_arrays(forms).dictionary_encode()
+    numbers = np.asarray(terms.indices.fill_null(-1)).reshape(len(forms), -1).take(np.asarray(encoded.indices), axis=1)
+    cells, counts = np.unique((row_numbers(bounds) << 32 | numbers)[numbers >= 0], return_counts=True)
+    return SparseRows(len(texts), cells >> 32, cells & 0xFFFFFFFF, counts), terms.dictionary
+
+
+def _counts_of(terms: pa.Array, texts: pa.Array) -> SparseRows:
+    """The texts' counts under the numbers of the given terms. Each other term has an entry under the next number."""
+    counts, found = _term_counts(texts)
+    numbers, places = np.full(len(found) + 1, len(terms)), np.asarray(pc.index_in(terms, found).fill_null(len(found)))
+    numbers[places] = np.arange(len(terms))
+    return SparseRows(counts.count, counts.rows, numbers[counts.terms], counts.weights)
+
 
+def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
+    weights = (1 + np.log(counts.weights)) * idf[counts.terms]
+    weights /= np.sqrt(np.bincount(counts.rows, weights**2))[counts.rows]
+    return SparseRows(counts.count, counts.rows, counts.terms, weights)
 
-def _unit_vectors(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[SparseRows, np.ndarray]:
-    """Each text's vector at length 1, and its coverage."""
-    counts, _, word_counts = _term_counts(texts, terms)
-    weights = np.sqrt(counts.weights) * idf[counts.terms]
-    squares = np.bincount(counts.rows, weights**2, counts.count)
-    vectors = SparseRows(counts.count, counts.rows, counts.terms, weights / np.sqrt(squares[counts.rows]))
-    return vectors, np.sqrt(squares / np.maximum(squares + word_counts, 1))
 
+def _count_examples(sample: DataFrame) -> tuple[pa.RecordBatch, pa.Array, SparseRows]:
+    """The examples' ids and labels in the order that settles ties, all their terms, and their counts of those."""
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
     def count(chunk: pa.RecordBatch) -> list:
-        counts, terms, _ = _term_counts(chunk["text"])
-        is_toxic = np.asarray(chunk["label"])[counts.rows] == 1
-        return [terms, *(np.bincount(counts.terms[side], minlength=len(terms)) for side in (is_toxic, ~is_toxic))]
-
-    def spread(*counts: Column) -> Column:
-        """The log-likelihood of counts under their own shares."""
-        return sum(F.when(count > 0, count * F.log(count / sum(counts))).otherwise(0) for count in counts)
-
-    sizes = dict(sample.groupBy("label").count().collect())
-    all_toxic, all_clean, toxic, clean = F.lit(sizes.get(1, 0)), F.lit(sizes.get(0, 0)), F.sum("toxic"), F.sum("clean")
-    other_toxic, other_clean = all_toxic - toxic, all_clean - clean
-    g_statistic = 2 * (spread(toxic, clean) + spread(other_toxic, other_clean) - spread(all_toxic, all_clean))
-    odds_ratio = (toxic + 0.5) * (other_clean + 0.5) / ((clean + 0.5) * (other_toxic + 0.5))
-    by_term = map_chunks(sample, count, "term string, toxic long, clean long").groupBy("term")
-    tested = by_term.agg(g_statistic.alias("g"), odds_ratio.alias("odds_ratio"))
-    telling = tested.where((F.col("g") >= MIN_G_STATISTIC) & (F.col("odds_ratio") >= MIN_ODDS_RATIO))
-    best = telling.orderBy(F.desc("g"), "term").limit(max_terms)
-    return pa.array([row["term"] for row in best.collect()], pa.large_string())
+        counts, terms = _term_counts(chunk["text"])
+        bounds = row_bounds(counts.rows, counts.count)
+        return [lists(terms.cast(pa.string()).take(counts.terms), bounds), lists(counts.weights, bounds)]
+
+    ordered = sample.withColumn("order", F.xxhash64("text", "label"))
+    table = map_texts(ordered, count, "terms array<string>, counts array<int>").toArrow().sort_by("order")
+    counts, bounds = list_values(table["counts"])
+    terms = table["terms"].combine_chunks().flatten().dictionary_encode()
+    examples = pa.record_batch({name: table[name].combine_chunks() for name in ("doc_id", "label")})
+    entries = SparseRows(len(table), row_numbers(bounds), np.asarray(terms.indices), counts)
+    return examples, terms.dictionary.cast(pa.large_string()), entries
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
-    def count(chunk: pa.RecordBatch) -> list:
-        return np.unique(_term_counts(chunk["text"], terms)[0].terms, return_counts=True)
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(len(terms) + 1, np.int64)
+        for chunk in text_chunks(batches):
+            holders += np.bincount(_counts_of(terms, chunk["text"]).terms, minlength=len(holders))
+        held = np.flatnonzero(holders[:-1])
+        yield pa.record_batch([held, holders[held]], ["term", "texts"])
 
-    holders = np.zeros(len(terms))
-    for term, texts in map_chunks(docs.select("text"), count, "term int, n long").groupBy("term").sum("n").collect():
-        holders[term] = texts
-    return 1 + np.log((1 + docs.count()) / (1 + holders))
+    by_task = docs.select(whole_text()).mapInArrow(count, "term long, texts long")
+    held, texts = map(np.asarray, by_task.groupBy("term").sum("texts").toArrow().columns)
+    frequencies = np.ones(len(terms) + 1)
+    frequencies[held] = texts
+    return 1 + np.log((1 + docs.count()) / (1 + frequencies))
 
 
-def _index(sample: DataFrame, terms: pa.Array, idf: np.ndarray) -> NearestExamples:
-    def vectorise(chunk: pa.RecordBatch) -> list:
-        vectors, _ = _unit_vectors(chunk["text"], terms, idf)
-        return [lists(values, row_bounds(vectors.rows, vectors.count)) for values in (vectors.terms, vectors.weights)]
+def _toxic_leaning(counts: SparseRows, is_toxic: np.ndarray, term_count: int) -> np.ndarray:
+    """For each term, how many times more often toxic examples have it than clean ones do, and at least 1."""
 
-    columns = "terms array<int>, weights array<double>"
-    table = map_texts(sample.withColumn("order", F.xxhash64("text", "label")), vectorise, columns).toArrow()
-    table = table.sort_by("order")
-    (numbers, bounds), (weights, _) = list_values(table["terms"]), list_values(table["weights"])
-    index = BlockMaxIndex(SparseRows(len(table), row_numbers(bounds), numbers, weights), len(terms))
-    examples = pa.record_batch({name: table[name].combine_chunks() for name in ("doc_id", "label")})
-    return NearestExamples(terms, idf, examples, index)
+    def frequency(side: np.ndarray) -> np.ndarray:
+        holders = np.bincount(counts.terms[side[counts.rows]], minlength=term_count)
+        return holders * len(side) / max(side.sum(), 1) + PRIOR_EXAMPLES
+
+    return np.maximum(frequency(is_toxic) / frequency(~is_toxic), 1)
