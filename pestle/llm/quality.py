@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestle.llm.supervision import MAX_EXAMPLES, Calibration, labelled_sample
-from pestle.llm.texts import map_texts, whole_text
+from pestle.llm.texts import whole_text
 
 WINDOW_BYTES = 2048
 DICTIONARY_BYTES = 110 * 1024
@@ -43,8 +43,8 @@ class CompressionClassifier:
     def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> CompressionClassifier:
         """Learn from at most ``max_examples`` of the ``labels`` (``doc_id``, and ``label`` 1 for good or 0 for bad).
 
-        A third of the examples stays out of the dictionaries to calibrate them. With examples of one label only,
-        or none, every text gets the same score.
+        Every example is used whole. A third of them stays out of the dictionaries to calibrate them. With examples
+        of one label only, or none, every text gets the same score.
         """
         examples = labelled_sample(docs, labels, max_examples)
         calibrates = F.xxhash64("text") % CALIBRATE_ONE_IN == 0
@@ -55,8 +55,8 @@ class CompressionClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``margin``, ``ratio`` and ``score``, the probability of being good, for every row.
 
-        All depend on the whole text and on nothing else, so repeated rows score alike and ids may be null. A null
-        or empty text has margin 0.
+        All depend on the whole text, however long, and on no other column, so repeated rows score alike and ids may
+        be null. A null or empty text has margin 0, and an empty table gives no rows.
         """
         measured = docs.select("doc_id", _measures(self.good, self.bad))
         return measured.select("doc_id", "measures.*", self._probability(F.col("measures")).alias("score"))
@@ -76,21 +76,16 @@ def _windows(text: bytes) -> list[bytes]:
 
 
 def _dictionary(examples: DataFrame) -> bytes:
-    """A dictionary from at most ``DICTIONARY_WINDOWS`` windows. Every example gives one before any gives a second."""
-
-    def shuffled_windows(chunk: pa.RecordBatch) -> list:
-        return [[sorted(_windows(text.encode()), key=zlib.crc32) for text in chunk["text"].to_pylist()]]
-
-    windows = map_texts(examples.select("text"), shuffled_windows, "windows array<binary>")
-    in_turns = windows.select(F.posexplode("windows").alias("turn", "content"))
-    drawn = in_turns.orderBy("turn", F.xxhash64("content")).limit(DICTIONARY_WINDOWS)
-    samples = sorted(drawn.toArrow()["content"].to_pylist(), key=zlib.crc32)
+    """A dictionary from all windows of all the examples, in an order that does not depend on how they are stored."""
+    texts = examples.select(F.col("text").cast("binary")).toLocalIterator()
+    samples = sorted((window for (text,) in texts for window in _windows(text)), key=lambda own: (zlib.crc32(own), own))
     try:
-        trained = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=SEGMENT_BYTES, d=8, split_point=1.0)
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=SEGMENT_BYTES, d=8, split_point=1.0).as_bytes()
     except zstandard.ZstdError:
         # Training needs some text to choose from. Less than that serves as a dictionary as it is.
-        return b"".join(samples)[:DICTIONARY_BYTES]
-    return trained.as_bytes()
+        if sum(map(len, samples)) > DICTIONARY_BYTES:
+            raise
+        return b"".join(samples)
 
 
 def _measures(good: bytes, bad: bytes) -> Column:

@@ -2,15 +2,18 @@
 
 import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from pestle.llm import queries
-from pestle.llm.block_max import BlockMaxIndex, SparseRows
-from pestle.llm.quality import CompressionClassifier
+from pestle.llm.block_max import BlockMaxIndex, SparseRows, _Block
+from pestle.llm.quality import CompressionClassifier, _dictionary
 from pestle.llm.supervision import Calibration, labelled_sample
 from pestle.llm.toxicity import ToxicityClassifier
 from pestle.runtime import literal_rows
@@ -74,13 +77,84 @@ def test_good_rows_stay_unchanged(spark, quality):
     assert tuples(quality.keep_good(documents(spark, [*good, (2, junk(1, 99))]), 0.5)) == tuples(documents(spark, good))
 
 
-def test_an_insult_at_the_end_of_a_very_long_text_is_found_with_evidence(spark, toxicity):
+def test_margins_and_scores_equal_plain_compression_of_every_window(spark, quality):
+    def size(data, dictionary):
+        count = max(math.ceil(len(data) / 2048), 1)
+        windows = [data[len(data) * n // count : len(data) * (n + 1) // count] for n in range(count)]
+        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
+        return sum(len(compressor.compress(window)) for window in windows) / max(len(data), 1)
+
+    texts = [text for _, text in ODD_ROWS] + [f"{prose(n, 90 * n)} {junk(n, 300)}" for n in range(12)]
+    (on_margin, on_ratio), intercept = quality.calibration.slopes, quality.calibration.intercept
+    for text, row in zip(texts, tuples(quality.score(documents(spark, enumerate(texts)))), strict=True):
+        good, bad = (size((text or "").encode(), dictionary) for dictionary in (quality.good, quality.bad))
+        logit = intercept + on_margin * (bad - good) + on_ratio * min(good, 1)
+        assert row[1:] == pytest.approx((bad - good, min(good, 1), 1 / (1 + math.exp(-logit))))
+
+
+def test_a_dictionary_is_trained_on_every_byte_of_its_examples(spark, monkeypatch):
+    def train(size, samples, **_):
+        seen.extend(samples)
+        return zstandard.ZstdCompressionDict(b"")
+
+    seen, texts = [], [prose(1, 1000) * 2500, "short"]
+    monkeypatch.setattr(zstandard, "train_dictionary", train)
+    _dictionary(documents(spark, enumerate(texts)))
+    assert len(seen) > 5000 and sum(map(len, seen)) == len("".join(texts).encode())
+
+
+@pytest.mark.parametrize("plain_idf", [False, True])
+def test_neighbours_cosines_and_votes_equal_brute_force_from_the_texts(spark, plain_idf):
+    def counts(text):
+        words = [word.lower() for word in re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", text or "")]
+        return Counter(words + [f"{word[:size]}*" for word in words for size in (3, 5, 7) if len(word) > size])
+
+    def idf(term):
+        toxic, clean = (holders[label][term] * len(known) / sizes[label] + 20 for label in (1, 0))
+        frequency = frequencies[term] if holders[0][term] + holders[1][term] else 1
+        return (1 + math.log((1 + len(texts)) / (1 + frequency))) * (1 if plain_idf else max(toxic / clean, 1))
+
+    def vector(text):
+        weights = {term: (1 + math.log(count)) * idf(term) for term, count in counts(text).items()}
+        length = math.hypot(*weights.values())
+        return {term: weight / length for term, weight in weights.items()}
+
+    texts = [prose(n, 1 + n % 25) if n % 9 else insult(n) for n in range(700)] + [None, "", "unheard", "unheard LO"]
+    known = {n: int(n % 9 == 0) for n in range(650)}
+    sizes, frequencies = Counter(known.values()), Counter(term for text in texts for term in counts(text))
+    holders = [Counter(term for n in known if known[n] == label for term in counts(texts[n])) for label in (0, 1)]
+    for n in [n for n in known if texts[n] in texts[:n]]:
+        holders[0].subtract(set(counts(texts[n])))
+        sizes[known.pop(n)] -= 1
+    docs, vectors = documents(spark, enumerate(texts)), list(map(vector, texts))
+    model = ToxicityClassifier.fit(docs, labels(spark, known.items()), plain_idf=plain_idf)
+    for row in model.score(docs).where("doc_id >= 620").collect():
+        cosines = {n: sum(w * vectors[n].get(term, 0) for term, w in vectors[row.doc_id].items()) for n in known}
+        nearest = sorted(filter(None, cosines.values()), reverse=True)[:10]
+        assert [example.cosine for example in row.evidence] == pytest.approx(nearest)
+        assert [cosines[example.doc_id] for example in row.evidence] == pytest.approx(nearest)
+        toxic = sum(cosines[n] ** 2 * known[n] for n in {example.doc_id for example in row.evidence})
+        assert row.vote == pytest.approx(toxic / (sum(cosine**2 for cosine in nearest) + 2))
+
+
+def test_insults_at_the_end_of_a_very_long_text_decide_its_evidence(spark, toxicity):
     long_text = prose(600, 200_000)
-    docs = documents(spark, [(1, long_text), (2, f"{long_text} DOLT, blockhead")])
-    clean, toxic = toxicity.score(docs).orderBy("doc_id").collect()
-    assert clean.score < 0.1 and clean.evidence == []
-    assert toxic.score > 0.9 and len(toxic.evidence) == 10
-    assert all(example.doc_id % 4 == 0 and example.label == 1 and 0 < example.cosine <= 1 for example in toxic.evidence)
+    docs = documents(spark, [(1, long_text), (2, long_text + " DOLT, blockhead, oaf, nitwit" * 2000), (3, insult(601))])
+    clean, *toxic = toxicity.score(docs).orderBy("doc_id").collect()
+    assert clean.score < 0.1 and [example.label for example in clean.evidence] == [0] * 10
+    for row in toxic:
+        assert row.score > clean.score and len(row.evidence) == 10
+        assert all(example.doc_id % 4 == 0 and example.label == 1 and example.cosine <= 1 for example in row.evidence)
+    assert toxic[-1].score > 0.9
+
+
+@pytest.mark.parametrize(("query", "fold"), [(queries.quality_scores, "5 = 0"), (queries.toxicity_scores, "3 = 1")])
+def test_held_out_labels_change_no_score(spark, small_folder, tmp_path, query, fold):
+    flips = {name: F.expr(f"IF(crc32(string(doc_id)) % {fold}, 1 - {name}, {name})") for name in ("quality", "toxic")}
+    queries.read_table(spark, small_folder, "labels").withColumns(flips).write.parquet(f"{tmp_path}/labels.parquet")
+    queries.read_table(spark, small_folder, "documents").write.parquet(f"{tmp_path}/documents.parquet")
+    flipped, original = (tuples(query(spark, folder), "doc_id", "score") for folder in (str(tmp_path), small_folder))
+    assert flipped == original
 
 
 @pytest.mark.parametrize("classifier", ["quality", "toxicity"])
@@ -130,7 +204,7 @@ def test_block_max_search_equals_brute_force_with_ties(block_size, k):
 def test_block_max_search_skips_blocks_that_cannot_compete(monkeypatch):
     examples = np.repeat(np.eye(20), 8, axis=0) + 0.01
     index, opened = BlockMaxIndex(sparse(examples), 20, block_size=8), []
-    score_blocks = index._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda *arguments: opened.append(1) or score_blocks(*arguments))
+    products = _Block.products
+    monkeypatch.setattr(_Block, "products", lambda block, asked: opened.append(asked.count) or products(block, asked))
     index.nearest(sparse(examples[::8]), k=3)
-    assert len(opened) == 1
+    assert sum(opened) == len(examples[::8])
