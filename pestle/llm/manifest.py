@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 
 from pestle.functions.sql import quoted
 from pestle.llm.postorder_log import BUILDER_LEVELS, PATH_TYPE, extract_paths, height, is_root, write_log
-from pestle.llm.steps import attach, passing_steps, store, store_numbered
+from pestle.llm.steps import attach, in_sequence, passing_steps, store, store_numbered
 from pestle.runtime import literal_rows
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # The tree over the subroots. The sources' own trees are numbered from 0.
 TOP_TREE = -1
-# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
-ROW_BITS = 33
 
 
 def leaf_digest(*fields: Column | str) -> Column:
@@ -71,9 +69,9 @@ class Manifest:
         note = F.lit(None).cast("string") if note is None else note
         hashed = docs.select("source", "doc_id", leaf_digest(*fields).alias("digest"), note.alias("note"))
         with passing_steps(docs.sparkSession) as keep:
-            ranked = _in_sequence(store_numbered(hashed, "copy"), "source", "doc_id", "digest", "copy")
+            ranked = in_sequence(store_numbered(hashed, "copy"), "source", "doc_id", "digest", "copy")
             spans = ranked.groupBy("source").agg(F.min("number").alias("first"), F.count("*").alias("size"))
-            trees = _in_sequence(spans, "source").withColumnRenamed("number", "tree")
+            trees = in_sequence(spans, "source").withColumnRenamed("number", "tree")
             # Unlike a bare null, a null within a struct matches itself.
             group = F.struct("source").alias("group")
             sized = trees.select(group, "tree", "first", "size")
@@ -121,18 +119,3 @@ def _top_leaves(sources: DataFrame, count: int) -> DataFrame:
     """Sources as leaves of the top tree, each with the number of its own tree as ``payload``."""
     place = f"{TOP_TREE}L AS tree", f"{count}L AS size", "tree AS index"
     return sources.selectExpr(*place, "subroot AS digest", "tree AS payload")
-
-
-def _in_sequence(rows: DataFrame, *order: str) -> DataFrame:
-    """Add each row's ``number`` from 0 in an order without ties.
-
-    The rows are stored in sorted ranges with their place in the range, which fixes both against lost executors.
-    Only the size of each range reaches the driver.
-    """
-    ranged = store_numbered(rows.orderBy(*order), "place").withColumn("range", F.shiftright("place", ROW_BITS))
-    shifts, before = [], 0
-    for number, size in sorted(ranged.groupBy("range").count().collect()):
-        shifts.append((number, before - (number << ROW_BITS)))
-        before += size
-    shifted = ranged.join(F.broadcast(literal_rows(rows.sparkSession, shifts, "range long, shift long")), "range")
-    return shifted.withColumn("number", F.col("place") + F.col("shift")).drop("range", "place", "shift")

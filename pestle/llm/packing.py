@@ -1,24 +1,34 @@
-"""Packing pieces of documents into training sequences by best-fit decreasing.
+"""Packing pieces of documents into training sequences by one best-fit decreasing over the whole corpus.
 
-Pieces are dealt at random into shards of a bounded size, so each shard sees the same mix of lengths as the whole
-corpus and packs almost as tightly. Spark sorts each shard by length, and a task streams it through the open bins.
+Where a piece goes depends only on its length and on how many pieces came before it. So the bins are filled from the
+number of pieces of each length, with neighbouring bins of equal room taken together. That plan has a size which
+depends on the capacity and not on the corpus. Spark then ranks each piece among those of its length, and the plan
+gives its bin and offset by arithmetic. The result is that of placing the pieces one by one, at any scale.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from pestle.llm.steps import store_numbered
+from pestle.llm.steps import ROW_BITS, attach, store, store_numbered
+from pestle.runtime import literal_rows
 
-SHARD_PIECES = 200_000
-SEQUENCE_BITS = 32
+
+class Run(NamedTuple):
+    """The pieces of one length with ranks from ``start`` to before ``stop``.
+
+    They go into the bins from ``first_bin`` on, ``per_bin`` into each, behind the ``offset`` tokens already there.
+    """
+
+    start: int
+    stop: int
+    first_bin: int
+    per_bin: int
+    offset: int
 
 
 class OpenBins:
@@ -32,23 +42,37 @@ class OpenBins:
         self.opened = 0
         self._first_leaf = 1 << capacity.bit_length()
         self._most_room = [0] * (2 * self._first_leaf)
-        self._with_room: dict[int, list[int]] = defaultdict(list)
+        self._with_room: dict[int, list[range]] = defaultdict(list)
 
-    def place(self, length: int) -> tuple[int, int]:
-        """Put a piece into the fullest bin that takes it, or a new one. Returns the bin and the offset there."""
+    def place(self, length: int, count: int = 1) -> list[Run]:
+        """Put so many pieces of a length, one after the other, each into the fullest bin that takes it or a new one.
+
+        A bin that has just taken a piece is tighter than any other, so it takes the next ones too while they fit.
+        """
         if length is None or not 0 < length <= self.capacity:
             raise ValueError(f"a piece must have 1 to {self.capacity} tokens, not {length}")
-        if self._most_room[1] >= length:
-            room = self._tightest(length)
-            number = self._with_room[room].pop()
-            self._refresh(room)
-        else:
-            room, number = self.capacity, self.opened
-            self.opened += 1
-        if room > length:
-            self._with_room[room - length].append(number)
-            self._refresh(room - length)
-        return number, self.capacity - room
+        runs, placed = [], 0
+        while placed < count:
+            room = self._tightest(length) if self._most_room[1] >= length else self.capacity
+            per_bin = min(room // length, count - placed)
+            bins = self._take(room, (count - placed) // per_bin)
+            if left := room - per_bin * length:
+                self._with_room[left].append(bins)
+                self._refresh(left)
+            runs.append(Run(placed, placed + per_bin * len(bins), bins.start, per_bin, self.capacity - room))
+            placed = runs[-1].stop
+        return runs
+
+    def _take(self, room: int, wanted: int) -> range:
+        """Take out up to so many neighbouring bins with a given room. Bins with all their room are opened anew."""
+        if room == self.capacity:
+            self.opened += wanted
+            return range(self.opened - wanted, self.opened)
+        bins = self._with_room[room].pop()
+        if others := bins[wanted:]:
+            self._with_room[room].append(others)
+        self._refresh(room)
+        return bins[:wanted]
 
     def _tightest(self, length: int) -> int:
         node = 1
@@ -63,40 +87,37 @@ class OpenBins:
             tree[node] = max(tree[2 * node], tree[2 * node + 1])
 
 
-def pack(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIECES, expected: int | None = None) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` of 1 to ``capacity``.
 
-    Every row gets a place of its own, also if it is repeated; a sequence is filled from 0 without gaps. Other
-    columns are carried along, except that the two new ones replace their namesakes. No pieces give no rows.
+    Every row gets a place of its own, also if it is repeated, and pieces of equal length are placed in the order in
+    which they are stored. Sequences are numbered from 0 and filled from 0 without gaps. Other columns are carried
+    along, except that the two new ones replace their namesakes. No pieces give no rows.
 
-    The pieces are stored to count them, and those of equal length are placed in their stored order. Passing roughly
-    how many are ``expected`` saves that copy. A hash of each row then decides, so repeated rows share a shard.
+    Each task stores its pieces by length, so those of a length make a cell with consecutive numbers. Only the cells
+    are ranked. The pieces are shuffled only if the cells are too many to broadcast, and then a cell at a time.
     """
-    numbered = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), "length")
-    if expected is None:
-        numbered = store_numbered(numbered, "number")
-        expected = numbered.count()
-    else:
-        numbered = numbered.withColumn("number", F.xxhash64("piece"))
-    shards = max(math.ceil(expected / shard_pieces), 1)
-    dealt = numbered.withColumn("shard", F.pmod(F.hash("number"), shards)).repartition("shard")
-    longest_first = dealt.sortWithinPartitions("shard", F.desc("length"), "number")
-
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, bins = None, None
-        for batch in batches:
-            sequences, offsets = [], []
-            for shard, length in zip(batch["shard"].to_pylist(), batch["length"].to_pylist(), strict=True):
-                if shard != current:
-                    current, bins = shard, OpenBins(capacity)
-                number, offset = bins.place(length)
-                sequences.append(shard << SEQUENCE_BITS | number)
-                offsets.append(offset)
-            places = [pa.array(values, pa.int64()) for values in (sequences, offsets)]
-            yield pa.record_batch([batch["piece"], *places], ["piece", "sequence_id", "offset"])
-
-    schema = StructType([numbered.schema["piece"]]).add("sequence_id", "long").add("offset", "long")
-    return longest_first.mapInArrow(place, schema).select("piece.*", "sequence_id", "offset")
+    wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"), F.col("length").cast("long"))
+    numbered = store_numbered(wrapped.sortWithinPartitions("length"), "number")
+    numbered = numbered.withColumn("task", F.shiftright("number", ROW_BITS))
+    cells = store(numbered.groupBy("length", "task").agg(F.min("number").alias("first"), F.count("*").alias("size")))
+
+    # Among more lengths than the capacity, one is sure to be refused.
+    bins, counts = OpenBins(capacity), cells.groupBy("length").sum("size").orderBy(F.desc("length")).take(capacity + 1)
+    plan_columns = f"length long, runs array<struct<{', '.join(f'{name}: long' for name in Run._fields)}>>"
+    plan = literal_rows(pieces.sparkSession, [(length, bins.place(length, n)) for length, n in counts], plan_columns)
+
+    ranked = cells.withColumn("rank", F.sum("size").over(Window.partitionBy("length").orderBy("task")) - F.col("size"))
+    own_runs = "filter(runs, run -> run.start < rank + size AND rank < run.stop) AS runs"
+    planned = store(attach(ranked, plan, "length").selectExpr("length", "task", "rank - first AS shift", own_runs))
+    in_runs = attach(numbered, planned, "length", "task").selectExpr(
+        "piece", "length", "number + shift AS rank", "filter(runs, run -> number + shift < run.stop)[0] AS run"
+    )
+    return in_runs.selectExpr(
+        "piece.*",
+        "run.first_bin + (rank - run.start) DIV run.per_bin AS sequence_id",
+        "run.offset + (rank - run.start) % run.per_bin * length AS offset",
+    )
 
 
 def assemble(packed: DataFrame) -> DataFrame:

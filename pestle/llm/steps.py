@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pestle.functions.sql import quoted
 from pestle.llm.texts import row_key
 from pestle.operators.joins import Lookup, look_up
-from pestle.runtime import broadcast_limit, fits_in, shared_folder, temporary_folder
+from pestle.runtime import broadcast_limit, fits_in, literal_rows, shared_folder, temporary_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Keys up to this size are broadcast to spare the texts a shuffle, even where the session's own limit is lower.
 TEXT_FILTER_BYTES = 16 * 1024 * 1024
+# A stored row's number counts the rows of its task in this many low bits, and the tasks in the others.
+ROW_BITS = 33
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 _writers_lock = threading.Lock()
@@ -84,6 +86,21 @@ def store_numbered(rows: DataFrame, name: str) -> DataFrame:
     return store(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def in_sequence(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add each row's ``number`` from 0 in an order without ties.
+
+    The rows are stored in sorted ranges with their place in the range, which fixes both against lost executors.
+    Only the size of each range reaches the driver.
+    """
+    ranged = store_numbered(rows.orderBy(*order), "place").withColumn("range", F.shiftright("place", ROW_BITS))
+    shifts, before = [], 0
+    for number, size in sorted(ranged.groupBy("range").count().collect()):
+        shifts.append((number, before - (number << ROW_BITS)))
+        before += size
+    shifted = ranged.join(F.broadcast(literal_rows(rows.sparkSession, shifts, "range long, shift long")), "range")
+    return shifted.withColumn("number", F.col("place") + F.col("shift")).drop("range", "place", "shift")
+
+
 def attach(rows: DataFrame, table: DataFrame, *on: str, spread_by: Sequence[str] = ()) -> DataFrame:
     """Add the columns of a table with unique keys: by broadcast if it fits, else with hot keys salted."""
     return look_up(rows, [Lookup.by(table, *on)], spread_by)

@@ -130,7 +130,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: Path | str, max_tokens: int
 
     Returns ``doc_id``, ``piece`` from 0, ``start`` (the text's ids before it), ``length`` and ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text gives one piece with just the end id. Every row is
-    cut on its own, whether its id is null or repeated. Only the submitting machine needs the tokenizer's file.
+    cut on its own, whether its id is null or repeated. Other columns never matter, and an empty table gives no rows.
+    Only the submitting machine needs the tokenizer's file.
     """
     tokenizer = CachingTokenizer(tokenizer_path)
 

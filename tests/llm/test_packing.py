@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 from pestle.llm import queries
 from pestle.llm.packing import OpenBins, assemble, pack
 from pestle.llm.tokenization import CachingTokenizer, cut_into_pieces, tokenizer_file
+from pestle.runtime import literal_rows
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, tuples
 
@@ -58,7 +59,7 @@ def test_the_tree_picks_a_bin_as_tight_as_a_scan_of_all_bins(case):
     bins, rooms = OpenBins(capacity), {}
     for length in lengths:
         tightest = min((room for room in rooms.values() if room >= length), default=capacity)
-        number, offset = bins.place(length)
+        ((_, _, number, _, offset),) = bins.place(length)
         assert rooms.get(number, capacity) == tightest == capacity - offset
         rooms[number] = tightest - length
 
@@ -69,11 +70,11 @@ def test_a_piece_that_fits_no_bin_is_refused(length):
         OpenBins(8).place(length)
 
 
-def test_odd_rows_are_cut_packed_in_shards_and_assembled_without_loss(spark, path):
+def test_odd_rows_are_cut_packed_and_assembled_without_loss(spark, path):
     rows = [*ODD_ROWS, (8, prose(1, 50_000)), (9, "a" + " a" * 62), *[(10, prose(n, n % 30)) for n in range(900)]]
     expected = list(expected_pieces(path, rows, 64))
     pieces = cut_into_pieces(documents(spark, rows), path, 64, end_id=0).selectExpr("*", "'clash' AS offset")
-    packed = pack(pieces, 64, shard_pieces=1000)
+    packed = pack(pieces, 64)
     assert_same_rows(tuples(packed, "doc_id", "piece", "start", "length", "ids"), expected)
     placed = packed.collect()
     filled = fillings(placed)
@@ -85,6 +86,29 @@ def test_odd_rows_are_cut_packed_in_shards_and_assembled_without_loss(spark, pat
         assert sequence.doc_ids[sequence.offsets.index(row.offset)] == row.doc_id
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_many_tasks_fill_the_bins_exactly_as_one_best_fit_decreasing_does(spark, set_broadcast_limit, limit):
+    set_broadcast_limit(limit)
+    chance = random.Random(2)
+    lengths = [chance.choice([37, chance.randint(1, 20), chance.randint(1, 100)]) for _ in range(3000)]
+    bins = []
+    for length in sorted(lengths, reverse=True):
+        if not (fitting := [contents for contents in bins if sum(contents) + length <= 100]):
+            bins.append([])
+        max(fitting or bins[-1:], key=sum).append(length)
+    packed = pack(literal_rows(spark, zip(lengths), "length int").repartition(12), 100).collect()
+    assert sorted(fillings(packed)) == sorted(map(sum, bins))
+    assert {row.sequence_id for row in packed} == set(range(len(bins)))
+
+
+def test_the_plan_for_a_trillion_pieces_is_small():
+    chance, bins = random.Random(3), OpenBins(2048)
+    counts = {length: chance.randrange(10**12 // length) + 1 for length in range(2048, 0, -1)}
+    runs = [run for length, count in counts.items() for run in bins.place(length, count)]
+    assert len(runs) < 20_000 and sum(run.stop - run.start for run in runs) == sum(counts.values())
+    assert bins.opened * 2048 < 1.01 * sum(length * count for length, count in counts.items())
+
+
 def test_an_empty_table(spark, path):
     assert pack(cut_into_pieces(documents(spark, []), path, 8, end_id=0), 8).count() == 0
 
