@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: drop junk, copies and near copies, mask secrets, and pack.
 
 A stage takes a session, the documents that the stage before kept, and the folder of tables. All but the last return
-the columns of the documents. The operators' docstrings say what becomes of nulls, ties and repeated rows.
+the columns of the documents, extra ones too, whatever their names. Each reads whole texts, however long, and makes an
+empty table of an empty table.
 """
 
 from __future__ import annotations
@@ -14,28 +15,38 @@ from pestle.llm.jaccard_join import JaccardJoin
 from pestle.llm.packing import pack
 from pestle.llm.queries import MIN_QUALITY, SEQUENCE_TOKENS, fit_quality, read_table, token_pieces
 from pestle.llm.secret_scan import SecretScanner
-from pestle.llm.steps import store
-
-BYTES_PER_TOKEN = 4
+from pestle.llm.steps import passing_steps
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the rows that the compression classifier accepts. A null text scores as empty; without labels all stay."""
+    """Keep the rows that the compression classifier accepts, also at exactly its threshold; without labels, all.
+
+    Only the text counts, so repeated rows stay or go together and an id may be null. A null text scores as empty.
+    """
     return fit_quality(spark, docs, sf_dir).keep_good(docs, MIN_QUALITY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep exactly one row of each text, up to white space: the smallest id, nulls last. A null text is empty."""
+    """Keep exactly one row of each text, up to white space: the smallest id, nulls last, and one of repeated rows.
+
+    Null and empty texts are copies of each other. Rows that share an id but not their text both stay.
+    """
     return drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep exactly one row of each group of near copies: the smallest id, nulls last. A blank text has no copies."""
+    """Keep exactly one row of each group of near copies: the smallest id, nulls last, and one of repeated rows.
+
+    A null or blank text has no near copies, so it stays.
+    """
     return JaccardJoin().drop_near_copies(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, mask its secrets, and count ``n_chars`` anew where there is one. A null text stays null."""
+    """Mask the secrets of every row, and count ``n_chars`` anew where there is one.
+
+    All rows stay, repeated ones and those without an id too. A null text stays null.
+    """
     masked = SecretScanner().redact(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -43,10 +54,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row, with its token ``ids`` and its place in a sequence. A null text is empty."""
-    # The ids are as large as the corpus. An estimate of their pieces lets them move once without being stored.
-    rows, size = docs.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
-    return pack(token_pieces(docs), SEQUENCE_TOKENS, expected=rows + size // (BYTES_PER_TOKEN * SEQUENCE_TOKENS))
+    """One row per piece of every row, with its token ``ids`` and its place in a sequence.
+
+    A null or empty text is one piece with just the end id, and a long one is cut without loss. Repeated rows and rows
+    without an id each get pieces of their own. Pieces of equal length are placed in the order in which they are read.
+    """
+    return pack(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -59,8 +72,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's ``documents``.
+
+    Each result is written to the shared folder, read again, and removed once the next one is stored. So only the
+    packed pieces remain, and no text from before the masking.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[stages - 1]
+        with passing_steps(spark) as keep:
+            return keep(stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
