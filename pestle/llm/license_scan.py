@@ -1,13 +1,14 @@
 """Finding license notices by an exact set-similarity join of text blocks with templates.
 
 Words are runs of anything but ASCII punctuation, controls and spaces, with A-Z in lower case. A block matches a
-template if it contains a given share of the template's distinct words, in any order.
+template if it contains a given share of the template's distinct tokens, in any order. Those are its words or, as a few
+words soon meet by chance, the pairs of neighbouring words in a template of up to 8. A block has both kinds.
 
 Each template has a stride: the smallest power of two, 8 or more, that holds its words. Its blocks start at every
 multiple of the stride and are twice as long, so a notice lies whole in one of them however its lines are wrapped.
 
-Words are ranked from rare to frequent over the whole corpus. A match must share a word between the prefixes of
-both sides in that order, so only the templates' rarest words are indexed and nearly all text yields no candidate.
+Tokens are ranked from rare to frequent over the whole corpus. A match must share a token between the prefixes of
+both sides in that order, so only the templates' rarest tokens are indexed and nearly all text yields no candidate.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,7 @@ _SCANNED = (
 
 @dataclass(frozen=True)
 class _Template:
-    """A template's distinct words as ascending frequency ranks, of which a block must have ``needed``."""
+    """A template's distinct tokens as ascending frequency ranks, of which a block must have ``needed``."""
 
     label: str
     stride: int
@@ -62,17 +64,18 @@ def scan_licenses(
     ``phrases`` lists ``start`` and ``label`` wherever a phrase's words stand in a row. ``matches`` lists ``start``,
     ``end``, ``template`` (its number), ``label`` and ``containment`` for every block and (label, text) template
     that meet the threshold. Both are sorted, and empty for a null or empty text. Rows with null or repeated ids are
-    each scanned on their own, and an empty table gives an empty result.
+    each scanned on their own, whole however long. Other columns never matter, and an empty table gives no rows.
     """
     wordings = [(label, _words(text)) for label, text in templates]
     sayings = [(label, _words(text)) for text, label in phrases.items()]
     if not 0 < min_percent <= 100 or not all(words for _, words in wordings + sayings):
         raise ValueError("the threshold must be 1 to 100 percent, and every template and phrase needs a word")
-    vocabulary = _rarest_first(docs, {word for _, words in wordings + sayings for word in words})
+    wanted = [words for _, words in wordings + sayings] + [_template_tokens(words) for _, words in wordings]
+    vocabulary = _rarest_first(docs, set().union(*wanted))
     rank = {word: number for number, word in enumerate(vocabulary.to_pylist())}
 
     def ranked(label: str, words: list[str]) -> _Template:
-        tokens = sorted({rank[word] for word in words})
+        tokens = sorted({rank[token] for token in _template_tokens(words)})
         stride = max(MIN_STRIDE, 1 << (len(words) - 1).bit_length())
         return _Template(label, stride, tokens, needed=-(-len(tokens) * min_percent // 100))
 
@@ -81,7 +84,8 @@ def scan_licenses(
 
     def describe(chunk: pa.RecordBatch) -> list:
         tokens, bounds = _tokens(chunk, vocabulary)
-        return [np.diff(bounds), _phrase_places(tokens, bounds, sequences), _anchored_blocks(tokens, bounds, indexed)]
+        blocks = _anchored_blocks(tokens, bounds, indexed)
+        return [np.diff(bounds), _phrase_places(tokens[0], bounds, sequences), blocks]
 
     scanned = store_numbered(map_texts(docs.select("doc_id", "text"), describe, _SCANNED), "row")
     match = F.struct("start", "end", "template", "label", "containment")
@@ -118,10 +122,22 @@ def _words(text: str) -> list[str]:
     return split_words(pa.array([text]), NOT_ALPHANUMERIC)[0].to_pylist()
 
 
+def _template_tokens(words: list[str]) -> list[str]:
+    return list(map(" ".join, pairwise(words))) if 1 < len(words) <= MIN_STRIDE else words
+
+
 def _tokens(chunk: pa.RecordBatch, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's place in the vocabulary or -1, and the bounds of each text's words."""
+    """In two rows, the vocabulary's number or -1 for each word and for the pair that it begins; and the texts' bounds.
+
+    A pair may reach into the next text, but then it lies in no block.
+    """
     words, bounds = split_words(chunk["text"], NOT_ALPHANUMERIC)
-    return np.asarray(pc.index_in(words, vocabulary).fill_null(-1)), bounds
+    tokens = np.full((2, len(words)), -1, np.int32)
+    tokens[0] = np.asarray(pc.index_in(words, vocabulary).fill_null(-1))
+    starts = np.flatnonzero((tokens[0, :-1] >= 0) & (tokens[0, 1:] >= 0))
+    pairs = pc.binary_join_element_wise(words.take(starts), words.take(starts + 1), pa.scalar(" ", words.type))
+    tokens[1, starts] = np.asarray(pc.index_in(pairs, vocabulary).fill_null(-1))
+    return tokens, bounds
 
 
 def _rarest_first(docs: DataFrame, words: set[str]) -> pa.Array:
@@ -153,11 +169,11 @@ def _phrase_places(tokens: np.ndarray, bounds: np.ndarray, phrases: Sequence[tup
 
 
 def _anchored_blocks(tokens: np.ndarray, bounds: np.ndarray, templates: Sequence[_Template]) -> pa.ListArray:
-    """For each text, the blocks that hold a word of some template's prefix, with their sorted distinct tokens."""
+    """For each text, the blocks that hold a token of some template's prefix, with their sorted distinct tokens."""
     found = [np.empty((0, 2), np.int64)]
     for stride in {template.stride for template in templates}:
         prefixes = [token for template in templates if template.stride == stride for token in template.prefix]
-        anchors = np.flatnonzero(np.isin(tokens, prefixes))
+        anchors = np.flatnonzero(np.isin(tokens, prefixes).any(axis=0))
         first_word = bounds[_text_of(anchors, bounds)]
         later = anchors - (anchors - first_word) % stride
         starts = np.union1d(later, np.maximum(later - stride, first_word))
@@ -166,7 +182,8 @@ def _anchored_blocks(tokens: np.ndarray, bounds: np.ndarray, templates: Sequence
     texts = _text_of(starts, bounds)
     lengths = np.minimum(2 * strides, bounds[texts + 1] - starts)
 
-    numbers, inside = np.repeat(np.arange(len(starts)), lengths), tokens[ranges(starts, lengths)]
+    numbers, inside = np.repeat(np.arange(len(starts)), lengths), tokens[:, ranges(starts, lengths)]
+    inside[1, np.cumsum(lengths) - 1] = -1
     numbers, inside = np.divmod(np.unique((numbers << 32 | inside)[inside >= 0]), 1 << 32)
     places = starts - bounds[texts]
     fields = places, places + lengths, strides, lists(inside, row_bounds(numbers, len(starts)))

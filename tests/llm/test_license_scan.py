@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
@@ -21,12 +22,24 @@ def places_of(words):
 
 def every_block_against_every_template(words, templates, percent):
     for number, (label, text) in enumerate(templates):
-        wanted = set(words_of(text))
-        stride = next(2**power for power in range(3, 30) if 2**power >= len(words_of(text)))
+        wording = words_of(text)
+        wanted = set(pairwise(wording) if 2 <= len(wording) <= 8 else wording)
+        stride = next(2**power for power in range(3, 30) if 2**power >= len(wording))
         for start in range(0, len(words), stride):
             block = words[start : start + 2 * stride]
-            if 100 * len(wanted & set(block)) >= percent * len(wanted):
-                yield start, start + len(block), number, label, len(wanted & set(block)) / len(wanted)
+            shared = len(wanted & {*block, *pairwise(block)})
+            if 100 * shared >= percent * len(wanted):
+                yield start, start + len(block), number, label, shared / len(wanted)
+
+
+def test_ordinary_prose_with_the_words_of_a_short_notice_gets_no_label(spark):
+    texts = [
+        "She studied at MIT under the dean and lost her driving license",
+        "All seats are reserved for the human rights panel",
+        "The font is released under the MIT license.",
+    ]
+    scanned = scan_licenses(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [{match.label for match in row.matches} for row in scanned] == [set(), set(), {"mit"}]
 
 
 @pytest.mark.parametrize("percent", [50, 80, 100])
