@@ -36,7 +36,8 @@ def group_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     single-spaced text), the text's identity as ``level`` and ``name``, and ``row_key``. Names hold within one call.
 
     Null and empty texts form one group. Repeated rows each count towards the size and get the same answer. A null
-    id loses to any other, and is kept only in a group that has no other. An empty table gives an empty result.
+    id loses to any other, and is kept only in a group that has no other. A very long text is compared whole. Other
+    columns never matter, and an empty table gives an empty result.
     """
     identified = store_outcome(lambda rows: _identify(rows, block_bytes), docs)
     groups = identified.groupBy("level", "name").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

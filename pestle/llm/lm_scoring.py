@@ -34,7 +34,8 @@ def score_texts(docs: DataFrame, is_training: Column, depth: int = DEPTH, head_u
     Beside ``doc_id``, the byte model with contexts of up to ``depth`` bytes gives ``score`` (log10 probability),
     ``n_bytes`` and ``bits_per_byte``. The baseline gives ``base_score``, ``n_tokens``, ``n_known`` (tokens seen in
     training) and ``train_tokens``. The end counts as a byte and as a token, and is all that a null or empty text
-    has. Without training rows a byte takes 8 bits and the base score is 0. An empty table gives an empty result.
+    has. Without training rows a byte takes 8 bits and the base score is 0. A very long text is scored whole, and
+    a repeated row is learned from each time. Other columns never matter, and an empty table gives an empty result.
     """
     baseline, train_tokens = _unigram_model(docs, is_training)
     sums = sum_by_text(docs, [baseline, _byte_model(docs, is_training, depth)], head_units)

@@ -192,7 +192,8 @@ class MergeDropout:
 def encode(docs: DataFrame, model: PieceModel, rate: float = DROPOUT, seed: int = 0) -> DataFrame:
     """``doc_id``, ``ids`` and ``lossless`` (decoding the ids gave the text back) for every row, without a shuffle.
 
-    A null or empty text has no ids. Rows with the same id, null included, and the same text get the same ids.
+    A null or empty text has no ids. Rows with the same id, null included, and the same text get the same ids. A
+    very long text is encoded whole. Other columns never matter, and an empty table gives no rows.
     """
     if not 0 <= rate <= 1:
         raise ValueError("the dropout rate must be between 0 and 1")

@@ -1,7 +1,7 @@
 """Counting the units of all texts, such as words or byte n-grams, and summing values of those units over each text.
 
 A table of units grows with the corpus, so it is never broadcast whole. Tasks look up a bounded head of its most
-frequent units. The rest are joined by shuffle, which is small because they are rare, and has no hot key.
+frequent units. The rest are joined, with salt for any that is common but too long for the head.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestle.llm.arrays import lists, row_sums
-from pestle.llm.steps import most_frequent, store, store_numbered
+from pestle.llm.steps import attach, most_frequent, store, store_numbered
 from pestle.llm.texts import map_chunks, map_texts
 from pestle.operators.joins import stack
 
@@ -76,12 +76,17 @@ def sum_by_text(docs: DataFrame, models: Sequence[UnitValues], head_units: int =
     names = [name for model in models for name in model.names]
     parts = [begun.select("row", "doc_id", *names)]
     for number, model in enumerate(models):
-        rare = begun.select("row", F.explode(f"rare_{number}").alias("unit"))
-        parts.append(rare.join(model.table, "unit").select("row", *model.names))
+        parts.append(_look_up_rest(begun, f"rare_{number}", model))
     totals = [F.sum(name).alias(name) for name in names]
     return stack(parts).groupBy("row").agg(F.max("doc_id").alias("doc_id"), *totals).drop("row")
 
 
+def _look_up_rest(rows: DataFrame, units: str, model: UnitValues) -> DataFrame:
+    """The model's values for each entry of a list of units, beside the number of its ``row``."""
+    entries = rows.select("row", F.posexplode(units).alias("place", "unit"))
+    return attach(entries, model.table, "unit", spread_by=["row", "place"]).select("row", *model.names)
+
+
 def _head(table: DataFrame, head_units: int) -> pa.Table:
     short = table.where(F.octet_length(F.col("unit").cast("string")) <= HEAD_UNIT_BYTES)
     return most_frequent(short, "occurrences", head_units).drop("occurrences").toArrow().combine_chunks()

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from pestle.llm import queries
-from pestle.llm.lm_scoring import score_texts
+from pestle.llm.lm_scoring import DEPTH, score_texts
+from pestle.llm.unit_sums import UnitValues, _look_up_rest
 from tests.llm.support import ODD_ROWS, documents, prose, words_of
 from tests.support import assert_same_rows, tuples
 
@@ -53,7 +54,7 @@ def baselines(rows, trains):
         yield doc_id, len(found), sum(count > 0 for count in found), total, score
 
 
-@pytest.mark.parametrize(("depth", "head_units"), [(1, 1000), (3, 10)], ids=["all looked up", "most joined"])
+@pytest.mark.parametrize(("depth", "head_units"), [(1, 1000), (3, 10), (DEPTH, 40)], ids=["looked up", "joined", "both"])
 def test_odd_rows_score_as_by_the_textbook(spark, depth, head_units):
     rows = [*ODD_ROWS, (8, "abab ABAB abab\tbaba the the"), (9, "abba the")]
     trains = {1, 4, 5, 8}.__contains__
@@ -71,6 +72,14 @@ def test_without_training_rows_every_byte_of_a_very_long_text_takes_eight_bits(s
     assert row.n_bytes == len(text.encode()) + 1 and row.bits_per_byte == pytest.approx(8)
 
 
+def test_a_common_word_that_is_too_long_for_the_head_is_spread_over_tasks(spark, no_broadcast, no_coalescing):
+    rows = spark.range(8000).selectExpr("id AS row", "array(repeat('x', 100), string(id), repeat('x', 100)) AS rare")
+    table = rows.selectExpr("explode(rare) AS unit").distinct().selectExpr("*", "1L AS occurrences", "1L AS value")
+    found = _look_up_rest(rows, "rare", UnitValues(None, table))
+    sizes = [size for _, size in found.groupBy(F.spark_partition_id()).sum("value").collect()]
+    assert sum(sizes) == 24_000 and max(sizes) < 1.3 * 24_000 / 8
+
+
 def test_an_empty_table(spark):
     assert score_texts(documents(spark, []), F.lit(True), depth=1).count() == 0
 

@@ -1,5 +1,8 @@
 """The whole pipeline on a corpus with planted cases. Its junk and its credential are made up for the test."""
 
+from collections import Counter
+from pathlib import Path
+
 import numpy as np
 from tokenizers import Tokenizer
 
@@ -42,6 +45,34 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert texts == clean | {302: masked}
 
 
+def test_odd_rows_and_a_very_long_text_pass_each_stage_as_stated_and_leave_no_copies(spark, tmp_path, monkeypatch):
+    def watched(stage):
+        def run(spark, docs, folder):
+            inputs.append(Counter(tuples(docs, "doc_id", "text")))
+            return stage(spark, docs, folder)
+
+        return run
+
+    long_text, inputs = prose(1, 100_000), []
+    rows = [*ODD_ROWS, (8, f"{long_text} token=0a1b2c3d4e5f6"), (9, long_text)]
+    write_corpus(spark, tmp_path, rows, [])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob("*-*/**/*.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+
+    copies = [(2, ""), (None, None), (None, "a text without an id"), (5, "the same row twice")]
+    distinct = Counter(rows) - Counter(copies)
+    apart = distinct - Counter(rows[-1:])
+    masked = apart - Counter(rows[-2:]) + Counter([(8, f"{long_text} token=[SECRET]")])
+    assert inputs == [Counter(rows), Counter(rows), distinct, apart, masked]
+    tokenizer, tokens = Tokenizer.from_file(str(tokenizer_file(PACKING_TOKENIZER))), Counter()
+    for doc_id, text in masked:
+        tokens[doc_id] += len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
+    assert dict(packed.groupBy("doc_id").sum("length").collect()) == tokens
+    assert {path.as_uri() for path in set(shared.glob("*-*/**/*.parquet")) - earlier} == set(packed.inputFiles())
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     packed = corpus_pipeline.run(spark, str(tmp_path))
