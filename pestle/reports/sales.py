@@ -12,8 +12,8 @@ from pestle.functions.amounts import MONEY_TOTAL, or_zero, ratio
 from pestle.functions.dates import calendar_attribute, calendar_day
 from pestle.functions.unknown import UNKNOWN_KEY, or_unknown
 from pestle.operators.hierarchy import roll_up
-from pestle.operators.joins import point_in_time_join
 from pestle.operators.ordering import top_k
+from pestle.operators.point_in_time import point_in_time_join
 from pestle.plans.facts import has_status
 from pestle.plans.gold import Gold
 from pestle.plans.measures import evaluate, period_label

@@ -1,10 +1,13 @@
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
+from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from pestle.operators import joins
-from pestle.operators.joins import Lookup, drill_across, join_in_cells, look_up, point_in_time_join
+from pestle.operators.joins import Lookup, drill_across, join_in_cells, look_up
+from pestle.operators.point_in_time import VERSIONS_PER_BUCKET, in_time_buckets, point_in_time_join
 from pestle.runtime import estimated_bytes, literal_rows
 from tests.support import physical_plan, tuples
 
@@ -92,6 +95,43 @@ def test_a_version_is_valid_from_its_start_until_just_before_its_end(spark):
     assert prices(first_version_covers_past=False) == [None, 10, 20, None, 30, None]
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_time_buckets_find_the_version_that_a_search_finds(spark, set_broadcast_limit, limit):
+    set_broadcast_limit(limit)
+    # The versions begin in the hour that the session's time zone skips, and last from a microsecond to weeks.
+    draw, origin, versions, probes = random.Random(4), datetime(2025, 3, 9, 2, 59, 59), [], []
+    for key, size in {"busy": 400, "some": 9, "one": 1}.items():
+        lengths = [timedelta(microseconds=int(10 ** draw.uniform(0, min(n / 8, 12)))) for n in range(size - 1)]
+        starts = list(accumulate(lengths, initial=origin))
+        versions += [(key, *span) for n, span in enumerate(pairwise([*starts, None])) if n % 7 != 3]
+        probes += [(key, start + timedelta(microseconds=offset)) for start in starts for offset in (-1, 0, 1)]
+    probes += [("busy", None), ("busy", datetime(1, 1, 2)), ("busy", datetime(9999, 1, 1)), (None, origin)]
+
+    def search(key, at):
+        valid = (start for own, start, end in versions if own == key and at and start <= at < (end or datetime.max))
+        return next(valid, None)
+
+    joined = point_in_time_join(
+        literal_rows(spark, [(n, *probe) for n, probe in enumerate(probes)], "n int, id string, at timestamp_ntz"),
+        literal_rows(spark, versions, "id string, start_date timestamp_ntz, end_date timestamp_ntz"),
+        "id",
+        F.col("at"),
+        spread_by=["n"],
+        first_version_covers_past=False,
+    )
+    assert tuples(joined, "n", "start_date") == [(n, search(*probe)) for n, probe in enumerate(probes)]
+
+
+@pytest.mark.parametrize("start", ["{n} * 1000", "{n} * {n} * {n}", "IF({n} < 9990, {n}, {n} * 1000000000)"])
+def test_a_row_meets_only_a_few_of_ten_thousand_versions(spark, start):
+    ends = f"{start.format(n='id')} AS _from", f"{start.format(n='(id + 1)')} AS _to"
+    versions = spark.range(10_000).selectExpr("'key' AS key", *ends)
+    rows, spans = in_time_buckets(versions.selectExpr("key", "_from AS _at"), versions, "key")
+    met = rows.join(spans, ["key", "_bucket"]).groupBy("_at").count()
+    assert tuples(met.selectExpr("count(*)", f"max(count) <= {VERSIONS_PER_BUCKET}")) == [(10_000, True)]
+    assert spans.count() <= 3.1 * 10_000
+
+
 def test_drill_across_matches_null_with_null(spark):
     sales = literal_rows(spark, [("north", 1), (None, 2)], "region string, sales int")
     visits = literal_rows(spark, [("south", 3), (None, 4)], "region string, visits int")
