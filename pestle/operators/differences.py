@@ -1,15 +1,36 @@
-"""Comparing two states of a table, row by row or total by total."""
+"""Comparing two states of a table, partition by partition, row by row or total by total."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pestle.functions.amounts import or_zero
+from pestle.functions.sql import quoted
 from pestle.operators.joins import drill_across
 
+# The number of rows and the sum of their hashes, by partition.
+Digests = dict[int, tuple[int, Decimal]]
+
+
+def partition_digests(rows: DataFrame, partition: str, columns: Sequence[str]) -> Digests:
+    """A digest of the columns of each partition's rows that does not depend on their order, so no row is shuffled.
+
+    Two partitions that differ have equal digests only by a chance of one in 2**64. Spark's hash skips nulls, which
+    would let a value pass for that of the next column, so it is also given which columns are null.
+    """
+    row_hash = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in map(quoted, columns))})"
+    sums = rows.groupBy(partition).agg(F.count("*"), F.expr(f"sum(CAST({row_hash} AS decimal(28, 0)))"))
+    return {value: (count, total) for value, count, total in sums.collect()}
+
+
+def differing_partitions(first: Digests, second: Digests) -> list[int]:
+    """The partitions that have other rows in two states, or rows in only one of them."""
+    return sorted(value for value in first.keys() | second.keys() if first.get(value) != second.get(value))
+
 
 def drifted_rows(stored: DataFrame, source: DataFrame, grain: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The rows in which a stored table departs from what its source gives. The grain must be unique on each side.
@@ -40,3 +61,15 @@ def restated_totals(before: DataFrame, after: DataFrame, grain: Sequence[str], f
     names = [f"{figure}_{state}" for figure in figures for state in states]
     totals = drill_across(sides, grain).select(*grain, *[or_zero(name).alias(name) for name in names])
     return totals.where(" OR ".join(f"{figure}_before != {figure}_after" for figure in figures))
+
+
+def with_earlier_figures(
+    totals: DataFrame, earlier: Mapping[str, DataFrame], grain: Sequence[str], figures: Sequence[str]
+) -> DataFrame:
+    """Add ``<figure>_<state>`` from each named earlier state of the totals, or 0 for a group that it lacked."""
+    group = F.struct(*grain).alias("_group")
+    rows = totals.select("*", group)
+    for state, then in earlier.items():
+        names = [f"{figure}_{state}" for figure in figures]
+        rows = rows.join(then.select(group, *figures).toDF("_group", *names), "_group", "left").fillna(0, names)
+    return rows.drop("_group")

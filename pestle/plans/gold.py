@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pestle.functions.amounts import or_zero, rounded_ratio
 from pestle.functions.dates import CALENDAR_ATTRIBUTES, DayFilter, calendar_attribute
 from pestle.functions.unknown import UNKNOWN_KEY
+from pestle.operators.bitmaps import SET_COLUMNS
 from pestle.operators.joins import Lookup, drill_across, look_up, stack
 from pestle.plans.flat_dimensions import (
     FLAT_DIMENSIONS,
@@ -22,7 +23,7 @@ from pestle.plans.flat_dimensions import (
     REPORTING_CALENDAR_COLUMNS,
     FlatDimension,
 )
-from pestle.plans.marts import AGG_PROMO_EFFECT_MONTHLY, MARTS, CombinedMart, Mart
+from pestle.plans.marts import AGG_PROMO_EFFECT_MONTHLY, MARTS, MEMBER_SETS, AnyMart, CombinedMart, Mart, MemberSets
 from pestle.plans.silver import Silver
 
 # The gold tables in load order; those of one level do not depend on each other.
@@ -86,14 +87,14 @@ ENTITY_ATTRIBUTES: dict[FlatDimension, dict[str, str]] = {
 }
 
 
-def attributes_of(mart: Mart | CombinedMart) -> set[str]:
+def attributes_of(mart: AnyMart) -> set[str]:
     """Everything that a mart can be grouped or filtered by."""
     linked = [name for flat, names in ENTITY_ATTRIBUTES.items() if flat.dimension.key in mart.grain for name in names]
     return {*mart.grain, *linked, *CALENDAR_ATTRIBUTES}.difference(() if mart.daily else DAY_ATTRIBUTES)
 
 
 def _sort_attributes(
-    mart: Mart | CombinedMart, attributes: Sequence[str]
+    mart: AnyMart, attributes: Sequence[str]
 ) -> tuple[list[str], list[str], dict[FlatDimension, dict[str, str]]]:
     """Split attributes into the mart's own columns, calendar attributes and the columns of each dimension."""
     related = [flat for flat in ENTITY_ATTRIBUTES if flat.dimension.key in mart.grain]
@@ -116,7 +117,11 @@ class Gold(ABC):
 
     @abstractmethod
     def table(self, name: str) -> DataFrame:
-        """All rows of one of the ``GOLD_LEVELS``."""
+        """All rows of one of the ``GOLD_LEVELS`` or ``MEMBER_SETS``."""
+
+    def keeps(self, sets: MemberSets) -> bool:
+        """Whether these sets of members are stored, and so cheaper to count than the rows behind them."""
+        return False
 
     def rows_around(self, name: str, is_wanted: DayFilter) -> DataFrame:
         """A mart's rows for the wanted days, and any others that are stored with them."""
@@ -129,12 +134,29 @@ class Gold(ABC):
 
         The mart is cut to the period and summed by the keys in use before any dimension is joined.
         """
+
+        def add_up(rows: DataFrame, grain: Sequence[str]) -> DataFrame:
+            return rows.groupBy(*grain).agg(*[F.sum(name).alias(name) for name in columns])
+
+        return self._described(mart, attributes, in_period, add_up)
+
+    def partial_sets(self, sets: MemberSets, attributes: Sequence[str], in_period: DayFilter) -> DataFrame:
+        """The period's sets of members with the attributes, for the caller to filter and merge."""
+        return self._described(sets, attributes, in_period, lambda rows, grain: rows.select(*grain, *SET_COLUMNS))
+
+    def _described(
+        self,
+        mart: AnyMart,
+        attributes: Sequence[str],
+        in_period: DayFilter,
+        narrow: Callable[[DataFrame, Sequence[str]], DataFrame],
+    ) -> DataFrame:
+        """The period's rows, as ``narrow`` reduces them to the columns that the attributes need, with those added."""
         own, dates, linked = _sort_attributes(mart, attributes)
         keys = list(dict.fromkeys([*own, *[flat.dimension.key for flat in linked]]))
         day = F.when(F.col("date_key") != UNKNOWN_KEY, F.col("calendar_date")) if mart.daily else F.col("month_start")
         nearby = self.rows_around(mart.name, lambda each: in_period(each if mart.daily else F.trunc(each, "month")))
-        groups = nearby.where(in_period(day)).groupBy(*mart.period_columns, *keys)
-        summed = groups.agg(*[F.sum(name).alias(name) for name in columns])
+        summed = narrow(nearby.where(in_period(day)), [*mart.period_columns, *keys])
         lookups = [
             Lookup.by(
                 self.table(flat.name).select(flat.dimension.key, *[F.col(c).alias(name) for name, c in wanted.items()]),
@@ -151,14 +173,15 @@ def build_gold_table(name: str, silver: Silver, gold: Gold) -> DataFrame:
     if name == GOLD_DIM_DATE:
         return silver.calendar().select(*REPORTING_CALENDAR_COLUMNS)
     if name == AGG_PROMO_EFFECT_MONTHLY.name:
-        return _combine(AGG_PROMO_EFFECT_MONTHLY, gold)
-    return (FLAT_DIMENSIONS | MARTS)[name].build(silver)
+        return combine(AGG_PROMO_EFFECT_MONTHLY, gold)
+    return (FLAT_DIMENSIONS | MARTS | MEMBER_SETS)[name].build(silver)
 
 
-def _combine(mart: CombinedMart, gold: Gold) -> DataFrame:
+def combine(mart: CombinedMart, gold: Gold, in_period: DayFilter = F.isnotnull) -> DataFrame:
+    """The rows of a combined mart for all months or for some."""
     grain = ["month_start", *mart.grain]
     parts = [
-        gold.partial_sums(part, grain, totals, in_period=F.isnotnull).select(*grain, *totals)
+        gold.partial_sums(part, grain, totals, in_period).select(*grain, *totals)
         for part, totals in mart.parts.items()
     ]
     return drill_across(parts, grain).select(

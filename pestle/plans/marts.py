@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pestle.functions.amounts import MONEY_TOTAL, QUANTITY_TOTAL, or_zero, sum_where
 from pestle.functions.dates import DayFilter, calendar_attribute
 from pestle.functions.unknown import UNKNOWN_KEY
+from pestle.operators.bitmaps import member_sets
 from pestle.plans.facts import FCT_ADVERSE_EVENT, FCT_INVENTORY_MOVEMENT, FCT_PRESCRIPTION, FCT_SALES, FCT_VISIT
 from pestle.plans.model import Fact
 from pestle.plans.silver import Silver, columns_behind
@@ -43,11 +44,16 @@ class Mart:
     def period_columns(self) -> Sequence[str]:
         return DAY_COLUMNS if self.daily else MONTH_COLUMNS
 
-    def build(self, silver: Silver) -> DataFrame:
-        """The mart's rows."""
-        figures = self.figures()
+    @property
+    def paths(self) -> list[str]:
+        """Everything that the mart reads beyond its fact."""
+        return [*self.grain.values(), *self.inputs.values(), *self.distinct_counts.values()]
+
+    def build(self, silver: Silver, fact_rows: DataFrame | None = None) -> DataFrame:
+        """The mart's rows, from the whole fact or from some of its rows."""
+        figures, rows = self.figures(), silver.rows(self.fact) if fact_rows is None else fact_rows
         periods = [calendar_attribute(name, F.col("period")) for name in self.period_columns]
-        summed = self._at_own_grain(silver, self._dated_rows(silver.rows(self.fact)), self.grain, figures)
+        summed = self._at_own_grain(silver, self._dated_rows(rows), self.grain, figures)
         return summed.select(*periods, *self.grain, *figures)
 
     def summarise(
@@ -247,3 +253,44 @@ AGG_PROMO_EFFECT_MONTHLY = CombinedMart(
 )
 
 ALL_MARTS: dict[str, Mart | CombinedMart] = MARTS | {AGG_PROMO_EFFECT_MONTHLY.name: AGG_PROMO_EFFECT_MONTHLY}
+
+
+@dataclass(frozen=True, eq=False)
+class MemberSets:
+    """Who is behind a monthly mart's distinct count: the exact set of members of each month and group.
+
+    Unlike the counts, the sets can be merged over any months and attributes. Rows without a usable date are kept,
+    under a null ``month_start``.
+    """
+
+    name: str
+    mart: Mart
+    daily = False
+    period_columns = ("month_start",)
+
+    @property
+    def fact(self) -> Fact:
+        return self.mart.fact
+
+    @property
+    def grain(self) -> Mapping[str, str]:
+        return self.mart.grain
+
+    @property
+    def paths(self) -> list[str]:
+        return self.mart.paths
+
+    def build(self, silver: Silver, fact_rows: DataFrame | None = None) -> DataFrame:
+        """The sets, from the whole fact or from some of its rows."""
+        (member,), rows = self.mart.distinct_counts.values(), silver.rows(self.fact) if fact_rows is None else fact_rows
+        dated = rows.withColumn("month_start", F.trunc(self.fact.keyed_day(), "month"))
+        members = silver.follow(dated, self.fact, {**self.grain, "member": member}, silver.row_identity(self.fact))
+        return member_sets(members, [*self.period_columns, *self.grain], "member")
+
+
+SET_BUYING_CLIENTS = MemberSets("set_buying_clients", AGG_SALES_MONTHLY)
+SET_VISITED_DOCTORS = MemberSets("set_visited_doctors", AGG_VISIT_MONTHLY)
+SET_PRESCRIBING_DOCTORS = MemberSets("set_prescribing_doctors", AGG_PRESCRIPTION_MONTHLY)
+MEMBER_SETS = {sets.name: sets for sets in (SET_BUYING_CLIENTS, SET_VISITED_DOCTORS, SET_PRESCRIBING_DOCTORS)}
+
+AnyMart = Mart | CombinedMart | MemberSets

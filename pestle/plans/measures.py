@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestle.functions.amounts import or_zero, ratio, sum_where
-from pestle.functions.dates import CALENDAR_ATTRIBUTES, calendar_attribute
+from pestle.functions.dates import CALENDAR_ATTRIBUTES, DayFilter, calendar_attribute
+from pestle.operators.bitmaps import SET_COLUMNS, count_members
 from pestle.operators.joins import drill_across
 from pestle.plans.dictionaries import SERIOUS_GRADES
 from pestle.plans.gold import Gold, attributes_of
@@ -24,8 +25,10 @@ from pestle.plans.marts import (
     AGG_SALES_DAILY,
     AGG_SALES_MONTHLY,
     AGG_VISIT_MONTHLY,
+    SET_BUYING_CLIENTS,
     CombinedMart,
     Mart,
+    MemberSets,
 )
 
 ALL_PERIODS = "ALL"
@@ -36,15 +39,17 @@ ROLLED_UP = "rolled_up"
 class Total:
     """The sum of a mart column, over the rows that match ``only`` if that is given.
 
-    With ``distinct``, it is instead the number of different values of that attribute. A ``within_month`` total
-    would count the same people again in every month, so it is null wherever several months are in scope.
-    A total that ``needs`` a count has nothing to say about mart rows in which that count is 0.
+    With ``distinct``, it is instead the number of different values of that attribute, which its ``sets`` tell at
+    less cost where they are stored. A ``within_month`` total would count the same people again in every month, so it
+    is null wherever several months are in scope. A total that ``needs`` a count has nothing to say about mart rows in
+    which that count is 0.
     """
 
     mart: Mart | CombinedMart
     column: str
     only: Mapping[str, Any] = field(default_factory=dict)
     distinct: str | None = None
+    sets: MemberSets | None = None
     within_month: bool = False
     needs: str | None = None
 
@@ -80,7 +85,7 @@ MEASURES: dict[str, Total | Ratio] = {
     "daily_packs": Total(AGG_SALES_DAILY, "total_qty"),
     "gross_amount": Total(AGG_SALES_DAILY, "gross_amount"),
     "discount_amount": Total(AGG_SALES_DAILY, "discount_amount"),
-    "buying_clients": Total(AGG_SALES_DAILY, "order_line_cnt", distinct="account_key"),
+    "buying_clients": Total(AGG_SALES_DAILY, "order_line_cnt", distinct="account_key", sets=SET_BUYING_CLIENTS),
     "average_discount_pct": Ratio("discount_amount", ["gross_amount"], factor=100),
     # Field activity.
     "visit_cnt": Total(AGG_VISIT_MONTHLY, "visit_cnt"),
@@ -147,6 +152,10 @@ def evaluate(
     levels = [grain[:size] for size in range(len(by), len(grain) + 1)]
     level = [F.bit_count(F.grouping_id()).alias(ROLLED_UP)] if subtotals else []
     frames, withheld = [], {}
+    for name, sets in [(name, total.sets) for name, total in totals.items() if total.sets]:
+        if gold.keeps(sets) and attributes_of(sets) >= {*grain, *where}:
+            frames.append(distinct_members(gold, sets, name, by, where, subtotals))
+            del totals[name]
     for mart in dict.fromkeys(total.mart for total in totals.values()):
         own = {name: total for name, total in totals.items() if total.mart is mart}
         sums = [total.aggregate().alias(name) for name, total in own.items()]
@@ -174,6 +183,27 @@ def evaluate(
     return aligned.select(*keys, *[value(name).alias(name) for name in measures])
 
 
+def distinct_members(
+    gold: Gold,
+    sets: MemberSets,
+    name: str,
+    by: Sequence[str] = (),
+    where: Mapping[str, Any] | None = None,
+    subtotals: Sequence[str] = (),
+) -> DataFrame:
+    """The exact number of different clients or doctors at any grain from a month upwards, from their monthly sets.
+
+    The other arguments are those of :func:`evaluate`. As in the marts, the unknown member counts as one.
+    """
+    where, grain = where or {}, [*by, *subtotals]
+    rows = gold.partial_sets(sets, list(dict.fromkeys([*grain, *where])), _period_filter(where)).where(_matches(where))
+    if not subtotals:
+        return count_members(rows, grain, name)
+    levels = rows.withColumn(ROLLED_UP, F.explode(F.lit(list(range(len(subtotals) + 1)))))
+    kept = [F.when(F.col(ROLLED_UP) < len(subtotals) - n, F.col(each)).alias(each) for n, each in enumerate(subtotals)]
+    return count_members(levels.select(*by, *kept, ROLLED_UP, *SET_COLUMNS), [*grain, ROLLED_UP], name)
+
+
 def period_label(subtotals: Sequence[str]) -> Column:
     """A ``period`` column that shows the finest of the subtotal attributes a row has, or 'ALL'."""
     return F.coalesce(*[F.col(name).cast("string") for name in reversed(subtotals)], F.lit(ALL_PERIODS)).alias("period")
@@ -183,18 +213,18 @@ def _mart_rows(
     gold: Gold, mart: Mart | CombinedMart, totals: Collection[Total], grain: Sequence[str], where: Mapping[str, Any]
 ) -> DataFrame:
     """The partial sums that some totals of one mart are made of, filtered."""
-
-    def in_period(day: Column) -> Column:
-        dates = {name: choice for name, choice in where.items() if name in CALENDAR_ATTRIBUTES}
-        return _matches(dates, lambda name: calendar_attribute(name, day))
-
     needs = {total.needs for total in totals}
     attributes = dict.fromkeys([*grain, *where, *[name for total in totals for name in total.attributes]])
     columns = dict.fromkeys([*[total.column for total in totals], *sorted(needs - {None})])
-    rows = gold.partial_sums(mart, list(attributes), list(columns), in_period).where(_matches(where))
+    rows = gold.partial_sums(mart, list(attributes), list(columns), _period_filter(where)).where(_matches(where))
     return rows if None in needs else rows.where(reduce(operator.or_, [F.col(count) > 0 for count in needs]))
 
 
+def _period_filter(where: Mapping[str, Any]) -> DayFilter:
+    dates = {name: choice for name, choice in where.items() if name in CALENDAR_ATTRIBUTES}
+    return lambda day: _matches(dates, lambda name: calendar_attribute(name, day))
+
+
 def _totals_behind(measures: Sequence[str]) -> dict[str, Total]:
     unknown = [name for name in measures if name not in MEASURES]
     if unknown or not measures:
