@@ -14,15 +14,16 @@ from pestle.jobs.bronze import Stamps, append_to_bronze, copy_to_bronze
 from pestle.jobs.cycle import reload_from, run_cycle
 from pestle.jobs.gold import load_gold
 from pestle.jobs.history import HISTORIES, backfill_history
+from pestle.jobs.quality_gate import REJECTING_FLAGS, QualityGate
 from pestle.jobs.repair import fact_drift, repair_fact, repair_keys
 from pestle.jobs.silver import load_silver
 from pestle.jobs.static import DICTIONARY_TABLES, add_codes, extend_calendar
 from pestle.jobs.warehouse import BY_DAY, BY_MONTH, Warehouse
 from pestle.load import Load, utc_now
 from pestle.plans.calendar import CALENDAR_TABLE
-from pestle.plans.facts import FACTS
-from pestle.plans.marts import ALL_MARTS
-from pestle.plans.measures import MEASURES, evaluate
+from pestle.plans.facts import FACTS, QUALITY_FLAGS
+from pestle.plans.marts import ALL_MARTS, MEMBER_SETS
+from pestle.plans.measures import MEASURES, distinct_members, evaluate
 from pestle.plans.silver import DIMENSIONS, SILVER_TABLES
 from pestle.queries.catalogue import QUERIES
 from pestle.reports.monitoring import load_history, restatements
@@ -94,16 +95,26 @@ def _silver(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     load_silver(warehouse.bronze, warehouse, _load(arguments), without=arguments.without, **settings)
 
 
+def _gold_settings(arguments: argparse.Namespace) -> dict:
+    return {name: getattr(arguments, name) for name in ("keep_earlier", "changed_months", "add_sets")}
+
+
 def _gold(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
-    """Rebuild the reporting tables from silver."""
-    load_gold(warehouse, _load(arguments), arguments.keep_earlier)
+    """Rebuild the reporting tables from silver, or only the months of the marts that have changed."""
+    load_gold(warehouse, _load(arguments), **_gold_settings(arguments))
 
 
 def _cycle(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     """Run bronze, silver and gold in turn."""
-    settings = dict(force_full=arguments.force_full, lookback=arguments.lookback_days)
-    source = _source(arguments, warehouse)
-    run_cycle(source, warehouse, _load(arguments), keep_earlier=arguments.keep_earlier, **settings)
+    settings = dict(force_full=arguments.force_full, lookback=arguments.lookback_days, **_gold_settings(arguments))
+    run_cycle(_source(arguments, warehouse), warehouse, _load(arguments), **settings)
+
+
+def _gate(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Publish checked marts without flagged fact rows, quarantine those, and show what that takes out."""
+    gate = QualityGate(warehouse.silver, warehouse, arguments.flags)
+    gate.publish(_load(arguments))
+    _deliver(gate.effect().orderBy("rejected_rows", ascending=False), arguments)
 
 
 def _reload(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
@@ -164,12 +175,22 @@ def _stream(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
     stream.start(arguments.every).awaitTermination()
 
 
-def _measures(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
-    """Evaluate business measures on gold."""
+def _filters(arguments: argparse.Namespace) -> dict[str, list[str]]:
     filters: dict[str, list[str]] = {}
     for attribute, value in arguments.where:
         filters.setdefault(attribute, []).append(value)
-    result = evaluate(warehouse.gold, arguments.measures, arguments.by, filters)
+    return filters
+
+
+def _measures(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Evaluate business measures on gold."""
+    result = evaluate(warehouse.gold, arguments.measures, arguments.by, _filters(arguments))
+    _deliver(result.orderBy(*arguments.by) if arguments.by else result, arguments)
+
+
+def _distinct(arguments: argparse.Namespace, warehouse: Warehouse) -> None:
+    """Count different clients or doctors exactly, from monthly sets that a load has stored with --add-sets."""
+    result = distinct_members(warehouse.gold, MEMBER_SETS[arguments.sets], "members", arguments.by, _filters(arguments))
     _deliver(result.orderBy(*arguments.by) if arguments.by else result, arguments)
 
 
@@ -191,8 +212,8 @@ def _query(arguments: argparse.Namespace, spark: SparkSession) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    groups = (argparse.ArgumentParser(add_help=False) for _ in range(8))
-    session, load, source, full, lookback, part, audit, output = groups
+    groups = (argparse.ArgumentParser(add_help=False) for _ in range(9))
+    session, load, source, full, lookback, part, marts, slices, output = groups
     session.add_argument("--master", help="such as 'local[*]'; leave it out under spark-submit")
     session.add_argument("--conf", type=_pair, action="append", default=[], help="a Spark setting, NAME=VALUE")
     load.add_argument("--load-id", help="default: a random id")
@@ -204,7 +225,11 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--force-full", action="store_true", help="rebuild the facts instead of upserting")
     lookback.add_argument("--lookback-days", type=_days, default=timedelta(0), help="reach behind the watermarks")
     part.add_argument("--without", nargs="+", default=[], metavar="DIMENSION", help="may be missing; keys stay -1")
-    audit.add_argument("--keep-earlier", nargs="+", default=[], choices=ALL_MARTS, metavar="MART", help="copy it first")
+    marts.add_argument("--changed-months", action="store_true", help="replace only the months that differ")
+    marts.add_argument("--add-sets", nargs="+", default=[], choices=MEMBER_SETS, help="keep these from now on")
+    marts.add_argument("--keep-earlier", nargs="+", default=[], choices=ALL_MARTS, metavar="MART", help="copy it first")
+    slices.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
+    slices.add_argument("--where", type=_pair, action="append", default=[], metavar="ATTRIBUTE=VALUE")
     output.add_argument("--csv", metavar="FOLDER", help="export the whole result instead of showing it")
     output.add_argument("--show", type=int, default=50, metavar="ROWS")
 
@@ -218,7 +243,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=lambda arguments, spark: run(arguments, _warehouse(arguments, spark)))
         return subparser
 
-    command("cycle", _cycle, load, source, full, lookback, audit)
+    command("cycle", _cycle, load, source, full, lookback, marts)
     bronze = command("bronze", _bronze, load, source)
     bronze.add_argument("--table", choices=SOURCE_TABLES, help="default: all")
     bronze.add_argument("--mode", choices=["replace", "staged", "append"], default="replace")
@@ -226,7 +251,9 @@ def _parser() -> argparse.ArgumentParser:
     bronze.add_argument("--business-time", type=datetime.fromisoformat)
     silver = command("silver", _silver, load, full, lookback, part)
     silver.add_argument("--only", nargs="+", choices=SILVER_TABLES, metavar="TABLE")
-    command("gold", _gold, load, audit)
+    command("gold", _gold, load, marts)
+    gate = command("gate", _gate, load, output)
+    gate.add_argument("--flags", nargs="+", default=REJECTING_FLAGS, choices=QUALITY_FLAGS, help="what rejects a row")
     command("reload", _reload, load, source, full, part).add_argument("root", help="a source table or silver table")
     code = command("add-code", _add_code, load, part, output)
     code.add_argument("dictionary", choices=DICTIONARY_TABLES)
@@ -249,10 +276,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, source, part)
     stream.add_argument("target", choices=[*[fact.name for fact in FACTS], STOCK_FLOWS])
     stream.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
-    measures = command("measures", _measures, output)
+    measures = command("measures", _measures, slices, output)
     measures.add_argument("measures", nargs="+", choices=MEASURES, metavar="MEASURE")
-    measures.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
-    measures.add_argument("--where", type=_pair, action="append", default=[], metavar="ATTRIBUTE=VALUE")
+    command("distinct", _distinct, slices, output).add_argument("sets", choices=MEMBER_SETS)
     command("sql", _sql, output).add_argument("query")
     history = command("history", _history, output)
     history.add_argument("--load-id")

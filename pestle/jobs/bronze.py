@@ -42,17 +42,23 @@ def copy_to_bronze(
 ) -> None:
     """Replace the rows and columns of every bronze table, or of ``only`` one.
 
-    With ``via_staging`` a table is first copied to a staging area, so that a source which fails
-    midway leaves bronze as it was. That costs a second write.
+    A copy supersedes what streams had delivered when it began, so the next full load drops the rows that the source
+    has deleted since. Deliveries that arrive during or after the copy still count.
+
+    With ``via_staging`` a table first lands in a staging area, where it stays to be looked at. That costs a second
+    write. Either way, a source that fails midway leaves bronze as it was.
     """
 
     def copy(name: str) -> None:
+        deliveries = warehouse.bronze.deliveries[name]
+        superseded = deliveries.last_id()
         rows = stamps.apply(source.read(name))
         if via_staging:
             staging = Table(warehouse.spark, f"{warehouse.root}/staging/{name}")
             staging.overwrite(rows)
             rows = staging.read()
         warehouse.bronze.tables[name].overwrite(rows)
+        deliveries.retire(superseded)
 
     run_concurrently(warehouse.spark, copy, _chosen(only), source.tables_at_once)
 

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestle.load import Load, utc_now
-from pestle.runtime import in_background, literal_rows, matching_names, run_concurrently
+from pestle.operators.joins import stack
+from pestle.plans.facts import FACTS
+from pestle.runtime import in_background, literal_rows, run_concurrently
 from pestle.sources.dimension_table import DimensionTable
 from pestle.sources.table import Table
 
@@ -85,7 +87,7 @@ class LoadLog:
             if attempt.failure:
                 result = (None, FAILED, f"{type(attempt.failure).__name__}: {attempt.failure}")
             else:
-                result = (attempt.table.read().count(), SUCCESS, None)
+                result = (attempt.table.row_count(), SUCCESS, None)
             logger.info("%s %s: %s after %.1f s", load.id, attempt.name, result[1], seconds)
             timing = (attempt.started, attempt.finished, seconds)
             return (load.id, layer, attempt.name, kind, attempt.level, *timing, *result)
@@ -106,10 +108,11 @@ class Watermarks:
         self._spark = spark
         self._path = path
 
-    def read(self, fact: str = "fct_*") -> DataFrame:
-        if not any(matching_names(self._spark, f"{self._path}/{fact}/*.parquet")):
-            return literal_rows(self._spark, [], self.COLUMNS)
-        return self._spark.read.schema(self.COLUMNS).parquet(f"{self._path}/{fact}")
+    def read(self, fact: str | None = None) -> DataFrame:
+        """The watermarks of all facts that have one, or of one fact."""
+        tables = map(self._table, [fact] if fact else [each.name for each in FACTS])
+        states = [table.read(self.COLUMNS) for table in tables if table.exists()]
+        return stack(states or [literal_rows(self._spark, [], self.COLUMNS)])
 
     def get(self, fact: str) -> datetime:
         """The fact's watermark. Without one, everything counts as new, which is slow but loses nothing."""
@@ -119,4 +122,7 @@ class Watermarks:
     def save(self, fact: str, watermark: datetime | None, load: Load) -> None:
         """Store a watermark. ``None`` means that the fact has taken in nothing yet."""
         state = (fact, watermark, load.id, load.time) if watermark else (fact, BEGINNING, None, None)
-        Table(self._spark, f"{self._path}/{fact}").overwrite(literal_rows(self._spark, [state], self.COLUMNS))
+        self._table(fact).overwrite(literal_rows(self._spark, [state], self.COLUMNS))
+
+    def _table(self, fact: str) -> Table:
+        return Table(self._spark, f"{self._path}/{fact}")

@@ -24,11 +24,16 @@ def run_cycle(
     force_full: bool = False,
     lookback: timedelta = timedelta(0),
     keep_earlier: Collection[str] = (),
+    changed_months: bool = False,
+    add_sets: Collection[str] = (),
 ) -> None:
-    """Refresh bronze, silver and gold under one run id. A layer starts only if the one before succeeded."""
+    """Refresh bronze, silver and gold under one run id. A layer starts only if the one before succeeded.
+
+    The settings are those of :func:`load_silver` and :func:`load_gold`.
+    """
     copy_to_bronze(source, warehouse, Stamps(load))
     load_silver(warehouse.bronze, warehouse, load, force_full=force_full, lookback=lookback)
-    load_gold(warehouse, load, keep_earlier)
+    load_gold(warehouse, load, keep_earlier, changed_months=changed_months, add_sets=add_sets)
 
 
 def reload_from(

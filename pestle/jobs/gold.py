@@ -1,4 +1,4 @@
-"""Silver to gold. Marts show history under today's attributes, so every load rebuilds them whole."""
+"""Silver to gold: the reporting dimensions, and the marts either whole or only in the months that have changed."""
 
 from __future__ import annotations
 
@@ -7,36 +7,52 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pestle.functions.dates import calendar_attribute
-from pestle.functions.unknown import UNKNOWN_KEY
+from pestle.jobs.marts import MartUpkeep, with_month_key
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
 from pestle.plans.gold import GOLD_LEVELS, build_gold_table
+from pestle.plans.marts import ALL_MARTS, MEMBER_SETS
 from pestle.sources.table import PartitionedTable, Table
 
 
-def load_gold(warehouse: Warehouse, load: Load, keep_earlier: Collection[str] = ()) -> None:
+def load_gold(
+    warehouse: Warehouse,
+    load: Load,
+    keep_earlier: Collection[str] = (),
+    *,
+    changed_months: bool = False,
+    add_sets: Collection[str] = (),
+) -> None:
     """Replace all reporting tables from stored silver, and make them available to ``spark.sql`` by name.
 
+    With ``changed_months``, the marts end up with the same rows, but only their months that differ are replaced.
+    ``add_sets`` names ``MEMBER_SETS`` to store from now on; once they exist, every load keeps them up like marts.
+
     The marts named in ``keep_earlier`` are copied first, so that the figures which the load restates can be listed.
     A load that is run again under its id keeps the copy that its first run made.
     """
-    copies = {name: warehouse.gold.earlier[name] for name in keep_earlier}
+    gold, marts = warehouse.gold, ALL_MARTS | MEMBER_SETS
+    copies = {name: gold.earlier[name] for name in keep_earlier}
+    kept_sets = [*(MEMBER_SETS[name] for name in add_sets), *filter(gold.keeps, MEMBER_SETS.values())]
 
     def load_table(name: str) -> Table:
-        table, rows = warehouse.gold.tables[name], build_gold_table(name, warehouse.silver, warehouse.gold)
+        table = gold.tables[name]
         if name in copies and table.exists() and table.read().where(F.col("load_id") == load.id).isEmpty():
             copies[name].overwrite(table.read())
-        replace_gold_table(table, rows, load).createOrReplaceTempView(name)
+        if name not in marts:
+            replace_gold_table(table, build_gold_table(name, warehouse.silver, gold), load)
+        elif changed_months:
+            MartUpkeep(marts[name], warehouse).refresh(load)
+        else:
+            MartUpkeep(marts[name], warehouse).rebuild(load)
+        table.read().createOrReplaceTempView(name)
         return table
 
-    warehouse.log.run(load, "gold", GOLD_LEVELS, load_table)
+    levels = GOLD_LEVELS | {sets.name: GOLD_LEVELS[sets.mart.name] for sets in kept_sets}
+    warehouse.log.run(load, "gold", levels, load_table)
 
 
-def replace_gold_table(table: Table, rows: DataFrame, load: Load) -> DataFrame:
-    """Store the rows, stamped with the load, and return them as stored. A failure leaves the earlier rows."""
-    if "calendar_date" in rows.columns and isinstance(table, PartitionedTable):
-        day = F.when(F.col("date_key") != UNKNOWN_KEY, F.col("calendar_date"))
-        rows = rows.select("*", calendar_attribute(table.partition, day))
-    table.overwrite(rows.select(*load.stamps(), "*"))
-    return table.read()
+def replace_gold_table(table: Table, rows: DataFrame, load: Load) -> None:
+    """Store the rows, stamped with the load. A failure leaves all the earlier rows or all the new ones."""
+    placed = with_month_key(rows) if isinstance(table, PartitionedTable) else rows
+    table.overwrite(placed.select(*load.stamps(), "*"))

@@ -11,21 +11,44 @@ from pyspark.sql import functions as F
 
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.jobs.cycle import reload_from
-from pestle.jobs.silver import load_silver, rebuilt_fact
+from pestle.jobs.silver import rebuilt_fact, replace_fact
 from pestle.jobs.warehouse import Warehouse
-from pestle.load import Load
-from pestle.operators.differences import drifted_rows
+from pestle.load import LOAD_STAMPS, Load
+from pestle.operators.differences import Digests, differing_partitions, drifted_rows, partition_digests
 from pestle.operators.joins import stack
 from pestle.plans.model import Dimension, Fact
 from pestle.plans.silver import SILVER_TABLES, derived_from
 from pestle.runtime import materialize, staged
+from pestle.sources.fact_table import FactTable
 from pestle.sources.readers import Source
 
-LOAD_STAMPS = ("load_id", "load_time")
-
 
 class UnrepairedDrift(RuntimeError):
-    """A fact differs from bronze right after its reload, so something else has written to one of them."""
+    """A fact differs from bronze right after its reload, so something else has written to it."""
+
+
+class _Comparison:
+    """A stored fact beside a stored copy of what it should hold.
+
+    Digests tell in which partitions they differ, and only those are joined. A row that has moved makes both its old
+    and its new partition differ, so both its states are among them.
+    """
+
+    def __init__(self, fact: Fact, table: FactTable, rebuilt: DataFrame, columns: Sequence[str]):
+        self._grain = fact.grain
+        self._table = table
+        self._rebuilt = rebuilt
+        self._columns = columns or [name for name in table.schema.names if name not in (*fact.grain, *LOAD_STAMPS)]
+        self._wanted = self._digests(rebuilt)
+
+    def drift(self) -> DataFrame:
+        """The differing rows, as the fact is stored at this moment."""
+        suspects = differing_partitions(self._digests(self._table.read()), self._wanted)
+        wanted = self._rebuilt.where(F.col(self._table.partition).isin(suspects))
+        return drifted_rows(self._table.read_partitions(suspects), wanted, self._grain, self._columns)
+
+    def _digests(self, rows: DataFrame) -> Digests:
+        return partition_digests(rows, self._table.partition, [*self._grain, *self._columns])
 
 
 def fact_drift(
@@ -36,14 +59,13 @@ def fact_drift(
     columns: Sequence[str] = (),
     without: Collection[str] = (),
 ) -> DataFrame:
-    """The rows that a full reload would change, as :func:`drifted_rows` lists them. Nothing is written.
+    """The rows that a full reload would change, as :func:`drifted_rows` lists them. The warehouse stays as it is.
 
     Incremental loads leave such rows when the source deletes a row or edits it under an old stamp. Unless
     ``columns`` are named, all but the load's stamps are compared.
     """
-    stored = warehouse.silver.rows(fact)
-    columns = columns or [name for name in stored.columns if name not in (*fact.grain, *LOAD_STAMPS)]
-    return drifted_rows(stored, rebuilt_fact(fact, bronze, warehouse, load, without), fact.grain, columns)
+    with staged(rebuilt_fact(fact, bronze, warehouse, load, without)) as rebuilt:
+        return materialize(_Comparison(fact, warehouse.silver.facts[fact.name], rebuilt, columns).drift())
 
 
 def repair_fact(
@@ -54,11 +76,22 @@ def repair_fact(
     columns: Sequence[str] = (),
     without: Collection[str] = (),
 ) -> DataFrame:
-    """Reload a fact in full, check that no drift is left, and return the :func:`fact_drift` that it had."""
-    drift = materialize(fact_drift(fact, bronze, warehouse, load, columns, without))
-    load_silver(bronze, warehouse, load, force_full=True, only=[fact.name], without=without)
-    if left := fact_drift(fact, bronze, warehouse, load, columns, without).count():
-        raise UnrepairedDrift(f"{left} rows of {fact.name} still differ from bronze after load {load.id!r}")
+    """Reload a fact in full, check that no drift is left, and return the :func:`fact_drift` that it had.
+
+    The fact is built once, for the reload and for both comparisons.
+    """
+    table = warehouse.silver.facts[fact.name]
+    with staged(rebuilt_fact(fact, bronze, warehouse, load, without)) as rebuilt:
+        comparison = _Comparison(fact, table, rebuilt, columns)
+        drift = materialize(comparison.drift())
+
+        def reload(_: str) -> FactTable:
+            replace_fact(fact, rebuilt, warehouse, load)
+            return table
+
+        warehouse.log.run(load, "silver", {fact.name: fact.level}, reload)
+        if left := comparison.drift().count():
+            raise UnrepairedDrift(f"{left} rows of {fact.name} still differ from bronze after load {load.id!r}")
     return drift
 
 

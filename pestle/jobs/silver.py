@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
-from contextlib import ExitStack
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -18,16 +17,19 @@ from pestle.functions.dates import calendar_attribute, timestamp_literal
 from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.jobs.control import BEGINNING, StoredTable
 from pestle.jobs.static import seed_static_tables
+from pestle.jobs.stock_flows import refresh_stock_flows
 from pestle.jobs.warehouse import BY_MONTH, StoredSilver, Warehouse
 from pestle.load import Load
 from pestle.operators.dedup import first_per_key
 from pestle.operators.joins import stack
+from pestle.operators.key_sets import KeySet
 from pestle.operators.scd import EmptySnapshot
-from pestle.operators.upsert import rows_of_changed_keys, upsert
 from pestle.plans.dictionaries import ERP_SYSTEM_KEY
+from pestle.plans.facts import FCT_INVENTORY_MOVEMENT
 from pestle.plans.model import Dimension, Fact, SilverTable
 from pestle.plans.silver import SILVER_TABLES
-from pestle.runtime import in_background, staged
+from pestle.runtime import in_background, staging
+from pestle.sources.deliveries import DELIVERY_ID
 from pestle.sources.readers import Source
 
 logger = logging.getLogger(__name__)
@@ -65,10 +67,12 @@ def load_silver(
         if isinstance(table, Dimension):
             merge_dimension(table, bronze, warehouse.silver, load, without)
             return warehouse.silver.dimensions[name]
+        warehouse.bronze.deliveries[table.source.name].compact()
         if force_full:
             reload_fact(table, bronze, warehouse, load, without)
         else:
             upsert_fact(table, bronze, warehouse, load, lookback, without)
+            refresh_live_totals(table, warehouse)
         return warehouse.silver.facts[name]
 
     with in_background(warehouse.spark) as submit:
@@ -126,7 +130,7 @@ def stamp_fact(rows: DataFrame, fact: Fact, load: Load) -> DataFrame:
 def rebuilt_fact(
     fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, without: Collection[str] = ()
 ) -> DataFrame:
-    """The whole fact, computed from the copy in bronze and all streamed deliveries with each source row once.
+    """The whole fact, computed from the copy in bronze and the deliveries since, with each source row once.
 
     A fact that only a stream feeds needs no copy.
     """
@@ -142,10 +146,16 @@ def rebuilt_fact(
 
 
 def reload_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, without: Collection[str] = ()) -> None:
-    """Replace the fact, or create it, and reset its watermark to the newest row that it then holds."""
+    """Rebuild the whole fact from bronze."""
+    replace_fact(fact, rebuilt_fact(fact, bronze, warehouse, load, without), warehouse, load)
+
+
+def replace_fact(fact: Fact, rows: DataFrame, warehouse: Warehouse, load: Load) -> None:
+    """Replace the fact's rows, or create it, and reset its watermark to the newest row that it then holds."""
     table = warehouse.silver.facts[fact.name]
-    table.overwrite(rebuilt_fact(fact, bronze, warehouse, load, without))
-    warehouse.watermarks.save(fact.name, _newest(table.read()), load)
+    table.overwrite(rows)
+    refresh_live_totals(fact, warehouse)
+    warehouse.watermarks.save(fact.name, table.read().selectExpr("max(updated_at)").first()[0], load)
 
 
 def upsert_fact(
@@ -154,46 +164,54 @@ def upsert_fact(
     """Rebuild every business id that has a row newer than the watermark, then raise the watermark.
 
     An id is rebuilt from all its rows, streamed ones too, not just the new ones. That keeps the first entry the
-    winner when a copy arrives, and takes the latest mark off a case's earlier version. Ids that are not stored yet
-    are appended; only partitions that hold a replaced row are rewritten.
+    winner when a copy arrives, and takes the latest mark off a case's earlier version.
+
+    Little but the change is read: of bronze the newest month and the pages around the changed ids, and of the fact
+    only the partitions that its index names for them. Ids that are not stored yet are appended.
     """
-    table, business_id = warehouse.silver.facts[fact.name], fact.source.business_id
+    table = warehouse.silver.facts[fact.name]
     is_new = not table.exists()
     watermark = BEGINNING if is_new else warehouse.watermarks.get(fact.name)
-    copied, streamed = bronze.read(fact.source.name), _streamed_rows(fact, warehouse)
-    is_changed = F.col("updated_at") > timestamp_literal(watermark - lookback)
-    changed, unchanged = copied.where(is_changed), stack([copied.where(~is_changed), *streamed])
-    takes_all = is_new and unchanged.isEmpty()
-    with ExitStack() as copies:
-        touched = changed if takes_all else copies.enter_context(staged(changed))
-        newest = _newest(touched)
-        if newest is None and not is_new:
+    copied, streamed, since = bronze.read(fact.source.name), _streamed_rows(fact, warehouse), watermark - lookback
+    if is_new and not streamed:
+        oldest, newest = copied.selectExpr("min(updated_at)", "max(updated_at)").first()
+        if oldest is None or oldest > since:
+            table.overwrite(_fact_rows(fact, copied, warehouse.silver, load, without))
+            warehouse.watermarks.save(fact.name, newest, load)
+            return
+    changed = bronze.rows_around(fact.source.name, since).where(F.col("updated_at") > timestamp_literal(since))
+    with staging() as stage:
+        stamps = changed.select(table.key, "updated_at")
+        ids = KeySet.stored(stage, stamps, [table.key], newest="string(max(updated_at))")
+        if not ids and not is_new:
             return
-        if not takes_all:
-            touched = copies.enter_context(rows_of_changed_keys(touched, unchanged, business_id, "row_id"))
+        touched = ids.select_from(stack([copied, *streamed]), spread_by=["row_id"])
         rows = _fact_rows(fact, _latest_states(touched) if streamed else touched, warehouse.silver, load, without)
         if is_new:
             table.overwrite(rows)
         else:
-            table.apply(upsert(table.read(), copies.enter_context(staged(rows)), business_id, table.partition))
+            table.upsert(ids, lambda _: rows)
+    newest = datetime.fromisoformat(ids.measured["newest"]) if ids else None
     if is_new or newest > watermark:
         warehouse.watermarks.save(fact.name, newest, load)
 
 
+def refresh_live_totals(fact: Fact, warehouse: Warehouse) -> None:
+    """Bring the totals up to date that a stream has started for the fact, if there are any."""
+    if fact is FCT_INVENTORY_MOVEMENT and warehouse.gold.stock_flows.exists():
+        refresh_stock_flows(warehouse)
+
+
 def _streamed_rows(fact: Fact, warehouse: Warehouse) -> list[DataFrame]:
-    """The rows that a stream has delivered to the fact, in a list that is empty if it never had one."""
+    """The rows that a stream has delivered since the last copy, in a list that is empty if there are none."""
     deliveries = warehouse.bronze.deliveries[fact.source.name]
-    return [deliveries.read().drop(deliveries.partition)] if deliveries.exists() else []
+    return [deliveries.read().drop(DELIVERY_ID)] if deliveries.exists() else []
 
 
 def _latest_states(source_rows: DataFrame) -> DataFrame:
     return first_per_key(source_rows, ["row_id"], [F.desc("updated_at")])
 
 
-def _newest(rows: DataFrame) -> datetime | None:
-    return rows.selectExpr("max(updated_at)").first()[0]
-
-
 def _fact_rows(fact: Fact, rows: DataFrame, silver: StoredSilver, load: Load, without: Collection[str]) -> DataFrame:
     built = fact.build(rows, load.today, silver.static_content)
     return stamp_fact(with_keys(built, fact, silver, without), fact, load)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -16,16 +17,19 @@ from pestle.plans.calendar import CALENDAR_TABLE
 from pestle.plans.dictionaries import Dictionary
 from pestle.plans.facts import FACTS
 from pestle.plans.gold import GOLD_LEVELS, Gold
-from pestle.plans.marts import ALL_MARTS
+from pestle.plans.marts import ALL_MARTS, MARTS, MEMBER_SETS, MemberSets
 from pestle.plans.model import Fact, SilverTable
 from pestle.plans.silver import DIMENSIONS, STATIC_TABLES, Silver
 from pestle.plans.static import StaticContent
+from pestle.sources.deliveries import Deliveries
 from pestle.sources.dimension_table import DimensionTable
+from pestle.sources.fact_table import FactTable
 from pestle.sources.readers import Source
-from pestle.sources.schemas import SOURCE_TABLES
+from pestle.sources.schemas import MASTER_TABLES, SOURCE_TABLES, TRANSACTION_TABLES
 from pestle.sources.table import PartitionedTable, Table
+from pestle.sources.transaction_copy import TransactionCopy
 
-BY_DAY, BY_MONTH, BY_YEAR = "date_key", "month_key", "year_num"
+BY_DAY, BY_MONTH = "date_key", "month_key"
 
 
 class StoredBronze(Source):
@@ -33,16 +37,20 @@ class StoredBronze(Source):
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.tables = {name: Table(spark, f"{root}/{name}") for name in SOURCE_TABLES}
+        self.tables = {kind.name: Table(spark, f"{root}/{kind.name}") for kind in MASTER_TABLES} | {
+            kind.name: TransactionCopy(spark, f"{root}/{kind.name}", kind.business_id) for kind in TRANSACTION_TABLES
+        }
         self.deliveries = {
-            name: PartitionedTable(spark, f"{root}/{name}_deliveries", "delivery_id") for name in SOURCE_TABLES
+            name: Deliveries(spark, f"{root}/{name}_deliveries", kind) for name, kind in SOURCE_TABLES.items()
         }
 
     def read(self, table: str) -> DataFrame:
-        # A failed copy leaves an empty folder, which must not pass for a source without rows.
         if not self.tables[table].exists():
             raise FileNotFoundError(f"bronze has no copy of {table}")
-        return self.spark.read.schema(SOURCE_TABLES[table].schema).parquet(self.tables[table].path)
+        return self.tables[table].read(SOURCE_TABLES[table].schema)
+
+    def rows_around(self, table: str, updated_after: datetime) -> DataFrame:
+        return self.tables[table].read(SOURCE_TABLES[table].schema, from_month_of=updated_after)
 
 
 class StoredStaticContent(StaticContent):
@@ -88,7 +96,10 @@ class StoredSilver(Silver):
             )
             for table in DIMENSIONS
         }
-        self.facts = {fact.name: PartitionedTable(spark, f"{root}/{fact.name}", fact_partition) for fact in FACTS}
+        self.facts = {
+            fact.name: FactTable(spark, f"{root}/{fact.name}", fact_partition, fact.source.business_id)
+            for fact in FACTS
+        }
         self.static = {name: Table(spark, f"{root}/{name}") for name in STATIC_TABLES}
         self.static_content = StoredStaticContent(self.static)
 
@@ -108,22 +119,29 @@ class StoredSilver(Silver):
 
 
 class StoredGold(Gold):
-    """The reporting tables as the last gold load left them. The daily mart lies in months, the others in years.
+    """The reporting tables as the last gold load left them. Marts and sets of members lie in months.
 
-    ``earlier`` holds each mart as it was before the last load that was asked to keep it.
+    ``earlier`` holds each mart as it was before the last load that was asked to keep it. ``stock_flows`` exists once a
+    stream has started it, and follows the movement fact from then on. The quality gate writes the ``checked`` copies
+    of marts and each fact's ``quarantine``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.tables = {name: Table(spark, f"{root}/{name}") for name in GOLD_LEVELS}
+        self.marts = {name: PartitionedTable(spark, f"{root}/{name}", BY_MONTH) for name in ALL_MARTS | MEMBER_SETS}
+        self.tables = {name: Table(spark, f"{root}/{name}") for name in GOLD_LEVELS} | self.marts
         self.earlier = {name: Table(spark, f"{root}/{name}_earlier") for name in ALL_MARTS}
-        for mart in ALL_MARTS.values():
-            self.tables[mart.name] = PartitionedTable(spark, f"{root}/{mart.name}", BY_MONTH if mart.daily else BY_YEAR)
+        self.stock_flows = PartitionedTable(spark, f"{root}/live_stock_flows", BY_MONTH)
+        self.checked = {name: PartitionedTable(spark, f"{root}/checked_{name}", BY_MONTH) for name in MARTS}
+        self.quarantine = {fact.name: Table(spark, f"{root}/quarantine_{fact.name}") for fact in FACTS}
 
     def table(self, name: str) -> DataFrame:
         return self.tables[name].read()
 
+    def keeps(self, sets: MemberSets) -> bool:
+        return self.marts[sets.name].exists()
+
     def rows_around(self, name: str, is_wanted: DayFilter) -> DataFrame:
-        return self.table(name).where(period_has_day(self.tables[name].partition, is_wanted))
+        return self.table(name).where(period_has_day(self.marts[name].partition, is_wanted))
 
 
 class Warehouse:
@@ -145,6 +163,8 @@ class Warehouse:
     def create_views(self) -> list[str]:
         """Make every stored silver and gold table, the log and the watermarks available to ``spark.sql`` by name."""
         tables = self.silver.static | self.silver.dimensions | self.silver.facts | self.gold.tables
+        for table in (self.gold.stock_flows, *self.gold.checked.values(), *self.gold.quarantine.values()):
+            tables[posixpath.basename(table.path)] = table
         views = {name: table.read() for name, table in tables.items() if table.exists()}
         views |= {"load_log": self.log.read(), "watermarks": self.watermarks.read()}
         for name, rows in views.items():

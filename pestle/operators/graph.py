@@ -6,16 +6,16 @@ each step, so a result is complete or the job fails.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pestle.operators.joins import join_in_cells, keep_matching, stack
-from pestle.runtime import checkpoint, key_bytes, measured_append, measured_copy, scratch_path
-
-MAX_UNION_INPUTS = 32
+from pestle.operators.joins import join_in_cells, stack
+from pestle.operators.key_sets import KeySet
+from pestle.runtime import measured_append, scratch_path
+from pestle.sources.sorted_runs import SortedRuns, in_key_ranges
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -41,19 +41,11 @@ def distances_from(edges: DataFrame, starts: DataFrame, within: Sequence[str] =
     """The ``distance`` of every ``node`` that can be reached from the nodes in ``starts``, which have distance 0.
 
     Columns named in ``within`` are on both inputs and keep several searches apart that run in the same pass.
-    A step stores only the nodes that it is the first to reach.
+    A node's edges are followed once, in the step that is the first to reach it.
     """
-    edges = checkpoint(edges.select(*within, F.col("src").alias("node"), "dst").distinct())
-    folder = scratch_path(edges.sparkSession, "reached")
-    new = starts.distinct()
-    for depth in count():
-        size = key_bytes("node", f"distance = {depth}")
-        reached, found = measured_append(new.withColumn("distance", F.lit(depth)), folder, frontier_bytes=size)
-        if not found["frontier_bytes"]:
-            return reached
-        frontier = reached.where(f"distance = {depth}").drop("distance")
-        neighbours = keep_matching(edges, frontier, ["dst"], found["frontier_bytes"]).selectExpr(*within, "dst AS node")
-        new = neighbours.distinct().join(reached, [*within, "node"], "left_anti")
+    first = starts.distinct().withColumn("change", F.lit(0).cast("bigint"))
+    visits = _spread(_by_source(edges, within), first, within, lambda step: F.min("step") == step)
+    return visits.groupBy(*starts.columns).agg(F.min("step").alias("distance"))
 
 
 def topological_levels(edges: DataFrame) -> DataFrame:
@@ -61,26 +53,43 @@ def topological_levels(edges: DataFrame) -> DataFrame:
 
     An edge from a node to itself is ignored. A node on a cycle, or behind one, has a null level.
 
-    Edges are peeled off: an edge goes once its ``src`` has no edge left to wait for. A node's level is the
-    number of steps in which it was still waiting.
+    Every node has a counter that starts at its in-degree. A step takes the nodes whose counters have just reached
+    zero and lowers those of their successors, so a node's level is the step in which it gets there.
+    """
+    edges = _by_source(edges)
+    links = edges.where("node != dst")
+    ends = stack([edges.selectExpr("node", "0 AS change"), links.selectExpr("dst AS node", "1 AS change")])
+    is_free = F.sum("change") == 0
+    visits = _spread(links, ends.groupBy("node").agg(F.sum("change").alias("change")), (), lambda _: is_free)
+    return visits.groupBy("node").agg(F.max("change").alias("in_degree"), F.when(is_free, F.max("step")).alias("level"))
+
+
+def _by_source(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The distinct edges from a ``node`` to a ``dst``, stored in the order of their nodes."""
+    distinct = edges.select(F.col("src").alias("node"), *within, "dst").distinct()
+    return _new_runs(distinct, "edges").add(in_key_ranges(distinct, "node"))
+
+
+def _new_runs(like: DataFrame, label: str) -> SortedRuns:
+    return SortedRuns(like.sparkSession, scratch_path(like.sparkSession, label), like.schema, "node")
+
+
+def _spread(edges: DataFrame, first: DataFrame, within: Sequence[str], is_ready: Callable[[int], Column]) -> DataFrame:
+    """The log of a wave through the graph: rows of ``node``, ``step`` and ``change``, which begin with the ``first``.
+
+    Of the nodes that a step has logged, the next one follows the edges of those that ``is_ready`` accepts, an
+    aggregate over their whole logs. It logs each node that it reaches, with minus the number of edges that led there.
+
+    Nothing is ever rewritten but for a rare merge, so the log has at most one row per edge besides the first ones. A
+    step shuffles only what its frontier touches, and with text nodes it also skips the other pages of both tables.
     """
-    edges = checkpoint(edges.select("src", "dst").distinct())
-    waiting, left = measured_copy(edges.where("src != dst"), edges="count(*)")
-    sightings = [
-        edges.selectExpr("src AS node", "0L AS in_degree", "0 AS step"),
-        waiting.selectExpr("dst AS node", "1L AS in_degree", "1 AS step"),
-    ]
-    step, before = 1, None
-    while left["edges"] and left != before:
-        step, before = step + 1, left
-        unfinished = waiting.selectExpr("dst AS src").distinct()
-        waiting, left = measured_copy(keep_matching(waiting, unfinished, spread_by=["dst"]), edges="count(*)")
-        sightings.append(waiting.selectExpr("dst AS node", "0L AS in_degree", f"{step} AS step"))
-        if len(sightings) == MAX_UNION_INPUTS:
-            sightings = [checkpoint(_last_sightings(sightings))]
-    # Whatever still waits after the last step waits for ever.
-    return _last_sightings(sightings).selectExpr("node", "in_degree", f"IF(step < {step}, step, NULL) AS level")
-
-
-def _last_sightings(sightings: Sequence[DataFrame]) -> DataFrame:
-    return stack(sightings).groupBy("node").agg(F.sum("in_degree").alias("in_degree"), F.max("step").alias("step"))
+    node, new = ["node", *within], first.withColumn("step", F.lit(0))
+    log = _new_runs(new, "visits")
+    for step in count():
+        touched = KeySet.stored(log.add, new, node)
+        if not touched:
+            return log.read()
+        states = touched.select_from(log.read()).groupBy(*node).agg(is_ready(step).alias("is_ready"))
+        followed = touched.select_from(edges, spread_by=["dst"], only=states.where("is_ready"))
+        arrivals = followed.groupBy(F.col("dst").alias("node"), *within)
+        new = arrivals.agg((-F.count("*")).alias("change"), F.lit(step + 1).alias("step"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any, TypeVar
 
 import pyarrow
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+# Writes rows somewhere and returns them as read from there.
+Store = Callable[[DataFrame], DataFrame]
 
 METRICS_WAIT_SECONDS = 30
 
@@ -60,18 +63,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def measured_checkpoint(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint the rows and compute named SQL aggregates over them in the same pass."""
-    return _store_and_measure(checkpoint, rows, metrics)
+    return store_and_measure(checkpoint, rows, metrics)
 
 
 def measured_copy(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows and compute named SQL aggregates over them in the same pass."""
-    return _store_and_measure(materialize, rows, metrics)
+    return store_and_measure(materialize, rows, metrics)
 
 
-def _store_and_measure(
-    store: Callable[[DataFrame], DataFrame], rows: DataFrame, metrics: dict[str, str]
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Metrics come back through a queue that drops events when it is full. The stored rows then supply them."""
+def store_and_measure(store: Store, rows: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, dict[str, Any]]:
+    """Store the rows in some way and compute named SQL aggregates over them in the same pass.
+
+    Metrics come back through a queue that drops events when it is full. The stored rows then supply them.
+    """
     observation, answer = Observation(), Future()
     aggregates = [F.expr(f"{metric} AS {name}") for name, metric in metrics.items()]
     stored = store(rows.observe(observation, *aggregates))
@@ -92,7 +96,7 @@ def measured_append(rows: DataFrame, path: str, **metrics: str) -> tuple[DataFra
         observed.write.mode("append").parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    return _store_and_measure(append, rows, metrics)
+    return store_and_measure(append, rows, metrics)
 
 
 @contextmanager
@@ -103,28 +107,54 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A path that nothing has used yet. Whatever the block writes there is removed when it ends."""
-    own_folder = f"{parent}/staged-{uuid.uuid4().hex}"
+def staging() -> Iterator[Store]:
+    """A function that makes :func:`staged` copies, all of which are removed when the block ends."""
+    with ExitStack() as copies:
+        yield lambda rows: copies.enter_context(staged(rows))
+
+
+@contextmanager
+def temporary_folder(
+    spark: SparkSession, parent: str, label: str = "staged", is_needed: Callable[[str], bool] = lambda _: False
+) -> Iterator[str]:
+    """A path that nothing has used yet. What the block writes there is removed when it ends, unless it is needed."""
+    own_folder = f"{parent}/{label}-{uuid.uuid4().hex}"
     try:
         yield own_folder
     finally:
-        file_system, path = _hadoop_path(spark, own_folder)
-        file_system.delete(path, True)
+        if not is_needed(own_folder):
+            file_system, path = _hadoop_path(spark, own_folder)
+            file_system.delete(path, True)
 
 
-@contextmanager
-def marked(spark: SparkSession, folder: str, label: str) -> Iterator[None]:
-    """Put a new, empty file '<label>-<id>' into a folder while the block runs. It stays if the block fails."""
-    file_system, own_mark = _hadoop_path(spark, f"{folder}/{label}-{uuid.uuid4().hex}")
-    file_system.create(own_mark, False).close()
-    yield
-    file_system.delete(own_mark, False)
+def write_note(spark: SparkSession, path: str, note: Mapping[Any, Any]) -> None:
+    """Keep a few values in a JSON file, which takes no Spark job."""
+    file_system, target = _hadoop_path(spark, path)
+    stream = file_system.create(target, True)
+    try:
+        stream.write(json.dumps(note).encode())
+    finally:
+        stream.close()
+
+
+def read_note(spark: SparkSession, path: str) -> dict[str, Any]:
+    """A note that is missing or was cut short is empty, so notes suit only what can safely be forgotten."""
+    file_system, source = _hadoop_path(spark, path)
+    if not file_system.exists(source):
+        return {}
+    stream = file_system.open(source)
+    try:
+        return json.loads(stream.readAllBytes())
+    except json.JSONDecodeError:
+        return {}
+    finally:
+        stream.close()
 
 
 def move_file(spark: SparkSession, source: str, target: str) -> None:
-    file_system, path = _hadoop_path(spark, source)
-    if not file_system.rename(path, _hadoop_path(spark, target)[1]):
+    """Move a file or folder to a name that is free."""
+    (file_system, old), (_, new) = _hadoop_path(spark, source), _hadoop_path(spark, target)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
         raise OSError(f"could not move {source} to {target}")
 
 
@@ -144,6 +174,12 @@ def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().getName() for status in file_system.globStatus(path) or ())
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """The same as ``rows.inputFiles()``, which takes a call into the JVM for every file."""
+    files = getattr(rows.sparkSession._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles())
+    return files.mkString("\n").splitlines()
+
+
 def estimated_bytes(rows: DataFrame, negligible: int = 0) -> int:
     """Size of a result whose steps never multiply rows, worked out from its input files without running it.
 

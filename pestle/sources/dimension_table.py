@@ -51,6 +51,9 @@ class DimensionTable:
         """Every version of every member."""
         return self._table.read().drop(CLOSED_IN)
 
+    def row_count(self) -> int:
+        return self._table.row_count()
+
     def current(self) -> DataFrame:
         """The open versions, including the unknown member."""
         return self._table.read_partition(STILL_OPEN)
@@ -66,6 +69,7 @@ class DimensionTable:
 
         ``parent_ids`` maps key columns to the snapshot's columns that name a parent within this dimension.
         """
+        self._table.settle()
         is_new = not self.exists()
         stored = None if is_new else self.read()
         last_key = self._collapsed.read().first().last_key if self._collapsed.exists() else 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +27,10 @@ class Source(ABC):
     def read(self, table: str) -> DataFrame:
         """All rows of a table, as they are."""
 
+    def rows_around(self, table: str, updated_after: datetime) -> DataFrame:
+        """A transaction table's rows that were updated after a moment, and any others that are stored with them."""
+        return self.read(table)
+
     def survivors(self, table: str) -> DataFrame:
         """The one row that counts for each business id of a table."""
         return SOURCE_TABLES[table].survivors(self.read(table))

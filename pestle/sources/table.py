@@ -2,94 +2,116 @@
 
 from __future__ import annotations
 
-import posixpath
-from collections.abc import Iterable, Iterator
+import hashlib
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pestle.functions.unknown import UNKNOWN_KEY
-from pestle.operators.schema import check_columns, conform
-from pestle.operators.upsert import Upsert
-from pestle.runtime import marked, matching_names, move_file, temporary_folder
+from pestle.operators.joins import stack
+from pestle.operators.schema import conform
+from pestle.runtime import input_files, literal_rows, matching_names
+from pestle.sources.folder import TableFolder
 
-# A partition is rewritten in few files once so many writes have added to it.
+# Small files are merged once so many writes have added to a folder.
 MAX_WRITES = 32
-# Marks a table while its new files are moved in. Parquet readers skip names that start with an underscore.
-UNFINISHED = "_unfinished"
+# Parquet notes the lowest and highest value of each page. Short pages of sorted rows let a filter skip nearly all.
+SORTED_PAGE_ROWS = 512
 
 
 class Table:
-    """A table without partitions. One job writes to it at a time."""
+    """A table without partitions. One job writes to it at a time.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Each file is sorted by the SQL expressions in ``order``, if there are any. Stating the ``schema`` saves reading it
+    from the files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = (), schema: StructType | None = None):
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
+        self._folder = TableFolder(spark, path)
+        self._order = order
+        self._schema = schema
 
     def exists(self) -> bool:
-        self._check_whole()
-        return self._has_files()
+        return any(self._names("*.parquet"))
 
     def file_names(self) -> set[str]:
         """The data files directly in the table's folder. Every write names its files anew."""
-        return set(matching_names(self.spark, f"{self.path}/*.parquet"))
+        return set(self._names("*.parquet"))
 
     @property
     def schema(self) -> StructType:
         """The stored columns. Files written before a column was added lack it, hence the merge."""
         if self._schema is None:
-            self._schema = self.spark.read.option("mergeSchema", True).parquet(self.path).schema
+            self._schema = self.spark.read.option("mergeSchema", True).parquet(*self._folder.places()).schema
         return self._schema
 
-    def read(self) -> DataFrame:
-        self._check_whole()
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def read(self, columns: str | None = None) -> DataFrame:
+        """All rows, with the stored columns or with the ``columns`` of a DDL text."""
+        return stack(self.spark.read.schema(columns or self.schema).parquet(place) for place in self._folder.places())
+
+    def row_count(self) -> int:
+        return self.read().count()
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the table's rows and columns, or create it. The old rows stay until all new ones are written.
-
-        If only some of the new files then arrive, the table refuses to be used until it is overwritten again.
-        """
-        if self._has_files():
-            with temporary_folder(self.spark, posixpath.dirname(self.path.rstrip("/")) or ".") as staging:
-                rows.write.parquet(staging)
-                rows.limit(0).write.mode("overwrite").parquet(self.path)
-                with marked(self.spark, self.path, UNFINISHED):
-                    for name in matching_names(self.spark, f"{staging}/*.parquet"):
-                        move_file(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
-        else:
-            rows.write.mode("overwrite").parquet(self.path)
+        """Replace the table's rows and columns, or create it. A failure leaves all the old rows or all the new ones."""
+        self._schema = None
+        self._folder.replace(lambda staging: self._write_whole(rows, staging))
         self._schema = rows.schema
 
+    def settle(self) -> None:
+        """Finish an interrupted :meth:`overwrite`. Do so before reading rows that are to be written back in part."""
+        self._folder.settle()
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Rows with other columns than the table's are refused."""
         if self.exists():
-            self._append(conform(rows, self.schema))
+            self._append(self._admit(rows))
         else:
             self.overwrite(rows)
 
     def add_column(self, name: str, data_type: str) -> None:
         """Add a column that is null in the stored rows, without rewriting them. Does nothing if it is there."""
         if name not in self.schema.names:
+            self.settle()
             widened = self.read().withColumn(name, F.lit(None).cast(data_type))
-            self._record_columns(widened)
+            self._record_columns(widened, self.path)
             self._schema = widened.schema
 
-    def _has_files(self) -> bool:
-        return any(matching_names(self.spark, f"{self.path}/*.parquet"))
+    def is_fragmented(self, subfolder: str = ".") -> bool:
+        """Whether ``MAX_WRITES`` writes have added files. Spark names a file 'part-<task>-<id of the write>-...'."""
+        return len({name.split("-")[2] for name in self._names(f"{subfolder}/part-*-*")}) >= MAX_WRITES
+
+    def _names(self, pattern: str) -> Iterator[str]:
+        return (name for place in self._folder.places() for name in matching_names(self.spark, f"{place}/{pattern}"))
 
-    def _check_whole(self) -> None:
-        if any(matching_names(self.spark, f"{self.path}/{UNFINISHED}-*")):
-            raise OSError(f"replacing {self.path} was interrupted and it lacks rows; write it again in full")
+    def _admit(self, rows: DataFrame) -> DataFrame:
+        """Get the table ready to take in some rows, and return them in its columns."""
+        self.settle()
+        return conform(rows, self.schema)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._sorting_writer(rows)
+
+    def _sorting_writer(self, rows: DataFrame, *within: str) -> DataFrameWriter:
+        if not self._order:
+            return rows.write
+        in_order = rows.sortWithinPartitions(*within, *map(F.expr, self._order))
+        return in_order.write.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+
+    def _write_whole(self, rows: DataFrame, folder: str) -> None:
+        self._writer(rows).parquet(folder)
 
     def _append(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path)
+        self._writer(rows).mode("append").parquet(self.path)
 
-    def _record_columns(self, like: DataFrame) -> None:
-        self._append(like.limit(0))
+    def _record_columns(self, like: DataFrame, folder: str) -> None:
+        like.limit(0).write.mode("append").parquet(folder)
 
 
 class PartitionedTable(Table):
@@ -102,85 +124,103 @@ class PartitionedTable(Table):
     big for a task. Turn ``rebalance`` off to save that shuffle where a write spans only a partition or two.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str, rebalance: bool = True):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, partition: str, rebalance: bool = True, order: Sequence[str] = ()
+    ):
+        super().__init__(spark, path, order)
         self._partition = partition
         self._rebalance = rebalance
 
     @cached_property
     def partition(self) -> str:
-        """The partition column. A table that exists keeps the one that it was created with."""
-        return next(matching_names(self.spark, f"{self.path}/*=*"), self._partition).partition("=")[0]
+        """The partition column. A table that exists keeps its own, unless this is set before it is overwritten."""
+        return next(self._names("*=*"), self._partition).partition("=")[0]
+
+    @property
+    def schema(self) -> StructType:
+        """Two partitions tell the columns: any one, and that of the unknown key, where added ones are recorded."""
+        if self._schema is None:
+            some = next(filter(self._some_file, self.partitions()), UNKNOWN_KEY)
+            folders = [folder for found in self._locate([some, UNKNOWN_KEY]).values() for folder in found]
+            files = self.spark.read.option("mergeSchema", True).option("recursiveFileLookup", True)
+            self._schema = StructType([*files.parquet(*folders or [self.path]).schema]).add(self.partition, "integer")
+        return self._schema
 
     def exists(self) -> bool:
         return any(map(self._some_file, self.partitions()))
 
     def partitions(self) -> Iterator[int]:
-        return (int(name.partition("=")[2]) for name in matching_names(self.spark, self._folder("*")))
+        return (int(name.partition("=")[2]) for name in self._names(self._subfolder("*")))
+
+    def fingerprints(self) -> dict[int, str]:
+        """For each partition, a digest of its files' names, which changes with every write to it."""
+        names = defaultdict(list)
+        for file in sorted(input_files(self.read())):
+            _, subfolder, name = file.rsplit("/", 2)
+            names[int(subfolder.partition("=")[2])].append(f"{subfolder}/{name}")
+        return {value: hashlib.sha256(" ".join(own).encode()).hexdigest()[:32] for value, own in names.items()}
 
     def read_partition(self, value: int) -> DataFrame:
         """One partition's rows, without the partition column and without listing the others."""
         columns = StructType([column for column in self.schema if column.name != self.partition])
-        return self.spark.read.schema(columns).parquet(self._folder(value))
+        folders = next(iter(self._locate([value]).values()), [f"{self.path}/{self._subfolder(value)}"])
+        return self.spark.read.schema(columns).parquet(*folders)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        self._swap_in(rows, self.partitions())
-        if not self.exists():
-            self._record_columns(rows)
-        self._schema = rows.schema
+    def read_partitions(self, values: Iterable[int]) -> DataFrame:
+        """The rows of some partitions, which need not exist, without listing the files of the others."""
+        parts = [
+            self.spark.read.schema(self.schema).option("basePath", place).parquet(*folders)
+            for place, folders in self._locate(values).items()
+        ]
+        return stack(parts or [literal_rows(self.spark, [], self.schema.toNullable().toDDL())])
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[int] = ()) -> None:
         """Replace every partition that the rows fall in, and empty those of ``partitions`` that get no row."""
         if self.exists():
-            self._swap_in(conform(rows, self.schema), partitions)
+            self._swap_in(self._admit(rows), partitions)
         else:
             self.overwrite(rows)
 
-    def apply(self, change: Upsert) -> None:
-        """Append to the partitions that only gain rows, then rewrite those that lose one.
-
-        In this order a failure in between loses no row, and repeating the upsert removes the doubles.
-        """
-        is_rewritten = F.col(self.partition).isin(list(change.rewritten))
-        if change.extended:
-            self.append(change.entering.where(~is_rewritten))
-        if change.rewritten:
-            self.replace_partitions(change.rows.where(is_rewritten), change.rewritten)
-        if fragmented := [value for value in change.extended if self._write_count(value) >= MAX_WRITES]:
-            self.replace_partitions(self.read().where(F.col(self.partition).isin(fragmented)))
-
     def overwrite_partition(self, rows: DataFrame, value: int) -> None:
         """Replace one partition by rows that come without the partition column."""
-        shape = rows.withColumn(self.partition, F.lit(value)).schema
+        shape = rows.withColumn(self.partition, F.lit(value))
         if self.exists():
-            check_columns(shape.names, self.schema.names)
-        rows.write.mode("overwrite").parquet(self._folder(value))
-        self._schema = self._schema or shape
+            self._admit(shape)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{self._subfolder(value)}")
+        self._schema = self._schema or shape.schema
 
     def _swap_in(self, rows: DataFrame, outdated: Iterable[int]) -> None:
         """Spark leaves a partition alone if no row falls in it, which shows in an old file still being there."""
         old_files = {value: self._some_file(value) for value in outdated}
-        writer = self._balanced(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).parquet(self.path)
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        no_rows = rows.drop(self.partition).limit(0)
         for value, old_file in old_files.items():
             if old_file and self._some_file(value, old_file):
-                rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(self._folder(value))
+                no_rows.write.mode("overwrite").parquet(f"{self.path}/{self._subfolder(value)}")
 
-    def _some_file(self, value: int, pattern: str = "*.parquet") -> str | None:
-        return next(matching_names(self.spark, f"{self._folder(value)}/{pattern}"), None)
+    def _locate(self, values: Iterable[int]) -> dict[str, list[str]]:
+        """The folders of those partitions that exist, by the place that holds them."""
+        wanted = ",".join(map(str, set(values)))
+        found = defaultdict(list)
+        for place in self._folder.places() if wanted else ():
+            for name in matching_names(self.spark, f"{place}/{self._subfolder('{' + wanted + '}')}"):
+                found[place].append(f"{place}/{name}")
+        return found
 
-    def _write_count(self, value: int) -> int:
-        """Spark names a file 'part-<task>-<id of the write>-...'."""
-        return len({name.split("-")[2] for name in matching_names(self.spark, f"{self._folder(value)}/part-*-*")})
+    def _some_file(self, value: int, pattern: str = "*.parquet") -> str | None:
+        return next(self._names(f"{self._subfolder(value)}/{pattern}"), None)
 
-    def _append(self, rows: DataFrame) -> None:
-        self._balanced(rows).write.mode("append").partitionBy(self.partition).parquet(self.path)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        balanced = rows.hint("rebalance", self.partition) if self._rebalance else rows
+        return self._sorting_writer(balanced, self.partition).partitionBy(self.partition)
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", self.partition) if self._rebalance else rows
+    def _write_whole(self, rows: DataFrame, folder: str) -> None:
+        super()._write_whole(rows, folder)
+        if not any(matching_names(self.spark, f"{folder}/*=*")):
+            self._record_columns(rows, folder)
 
-    def _record_columns(self, like: DataFrame) -> None:
-        like.drop(self.partition).limit(0).write.mode("append").parquet(self._folder(UNKNOWN_KEY))
+    def _record_columns(self, like: DataFrame, folder: str) -> None:
+        super()._record_columns(like.drop(self.partition), f"{folder}/{self._subfolder(UNKNOWN_KEY)}")
 
-    def _folder(self, value: int | str) -> str:
-        return f"{self.path}/{self.partition}={value}"
+    def _subfolder(self, value: int | str) -> str:
+        return f"{self.partition}={value}"

@@ -8,7 +8,6 @@ winners, and one that is processed twice changes nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from contextlib import ExitStack
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -16,14 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pestle.jobs.silver import stamp_fact, with_keys
+from pestle.jobs.silver import refresh_live_totals, stamp_fact, with_keys
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load, utc_now
 from pestle.operators.dedup import first_per_key, mark_latest_version
 from pestle.operators.joins import stack
-from pestle.operators.upsert import Upsert, upsert
+from pestle.operators.key_sets import KeySet
 from pestle.plans.model import Fact
-from pestle.runtime import staged
+from pestle.runtime import matching_names, read_note, write_note
+from pestle.sources.deliveries import Deliveries
 
 
 @dataclass
@@ -46,11 +46,16 @@ class FactStream:
     def checkpoint_folder(self) -> str:
         return f"{self.warehouse.root}/control/streams/{self.fact.name}"
 
+    @property
+    def deliveries(self) -> Deliveries:
+        return self.warehouse.bronze.deliveries[self.fact.source.name]
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint, then look for files ``every`` so often, or stop once the waiting ones are in."""
         reader = self.warehouse.spark.readStream.format(self.format).schema(self.fact.source.schema)
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = reader.options(**self.options).load(self.landing_folder).writeStream.foreachBatch(self.take_delivery)
+        trigger, first_id = {"processingTime": every} if every else {"availableNow": True}, self._first_id()
+        writer = reader.options(**self.options).load(self.landing_folder).writeStream
+        writer = writer.foreachBatch(lambda delivery, batch: self.take_delivery(delivery, first_id + batch))
         return writer.option("checkpointLocation", self.checkpoint_folder).trigger(**trigger).start()
 
     def catch_up(self) -> None:
@@ -58,34 +63,31 @@ class FactStream:
         self.start().awaitTermination()
 
     def take_delivery(self, delivery: DataFrame, delivery_id: int) -> None:
+        """Apply a delivery, unless it is the replay of one that a batch copy has superseded since."""
+        if not self.deliveries.is_retired(delivery_id):
+            self.apply(delivery, delivery_id)
+
+    def apply(self, delivery: DataFrame, delivery_id: int) -> None:
         """Keep the delivery in bronze and upsert the business ids that it touches."""
         load = Load(f"delivery-{delivery_id}", self.clock())
         fact, silver = self.fact, self.warehouse.silver
         table = silver.facts[fact.name]
-        arrived = self._archive(delivery, delivery_id).withColumn(fact.survivor_flag, F.lit(False))
+        ids = KeySet.stored(lambda rows: self.deliveries.keep(rows, delivery_id), delivery, [table.key])
+        arrived = ids.rows.withColumn(fact.survivor_flag, F.lit(False))
         stamped = stamp_fact(fact.shaped(arrived, load.today, silver.static_content), fact, load)
         fresh = with_keys(stamped, fact, silver, self.without, spread_by=["row_key"])
-        stored = table.read() if table.exists() else fresh.limit(0)
-        with ExitStack() as copies:
-
-            def resolve(*rivals: DataFrame) -> DataFrame:
-                return copies.enter_context(staged(self._winners(*rivals)))
-
-            self.apply(upsert(stored, fresh, fact.source.business_id, table.partition, resolve, stamped))
-
-    def apply(self, change: Upsert) -> None:
-        """Store what a delivery changes."""
-        table = self.warehouse.silver.facts[self.fact.name]
         if table.exists():
-            table.apply(change)
+            table.upsert(ids, lambda stored: self._winners(stored, fresh))
         else:
-            table.overwrite(change.entering)
-
-    def _archive(self, delivery: DataFrame, delivery_id: int) -> DataFrame:
-        """Each delivery has its own bronze partition, which a replay overwrites."""
-        archive = self.warehouse.bronze.deliveries[self.fact.source.name]
-        archive.overwrite_partition(delivery, delivery_id)
-        return archive.read_partition(delivery_id)
+            table.overwrite(self._winners(fresh.limit(0), fresh))
+        refresh_live_totals(fact, self.warehouse)
+
+    def _first_id(self) -> int:
+        """The delivery number of the checkpoint's first batch. A new checkpoint goes on from the numbers in use."""
+        spark, note = self.warehouse.spark, f"{self.checkpoint_folder}/first_delivery.json"
+        if not any(matching_names(spark, f"{self.checkpoint_folder}/offsets/*")):
+            write_note(spark, note, {"id": self.deliveries.last_id() + 1})
+        return read_note(spark, note).get("id", 0)
 
     def _winners(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         """The fact's own survivorship, applied to stored and fresh rows together.

@@ -3,61 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pestle.functions.amounts import or_zero
-from pestle.functions.dates import calendar_attribute, period_has_day
-from pestle.functions.unknown import UNKNOWN_KEY
-from pestle.jobs.warehouse import BY_MONTH, Warehouse
-from pestle.operators.joins import keep_matching
-from pestle.operators.upsert import Upsert
-from pestle.plans.dictionaries import MOVEMENT_TYPE, Dictionary, movement_attribute
+from pestle.jobs.stock_flows import refresh_stock_flows
+from pestle.jobs.warehouse import Warehouse
 from pestle.plans.facts import FCT_INVENTORY_MOVEMENT
-from pestle.plans.marts import stock_flows
-from pestle.runtime import staged
-from pestle.sources.table import PartitionedTable
 from pestle.streaming.facts import FactStream
 
 
-def monthly_flows(movements: DataFrame, types: Dictionary = MOVEMENT_TYPE) -> DataFrame:
-    """Flows per month and the movements' own warehouse and product ids, so they need no master data to be current."""
-    return (
-        movements.where(F.col(BY_MONTH) != UNKNOWN_KEY)
-        .withColumn("flow", movement_attribute("code", F.trim("movement_type"), types))
-        .groupBy(F.trunc("movement_date", "month").alias("month_start"), "warehouse_id", "product_id", BY_MONTH)
-        .agg(*[or_zero(total).cast("bigint").alias(name) for name, total in stock_flows().items()])
-    )
-
-
 class StockFlowStream(FactStream):
-    """Feeds the movement fact and keeps its monthly ``totals`` in step.
-
-    The groups that a delivery touches are summed again rather than added to. That takes a displaced movement out
-    of its group, and drops a group that loses its last one.
-    """
+    """Feeds the movement fact and starts its monthly ``totals``, which every later delivery and load keeps in step."""
 
     def __init__(self, landing_folder: str, warehouse: Warehouse, **settings):
         super().__init__(FCT_INVENTORY_MOVEMENT, landing_folder, warehouse, **settings)
-        self.totals = PartitionedTable(warehouse.spark, f"{warehouse.root}/gold/live_stock_flows", BY_MONTH)
-
-    def apply(self, change: Upsert) -> None:
-        # Totals go first. Once the fact is written, a replay can no longer tell which group a movement left.
-        types = self.warehouse.silver.static_content.dictionary(MOVEMENT_TYPE)
-        if self.totals.exists():
-            self._refresh_totals(change, types)
-        else:
-            self.totals.overwrite(monthly_flows(change.rows, types))
-        super().apply(change)
+        self.totals = warehouse.gold.stock_flows
 
-    def _refresh_totals(self, change: Upsert, types: Dictionary) -> None:
-        # A hash names a group, null ids included. A group that shares one with a touched group is just summed again.
-        group = F.xxhash64(BY_MONTH, "warehouse_id", "product_id").alias("_group")
-        moved = change.displaced.unionByName(change.entering).where(F.col(BY_MONTH) != UNKNOWN_KEY)
-        with staged(moved.select(BY_MONTH, group).distinct()) as touched:
-            months = [month for (month,) in touched.select(BY_MONTH).distinct().collect()]
-            partition = self.warehouse.silver.facts[self.fact.name].partition
-            nearby = period_has_day(partition, lambda day: calendar_attribute(BY_MONTH, day).isin(months))
-            movements = keep_matching(change.rows.where(nearby).select("*", group), touched, spread_by=["row_key"])
-            earlier = self.totals.read().where(F.col(BY_MONTH).isin(months)).select("*", group)
-            others = earlier.join(touched, touched.columns, "left_anti").drop("_group")
-            self.totals.replace_partitions(others.unionByName(monthly_flows(movements, types)), months)
+    def apply(self, delivery: DataFrame, delivery_id: int) -> None:
+        super().apply(delivery, delivery_id)
+        if not self.totals.exists():
+            refresh_stock_flows(self.warehouse)

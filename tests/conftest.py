@@ -1,8 +1,10 @@
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
+from pestle import cli
 from pestle.jobs.warehouse import Warehouse
 from pestle.session import get_session
 from tests.odd_rows import write_odd_tables
@@ -64,3 +66,16 @@ def no_coalescing(spark):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def built(spark, odd_folder, tmp_path_factory):
+    """One whole warehouse, built from the odd rows through the command line."""
+    root = str(tmp_path_factory.mktemp("warehouse"))
+    cli.main(["cycle", "--source", odd_folder, "--warehouse", root, "--load-id", "first", "--time", "2026-08-14"])
+    return Warehouse(spark, root)
+
+
+@pytest.fixture
+def copy(spark, built, tmp_path):
+    return Warehouse(spark, str(shutil.copytree(built.root, tmp_path / "copy")))

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -104,8 +105,25 @@ def read_column_types(path):
 
 
 def data_files(folder):
-    """The Parquet files below a folder. Spark names each write's files anew, so equal sets mean no rewrite."""
-    return set(Path(folder).rglob("*.parquet"))
+    """The Parquet files that readers see below a folder. Every write names its own, so equal sets mean no rewrite."""
+    return {path for path in Path(folder).rglob("*.parquet") if "/_" not in f"/{path.relative_to(folder)}"}
+
+
+def rows_scanned(frame):
+    """Run a plan that has no shuffle, and tell how many rows came out of its first scan."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+@contextmanager
+def unreadable(files):
+    """Fill files with made-up bytes for a while, so that anything that opens one of them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    for path, content in contents.items():
+        path.write_bytes(b"?" * len(content))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
 
 
 def physical_plan(frame):

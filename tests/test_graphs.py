@@ -7,6 +7,7 @@ import pytest
 from pestle.operators.graph import distances_from, topological_levels, transitive_closure
 from pestle.operators.hierarchy import roll_up
 from pestle.runtime import literal_rows
+from pestle.sources.table import Table
 from tests.support import tuples
 
 
@@ -60,6 +61,17 @@ def test_levels_and_distances_along_a_long_chain(spark, set_broadcast_limit, lim
     assert tuples(reached) == [(n, min(n, 41)) for n in range(51)]
 
 
+def test_levelling_writes_a_row_per_node_and_edge_however_deep_the_graph(spark, monkeypatch):
+    # Each node also hangs on the very first, so its counter stays open until its own level is reached.
+    ladder = [(f"{level}.{a}", f"{level + 1}.{b}") for level in range(12) for a in range(3) for b in range(3)]
+    edges = {*ladder, *[("0.0", dst) for _, dst in ladder]}
+    written, writer = [], Table._writer
+    monkeypatch.setattr(Table, "_writer", lambda table, rows: written.append(rows.count()) or writer(table, rows))
+    levels = topological_levels(literal_rows(spark, edges, "src string, dst string"))
+    assert dict(tuples(levels, "node", "level")) == {f"{level}.{n}": level for level in range(13) for n in range(3)}
+    assert sum(written) <= 2 * len(edges) + 39
+
+
 def random_parents(seed):
     """Many small organisations in which anybody may report to anybody, so that cycles of all lengths have trees."""
     draw = random.Random(seed)

@@ -4,13 +4,12 @@ import re
 
 import pytest
 
-from pestle.operators import ordering, upsert
-from pestle.operators.upsert import rows_of_changed_keys
+from pestle.operators import ordering
 from pestle.plans.marts import AGG_SALES_MONTHLY
 from pestle.queries import audits, business, dimensions, history, marts
 from pestle.queries.extract import live_silver
 from pestle.queries.statements import read_statements
-from tests.support import assert_matches_sql, physical_plan, tuples
+from tests.support import assert_matches_sql, physical_plan
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, odd_folder):
@@ -27,26 +26,14 @@ def test_a_mart_never_shuffles_its_fact_to_join_small_dimensions(spark, odd_fold
     assert not re.search("SortMergeJoin|ShuffledHashJoin|SinglePartition", plan)
 
 
-@pytest.mark.parametrize(
-    ("limit", "listed", "is_shuffled"), [("10m", 0, False), ("20k", 0, False), ("-1", 10, False), ("-1", 9, True)]
-)
-def test_unchanged_rows_are_shuffled_only_as_a_last_resort(
-    spark, set_broadcast_limit, monkeypatch, limit, listed, is_shuffled
-):
-    set_broadcast_limit(limit)
-    monkeypatch.setattr(upsert, "LISTED_IDS", listed)
-    rows = spark.range(40_000).selectExpr("id", "md5(string(IF(id < 10, id + 20000, id))) AS key")
-    with rows_of_changed_keys(rows.where("id >= 20000"), rows.where("id < 20000"), "key", "id") as touched:
-        assert ("hashpartitioning" in physical_plan(touched)) == is_shuffled
-        assert tuples(touched, "id") == [(number,) for number in [*range(10), *range(20_000, 40_000)]]
-
-
 @pytest.mark.parametrize(
     "query",
     [
         dimensions.dim_warehouse,
         marts.agg_sales_monthly,
         history.point_in_time_sales,
+        history.activity_by_past_segment,
+        business.buying_clients_rollup,
         business.product_region_month_360,
         business.team_sales_rollup,
         audits.duplicate_conflicts,

@@ -12,7 +12,7 @@ from pestle.jobs.silver import load_silver
 from pestle.jobs.static import add_codes, extend_calendar, refresh_static_table
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
-from pestle.operators.differences import drifted_rows, restated_totals
+from pestle.operators.differences import differing_partitions, drifted_rows, partition_digests, restated_totals
 from pestle.plans.dictionaries import CURRENCY, MAX_CODES
 from pestle.plans.facts import FCT_INVENTORY_MOVEMENT, FCT_SALES
 from pestle.runtime import literal_rows
@@ -92,7 +92,7 @@ def test_drift_is_listed_without_a_write_and_repaired_by_a_reload(spark, warehou
     assert tuples(repair.fact_drift(*job), *shown) == expected
     assert data_files(warehouse.root) == files
     with monkeypatch.context() as patch, pytest.raises(repair.UnrepairedDrift, match="3 rows"):
-        patch.setattr(repair, "load_silver", lambda *_, **__: None)
+        patch.setattr(repair, "replace_fact", lambda *_: None)
         repair.repair_fact(*job)
 
     assert tuples(repair.repair_fact(*job), *shown) == expected
@@ -100,6 +100,33 @@ def test_drift_is_listed_without_a_write_and_repaired_by_a_reload(spark, warehou
     assert warehouse.watermarks.get("fct_sales") == STAMP
 
 
+def test_only_partitions_with_differing_digests_are_joined_and_the_fact_is_built_once(spark, warehouse, monkeypatch):
+    def source(moved_to):
+        days = {**{str(day): day for day in range(1, 9)}, "moved": moved_to}
+        lines = [{"order_line_id": name, "order_date": date(2026, 1, day)} for name, day in days.items()]
+        return MemorySource(spark, sales_orders=lines)
+
+    def watched_join(stored, rebuilt, *more):
+        joined.append([sorted({day for (day,) in tuples(side, "date_key")}) for side in (stored, rebuilt)])
+        return drifted_rows(stored, rebuilt, *more)
+
+    load_silver(source(2), warehouse, FIRST, **SALES_ALONE)
+    joined, builds, build = [], [], repair.rebuilt_fact
+    monkeypatch.setattr(repair, "drifted_rows", watched_join)
+    monkeypatch.setattr(repair, "rebuilt_fact", lambda *arguments: builds.append(1) or build(*arguments))
+    drift = repair.repair_fact(FCT_SALES, source(5), warehouse, SECOND, without=ANY_DIMENSION)
+    assert tuples(drift, "order_line_id", "drift") == [("moved", "stale")]
+    assert joined == [[[20260102, 20260105]] * 2, [[], []]] and len(builds) == 1
+    assert tuples(warehouse.log.read("second"), "object_name", "row_cnt") == [("fct_sales", 9)]
+
+
+def test_digests_ignore_order_but_see_repeats_and_values_that_change_columns(spark):
+    first = [(1, "a", "b"), (1, None, "c"), (2, None, "x"), (3, "a", "a"), (3, "a", "a"), (4, "ab", ""), (5, "a", "a")]
+    second = [(1, None, "c"), (1, "a", "b"), (2, "x", None), (3, "b", "b"), (3, "b", "b"), (4, "a", "b"), (6, "a", "a")]
+    states = [literal_rows(spark, rows, "part int, a string, b string") for rows in (first, second)]
+    assert differing_partitions(*[partition_digests(rows, "part", ["a", "b"]) for rows in states]) == [2, 3, 4, 5, 6]
+
+
 def test_nulls_match_in_the_grain_and_a_row_of_nulls_is_still_a_row(spark):
     stored, source = (
         literal_rows(spark, rows, "id string, version int, value int")

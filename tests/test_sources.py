@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from pestle import runtime
 from pestle.operators.schema import SchemaMismatch
-from pestle.operators.upsert import upsert
 from pestle.runtime import literal_rows, shared_folder, staged
 from pestle.sources.csv_files import DIALECT, read_csv, write_csv
 from pestle.sources.readers import FileSource, JdbcSource
@@ -43,17 +42,6 @@ def test_a_column_is_added_once_without_rewriting_rows(spark, tmp_path):
     assert tuples(Table(spark, str(tmp_path)).read()) == [(1, None)]
 
 
-def test_an_upsert_moves_a_key_and_rewrites_only_its_partitions(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), "month")
-    table.overwrite(monthly(spark, ("a", 1, 1), ("b", 1, 2), ("c", 1, 3)))
-    untouched = data_files(tmp_path / "month=3")
-    change = upsert(table.read(), monthly(spark, ("a", 2, 2), ("d", 2, 4)), "id", "month")
-    assert (change.rewritten, change.extended) == ({1}, {2, 4})
-    table.apply(change)
-    assert tuples(spark.read.parquet(str(tmp_path))) == [("a", 2, 2), ("b", 1, 2), ("c", 1, 3), ("d", 2, 4)]
-    assert data_files(tmp_path / "month=3") == untouched
-
-
 def test_a_failed_overwrite_leaves_a_partitioned_table_as_it_was(spark, tmp_path):
     table = PartitionedTable(spark, str(tmp_path), "month", rebalance=False)
     table.overwrite(monthly(spark, ("a", 1, 1), ("b", 0, 2)))
@@ -73,24 +61,22 @@ def test_a_failed_overwrite_leaves_a_plain_table_as_it_was(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["plain"]
 
 
-def test_a_table_whose_files_were_not_all_moved_in_does_not_pass_for_whole(spark, tmp_path, monkeypatch):
-    path, moved = str(tmp_path / "plain"), []
-
-    def move_only_one(*arguments):
-        if moved:
-            raise OSError("the store is down")
-        moved.append(runtime.move_file(*arguments))
-
-    Table(spark, path).overwrite(spark.range(2))
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="is down"):
-        patch.setattr("pestle.sources.table.move_file", move_only_one)
-        Table(spark, path).overwrite(spark.range(10, 14, numPartitions=4))
-    reopened = Table(spark, path)
-    for use in (reopened.read, lambda: reopened.append(spark.range(1))):
-        with pytest.raises(OSError, match="was interrupted"):
-            use()
-    reopened.overwrite(spark.range(10, 14))
-    assert tuples(Table(spark, path).read()) == [(10,), (11,), (12,), (13,)]
+def test_a_partitioned_table_reads_some_partitions_and_keeps_an_added_column(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "month")
+    table.overwrite(monthly(spark, ("a", 1, 1), ("b", 2, 2), ("c", 3, 12)))
+    table.add_column("note", "string")
+    reopened = PartitionedTable(spark, str(tmp_path), "month")
+    assert tuples(reopened.read_partitions([1, 12, 99])) == [("a", 1, None, 1), ("c", 3, None, 12)]
+    assert reopened.read_partitions([]).dtypes == reopened.read().dtypes
+
+
+def test_a_note_that_was_cut_short_is_empty(spark, tmp_path):
+    note = tmp_path / "note.json"
+    assert runtime.read_note(spark, str(note)) == {}
+    note.write_text('{"through": 1')
+    assert runtime.read_note(spark, str(note)) == {}
+    runtime.write_note(spark, str(note), {"through": 12})
+    assert runtime.read_note(spark, str(note)) == {"through": 12}
 
 
 def test_metrics_that_never_arrive_are_read_from_the_stored_rows(spark, monkeypatch):

@@ -1,9 +1,12 @@
 import random
+import shutil
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet
 import pytest
 
+from pestle.jobs.bookmarks import Bookmark
 from pestle.jobs.bronze import Stamps, copy_to_bronze
 from pestle.jobs.silver import MissingDimension, load_silver
 from pestle.jobs.static import add_codes
@@ -11,10 +14,12 @@ from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
 from pestle.plans.facts import FCT_ADVERSE_EVENT, FCT_SALES
 from pestle.plans.silver import LiveSilver
+from pestle.sources import deliveries
+from pestle.sources.fact_table import FactTable
 from pestle.sources.readers import FileSource
 from pestle.streaming.facts import FactStream
 from pestle.streaming.stock_flows import StockFlowStream
-from tests.support import ANY_DIMENSION, MemorySource, tuples, write_file
+from tests.support import ANY_DIMENSION, MemorySource, data_files, tuples, unreadable, write_file
 
 NOW = datetime(2026, 8, 14, 9)
 
@@ -54,7 +59,8 @@ def test_a_replay_changes_nothing_and_an_edited_row_replaces_itself(spark, wareh
     assert tuples(warehouse.silver.rows(FCT_SALES), "status", "is_src_duplicate") == [("SHIPPED", False)]
 
 
-def test_a_displaced_movement_leaves_its_month_even_if_the_delivery_is_interrupted(warehouse, landing, monkeypatch):
+@pytest.mark.parametrize("step", [(FactTable, "_swap_in"), (Bookmark, "stale_months")], ids=["fact", "totals"])
+def test_a_displaced_movement_leaves_its_month_even_if_a_write_is_interrupted(warehouse, landing, monkeypatch, step):
     def deliver(row_id, month, quantity):
         movement = {"row_id": row_id, "movement_id": "M", "movement_type": "Прихід", "quantity": quantity}
         movement["movement_date"] = datetime(2026, month, 5)
@@ -69,7 +75,7 @@ def test_a_displaced_movement_leaves_its_month_even_if_the_delivery_is_interrupt
     assert tuples(stream.totals.read(), "month_start", "movement_cnt", "qty_net") == [(date(2026, 1, 1), 1, 10)]
     deliver(row_id=1, month=2, quantity=7)
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(FactStream, "apply", crash)
+        patch.setattr(*step, crash)
         stream.catch_up()
     stream.catch_up()
     assert tuples(stream.totals.read(), "month_start", "movement_cnt", "qty_net") == [(date(2026, 2, 1), 1, 7)]
@@ -101,7 +107,7 @@ def test_a_stream_refuses_to_run_without_its_dimensions(spark, warehouse, landin
         FactStream(FCT_SALES, str(landing), warehouse).take_delivery(MemorySource(spark).read("sales_orders"), 0)
 
 
-def test_a_full_load_keeps_streamed_lines_and_repairs_their_keys(spark, warehouse, landing):
+def test_a_full_load_keeps_lines_streamed_since_the_copy_and_repairs_their_keys(spark, warehouse, landing):
     def full_load(source, copied):
         copy_to_bronze(source, warehouse, Stamps(Load("copy", NOW)), only=copied)
         names = ["dim_client_account", "ref_client_account", "fct_sales"]
@@ -114,7 +120,11 @@ def test_a_full_load_keeps_streamed_lines_and_repairs_their_keys(spark, warehous
     stream.take_delivery(MemorySource(spark, sales_orders=lines).read("sales_orders"), 0)
     source = MemorySource(spark, customers=[{"customer_id": "C"}], sales_orders=[both])
     repaired = [("both", -1, False), ("streamed", 1, False)]
-    assert full_load(source, "customers") == full_load(source, "sales_orders") == repaired
+    assert full_load(source, "customers") == repaired
+    assert warehouse.watermarks.get("fct_sales") == NOW
+    assert full_load(source, "sales_orders") == repaired[:1]
+    stream.take_delivery(MemorySource(spark, sales_orders=lines).read("sales_orders"), 1)
+    assert full_load(source, "customers") == repaired
     assert warehouse.watermarks.get("fct_sales") == NOW
 
 
@@ -132,3 +142,96 @@ def test_a_stream_resumes_after_a_full_load_and_sees_a_new_code(spark, warehouse
     deliver(2, "late")
     lines = tuples(warehouse.silver.rows(FCT_SALES), "order_line_id", "load_id", "currency_key")
     assert lines == [("early", "weekly", -1), ("late", "delivery-1", 4)]
+
+
+def movements(spark, *numbers):
+    """One movement for each number, in the month of that number."""
+    moments = {number: datetime(2026, number, 5) for number in numbers}
+    records = [{"row_id": n, "movement_id": f"M{n}", "movement_date": at, "updated_at": at} for n, at in moments.items()]
+    return MemorySource(spark, inventory_movements=records)
+
+
+def deliver(stream, delivery_id, *numbers):
+    stream.take_delivery(movements(stream.warehouse.spark, *numbers).read("inventory_movements"), delivery_id)
+
+
+def recopy(warehouse, *numbers):
+    copy_to_bronze(movements(warehouse.spark, *numbers), warehouse, Stamps(Load("copy")), only="inventory_movements")
+
+
+def batch_load(warehouse, **settings):
+    reopened, names = Warehouse(warehouse.spark, warehouse.root), ["fct_inventory_movement"]
+    load_silver(reopened.bronze, reopened, Load("batch", NOW), only=names, without=ANY_DIMENSION, **settings)
+
+
+def months_held(stream):
+    """The months of the stored movements, which must also be those of the totals."""
+    months = [number for (number,) in tuples(stream.warehouse.silver.rows(stream.fact), "row_key")]
+    assert tuples(stream.totals.read(), "month_key", "movement_cnt") == [(202600 + month, 1) for month in months]
+    return months
+
+
+def test_a_copy_retires_earlier_deliveries_and_every_load_keeps_the_totals_in_step(warehouse, landing):
+    stream = StockFlowStream(str(landing), warehouse, without=ANY_DIMENSION)
+    deliver(stream, 0, 1, 2)
+    recopy(warehouse, 1, 3)
+    batch_load(warehouse)
+    assert months_held(stream) == [1, 2, 3]
+    deliver(stream, 1, 4)
+    batch_load(warehouse, force_full=True)
+    assert months_held(stream) == [1, 3, 4]
+
+    files = data_files(warehouse.root)
+    deliver(stream, 0, 1, 2)
+    assert data_files(warehouse.root) == files
+    deliver(stream, 1, 4)
+    assert months_held(stream) == [1, 3, 4]
+    assert tuples(stream.deliveries.read(), "row_id", "delivery_id") == [(4, 1)]
+
+
+def test_a_delivery_that_arrives_during_a_copy_or_before_a_failed_one_still_counts(spark, warehouse, landing):
+    class SlowSource(MemorySource):
+        def read(self, table):
+            deliver(stream, 1, 2)
+            return super().read(table)
+
+    stream = StockFlowStream(str(landing), warehouse, without=ANY_DIMENSION)
+    deliver(stream, 0, 1)
+    copy_to_bronze(SlowSource(spark), warehouse, Stamps(Load("slow")), only="inventory_movements")
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        copy_to_bronze(FileSource(spark, str(landing)), warehouse, Stamps(Load("lost")), only="inventory_movements")
+    batch_load(warehouse, force_full=True)
+    assert months_held(stream) == [2]
+
+
+def test_deliveries_are_compacted_and_retired_ones_are_dropped_unread(spark, warehouse, monkeypatch):
+    def folders():
+        return {Path(name).parent for name in kept.read().inputFiles()}
+
+    monkeypatch.setattr(deliveries, "MAX_RECENT", 2)
+    kept = warehouse.bronze.deliveries["inventory_movements"]
+    for number in range(1, 9):
+        kept.keep(movements(spark, number).read("inventory_movements"), number)
+        assert len(folders()) <= 3
+    batch_load(warehouse, force_full=True)
+    assert len(folders()) == 1 and tuples(kept.read(), "row_id", "delivery_id") == [(n, n) for n in range(1, 9)]
+
+    (compacted,) = folders()
+    retired = data_files(str(compacted).removeprefix("file:"))
+    recopy(warehouse, 1)
+    with unreadable(retired):
+        assert not kept.exists() and kept.read().isEmpty()
+    batch_load(warehouse, force_full=True)
+    assert not retired & data_files(warehouse.root) and kept.last_id() == 8
+
+
+def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_replay(warehouse, landing):
+    stream = FactStream(FCT_SALES, str(landing), warehouse, without=ANY_DIMENSION)
+    write_file(landing / "1.parquet", "sales_orders", [{"row_id": 1, "order_line_id": "early"}])
+    stream.catch_up()
+    stream.deliveries.retire(0)
+    shutil.rmtree(stream.checkpoint_folder)
+    write_file(landing / "2.parquet", "sales_orders", [{"row_id": 2, "order_line_id": "late"}])
+    stream.catch_up()
+    lines = tuples(warehouse.silver.rows(FCT_SALES), "order_line_id", "load_id")
+    assert lines == [("early", "delivery-0"), ("late", "delivery-1")]

@@ -1,7 +1,6 @@
 """One whole warehouse, built from the odd rows through the command line, and what can be done with it."""
 
 import re
-import shutil
 from collections import Counter
 from datetime import date, datetime
 
@@ -12,7 +11,6 @@ from pestle.functions.dates import CALENDAR_ATTRIBUTES
 from pestle.jobs.cycle import reload_from
 from pestle.jobs.gold import load_gold, replace_gold_table
 from pestle.jobs.silver import load_silver
-from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
 from pestle.plans.gold import ENTITY_ATTRIBUTES, GOLD_LEVELS, LiveGold
 from pestle.plans.marts import AGG_VISIT_MONTHLY
@@ -30,18 +28,6 @@ JULY = date(2026, 7, 1)
 LATER = Load("later", datetime(2026, 8, 14, 12))
 
 
-@pytest.fixture(scope="module")
-def built(spark, odd_folder, tmp_path_factory):
-    root = str(tmp_path_factory.mktemp("warehouse"))
-    cli.main(["cycle", "--source", odd_folder, "--warehouse", root, "--load-id", "first", "--time", "2026-08-14"])
-    return Warehouse(spark, root)
-
-
-@pytest.fixture
-def copy(spark, built, tmp_path):
-    return Warehouse(spark, str(shutil.copytree(built.root, tmp_path / "copy")))
-
-
 def test_every_table_is_logged_after_those_it_depends_on(built):
     log = {entry.object_name: entry for entry in built.log.read("first").collect()}
     assert log.keys() == SILVER_TABLES.keys() | GOLD_LEVELS.keys()
@@ -100,7 +86,7 @@ def test_every_attribute_reads_alike_from_gold_from_silver_and_from_the_source(b
 
 @pytest.mark.parametrize(
     ("measure", "is_live", "partition"),
-    [("sales_amount", False, "year_num"), ("daily_packs", False, "month_key"), ("sales_amount", True, "date_key")],
+    [("sales_amount", False, "month_key"), ("daily_packs", False, "month_key"), ("sales_amount", True, "date_key")],
 )
 def test_a_filter_on_the_period_prunes_the_partitions_of_marts_and_facts(built, measure, is_live, partition):
     gold = LiveGold(built.silver) if is_live else built.gold
