@@ -8,8 +8,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pestle.plans.marts import SET_BUYING_CLIENTS, SET_PRESCRIBING_DOCTORS, SET_VISITED_DOCTORS
 from pestle.plans.measures import MEASURES, evaluate
-from pestle.queries.extract import FIRST_BUSINESS_DAY, LAST_COMPLETE_MONTH, TODAY, live_gold, live_silver
+from pestle.queries.extract import FIRST_BUSINESS_DAY, LAST_COMPLETE_MONTH, TODAY, live_gold, live_silver, stored_gold
 from pestle.reports import models, overview, planning, promotion, reach, safety, sales, stock
 from pestle.runtime import scratch_path
 from pestle.sources.readers import FileSource
@@ -145,6 +146,17 @@ def approx_doctor_reach(spark: SparkSession, folder: str) -> DataFrame:
     return reach.reach_by_period(sketches.read())
 
 
+def exact_doctor_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Different doctors visited and prescribing per specialty and month, year or all time, from stored monthly sets."""
+    gold = stored_gold(spark, folder, SET_VISITED_DOCTORS.name, SET_PRESCRIBING_DOCTORS.name)
+    return reach.doctors_by_specialty(gold)
+
+
+def buying_clients_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Different buyers per manufacturer, region and month, year or all time, merged from stored monthly sets."""
+    return reach.clients_by_manufacturer(stored_gold(spark, folder, SET_BUYING_CLIENTS.name, "gold_dim_product"))
+
+
 def plan_attainment(spark: SparkSession, folder: str) -> DataFrame:
     """Each rep's monthly sales against the plan."""
     return planning.sales_plan_attainment(FileSource(spark, folder), TODAY)

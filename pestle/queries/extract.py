@@ -6,11 +6,12 @@ from datetime import date, datetime, time
 
 from pyspark.sql import SparkSession
 
-from pestle.jobs.warehouse import BY_MONTH, Warehouse
+from pestle.jobs.gold import replace_gold_table
+from pestle.jobs.warehouse import BY_MONTH, StoredGold, Warehouse
 from pestle.load import Load
 from pestle.plans.gold import LiveGold
 from pestle.plans.silver import LiveSilver
-from pestle.runtime import scratch_path
+from pestle.runtime import run_concurrently, scratch_path
 from pestle.sources.readers import FileSource
 
 # The business day that these queries take for today, so that their results do not drift with the clock.
@@ -34,3 +35,14 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 
 def todays_load(load_id: str, hour: int = 0) -> Load:
     return Load(load_id, datetime.combine(TODAY, time(hour)))
+
+
+def stored_gold(spark: SparkSession, folder: str, *names: str) -> StoredGold:
+    """A new gold layer in which just some tables are stored, built straight from the source."""
+    live, gold = live_gold(spark, folder), new_warehouse(spark).gold
+
+    def store(name: str) -> None:
+        replace_gold_table(gold.tables[name], live.table(name), todays_load("extract"))
+
+    run_concurrently(spark, store, names)
+    return gold

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pestle.jobs.bronze import Stamps, copy_to_bronze
 from pestle.jobs.gold import load_gold
+from pestle.jobs.quality_gate import REJECTING_FLAGS, QualityGate
 from pestle.jobs.silver import load_silver
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
-from pestle.queries.extract import new_warehouse, todays_load
+from pestle.queries.extract import live_silver, new_warehouse, todays_load
 from pestle.reports.monitoring import bronze_copies
 from pestle.runtime import scratch_path
 from pestle.sources.csv_files import read_csv, write_csv
@@ -62,6 +63,13 @@ def gold_full_load(spark: SparkSession, folder: str, load_ids: tuple[str, ...] =
     return warehouse.log.read(load_ids[-1]).select(*LOG_COLUMNS)
 
 
+def gold_quality_gate(spark: SparkSession, folder: str, flags: tuple[str, ...] = REJECTING_FLAGS) -> DataFrame:
+    """Publish marts without the flagged fact rows, and show what that takes from sales, write-offs and cases."""
+    gate = QualityGate(live_silver(spark, folder), new_warehouse(spark), flags)
+    gate.publish(todays_load("gate"))
+    return gate.effect()
+
+
 def export_csv(spark: SparkSession, folder: str, table: str = "doctor_visits") -> DataFrame:
     """Export a table as CSV and return it as read back from the files."""
     rows, export = FileSource(spark, folder).read(table), scratch_path(spark, "export")

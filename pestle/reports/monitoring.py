@@ -14,23 +14,20 @@ from pestle.functions.unknown import UNKNOWN_KEY
 from pestle.jobs.bronze import STAMP_COLUMNS
 from pestle.jobs.warehouse import Warehouse
 from pestle.operators.differences import restated_totals
-from pestle.operators.joins import drill_across, stack
-from pestle.plans.facts import FACTS, FCT_SALES
+from pestle.operators.joins import Lookup, drill_across, look_up, stack
+from pestle.plans.facts import FACTS, FCT_SALES, QUALITY_FLAGS
+from pestle.plans.flat_dimensions import GOLD_DIM_CLIENT_ACCOUNT, GOLD_DIM_WAREHOUSE
 from pestle.plans.gold import Gold
-from pestle.plans.marts import AGG_SALES_DAILY, AGG_SALES_MONTHLY, CombinedMart, Mart
+from pestle.plans.marts import AGG_SALES_DAILY, AGG_SALES_MONTHLY, ALL_MARTS, CombinedMart, Mart
 from pestle.plans.measures import evaluate
 from pestle.plans.model import Fact
 from pestle.plans.silver import Silver
+from pestle.runtime import materialize
 from pestle.sources.readers import Source
+from pestle.sources.table import PartitionedTable
 
-# The flags worth watching: each names a fact column and the value that means trouble.
-QUALITY_FLAGS = {
-    "is_src_duplicate": ("is_src_duplicate", True),
-    "is_period_out_of_range": ("is_period_out_of_range", True),
-    "is_amount_inconsistent": ("is_amount_consistent", False),
-    "is_qty_outlier": ("is_qty_outlier", True),
-    "is_logical_error": ("is_logical_error", True),
-}
+# A mart's main figure is the first of these that it has.
+MAIN_FIGURES = ("net_amount", "visit_cnt", "prescriptions_cnt", "qty_net", "case_cnt")
 
 
 def _monthly(rows: DataFrame, day: Column, **figures: Column) -> DataFrame:
@@ -149,6 +146,27 @@ def restatements(warehouse: Warehouse, mart: Mart | CombinedMart, figures: Seque
     return restated_totals(earlier, now, [mart.period_columns[0], *mart.grain], figures)
 
 
+def mart_months(gold: Gold) -> DataFrame:
+    """For each mart, month and region: its rows, the sum of its main figure, and the load that last changed the month.
+
+    A mart without a region takes that of its accounts or, failing those, of its warehouses.
+    """
+    summaries = []
+    for mart in ALL_MARTS.values():
+        rows = gold.table(mart.name)
+        figure = next(name for name in MAIN_FIGURES if name in rows.columns)
+        homes = [flat for flat in (GOLD_DIM_CLIENT_ACCOUNT, GOLD_DIM_WAREHOUSE) if flat.dimension.key in mart.grain]
+        place = homes[0].dimension.key if homes else "region"
+        day = F.when(F.col("date_key") != UNKNOWN_KEY, F.col("calendar_date")) if mart.daily else F.col("month_start")
+        places = rows.groupBy(calendar_attribute("year_month", day), "load_id", place)
+        summed = places.agg(F.count("*").alias("row_cnt"), F.sum(figure).alias("total"))
+        regions = [Lookup.by(gold.table(flat.name).select(place, "region"), place) for flat in homes[:1]]
+        groups = look_up(summed, regions).groupBy(F.lit(mart.name).alias("object_name"), "year_month", "region")
+        total = or_zero(F.sum("total")).cast(MONEY_TOTAL).alias("total")
+        summaries.append(groups.agg(F.sum("row_cnt").alias("row_cnt"), total, F.max("load_id").alias("load_id")))
+    return stack(summaries)
+
+
 def fact_status(warehouse: Warehouse, load_id: str) -> DataFrame:
     """Each stored fact's rows, those last written by one load, those without a known product, and its watermark."""
     counts = stack(
@@ -164,6 +182,26 @@ def fact_status(warehouse: Warehouse, load_id: str) -> DataFrame:
     return counts.join(warehouse.watermarks.read().select("object_name", "watermark"), "object_name", "left")
 
 
+def partition_files(fact: PartitionedTable) -> DataFrame:
+    """A stored list of the files that hold a fact's rows at this moment."""
+    return materialize(fact.read().select(F.input_file_name().alias("file")).distinct())
+
+
+def load_footprint(fact: PartitionedTable, earlier_files: DataFrame, load_id: str) -> DataFrame:
+    """Each partition's rows, those that a load wrote, and whether it had to rewrite the others to do so.
+
+    ``earlier_files`` are the :func:`partition_files` from before the load. Many rewritten rows for few written ones
+    speak for smaller partitions.
+    """
+    files = fact.read().withColumn("file", F.input_file_name()).groupBy(fact.partition, "file")
+    counts = files.agg(F.count("*").alias("rows"), F.count_if(F.col("load_id") == load_id).alias("written"))
+    gone = earlier_files.join(counts, "file", "left_anti")
+    home = F.regexp_extract("file", rf"/{fact.partition}=(-?\d+)/[^/]*$", 1).cast("int").alias(fact.partition)
+    totals = stack([counts, gone.select(home)]).groupBy(fact.partition)
+    sums = F.sum("rows").alias("row_cnt"), F.sum("written").alias("written_cnt")
+    return totals.agg(*sums, F.bool_or(F.isnull("file")).alias("is_rewritten")).where("row_cnt > 0")
+
+
 def current_row_counts(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     """How many current rows some silver tables hold. Unlike the log's counts, this leaves out closed versions."""
     silver = warehouse.silver

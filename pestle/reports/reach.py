@@ -1,7 +1,7 @@
-"""How many different doctors were visited, over any span of months.
+"""How many different doctors or clients were reached, over any span of months.
 
-The marts' distinct counts cannot be added up. Monthly HyperLogLog sketches can be merged, so they are stored once
-and answer every longer period without going back to the visits.
+The marts' distinct counts cannot be added up. Monthly sets of members can be merged, and so can HyperLogLog sketches,
+which trade exactness for a fixed size. Either is stored once and answers every longer period without the facts.
 """
 
 from __future__ import annotations
@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from pestle.functions.dates import calendar_attribute
 from pestle.functions.unknown import UNKNOWN_KEY
+from pestle.operators.joins import drill_across
 from pestle.plans.facts import FCT_VISIT
-from pestle.plans.measures import period_label
+from pestle.plans.gold import Gold
+from pestle.plans.marts import SET_PRESCRIBING_DOCTORS, SET_VISITED_DOCTORS
+from pestle.plans.measures import distinct_members, evaluate, period_label
 from pestle.plans.silver import Silver
 
 # 2**14 buckets: a standard error of 0.8 percent in at most 16 KB.
 SKETCH_PRECISION = 14
+PERIODS = ("year_num", "year_month")
 
 
 def monthly_sketches(silver: Silver) -> DataFrame:
@@ -38,14 +42,27 @@ def _merged() -> list[Column]:
 
 def reach_by_period(sketches: DataFrame) -> DataFrame:
     """Exact visits and estimated doctors per product for each month, each year and all time."""
-    periods = ["year_num", "year_month"]
-    dated = sketches.select("*", *[calendar_attribute(name, F.col("month_start")) for name in periods])
-    levels = [["product_id", *periods[:size]] for size in range(len(periods) + 1)]
-    merged = dated.groupingSets(levels, "product_id", *periods).agg(*_merged())
-    return merged.select("product_id", period_label(periods), "visit_cnt", "doctors_reached")
+    dated = sketches.select("*", *[calendar_attribute(name, F.col("month_start")) for name in PERIODS])
+    levels = [["product_id", *PERIODS[:size]] for size in range(len(PERIODS) + 1)]
+    merged = dated.groupingSets(levels, "product_id", *PERIODS).agg(*_merged())
+    return merged.select("product_id", period_label(PERIODS), "visit_cnt", "doctors_reached")
 
 
 def reach_between(sketches: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Exact visits and estimated doctors per product over one span of months."""
     span = sketches.where(F.col("month_start").between(first_month.replace(day=1), last_month))
     return span.groupBy("product_id").agg(*_merged())
+
+
+def doctors_by_specialty(gold: Gold) -> DataFrame:
+    """Exactly how many doctors of each specialty were visited and prescribed in each month, each year and all time."""
+    kinds = {"doctors_visited": SET_VISITED_DOCTORS, "doctors_prescribing": SET_PRESCRIBING_DOCTORS}
+    counts = [distinct_members(gold, sets, name, ["specialty"], subtotals=PERIODS) for name, sets in kinds.items()]
+    labelled = [count.select("specialty", period_label(PERIODS), name) for count, name in zip(counts, kinds)]
+    return drill_across(labelled, ["specialty", "period"]).fillna(0)
+
+
+def clients_by_manufacturer(gold: Gold) -> DataFrame:
+    """Exactly how many clients of each region bought a manufacturer's goods in each month, each year and all time."""
+    clients = evaluate(gold, ["buying_clients"], ["manufacturer", "region"], subtotals=PERIODS)
+    return clients.select("manufacturer", "region", period_label(PERIODS), "buying_clients")
