@@ -3,7 +3,7 @@
 1. Copies of a text are one set. A set's private shingles, which no other has, limit the size of its partners, and
    leave most sets none. A slice of all shingles is enough to put those aside; the others are counted in full.
 2. The remaining sets are indexed and probed by the signatures of :mod:`pestle.llm.pigeonhole`.
-3. Candidates are verified on their words, not on hashes.
+3. Small bitmaps rule out the candidates that are far apart. The others are verified on their words, not on hashes.
 
 Components need no list of all pairs. Every list names two pivots, and each set is first tried against the few pivots
 that stand for most of its candidates. That joins up a large group of near copies in linear work. Then the candidates
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pestle.llm.components import stars
+from pestle.llm.parity_sketch import least_difference, sketches
 from pestle.llm.pigeonhole import Pigeonhole
 from pestle.llm.shingles import count_private, shingle_hashes, shingle_set
 from pestle.llm.steps import (
@@ -44,6 +45,8 @@ SCREEN_MARGIN = 1.6
 # So many of the longest lists have their length known to the allocation. All others count as short.
 PRICED_LISTS = 500_000
 PIVOTS_PER_SET = 3
+# Up to this size, the bitmaps of all members of a component cost less than the text of its centre.
+SMALL_COMPONENT = 16
 # Stands in for a signature whose list is a whole component.
 ALL_MEMBERS = 0
 # A set's number starts with its count of private shingles. So the lowest number in a group, its centre, is likeliest
@@ -56,7 +59,7 @@ class _Index:
     """The stored tables of one join.
 
     ``rows`` has every input row with its text's ``digest``. ``sets`` has the texts that may have a partner, with
-    their ``size``, their ``private`` shingles and the ``largest`` size that a partner can have. ``entries`` pairs
+    their ``size``, ``sketch``, ``private`` shingles and the ``largest`` size that a partner can have. ``entries`` pairs
     signatures with sets. ``hits`` has the probes that meet another set, with the list's ``length`` and ``pivots``.
     """
 
@@ -82,7 +85,8 @@ class JaccardJoin:
 
         A null or blank text has no shingles and links with nothing, not even its like. Repeated rows get the same
         answer. A null id never names a component that has another. As rows that share an id need not share a
-        component, the key ``component`` is returned too, with ``row_key``. An empty table gives an empty result.
+        component, the key ``component`` is returned too, with ``row_key``. A very long text is shingled whole. Other
+        columns never matter, and an empty table gives an empty result.
         """
         members = store_outcome(self._members, docs)
         names = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -134,6 +138,9 @@ class JaccardJoin:
         def measure(chunk: pa.RecordBatch) -> list:
             return [np.diff(shingle_hashes(chunk["text"], width)[1])]
 
+        def sketch(chunk: pa.RecordBatch) -> list:
+            return [*chunk.columns, sketches(*shingle_hashes(chunk["text"], width))]
+
         def with_private(sized: DataFrame, whole: DataFrame, owner: str, share: float) -> DataFrame:
             total = sized.agg(F.sum("size")).first()[0] or 0
             return sized.join(count_private(whole, owner, width, total, min(share, 1.0)), owner, "left").fillna(0)
@@ -153,7 +160,8 @@ class JaccardJoin:
         numbered = store_numbered(distinct.join(rows.select("digest", "size").distinct(), "digest"), "set")
         hopeful = with_private(numbered, numbered, "set", 1.0).where(self._may_link())
         largest = self._largest_partner().alias("largest")
-        return rows, store(hopeful.select(F.expr(CENTRAL_FIRST), "digest", "size", "private", largest, "text"))
+        sets = hopeful.select(F.expr(CENTRAL_FIRST), "digest", "size", "private", largest, "text")
+        return rows, store(map_chunks(sets, sketch, f"{sets.schema.toNullable().toDDL()}, sketch array<long>"))
 
     def _index(self, docs: DataFrame) -> _Index:
         rows, sets = self._screen(docs)
@@ -190,11 +198,15 @@ class JaccardJoin:
         weights = rooted.groupBy("centre").agg(F.count("*").alias("weight"))
         members = store(attach(rooted, weights, "centre", spread_by=["set"]))
         postings = store(_shared_postings(index, members))
-        visits = store(_visits(postings))
+        all_visits = store(_visits(postings))
+        is_small = F.col("weight") <= SMALL_COMPONENT
+        rosters = members.where(is_small).groupBy("centre").agg(F.collect_list("set").alias("others"))
+        to_members = attach(all_visits.where(is_small), rosters, "centre", spread_by=["set"])
+        visits = all_visits.where(~is_small).drop("weight")
 
         visited = keep_matching(members, visits.select("centre").distinct(), spread_by=["set"])
         to_centres = stack([visits, visited.select("set", "centre")]).withColumnRenamed("centre", "other")
-        measured = self._compare(self._with_texts(to_centres, index.sets))
+        measured = self._compare(_with_both(to_centres, index.sets.drop("sketch")))
         figures = "intersection AS common", "greatest(size - intersection - private, 0) AS spare"
         overlaps = store(measured.selectExpr("set", "other AS centre", "size", *figures, "links", "signatures"))
 
@@ -206,16 +218,16 @@ class JaccardJoin:
         most_shared = F.least("common", "other_common") + F.least("spare", "other_spare")
         hopeful = met.where((100 + self.percent) * most_shared >= self.percent * (F.col("size") + F.col("other_size")))
         at_centres = overlaps.where("links AND signatures IS NOT NULL").select("set", "centre")
-        return at_centres.union(self._verify(hopeful, index.sets).select("set", "other"))
+        candidates = hopeful.select("set", "other").union(to_members.selectExpr("set", "explode(others)"))
+        return at_centres.union(self._verify(candidates, index.sets).select("set", "other"))
 
     def _verify(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         """The distinct pairs among the candidates that link."""
-        pairs = self._with_texts(_distinct_pairs(candidates), sets)
-        return self._compare(pairs.where("size <= other_largest AND other_size <= largest")).where("links")
-
-    @staticmethod
-    def _with_texts(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        return look_up(pairs, [Lookup.by(sets, "set"), Lookup.by(_as_other(sets), "other")], spread_by=["set", "other"])
+        sketched = _with_both(_distinct_pairs(candidates), sets.select("set", "size", "largest", "sketch"))
+        apart = least_difference(F.col("sketch"), F.col("other_sketch")).cast("long")
+        is_near = apart * (100 + self.percent) <= (F.col("size") + F.col("other_size")) * (100 - self.percent)
+        near = sketched.where("size <= other_largest AND other_size <= largest").where(is_near)
+        return self._compare(_with_both(store(near.select("set", "other")), sets.drop("sketch"))).where("links")
 
     def _compare(self, pairs: DataFrame) -> DataFrame:
         """Replace the texts of each pair by the exact ``intersection`` and ``union``, and whether it ``links``."""
@@ -237,6 +249,10 @@ def _with_centres(sets: DataFrame, joined: DataFrame) -> DataFrame:
     return attach(sets, joined.toDF("set", "centre"), "set").withColumn("centre", F.coalesce("centre", "set"))
 
 
+def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    return look_up(pairs, [Lookup.by(sets, "set"), Lookup.by(_as_other(sets), "other")], spread_by=["set", "other"])
+
+
 def _as_other(table: DataFrame, *shared: str) -> DataFrame:
     names = {name: f"other_{name}".removesuffix("_set") for name in table.columns if name not in shared}
     return table.withColumnsRenamed(names)
@@ -253,7 +269,7 @@ def _shared_postings(index: _Index, members: DataFrame) -> DataFrame:
 
 
 def _visits(postings: DataFrame) -> DataFrame:
-    """Each ``set`` with the ``centre`` of every heavier component that it meets, and the ``signatures`` to search.
+    """Each ``set`` with ``centre`` and ``weight`` of each heavier component it meets, and ``signatures`` to search.
 
     A set meets the components of a list, not its members, so the pairs within a component are never formed. Where
     its lists together are longer than the component, it searches the component once instead.
@@ -266,7 +282,7 @@ def _visits(postings: DataFrame) -> DataFrame:
     )
     cheaper = f"IF(sum(other_listed) < other_weight, collect_set(signature), array({ALL_MEMBERS}L)) AS signatures"
     by_component = meetings.groupBy("set", F.col("other_centre").alias("centre"), "other_weight")
-    return by_component.agg(F.expr(cheaper)).drop("other_weight")
+    return by_component.agg(F.expr(cheaper)).withColumnRenamed("other_weight", "weight")
 
 
 def _best_pivots(hits: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pestle.llm import jaccard_join, queries
 from pestle.llm.arrays import bounds_of, scramble
 from pestle.llm.components import _with_smallest_neighbour, stars
 from pestle.llm.jaccard_join import JaccardJoin
+from pestle.llm.parity_sketch import least_difference, sketches
 from pestle.llm.pigeonhole import Pigeonhole
 from pestle.llm.shingles import count_private
 from pestle.llm.statements import NEAR_COPIES_SQL
@@ -129,6 +130,30 @@ def test_large_groups_take_linear_work_and_leave_one_row_each(spark, monkeypatch
     assert sum(verified) < 10 * 1500
 
 
+def test_texts_from_one_template_are_fetched_for_few_of_their_pairs(spark, monkeypatch):
+    def counting(join, pairs):
+        fetched.append(pairs.count())
+        return compare(join, pairs)
+
+    chance, fetched, compare = random.Random(7), [], JaccardJoin._compare
+    slots = [[f"w{n}"] if n % 15 != 7 else [f"w{n}-{value}" for value in range(4)] for n in range(300)]
+    rows = [(n, " ".join(map(chance.choice, slots))) for n in range(400)]
+    monkeypatch.setattr(JaccardJoin, "_compare", counting)
+    assert_same_rows(components(spark, rows), brute_force(rows))
+    assert sum(fetched) < 400 * 399 / 2 / 10
+
+
+def test_bitmaps_of_any_lengths_never_overstate_a_difference(spark):
+    spans = [(0, 1), (0, 20), (3, 25), (0, 300), (40, 400), (100, 420), (0, 3000)]
+    sets = [set(range(*span)) for span in spans]
+    bitmaps = sketches(scramble(np.concatenate([list(own) for own in sets])), np.cumsum([0, *map(len, sets)]))
+    pairs = literal_rows(spark, combinations(bitmaps.to_pylist(), 2), "a array<long>, b array<long>")
+    bounds = pairs.select(least_difference(F.col("a"), F.col("b")), least_difference(F.col("b"), F.col("a"))).collect()
+    for (one, other), (bound, turned) in zip(combinations(sets, 2), bounds, strict=True):
+        assert bound == turned <= len(one ^ other)
+        assert bound > 0.7 * len(one ^ other) or not 0.75 < len(one) / len(other) < 1 / 0.75
+
+
 @pytest.fixture
 def fullest_tasks(monkeypatch, no_broadcast, no_coalescing):
     """For each stored step of 500 rows or more, its columns and the share of its rows that one task wrote."""
