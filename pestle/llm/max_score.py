@@ -1,14 +1,18 @@
 """Exact top-k search by integer inner product, with MaxScore pruning.
 
-Vectors are sparse: a ``vector`` column maps integer terms to integer weights, which may be negative. Rows are dealt
-into shards and queries into blocks, both of a bounded size. A task indexes one shard and searches it for one block,
-and the best rows of all shards are merged. Nothing is broadcast, so there may be any number of queries.
+Vectors are sparse: a ``vector`` column maps integer terms to integer weights, which may be negative. The rows are
+shuffled once, into stored waves that each hold 16 times more than the one before. For each bounded block of queries,
+the waves are scanned in turn. A task indexes one shard of its rows at a time, and all tasks' best rows are merged.
+
+Each wave starts from the k-th scores of those before it. That prunes from its first row on, and leaves only a few
+rows per query to merge, however many tasks there are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +20,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pestle.llm.arrays import row_numbers
-from pestle.llm.steps import store_numbered
+from pestle.llm.steps import passing_steps, store, store_numbered
+from pestle.operators.joins import stack
+from pestle.runtime import literal_rows
 
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 4096
-FIRST_SEGMENT_ROWS = 1024
-SEGMENT_GROWTH = 16
+FIRST_WAVE_ROWS = 1024
+WAVE_GROWTH = 16
 NO_THRESHOLD = np.iinfo(np.int64).min
 
+_FOUND = "query_id long, vec_id long, score long"
+
 
 def quantise(dense: Column, scale: int) -> Column:
     """An array of numbers as the sparse vector of floor(scale * x); null unless every component is finite."""
@@ -40,32 +48,52 @@ def top_k(
     Both tables have ``vec_id`` and ``vector``. Ties go to the smaller id, and a query never finds its own id. A
     null id or vector takes no part; a vector without terms scores 0. A repeated row is found once per repeat. A
     repeated query counts once, and different queries under one id share one ranking. Either table may be empty.
-    Weights so large that a score might pass 64 bits fail the job rather than wrap around.
+    Weights so large that a score might pass 64 bits fail the job rather than wrap around. Other columns never matter.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     spelled_out = queries.select("vec_id", F.sort_array(F.map_entries("vector")).alias("vector")).distinct()
-    in_blocks, blocks = _deal(spelled_out.withColumn("vector", F.map_from_entries("vector")), "block", block_queries)
-    in_shards, shards = _deal(rows, "shard", shard_rows)
-    # The work follows the number of cells, not their bytes, so Spark must not merge small partitions.
-    partitions = min(4 * shards * blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    with passing_steps(rows.sparkSession) as keep:
+        asked = _numbered(spelled_out.withColumn("vector", F.map_from_entries("vector")))
+        blocks, waves = math.ceil(asked.count() / block_queries), _waves(rows, shard_rows)
+        found = [literal_rows(rows.sparkSession, [], _FOUND)]
+        for number in range(blocks):
+            block = asked.where(F.pmod(F.hash("number"), blocks) == number).toArrow()
+            found.append(_search_waves(block, waves, k, shard_rows))
+        return keep(_ranked(stack(found), k))
+
+
+def _numbered(vectors: DataFrame) -> DataFrame:
+    """The usable vectors, each with a ``number`` by which repeated ids spread like any others."""
+    usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("map<long, long>")).dropna()
+    return store_numbered(usable, "number")
 
-    def cells(side: DataFrame, other: str, count: int):
-        copies = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        return copies.repartition(partitions, "shard", "block").groupBy("shard", "block")
 
-    found = cells(in_blocks, "shard", shards).cogroup(cells(in_shards, "block", blocks))
-    best = found.applyInArrow(lambda block, shard: _search(block, shard, k), "query_id long, vec_id long, score long")
+def _waves(rows: DataFrame, shard_rows: int) -> list[DataFrame]:
+    """All usable rows, dealt at random into one or more stored tables of growing size."""
+    stored, waves = _numbered(rows), []
+    count, start, size = max(stored.count(), 1), 0, FIRST_WAVE_ROWS
+    most_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    while start < count:
+        wave = stored.where(F.pmod(F.xxhash64("number"), count).between(start, start + size - 1))
+        tasks = min(math.ceil(min(size, count - start) / shard_rows), most_tasks)
+        waves.append(store(wave.repartition(tasks, "number").drop("number")))
+        start, size = start + size, size * WAVE_GROWTH
+    return waves
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _deal(vectors: DataFrame, part: str, size: int) -> tuple[DataFrame, int]:
-    """The usable vectors in parts of about ``size``, and the number of parts. Repeated ids spread like any others."""
-    usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("map<long, long>")).dropna()
-    stored = store_numbered(usable, part)
-    parts = max(math.ceil(stored.count() / size), 1)
-    return stored.withColumn(part, F.pmod(F.hash(part), parts)), parts
+def _search_waves(block: pa.Table, waves: Sequence[DataFrame], k: int, shard_rows: int) -> DataFrame:
+    best = _ranked(literal_rows(waves[0].sparkSession, [], _FOUND), k)
+    for wave in waves if len(block) else ():
+        floors = dict(best.where(F.col("rank") == k).select("query_id", "score").collect())
+        found = wave.mapInArrow(partial(_search, block, floors, k, shard_rows), _FOUND)
+        best = store(_ranked(found.unionByName(best.drop("rank")), k))
+    return best.drop("rank")
 
 
 def _unpack(vectors: pa.Table) -> tuple[np.ndarray, ...]:
@@ -117,28 +145,22 @@ class Segment:
         return self.ids[candidates[scores >= threshold]], scores[scores >= threshold]
 
 
-def _segments(shard: pa.Table) -> Iterator[Segment]:
-    """Segments that grow quickly: a small first one sets a threshold, which then prunes the larger ones."""
-    start, size = 0, FIRST_SEGMENT_ROWS
-    while start < len(shard):
-        yield Segment(shard.slice(start, size))
-        start, size = start + size, size * SEGMENT_GROWTH
-
-
-def _search(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    nothing = np.empty(0, np.int64)
-    found = [(nothing, nothing, nothing)]
-    if len(block):
-        segments = list(_segments(shard))
-        query_ids, terms, weights, bounds = _unpack(block)
-        for query_id, start, end in zip(query_ids, bounds[:-1], bounds[1:], strict=True):
-            ids = scores = nothing
-            for segment in segments:
-                threshold = int(scores[-1]) if len(scores) == k else NO_THRESHOLD
-                new_ids, new_scores = segment.reaching(terms[start:end], weights[start:end], threshold)
-                others = new_ids != query_id
-                ids, scores = np.append(ids, new_ids[others]), np.append(scores, new_scores[others])
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[best], scores[best]
-            found.append((np.full(len(ids), query_id), ids, scores))
-    return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query_id", "vec_id", "score"])
+def _search(
+    block: pa.Table, floors: dict[int, int], k: int, shard_rows: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each query's ``k`` best of one task's rows, among those that reach its floor."""
+    query_ids, terms, weights, bounds = _unpack(block)
+    best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(block)
+    for shard in (batch.slice(at, shard_rows) for batch in batches for at in range(0, len(batch), shard_rows)):
+        segment = Segment(pa.Table.from_batches([shard]))
+        for number, (query_id, (ids, scores)) in enumerate(zip(query_ids.tolist(), best, strict=True)):
+            threshold = int(scores[-1]) if len(scores) == k else floors.get(query_id, NO_THRESHOLD)
+            own = slice(bounds[number], bounds[number + 1])
+            new_ids, new_scores = segment.reaching(terms[own], weights[own], threshold)
+            others = new_ids != query_id
+            ids, scores = np.append(ids, new_ids[others]), np.append(scores, new_scores[others])
+            leaders = np.lexsort((ids, -scores))[:k]
+            best[number] = ids[leaders], scores[leaders]
+    ids, scores = zip(*best, strict=True)
+    owners = np.repeat(query_ids, list(map(len, ids)))
+    yield pa.record_batch([owners, np.concatenate(ids), np.concatenate(scores)], ["query_id", "vec_id", "score"])
