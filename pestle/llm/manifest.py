@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pestle.functions.sql import quoted
-from pestle.llm.postorder_log import BUILDER_LEVELS, PATH_TYPE, extract_paths, height, is_root, write_log
+from pestle.llm.postorder_log import BUILDER_LEVELS, extract_paths, height, is_root, write_log
 from pestle.llm.steps import attach, in_sequence, passing_steps, store, store_numbered
-from pestle.runtime import literal_rows
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # The tree over the subroots. The sources' own trees are numbered from 0.
@@ -105,13 +104,12 @@ class Manifest:
         """
         leaves = self.leaves if wanted is None else self.leaves.where(wanted)
         count, largest = self.sources.agg(F.count("*"), F.max("size")).first()
-        nothing_above = literal_rows(self.log.sparkSession, [(TOP_TREE, [])], f"tree long, path {PATH_TYPE}")
         needed = self.sources.join(leaves.select("tree").distinct(), "tree", "left_semi")
-        upper = extract_paths(self.log, _top_leaves(needed, count), nothing_above, height(count))
+        upper = extract_paths(self.log, _top_leaves(needed, count), height(count))
         described = attach(leaves, self.sources.drop("size"), "tree", spread_by=["tree", "index"])
         payload = F.struct("doc_id", "note", F.col("digest").alias("leaf"), "source", "subroot")
         above = upper.selectExpr("payload AS tree", "path")
-        lower = extract_paths(self.log, described.withColumn("payload", payload), above, height(largest or 0))
+        lower = extract_paths(self.log, described.withColumn("payload", payload), height(largest or 0), above)
         return lower.selectExpr("payload.*", "path AS proof")
 
 

@@ -31,6 +31,8 @@ BUILDER_LEVELS = 3
 LOG_COLUMNS = "tree long, position long, size long, level int, index long, digest string"
 # From a leaf upwards: the joined digests of its siblings to the left and to the right.
 PATH_TYPE = "array<struct<left: string, right: string>>"
+# The level of the root, in SQL over a tree's size.
+_HEIGHT = f"IF(size = 1, 0, int(ceil(length(bin(size - 1)) / {BITS})))"
 
 
 def height(size: int) -> int:
@@ -92,18 +94,19 @@ def _build_tier(nodes: DataFrame, base: int, levels: int) -> DataFrame:
     return blocks.sortWithinPartitions("tree", "index").mapInArrow(build, LOG_COLUMNS)
 
 
-def extract_paths(log: DataFrame, leaves: DataFrame, above: DataFrame, tallest: int) -> DataFrame:
+def extract_paths(log: DataFrame, leaves: DataFrame, tallest: int, above: DataFrame | None = None) -> DataFrame:
     """The ``payload`` and ``path`` of each of some ``leaves``, which have ``tree``, ``size``, ``index`` and a payload.
 
-    ``above`` gives each ``tree`` the ``path`` that leads on from its root. Paths are handed down one level at a time,
+    ``above`` may give each ``tree`` a ``path`` that leads on from its root. Paths are handed down one level at a time,
     so a node is joined with at most 16 others, and the leaves' own wide rows are never shuffled.
     """
     bundled = F.collect_list(F.struct(F.expr(f"int(index % {FAN_OUT}) AS slot"), "payload")).alias("bundle")
     bundles = leaves.groupBy("tree", "size", F.shiftright("index", BITS).alias("index")).agg(bundled)
     runs = store(_runs_above(log, bundles, tallest))
     # A lone leaf has no run. It enters at level 1 like the leaves of a root, and takes no step there.
-    tops = bundles.selectExpr("tree", f"greatest({_HEIGHT}, 1) AS level", "0L AS index").distinct().join(above, "tree")
-    tops, handed_down = store(tops), []
+    tops = bundles.selectExpr("tree", f"greatest({_HEIGHT}, 1) AS level", "0L AS index").distinct()
+    tops = store(tops.withColumn("path", F.array().cast(PATH_TYPE)) if above is None else tops.join(above, "tree"))
+    handed_down = []
 
     def with_run(level: int) -> DataFrame:
         nodes = stack([tops.where(F.col("level") == level).drop("level"), *handed_down])
@@ -117,9 +120,6 @@ def extract_paths(log: DataFrame, leaves: DataFrame, above: DataFrame, tallest:
     return members.select("payload", _extended_path())
 
 
-_HEIGHT = f"IF(size = 1, 0, int(ceil(length(bin(size - 1)) / {BITS})))"
-
-
 def _runs_above(log: DataFrame, parents: DataFrame, tallest: int) -> DataFrame:
     """For some nodes of level 1 and all their ancestors, the ``run`` of their children's digests, read by position."""
     levels = F.explode(F.lit(list(range(1, max(tallest, 1) + 1)))).alias("level")
