@@ -54,7 +54,7 @@ def baselines(rows, trains):
         yield doc_id, len(found), sum(count > 0 for count in found), total, score
 
 
-@pytest.mark.parametrize(("depth", "head_units"), [(1, 1000), (3, 10), (DEPTH, 40)], ids=["looked up", "joined", "both"])
+@pytest.mark.parametrize(("depth", "head_units"), [(1, 1000), (3, 10), (DEPTH, 40)], ids=["head", "join", "both"])
 def test_odd_rows_score_as_by_the_textbook(spark, depth, head_units):
     rows = [*ODD_ROWS, (8, "abab ABAB abab\tbaba the the"), (9, "abba the")]
     trains = {1, 4, 5, 8}.__contains__
