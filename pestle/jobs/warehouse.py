@@ -50,7 +50,7 @@ class StoredBronze(Source):
         return self.tables[table].read(SOURCE_TABLES[table].schema)
 
     def rows_around(self, table: str, updated_after: datetime) -> DataFrame:
-        return self.tables[table].read(SOURCE_TABLES[table].schema, from_month_of=updated_after)
+        return self.tables[table].read(SOURCE_TABLES[table].schema, updated_after)
 
 
 class StoredStaticContent(StaticContent):

@@ -10,36 +10,39 @@ from pyspark.sql import functions as F
 from pestle.functions.dates import calendar_attribute
 from pestle.sources.table import PartitionedTable
 
-UPDATED_IN = "updated_in"
+UPDATED_BY = "updated_by_month"
+# So many months before a copy was made, all earlier stamps share one partition.
+RECENT_MONTHS = 2
 
 
 class TransactionCopy:
-    """Rows are partitioned by the month of their ``updated_at``, and each file is sorted by the business id.
+    """Recent rows are partitioned by the month of their ``updated_at``, and each file is sorted by the business id.
 
     A load thus opens only the newest folders to find what has changed, and then only the pages around those ids.
-    Folders are needed because Spark passes no filter on a zone-less time to Parquet. Rows arrive in about the order
-    of their stamps, so a task writes to few folders and the copy takes no shuffle.
+    Folders are needed because Spark passes no filter on a zone-less time to Parquet. As old rows share one, most
+    tasks write a single file, and the copy takes no shuffle. The column ``copied_at`` tells what counts as recent.
     """
 
-    def __init__(self, spark: SparkSession, path: str, business_id: str):
-        self._table = PartitionedTable(spark, path, UPDATED_IN, rebalance=False, order=[business_id])
+    def __init__(self, spark: SparkSession, path: str, business_id: str, copied_at: str = "processing_time"):
+        self._table = PartitionedTable(spark, path, UPDATED_BY, rebalance=False, order=[business_id])
+        self._copied_at = copied_at
 
     def exists(self) -> bool:
         return self._table.exists()
 
-    def read(self, columns: str | None = None, from_month_of: datetime | None = None) -> DataFrame:
-        """All rows, or those updated in some month or later, with the stored columns or those of a DDL text."""
+    def read(self, columns: str | None = None, updated_after: datetime | None = None) -> DataFrame:
+        """All rows, or the partitions that can hold later updates, with the stored columns or those of a DDL text."""
         rows = self._table.read(columns)
-        if from_month_of:
-            rows = rows.where(F.col(UPDATED_IN) >= from_month_of.year * 100 + from_month_of.month)
-        return rows.drop(UPDATED_IN)
+        if updated_after:
+            rows = rows.where(F.col(UPDATED_BY) >= updated_after.year * 100 + updated_after.month)
+        return rows.drop(UPDATED_BY)
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._table.overwrite(_in_months(rows))
+        self._table.overwrite(self._placed(rows))
 
     def append(self, rows: DataFrame) -> None:
-        self._table.append(_in_months(rows))
+        self._table.append(self._placed(rows))
 
-
-def _in_months(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(UPDATED_IN, calendar_attribute("month_key", F.to_date("updated_at")))
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        day = F.greatest(F.to_date("updated_at"), F.add_months(F.to_date(self._copied_at), -RECENT_MONTHS))
+        return rows.withColumn(UPDATED_BY, calendar_attribute("month_key", day))

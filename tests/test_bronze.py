@@ -61,3 +61,11 @@ def test_appending_resumes_from_what_bronze_holds(spark, warehouse):
 def test_an_unknown_table_is_refused(spark, warehouse):
     with pytest.raises(ValueError, match="not a source table"):
         copy_to_bronze(MemorySource(spark), warehouse, stamps("r"), only="invoices")
+
+
+def test_a_copy_of_transactions_skips_old_stamps_but_never_a_row_that_is_asked_for(spark, warehouse):
+    months = [(2001, 1), (2026, 3), (2026, 5), (2026, 6), (2026, 7), (2099, 1)]
+    visits = [{"visit_id": "V", "updated_at": datetime(*month, 15)} for month in months]
+    copy_to_bronze(MemorySource(spark, doctor_visits=visits), warehouse, stamps("r"), only="doctor_visits")
+    found = [warehouse.bronze.rows_around("doctor_visits", datetime(*month, 1)).count() for month in months]
+    assert found == [6, 6, 6, 3, 2, 1]

@@ -58,7 +58,8 @@ def test_rows_are_those_of_plain_joins_and_shuffled_only_as_a_last_resort(
 ):
     set_broadcast_limit(limit)
     monkeypatch.setattr(key_sets, "MAX_SPANS", 64)
-    odd = literal_rows(spark, [(key, -1) for key in (None, "", "it's \\ ${x}", "я", "💊", "\uffee")], "key string, id long")
+    odd_keys = None, "", "it's \\ ${x}", "я", "💊", "\uffee"
+    odd = literal_rows(spark, [(key, -1) for key in odd_keys], "key string, id long")
     table = numbered(spark, 20_000).union(odd)
     wanted = numbered(spark, 30_000, "id % 37 = 0").union(odd).union(odd)
     keys = key_set(wanted)

@@ -146,8 +146,8 @@ def test_a_stream_resumes_after_a_full_load_and_sees_a_new_code(spark, warehouse
 
 def movements(spark, *numbers):
     """One movement for each number, in the month of that number."""
-    moments = {number: datetime(2026, number, 5) for number in numbers}
-    records = [{"row_id": n, "movement_id": f"M{n}", "movement_date": at, "updated_at": at} for n, at in moments.items()]
+    moments = [(number, datetime(2026, number, 5)) for number in numbers]
+    records = [{"row_id": n, "movement_id": f"M{n}", "movement_date": at, "updated_at": at} for n, at in moments]
     return MemorySource(spark, inventory_movements=records)
 
 
