@@ -52,7 +52,8 @@ def load_gold(
     warehouse.log.run(load, "gold", levels, load_table)
 
 
-def replace_gold_table(table: Table, rows: DataFrame, load: Load) -> None:
-    """Store the rows, stamped with the load. A failure leaves all the earlier rows or all the new ones."""
+def replace_gold_table(table: Table, rows: DataFrame, load: Load) -> DataFrame:
+    """Store the rows, stamped with the load, and return them as stored. A failure leaves all old rows or all new."""
     placed = with_month_key(rows) if isinstance(table, PartitionedTable) else rows
     table.overwrite(placed.select(*load.stamps(), "*"))
+    return table.read()
