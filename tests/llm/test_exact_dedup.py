@@ -3,10 +3,11 @@ import itertools
 import re
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from pestle.llm import exact_dedup, queries
-from pestle.llm.exact_dedup import drop_copies, group_copies
+from pestle.llm.exact_dedup import BLOCK_BYTES, drop_copies, group_copies
 from pestle.llm.statements import EXACT_COPIES_SQL
 from pestle.runtime import shared_folder
 from tests.llm.support import ODD_ROWS, assert_matches_statement, documents, prose
@@ -33,10 +34,11 @@ def test_texts_of_the_same_blocks_in_any_order_and_number_stay_apart(spark, no_b
     assert_same_rows(tuples(group_copies(documents(spark, rows), block_bytes=4), *COLUMNS), brute_force(rows))
 
 
-def test_a_very_long_text_differs_by_one_letter_anywhere(spark):
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 2**18])
+def test_a_very_long_text_differs_by_one_letter_anywhere(spark, block_bytes):
     text = prose(1, 300_000)
     rows = list(enumerate([text, text[:-1] + "X", text[:700_000] + "X" + text[700_001:], text.replace(" ", "\n ")]))
-    assert_same_rows(tuples(group_copies(documents(spark, rows), block_bytes=2**18), *COLUMNS), brute_force(rows))
+    assert_same_rows(tuples(group_copies(documents(spark, rows), block_bytes), *COLUMNS), brute_force(rows))
 
 
 def test_exactly_one_row_of_each_text_stays_with_all_its_columns(spark):
