@@ -152,14 +152,14 @@ def evaluate(
     levels = [grain[:size] for size in range(len(by), len(grain) + 1)]
     level = [F.bit_count(F.grouping_id()).alias(ROLLED_UP)] if subtotals else []
     frames, withheld = [], {}
-    for name, sets in [(name, total.sets) for name, total in totals.items() if total.sets]:
-        if gold.keeps(sets) and attributes_of(sets) >= {*grain, *where}:
-            frames.append(distinct_members(gold, sets, name, by, where, subtotals))
-            del totals[name]
     for mart in dict.fromkeys(total.mart for total in totals.values()):
         own = {name: total for name, total in totals.items() if total.mart is mart}
         sums = [total.aggregate().alias(name) for name, total in own.items()]
-        if attributes_of(mart) >= {*grain, *where}:
+        first, *others = own
+        sets = None if others else own[first].sets
+        if sets and gold.keeps(sets) and attributes_of(sets) >= {*grain, *where}:
+            frames.append(distinct_members(gold, sets, first, by, where, subtotals))
+        elif attributes_of(mart) >= {*grain, *where}:
             rows = _mart_rows(gold, mart, own.values(), grain, where)
             groups = rows.groupingSets(levels, *grain) if subtotals else rows.groupBy(*grain)
             frames.append(groups.agg(*level, *sums))

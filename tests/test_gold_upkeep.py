@@ -134,7 +134,7 @@ def test_sets_merge_to_the_distinct_count_at_every_grain(spark):
     assert tuples(count_members(sets.limit(0), [], "n")) == [(0,)]
 
 
-def test_buying_clients_come_from_stored_sets_that_later_loads_keep_up(built, copy, monkeypatch):
+def test_buying_clients_come_from_stored_sets_that_later_loads_keep_up(built, copy, monkeypatch, capsys):
     def assert_same_answers(**question):
         from_sets, from_rows = (evaluate(gold, ["buying_clients"], **question) for gold in (copy.gold, built.gold))
         assert all("agg_sales_daily" not in name for name in from_sets.inputFiles())
@@ -151,6 +151,8 @@ def test_buying_clients_come_from_stored_sets_that_later_loads_keep_up(built, co
     load_gold(copy, at(2), changed_months=True)
     in_july = evaluate(built.gold, ["buying_clients"], where={"month_key": 202607})
     assert tuples(evaluate(copy.gold, ["buying_clients"])) == tuples(in_july)
+    cli.main(["distinct", SET_BUYING_CLIENTS.name, "--by", "year_month", "--warehouse", copy.root])
+    assert f"|2026-07|{in_july.first()[0]}|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_the_gate_quarantines_each_row_once_with_all_its_flags_and_touches_nothing_else(copy, odd_folder):
