@@ -12,22 +12,24 @@ def stars(links: DataFrame) -> DataFrame:
     """Turn a table of two linked nodes into one row of ``node`` and ``root`` for all but the smallest of a component.
 
     No step adds a link, each is stored, and hubs are salted. The steps needed grow with the logarithm of the size.
+    Repeats of a link change nothing, but no salt spreads them, so merge them first where they can be many.
     """
-    ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = store(ordered.distinct())
+    edges = store(links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root"))
     while not _are_stars(edges):
-        # Large star: every link moves on to the smallest neighbour of its lower end.
-        moved = _with_smallest_neighbour(edges, "root").selectExpr("node", "coalesce(smallest, root) AS root")
+        # Large star: every link moves on to the smallest neighbour of its lower end. Its former end salts the
+        # links that now coincide, which spares a shuffle to merge them.
+        onward = _with_smallest_neighbour(edges, "root")
+        moved = store(onward.selectExpr("node", "root AS former", "coalesce(smallest, root) AS root"))
         # Small star: a node hands its other lower neighbours over to the smallest.
-        handed = _with_smallest_neighbour(store(moved.distinct()), "node")
+        handed = _with_smallest_neighbour(moved, "node")
         edges = store(handed.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct())
     return edges
 
 
 def _with_smallest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    """Distinct links with the ``smallest`` lower neighbour of one of their ends, or null if it has none."""
+    """The links with the ``smallest`` lower neighbour of one of their ends, or null if it has none."""
     smallest = edges.groupBy("node").agg(F.min("root")).toDF(end, "smallest")
-    return attach(edges, smallest, end, spread_by=["node", "root"])
+    return attach(edges, smallest, end, spread_by=edges.columns)
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -112,9 +112,11 @@ class JaccardJoin:
     def _members(self, docs: DataFrame) -> DataFrame:
         index = self._index(docs)
         joined = stars(self._verify(_best_pivots(index.hits), index.sets).select("set", "other"))
-        joined = stars(joined.union(self._bridges(index, joined)))
+        merged = stars(_between_centres(self._bridges(index, joined), joined)).toDF("centre", "root")
 
-        rooted = _with_centres(index.sets.select("set", "digest"), joined).select("digest", "centre")
+        centred = _with_centres(index.sets.select("set", "digest"), joined)
+        final_centre = F.coalesce("root", "centre").alias("centre")
+        rooted = attach(centred, merged, "centre", spread_by=["set"]).select("digest", final_centre)
         linked = F.coalesce(F.col("centre").cast("string").cast("binary"), "digest")
         component = F.when(F.col("size") > 0, linked).otherwise(F.col("row_key")).alias("component")
         labelled = attach(index.rows, rooted, "digest", spread_by=["row_key"])
@@ -138,30 +140,30 @@ class JaccardJoin:
         def measure(chunk: pa.RecordBatch) -> list:
             return [np.diff(shingle_hashes(chunk["text"], width)[1])]
 
-        def sketch(chunk: pa.RecordBatch) -> list:
-            return [*chunk.columns, sketches(*shingle_hashes(chunk["text"], width))]
-
-        def with_private(sized: DataFrame, whole: DataFrame, owner: str, share: float) -> DataFrame:
-            total = sized.agg(F.sum("size")).first()[0] or 0
-            return sized.join(count_private(whole, owner, width, total, min(share, 1.0)), owner, "left").fillna(0)
+        def describe(chunk: pa.RecordBatch) -> list:
+            hashes, bounds = shingle_hashes(chunk["text"], width)
+            return [*chunk.columns, np.diff(bounds), sketches(hashes, bounds)]
 
         width = self.width
         rows = store(map_texts(texts, measure, "size long"))
         # The short owner hash keeps the shuffle small. Different texts that happen to share it pass unscreened.
         size = F.max("size").alias("size")
-        different = rows.groupBy("owner", F.xxhash64("digest")).agg(size, F.min(ticket).alias("ticket"))
-        owners = different.groupBy("owner").agg(size, F.collect_list("ticket").alias("tickets"))
-        sliced = with_private(owners, texts, "owner", SCREEN_MARGIN * (101 - self.percent) / 100)
+        different = rows.groupBy("owner", F.xxhash64("digest").alias("check")).agg(size, F.min(ticket).alias("ticket"))
+        share = min(SCREEN_MARGIN * (101 - self.percent) / 100, 1.0)
+        counted = stack([different, count_private(texts, "owner", width, _total_size(rows), share)])
+        private = F.expr("coalesce(max(private), 0) AS private")
+        owners = counted.groupBy("owner").agg(size, private, F.collect_list("ticket").alias("tickets"))
         clashes = F.size("tickets") > 1
-        passed = store(sliced.where(self._may_link() | clashes).selectExpr("explode(tickets) AS ticket"))
+        passed = store(owners.where(self._may_link() | clashes).selectExpr("explode(tickets) AS ticket"))
 
         fetched = texts.withColumn("ticket", ticket).join(text_filter(passed), "ticket", "left_semi")
-        distinct = fetched.select("digest", "text").distinct()
-        numbered = store_numbered(distinct.join(rows.select("digest", "size").distinct(), "digest"), "set")
-        hopeful = with_private(numbered, numbered, "set", 1.0).where(self._may_link())
+        columns = "digest binary, text string, size long, sketch array<long>"
+        numbered = store_numbered(map_chunks(fetched.select("digest", "text"), describe, columns).distinct(), "set")
+        recounted = numbered.join(count_private(numbered, "set", width, _total_size(numbered)), "set", "left")
+        hopeful = recounted.fillna(0, "private").where(self._may_link())
         largest = self._largest_partner().alias("largest")
-        sets = hopeful.select(F.expr(CENTRAL_FIRST), "digest", "size", "private", largest, "text")
-        return rows, store(map_chunks(sets, sketch, f"{sets.schema.toNullable().toDDL()}, sketch array<long>"))
+        sets = hopeful.select(F.expr(CENTRAL_FIRST), "digest", "size", "private", largest, "text", "sketch")
+        return rows, store(sets)
 
     def _index(self, docs: DataFrame) -> _Index:
         rows, sets = self._screen(docs)
@@ -217,9 +219,9 @@ class JaccardJoin:
         met = join_in_cells(guests, _as_other(hosts, "centre", "signature"), "centre", "signature")
         most_shared = F.least("common", "other_common") + F.least("spare", "other_spare")
         hopeful = met.where((100 + self.percent) * most_shared >= self.percent * (F.col("size") + F.col("other_size")))
-        at_centres = overlaps.where("links AND signatures IS NOT NULL").select("set", "centre")
+        at_centres = overlaps.where("links AND signatures IS NOT NULL").selectExpr("set", "centre AS other")
         candidates = hopeful.select("set", "other").union(to_members.selectExpr("set", "explode(others)"))
-        return at_centres.union(self._verify(candidates, index.sets).select("set", "other"))
+        return store(at_centres.union(self._verify(candidates, index.sets).select("set", "other")))
 
     def _verify(self, candidates: DataFrame, sets: DataFrame) -> DataFrame:
         """The distinct pairs among the candidates that link."""
@@ -245,6 +247,17 @@ class JaccardJoin:
         return compared.withColumn("links", 100 * F.col("intersection") >= self.percent * F.col("union"))
 
 
+def _total_size(sized: DataFrame) -> int:
+    return sized.agg(F.sum("size")).first()[0] or 0
+
+
+def _between_centres(links: DataFrame, joined: DataFrame) -> DataFrame:
+    """The distinct links between components, so that merging those moves their centres and not all their members."""
+    ends = ["set", "other"]
+    centred = look_up(links, [Lookup.by(joined.toDF(end, f"{end}_centre"), end) for end in ends], spread_by=ends)
+    return centred.select(*(F.coalesce(f"{end}_centre", end).alias(end) for end in ends)).distinct()
+
+
 def _with_centres(sets: DataFrame, joined: DataFrame) -> DataFrame:
     return attach(sets, joined.toDF("set", "centre"), "set").withColumn("centre", F.coalesce("centre", "set"))
 

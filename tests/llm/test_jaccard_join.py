@@ -199,3 +199,14 @@ def test_a_shuffled_chain_and_a_hub_become_stars(spark):
     links = [*zip(chain, chain[1:]), *[(500, leaf) for leaf in range(100, 400)], (7, 7)]
     joined = stars(literal_rows(spark, links, "a long, b long"))
     assert tuples(joined.groupBy("root").agg(F.count_distinct("node"), F.count("*"))) == [(0, 59, 59), (100, 300, 300)]
+
+
+def test_repeated_and_reversed_links_give_one_row_for_each_node(spark):
+    links = literal_rows(spark, [(2, 1), (2, 1), (1, 2), (4, 3)], "a long, b long")
+    assert tuples(stars(links)) == [(2, 1), (4, 3)]
+
+
+def test_all_links_between_two_components_become_one_between_their_centres(spark):
+    joined = literal_rows(spark, [(2, 1), (3, 1), (11, 10), (12, 10)], "node long, root long")
+    links = literal_rows(spark, [(11, 2), (12, 3), (10, 1), (20, 12)], "set long, other long")
+    assert tuples(jaccard_join._between_centres(links, joined)) == [(10, 1), (20, 10)]
