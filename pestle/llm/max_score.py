@@ -102,6 +102,34 @@ def _unpack(vectors: pa.Table) -> tuple[np.ndarray, ...]:
     return tuple(map(np.asarray, (vectors["vec_id"], maps.keys, maps.items, maps.offsets)))
 
 
+class SparsePostings:
+    """The rows that have a term, in order, with their weights."""
+
+    def __init__(self, rows: np.ndarray, weights: np.ndarray):
+        self.rows, self.weights = rows, weights
+
+    def add_to(self, scores: np.ndarray, factor: int) -> None:
+        np.add.at(scores, self.rows, factor * self.weights)
+
+    def probe(self, rows: np.ndarray) -> np.ndarray:
+        spots = np.searchsorted(self.rows[:-1], rows)
+        return self.weights[spots] * (self.rows[spots] == rows)
+
+
+class DensePostings:
+    """One weight for every row. For a term that half the rows have, that takes no more room and needs no search."""
+
+    def __init__(self, rows: np.ndarray, weights: np.ndarray, all_rows: int):
+        self.weights = np.zeros(all_rows, np.int64)
+        self.weights[rows] = weights
+
+    def add_to(self, scores: np.ndarray, factor: int) -> None:
+        scores += factor * self.weights
+
+    def probe(self, rows: np.ndarray) -> np.ndarray:
+        return self.weights.take(rows)
+
+
 class Segment:
     """An inverted index over some rows, with the lowest and highest weight of each term."""
 
@@ -110,7 +138,10 @@ class Segment:
         by_term = np.argsort(terms, kind="stable")
         rows, weights = row_numbers(bounds)[by_term], weights[by_term]
         self.terms, starts = np.unique(terms[by_term], return_index=True)
-        self.postings = list(zip(np.split(rows, starts[1:]), np.split(weights, starts[1:]), strict=True))
+        self.postings = [
+            DensePostings(own, theirs, len(self.ids)) if 2 * len(own) >= len(self.ids) else SparsePostings(own, theirs)
+            for own, theirs in zip(np.split(rows, starts[1:]), np.split(weights, starts[1:]), strict=True)
+        ]
         self.extremes = np.array([np.minimum.reduceat(weights, starts), np.maximum.reduceat(weights, starts)])
 
     def reaching(self, terms: np.ndarray, weights: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,16 +163,14 @@ class Segment:
 
         candidates, scores = np.arange(len(self.ids)), np.zeros(len(self.ids), np.int64)
         for term, weight, _ in ranked[first_essential:]:
-            rows, theirs = self.postings[term]
-            np.add.at(scores, rows, weight * theirs)
+            self.postings[term].add_to(scores, weight)
         for term, weight, attainable in reversed(ranked[:first_essential]):
-            competitive = np.flatnonzero(scores >= threshold - attainable)
-            candidates, scores = candidates[competitive], scores[competitive]
+            (competitive,) = (scores >= threshold - attainable).nonzero()
+            if len(competitive) < len(candidates):
+                candidates, scores = candidates.take(competitive), scores.take(competitive)
             if not len(candidates):
                 break
-            rows, theirs = self.postings[term]
-            spots = np.searchsorted(rows[:-1], candidates)
-            scores += weight * theirs[spots] * (rows[spots] == candidates)
+            scores += weight * self.postings[term].probe(candidates)
         return self.ids[candidates[scores >= threshold]], scores[scores >= threshold]
 
 

@@ -46,8 +46,11 @@ def test_shards_and_blocks_merge_to_the_exact_ranking(spark, terms, spread):
     assert tuples(found) == sorted(brute_force(rows[::100], rows, 7))
 
 
-def test_a_segment_returns_exactly_the_rows_that_reach_any_threshold():
-    vectors = random_vectors(300, 15, 20, seed=1)
+@pytest.mark.parametrize("common_terms", [0, 4], ids=["rare terms", "rare and common terms"])
+def test_a_segment_returns_exactly_the_rows_that_reach_any_threshold(common_terms):
+    chance, vectors = random.Random(0), random_vectors(300, 15, 20, seed=1)
+    for vector in chance.sample(vectors, 250):
+        vector |= {term: chance.randint(-20, 20) for term in range(common_terms)}
     segment = Segment(pa.table({"vec_id": range(300), "vector": pa.array(vectors, pa.map_(pa.int64(), pa.int64()))}))
     for query in random_vectors(40, 20, 20, seed=2):
         for threshold in (-500, -1, 0, 1, 100, 400, 10_000):
