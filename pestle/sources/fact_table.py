@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pestle.functions.sql import quoted
@@ -50,20 +49,18 @@ class FactTable(PartitionedTable):
     def upsert(self, ids: KeySet, rebuild: Callable[[DataFrame], DataFrame]) -> Upsert:
         """Replace all stored rows of the ids, in whichever partitions, by the rows that ``rebuild`` returns for them.
 
-        Rows are first appended to the partitions that only gain some, and then the others are rewritten. In this
-        order a failure in between loses no row, and repeating the upsert removes the doubles.
+        One write serves the partitions that only gain rows and those that are rewritten, and they change together.
+        So no failure loses a row, or shows one both in the partition that it leaves and in the one that it enters.
         """
         self.settle()
         rewritten = self.partitions_with(ids)
-        nearby, is_rewritten = self.read_partitions(rewritten), F.col(self.partition).isin(list(rewritten))
+        nearby = self.read_partitions(rewritten)
         with staging() as stage:
             fresh = conform(rebuild(ids.select_from(nearby)), self.schema)
             fresh, found = store_and_measure(stage, fresh, {"homes": f"collect_set({quoted(self.partition)})"})
             entering, extended = self._admit(fresh), frozenset(found["homes"]) - rewritten
-            if extended:
-                self._append(entering.where(~is_rewritten))
-            if rewritten:
-                self._swap_in(entering.where(is_rewritten).unionByName(ids.remove_from(nearby)), rewritten)
+            if rewritten or extended:
+                self._swap_in(entering.unionByName(ids.remove_from(nearby)), rewritten, extended)
         if fragmented := [value for value in extended if self.is_fragmented(self._subfolder(value))]:
             self._swap_in(self.read_partitions(fragmented), ())
         return Upsert(rewritten, extended)

@@ -2,7 +2,7 @@
 
 1. The new files are written to a staging folder beside the table. The old rows still count.
 2. The staging folder is marked as whole. From that moment the new rows count, and they are read from there.
-3. The table is overwritten with no rows, and the staging folder gets a second mark.
+3. The table, or only its outdated partitions, are overwritten with no rows, and the staging folder gets a second mark.
 4. The new files move in. Meanwhile they are read from both folders.
 
 A staging folder that is marked as whole outlives a failure, and the next write finishes its steps.
@@ -11,15 +11,20 @@ A staging folder that is marked as whole outlives a failure, and the next write
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import SparkSession
 
-from pestle.runtime import matching_names, move_file, temporary_folder, write_note
+from pestle.functions.sql import quoted
+from pestle.runtime import literal_rows, matching_names, move_file, read_note, temporary_folder, write_note
 
 # Parquet readers skip names that start with an underscore.
 WHOLE = "_WHOLE"
 MOVING = "_MOVING"
+# Lists the partitions that a staging folder replaces. Without this note it replaces the whole table.
+OUTDATED = "_OUTDATED"
+# Starts the name of the one file that is left in a partition when its old rows are dropped.
+EMPTIED = "_emptied"
 # Spark's own mark of a finished write. It moves in last, so other tools can tell when the folder is complete.
 SUCCESS = "_SUCCESS"
 
@@ -33,12 +38,17 @@ class TableFolder:
         parent, name = posixpath.split(self.path)
         self._parent, self._label = parent or ".", f"{name}.staged"
 
-    def places(self) -> list[str]:
-        """The folders that together hold the table. Unless a replacement is under way, that is its own."""
+    def places(self) -> dict[str, Sequence[str]]:
+        """The folders that together hold the table, each with the names of its partitions that no longer count.
+
+        Unless a replacement is under way, that is all of the table's own folder.
+        """
         staging = self._unfinished()
         if staging is None:
-            return [self.path]
-        return [staging, self.path] if self._has(staging, MOVING) else [staging]
+            return {self.path: ()}
+        if self._has(staging, MOVING):
+            return {staging: (), self.path: ()}
+        return {staging: (), self.path: self._outdated(staging)} if self._has(staging, OUTDATED) else {staging: ()}
 
     def replace(self, write: Callable[[str], None]) -> None:
         """Let ``write`` fill a new folder, which may be done from the table itself, and make that the table."""
@@ -48,6 +58,17 @@ class TableFolder:
             write_note(self.spark, f"{staging}/{WHOLE}", {})
             self._move_in(staging)
 
+    def replace_partitions(self, write: Callable[[str], Collection[str]]) -> None:
+        """Add the partition folders that ``write`` makes to the table's, and drop the old rows of those that it names.
+
+        Names have the form 'column=value'. Each partition that is named needs a new file, if only one without rows.
+        """
+
+        def write_and_note(staging: str) -> None:
+            write_note(self.spark, f"{staging}/{OUTDATED}", {"partitions": sorted(write(staging))})
+
+        self.replace(write_and_note)
+
     def settle(self) -> None:
         """Finish a replacement that was interrupted. Rows that were read before this must be read again."""
         if staging := self._unfinished():
@@ -55,7 +76,9 @@ class TableFolder:
 
     def _move_in(self, staging: str) -> None:
         if not self._has(staging, MOVING):
-            if self._has(self.path, "*"):
+            if self._has(staging, OUTDATED):
+                self._truncate_partitions(self._outdated(staging))
+            elif self._has(self.path, "*"):
                 self._truncate()
             write_note(self.spark, f"{staging}/{MOVING}", {})
         for name in self._contents(staging):
@@ -67,6 +90,19 @@ class TableFolder:
         no_rows = self.spark.range(0).selectExpr("id", "id AS part")
         no_rows.write.mode("overwrite").options(**options).partitionBy("part").parquet(self.path)
 
+    def _truncate_partitions(self, names: Sequence[str]) -> None:
+        """One job empties them all. Spark overwrites only partitions that get a file, so each gets a hidden one."""
+        if not names:
+            return
+        column = names[0].partition("=")[0]
+        blanks = [("", name.partition("=")[2]) for name in names]
+        lines = literal_rows(self.spark, blanks, f"{EMPTIED} string, {quoted(column)} string")
+        options = {"partitionOverwriteMode": "dynamic", "mapreduce.output.basename": EMPTIED}
+        lines.write.mode("overwrite").options(**options).partitionBy(column).text(self.path)
+
+    def _outdated(self, staging: str) -> list[str]:
+        return read_note(self.spark, f"{staging}/{OUTDATED}")["partitions"]
+
     def _unfinished(self) -> str | None:
         names = matching_names(self.spark, f"{self._parent}/{self._label}-*")
         return next(filter(self._counts, (f"{self._parent}/{name}" for name in names)), None)
@@ -75,6 +111,11 @@ class TableFolder:
         return self._has(staging, WHOLE) and bool(self._contents(staging))
 
     def _contents(self, staging: str) -> list[str]:
+        """What has yet to move in. Files join the partitions that are there, while a whole table moves by folders."""
+        if self._has(staging, OUTDATED):
+            parts = matching_names(self.spark, f"{staging}/*=*") if self._has(staging, "*=*/*") else ()
+            files = {part: matching_names(self.spark, f"{staging}/{part}/*") for part in parts}
+            return sorted(f"{part}/{name}" for part, names in files.items() for name in names)
         names = set(matching_names(self.spark, f"{staging}/*")) - {WHOLE, MOVING}
         return sorted(names, key=lambda name: (name == SUCCESS, name))
 

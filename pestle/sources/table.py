@@ -65,7 +65,7 @@ class Table:
         self._schema = rows.schema
 
     def settle(self) -> None:
-        """Finish an interrupted :meth:`overwrite`. Do so before reading rows that are to be written back in part."""
+        """Finish an interrupted replacement. Do so before reading rows that are to be written back in part."""
         self._folder.settle()
 
     def append(self, rows: DataFrame) -> None:
@@ -117,8 +117,8 @@ class Table:
 class PartitionedTable(Table):
     """A table partitioned by one integer column that has few values, such as a day or a month.
 
-    Spark swaps a partition only once the whole job has succeeded. New rows may therefore be computed from the
-    table itself, and a failed job leaves it as it was.
+    Partitions are swapped only once all their new files are written, and then all together. New rows may therefore be
+    computed from the table itself, and a failure leaves all the old rows or all the new ones.
 
     Rows are rebalanced before a write, which gives each partition few, well-sized files and splits one that is too
     big for a task. Turn ``rebalance`` off to save that shuffle where a write spans only a partition or two.
@@ -150,26 +150,34 @@ class PartitionedTable(Table):
         return any(map(self._some_file, self.partitions()))
 
     def partitions(self) -> Iterator[int]:
-        return (int(name.partition("=")[2]) for name in self._names(self._subfolder("*")))
+        seen = set()
+        for name in self._names(self._subfolder("*")):
+            if name not in seen:
+                seen.add(name)
+                yield int(name.partition("=")[2])
+
+    def read(self, columns: str | None = None) -> DataFrame:
+        if any(self._folder.places().values()):
+            return self.read_partitions(self.partitions(), columns)
+        return super().read(columns)
 
     def fingerprints(self) -> dict[int, str]:
         """For each partition, a digest of its files' names, which changes with every write to it."""
         names = defaultdict(list)
-        for file in sorted(input_files(self.read())):
-            _, subfolder, name = file.rsplit("/", 2)
+        for subfolder, name in sorted(file.rsplit("/", 2)[1:] for file in input_files(self.read())):
             names[int(subfolder.partition("=")[2])].append(f"{subfolder}/{name}")
         return {value: hashlib.sha256(" ".join(own).encode()).hexdigest()[:32] for value, own in names.items()}
 
     def read_partition(self, value: int) -> DataFrame:
         """One partition's rows, without the partition column and without listing the others."""
         columns = StructType([column for column in self.schema if column.name != self.partition])
-        folders = next(iter(self._locate([value]).values()), [f"{self.path}/{self._subfolder(value)}"])
-        return self.spark.read.schema(columns).parquet(*folders)
+        folders = [folder for found in self._locate([value]).values() for folder in found]
+        return self.spark.read.schema(columns).parquet(*folders or [f"{self.path}/{self._subfolder(value)}"])
 
-    def read_partitions(self, values: Iterable[int]) -> DataFrame:
+    def read_partitions(self, values: Iterable[int], columns: str | None = None) -> DataFrame:
         """The rows of some partitions, which need not exist, without listing the files of the others."""
         parts = [
-            self.spark.read.schema(self.schema).option("basePath", place).parquet(*folders)
+            self.spark.read.schema(columns or self.schema).option("basePath", place).parquet(*folders)
             for place, folders in self._locate(values).items()
         ]
         return stack(parts or [literal_rows(self.spark, [], self.schema.toNullable().toDDL())])
@@ -189,26 +197,32 @@ class PartitionedTable(Table):
         rows.write.mode("overwrite").parquet(f"{self.path}/{self._subfolder(value)}")
         self._schema = self._schema or shape.schema
 
-    def _swap_in(self, rows: DataFrame, outdated: Iterable[int]) -> None:
-        """Spark leaves a partition alone if no row falls in it, which shows in an old file still being there."""
-        old_files = {value: self._some_file(value) for value in outdated}
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        no_rows = rows.drop(self.partition).limit(0)
-        for value, old_file in old_files.items():
-            if old_file and self._some_file(value, old_file):
-                no_rows.write.mode("overwrite").parquet(f"{self.path}/{self._subfolder(value)}")
+    def _swap_in(self, rows: DataFrame, outdated: Iterable[int], extended: Iterable[int] = ()) -> None:
+        """Put the rows in place of the ``outdated`` partitions and of those they fall in, except the ``extended``."""
+
+        def write(staging: str) -> set[str]:
+            self._writer(rows).parquet(staging)
+            written = set(matching_names(self.spark, f"{staging}/*=*"))
+            unwritten = (value for value in outdated if self._subfolder(value) not in written)
+            emptied = {self._subfolder(value) for value in unwritten if self._some_file(value)}
+            for subfolder in emptied:
+                rows.drop(self.partition).limit(0).write.parquet(f"{staging}/{subfolder}")
+            return (written | emptied) - set(map(self._subfolder, extended))
+
+        self._folder.replace_partitions(write)
 
     def _locate(self, values: Iterable[int]) -> dict[str, list[str]]:
         """The folders of those partitions that exist, by the place that holds them."""
         wanted = ",".join(map(str, set(values)))
         found = defaultdict(list)
-        for place in self._folder.places() if wanted else ():
+        for place, outdated in self._folder.places().items() if wanted else ():
             for name in matching_names(self.spark, f"{place}/{self._subfolder('{' + wanted + '}')}"):
-                found[place].append(f"{place}/{name}")
+                if name not in outdated:
+                    found[place].append(f"{place}/{name}")
         return found
 
-    def _some_file(self, value: int, pattern: str = "*.parquet") -> str | None:
-        return next(self._names(f"{self._subfolder(value)}/{pattern}"), None)
+    def _some_file(self, value: int) -> str | None:
+        return next(self._names(f"{self._subfolder(value)}/*.parquet"), None)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         balanced = rows.hint("rebalance", self.partition) if self._rebalance else rows

@@ -1,4 +1,4 @@
-"""Replacing a table, with a failure before and after each of its steps."""
+"""Replacing a table or some of its partitions, with a failure before and after each of its steps."""
 
 import shutil
 from contextlib import contextmanager
@@ -11,17 +11,27 @@ from pestle.jobs.bronze import Stamps, append_to_bronze, copy_to_bronze
 from pestle.jobs.silver import load_silver
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
+from pestle.operators.key_sets import KeySet
 from pestle.plans.facts import FCT_VISIT
-from pestle.runtime import literal_rows
+from pestle.runtime import literal_rows, materialize
 from pestle.sources import folder
+from pestle.sources.dimension_table import DimensionTable
+from pestle.sources.fact_table import FactTable
 from pestle.sources.table import PartitionedTable, Table
 from tests.support import ANY_DIMENSION, MemorySource, data_files, tuples
 
 OLD, NEW = [("old", 1), ("old", 2)], [("new", 2), ("new", 3), ("new", 4)]
 KINDS = {"plain": Table, "partitioned": lambda spark, path: PartitionedTable(spark, path, "month")}
-STEPS = [(folder, "write_note"), (folder, "move_file"), (folder.TableFolder, "_truncate")]
+STEPS = [
+    (folder, "write_note"),
+    (folder, "move_file"),
+    (folder.TableFolder, "_truncate"),
+    (folder.TableFolder, "_truncate_partitions"),
+]
 # Two marks, the truncation and the first move have been made, each with a moment before and one after.
 AMID_THE_MOVES = 7
+# Replacing partitions starts with one more step, the note that names them.
+PARTITIONS_COUNT, PARTITIONS_EMPTIED, AMID_THE_PARTITIONS = 3, 5, 9
 
 
 class PowerCut(OSError):
@@ -101,6 +111,85 @@ def test_old_rows_that_are_only_half_gone_are_never_read(spark, tmp_path):
     assert tuples(table.read()) == tuples(table.read_partitions(range(5))) == NEW
 
 
+def test_a_crash_at_any_moment_leaves_all_partitions_old_or_all_new(spark, tmp_path):
+    before, entering = [("old", 1), ("old", 2), ("other", 3)], [("new", 2), ("newer", 2), ("new", 4)]
+    live, crashes = tmp_path / "live", []
+    table = PartitionedTable(spark, f"{live}/table", "month", rebalance=False)
+    table.overwrite(rows(spark, before))
+    untouched = table.fingerprints()[3]
+    with at_each_moment(lambda moment: crashes.append(shutil.copytree(live, tmp_path / str(moment)))):
+        table.replace_partitions(rows(spark, entering[:1]).union(rows(spark, entering[1:])), [1, 5])
+    assert [path.name for path in live.iterdir()] == ["table"] and len(crashes) > AMID_THE_PARTITIONS + 4
+    fingerprints = table.fingerprints()
+    assert fingerprints[3] == untouched
+
+    for moment, crash in enumerate(crashes):
+        table, is_new = PartitionedTable(spark, f"{crash}/table", "month"), moment >= PARTITIONS_COUNT
+        expected = sorted([*entering, ("other", 3)]) if is_new else before
+        assert tuples(table.read()) == tuples(table.read_partitions(range(6))) == expected
+        assert tuples(table.read_partition(2)) == [(state,) for state, month in expected if month == 2]
+        assert sorted(table.partitions()) == ([1, 2, 3, 4] if is_new else [1, 2, 3])
+        assert (table.fingerprints() == fingerprints) == is_new
+        table.append(rows(spark, [("plus", 2)]))
+        assert tuples(spark.read.parquet(table.path)) == [*expected, ("plus", 2)]
+
+
+def test_partitions_that_are_only_half_gone_are_never_read_and_can_be_overwritten(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "table"), "month")
+    table.overwrite(rows(spark, [*OLD, ("old", 3)]))
+    with failing_at(PARTITIONS_COUNT):
+        table.replace_partitions(rows(spark, NEW))
+    max(data_files(table.path)).unlink()
+    assert tuples(table.read()) == [*NEW, ("old", 1)]
+    assert tuples(table.read("month int")) == [(1,), (2,), (3,), (4,)]
+    table.overwrite(table.read().where("month < 3"))
+    assert tuples(spark.read.parquet(table.path)) == [("new", 2), ("old", 1)]
+
+
+@pytest.mark.parametrize("fatal", [PARTITIONS_COUNT - 1, PARTITIONS_EMPTIED, AMID_THE_PARTITIONS])
+def test_a_dimension_keeps_its_history_through_an_interrupted_merge(spark, tmp_path, fatal):
+    def reopened():
+        return DimensionTable(spark, str(tmp_path / "table"), "state_key", ["state"])
+
+    def merge(month):
+        snapshot = rows(spark, [("changing", month), ("steady", 0)])
+        return reopened().merge(snapshot, Load("any", datetime(2026, month, 1)))
+
+    def members(versions):
+        return tuples(versions.where("state_key > 0"), "state", "state_key", "month")
+
+    first, second, steady = ("changing", 1, 1), ("changing", 1, 2), ("steady", 2, 0)
+    merge(1)
+    with failing_at(fatal):
+        merge(2)
+    counts = fatal >= PARTITIONS_COUNT
+    assert members(reopened().current()) == [second if counts else first, steady]
+    assert members(reopened().read()) == ([first, second, steady] if counts else [first, steady])
+    assert merge(2) != counts
+    assert members(spark.read.parquet(str(tmp_path / "table"))) == [first, second, steady]
+
+
+@pytest.mark.parametrize("fatal", [PARTITIONS_COUNT - 1, PARTITIONS_EMPTIED, AMID_THE_PARTITIONS])
+def test_an_interrupted_upsert_neither_loses_nor_doubles_a_row_that_moves(spark, tmp_path, fatal):
+    def reopened():
+        return FactTable(spark, str(tmp_path / "table"), "month", "state")
+
+    def move_to(month):
+        moved = rows(spark, [("moving", month)])
+        reopened().upsert(KeySet.stored(materialize, moved, ["state"]), lambda _: moved)
+
+    staying = [("staying", 1), ("staying too", 2)]
+    reopened().overwrite(rows(spark, staying))
+    # The first append creates the index of later ids, so all the steps below belong to the swap.
+    reopened().append(rows(spark, [("moving", 1)]))
+    with failing_at(fatal):
+        move_to(2)
+    assert tuples(reopened().read()) == [("moving", 2 if fatal >= PARTITIONS_COUNT else 1), *staying]
+    assert reopened().row_count() == 3
+    move_to(3)
+    assert tuples(spark.read.parquet(reopened().path)) == [("moving", 3), *staying]
+
+
 def test_loads_go_on_from_an_interrupted_copy_fact_and_watermark(spark, warehouse):
     def visits(number):
         days = [datetime(2026, 1, day) for day in range(1, number + 1)]
