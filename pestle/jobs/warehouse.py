@@ -89,6 +89,9 @@ class StoredStaticContent(StaticContent):
 class StoredSilver(Silver):
     """Dimensions with their history, facts partitioned by day or by month, and the static tables."""
 
+    # Stored dimensions are several times their files' size once decoded, and one load joins each dozens of times.
+    broadcast_share = 1 / 8
+
     def __init__(self, spark: SparkSession, root: str, fact_partition: str):
         self.dimensions = {
             table.name: DimensionTable(

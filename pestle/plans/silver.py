@@ -131,6 +131,8 @@ class Silver(ABC):
     """
 
     static_content: StaticContent = DECLARED
+    # The part of the session's broadcast limit that a dimension may take.
+    broadcast_share: float = 1
 
     @abstractmethod
     def rows(self, table: SilverTable) -> DataFrame:
@@ -212,7 +214,9 @@ class Silver(ABC):
             name: unknown_value(path.rpartition(".")[2], partners.schema[name].dataType, _owner(target, path).unknown)
             for name, path in wanted.items()
         }
-        return Lookup(partners, on, defaults)
+        # Facts get their keys as whole rows, and sparing those a shuffle is worth the full limit.
+        gives_keys = isinstance(table, Fact) and link.key not in rows.columns
+        return Lookup(partners, on, defaults, broadcast_share=1 if gives_keys else self.broadcast_share)
 
 
 class LiveSilver(Silver):

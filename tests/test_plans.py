@@ -4,12 +4,15 @@ import re
 
 import pytest
 
-from pestle.operators import ordering
+from pestle.operators import joins, ordering
+from pestle.plans.entities import REF_PRODUCT
+from pestle.plans.facts import FCT_SALES
 from pestle.plans.marts import AGG_SALES_MONTHLY
 from pestle.queries import audits, business, dimensions, history, marts
 from pestle.queries.extract import live_silver
 from pestle.queries.statements import read_statements
-from tests.support import assert_matches_sql, physical_plan
+from pestle.runtime import estimated_bytes
+from tests.support import assert_matches_sql, physical_plan, tuples
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, odd_folder):
@@ -26,6 +29,25 @@ def test_a_mart_never_shuffles_its_fact_to_join_small_dimensions(spark, odd_fold
     assert not re.search("SortMergeJoin|ShuffledHashJoin|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("unsalted_bytes", [0, 2**30])
+def test_a_stored_dimension_near_the_limit_is_broadcast_only_to_give_facts_their_keys(
+    spark, warehouse, set_broadcast_limit, monkeypatch, unsalted_bytes
+):
+    monkeypatch.setattr(joins, "UNSALTED_BYTES", unsalted_bytes)
+    members = spark.range(500).selectExpr(f"id AS {REF_PRODUCT.key}", "string(id) AS product_id", "-id AS product_key")
+    members.write.parquet(f"{warehouse.root}/silver/{REF_PRODUCT.name}/closed_in=-1")
+    set_broadcast_limit(str(2 * estimated_bytes(warehouse.silver.rows(REF_PRODUCT))))
+
+    def followed(column, path):
+        lines = spark.range(5000).selectExpr("id", column)
+        return warehouse.silver.follow(lines, FCT_SALES, {"found": path}, ["id"]).select("id", "found")
+
+    by_key = followed("IF(id < 500, id, 7) AS product_ref_key", "product_ref.product_key")
+    assert "Broadcast" not in physical_plan(by_key)
+    assert tuples(by_key) == [(number, -number if number < 500 else -7) for number in range(5000)]
+    assert "Broadcast" in physical_plan(followed("string(id % 500) AS product_id", "product_ref_key"))
+
+
 @pytest.mark.parametrize(
     "query",
     [
