@@ -20,7 +20,7 @@ from pestle.jobs.static import seed_static_tables
 from pestle.jobs.stock_flows import refresh_stock_flows
 from pestle.jobs.warehouse import BY_MONTH, StoredSilver, Warehouse
 from pestle.load import Load
-from pestle.operators.dedup import first_per_key
+from pestle.operators.dedup import first_per_key, split_repeated
 from pestle.operators.joins import stack
 from pestle.operators.key_sets import KeySet
 from pestle.operators.scd import EmptySnapshot
@@ -132,7 +132,7 @@ def rebuilt_fact(
 ) -> DataFrame:
     """The whole fact, computed from the copy in bronze and the deliveries since, with each source row once.
 
-    A fact that only a stream feeds needs no copy.
+    A fact that only a stream feeds needs no copy. The rows are gathered by the stored fact's partitions.
     """
     streamed = _streamed_rows(fact, warehouse)
     try:
@@ -141,8 +141,7 @@ def rebuilt_fact(
         if not streamed:
             raise
         copied = streamed[0].limit(0)
-    source_rows = _latest_states(stack([copied, *streamed])) if streamed else copied
-    return _fact_rows(fact, source_rows, warehouse.silver, load, without)
+    return _whole_fact(fact, [copied, *streamed], warehouse.silver, load, without)
 
 
 def reload_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, without: Collection[str] = ()) -> None:
@@ -151,9 +150,9 @@ def reload_fact(fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, wi
 
 
 def replace_fact(fact: Fact, rows: DataFrame, warehouse: Warehouse, load: Load) -> None:
-    """Replace the fact's rows, or create it, and reset its watermark to the newest row that it then holds."""
+    """Replace or create the fact from a :func:`rebuilt_fact`, and reset its watermark to the newest of those rows."""
     table = warehouse.silver.facts[fact.name]
-    table.overwrite(rows)
+    table.overwrite(rows, gathered=True)
     refresh_live_totals(fact, warehouse)
     warehouse.watermarks.save(fact.name, table.read().selectExpr("max(updated_at)").first()[0], load)
 
@@ -176,7 +175,7 @@ def upsert_fact(
     if is_new and not streamed:
         oldest, newest = copied.selectExpr("min(updated_at)", "max(updated_at)").first()
         if oldest is None or oldest > since:
-            table.overwrite(_fact_rows(fact, copied, warehouse.silver, load, without))
+            table.overwrite(_whole_fact(fact, [copied], warehouse.silver, load, without), gathered=True)
             warehouse.watermarks.save(fact.name, newest, load)
             return
     changed = bronze.rows_around(fact.source.name, since).where(F.col("updated_at") > timestamp_literal(since))
@@ -215,3 +214,20 @@ def _latest_states(source_rows: DataFrame) -> DataFrame:
 def _fact_rows(fact: Fact, rows: DataFrame, silver: StoredSilver, load: Load, without: Collection[str]) -> DataFrame:
     built = fact.build(rows, load.today, silver.static_content)
     return stamp_fact(with_keys(built, fact, silver, without), fact, load)
+
+
+def _whole_fact(
+    fact: Fact, sources: Sequence[DataFrame], silver: StoredSilver, load: Load, without: Collection[str]
+) -> DataFrame:
+    """The same rows as :func:`_fact_rows`, gathered by partition, for sources in which most ids have one row.
+
+    Only the other ids are shuffled to choose their survivors. Measures and stamps are added after the last shuffle.
+    """
+    table, may_overlap = silver.facts[fact.name], len(sources) > 1
+    rivals, alone = split_repeated(stack(sources), *([table.key, "row_id"] if may_overlap else [table.key]))
+    survivors = stack([fact.sole_survivors(alone), fact.survivors(_latest_states(rivals) if may_overlap else rivals)])
+    keyed = with_keys(survivors, fact, silver, without)
+    home = calendar_attribute(table.partition, fact.day(load.today, silver.static_content))
+    built = fact.shaped(table.gather(keyed.select("*", home)).drop(table.partition), load.today, silver.static_content)
+    keys = [name for name in keyed.columns if name not in survivors.columns]
+    return stamp_fact(built.select(*built.drop(*keys).columns, *keys), fact, load)

@@ -62,8 +62,7 @@ class KeySet:
         keys, nearby = (self.rows if only is None else only).select(*self.columns), table.where(self.is_covered)
         if self._fits_broadcast():
             return nearby.join(F.broadcast(keys), list(self.columns), "left_semi").select(*map(quoted, table.columns))
-        words = min(broadcast_limit(table.sparkSession) // BLOOM_ROW_BYTES, len(self))
-        if len(self) < BLOOM_FULL * words:
+        if words := self._bloom_words():
             nearby = _bloom_filtered(nearby, keys, words)
         return keep_matching(nearby, keys.distinct(), spread_by, self.measured["key_bytes"])
 
@@ -72,6 +71,16 @@ class KeySet:
         keys = self.rows.select(*self.columns)
         return table.join(F.broadcast(keys) if self._fits_broadcast() else keys.distinct(), keys.columns, "left_anti")
 
+    def sift(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The table in two parts, without a shuffle: the rows that may have one of the keys, and those that cannot."""
+        keys, columns = self.rows.select(*self.columns), list(map(quoted, table.columns))
+        if self._fits_broadcast():
+            parts = (table.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti"))
+            return tuple(part.select(*columns) for part in parts)
+        if words := self._bloom_words():
+            return _bloom_filtered(table, keys, words), _bloom_filtered(table, keys, words, passing=False)
+        return table, table.limit(0)
+
     @cached_property
     def is_covered(self) -> Column:
         """A condition of at most ``MAX_RANGES`` ranges that every key meets."""
@@ -85,6 +94,11 @@ class KeySet:
     def _fits_broadcast(self) -> bool:
         return self.measured["key_bytes"] <= broadcast_limit(self.rows.sparkSession)
 
+    def _bloom_words(self) -> int:
+        """The size of a Bloom filter that fits a broadcast, or 0 if the keys would fill it."""
+        words = min(broadcast_limit(self.rows.sparkSession) // BLOOM_ROW_BYTES, len(self))
+        return words if len(self) < BLOOM_FULL * words else 0
+
     def _spans(self) -> list[Span]:
         """Each key alone or, if they are too many, the lowest and highest of those that begin alike."""
         keys = self.rows.select(F.col(quoted(self.columns[0])).alias("key")).where("key IS NOT NULL")
@@ -115,8 +129,11 @@ def merge_spans(spans: Sequence[Span], limit: int) -> list[Span]:
     return [(spans[first][0], spans[beyond - 1][1]) for first, beyond in pairwise([0, *cuts, len(spans)]) if spans]
 
 
-def _bloom_filtered(table: DataFrame, keys: DataFrame, words: int) -> DataFrame:
-    """All rows with one of the keys and few others. The filter is a table of at most so many 64-bit ``words``."""
+def _bloom_filtered(table: DataFrame, keys: DataFrame, words: int, passing: bool = True) -> DataFrame:
+    """All rows with one of the keys and few others or, if not ``passing``, the rest.
+
+    The filter is a table of at most so many 64-bit ``words``.
+    """
     mixed = F.xxhash64(*[F.col(quoted(name)).cast(kind) for name, kind in keys.dtypes])
     word = F.pmod(F.shiftright(mixed, 6 * BLOOM_BITS_PER_KEY), words).alias("_word")
     bits = F.lit(0).cast("bigint")
@@ -124,5 +141,6 @@ def _bloom_filtered(table: DataFrame, keys: DataFrame, words: int) -> DataFrame:
         place = F.shiftright(mixed, 6 * number).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
     filled = F.broadcast(keys.groupBy(word).agg(F.bit_or(bits).alias("_filled")))
-    probes = table.select("*", word).join(filled, "_word")
-    return probes.where(bits.bitwiseAND(F.col("_filled")) == bits).drop("_word", "_filled")
+    probes = table.select("*", word).join(filled, "_word", "left")
+    passes = bits.bitwiseAND(F.col("_filled")).eqNullSafe(bits)
+    return probes.where(passes if passing else ~passes).drop("_word", "_filled")

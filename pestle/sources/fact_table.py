@@ -34,11 +34,16 @@ class FactTable(PartitionedTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, partition: str, key: str):
-        super().__init__(spark, path, partition)
+        super().__init__(spark, path, partition, rebalance=False)
         self.key = key
 
-    def overwrite(self, rows: DataFrame) -> None:
-        super().overwrite(rows)
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together in well-sized tasks. Writes do this themselves for rows that need it."""
+        return rows.hint("rebalance", self.partition)
+
+    def overwrite(self, rows: DataFrame, gathered: bool = False) -> None:
+        """Rows that have been ``gathered`` are written without another shuffle."""
+        super().overwrite(rows if gathered else self.gather(rows))
         self._first_ids()
 
     def partitions_with(self, ids: KeySet) -> frozenset[int]:
@@ -58,11 +63,12 @@ class FactTable(PartitionedTable):
         with staging() as stage:
             fresh = conform(rebuild(ids.select_from(nearby)), self.schema)
             fresh, found = store_and_measure(stage, fresh, {"homes": f"collect_set({quoted(self.partition)})"})
-            entering, extended = self._admit(fresh), frozenset(found["homes"]) - rewritten
+            self._admit(fresh)
+            extended = frozenset(found["homes"]) - rewritten
             if rewritten or extended:
-                self._swap_in(entering.unionByName(ids.remove_from(nearby)), rewritten, extended)
+                self._swap_in(self.gather(fresh.unionByName(ids.remove_from(nearby))), rewritten, extended)
         if fragmented := [value for value in extended if self.is_fragmented(self._subfolder(value))]:
-            self._swap_in(self.read_partitions(fragmented), ())
+            self._swap_in(self.gather(self.read_partitions(fragmented)), ())
         return Upsert(rewritten, extended)
 
     def row_count(self) -> int:
@@ -78,7 +84,7 @@ class FactTable(PartitionedTable):
     def _admit(self, rows: DataFrame) -> DataFrame:
         rows = super()._admit(rows)
         self._later_ids().add(rows.select(self.key, self.partition))
-        return rows
+        return self.gather(rows)
 
     def _first_ids(self) -> DataFrame:
         """The index of the rows as they were last written whole. If it is missing, it is built from the table."""

@@ -1,11 +1,12 @@
 """Facts over successive loads. Each test loads only the tables it is about."""
 
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from pestle.jobs.control import BEGINNING, Watermarks
-from pestle.jobs.silver import MissingDimension, load_silver
+from pestle.jobs.silver import MissingDimension, load_silver, rebuilt_fact
 from pestle.jobs.static import seed_static_tables
 from pestle.jobs.warehouse import BY_MONTH, Warehouse
 from pestle.load import Load
@@ -14,7 +15,7 @@ from pestle.plans.facts import FCT_ADVERSE_EVENT, FCT_PRESCRIPTION, FCT_SALES
 from pestle.reports.monitoring import load_history
 from pestle.sources import table as tables
 from pestle.sources.table import Table
-from tests.support import ANY_DIMENSION, MemorySource, data_files, tuples
+from tests.support import ANY_DIMENSION, MemorySource, data_files, physical_plan, tuples
 
 NOON = datetime(2026, 3, 1, 12)
 SECOND = timedelta(seconds=1)
@@ -180,3 +181,18 @@ def test_static_tables_are_seeded_once_and_the_calendar_grows(warehouse):
     assert tuples(summary) == [(days + 1, days + 1, -1, 20360816)]
     currencies = warehouse.silver.static["dim_currency"].read()
     assert tuples(currencies, "currency_key", "code") == [(-1, "N/A"), (1, "UAH"), (2, "USD"), (3, "EUR")]
+
+
+@pytest.mark.parametrize("limit", ["10m", "512", "-1"])
+@pytest.mark.parametrize("fact", [FCT_SALES, FCT_ADVERSE_EVENT], ids=lambda fact: fact.name)
+def test_a_rebuild_ranks_only_repeated_ids_and_shuffles_no_stamps(spark, warehouse, set_broadcast_limit, fact, limit):
+    set_broadcast_limit(limit)
+    ids = [None, None, *map(str, range(300)), *map(str, range(0, 300, 5)), "0", "0"]
+    records = [{fact.source.business_id: name, "case_version": n % 3 or None} for n, name in enumerate(ids)]
+    source, load = MemorySource(spark, **{fact.source.name: records}), Load("full", NOON)
+    rebuilt = rebuilt_fact(fact, source, warehouse, load, ANY_DIMENSION)
+    after_shuffle, _, before_shuffle = physical_plan(rebuilt).partition("REBALANCE")
+    assert "Exchange" in after_shuffle and "load_id" not in before_shuffle
+    assert bool(re.search("Union.*Window", before_shuffle, re.DOTALL)) == (limit != "-1")
+    expected = fact.build(source.read(fact.source.name), load.today).withColumnRenamed("row_id", "row_key")
+    assert tuples(rebuilt, *expected.columns) == tuples(expected)
