@@ -71,6 +71,11 @@ class KeySet:
         keys = self.rows.select(*self.columns)
         return table.join(F.broadcast(keys) if self._fits_broadcast() else keys.distinct(), keys.columns, "left_anti")
 
+    def remove_in_place(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of :meth:`remove_from` in two parts: those that stay in their tasks, and those that are shuffled."""
+        suspects, cleared = self.sift(table)
+        return cleared, table.limit(0) if self._fits_broadcast() else self.remove_from(suspects)
+
     def sift(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The table in two parts, without a shuffle: the rows that may have one of the keys, and those that cannot."""
         keys, columns = self.rows.select(*self.columns), list(map(quoted, table.columns))

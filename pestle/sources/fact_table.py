@@ -12,10 +12,14 @@ from pestle.functions.sql import quoted
 from pestle.operators.joins import stack
 from pestle.operators.key_sets import KeySet
 from pestle.operators.schema import conform
-from pestle.runtime import read_note, staging, store_and_measure, write_note
+from pestle.runtime import estimated_bytes, input_files, read_note, staging, store_and_measure, write_note
 from pestle.sources.sorted_runs import SortedRuns, in_key_ranges
 from pestle.sources.table import PartitionedTable, Table
 
+# A rewrite merges files once there are more than so many to a partition, plus one for so many bytes.
+SPARE_FILES = 8
+BYTES_PER_FILE = 32 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -66,7 +70,7 @@ class FactTable(PartitionedTable):
             self._admit(fresh)
             extended = frozenset(found["homes"]) - rewritten
             if rewritten or extended:
-                self._swap_in(self.gather(fresh.unionByName(ids.remove_from(nearby))), rewritten, extended)
+                self._swap_in(self._merged(fresh, nearby, ids, len(rewritten)), rewritten, extended)
         if fragmented := [value for value in extended if self.is_fragmented(self._subfolder(value))]:
             self._swap_in(self.gather(self.read_partitions(fragmented)), ())
         return Upsert(rewritten, extended)
@@ -81,6 +85,13 @@ class FactTable(PartitionedTable):
             write_note(self.spark, note, {fingerprint: known[fingerprint] for fingerprint in fingerprints.values()})
         return sum(known[fingerprint] for fingerprint in fingerprints.values())
 
+    def _merged(self, fresh: DataFrame, stored: DataFrame, ids: KeySet, partitions: int) -> DataFrame:
+        """The fresh rows and the stored ones of other ids, which already lie by partition and so need no shuffle."""
+        unmoved, shuffled = ids.remove_in_place(stored)
+        if len(input_files(stored)) > SPARE_FILES * partitions + estimated_bytes(stored) // BYTES_PER_FILE:
+            return self.gather(stack([fresh, shuffled, unmoved]))
+        return self.gather(fresh.unionByName(shuffled)).unionByName(unmoved)
+
     def _admit(self, rows: DataFrame) -> DataFrame:
         rows = super()._admit(rows)
         self._later_ids().add(rows.select(self.key, self.partition))

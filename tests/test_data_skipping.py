@@ -16,12 +16,13 @@ from pestle.operators.key_sets import KeySet, merge_spans
 from pestle.plans.facts import FCT_SALES
 from pestle.plans.silver import LiveSilver
 from pestle.runtime import literal_rows, materialize
+from pestle.sources import fact_table
 from pestle.sources import table as tables
 from pestle.sources.fact_table import FactTable, Upsert
 from pestle.sources.readers import FileSource, FilteredSource
 from pestle.sources.sorted_runs import SortedRuns
 from pestle.sources.table import PartitionedTable, Table
-from tests.support import ANY_DIMENSION, data_files, physical_plan, rows_scanned, tuples, unreadable
+from tests.support import ANY_DIMENSION, data_files, physical_plan, rows_scanned, rows_shuffled, tuples, unreadable
 
 
 def numbered(spark, size, condition="true"):
@@ -104,6 +105,26 @@ def test_an_upsert_moves_a_key_and_opens_only_its_partitions(spark, tmp_path):
     assert data_files(tmp_path / "month=3") == untouched
 
 
+@pytest.mark.parametrize("limit", ["10m", "512"])
+def test_an_upsert_shuffles_few_of_the_rows_that_stay(spark, tmp_path, set_broadcast_limit, limit):
+    set_broadcast_limit(limit)
+    rows = numbered(spark, 20_000).selectExpr("key AS id", "int(id) AS value", "int(id % 3) AS month")
+    table, edited = FactTable(spark, str(tmp_path), "month", "id"), rows.withColumn("month", F.lit(1))
+    table.overwrite(rows)
+    assert rows_shuffled(spark, lambda: upsert(table, edited.where("value % 200 = 0"))) < 4000
+    assert tuples(table.read()) == tuples(edited.where("value % 200 = 0").union(rows.where("value % 200 != 0")))
+
+
+def test_upserts_merge_the_files_of_a_partition_once_they_are_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fact_table, "SPARE_FILES", 1)
+    table, files = FactTable(spark, str(tmp_path), "month", "id"), []
+    table.overwrite(monthly(spark, ("a", 0, 1), ("b", 0, 1)))
+    for name in "ab":
+        upsert(table, monthly(spark, (name, 1, 1)))
+        files.append(len(data_files(tmp_path)))
+    assert files == [2, 1] and tuples(table.read()) == [("a", 1, 1), ("b", 1, 1)]
+
+
 def test_the_index_knows_the_rows_of_every_kind_of_write_and_of_a_table_that_had_none(spark, tmp_path):
     PartitionedTable(spark, str(tmp_path), "month").overwrite(monthly(spark, ("a", 1, 1)))
     table = FactTable(spark, str(tmp_path), "month", "id")
