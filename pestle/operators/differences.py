@@ -5,25 +5,30 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pestle.functions.amounts import or_zero
 from pestle.functions.sql import quoted
-from pestle.operators.joins import drill_across
+from pestle.operators.joins import drill_across, stack
+from pestle.operators.key_sets import KeySet
+from pestle.runtime import checkpoint
 
 # The number of rows and the sum of their hashes, by partition.
 Digests = dict[int, tuple[int, Decimal]]
 
 
+def _hash_of(columns: Sequence[str]) -> Column:
+    """Spark's hash skips nulls, which would let a value pass for the next column's, so it is told which are null."""
+    return F.expr(f"xxhash64({', '.join(f'{name}, isnull({name})' for name in map(quoted, columns))})")
+
+
 def partition_digests(rows: DataFrame, partition: str, columns: Sequence[str]) -> Digests:
     """A digest of the columns of each partition's rows that does not depend on their order, so no row is shuffled.
 
-    Two partitions that differ have equal digests only by a chance of one in 2**64. Spark's hash skips nulls, which
-    would let a value pass for that of the next column, so it is also given which columns are null.
+    Two partitions that differ have equal digests only by a chance of one in 2**64.
     """
-    row_hash = f"xxhash64({', '.join(f'{name}, isnull({name})' for name in map(quoted, columns))})"
-    sums = rows.groupBy(partition).agg(F.count("*"), F.expr(f"sum(CAST({row_hash} AS decimal(28, 0)))"))
+    sums = rows.groupBy(partition).agg(F.count("*"), F.sum(_hash_of(columns).cast("decimal(28, 0)")))
     return {value: (count, total) for value, count, total in sums.collect()}
 
 
@@ -38,10 +43,18 @@ def drifted_rows(stored: DataFrame, source: DataFrame, grain: Sequence[str], col
     ``drift`` is 'deleted' for a row that is only stored, 'missing' for one that only the source has, and 'stale' if
     any of the columns differs. Nulls equal each other, in the grain too. The structs ``stored`` and ``source`` hold
     each side's columns, or null where it has no row.
+
+    Two hashes of each row are shuffled first, and only rows whose hashes differ are joined. As with the digests, a
+    difference is missed only by a chance of one in 2**64.
     """
+    identity = _hash_of(grain).alias("_identity")
+    sides = {"stored": stored.select("*", identity), "source": source.select("*", identity)}
+    hashes = stack(rows.select("_identity", _hash_of([*grain, *columns]).alias("_content")) for rows in sides.values())
+    unequal = hashes.groupBy("_identity").agg(F.bit_xor("_content").alias("_content")).where("_content != 0")
+    suspects = KeySet.stored(checkpoint, unequal.select("_identity"), ["_identity"])
     left, right = (
-        rows.select(F.struct(*grain).alias("_grain"), F.struct(*columns).alias(side))
-        for side, rows in (("stored", stored), ("source", source))
+        suspects.sift(rows)[0].select(F.struct(*grain).alias("_grain"), F.struct(*columns).alias(side))
+        for side, rows in sides.items()
     )
     drift = "CASE WHEN source IS NULL THEN 'deleted' WHEN stored IS NULL THEN 'missing' ELSE 'stale' END AS drift"
     differing = left.join(right, "_grain", "full").where("NOT stored <=> source")

@@ -16,7 +16,7 @@ from pestle.operators.differences import differing_partitions, drifted_rows, par
 from pestle.plans.dictionaries import CURRENCY, MAX_CODES
 from pestle.plans.facts import FCT_INVENTORY_MOVEMENT, FCT_SALES
 from pestle.runtime import literal_rows
-from tests.support import ANY_DIMENSION, STAMP, MemorySource, data_files, tuples
+from tests.support import ANY_DIMENSION, STAMP, MemorySource, data_files, rows_shuffled, tuples
 
 FIRST, SECOND = Load("first", datetime(2026, 8, 14)), Load("second", datetime(2026, 8, 15))
 SALES_ALONE = dict(only=["fct_sales"], without=ANY_DIMENSION)
@@ -142,3 +142,14 @@ def test_a_missing_group_is_restated_only_if_it_was_not_zero(spark):
     restated = restated_totals(before, after, ["region"], ["a", "b"])
     assert restated.columns == ["region", "a_before", "a_after", "b_before", "b_after"]
     assert tuples(restated) == [("east", 0, 5, 0, 0), ("west", 5, 0, 1, 1)]
+
+
+@pytest.mark.parametrize("limit", ["10m", "512"])
+def test_only_rows_with_differing_hashes_are_joined_whole(spark, set_broadcast_limit, limit):
+    set_broadcast_limit(limit)
+    stored = spark.range(10_000).selectExpr("id", "id AS value")
+    source = spark.range(1, 10_001).selectExpr("id", "IF(id % 100 = 7, NULL, id) AS value")
+    drift = drifted_rows(stored, source, ["id"], ["value"])
+    assert 0 < rows_shuffled(spark, drift.collect) < 1000
+    stale = [(number, "stale") for number in range(7, 10_000, 100)]
+    assert tuples(drift, "id", "drift") == [(0, "deleted"), *stale, (10_000, "missing")]
