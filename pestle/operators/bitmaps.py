@@ -12,9 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pestle.runtime import estimated_bytes
+
 SET_COLUMNS = ("bucket", "positions", "bitmap")
 # Beyond this many members, merging a bitmap is cheaper than setting their bits one by one.
 MAX_POSITIONS = 256
+WORDS_PER_BUCKET = 512
+# Stored sets take a few bytes a member, and hundreds of times that while they are merged at several grains.
+STORED_BYTES_PER_TASK = 512 * 1024
+MAX_TASKS = 4096
 
 
 def member_sets(rows: DataFrame, grain: Sequence[str], member: str) -> DataFrame:
@@ -28,11 +34,28 @@ def member_sets(rows: DataFrame, grain: Sequence[str], member: str) -> DataFrame
 
 
 def count_members(sets: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """The exact size of the union of each group's sets."""
-    dense = sets.where("bitmap IS NOT NULL").select(*by, "bucket", "bitmap")
-    buckets = dense.unionByName(_as_bitmaps(sets, by)).groupBy(*by, "bucket")
-    sizes = buckets.agg(F.bitmap_count(F.bitmap_or_agg("bitmap")).alias(name))
-    return sizes.groupBy(*by).agg(F.coalesce(F.sum(name), F.lit(0)).alias(name))
+    """The exact size of the union of each group's sets.
+
+    Bitmaps are merged in 64-bit words, so a sparse set never takes 4 KB. The words are dealt out before any is merged,
+    to a number of tasks that follows the size of the sets.
+    """
+    least = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, min(estimated_bytes(sets) // STORED_BYTES_PER_TASK, MAX_TASKS))
+    place = [*by, "bucket", "_word"]
+    merged = _as_words(sets, by).repartition(tasks, *place).groupBy(*place).agg(F.bit_or("_bits").alias("_bits"))
+    return merged.groupBy(*by).agg(F.coalesce(F.sum(F.bit_count("_bits")), F.lit(0)).alias(name))
+
+
+def _as_words(sets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``_bits`` of each ``_word`` that has a member. A word's first byte is its highest, hence the flip by 56."""
+    listed = sets.select(*by, "bucket", F.explode("positions").alias("_position")).withColumns(
+        {"_word": F.expr("int(_position DIV 64)"), "_bits": F.expr("shiftleft(1L, (_position % 64) ^ 56)")}
+    )
+    every_word = F.explode(F.sequence(F.lit(0), F.lit(WORDS_PER_BUCKET - 1)))
+    bits = F.expr("bigint(conv(hex(substring(bitmap, 8 * _word + 1, 8)), 16, -10))")
+    dense = sets.where("bitmap IS NOT NULL").withColumn("_word", every_word).withColumn("_bits", bits)
+    columns = *by, "bucket", "_word", "_bits"
+    return listed.select(*columns).union(dense.select(*columns).where("_bits != 0"))
 
 
 def _as_bitmaps(sets: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -18,8 +18,9 @@ from pestle.plans.gold import build_gold_table
 from pestle.plans.marts import AGG_PROMO_EFFECT_MONTHLY, AGG_SALES_MONTHLY, ALL_MARTS, SET_BUYING_CLIENTS
 from pestle.plans.measures import evaluate
 from pestle.queries.statements import read_statements
+from pestle.runtime import materialize
 from pestle.sources.table import PartitionedTable
-from tests.support import assert_matches_sql, data_files, tuples
+from tests.support import assert_matches_sql, data_files, physical_plan, tuples
 
 SALES, PROMOTION = AGG_SALES_MONTHLY.name, AGG_PROMO_EFFECT_MONTHLY.name
 
@@ -134,6 +135,14 @@ def test_sets_merge_to_the_distinct_count_at_every_grain(spark):
     assert tuples(count_members(sets.limit(0), [], "n")) == [(0,)]
 
 
+def test_dense_and_sparse_sets_merge_in_words_without_sorting_whole_bitmaps(spark):
+    dense = spark.range(1, 32_769).where("id % 3 = 1 OR id > 32700").selectExpr("0 AS part", "id AS member")
+    rows = dense.union(spark.range(1, 200, 2).selectExpr("1", "id"))
+    counted = count_members(materialize(member_sets(rows, ["part"], "member")), [], "n")
+    assert "Sort" not in physical_plan(counted)
+    assert tuples(counted) == tuples(rows.agg(F.count_distinct("member")))
+
+
 def test_buying_clients_come_from_stored_sets_that_later_loads_keep_up(built, copy, monkeypatch, capsys):
     def assert_same_answers(**question):
         from_sets, from_rows = (evaluate(gold, ["buying_clients"], **question) for gold in (copy.gold, built.gold))
