@@ -50,7 +50,10 @@ class CompressionClassifier:
         calibrates = F.xxhash64("text") % CALIBRATE_ONE_IN == 0
         good, bad = (_dictionary(examples.where(~calibrates & (F.col("label") == label))) for label in (1, 0))
         measured = examples.where(calibrates).select("label", _measures(good, bad)).select("label", "measures.*")
-        return cls(good, bad, Calibration.fit(measured, "margin", "ratio"))
+        calibration = Calibration.fit(measured, "margin", "ratio")
+        # The process would keep the memory of the training windows through every later step.
+        pa.system_memory_pool().release_unused()
+        return cls(good, bad, calibration)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``margin``, ``ratio`` and ``score``, the probability of being good, for every row.

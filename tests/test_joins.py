@@ -46,6 +46,13 @@ def test_every_hot_key_is_salted_however_many_there_are(spark, monkeypatch):
     assert {salts: len(keys) for salts, keys in hot[0].items()} == {8: 1500}
 
 
+def test_many_hot_keys_are_salted_without_being_listed_in_the_plan(spark, no_broadcast):
+    rows = spark.range(6000).selectExpr("id", "nullif(id % 300, 0) AS key")
+    result = look_up(rows, [Lookup.by(spark.range(290).selectExpr("id AS key", "-id AS value"), "key")], ["id"])
+    assert "_salt" in physical_plan(result) and "INSET" not in physical_plan(result)
+    assert tuples(result, "id", "value") == [(n, -(n % 300) if 0 < n % 300 < 290 else None) for n in range(6000)]
+
+
 def test_a_hub_with_many_rows_on_both_sides_is_spread(spark, no_broadcast, no_coalescing):
     into = spark.range(3000).selectExpr("id AS src", "IF(id < 1000, 0, id) AS via")
     onward = spark.range(1500).selectExpr("IF(id < 500, 0, id + 1000) AS via", "id AS dst")
