@@ -185,7 +185,10 @@ def upsert_fact(
         if not ids and not is_new:
             return
         touched = ids.select_from(stack([copied, *streamed]), spread_by=["row_id"])
-        rows = _fact_rows(fact, _latest_states(touched) if streamed else touched, warehouse.silver, load, without)
+        survivors = fact.survivors(_latest_states(touched) if streamed else touched)
+        # Until it is stored, a small change is taken to be as large as the source that it comes from.
+        survivors = stage(survivors) if ids.fits_broadcast() else survivors
+        rows = _fact_rows(fact, survivors, warehouse.silver, load, without)
         if is_new:
             table.overwrite(rows)
         else:
@@ -212,14 +215,15 @@ def _latest_states(source_rows: DataFrame) -> DataFrame:
 
 
 def _fact_rows(fact: Fact, rows: DataFrame, silver: StoredSilver, load: Load, without: Collection[str]) -> DataFrame:
-    built = fact.build(rows, load.today, silver.static_content)
+    """Surviving source rows as they are stored."""
+    built = fact.shaped(rows, load.today, silver.static_content)
     return stamp_fact(with_keys(built, fact, silver, without), fact, load)
 
 
 def _whole_fact(
     fact: Fact, sources: Sequence[DataFrame], silver: StoredSilver, load: Load, without: Collection[str]
 ) -> DataFrame:
-    """The same rows as :func:`_fact_rows`, gathered by partition, for sources in which most ids have one row.
+    """The fact's rows, gathered by partition, for sources in which most ids have one row.
 
     Only the other ids are shuffled to choose their survivors. Measures and stamps are added after the last shuffle.
     """

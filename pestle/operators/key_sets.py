@@ -60,7 +60,7 @@ class KeySet:
         ``spread_by`` tells the rows of a key apart, in case one has so many that it must be salted.
         """
         keys, nearby = (self.rows if only is None else only).select(*self.columns), table.where(self.is_covered)
-        if self._fits_broadcast():
+        if self.fits_broadcast():
             return nearby.join(F.broadcast(keys), list(self.columns), "left_semi").select(*map(quoted, table.columns))
         if words := self._bloom_words():
             nearby = _bloom_filtered(nearby, keys, words)
@@ -69,17 +69,17 @@ class KeySet:
     def remove_from(self, table: DataFrame) -> DataFrame:
         """The rows with none of the keys, of a table in which no key has many rows."""
         keys = self.rows.select(*self.columns)
-        return table.join(F.broadcast(keys) if self._fits_broadcast() else keys.distinct(), keys.columns, "left_anti")
+        return table.join(F.broadcast(keys) if self.fits_broadcast() else keys.distinct(), keys.columns, "left_anti")
 
     def remove_in_place(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of :meth:`remove_from` in two parts: those that stay in their tasks, and those that are shuffled."""
         suspects, cleared = self.sift(table)
-        return cleared, table.limit(0) if self._fits_broadcast() else self.remove_from(suspects)
+        return cleared, table.limit(0) if self.fits_broadcast() else self.remove_from(suspects)
 
     def sift(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The table in two parts, without a shuffle: the rows that may have one of the keys, and those that cannot."""
         keys, columns = self.rows.select(*self.columns), list(map(quoted, table.columns))
-        if self._fits_broadcast():
+        if self.fits_broadcast():
             parts = (table.join(F.broadcast(keys), keys.columns, how) for how in ("left_semi", "left_anti"))
             return tuple(part.select(*columns) for part in parts)
         if words := self._bloom_words():
@@ -96,7 +96,7 @@ class KeySet:
         within = [f"{column} >= {literal(low)} AND {column} <= {literal(high)}" for low, high in ranges]
         return F.expr(" OR ".join(within) or "false")
 
-    def _fits_broadcast(self) -> bool:
+    def fits_broadcast(self) -> bool:
         return self.measured["key_bytes"] <= broadcast_limit(self.rows.sparkSession)
 
     def _bloom_words(self) -> int:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,7 @@ from pestle.plans.dictionaries import DICTIONARIES, SOURCE_SYSTEM
 from pestle.plans.facts import FACTS
 from pestle.plans.model import Dimension, Fact, Link, SilverTable
 from pestle.plans.static import DECLARED, StaticContent
+from pestle.runtime import estimated_bytes, fits_in
 from pestle.sources.readers import Source
 from pestle.sources.schemas import SOURCE_TABLES
 
@@ -214,9 +216,13 @@ class Silver(ABC):
             name: unknown_value(path.rpartition(".")[2], partners.schema[name].dataType, _owner(target, path).unknown)
             for name, path in wanted.items()
         }
-        # Facts get their keys as whole rows, and sparing those a shuffle is worth the full limit.
+        lookup = Lookup(partners, on, defaults, broadcast_share=self.broadcast_share)
         gives_keys = isinstance(table, Fact) and link.key not in rows.columns
-        return Lookup(partners, on, defaults, broadcast_share=1 if gives_keys else self.broadcast_share)
+        if not gives_keys or self.broadcast_share == 1 or lookup.fits_broadcast(self.broadcast_share):
+            return lookup
+        # Facts get their keys as whole rows. Sparing them a shuffle is worth the full limit if they outweigh the map.
+        are_few = fits_in(rows, estimated_bytes(self.rows(target)))
+        return lookup if are_few else replace(lookup, broadcast_share=1)
 
 
 class LiveSilver(Silver):

@@ -11,7 +11,7 @@ from pestle.plans.marts import AGG_SALES_MONTHLY
 from pestle.queries import audits, business, dimensions, history, marts
 from pestle.queries.extract import live_silver
 from pestle.queries.statements import read_statements
-from pestle.runtime import estimated_bytes
+from pestle.runtime import estimated_bytes, materialize
 from tests.support import assert_matches_sql, physical_plan, tuples
 
 
@@ -48,6 +48,16 @@ def test_a_stored_dimension_near_the_limit_is_broadcast_only_to_give_facts_their
     assert "Broadcast" in physical_plan(followed("string(id % 500) AS product_id", "product_ref_key"))
 
 
+def test_a_large_key_map_is_not_broadcast_for_a_few_fact_rows(spark, warehouse, set_broadcast_limit):
+    members = spark.range(5000).selectExpr(f"id AS {REF_PRODUCT.key}", "string(id) AS product_id")
+    members.write.parquet(f"{warehouse.root}/silver/{REF_PRODUCT.name}/closed_in=-1")
+    set_broadcast_limit(str(2 * estimated_bytes(warehouse.silver.rows(REF_PRODUCT))))
+    lines = materialize(spark.range(4998, 5001).selectExpr("id", "string(id) AS product_id"))
+    keyed = warehouse.silver.follow(lines, FCT_SALES, {"found": "product_ref_key"}, ["id"])
+    assert "Broadcast" not in physical_plan(keyed)
+    assert tuples(keyed, "id", "found") == [(4998, 4998), (4999, 4999), (5000, -1)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
