@@ -1,3 +1,4 @@
+from pestle.operators import dedup
 from pestle.operators.dedup import first_per_key, golden_records, mark_latest_version, with_golden_id
 from pestle.plans.entities import same_firm
 from pestle.runtime import literal_rows
@@ -34,3 +35,16 @@ def test_the_smallest_id_as_text_supplies_the_whole_golden_record(spark):
     ]
     winners = dict(tuples(with_golden_id(customers, "customer_id", same_firm()), "customer_id", "golden_id"))
     assert winners == {"C9": "C10", "C10": "C10", "C2": "C2", "C3": "C3", "C4": "C4"}
+
+
+def test_only_groups_of_several_records_are_looked_up(spark, monkeypatch):
+    sizes, look_up = [], dedup.look_up
+
+    def watched(rows, lookups, **settings):
+        sizes.extend(lookup.table.count() for lookup in lookups)
+        return look_up(rows, lookups, **settings)
+
+    monkeypatch.setattr(dedup, "look_up", watched)
+    records = spark.range(1000).selectExpr("id", "id % 990 AS firm")
+    assert tuples(with_golden_id(records, "id", records.firm), "id", "golden_id") == [(n, n % 990) for n in range(1000)]
+    assert sizes == [10]
