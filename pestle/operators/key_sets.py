@@ -59,12 +59,16 @@ class KeySet:
 
         ``spread_by`` tells the rows of a key apart, in case one has so many that it must be salted.
         """
-        keys, nearby = (self.rows if only is None else only).select(*self.columns), table.where(self.is_covered)
+        return self.match(table.where(self.is_covered), spread_by, only)
+
+    def match(self, table: DataFrame, spread_by: Sequence[str] = (), only: DataFrame | None = None) -> DataFrame:
+        """The rows of :meth:`select_from` without the ranges, which skip little of a table that is not sorted."""
+        keys = (self.rows if only is None else only).select(*self.columns)
         if self.fits_broadcast():
-            return nearby.join(F.broadcast(keys), list(self.columns), "left_semi").select(*map(quoted, table.columns))
+            return table.join(F.broadcast(keys), list(self.columns), "left_semi").select(*map(quoted, table.columns))
         if words := self._bloom_words():
-            nearby = _bloom_filtered(nearby, keys, words)
-        return keep_matching(nearby, keys.distinct(), spread_by, self.measured["key_bytes"])
+            table = _bloom_filtered(table, keys, words)
+        return keep_matching(table, keys.distinct(), spread_by, self.measured["key_bytes"])
 
     def remove_from(self, table: DataFrame) -> DataFrame:
         """The rows with none of the keys, of a table in which no key has many rows."""

@@ -12,7 +12,7 @@ from pestle.functions.sql import quoted
 from pestle.operators.joins import stack
 from pestle.operators.key_sets import KeySet
 from pestle.operators.schema import conform
-from pestle.runtime import estimated_bytes, input_files, read_note, staging, store_and_measure, write_note
+from pestle.runtime import estimated_bytes, input_files, read_note, staging, write_note
 from pestle.sources.sorted_runs import SortedRuns, in_key_ranges
 from pestle.sources.table import PartitionedTable, Table
 
@@ -52,28 +52,40 @@ class FactTable(PartitionedTable):
 
     def partitions_with(self, ids: KeySet) -> frozenset[int]:
         """The partitions that may hold rows of the ids. Only the index pages around those ids are read."""
-        entries = ids.select_from(stack([self._first_ids(), *self._later_ids().parts()]))
-        return frozenset(value for (value,) in entries.select(self.partition).distinct().collect())
+        return frozenset(value for (value,) in self._entries(ids).select(self.partition).distinct().collect())
 
-    def upsert(self, ids: KeySet, rebuild: Callable[[DataFrame], DataFrame]) -> Upsert:
+    def upsert(self, ids: KeySet, rebuild: Callable[[DataFrame], DataFrame], gathered: bool = False) -> Upsert:
         """Replace all stored rows of the ids, in whichever partitions, by the rows that ``rebuild`` returns for them.
 
-        One write serves the partitions that only gain rows and those that are rewritten, and they change together.
-        So no failure loses a row, or shows one both in the partition that it leaves and in the one that it enters.
+        Those rows are written once, and without another shuffle if they have been ``gathered``. Stored rows are
+        searched only for the ids that the index knows, which are few where most of a change is new.
+
+        The partitions that only gain rows and those that are rewritten change together. So no failure loses a row, or
+        shows one both in the partition that it leaves and in the one that it enters.
         """
         self.settle()
-        rewritten = self.partitions_with(ids)
-        nearby = self.read_partitions(rewritten)
         with staging() as stage:
-            fresh = conform(rebuild(ids.select_from(nearby)), self.schema)
-            fresh, found = store_and_measure(stage, fresh, {"homes": f"collect_set({quoted(self.partition)})"})
-            self._admit(fresh)
-            extended = frozenset(found["homes"]) - rewritten
-            if rewritten or extended:
-                self._swap_in(self._merged(fresh, nearby, ids, len(rewritten)), rewritten, extended)
+            held = KeySet.stored(stage, self._entries(ids), [self.key], homes=f"collect_set({quoted(self.partition)})")
+            rewritten, extended = frozenset(held.measured["homes"]), set()
+            stored = self.read_partitions(rewritten)
+            fresh = conform(rebuild(held.match(stored)), self.schema)
+
+            def write(folder: str) -> frozenset[int]:
+                if len(input_files(stored)) > SPARE_FILES * len(rewritten) + estimated_bytes(stored) // BYTES_PER_FILE:
+                    self._writer(self.gather(stack([fresh, *held.remove_in_place(stored)]))).parquet(folder)
+                    self._later_ids().add(ids.match(self._entries_in(folder)))
+                else:
+                    self._writer(fresh if gathered else self.gather(fresh)).parquet(folder)
+                    self._later_ids().add(self._entries_in(folder))
+                    if rewritten:
+                        self._copy_others(rewritten, held, folder)
+                extended.update(self._partitions_in(folder) - rewritten)
+                return rewritten
+
+            self._swap_in(write)
         if fragmented := [value for value in extended if self.is_fragmented(self._subfolder(value))]:
-            self._swap_in(self.gather(self.read_partitions(fragmented)), ())
-        return Upsert(rewritten, extended)
+            self._replace(self.gather(self.read_partitions(fragmented)))
+        return Upsert(rewritten, frozenset(extended))
 
     def row_count(self) -> int:
         """Each partition's count is noted with its fingerprint, so only those written since are counted again."""
@@ -85,12 +97,18 @@ class FactTable(PartitionedTable):
             write_note(self.spark, note, {fingerprint: known[fingerprint] for fingerprint in fingerprints.values()})
         return sum(known[fingerprint] for fingerprint in fingerprints.values())
 
-    def _merged(self, fresh: DataFrame, stored: DataFrame, ids: KeySet, partitions: int) -> DataFrame:
-        """The fresh rows and the stored ones of other ids, which already lie by partition and so need no shuffle."""
-        unmoved, shuffled = ids.remove_in_place(stored)
-        if len(input_files(stored)) > SPARE_FILES * partitions + estimated_bytes(stored) // BYTES_PER_FILE:
-            return self.gather(stack([fresh, shuffled, unmoved]))
-        return self.gather(fresh.unionByName(shuffled)).unionByName(unmoved)
+    def _copy_others(self, partitions: frozenset[int], held: KeySet, folder: str) -> None:
+        """Add the stored rows of other ids to a folder. They already lie by partition and so need no shuffle."""
+        unmoved, shuffled = held.remove_in_place(self.read_partitions(partitions))
+        self._writer(self.gather(shuffled).unionByName(unmoved)).mode("append").parquet(folder)
+
+    def _entries(self, ids: KeySet) -> DataFrame:
+        """What the index has on the ids."""
+        return ids.select_from(stack([self._first_ids(), *self._later_ids().parts()]))
+
+    def _entries_in(self, folder: str) -> DataFrame:
+        """What the index needs on the partitions in a folder."""
+        return self.spark.read.schema(self._index_columns()).parquet(folder)
 
     def _admit(self, rows: DataFrame) -> DataFrame:
         rows = super()._admit(rows)

@@ -118,6 +118,15 @@ def rows_scanned(frame):
 
 def rows_shuffled(spark, action):
     """Run an action, and tell how many rows its jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def rows_written(spark, action):
+    """Run an action, and tell how many rows its jobs wrote to files."""
+    return sum(stage.outputRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark, action):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -127,7 +136,7 @@ def rows_shuffled(spark, action):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 @contextmanager

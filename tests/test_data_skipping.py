@@ -22,7 +22,16 @@ from pestle.sources.fact_table import FactTable, Upsert
 from pestle.sources.readers import FileSource, FilteredSource
 from pestle.sources.sorted_runs import SortedRuns
 from pestle.sources.table import PartitionedTable, Table
-from tests.support import ANY_DIMENSION, data_files, physical_plan, rows_scanned, rows_shuffled, tuples, unreadable
+from tests.support import (
+    ANY_DIMENSION,
+    data_files,
+    physical_plan,
+    rows_scanned,
+    rows_shuffled,
+    rows_written,
+    tuples,
+    unreadable,
+)
 
 
 def numbered(spark, size, condition="true"):
@@ -115,6 +124,14 @@ def test_an_upsert_shuffles_few_of_the_rows_that_stay(spark, tmp_path, set_broad
     assert tuples(table.read()) == tuples(edited.where("value % 200 = 0").union(rows.where("value % 200 != 0")))
 
 
+def test_an_upsert_writes_each_new_row_once_to_the_table_and_once_to_the_index(spark, tmp_path):
+    rows = numbered(spark, 3000).selectExpr("key AS id", "int(id) AS value", "int(id % 3) AS month")
+    table, ids = FactTable(spark, str(tmp_path), "month", "id"), key_set(rows, "id")
+    table.overwrite(rows.where("value < 10").withColumn("month", F.lit(7)))
+    assert rows_written(spark, lambda: table.upsert(ids, lambda _: rows)) < 2 * 3000 + 100
+    assert tuples(table.read()) == tuples(rows) and table.partitions_with(ids) == {0, 1, 2, 7}
+
+
 def test_upserts_merge_the_files_of_a_partition_once_they_are_many(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(fact_table, "SPARE_FILES", 1)
     table, files = FactTable(spark, str(tmp_path), "month", "id"), []
