@@ -127,6 +127,20 @@ def stamp_fact(rows: DataFrame, fact: Fact, load: Load) -> DataFrame:
     )
 
 
+def finished_fact(keyed: DataFrame, fact: Fact, silver: StoredSilver, load: Load) -> DataFrame:
+    """Surviving source rows that have their keys, with the measures and stamps that they are stored with."""
+    built = fact.shaped(keyed, load.today, silver.static_content)
+    keys = [name for name in keyed.columns if name in {link.key for link in fact.links}]
+    return stamp_fact(built.select(*built.drop(*keys).columns, *keys), fact, load)
+
+
+def gathered_fact(keyed: DataFrame, fact: Fact, silver: StoredSilver, load: Load) -> DataFrame:
+    """The rows of :func:`finished_fact`, gathered by partition while they are still narrow."""
+    table = silver.facts[fact.name]
+    home = calendar_attribute(table.partition, fact.day(load.today, silver.static_content))
+    return finished_fact(table.gather(keyed.select("*", home)).drop(table.partition), fact, silver, load)
+
+
 def rebuilt_fact(
     fact: Fact, bronze: Source, warehouse: Warehouse, load: Load, without: Collection[str] = ()
 ) -> DataFrame:
@@ -230,8 +244,4 @@ def _whole_fact(
     table, may_overlap = silver.facts[fact.name], len(sources) > 1
     rivals, alone = split_repeated(stack(sources), *([table.key, "row_id"] if may_overlap else [table.key]))
     survivors = stack([fact.sole_survivors(alone), fact.survivors(_latest_states(rivals) if may_overlap else rivals)])
-    keyed = with_keys(survivors, fact, silver, without)
-    home = calendar_attribute(table.partition, fact.day(load.today, silver.static_content))
-    built = fact.shaped(table.gather(keyed.select("*", home)).drop(table.partition), load.today, silver.static_content)
-    keys = [name for name in keyed.columns if name not in survivors.columns]
-    return stamp_fact(built.select(*built.drop(*keys).columns, *keys), fact, load)
+    return gathered_fact(with_keys(survivors, fact, silver, without), fact, silver, load)

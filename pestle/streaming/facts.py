@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pestle.jobs.silver import refresh_live_totals, stamp_fact, with_keys
+from pestle.jobs.silver import finished_fact, gathered_fact, refresh_live_totals, with_keys
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load, utc_now
-from pestle.operators.dedup import first_per_key, mark_latest_version
+from pestle.operators.dedup import first_per_key, mark_latest_version, split_repeated
 from pestle.operators.joins import stack
 from pestle.operators.key_sets import KeySet
 from pestle.plans.model import Fact
-from pestle.runtime import matching_names, read_note, write_note
+from pestle.runtime import Store, matching_names, read_note, staging, write_note
 from pestle.sources.deliveries import Deliveries
 
 
@@ -70,17 +70,28 @@ class FactStream:
     def apply(self, delivery: DataFrame, delivery_id: int) -> None:
         """Keep the delivery in bronze and upsert the business ids that it touches."""
         load = Load(f"delivery-{delivery_id}", self.clock())
+        table = self.warehouse.silver.facts[self.fact.name]
+        ids = KeySet.stored(lambda rows: self.deliveries.keep(rows, delivery_id), delivery, [table.key])
+        with staging() as stage:
+            if table.exists():
+                table.upsert(ids, lambda stored: self._revised(ids.rows, stored, load, stage), gathered=True)
+            else:
+                table.overwrite(self._revised(ids.rows, None, load, stage), gathered=True)
+        refresh_live_totals(self.fact, self.warehouse)
+
+    def _revised(self, arrived: DataFrame, stored: DataFrame | None, load: Load, stage: Store) -> DataFrame:
+        """The fact's rows for the ids that have arrived, gathered by partition.
+
+        Only ids that are stored already or arrive more than once are shuffled to choose their winners.
+        """
         fact, silver = self.fact, self.warehouse.silver
         table = silver.facts[fact.name]
-        ids = KeySet.stored(lambda rows: self.deliveries.keep(rows, delivery_id), delivery, [table.key])
-        arrived = ids.rows.withColumn(fact.survivor_flag, F.lit(False))
-        stamped = stamp_fact(fact.shaped(arrived, load.today, silver.static_content), fact, load)
-        fresh = with_keys(stamped, fact, silver, self.without, spread_by=["row_key"])
-        if table.exists():
-            table.upsert(ids, lambda stored: self._winners(stored, fresh))
-        else:
-            table.overwrite(self._winners(fresh.limit(0), fresh))
-        refresh_live_totals(fact, self.warehouse)
+        seen = stack(rows.select(table.key) for rows in (arrived, stored) if rows is not None)
+        keyed = with_keys(fact.sole_survivors(arrived), fact, silver, self.without, spread_by=["row_id"])
+        rivals, alone = split_repeated(keyed, table.key, among=seen, store=stage)
+        fresh = finished_fact(rivals, fact, silver, load)
+        winners = self._winners(fresh.limit(0) if stored is None else stored, fresh)
+        return stack([gathered_fact(alone, fact, silver, load), table.gather(winners)])
 
     def _first_id(self) -> int:
         """The delivery number of the checkpoint's first batch. A new checkpoint goes on from the numbers in use."""

@@ -45,6 +45,28 @@ def test_overlapping_deliveries_in_any_order_give_the_batch_result(spark, odd_fo
     assert warehouse.bronze.deliveries[fact.source.name].read().count() == sum(map(len, deliveries))
 
 
+@pytest.mark.parametrize("limit", ["10m", "512"])
+def test_a_delivery_ranks_only_ids_with_rivals(spark, warehouse, landing, monkeypatch, set_broadcast_limit, limit):
+    def delivery(lines):
+        records = [{"row_id": row_id, "order_line_id": f"L{line}"} for row_id, line in lines]
+        return MemorySource(spark, sales_orders=records).read("sales_orders")
+
+    def watched(stored, fresh):
+        ranked.append(fresh.count())
+        return FactStream._winners(stream, stored, fresh)
+
+    set_broadcast_limit(limit)
+    stream, ranked = FactStream(FCT_SALES, str(landing), warehouse, clock=lambda: NOW, without=ANY_DIMENSION), []
+    monkeypatch.setattr(stream, "_winners", watched)
+    first = [(1000 + line, line) for line in range(100)]
+    second = [(2000 * (line % 2) + line, line) for line in range(60, 600)] + [(5000, 599)]
+    stream.take_delivery(delivery(first), 0)
+    stream.take_delivery(delivery(second), 1)
+    assert ranked[0] == 0 and 42 <= ranked[1] < 60
+    batch = FCT_SALES.build(delivery(first + second), NOW.date()).withColumnRenamed("row_id", "row_key")
+    assert tuples(warehouse.silver.rows(FCT_SALES), *batch.columns) == tuples(batch)
+
+
 def test_a_replay_changes_nothing_and_an_edited_row_replaces_itself(spark, warehouse, landing):
     def delivery(**values):
         return MemorySource(spark, sales_orders=[{"order_line_id": "L", **values}]).read("sales_orders")
