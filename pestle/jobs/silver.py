@@ -134,11 +134,16 @@ def finished_fact(keyed: DataFrame, fact: Fact, silver: StoredSilver, load: Load
     return stamp_fact(built.select(*built.drop(*keys).columns, *keys), fact, load)
 
 
-def gathered_fact(keyed: DataFrame, fact: Fact, silver: StoredSilver, load: Load) -> DataFrame:
-    """The rows of :func:`finished_fact`, gathered by partition while they are still narrow."""
+def gathered_fact(keyed: DataFrame, fact: Fact, silver: StoredSilver, load: Load, in_order: bool = False) -> DataFrame:
+    """The rows of :func:`finished_fact`, gathered by partition while they are still narrow.
+
+    They may also be put ``in_order`` of partition then, which spares a write of just these rows its own sort.
+    """
     table = silver.facts[fact.name]
     home = calendar_attribute(table.partition, fact.day(load.today, silver.static_content))
-    return finished_fact(table.gather(keyed.select("*", home)).drop(table.partition), fact, silver, load)
+    rows = table.gather(keyed.select("*", home)).withColumnRenamed(table.partition, "_home")
+    finished = finished_fact(rows.sortWithinPartitions("_home") if in_order else rows, fact, silver, load)
+    return finished.withColumn(table.partition, F.col("_home")).drop("_home")
 
 
 def rebuilt_fact(
@@ -244,4 +249,4 @@ def _whole_fact(
     table, may_overlap = silver.facts[fact.name], len(sources) > 1
     rivals, alone = split_repeated(stack(sources), *([table.key, "row_id"] if may_overlap else [table.key]))
     survivors = stack([fact.sole_survivors(alone), fact.survivors(_latest_states(rivals) if may_overlap else rivals)])
-    return gathered_fact(with_keys(survivors, fact, silver, without), fact, silver, load)
+    return gathered_fact(with_keys(survivors, fact, silver, without), fact, silver, load, in_order=True)

@@ -8,7 +8,7 @@ import pytest
 from pestle.jobs.control import BEGINNING, Watermarks
 from pestle.jobs.silver import MissingDimension, load_silver, rebuilt_fact
 from pestle.jobs.static import seed_static_tables
-from pestle.jobs.warehouse import BY_MONTH, Warehouse
+from pestle.jobs.warehouse import BY_DAY, BY_MONTH, Warehouse
 from pestle.load import Load
 from pestle.operators.scd import EmptySnapshot
 from pestle.plans.facts import FCT_ADVERSE_EVENT, FCT_PRESCRIPTION, FCT_SALES
@@ -196,3 +196,14 @@ def test_a_rebuild_ranks_only_repeated_ids_and_shuffles_no_stamps(spark, warehou
     assert bool(re.search("Union.*Window", before_shuffle, re.DOTALL)) == (limit != "-1")
     expected = fact.build(source.read(fact.source.name), load.today).withColumnRenamed("row_id", "row_key")
     assert tuples(rebuilt, *expected.columns) == tuples(expected)
+
+
+@pytest.mark.parametrize("partition", [BY_DAY, BY_MONTH])
+def test_a_rebuild_is_sorted_for_its_write_before_it_gets_its_stamps(spark, tmp_path, partition):
+    entries = [entry(1, "a", NOON, FEBRUARY), entry(2, "b", NOON), entry(3, "c", NOON, date(1999, 1, 1))]
+    source, warehouse = MemorySource(spark, prescriptions=entries), Warehouse(spark, str(tmp_path), partition)
+    rebuilt = rebuilt_fact(FCT_PRESCRIPTION, source, warehouse, Load("full", NOON), ANY_DIMENSION)
+    after_sort = physical_plan(rebuilt).partition("Sort [")[0]
+    assert "load_id" in after_sort and "Exchange" not in after_sort
+    assert rebuilt._jdf.queryExecution().optimizedPlan().outputOrdering().mkString().startswith(f"{partition}#")
+    assert tuples(rebuilt, "row_key", BY_DAY, BY_MONTH) == [(1, 20260215, 202602), (2, 20260115, 202601), (3, -1, -1)]
