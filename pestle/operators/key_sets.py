@@ -7,6 +7,7 @@ rows before the shuffle. An exact join decides on the rest, so the first two onl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -37,23 +38,32 @@ class KeySet:
     """The keys in some ``columns`` of stored ``rows``, with what was ``measured`` as they were written.
 
     Keys may repeat, and a null matches nothing. If the first column is text, its values give the ranges, so they skip
-    the most in a table whose files are sorted by it.
+    the most in a table whose files are sorted by it. The keys may take ``broadcast_share`` of the broadcast limit.
     """
 
     rows: DataFrame
     columns: Sequence[str]
     measured: Mapping[str, Any]
+    broadcast_share: float = 1
 
     @classmethod
     def stored(cls, store: Store, rows: DataFrame, columns: Sequence[str], **metrics: str) -> KeySet:
         """Store the rows, and measure their keys and any further SQL aggregates in the same pass."""
-        sizes = {"key_rows": "count(*)", "key_bytes": " + ".join(key_bytes(quoted(name)) for name in columns)}
-        stored, measured = store_and_measure(store, rows, sizes | metrics)
+        stored, measured = store_and_measure(store, rows, _sizes(columns) | metrics)
         return cls(stored, columns, measured)
 
     def __len__(self) -> int:
         return self.measured["key_rows"]
 
+    def split_by(self, value: Column) -> dict[Any, KeySet]:
+        """One set for each of a few values of the rows. Together they broadcast no more than this set may."""
+        metrics, parts = _sizes(self.columns), {}
+        for own, *sizes in self.rows.groupBy(value).agg(*map(F.expr, metrics.values())).collect():
+            measured = dict(zip(metrics, sizes))
+            share = self.broadcast_share * measured["key_bytes"] / max(self.measured["key_bytes"], 1)
+            parts[own] = KeySet(self.rows.where(value.eqNullSafe(own)), self.columns, measured, share)
+        return parts
+
     def select_from(self, table: DataFrame, spread_by: Sequence[str] = (), only: DataFrame | None = None) -> DataFrame:
         """The table's rows with one of the keys, or of ``only`` some of them.
 
@@ -73,7 +83,9 @@ class KeySet:
     def remove_from(self, table: DataFrame) -> DataFrame:
         """The rows with none of the keys, of a table in which no key has many rows."""
         keys = self.rows.select(*self.columns)
-        return table.join(F.broadcast(keys) if self.fits_broadcast() else keys.distinct(), keys.columns, "left_anti")
+        # Without a hint, Spark itself would broadcast up to the whole limit.
+        shuffled = keys.distinct().hint("merge") if self.broadcast_share < 1 else keys.distinct()
+        return table.join(F.broadcast(keys) if self.fits_broadcast() else shuffled, keys.columns, "left_anti")
 
     def remove_in_place(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of :meth:`remove_from` in two parts: those that stay in their tasks, and those that are shuffled."""
@@ -101,11 +113,14 @@ class KeySet:
         return F.expr(" OR ".join(within) or "false")
 
     def fits_broadcast(self) -> bool:
-        return self.measured["key_bytes"] <= broadcast_limit(self.rows.sparkSession)
+        return self.measured["key_bytes"] <= self._broadcast_limit()
+
+    def _broadcast_limit(self) -> int:
+        return math.floor(self.broadcast_share * broadcast_limit(self.rows.sparkSession))
 
     def _bloom_words(self) -> int:
         """The size of a Bloom filter that fits a broadcast, or 0 if the keys would fill it."""
-        words = min(broadcast_limit(self.rows.sparkSession) // BLOOM_ROW_BYTES, len(self))
+        words = min(self._broadcast_limit() // BLOOM_ROW_BYTES, len(self))
         return words if len(self) < BLOOM_FULL * words else 0
 
     def _spans(self) -> list[Span]:
@@ -119,6 +134,10 @@ class KeySet:
         return spans
 
 
+def _sizes(columns: Sequence[str]) -> dict[str, str]:
+    return {"key_rows": "count(*)", "key_bytes": " + ".join(key_bytes(quoted(name)) for name in columns)}
+
+
 def _telling_width(keys: Sequence[str]) -> int:
     """The longest beginning by which the keys fall into no more than a quarter of ``MAX_SPANS`` groups."""
     longest = max(map(len, keys))

@@ -6,19 +6,23 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pestle.functions.sql import quoted
 from pestle.operators.joins import stack
 from pestle.operators.key_sets import KeySet
 from pestle.operators.schema import conform
-from pestle.runtime import estimated_bytes, input_files, read_note, staging, write_note
+from pestle.runtime import estimated_bytes, folder_bytes, input_files, read_note, run_concurrently, staging, write_note
 from pestle.sources.sorted_runs import SortedRuns, in_key_ranges
 from pestle.sources.table import PartitionedTable, Table
 
 # A rewrite merges files once there are more than so many to a partition, plus one for so many bytes.
 SPARE_FILES = 8
 BYTES_PER_FILE = 32 * 1024 * 1024
+# A write to several partitions sorts its rows. From this size on, a job for each partition costs less than that.
+OWN_JOB_BYTES = 4 * 1024 * 1024
+JOBS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -99,8 +103,18 @@ class FactTable(PartitionedTable):
 
     def _copy_others(self, partitions: frozenset[int], held: KeySet, folder: str) -> None:
         """Add the stored rows of other ids to a folder. They already lie by partition and so need no shuffle."""
-        unmoved, shuffled = held.remove_in_place(self.read_partitions(partitions))
-        self._writer(self.gather(shuffled).unionByName(unmoved)).mode("append").parquet(folder)
+        sizes = {value: folder_bytes(self.spark, f"{self.path}/{self._subfolder(value)}") for value in partitions}
+        large, home = {value for value, size in sizes.items() if size >= OWN_JOB_BYTES}, F.col(quoted(self.partition))
+        leaving = held.split_by(F.when(home.isin(large), home)) if large else {None: held}
+        if small := partitions - large:
+            unmoved, shuffled = leaving[None].remove_in_place(self.read_partitions(small))
+            self._writer(self.gather(shuffled).unionByName(unmoved)).mode("append").parquet(folder)
+
+        def copy(value: int) -> None:
+            staying = stack(leaving[value].remove_in_place(self.read_partitions([value]).drop(self.partition)))
+            staying.write.mode("append").parquet(f"{folder}/{self._subfolder(value)}")
+
+        run_concurrently(self.spark, copy, sorted(large, key=sizes.get, reverse=True), JOBS_AT_ONCE)
 
     def _entries(self, ids: KeySet) -> DataFrame:
         """What the index has on the ids."""

@@ -132,6 +132,26 @@ def test_an_upsert_writes_each_new_row_once_to_the_table_and_once_to_the_index(s
     assert tuples(table.read()) == tuples(rows) and table.partitions_with(ids) == {0, 1, 2, 7}
 
 
+@pytest.mark.parametrize("limit", ["10m", "512", "-1"])
+def test_rows_that_stay_in_large_partitions_are_not_sorted(spark, tmp_path, monkeypatch, set_broadcast_limit, limit):
+    def watched(written):
+        sorted_rows.append(written.count())
+        return FactTable._writer(table, written)
+
+    set_broadcast_limit(limit)
+    rows = numbered(spark, 6000).selectExpr("key AS id", "int(id) AS value", "int(IF(id = 0, 9, id % 3)) AS month")
+    table, sorted_rows = FactTable(spark, str(tmp_path), "month", "id"), []
+    table.overwrite(rows)
+    monkeypatch.setattr(fact_table, "OWN_JOB_BYTES", 5000)
+    monkeypatch.setattr(table, "_writer", watched)
+    for month in (1, 5):
+        edited = rows.where("value % 100 = 0").withColumn("month", F.lit(month))
+        assert upsert(table, edited).rewritten == {0, 1, 2, 9}
+        assert tuples(spark.read.parquet(str(tmp_path))) == tuples(edited.union(rows.where("value % 100 != 0")))
+    # Each upsert sorts its new rows and what stays of the one small partition, which is nothing.
+    assert sorted_rows == [60, 0, 60, 0]
+
+
 def test_upserts_merge_the_files_of_a_partition_once_they_are_many(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(fact_table, "SPARE_FILES", 1)
     table, files = FactTable(spark, str(tmp_path), "month", "id"), []
