@@ -209,9 +209,9 @@ def upsert_fact(
         survivors = stage(survivors) if ids.fits_broadcast() else survivors
         rows = _fact_rows(fact, survivors, warehouse.silver, load, without)
         if is_new:
-            table.overwrite(rows)
+            table.overwrite(rows, gathered=True)
         else:
-            table.upsert(ids, lambda _: rows)
+            table.upsert(ids, lambda _: rows, gathered=True)
     newest = datetime.fromisoformat(ids.measured["newest"]) if ids else None
     if is_new or newest > watermark:
         warehouse.watermarks.save(fact.name, newest, load)
@@ -234,9 +234,8 @@ def _latest_states(source_rows: DataFrame) -> DataFrame:
 
 
 def _fact_rows(fact: Fact, rows: DataFrame, silver: StoredSilver, load: Load, without: Collection[str]) -> DataFrame:
-    """Surviving source rows as they are stored."""
-    built = fact.shaped(rows, load.today, silver.static_content)
-    return stamp_fact(with_keys(built, fact, silver, without), fact, load)
+    """Surviving source rows as they are stored, gathered by partition."""
+    return gathered_fact(with_keys(rows, fact, silver, without), fact, silver, load, in_order=True)
 
 
 def _whole_fact(
@@ -249,4 +248,4 @@ def _whole_fact(
     table, may_overlap = silver.facts[fact.name], len(sources) > 1
     rivals, alone = split_repeated(stack(sources), *([table.key, "row_id"] if may_overlap else [table.key]))
     survivors = stack([fact.sole_survivors(alone), fact.survivors(_latest_states(rivals) if may_overlap else rivals)])
-    return gathered_fact(with_keys(survivors, fact, silver, without), fact, silver, load, in_order=True)
+    return _fact_rows(fact, survivors, silver, load, without)

@@ -14,6 +14,7 @@ from pestle.operators.scd import EmptySnapshot
 from pestle.plans.facts import FCT_ADVERSE_EVENT, FCT_PRESCRIPTION, FCT_SALES
 from pestle.reports.monitoring import load_history
 from pestle.sources import table as tables
+from pestle.sources.fact_table import FactTable
 from pestle.sources.table import Table
 from tests.support import ANY_DIMENSION, MemorySource, data_files, physical_plan, tuples
 
@@ -207,3 +208,12 @@ def test_a_rebuild_is_sorted_for_its_write_before_it_gets_its_stamps(spark, tmp_
     assert "load_id" in after_sort and "Exchange" not in after_sort
     assert rebuilt._jdf.queryExecution().optimizedPlan().outputOrdering().mkString().startswith(f"{partition}#")
     assert tuples(rebuilt, "row_key", BY_DAY, BY_MONTH) == [(1, 20260215, 202602), (2, 20260115, 202601), (3, -1, -1)]
+
+
+def test_an_incremental_load_gathers_its_rows_once_and_without_stamps(warehouse, monkeypatch):
+    gathered, gather = [], FactTable.gather
+    load_prescriptions(warehouse, "first", [entry(1, "a", NOON)])
+    monkeypatch.setattr(FactTable, "gather", lambda table, rows: gathered.append(rows.columns) or gather(table, rows))
+    later = [entry(1, "a", NOON), entry(2, "b", NOON + SECOND, FEBRUARY)]
+    assert load_prescriptions(warehouse, "second", later) == {"a": "first", "b": "second"}
+    assert ["load_id" in columns for columns in gathered] == [False]
