@@ -108,9 +108,7 @@ class KeySet:
         column = quoted(self.columns[0])
         if dict(self.rows.dtypes)[self.columns[0]] != "string":
             return F.lit(True)
-        ranges = merge_spans(self._spans(), MAX_RANGES)
-        within = [f"{column} >= {literal(low)} AND {column} <= {literal(high)}" for low, high in ranges]
-        return F.expr(" OR ".join(within) or "false")
+        return F.expr(within_spans(column, merge_spans(self._spans(), MAX_RANGES)))
 
     def fits_broadcast(self) -> bool:
         return self.measured["key_bytes"] <= self._broadcast_limit()
@@ -157,6 +155,21 @@ def merge_spans(spans: Sequence[Span], limit: int) -> list[Span]:
     return [(spans[first][0], spans[beyond - 1][1]) for first, beyond in pairwise([0, *cuts, len(spans)]) if spans]
 
 
+def within_spans(column: str, spans: Sequence[Span]) -> str:
+    """SQL for whether a column lies in one of some sorted, disjoint spans. It halves them instead of trying each."""
+
+    def outside_gaps(some: Sequence[Span]) -> str:
+        if len(some) == 1:
+            return "true"
+        lower, upper = some[: len(some) // 2], some[len(some) // 2 :]
+        below, above = f"{column} <= {literal(lower[-1][1])}", f"{column} >= {literal(upper[0][0])}"
+        return f"({below} AND {outside_gaps(lower)} OR {above} AND {outside_gaps(upper)})"
+
+    if not spans:
+        return "false"
+    return f"{column} >= {literal(spans[0][0])} AND {column} <= {literal(spans[-1][1])} AND {outside_gaps(spans)}"
+
+
 def _bloom_filtered(table: DataFrame, keys: DataFrame, words: int, passing: bool = True) -> DataFrame:
     """All rows with one of the keys and few others or, if not ``passing``, the rest.
 

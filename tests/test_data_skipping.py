@@ -1,6 +1,7 @@
 """Finding a few ids in a large table: key ranges, the Bloom filter, sorted runs and the index of a fact."""
 
 from datetime import datetime
+from itertools import accumulate
 
 import pytest
 from hypothesis import given
@@ -12,7 +13,7 @@ from pestle.jobs.silver import load_silver
 from pestle.jobs.warehouse import Warehouse
 from pestle.load import Load
 from pestle.operators import key_sets
-from pestle.operators.key_sets import KeySet, merge_spans
+from pestle.operators.key_sets import KeySet, merge_spans, within_spans
 from pestle.plans.facts import FCT_SALES
 from pestle.plans.silver import LiveSilver
 from pestle.runtime import literal_rows, materialize
@@ -62,6 +63,15 @@ def test_merged_spans_leave_out_the_widest_gaps():
     assert merge_spans([(key, key) for key in keys], 3) == [("A-100", "A-105"), ("A-900", "A-903"), ("B-100", "B-100")]
 
 
+@pytest.mark.parametrize("count", [0, 1, 7, 32])
+def test_spans_are_searched_by_halving_and_admit_exactly_their_keys(spark, count):
+    spans = [(f"{10 * number + 3:03}", f"{10 * number + 7:03}") for number in range(count)]
+    keys, condition = spark.range(340).selectExpr("format_string('%03d', id) AS key", "id"), within_spans("key", spans)
+    assert tuples(keys.where(condition), "id") == [(n,) for n in range(10 * count) if 3 <= n % 10 <= 7]
+    depth = max(accumulate((sign == "(") - (sign == ")") for sign in condition))
+    assert depth == max(count - 1, 0).bit_length()
+
+
 @pytest.mark.parametrize(("limit", "is_shuffled"), [("10m", False), ("8k", True), ("-1", True)])
 def test_rows_are_those_of_plain_joins_and_shuffled_only_as_a_last_resort(
     spark, set_broadcast_limit, monkeypatch, limit, is_shuffled
