@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pestle.functions.dates import DayFilter
 from pestle.functions.unknown import unknown_value
-from pestle.operators.joins import Lookup, look_up
+from pestle.operators.joins import SHARE_FOR_FEW_ROWS, Lookup, look_up
 from pestle.operators.ordering import number_rows
 from pestle.plans import entities, value_lists
 from pestle.plans.calendar import CALENDAR_TABLE, calendar
@@ -217,12 +217,13 @@ class Silver(ABC):
             for name, path in wanted.items()
         }
         lookup = Lookup(partners, on, defaults, broadcast_share=self.broadcast_share)
-        gives_keys = isinstance(table, Fact) and link.key not in rows.columns
-        if not gives_keys or self.broadcast_share == 1 or lookup.fits_broadcast(self.broadcast_share):
+        if self.broadcast_share == 1 or lookup.fits_broadcast(SHARE_FOR_FEW_ROWS):
             return lookup
-        # Facts get their keys as whole rows. Sparing them a shuffle is worth the full limit if they outweigh the map.
-        are_few = fits_in(rows, estimated_bytes(self.rows(target)))
-        return lookup if are_few else replace(lookup, broadcast_share=1)
+        if fits_in(rows, estimated_bytes(self.rows(target))):
+            return replace(lookup, broadcast_share=SHARE_FOR_FEW_ROWS)
+        # Facts get their keys as whole rows. Sparing them a shuffle is worth the full limit.
+        gives_keys = isinstance(table, Fact) and link.key not in rows.columns
+        return replace(lookup, broadcast_share=1) if gives_keys else lookup
 
 
 class LiveSilver(Silver):

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from pestle.operators import joins, ordering
-from pestle.plans.entities import REF_PRODUCT
+from pestle.operators.scd import with_parent_key
+from pestle.plans.entities import DIM_EMPLOYEE, REF_PRODUCT
 from pestle.plans.facts import FCT_SALES
 from pestle.plans.marts import AGG_SALES_MONTHLY
 from pestle.queries import audits, business, dimensions, history, marts
@@ -58,6 +59,25 @@ def test_a_large_key_map_is_not_broadcast_for_a_few_fact_rows(spark, warehouse,
     assert tuples(keyed, "id", "found") == [(4998, 4998), (4999, 4999), (5000, -1)]
 
 
+def test_a_stored_dimension_is_broadcast_only_to_rows_that_outweigh_it(spark, warehouse, set_broadcast_limit):
+    members = spark.range(5000).selectExpr("id AS employee_key", "string(id) AS full_name", "id + 1 AS manager_key")
+    members.write.parquet(f"{warehouse.root}/silver/{DIM_EMPLOYEE.name}/closed_in=-1")
+    set_broadcast_limit(str(16 * estimated_bytes(warehouse.silver.rows(DIM_EMPLOYEE))))
+    managers = warehouse.silver.select(DIM_EMPLOYEE, "employee_key", manager="manager.full_name")
+    assert "Broadcast" not in physical_plan(managers)
+    assert tuples(managers) == [(key, str(key + 1) if key < 4999 else "N/A") for key in range(5000)]
+    many = spark.range(10**6).selectExpr("id % 5000 AS manager_key")
+    assert "Broadcast" in physical_plan(warehouse.silver.follow(many, DIM_EMPLOYEE, {"manager": "manager.full_name"}))
+
+
+def test_the_keys_of_many_parents_are_not_broadcast_to_their_own_dimension(spark, set_broadcast_limit):
+    set_broadcast_limit("1m")
+    members = spark.range(5000).selectExpr("format_string('%04d', id) AS name", "format_string('%04d', id + 1) AS boss")
+    keyed = with_parent_key(members, None, "key", "name", "boss", "boss_key")
+    assert "Broadcast" not in physical_plan(keyed)
+    assert tuples(keyed) == [(f"{number:04}", number + 2 if number < 4999 else -1) for number in range(5000)]
+
+
 @pytest.mark.parametrize(
     "query",
     [
