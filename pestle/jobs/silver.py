@@ -186,6 +186,8 @@ def upsert_fact(
 
     Little but the change is read: of bronze the newest month and the pages around the changed ids, and of the fact
     only the partitions that its index names for them. Ids that are not stored yet are appended.
+
+    A fact that only a stream has fed has no watermark, so the whole copy is the change and no id is searched in it.
     """
     table = warehouse.silver.facts[fact.name]
     is_new = not table.exists()
@@ -197,7 +199,16 @@ def upsert_fact(
             table.overwrite(_whole_fact(fact, [copied], warehouse.silver, load, without), gathered=True)
             warehouse.watermarks.save(fact.name, newest, load)
             return
-    changed = bronze.rows_around(fact.source.name, since).where(F.col("updated_at") > timestamp_literal(since))
+    is_changed = F.col("updated_at") > timestamp_literal(since)
+    if watermark == BEGINNING and not is_new and not streamed:
+        size, changes, newest = copied.select(F.count("*"), F.count_if(is_changed), F.max("updated_at")).first()
+        if changes == size > table.row_count() / 2:
+            named = copied.where(F.isnotnull(table.key))
+            table.upsert_most(named.select(table.key), _whole_fact(fact, [named], warehouse.silver, load, without))
+            if newest > watermark:
+                warehouse.watermarks.save(fact.name, newest, load)
+            return
+    changed = bronze.rows_around(fact.source.name, since).where(is_changed)
     with staging() as stage:
         stamps = changed.select(table.key, "updated_at")
         ids = KeySet.stored(stage, stamps, [table.key], newest="string(max(updated_at))")

@@ -91,6 +91,20 @@ class FactTable(PartitionedTable):
             self._replace(self.gather(self.read_partitions(fragmented)))
         return Upsert(rewritten, frozenset(extended))
 
+    def upsert_most(self, ids: DataFrame, rows: DataFrame) -> None:
+        """An upsert of gathered rows for so many ids, which may repeat, that it is cheaper to write the table anew.
+
+        It looks for the few stored ids that stay instead of the many that go. A null matches nothing, so its rows stay.
+        """
+        self.settle()
+        key, stored, fresh = F.col(quoted(self.key)), self.read(), conform(rows, self.schema)
+        sightings = stored.select(key, F.lit(True).alias("_stays")).union(ids.select(key, key.isNull()))
+        staying = sightings.groupBy(key).agg(F.every("_stays").alias("_stays")).where("_stays").select(key)
+        with staging() as stage:
+            if others := KeySet.stored(stage, staying, [self.key]):
+                fresh = stack([fresh, self.gather(stack([others.match(stored), stored.where(key.isNull())]))])
+            self.overwrite(fresh, gathered=True)
+
     def row_count(self) -> int:
         """Each partition's count is noted with its fingerprint, so only those written since are counted again."""
         note, fingerprints = f"{self.path}/_row_counts.json", self.fingerprints()

@@ -19,7 +19,7 @@ from pestle.sources.fact_table import FactTable
 from pestle.sources.readers import FileSource
 from pestle.streaming.facts import FactStream
 from pestle.streaming.stock_flows import StockFlowStream
-from tests.support import ANY_DIMENSION, MemorySource, data_files, tuples, unreadable, write_file
+from tests.support import ANY_DIMENSION, MemorySource, data_files, rows_written, tuples, unreadable, write_file
 
 NOW = datetime(2026, 8, 14, 9)
 
@@ -211,6 +211,31 @@ def test_a_copy_retires_earlier_deliveries_and_every_load_keeps_the_totals_in_st
     assert tuples(stream.deliveries.read(), "row_id", "delivery_id") == [(4, 1)]
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_the_first_load_after_a_stream_writes_only_the_fact_and_its_index(
+    spark, warehouse, landing, set_broadcast_limit, limit
+):
+    def source(names):
+        records = [{"row_id": row_id, "movement_id": name, "movement_date": NOW} for row_id, name in names.items()]
+        return MemorySource(spark, inventory_movements=[record | {"updated_at": NOW} for record in records])
+
+    set_broadcast_limit(limit)
+    stream, both = StockFlowStream(str(landing), warehouse, without=ANY_DIMENSION), {n: f"M{n}" for n in range(1000)}
+    stream.take_delivery(source(both | {2000: "only streamed", 2001: None}).read("inventory_movements"), 0)
+    copied = source(both | {3000: "only copied", 3001: None, 3002: "M7"})
+    copy_to_bronze(copied, warehouse, Stamps(Load("copy")), only="inventory_movements")
+    written = rows_written(spark, lambda: batch_load(warehouse))
+    assert tuples(warehouse.silver.rows(stream.fact), "row_key", "load_id", "is_src_duplicate") == [
+        *[(row_id, "batch", row_id == 7) for row_id in both],
+        (2000, "delivery-0", False),
+        (2001, "delivery-0", False),
+        (3000, "batch", False),
+    ]
+    assert tuples(stream.totals.read(), "month_start", "movement_cnt") == [(date(2026, 8, 1), 1003)]
+    assert warehouse.watermarks.get(stream.fact.name) == NOW
+    assert written < 2 * 1003 + 100
+
+
 def test_a_delivery_that_arrives_during_a_copy_or_before_a_failed_one_still_counts(spark, warehouse, landing):
     class SlowSource(MemorySource):
         def read(self, table):
