@@ -13,8 +13,17 @@ from pestle.functions.sql import quoted
 from pestle.operators.joins import stack
 from pestle.operators.key_sets import KeySet
 from pestle.operators.schema import conform
-from pestle.runtime import estimated_bytes, folder_bytes, input_files, read_note, run_concurrently, staging, write_note
-from pestle.sources.sorted_runs import SortedRuns, in_key_ranges
+from pestle.runtime import (
+    estimated_bytes,
+    fits_broadcast,
+    folder_bytes,
+    input_files,
+    read_note,
+    run_concurrently,
+    staging,
+    write_note,
+)
+from pestle.sources.sorted_runs import SortedRuns
 from pestle.sources.table import PartitionedTable, Table
 
 # A rewrite merges files once there are more than so many to a partition, plus one for so many bytes.
@@ -144,10 +153,14 @@ class FactTable(PartitionedTable):
         return self.gather(rows)
 
     def _first_ids(self) -> DataFrame:
-        """The index of the rows as they were last written whole. If it is missing, it is built from the table."""
+        """The index of the rows as they were last written whole. If it is missing, it is built from the table.
+
+        Each task sorts the ids that it reads. Files may overlap, but a search still opens only a few pages of each.
+        """
         index = Table(self.spark, f"{self.path}/_ids/whole", [quoted(self.key)], self._index_columns())
         if not index.exists():
-            index.overwrite(in_key_ranges(self.read().select(self.key, self.partition), self.key))
+            entries = self.read().select(self.key, self.partition)
+            index.overwrite(entries.coalesce(1) if fits_broadcast(entries) else entries)
         return index.read()
 
     def _later_ids(self) -> SortedRuns:

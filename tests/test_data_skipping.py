@@ -184,6 +184,14 @@ def test_the_index_knows_the_rows_of_every_kind_of_write_and_of_a_table_that_had
     assert table.partitions_with(key_set(moved, "id")) == {5}
 
 
+def test_the_index_is_built_without_a_shuffle_and_read_only_around_the_ids(spark, tmp_path, no_broadcast):
+    rows = numbered(spark, 90_000).selectExpr("key AS id", "int(id) AS value", "int(id % 3) AS month")
+    table, ids = FactTable(spark, str(tmp_path), "month", "id"), key_set(rows.where("value IN (7, 50001)"), "id")
+    assert rows_shuffled(spark, lambda: table.overwrite(rows.coalesce(1), gathered=True)) == 0
+    assert table.partitions_with(ids) == {0, 1}
+    assert 2 <= rows_scanned(table._first_ids().where(ids.is_covered)) < 4000
+
+
 def test_an_upsert_that_fails_between_its_writes_is_mended_by_the_next(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("disk full")

@@ -1,8 +1,9 @@
 from pestle.operators import dedup
 from pestle.operators.dedup import first_per_key, golden_records, mark_latest_version, with_golden_id
 from pestle.plans.entities import same_firm
-from pestle.runtime import literal_rows
-from tests.support import physical_plan, tuples
+from pestle.plans.value_lists import DIM_FACILITY, DIM_SPECIALTY
+from pestle.runtime import literal_rows, materialize
+from tests.support import MemorySource, physical_plan, tuples
 
 CUSTOMERS = [("C9", "7", "nine"), ("C10", " 7", None), ("C2", None, "two"), ("C3", " ", "three"), ("C4", "C2", "four")]
 
@@ -48,3 +49,19 @@ def test_only_groups_of_several_records_are_looked_up(spark, monkeypatch):
     records = spark.range(1000).selectExpr("id", "id % 990 AS firm")
     assert tuples(with_golden_id(records, "id", records.firm), "id", "golden_id") == [(n, n % 990) for n in range(1000)]
     assert sizes == [10]
+
+
+def test_a_golden_record_is_chosen_once_for_all_its_columns(spark):
+    records = spark.range(6).selectExpr("id", "id % 2 AS firm", "IF(id = 0, NULL, string(id)) AS `trade.name`")
+    golden = golden_records(records, "id", records.firm)
+    assert tuples(golden) == [(0, 0, None, 3), (1, 1, "1", 3)]
+    assert physical_plan(golden_records(records, "id", records.firm)).count("partial_min_by") == 1
+
+
+def test_only_distinct_spellings_are_folded(spark):
+    spellings = ["Clinic", " clinic ", "Clinic", "n/a", " ", None]
+    source = MemorySource(spark, doctors=[{"specialty": text, "lpu_name": text} for text in spellings])
+    for dimension in (DIM_SPECIALTY, DIM_FACILITY):
+        members = dimension.build(materialize(source.read("doctors")))
+        assert "upper" not in physical_plan(members).rpartition("Exchange")[2]
+        assert tuples(members, *dimension.natural_key, "name") == [("CLINIC", "Clinic")]
